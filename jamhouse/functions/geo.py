@@ -48,9 +48,10 @@ def _weighted_point(lon: Column, lat: Column, weight: Column) -> Column:
 def _weighted_midpoint(start: Column, end: Column) -> Column:
     lat = (start.lat + end.lat) / 2
     angle = F.radians(lat)
-    flattening = (1 - WGS84_ECCENTRICITY_SQUARED) / (1 - WGS84_ECCENTRICITY_SQUARED * F.sin(angle) ** 2)
-    length = F.hypot((end.lon - start.lon) * F.cos(angle), (end.lat - start.lat) * flattening)
-    return _weighted_point((start.lon + end.lon) / 2, lat, length)
+    curvature = 1 - WGS84_ECCENTRICITY_SQUARED * F.sin(angle) ** 2
+    east = (end.lon - start.lon) * F.cos(angle)
+    north = (end.lat - start.lat) * (1 - WGS84_ECCENTRICITY_SQUARED) / curvature
+    return _weighted_point((start.lon + end.lon) / 2, lat, F.sqrt((east**2 + north**2) / curvature))
 
 
 def great_circle_km(lat_a: Column, lon_a: Column, lat_b: Column, lon_b: Column) -> Column:
