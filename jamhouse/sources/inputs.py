@@ -1,28 +1,20 @@
-"""A folder of landed Parquet inputs, one ``<table>.parquet`` each."""
+"""The tables that jobs read: a folder with one ``<table>.parquet`` each, or the root of a stored warehouse."""
 
 from dataclasses import dataclass
-from typing import NamedTuple
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from jamhouse.functions.roads import DistrictRule
 from jamhouse.sources import schemas
+from jamhouse.sources.folders import Folder
+from jamhouse.sources.tables import Table
+from jamhouse.sources.warehouse import WAREHOUSE, Star
 
 MAX_DISTRICT_RULES = 1_000
 
 
-class Star(NamedTuple):
-    """The fact table and its stored dimensions. The sixth, time, is computed from ``id_temps``."""
-
-    facts: DataFrame
-    places: DataFrame
-    events: DataFrame
-    vehicles: DataFrame
-    sensors: DataFrame
-    trips: DataFrame
-
-
 @dataclass(frozen=True)
 class Inputs:
     """Reads each table with its declared schema; a column that a file lacks is null."""
@@ -30,7 +22,13 @@ class Inputs:
     spark: SparkSession
     folder: str
 
+    @cached_property
+    def _stored_tables(self) -> list[str]:
+        return Folder(self.spark, self.folder).names(f"{WAREHOUSE}/*")
+
     def _read(self, name: str, schema: StructType) -> DataFrame:
+        if name in self._stored_tables:
+            return Table(self.spark, f"{self.folder}/{WAREHOUSE}/{name}").read().select(schema.names)
         return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}.parquet")
 
     @property

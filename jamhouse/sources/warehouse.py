@@ -1,18 +1,29 @@
 """Where each table of a stored warehouse lives."""
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from jamhouse.session import new_folder
 from jamhouse.settings import DEFAULT_SETTINGS, Settings
 from jamhouse.sources.files import CSV, PARQUET, FileFormat
-from jamhouse.sources.inputs import Star
 from jamhouse.sources.tables import Table
 
 STAGING, WAREHOUSE, DATAMART = LAYERS = ("staging", "warehouse", "datamart")
 
 
+class Star(NamedTuple):
+    """The fact table and its stored dimensions. The sixth, time, is computed from ``id_temps``."""
+
+    facts: DataFrame
+    places: DataFrame
+    events: DataFrame
+    vehicles: DataFrame
+    sensors: DataFrame
+    trips: DataFrame
+
+
 @dataclass(frozen=True)
 class Warehouse:
     """Three layers under one root: hand-off files and refused rows, the star schema, and the marts."""

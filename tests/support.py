@@ -1,20 +1,41 @@
 """Comparing results with each other and with SQL."""
 
+import io
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
-def sql_engine(data_dir: str) -> duckdb.DuckDBPyConnection:
-    """An in-process database with every table of a folder as a view."""
-    engine = duckdb.connect()
-    for path in Path(data_dir).glob("*.parquet"):
-        files = path / "*.parquet" if path.is_dir() else path
-        engine.execute(f"CREATE VIEW {path.stem} AS FROM '{files}'")
-    return engine
+def run_sql(data_dir: str, query: str) -> pa.Table:
+    """Run a query in process, with every table of a folder as a view."""
+    with duckdb.connect() as engine:
+        for path in Path(data_dir).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            engine.execute(f"CREATE VIEW {path.stem} AS FROM '{files}'")
+        return engine.sql(query).to_arrow_table()
+
+
+def values(rows: DataFrame, *columns: str) -> list:
+    """Chosen columns in sorted order: plain values for one column, tuples for several."""
+    found = rows.select(*columns).orderBy(*columns).collect()
+    return [tuple(row) if len(columns) > 1 else row[0] for row in found]
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan with its details."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
+def failing(rows: DataFrame) -> DataFrame:
+    """The same rows, except that computing them fails, as when a job dies half-way."""
+    return rows.where(F.raise_error("failure made up for the test").isNull())
 
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
