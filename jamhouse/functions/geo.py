@@ -24,8 +24,11 @@ def line_centre(line: Column) -> Column:
     Lengths are taken in the plane that touches the ellipsoid at each piece. For streets this agrees with
     a centroid in a UTM zone to centimetres. A line of no length gives its first vertex.
     """
-    pieces = F.size(line) - 1
-    zero = F.lit(0.0)
+
+    def mean(total: Column, axis: str) -> Column:
+        return F.coalesce(F.try_divide(total[axis], total.weight), first_vertex(line)[axis]).alias(axis)
+
+    pieces, zero = F.size(line) - 1, F.lit(0.0)
     return F.aggregate(
         F.zip_with(F.slice(line, 1, pieces), F.slice(line, 2, pieces), _weighted_midpoint),
         _weighted_point(zero, zero, zero),
@@ -34,10 +37,7 @@ def line_centre(line: Column) -> Column:
             total.lat + piece.lat * piece.weight,
             total.weight + piece.weight,
         ),
-        lambda total: F.when(
-            total.weight > 0,
-            F.struct((total.lon / total.weight).alias("lon"), (total.lat / total.weight).alias("lat")),
-        ).otherwise(first_vertex(line)),
+        lambda total: F.struct(mean(total, "lon"), mean(total, "lat")),
     )
 
 

@@ -4,6 +4,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
+_MOST_DECIMALS = 339
+
 
 def quotient(value: Column, divisor: int) -> Column:
     """Whole-number division, towards zero."""
@@ -39,6 +41,13 @@ def fill_missing(value: Column, default: float) -> Column:
     return F.coalesce(nan_to_null(value), F.lit(default))
 
 
+def plain_text(value: Column) -> Column:
+    """A double with all its digits and no exponent: '0.0001' where Spark would write '1.0E-4'."""
+    text = value.cast("string")
+    in_full = F.call_function("format_number", value, F.lit("0.0" + "#" * _MOST_DECIMALS))
+    return F.when(text.contains("E"), in_full).otherwise(text)
+
+
 def overflows(value: Column, data_type: DataType | str) -> Column:
     """True for a number that ``data_type`` cannot hold once rounded to its scale. A null always fits."""
     return value.isNotNull() & value.try_cast(data_type).isNull()

@@ -57,8 +57,9 @@ def road_class(highway_tags: Column) -> Column:
 
 def lane_count(lane_tags: Column) -> Column:
     """The first tag, truncated, if it is a plain decimal number ('3.7' but not '2;3', '3d' or 'nan')."""
-    number = F.regexp_extract(F.get(lane_tags, 0), r"\A\s*([+-]?(?:\d+\.?\d*|\.\d+))\s*\z", 1)
-    return F.coalesce(number.try_cast("decimal(38,19)").try_cast("long"), F.lit(DEFAULT_LANES))
+    tag, number = F.get(lane_tags, 0), r"\A\s*([+-]?)(?=\.?\d)(\d*)(?:\.\d*)?\s*\z"
+    whole_part = F.when(tag.rlike(number), F.regexp_replace(tag, number, r"$1\0$2"))
+    return F.coalesce(whole_part.try_cast("long"), F.lit(DEFAULT_LANES))
 
 
 def road_capacity(road_type: Column, lanes: Column) -> Column:

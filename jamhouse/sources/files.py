@@ -3,8 +3,11 @@
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from jamhouse.functions.numeric import plain_text
+
 
 @dataclass(frozen=True)
 class FileFormat:
@@ -16,11 +19,14 @@ class FileFormat:
     source: str
     options: dict[str, str] = field(default_factory=dict)
     read_options: dict[str, str] = field(default_factory=dict)
+    plain_numbers: bool = False
 
     def reader(self, spark: SparkSession, schema: StructType) -> DataFrameReader:
         return spark.read.format(self.source).schema(schema).options(**self.options, **self.read_options)
 
     def writer(self, rows: DataFrame) -> DataFrameWriter:
+        if self.plain_numbers:
+            rows = rows.withColumns({name: plain_text(F.col(name)) for name, kind in rows.dtypes if kind == "double"})
         return rows.write.format(self.source).options(**self.options).mode("errorifexists")
 
 
@@ -39,6 +45,7 @@ CSV = FileFormat(
     },
     # With a noncharacter as the null marker, an empty field reads as null and a quoted one as empty text.
     read_options={"multiLine": "true", "nullValue": "\uffff", "enforceSchema": "false", "mode": "FAILFAST"},
+    plain_numbers=True,
 )
 
 JSON = FileFormat(

@@ -64,8 +64,13 @@ def update_jam_alerts(warehouse: Warehouse, batch: DataFrame) -> None:
     episodes.replace_partitions(merged, ranges, **notes)
 
 
+def jam_alerts(warehouse: Warehouse) -> DataFrame:
+    """The alerts as they stand."""
+    return alert_table(warehouse).read().drop("range_start")
+
+
 def stream_jam_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the feed, across restarts, and return one alert per lasting jam, those still open included."""
     warehouse = Warehouse.new(spark)
     replay(warehouse, Inputs(spark, data_dir).readings, update_jam_alerts)
-    return alert_table(warehouse).read().drop("range_start")
+    return jam_alerts(warehouse)

@@ -1,8 +1,9 @@
-"""Comparing results with each other and with SQL."""
+"""Comparing results, and making jobs fail at chosen moments."""
 
 import io
 from contextlib import redirect_stdout
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import numpy as np
@@ -10,6 +11,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from jamhouse.sources.folders import Folder
+
 
 def run_sql(data_dir: str, query: str) -> pa.Table:
     """Run a query in process, with every table of a folder as a view."""
@@ -33,6 +36,22 @@ def plan_of(rows: DataFrame) -> str:
     return printed.getvalue()
 
 
+class Crash(Exception):
+    """A failure made up for a test."""
+
+
+def crash_when_publishing(table: str):
+    """Within this context a job dies after it has written files for ``table``, just before it publishes them."""
+    publish = Folder.publish_text
+
+    def publish_or_crash(folder: Folder, name: str, text: str) -> None:
+        if folder.path.endswith(table):
+            raise Crash
+        publish(folder, name, text)
+
+    return patch.object(Folder, "publish_text", publish_or_crash)
+
+
 def failing(rows: DataFrame) -> DataFrame:
     """The same rows, except that computing them fails, as when a job dies half-way."""
     return rows.where(F.raise_error("failure made up for the test").isNull())
