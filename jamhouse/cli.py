@@ -19,21 +19,17 @@ from jamhouse.plans.reporting.adhoc import register_star
 from jamhouse.plans.reporting.exports import export_dashboard
 from jamhouse.plans.reporting.marts import MARTS, publish_marts
 from jamhouse.plans.reporting.models import MODEL_TESTS, check_models, materialise_models
+from jamhouse.plans.reporting.order import in_reading_order
 from jamhouse.session import build_session
 from jamhouse.settings import Settings
 from jamhouse.sources.files import CSV, JSON, PARQUET
 from jamhouse.sources.inputs import Inputs
 from jamhouse.sources.warehouse import Warehouse
-from jamhouse.streaming import alerts, hourly, ingest, live
+from jamhouse.streaming import alerts, hourly, ingest, live, pulse
 from jamhouse.streaming.feed import follow_feed
 
 FORMATS = {file_format.source: file_format for file_format in (PARQUET, CSV, JSON)}
-FEED_JOBS = {
-    "ingest": ingest.ingest_readings,
-    "hourly": hourly.update_district_hours,
-    "live": live.update_segment_states,
-    "alerts": alerts.update_jam_alerts,
-}
+FEED_JOBS = {job.name: job for job in (ingest.INGEST, hourly.HOURLY, live.LIVE, alerts.ALERTS, pulse.PULSE)}
 
 
 def _warehouse(args: argparse.Namespace) -> Warehouse:
@@ -55,7 +51,8 @@ def _list(_: argparse.Namespace) -> None:
 
 def _run(args: argparse.Namespace) -> None:
     """Run one job on a folder of inputs or on a warehouse."""
-    _deliver(catalog.jobs()[args.job](build_session(), args.data), args)
+    rows = catalog.jobs()[args.job](build_session(), args.data)
+    _deliver(in_reading_order(rows, args.job), args)
 
 
 def _sql(args: argparse.Namespace) -> None:

@@ -24,7 +24,7 @@ def numbered(rows: DataFrame, name: str, *order: Column | str, after: int = 0) -
         .withColumn("_block", F.spark_partition_id())
         .withColumn(name, F.monotonically_increasing_id().bitwiseAND(_ROW_IN_PARTITION_MASK))
     )
-    sizes = dict(blocks.groupBy("_block").count().collect())
+    sizes = dict(blocks.groupBy("_block").count().collect()) if blocks.rdd.getNumPartitions() > 1 else {}
     firsts = accumulate((sizes.get(block, 0) for block in range(max(sizes, default=0))), initial=after + 1)
     return blocks.withColumn(name, F.col(name) + F.get(F.lit(list(firsts)), "_block")).drop("_block")
 

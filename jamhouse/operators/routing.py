@@ -7,6 +7,7 @@ the origins. The number of exchanges follows the tiles that a route crosses. Til
 nodes, so even a junction with a third of all edges is spread out.
 """
 
+import math
 from collections.abc import Callable
 
 import pandas as pd
@@ -18,7 +19,7 @@ from jamhouse.operators.ranking import numbered
 from jamhouse.session import checkpoint
 
 EDGES_PER_TILE = 100_000
-ORIGIN_BATCHES = 8
+ORIGINS_PER_TASK = 64
 _SETTLED_WITHIN = 1e-9
 
 
@@ -35,7 +36,11 @@ class TiledNetwork:
         routable = edges.where("u != v").select("edge_id", "u", "v", "cost", "length_m", "position")
         ranked = numbered(routable, "rank", "position", "edge_id")
         tiled = ranked.withColumn("tile", F.expr(f"int((rank - 1) div {edges_per_tile})")).drop("rank", "position")
-        self._tiles = (tiled.agg(F.max("tile")).first()[0] or 0) + 1
+        last_tile, origin_count = tiled.agg(F.max("tile"), origins.agg(F.count("*")).scalar()).first()
+        self._tiles = (last_tile or 0) + 1
+        # Each batch gets its own copy of a tile, so there are no more than memory or idle cores call for.
+        to_fill_cores = min(edges.sparkSession.sparkContext.defaultParallelism // self._tiles, origin_count)
+        self._batches = max(math.ceil(origin_count / ORIGINS_PER_TASK), to_fill_cores, 1)
         self._origins = origins.select("origin", "node")
         members = tiled.select("tile", F.explode(F.array("u", "v")).alias("node")).distinct()
         shared = members.groupBy("node").count().where("count > 1").select("node")
@@ -88,9 +93,9 @@ class TiledNetwork:
         self, ports: DataFrame, step: Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame], schema: str
     ) -> DataFrame:
         """Run ``step(ports, edges)`` for each tile and batch of origins that ``ports`` has rows for."""
-        ports = ports.withColumn("task", F.expr(f"int(tile * {ORIGIN_BATCHES} + origin % {ORIGIN_BATCHES})"))
+        ports = ports.withColumn("task", F.expr(f"int(tile * {self._batches} + origin % {self._batches})"))
         edges = self._edges.join(ports.selectExpr("tile", "task AS edge_task").distinct(), "tile")
-        tasks = self._tiles * ORIGIN_BATCHES
+        tasks = self._tiles * self._batches
         return (
             ports.repartitionById(tasks, "task")
             .groupBy("task")

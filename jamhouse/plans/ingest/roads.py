@@ -122,3 +122,9 @@ def network_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The road extract at a glance: segments by class, critical segments and total length."""
     inputs = Inputs(spark, data_dir)
     return summarise_network(inputs.road_edges, inputs.district_rules())
+
+
+def critical_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The segments whose name marks them as critical."""
+    inputs = Inputs(spark, data_dir)
+    return build_segments(inputs.road_edges, inputs.district_rules()).where("est_axe_critique")

@@ -16,6 +16,7 @@ from jamhouse.functions import clock, traffic
 from jamhouse.operators.joins import lookup
 from jamhouse.operators.series import slot_series, with_neighbourhood
 from jamhouse.plans.learning.training import DEFAULT_SPLIT, RIDGE, features, plausible, save_model
+from jamhouse.plans.maintenance.ranges import with_timestamp
 from jamhouse.session import checkpoint, concurrently
 from jamhouse.sources.inputs import Inputs
 from jamhouse.sources.warehouse import Warehouse
@@ -66,8 +67,7 @@ def forecast_cases(facts: DataFrame, events: DataFrame) -> DataFrame:
     levels = [excess, F.col("usual"), F.col("lowest")]
     surge = [F.when(F.col(flag), excess - F.col("lowest")).otherwise(0) for flag in ("flag_incident", "after_incident")]
     inputs = [*levels, *(level * growth for level in levels), *surge, now, then, now * impact, then * impact, excess * impact]
-    ts = clock.slot_timestamp(F.col("slot")).alias("ts")
-    return known.select("id_lieu", ts, "indice_actuel", "indice_futur", features(inputs))
+    return with_timestamp(known).select("id_lieu", "ts", "indice_actuel", "indice_futur", features(inputs))
 
 
 def train_forecast(cases: DataFrame, split: datetime) -> LinearRegressionModel | None:
@@ -86,8 +86,8 @@ def with_forecast(cases: DataFrame, model: LinearRegressionModel | None) -> Data
 
 
 def forecast_errors(forecasts: DataFrame, past: DataFrame) -> Errors:
-    """Compare ``forecasts`` with what happened, and log the result. ``past`` holds the cases before them."""
-    guesses = forecasts.withColumn("past_mean", past.agg(F.avg("indice_actuel")).scalar())
+    """Compare ``forecasts`` with what happened, and log the result. ``past`` holds the facts before them."""
+    guesses = forecasts.withColumn("past_mean", past.agg(F.avg("indice_congestion")).scalar())
     rmse = (f"sqrt(avg(pow({guess} - indice_futur, 2)))" for guess in ("indice_prevu", "indice_actuel", "past_mean"))
     errors = Errors(*guesses.selectExpr(*rmse).first())
     log.info("Forecast: %s", errors)
@@ -97,13 +97,13 @@ def forecast_errors(forecasts: DataFrame, past: DataFrame) -> Errors:
 def forecast_congestion(spark: SparkSession, data_dir: str, split: datetime = DEFAULT_SPLIT) -> DataFrame:
     """Train and save the 30-minute forecast, and return its forecasts for the later months beside what happened."""
     inputs = Inputs(spark, data_dir)
-    cases = checkpoint(forecast_cases(inputs.facts, inputs.events))
+    cases = checkpoint(forecast_cases(inputs.facts, inputs.events).where("indice_futur IS NOT NULL"))
     is_past = F.col("ts") < clock.at(split)
     model = train_forecast(cases, split)
-    forecasts = with_forecast(cases.where(~is_past & F.isnotnull("indice_futur")), model)
+    forecasts = with_forecast(cases.where(~is_past), model)
     concurrently(
         spark,
-        lambda: forecast_errors(forecasts, cases.where(is_past)),
+        lambda: forecast_errors(forecasts, with_timestamp(inputs.facts).where(is_past)),
         lambda: model and save_model(Warehouse.new(spark), "forecast", model),
     )
     return forecasts

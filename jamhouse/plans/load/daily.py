@@ -93,8 +93,7 @@ def as_lines(measures: DataFrame) -> DataFrame:
     return measures.select(
         F.col("reading_id").alias("line_id"),
         F.lit(MEASURES).alias("file_name"),
-        F.to_csv(F.struct(schemas.MEASURE_FILE.names), {"escape": '"'}).alias("raw_line"),
-        F.lit(None).cast("string").alias("reason"),
+        *(F.lit(None).cast("string").alias(name) for name in ("raw_line", "reason")),
         *schemas.MEASURE_FILE.names,
     )
 

@@ -100,13 +100,14 @@ def staged_lines(warehouse: Warehouse) -> Table:
 def stage_lines(warehouse: Warehouse, parsed: DataFrame, places: DataFrame, events: DataFrame) -> Tally:
     """Screen and store the lines to load, and quarantine those refused with their text and reason."""
     staged = staged_lines(warehouse)
+    text = F.coalesce("raw_line", F.to_csv(F.struct(schemas.MEASURE_FILE.names), {"escape": '"'}))
     staged.replace(
-        screen_lines(parsed, places, events, warehouse.settings).selectExpr(
+        screen_lines(parsed, places, events, warehouse.settings).select(
             "line_id",
             "file_name",
-            "if(reason IS NULL, NULL, raw_line) AS raw_line",
+            F.when(F.isnotnull("reason"), text).alias("raw_line"),
             "reason",
-            "date(date_heure) AS day",
+            F.col("date_heure").cast("date").alias("day"),
             *GRAIN,
             "id_evenement",
             *MEASURES,
@@ -164,13 +165,14 @@ def commit_staged(
     }
     for first, last in spans[:stop_after]:
         lines = pending.where(F.col("day").between(first, last)).drop("file_name", "raw_line", "reason", "day")
-        new = numbered(absent_from(lines, read_days(facts, first, last), GRAIN, "line_id"), "id_fait", "line_id", after=last_id)
+        absent = absent_from(lines, read_days(facts, first, last), GRAIN, "line_id")
+        new = numbered(absent, "id_fait", "line_id", after=last_id)
         progress = progress or Progress(staged.version().number, str(first), str(last), last_id)
         last_id = max(last_id, highest_key(new, "id_fait"))
         facts.append(
             in_ranges(conform(new, schemas.FACTS, **defaults)),
             load=asdict(progress) | {"last_day": str(last)},
-            highest_id={"id": last_id, "version": facts.version().number + 1},
+            **_noting_highest_id(facts, last_id),
         )
 
 
@@ -183,6 +185,11 @@ def _spans_of_days(lines: DataFrame, count: int) -> list[tuple[date, date]]:
     return [(days[0], days[-1]) for days in spans]
 
 
+def _noting_highest_id(facts: Table, highest: int) -> dict[str, dict]:
+    """The note with which to publish the next version of the fact table."""
+    return {"highest_id": {"id": highest, "version": facts.version().number + 1}}
+
+
 def _highest_fact_id(facts: Table) -> int:
     """As the last load noted it. The table is scanned only if something else has changed it since."""
     version = facts.version()
@@ -229,10 +236,11 @@ def account_for_lines(warehouse: Warehouse) -> DataFrame:
 
 def _copy_of_star(inputs: Inputs) -> Warehouse:
     """A new warehouse holding the input star schema, with the input measure lines staged."""
-    warehouse = Warehouse.new(inputs.spark)
+    warehouse, facts = Warehouse.new(inputs.spark), inputs.facts
+    table = warehouse.facts
     concurrently(
         inputs.spark,
-        lambda: warehouse.facts.replace(in_ranges(inputs.facts)),
+        lambda: table.replace(in_ranges(facts), **_noting_highest_id(table, highest_key(facts, "id_fait"))),
         lambda: warehouse.vehicles.replace(inputs.vehicles),
         lambda: warehouse.sensors.replace(inputs.sensors),
         lambda: stage_lines(warehouse, parse_lines(inputs.measure_lines), inputs.places, inputs.events),

@@ -37,10 +37,7 @@ def as_places(
     settings: Settings = DEFAULT_SETTINGS,
     now: datetime | None = None,
 ) -> DataFrame:
-    """Segments that have an ``id_lieu`` as active rows of the dimension.
-
-    They are first versions valid from today, unless they bring ``version`` and ``date_debut_validite``.
-    """
+    """Segments as first versions of places, valid from today. ``id_lieu`` is null unless they bring one."""
     name = F.col("nom_segment")
     district, borough = district_and_borough(name, rules, settings.fallback_district, settings.fallback_borough)
     coordinates = {
@@ -51,6 +48,7 @@ def as_places(
     return conform(
         segments,
         schemas.PLACES,
+        id_lieu=None,
         axe_principal=name,
         quartier=district,
         arrondissement=borough,

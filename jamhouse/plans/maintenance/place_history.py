@@ -10,22 +10,16 @@ from jamhouse.functions.roads import DistrictRule
 from jamhouse.operators.conform import as_doubles
 from jamhouse.operators.constraints import breaks_any
 from jamhouse.operators.joins import lookup
-from jamhouse.operators.ranking import highest_key, with_new_keys
+from jamhouse.operators.ranking import highest_key
+from jamhouse.operators.versions import merge_versions
 from jamhouse.plans.ingest.roads import build_segments
 from jamhouse.plans.load.places import as_places, segment_bound_rules
-from jamhouse.session import checkpoint
 from jamhouse.settings import DEFAULT_SETTINGS, Settings
-from jamhouse.sources import schemas
 from jamhouse.sources.inputs import Inputs
 from jamhouse.sources.warehouse import Warehouse
 
-# The columns whose change opens a new version, with the segment column that each comes from.
-TRACKED = {
-    "axe_principal": "nom_segment",
-    "type_route": "type_route",
-    "nombre_voies": "nombre_voies",
-    "longueur_km": "longueur_km",
-}
+# The columns whose change opens a new version.
+TRACKED = ("axe_principal", "type_route", "nombre_voies", "longueur_km")
 
 
 def merged_places(
@@ -38,31 +32,18 @@ def merged_places(
 ) -> DataFrame:
     """The dimension after a new extract that holds from the day ``effective``.
 
-    A segment that differs from its newest active row, or has none, closes its active rows and opens a version.
     Codes that the extract lacks are closed. Codes of segments that do not fit the dimension are left alone.
     """
-    histories = places.groupBy("code_segment").agg(
-        F.max("version").alias("last_version"),
-        F.max_by(F.struct(*TRACKED), F.when(F.col("est_actif"), F.col("id_lieu"))).alias("current"),
+    refused = breaks_any(segment_bound_rules())
+    return merge_versions(
+        places,
+        offered=as_places(segments.where(~refused), rules, settings, now),
+        untouched=segments.where(refused),
+        key="id_lieu",
+        natural_key=["code_segment"],
+        tracked=TRACKED,
+        effective=effective,
     )
-    incoming = F.struct(*(F.col(source).try_cast(schemas.PLACES[name].dataType).alias(name) for name, source in TRACKED.items()))
-    offered = segments.withColumns({"incoming": incoming, "refused": breaks_any(segment_bound_rules())})
-    changes = checkpoint(
-        offered.join(histories, "code_segment", "full").where("refused IS NOT TRUE AND NOT incoming <=> current")
-    )
-
-    closing = F.col("est_actif") & F.isnotnull("changed")
-    kept = lookup(places, changes.selectExpr("code_segment", "true AS changed"), "code_segment", "left", by="id_lieu")
-    kept = kept.withColumns(
-        {
-            "est_actif": F.col("est_actif") & ~closing,
-            "date_fin_validite": F.coalesce("date_fin_validite", F.when(closing, effective)),
-        }
-    )
-    opened = with_new_keys(changes.where("incoming IS NOT NULL"), places, "id_lieu", "code_segment").withColumns(
-        {"version": F.expr("coalesce(last_version, 0) + 1"), "date_debut_validite": F.lit(effective)}
-    )
-    return kept.select(places.columns).unionByName(as_places(opened, rules, settings, now))
 
 
 def merge_extract(warehouse: Warehouse, segments: DataFrame, rules: Sequence[DistrictRule], effective: date) -> None:

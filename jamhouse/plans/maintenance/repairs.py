@@ -20,11 +20,13 @@ def drop_repeated_facts(facts: DataFrame, repaired: Table, removed: Table) -> No
 
     ``facts`` may be read from ``repaired`` itself. The others are saved first, so a stop in between loses none.
     """
-    first_ids = facts.groupBy(GRAIN).agg(F.min("id_fait").alias("id_fait"))
-    repeats = checkpoint(facts.join(first_ids, "id_fait", "left_anti"))
+    ends = facts.groupBy(GRAIN).agg(F.min("id_fait").alias("first_id"), F.max("id_fait").alias("last_id"))
+    repeated = ends.where("first_id < last_id").drop("last_id")
+    marked = checkpoint(lookup(facts, repeated, GRAIN, "left", by="id_fait"))
+    repeats, kept = (marked.where(f"(id_fait > first_id) IS {verdict}").select(facts.columns) for verdict in ("TRUE", "NOT TRUE"))
     saved = removed.create(repeats.schema).read()
     removed.append(repeats.join(saved, ["id_fait", "date_chargement"], "left_anti"))
-    repaired.replace(facts.join(repeats, "id_fait", "left_anti"))
+    repaired.replace(kept)
 
 
 def describe_repair(kept: DataFrame, removed: DataFrame) -> DataFrame:

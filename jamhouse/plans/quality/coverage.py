@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 from jamhouse.functions import clock
 from jamhouse.functions.traffic import is_valid_reading
 from jamhouse.operators.dedupe import keep_lowest
+from jamhouse.operators.ranking import with_previous
+from jamhouse.operators.totals import fact_totals, mean
+from jamhouse.plans.ingest.weather import hourly_weather
 from jamhouse.sources.inputs import Inputs
 
 
@@ -68,6 +71,37 @@ def monthly_coverage(facts: DataFrame, places: DataFrame) -> DataFrame:
     )
 
 
+def source_disagreement(facts: DataFrame, sensors: DataFrame) -> DataFrame:
+    """How each source's hourly mean index differs from that of all other sources at the same place and hour."""
+    hour = clock.start_of_hour(F.col("id_temps")).alias("hour")
+    hours = fact_totals(facts.where("indice_congestion > 0"), "id_lieu", hour, "id_capteur")
+    same_hour = Window.partitionBy("id_lieu", "hour")
+    other_sum, other_facts = (F.sum(name).over(same_hour) - F.col(name) for name in ("index_sum", "facts"))
+    difference = mean("index") - F.try_divide(other_sum.cast("double"), other_facts)
+    by_source = (
+        hours.select("id_capteur", difference.alias("difference"))
+        .where("difference IS NOT NULL")
+        .groupBy("id_capteur")
+        .agg(
+            F.count("*").alias("nb_heures"),
+            F.avg("difference").alias("biais"),
+            F.avg(F.abs("difference")).alias("ecart_absolu"),
+        )
+    )
+    return by_source.join(sensors.select("id_capteur", "code_capteur"), "id_capteur", "left")
+
+
+def missing_hours(hours: DataFrame) -> DataFrame:
+    """The stretches between the first and last weather hour in which readings would get the default weather."""
+    on_the_hour = hours.where("minute(date_heure) = 0").select("date_heure")
+    return (
+        with_previous(on_the_hour, [], ["date_heure"], "date_heure")
+        .selectExpr("previous.date_heure + INTERVAL 1 HOUR AS debut", "date_heure AS fin")
+        .where("debut < fin")
+        .withColumn("nb_heures", F.expr("(fin - debut) div INTERVAL 1 HOUR"))
+    )
+
+
 def sensor_feed_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """A daily scorecard of each sensor source, beside the reliability that it declares."""
     inputs = Inputs(spark, data_dir)
@@ -78,3 +112,14 @@ def slot_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each month was measured at each active critical place, and the longest silence."""
     inputs = Inputs(spark, data_dir)
     return monthly_coverage(inputs.facts, inputs.places.where("est_actif AND est_axe_critique"))
+
+
+def sensor_bias(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether a source reports more or less congestion than the others do at the same place and hour."""
+    inputs = Inputs(spark, data_dir)
+    return source_disagreement(inputs.facts, inputs.sensors)
+
+
+def weather_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stretches that the weather history lacks, so that they can be fetched again."""
+    return missing_hours(hourly_weather(Inputs(spark, data_dir).weather_documents))

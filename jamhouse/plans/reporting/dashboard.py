@@ -192,9 +192,10 @@ def week_profile_by_district(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_doubles(district_weeks(facts, inputs.places).unionByName(town_week(week_mart(facts))))
 
 
-def week_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean congestion as a grid of seven days by 24 hours."""
-    return heatmap(week_mart(Inputs(spark, data_dir).facts))
+def week_heatmap(spark: SparkSession, data_dir: str, district: str | None = None) -> DataFrame:
+    """Mean congestion as a grid of seven days by 24 hours, for the town or for one district."""
+    inputs = Inputs(spark, data_dir)
+    return heatmap(district_weeks(inputs.facts, inputs.places, district) if district else week_mart(inputs.facts))
 
 
 def monthly_evolution(spark: SparkSession, data_dir: str) -> DataFrame:

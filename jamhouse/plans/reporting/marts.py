@@ -15,7 +15,6 @@ from jamhouse.functions.calendar import calendar_columns, day_name
 from jamhouse.functions.numeric import percent
 from jamhouse.functions.weather import is_weather_event
 from jamhouse.operators.conform import as_doubles, union_all
-from jamhouse.operators.joins import lookup
 from jamhouse.operators.totals import combined, exact_mean, fact_totals, mean, totals_by_event, totals_by_place
 from jamhouse.session import concurrently
 from jamhouse.sources.inputs import Inputs, Star
@@ -32,8 +31,8 @@ def active(places: DataFrame) -> DataFrame:
 def hourly_mart(facts: DataFrame, places: DataFrame) -> DataFrame:
     """Facts of active places by road and clock hour. Of equally frequent levels of service, the better wins."""
     road = ["quartier", "axe_principal", "arrondissement", "est_axe_critique"]
-    placed = lookup(facts, active(places).select("id_lieu", *road), "id_lieu", by="id_fait")
-    by_level = fact_totals(placed, clock.start_of_hour(F.col("id_temps")).alias("id_temps"), *road, "niveau_service")
+    hour = clock.start_of_hour(F.col("id_temps"))
+    by_level = totals_by_place(facts, active(places), *road, id_temps=hour, niveau_service=F.col("niveau_service"))
     dominant = F.expr("min_by(niveau_service, struct(-facts, niveau_service)) AS niveau_service_dominant")
     return combined(by_level.groupBy("id_temps", *road), dominant).select(
         *calendar_columns("date_complete", "annee", "mois", "nom_mois", "jour_semaine", "nom_jour", "heure"),

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from jamhouse.functions import calendar, clock
 from jamhouse.functions.calendar import calendar_attributes, calendar_columns
-from jamhouse.functions.labels import first_match, nth
+from jamhouse.functions.labels import first_match, hour_label, nth
 from jamhouse.functions.weather import is_rain_event
 from jamhouse.operators.conform import as_doubles
 from jamhouse.operators.joins import lookup
@@ -165,7 +165,19 @@ def day_hour_weather_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_doubles(cube_day_hour_event(inputs.facts, inputs.events))
 
 
+def day_hour_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cube's weekday-by-hour face, over all weather, with a label for each hour."""
+    cells = day_hour_weather_cube(spark, data_dir).where(F.col("dimension_active") == DAY_BY_HOUR)
+    return cells.drop("condition_meteo", "dimension_active").withColumn("libelle", hour_label(F.col("heure")))
+
+
 def monthly_road_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roads ranked by congestion in each month, with their change since their previous measured month."""
     inputs = Inputs(spark, data_dir)
     return as_doubles(rank_months(roads_by_month(inputs.facts, inputs.places).drop("nb_mesures")))
+
+
+def monthly_road_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Facts, congestion, speed and volume of every road, month by month."""
+    inputs = Inputs(spark, data_dir)
+    return as_doubles(roads_by_month(inputs.facts, inputs.places))

@@ -5,13 +5,9 @@ SELECT
     CASE sign(variation) WHEN 1 THEN 'DETERIORATION' WHEN -1 THEN 'AMELIORATION' ELSE 'STABLE' END AS tendance
 FROM (
     SELECT
-        annee, mois, nom_mois, quartier, axe_principal,
-        round(sum(indice_congestion) * 10000 / (count(*) * 10)) / 1000 AS congestion_moy,
-        round(sum(vitesse_moyenne_kmh) * 100 / (count(*) * 10)) / 10 AS vitesse_moy,
-        sum(volume_vehicules)::BIGINT AS volume_total,
+        * EXCLUDE (nb_mesures),
         rank() OVER (PARTITION BY annee, mois ORDER BY congestion_moy DESC)::INT AS rang_du_mois,
-        lag(congestion_moy) OVER (PARTITION BY quartier, axe_principal ORDER BY min(ts)) AS congestion_mois_precedent
-    FROM ${timed_facts}
-    JOIN dim_lieu USING (id_lieu)
-    GROUP BY 1, 2, 3, 4, 5
+        lag(congestion_moy) OVER road AS congestion_mois_precedent
+    FROM ${monthly_road_traffic}
+    WINDOW road AS (PARTITION BY quartier, axe_principal ORDER BY annee, mois)
 )

@@ -1,8 +1,9 @@
 """The file formats that the warehouse reads and writes."""
 
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -13,20 +14,21 @@ from jamhouse.functions.numeric import plain_text
 class FileFormat:
     """A Spark data source with the options under which rows come back as they were written.
 
-    Writers refuse a path that exists, so nothing is ever overwritten.
+    ``spellings`` say, by type, how values are written if not as Spark would. Writers refuse a path that exists,
+    so nothing is ever overwritten.
     """
 
     source: str
     options: dict[str, str] = field(default_factory=dict)
     read_options: dict[str, str] = field(default_factory=dict)
-    plain_numbers: bool = False
+    spellings: dict[str, Callable[[Column], Column]] = field(default_factory=dict)
 
     def reader(self, spark: SparkSession, schema: StructType) -> DataFrameReader:
         return spark.read.format(self.source).schema(schema).options(**self.options, **self.read_options)
 
     def writer(self, rows: DataFrame) -> DataFrameWriter:
-        if self.plain_numbers:
-            rows = rows.withColumns({name: plain_text(F.col(name)) for name, kind in rows.dtypes if kind == "double"})
+        if spelled := {name: self.spellings[kind](F.col(name)) for name, kind in rows.dtypes if kind in self.spellings}:
+            rows = rows.withColumns(spelled)
         return rows.write.format(self.source).options(**self.options).mode("errorifexists")
 
 
@@ -45,7 +47,7 @@ CSV = FileFormat(
     },
     # With a noncharacter as the null marker, an empty field reads as null and a quoted one as empty text.
     read_options={"multiLine": "true", "nullValue": "\uffff", "enforceSchema": "false", "mode": "FAILFAST"},
-    plain_numbers=True,
+    spellings={"double": plain_text, "boolean": lambda flag: F.initcap(flag.cast("string"))},
 )
 
 JSON = FileFormat(

@@ -1,7 +1,7 @@
 """Jobs that follow the live sensor feed with Structured Streaming.
 
-Readings and their copies may arrive days late and in any order. A watermark would drop some of them, and state
-without one would grow for ever. So these jobs keep their state in the partitioned tables that they publish, and
-each micro-batch reads and rewrites only the partitions that it touches. Every step can be repeated without
-effect, which makes the results independent of batching, arrival order and restarts.
+Readings and their copies may arrive days late and in any order. A watermark on their time of measurement would drop
+some of them, and state without one would grow for ever. So the jobs that go by that time keep their state in the
+partitioned tables that they publish, and each micro-batch reads and rewrites only the partitions that it touches.
+Every step can be repeated without effect, which makes their results independent of batching, order and restarts.
 """

@@ -14,7 +14,7 @@ from jamhouse.session import checkpoint
 from jamhouse.sources.inputs import Inputs
 from jamhouse.sources.tables import Table
 from jamhouse.sources.warehouse import STAGING, Warehouse
-from jamhouse.streaming.feed import is_timely, uncounted_readings
+from jamhouse.streaming.feed import FeedJob, is_timely, uncounted_readings
 from jamhouse.streaming.replay import replay
 
 MAX_GAP_SECONDS = 600
@@ -69,8 +69,11 @@ def jam_alerts(warehouse: Warehouse) -> DataFrame:
     return alert_table(warehouse).read().drop("range_start")
 
 
+ALERTS = FeedJob("alerts", update_jam_alerts)
+
+
 def stream_jam_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the feed, across restarts, and return one alert per lasting jam, those still open included."""
     warehouse = Warehouse.new(spark)
-    replay(warehouse, Inputs(spark, data_dir).readings, update_jam_alerts)
+    replay(warehouse, Inputs(spark, data_dir).readings, ALERTS)
     return jam_alerts(warehouse)

@@ -1,7 +1,7 @@
 """The sensor feed as a stream, and telling a reading's first delivery from its copies."""
 
 from collections.abc import Callable
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,12 +15,18 @@ from jamhouse.sources import schemas
 from jamhouse.sources.tables import Table
 from jamhouse.sources.warehouse import STAGING, Warehouse
 
-FeedJob = Callable[[Warehouse, DataFrame], None]
-
 MAX_BATCH_BYTES = 64 * 2**30
 MAX_LATENESS = "INTERVAL 7 DAYS"
 
 
+class FeedJob(NamedTuple):
+    """What is done with the feed: ``prepare`` transforms the stream, and ``store`` takes each batch of that."""
+
+    name: str
+    store: Callable[[Warehouse, DataFrame], None]
+    prepare: Callable[[DataFrame], DataFrame] = lambda feed: feed
+
+
 def follow_feed(warehouse: Warehouse, landing: str, job: FeedJob, **trigger: Any) -> StreamingQuery:
     """Start giving ``job`` the Parquet files that land in a folder. A restart continues from its checkpoint.
 
@@ -29,8 +35,10 @@ def follow_feed(warehouse: Warehouse, landing: str, job: FeedJob, **trigger: Any
     reader = warehouse.spark.readStream.schema(schemas.READINGS).option("maxBytesPerTrigger", MAX_BATCH_BYTES)
     return (
         reader.parquet(landing)
-        .writeStream.foreachBatch(lambda batch, _: job(warehouse, batch))
-        .option("checkpointLocation", f"{warehouse.root}/checkpoints/{job.__name__}")
+        .transform(job.prepare)
+        .writeStream.outputMode("update")
+        .foreachBatch(lambda batch, _: job.store(warehouse, batch))
+        .option("checkpointLocation", f"{warehouse.root}/checkpoints/{job.name}")
         .trigger(**(trigger or {"availableNow": True}))
         .start()
     )

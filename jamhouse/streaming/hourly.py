@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jamhouse.functions import clock
-from jamhouse.operators.joins import lookup
 from jamhouse.operators.merge import merge_into
 from jamhouse.plans.load.facts import newest_places
+from jamhouse.session import checkpoint
 from jamhouse.sources.inputs import Inputs
 from jamhouse.sources.tables import Table
 from jamhouse.sources.warehouse import Warehouse
-from jamhouse.streaming.feed import is_timely, uncounted_readings
+from jamhouse.streaming.feed import FeedJob, is_timely, uncounted_readings
 from jamhouse.streaming.replay import replay
 
 
@@ -21,20 +21,18 @@ def hourly_table(warehouse: Warehouse) -> Table:
 
 def update_district_hours(warehouse: Warehouse, batch: DataFrame) -> None:
     """Add a batch's new readings to the hours that they belong to."""
-    table, measured = hourly_table(warehouse), F.col("date_heure")
+    table = hourly_table(warehouse)
     readings, notes = uncounted_readings(warehouse, batch.where(is_timely()), table)
-    placed = lookup(readings, newest_places(warehouse.places.read(), "quartier"), "code_segment", by="reading_id")
-    additions = placed.select(
-        clock.bounded_range_start(measured, warehouse.settings).alias("range_start"),
-        "quartier",
-        clock.floor_time(measured, 60).alias("heure_debut"),
-        F.expr("1L AS nb_mesures"),
-        F.expr("if(flag_incident, 1L, 0L) AS nb_incidents"),
-        F.expr("indice_congestion AS index_sum"),
-        F.expr("indice_congestion AS indice_cong_max"),
-        F.expr("bigint(volume_vehicules) AS volume_total"),
+    by_segment = readings.groupBy("code_segment", clock.floor_time(F.col("date_heure"), 60).alias("heure_debut")).agg(
+        F.count("*").alias("nb_mesures"),
+        F.count_if("flag_incident").alias("nb_incidents"),
+        F.sum("indice_congestion").alias("index_sum"),
+        F.sum("volume_vehicules").alias("volume_total"),
+        F.max("indice_congestion").alias("indice_cong_max"),
     )
-    merge_into(table, additions, _added_up, **notes)
+    placed = by_segment.join(newest_places(warehouse.places.read(), "quartier"), "code_segment")
+    additions = placed.withColumn("range_start", clock.bounded_range_start(F.col("heure_debut"), warehouse.settings))
+    merge_into(table, checkpoint(_added_up(additions)), _added_up, **notes)
 
 
 def _added_up(rows: DataFrame) -> DataFrame:
@@ -56,9 +54,12 @@ def district_hours(warehouse: Warehouse) -> DataFrame:
     )
 
 
+HOURLY = FeedJob("hourly", update_district_hours)
+
+
 def stream_hourly_district_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the feed, across restarts, and return each district's hourly figures, late readings included."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.new(spark)
     warehouse.places.replace(inputs.places)
-    replay(warehouse, inputs.readings, update_district_hours)
+    replay(warehouse, inputs.readings, HOURLY)
     return district_hours(warehouse)

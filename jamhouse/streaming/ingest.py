@@ -12,7 +12,7 @@ from jamhouse.session import checkpoint, concurrently
 from jamhouse.sources.inputs import Inputs
 from jamhouse.sources.tables import Table
 from jamhouse.sources.warehouse import STAGING, WAREHOUSE, Warehouse
-from jamhouse.streaming.feed import arrival_table, first_deliveries
+from jamhouse.streaming.feed import FeedJob, arrival_table, first_deliveries
 from jamhouse.streaming.replay import replay
 
 LOADED = "loaded"
@@ -51,9 +51,12 @@ def ingest_outcomes(warehouse: Warehouse) -> DataFrame:
     return loaded.unionByName(refused_readings(warehouse).read().select(outcome), allowMissingColumns=True)
 
 
+INGEST = FeedJob("ingest", ingest_readings)
+
+
 def stream_ingest_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the feed as a stream, across restarts, and return what became of every reading."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.new(spark)
     warehouse.places.replace(inputs.places)
-    replay(warehouse, inputs.readings, ingest_readings)
+    replay(warehouse, inputs.readings, INGEST)
     return ingest_outcomes(warehouse)

@@ -7,7 +7,7 @@ from jamhouse.functions.traffic import level_of_service
 from jamhouse.sources.inputs import Inputs
 from jamhouse.sources.tables import Table
 from jamhouse.sources.warehouse import Warehouse
-from jamhouse.streaming.feed import is_usable
+from jamhouse.streaming.feed import FeedJob, is_usable
 from jamhouse.streaming.replay import replay
 
 # The first three decide which reading is the latest.
@@ -33,8 +33,11 @@ def segment_states(warehouse: Warehouse) -> DataFrame:
     return states.withColumn("niveau_service", level_of_service(F.col("indice_congestion")))
 
 
+LIVE = FeedJob("live", update_segment_states)
+
+
 def stream_live_segment_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the feed, across restarts, and return the latest congestion of every segment."""
     warehouse = Warehouse.new(spark)
-    replay(warehouse, Inputs(spark, data_dir).readings, update_segment_states)
+    replay(warehouse, Inputs(spark, data_dir).readings, LIVE)
     return segment_states(warehouse)

@@ -19,7 +19,7 @@ def arrival_batches(readings: DataFrame, count: int) -> list[DataFrame]:
 
 def replay(warehouse: Warehouse, readings: DataFrame, job: FeedJob, deliveries: int = 3) -> None:
     """Land ``readings`` in several deliveries. The stream is stopped after each and restarted for the next."""
-    landing = f"{warehouse.root}/{STAGING}/rejeu_{job.__name__}"
+    landing = f"{warehouse.root}/{STAGING}/rejeu_{job.name}"
     for delivery in arrival_batches(readings, deliveries):
         delivery.write.mode("append").parquet(landing)
         follow_feed(warehouse, landing, job).awaitTermination()

@@ -182,6 +182,7 @@ def _facts(chance: random.Random, places: int) -> list[dict]:
             "volume_vehicules": chance.choice([-1, 0, 5, 17, 17, 40]),
             "vitesse_moyenne_kmh": chance.choice([-1, 2, 12.25, 12.35, 69.95]),
             "vitesse_libre_kmh": chance.choice([0, 20, 70]),
+            "densite_vehicules_km": chance.choice([None, -1, 0, 25.5, 120]),
             "indice_congestion": chance.choice(INDICES),
             "niveau_service": chance.choice("ABCDEFFGe"),
             "longueur_bouchon_km": chance.choice([0, 0.001, 1.234]),

@@ -10,9 +10,10 @@ from jamhouse.functions.roads import DistrictRule
 from jamhouse.functions.weather import CONDITIONS
 from jamhouse.operators.conform import as_doubles
 from jamhouse.operators.constraints import ConstraintError
+from jamhouse.plans.analysis.network import district_route_times
 from jamhouse.plans.ingest.measure_files import LINES, parse_lines
 from jamhouse.plans.ingest.roads import SEGMENTS, publish_segments
-from jamhouse.plans.load import calendar, daily, facts, places, setup
+from jamhouse.plans.load import calendar, daily, facts, places, setup, trips
 from jamhouse.plans.maintenance.ranges import in_ranges
 from jamhouse.plans.reporting.marts import MARTS
 from jamhouse.settings import Settings
@@ -80,6 +81,32 @@ def test_new_places_get_defaults_and_fresh_keys_once(spark, warehouse):
     assert values(refused, "code_segment", "broken_rules") == [("OSM_1_4_0", ["nombre_voies"])]
 
 
+def test_trips_follow_the_routes_and_keep_their_history(spark):
+    destinations = ["Sud", "Est", "Île", "Hors réseau"]
+    stored = builders.trips(spark, *({"quartier_destination": district} for district in destinations))
+    routes = spark.createDataFrame(
+        [("Sud", 10.001, 5.0, 4), ("Est", 7.5, 3.0, 2), ("Île", None, None, None), ("Port Sela", 1.0, 1.0, 1)],
+        "quartier_destination string, duree_reference_min double, distance_km double, nombre_segments int",
+    ).selectExpr("'Nord' AS quartier_origine", "*")
+    rules = [DistrictRule("port", "Port Sela", "4e", False)]
+    merged = trips.merged_trips(stored, routes, rules, NOW.date())
+    assert values(merged, "id_trajet", "code_trajet", "arrondissement_destination", "version", "date_fin_validite") == [
+        (1, "OD", "2e", 1, None),
+        (2, "OD", "2e", 1, NOW.date()),
+        (3, "OD", "2e", 1, NOW.date()),
+        (4, "OD", "2e", 1, None),
+        (5, "OD", "Ville 5e", 2, None),
+        (6, "OD_NORD_PORTSELA", "4e", 1, None),
+    ]
+    assert_same_rows(trips.merged_trips(merged, routes, rules, date(2025, 2, 1)), merged)
+
+
+def test_every_route_becomes_an_active_trip(spark, awkward_dir):
+    active = trips.load_trip_dimension(spark, awkward_dir).where("est_actif AND date_debut_validite > '2025-01-01'")
+    routes = district_route_times(spark, awkward_dir).dropna()
+    assert values(active, *trips.PAIR, "nombre_segments") == values(routes, *trips.PAIR, "nombre_segments")
+
+
 def test_stored_facts_win_then_the_earliest_line(spark, ready):
     first = [measure_text(volume_vehicules=-1), measure_text(volume_vehicules=1), measure_text(volume_vehicules=2)]
     tally = facts.load_lines(ready, parsed(spark, builders.HEADER_LINE, *first), now=NOW)

@@ -7,10 +7,11 @@ from pathlib import Path
 import pytest
 from pyspark.errors import PySparkException
 
-from jamhouse.operators.conform import as_doubles
+from jamhouse.catalog import jobs
 from jamhouse.operators.sampling import repeatable_sample
 from jamhouse.plans.load.calendar import build_calendar
 from jamhouse.plans.reporting import adhoc, dashboard, exports, marts, models, olap
+from jamhouse.plans.reporting.order import READING_ORDERS, in_reading_order
 from jamhouse.sources.inputs import Inputs
 from jamhouse.statements import statement
 from tests import builders
@@ -55,6 +56,25 @@ def test_a_leaderboard_can_be_asked_for_by_exact_name(spark, awkward_dir, distri
     assert boards.select("quartier").distinct().count() == expected
 
 
+def test_a_district_has_its_own_heatmap(spark, awkward_dir):
+    cells = f"FROM ({statement('week_profile_by_district')}) WHERE quartier = 'Nord'"
+    grid = {day.jour_semaine: day for day in dashboard.week_heatmap(spark, awkward_dir, "Nord").collect()}
+    for cell in run_sql(awkward_dir, cells).to_pylist():
+        shown = grid[cell["jour_semaine"]][f"h{cell['heure']:02d}"]
+        assert shown == pytest.approx(cell["indice_cong_moyen"], abs=0.00501)
+
+
+@pytest.mark.parametrize("name", READING_ORDERS)
+def test_reading_orders_leave_no_ties(awkward_dir, name):
+    columns = READING_ORDERS[name].replace("-", "").replace(" ", ", ")
+    assert not run_sql(awkward_dir, f"SELECT 1 FROM ({statement(name)}) GROUP BY {columns} HAVING count(*) > 1")
+
+
+def test_the_roll_up_is_read_from_the_grand_total_down(spark, awkward_dir):
+    first_rows = in_reading_order(jobs()["time_rollup"](spark, awkward_dir), "time_rollup").take(3)
+    assert [(row.niveau, row.annee) for row in first_rows] == [(31, None), (15, 2023), (15, 2024)]
+
+
 def test_a_failed_refresh_leaves_the_marts_as_they_were(awkward, warehouse):
     star = awkward.star
     marts.publish_marts(warehouse, star)

@@ -14,10 +14,10 @@ from tests.support import assert_same_rows, crash_when_publishing, run_sql, valu
 
 # The job, how its result is read, and the table that it publishes last.
 JOBS = {
-    "stream_ingest_readings": (ingest.ingest_readings, ingest.ingest_outcomes, "staging/rejets_flux"),
-    "stream_hourly_district_traffic": (hourly.update_district_hours, hourly.district_hours, "datamart/trafic_horaire_en_direct"),
-    "stream_live_segment_state": (live.update_segment_states, live.segment_states, "datamart/etat_des_segments"),
-    "stream_jam_alerts": (alerts.update_jam_alerts, alerts.jam_alerts, "staging/episodes_bouchons"),
+    "stream_ingest_readings": (ingest.INGEST, ingest.ingest_outcomes, "staging/rejets_flux"),
+    "stream_hourly_district_traffic": (hourly.HOURLY, hourly.district_hours, "datamart/trafic_horaire_en_direct"),
+    "stream_live_segment_state": (live.LIVE, live.segment_states, "datamart/etat_des_segments"),
+    "stream_jam_alerts": (alerts.ALERTS, alerts.jam_alerts, "staging/episodes_bouchons"),
 }
 
 
