@@ -90,6 +90,11 @@ def expected_index(standard_demand: Column, weather_pct: Column) -> Column:
     return 1 + excess * weather_pct / (FULL_DEMAND * 100)
 
 
+def dry_index(key: Column) -> Column:
+    """The index that the standard profile expects at a time key in dry weather."""
+    return expected_index(demand(key), F.lit(100))
+
+
 def is_valid_reading() -> Column:
     """Whether a sensor reading has a segment, a time, a volume and a usable index. Never null."""
     index = F.col("indice_congestion")

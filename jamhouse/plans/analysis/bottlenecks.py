@@ -8,7 +8,6 @@ from jamhouse.functions.calendar import calendar_columns, day_kind
 from jamhouse.functions.labels import first_match
 from jamhouse.functions.traffic import SATURATED_FROM, level_of_service
 from jamhouse.functions.weather import DRY, event_label, is_weather_event
-from jamhouse.operators.joins import lookup
 from jamhouse.operators.series import slot_series, with_neighbourhood
 from jamhouse.operators.totals import combined, fact_totals, mean
 from jamhouse.sources.inputs import Inputs

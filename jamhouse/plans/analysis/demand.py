@@ -17,18 +17,20 @@ FULL_LOAD_PCT = 85
 
 def against_baseline(facts: DataFrame, places: DataFrame, events: DataFrame) -> DataFrame:
     """Each place's observed congestion and volume, beside what the standard profile expects of the same slots."""
-    demand = F.col("demand")
     factors = events.select("id_evenement", weather_factor_pct(event_label()).alias("weather_pct"))
     rows = lookup(facts, factors, "id_evenement", by="id_fait").withColumn("demand", traffic.demand(F.col("id_temps")))
     cells = fact_totals(rows, "id_lieu", "demand", "weather_pct").join(places, "id_lieu")
-    expected_index = F.sum(traffic.expected_index(demand, F.col("weather_pct")) * F.col("facts")) / F.sum("facts")
-    expected_volume = F.sum(traffic.expected_volume(demand, F.col("type_route")) * F.col("facts"))
-    by_place = combined(cells.groupBy("id_lieu"), expected_index.alias("indice_attendu"), expected_volume.alias("volume_attendu"))
+    demand, count = F.col("demand"), F.col("facts")
+    by_place = combined(
+        cells.groupBy("id_lieu"),
+        F.sum(traffic.expected_index(demand, F.col("weather_pct")) * count).alias("expected_sum"),
+        F.sum(traffic.expected_volume(demand, F.col("type_route")) * count).alias("volume_attendu"),
+    )
     return by_place.select(
         "id_lieu",
-        F.col("facts").alias("nb_mesures"),
+        count.alias("nb_mesures"),
         mean("index").alias("indice_observe"),
-        "indice_attendu",
+        mean("expected").alias("indice_attendu"),
         F.col("volume_sum").alias("volume_observe"),
         "volume_attendu",
     )
@@ -36,27 +38,29 @@ def against_baseline(facts: DataFrame, places: DataFrame, events: DataFrame) ->
 
 def against_capacity(facts: DataFrame, places: DataFrame) -> DataFrame:
     """Each place's hourly flow as a share of its capacity. An hour's flow is 12 times its slots' mean volume."""
-    hours = (
-        slot_series(facts)
-        .where("volume_vehicules >= 0")
-        .transform(fact_totals, "id_lieu", clock.start_of_hour(F.col("id_temps")).alias("hour"))
-        .join(places.where("capacite_vehicules_h > 0"), "id_lieu")
-        # Whole numbers, so that the threshold and ties between hours are exact.
-        .selectExpr("id_lieu", "hour", f"{clock.SLOTS_PER_HOUR} * volume_sum AS used", "facts * capacite_vehicules_h AS offered")
-    )
-    return hours.groupBy("id_lieu").agg(
-        F.count("*").alias("nb_heures"),
-        F.expr(f"count_if(100 * used >= {FULL_LOAD_PCT} * offered) AS nb_heures_pleines"),
-        F.expr("avg(used / offered) AS charge_moyenne"),
-        F.expr("max(used / offered) AS charge_max"),
-        clock.key_timestamp(F.expr("min_by(hour, struct(-used / offered, hour))")).alias("heure_max"),
+    counted = slot_series(facts).where("volume_vehicules >= 0")
+    hours = fact_totals(counted, "id_lieu", clock.start_of_hour(F.col("id_temps")).alias("hour"))
+    # Both are whole numbers, so the threshold and ties between hours are exact.
+    used, offered = F.col("volume_sum") * clock.SLOTS_PER_HOUR, F.col("facts") * F.col("capacite_vehicules_h")
+    load = used / offered
+    return (
+        hours.join(places.where("capacite_vehicules_h > 0"), "id_lieu")
+        .groupBy("id_lieu")
+        .agg(
+            F.count("*").alias("nb_heures"),
+            F.count_if(used * 100 >= offered * FULL_LOAD_PCT).alias("nb_heures_pleines"),
+            F.avg(load).alias("charge_moyenne"),
+            F.max(load).alias("charge_max"),
+            clock.key_timestamp(F.min_by("hour", F.struct(-load, "hour"))).alias("heure_max"),
+        )
     )
 
 
 def in_car_equivalents(facts: DataFrame, places: DataFrame, vehicles: DataFrame) -> DataFrame:
     """Volume weighted by passenger-car equivalents, and each vehicle category's share of its district."""
-    by_class = totals_by_place(facts, places, "quartier", id_vehicule=F.col("id_vehicule")).join(vehicles, "id_vehicule")
-    by_category = by_class.groupBy("quartier", "categorie").agg(
+    by_class = totals_by_place(facts, places, "quartier", id_vehicule=F.col("id_vehicule"))
+    categories = by_class.join(vehicles, "id_vehicule").groupBy("quartier", "categorie")
+    by_category = categories.agg(
         F.sum("facts").alias("nb_mesures"),
         F.sum("volume_sum").alias("volume_total"),
         F.expr("sum(volume_sum * coefficient_pce) AS volume_equivalent"),

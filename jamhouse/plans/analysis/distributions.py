@@ -8,7 +8,7 @@ from jamhouse.functions.calendar import calendar_attributes, calendar_columns
 from jamhouse.operators.conform import as_doubles
 from jamhouse.operators.joins import lookup
 from jamhouse.operators.quantiles import interpolated_percentile, lower_median, with_positions
-from jamhouse.plans.maintenance.ranges import with_timestamp
+from jamhouse.operators.series import with_timestamp
 from jamhouse.sources.inputs import Inputs
 
 # Percentile sketches are off by at most 1/500 of the ranks; distinct counts by about 0.8% as a rule.
@@ -45,7 +45,8 @@ def outliers(facts: DataFrame, min_facts: int = 12, min_excess: float = 0.5, dev
     usual = with_positions(centred, keys, "distance").groupBy(keys)
     usual = usual.agg(F.max("mediane").alias("mediane"), lower_median("distance").alias("ecart_median"))
     excess = F.col(index) - F.col("mediane")
-    unusual = lookup(grouped, usual, keys, by="id_fait").where((excess > min_excess) & (excess > deviations * F.col("ecart_median")))
+    is_far = (excess > min_excess) & (excess > deviations * F.col("ecart_median"))
+    unusual = lookup(grouped, usual, keys, by="id_fait").where(is_far)
     return with_timestamp(unusual).select("id_fait", "id_lieu", "ts", index, "mediane", "ecart_median", "flag_incident")
 
 
@@ -83,7 +84,8 @@ def places_covered(facts: DataFrame) -> DataFrame:
         *(F.hll_sketch_agg(F.expr(place), DISTINCT_SKETCH_BITS).alias(name) for name, place in counted.items()),
     )
     periods = _by_month_and_overall(months, "id_capteur").agg(
-        F.sum("facts").alias("nb_mesures"), *(F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in counted)
+        F.sum("facts").alias("nb_mesures"),
+        *(F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in counted),
     )
     return periods.select("id_capteur", _period(), "nb_mesures", *counted)
 

@@ -28,8 +28,9 @@ def impact_within_radius(
 
     The other times are never joined to a report: they are its circle's all-time totals less those during it.
     """
-    kinds = as_doubles(events.where("rayon_impact_km IS NOT NULL").select("id_evenement", "sous_type", "rayon_impact_km"))
-    located = lookup(reports.where("latitude IS NOT NULL AND longitude IS NOT NULL"), kinds, "id_evenement", by="report_id")
+    kinds = events.selectExpr("id_evenement", "sous_type", "double(rayon_impact_km)").dropna()
+    positioned = reports.where("latitude IS NOT NULL AND longitude IS NOT NULL")
+    located = lookup(positioned, kinds, "id_evenement", by="report_id")
     widest = kinds.agg(F.max("rayon_impact_km")).first()[0] or 0
     grid = Grid(max(widest / 3, SMALLEST_CELL_KM))
     centres = places.selectExpr("id_lieu", "double(latitude_centre) AS lat", "double(longitude_centre) AS lon").dropna()
@@ -68,7 +69,9 @@ def _circle_totals(reports: DataFrame, centres: DataFrame, facts: DataFrame, gri
     return _inside(points, reports.select(_CIRCLE).distinct(), grid, by="lat").groupBy(_CIRCLE).agg(*sums)
 
 
-def _totals_during(reports: DataFrame, centres: DataFrame, facts: DataFrame, grid: Grid, settings: Settings) -> DataFrame:
+def _totals_during(
+    reports: DataFrame, centres: DataFrame, facts: DataFrame, grid: Grid, settings: Settings
+) -> DataFrame:
     """Totals while each report lasts: from single slots on its first and last day, from day totals in between."""
     start, end, ts = F.col("starts_at"), F.col("ends_at"), F.col("ts")
     first_day = F.greatest(start.cast("date"), F.lit(settings.first_day))
@@ -97,7 +100,9 @@ def rain_correlations(facts: DataFrame, places: DataFrame, hours: DataFrame, max
     """Pearson's coefficient between a district's hourly congestion and the rain 0 to ``max_lag`` hours earlier."""
     totals = totals_by_place(facts, places, "quartier", id_temps=clock.start_of_hour(F.col("id_temps")))
     congestion = totals.select(
-        "quartier", clock.key_timestamp(F.col("id_temps")).alias("hour"), exact_mean("index").cast("double").alias("index")
+        "quartier",
+        clock.key_timestamp(F.col("id_temps")).alias("hour"),
+        exact_mean("index").cast("double").alias("index"),
     )
     rain = hours.where("pluie_mm IS NOT NULL").selectExpr("*", f"explode(sequence(0, {max_lag})) AS decalage_h")
     rain = rain.selectExpr("date_heure + decalage_h * INTERVAL 1 HOUR AS hour", "decalage_h", "pluie_mm")
@@ -128,8 +133,8 @@ def learned_coefficients(facts: DataFrame, places: DataFrame, events: DataFrame)
             F.expr("try_divide(sum(baseline * excess), sum(baseline * baseline * facts)) AS coefficient_appris"),
         )
     )
-    declared = events.groupBy(EVENT_KIND).agg(F.max_by("coefficient_impact", "id_evenement").alias("coefficient_declare"))
-    return fitted.join(declared, EVENT_KIND)
+    declared = F.max_by("coefficient_impact", "id_evenement").alias("coefficient_declare")
+    return fitted.join(events.groupBy(EVENT_KIND).agg(declared), EVENT_KIND)
 
 
 def event_impact_radius(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -88,7 +88,7 @@ def spillbacks(facts: DataFrame, places: DataFrame) -> DataFrame:
     telling = with_neighbourhood(series, next_slot, after=1).where("queued OR queued_next IS NOT NULL")
     placed = checkpoint(lookup(telling, place_nodes(places), "id_lieu", by="slot"))
     ahead = placed.where("queued").selectExpr("id_lieu AS id_aval", "slot", "u AS node", "v AS leads_to")
-    behind = placed.where("NOT queued").selectExpr("id_lieu AS id_amont", "slot", "v AS node", "u AS comes_from", "queued_next")
+    behind = placed.where("NOT queued").withColumnsRenamed({"id_lieu": "id_amont", "v": "node", "u": "comes_from"})
     return (
         behind.join(ahead, ["node", "slot"])
         .where("comes_from != leads_to")

@@ -1,35 +1,36 @@
 """Each place's 5-minute series: filling its short gaps, and what happens around an incident."""
 
-from pyspark.sql import DataFrame, SparkSession, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 
 from jamhouse.functions import clock
 from jamhouse.functions.traffic import FLOWING_BELOW
-from jamhouse.operators.conform import as_doubles
-from jamhouse.operators.series import slot_series, with_neighbourhood
+from jamhouse.operators.series import slot_series, with_neighbourhood, with_timestamp
 from jamhouse.sources.inputs import Inputs
 
 
 def fill_gaps(facts: DataFrame, max_gap_minutes: int = 60) -> DataFrame:
     """Each place's series, with straight lines drawn between facts that are at most ``max_gap_minutes`` apart."""
     max_gap = max_gap_minutes // clock.SLOT_MINUTES
-    measures = ["indice_congestion", "volume_vehicules"]
+    step, steps, gap = F.col("step"), F.col("steps"), F.col("next_slot") - F.col("slot")
 
     def next_fact(series: WindowSpec) -> dict:
-        return {f"next_{name}": F.lead(name).over(series) for name in ("slot", *measures)}
+        return {f"next_{name}": F.lead(name).over(series) for name in ("slot", "indice_congestion", "volume_vehicules")}
+
+    def interpolated(name: str) -> Column:
+        own, following = F.col(name).cast("double"), F.col(f"next_{name}").cast("double")
+        return F.when(step == 0, own).otherwise((own * (steps - step) + following * step) / steps)
 
-    index, volume = (f"if(step = 0, {name}, ({name} * (steps - step) + next_{name} * step) / steps)" for name in measures)
     return (
         with_neighbourhood(slot_series(facts), next_fact, after=max_gap)
-        .transform(as_doubles)
-        .withColumn("steps", F.expr(f"if(next_slot - slot <= {max_gap}, next_slot - slot, 1)"))
-        .withColumn("step", F.expr("explode(sequence(0, steps - 1))"))
+        .withColumn("steps", F.when(gap <= max_gap, gap).otherwise(1))
+        .withColumn("step", F.explode(F.sequence(F.lit(0), steps - 1)))
         .select(
             "id_lieu",
-            clock.slot_timestamp(F.expr("slot + step")).alias("ts"),
-            F.expr(f"{index} AS indice_congestion"),
-            F.expr(f"int(round({volume})) AS volume_vehicules"),
-            F.expr("flag_donnee_manquante OR step > 0 AS flag_donnee_manquante"),
+            clock.slot_timestamp(F.col("slot") + step).alias("ts"),
+            interpolated("indice_congestion").alias("indice_congestion"),
+            F.round(interpolated("volume_vehicules")).cast("int").alias("volume_vehicules"),
+            (F.col("flag_donnee_manquante") | (step > 0)).alias("flag_donnee_manquante"),
         )
     )
 
@@ -50,9 +51,8 @@ def around_incidents(facts: DataFrame, compared_minutes: int = 30, recovery_minu
             "retour_min": ((flowing_at - F.col("slot")) * clock.SLOT_MINUTES).cast("int"),
         }
 
-    series = slot_series(facts).select(
-        "id_fait", "id_lieu", clock.slot_timestamp(F.col("slot")).alias("ts"), index.cast("double"), "slot", "flag_incident"
-    )
+    timed = with_timestamp(slot_series(facts))
+    series = timed.select("id_fait", "id_lieu", "ts", index.cast("double"), "slot", "flag_incident")
     surrounded = with_neighbourhood(series, surroundings, before=compared, after=max(compared, recovery))
     return surrounded.where("flag_incident").drop("slot", "flag_incident")
 

@@ -20,12 +20,12 @@ def trailing_means(facts: DataFrame, places: DataFrame, lengths: Sequence[int] =
     """Each road's days with the mean over the facts of the last calendar days. A window holds one row a day."""
     road = ["quartier", "axe_principal"]
     days = daily_totals(facts, places, *road).withColumn("jour", clock.key_date(F.col("id_temps")))
-    trailing = []
+    periods = [F.col("facts").alias("nb_mesures"), mean("index").alias("congestion_jour")]
     for length in lengths:
         period = Window.partitionBy(road).orderBy(F.unix_date("jour")).rangeBetween(1 - length, 0)
         count, total = F.sum("facts").over(period), F.sum("index_sum").over(period)
-        trailing += [count.alias(f"nb_{length}j"), (total.cast("double") / count).alias(f"congestion_{length}j")]
-    return days.select(*road, "jour", F.col("facts").alias("nb_mesures"), mean("index").alias("congestion_jour"), *trailing)
+        periods += [count.alias(f"nb_{length}j"), (total.cast("double") / count).alias(f"congestion_{length}j")]
+    return days.select(*road, "jour", *periods)
 
 
 def by_kind_of_day(facts: DataFrame, places: DataFrame) -> DataFrame:

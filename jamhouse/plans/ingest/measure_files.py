@@ -50,8 +50,8 @@ def lines_of_files(spark: SparkSession, path: str) -> DataFrame:
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add the 20 typed fields to each line, and a ``reason``: 'header', 'malformed', or null for a measure."""
-    text = F.col("raw_line")
-    record = F.from_csv(F.when(text.rlike(_RECORD), text), f"{schemas.MEASURE_FILE.toDDL()}, broken string", _CSV_OPTIONS)
+    text, layout = F.col("raw_line"), f"{schemas.MEASURE_FILE.toDDL()}, broken string"
+    record = F.from_csv(F.when(text.rlike(_RECORD), text), layout, _CSV_OPTIONS)
     rules = {HEADER: text.startswith("date_heure,"), MALFORMED: F.isnull("record") | F.isnotnull("record.broken")}
     # ``explode`` parses once; filters on a projected column would each get their own copy of the parser.
     parsed = lines.withColumn("record", F.explode_outer(F.array(record)))
@@ -70,8 +70,13 @@ def summarise_measures(measures: DataFrame) -> DataFrame:
         "vitesse_moyenne": "vitesse_moyenne_kmh",
         "indice_moyen": "indice_congestion",
     }
-    partials = [F.expr(f"{total}({column}) AS {total}_{name}") for name, column in means.items() for total in ("sum", "count")]
-    cells = checkpoint(measures.groupBy("niveau_service", "code_segment").agg(F.count("*").alias("lines"), *partials))
+    cells = checkpoint(
+        measures.groupBy("niveau_service", "code_segment").agg(
+            F.count("*").alias("lines"),
+            *(F.sum(column).alias(f"sum_{name}") for name, column in means.items()),
+            *(F.count(column).alias(f"count_{name}") for name, column in means.items()),
+        )
+    )
     figures = F.struct(
         F.sum("lines").alias("total_mesures"),
         F.count_distinct("code_segment").alias("nb_segments"),

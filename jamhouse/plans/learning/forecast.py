@@ -9,14 +9,13 @@ from datetime import datetime, timedelta
 from typing import NamedTuple
 
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import DataFrame, SparkSession, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 
 from jamhouse.functions import clock, traffic
 from jamhouse.operators.joins import lookup
-from jamhouse.operators.series import slot_series, with_neighbourhood
+from jamhouse.operators.series import slot_series, with_neighbourhood, with_timestamp
 from jamhouse.plans.learning.training import DEFAULT_SPLIT, RIDGE, features, plausible, save_model
-from jamhouse.plans.maintenance.ranges import with_timestamp
 from jamhouse.session import checkpoint, concurrently
 from jamhouse.sources.inputs import Inputs
 from jamhouse.sources.warehouse import Warehouse
@@ -54,20 +53,24 @@ def forecast_cases(facts: DataFrame, events: DataFrame) -> DataFrame:
     index = F.col("indice_congestion")
     series = slot_series(facts).withColumns({"indice_actuel": index.cast("double"), "excess": plausible(index) - 1})
     series = with_neighbourhood(series, surroundings, before=_MEMORY_SLOTS, after=_HORIZON_SLOTS)
+    impacts = events.selectExpr("id_evenement", "double(coefficient_impact) AS impact")
     later = clock.time_key(clock.slot_timestamp(F.col("slot") + _HORIZON_SLOTS))
-    known = lookup(series, events.select("id_evenement", "coefficient_impact"), "id_evenement", "left", by="id_fait").withColumns(
-        {
-            "impact": F.coalesce(F.col("coefficient_impact").cast("double"), F.lit(1.0)),
-            "expected_now": traffic.expected_index(traffic.demand(F.col("id_temps")), F.lit(100)) - 1,
-            "expected_then": traffic.expected_index(traffic.demand(later), F.lit(100)) - 1,
-        }
+    known = (
+        lookup(series, impacts, "id_evenement", "left", by="id_fait")
+        .fillna({"impact": 1.0})
+        .withColumn("expected_now", traffic.dry_index(F.col("id_temps")) - 1)
+        .withColumn("expected_then", traffic.dry_index(later) - 1)
     )
-    now, then, impact = F.col("expected_now"), F.col("expected_then"), F.col("impact")
-    growth = (then + _QUIET_EXCESS) / (now + _QUIET_EXCESS)
-    levels = [excess, F.col("usual"), F.col("lowest")]
-    surge = [F.when(F.col(flag), excess - F.col("lowest")).otherwise(0) for flag in ("flag_incident", "after_incident")]
-    inputs = [*levels, *(level * growth for level in levels), *surge, now, then, now * impact, then * impact, excess * impact]
-    return with_timestamp(known).select("id_lieu", "ts", "indice_actuel", "indice_futur", features(inputs))
+    return with_timestamp(known).select("id_lieu", "ts", "indice_actuel", "indice_futur", _features())
+
+
+def _features() -> Column:
+    excess, lowest, impact = F.col("excess"), F.col("lowest"), F.col("impact")
+    now, then = F.col("expected_now"), F.col("expected_then")
+    levels = [excess, F.col("usual"), lowest]
+    grown = [level * (then + _QUIET_EXCESS) / (now + _QUIET_EXCESS) for level in levels]
+    surges = [F.when(F.col(flag), excess - lowest).otherwise(0) for flag in ("flag_incident", "after_incident")]
+    return features([*levels, *grown, *surges, now, then, now * impact, then * impact, excess * impact])
 
 
 def train_forecast(cases: DataFrame, split: datetime) -> LinearRegressionModel | None:

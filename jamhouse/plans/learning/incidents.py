@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 
 from jamhouse.functions import clock, traffic
-from jamhouse.operators.series import slot_series, with_neighbourhood
+from jamhouse.operators.series import slot_series, with_neighbourhood, with_timestamp
 from jamhouse.plans.learning.training import DEFAULT_SPLIT, RIDGE, features, plausible, save_model
 from jamhouse.session import checkpoint, concurrently
 from jamhouse.sources.inputs import Inputs
@@ -35,12 +35,11 @@ def incident_cases(facts: DataFrame) -> DataFrame:
         return {"jump": F.when(is_recent, level - F.lag(level).over(series))}
 
     series = slot_series(facts).withColumn("level", F.log(plausible(F.col("indice_congestion"))))
-    expected = F.log(traffic.expected_index(traffic.demand(F.col("id_temps")), F.lit(100)))
+    expected = F.log(traffic.dry_index(F.col("id_temps")))
     alone = F.isnull("jump").cast("double")
     inputs = [F.coalesce("jump", F.lit(0)), level, expected, alone, alone * level, alone * expected]
-    return with_neighbourhood(series, previous_fact, before=_RECENT_SLOTS).select(
-        "id_fait", "id_lieu", clock.slot_timestamp(slot).alias("ts"), "flag_incident", features(inputs)
-    )
+    compared = with_timestamp(with_neighbourhood(series, previous_fact, before=_RECENT_SLOTS))
+    return compared.select("id_fait", "id_lieu", "ts", "flag_incident", features(inputs))
 
 
 def _labelled(cases: DataFrame) -> DataFrame:

@@ -38,7 +38,8 @@ def group_profiles(profiles: DataFrame, groups: int = GROUPS) -> DataFrame:
     count, distinct = profiles.agg(F.count("*"), F.count_distinct(*BANDS)).first()
     if distinct < 2:
         return profiles.withColumn("groupe", F.lit(0))
-    laid_out = profiles.repartition(_FEWEST_TASKS + count // _PROFILES_PER_TASK, "id_lieu").sortWithinPartitions("id_lieu")
+    tasks = _FEWEST_TASKS + count // _PROFILES_PER_TASK
+    laid_out = profiles.repartition(tasks, "id_lieu").sortWithinPartitions("id_lieu")
     points = laid_out.select("*", features(list(map(F.col, BANDS))))
     model = _fit(points, min(groups, distinct))
     loads = [(centre.sum(), cluster) for cluster, centre in enumerate(model.clusterCenters())]

@@ -74,7 +74,7 @@ def _surroundings(segments: DataFrame) -> DataFrame:
     ]
     listed = F.array(*(F.struct(F.lit(kind).alias("kind"), key.alias("key")) for kind, key in groups))
     members = segments.select("code_segment", "seen", "expected", F.inline(listed))
-    totals = members.groupBy("kind", "key").agg(F.sum("seen").alias("all_seen"), F.sum("expected").alias("all_expected"))
+    totals = members.groupBy("kind", "key").agg(*(F.sum(name).alias(f"all_{name}") for name in ("seen", "expected")))
 
     def others(kind: str, name: str) -> Column:
         return F.expr(f"sum(if(kind = '{kind}', all_{name} - {name}, 0))")
@@ -85,7 +85,8 @@ def _surroundings(segments: DataFrame) -> DataFrame:
 
 def segment_cases(facts: DataFrame, places: DataFrame, edges: DataFrame) -> DataFrame:
     """Every segment with its ``features``, and its measured factor as ``label``."""
-    described = distinct_segments(edges, lanes=roads.lane_count(F.col("lanes")), centre=geo.line_centre(F.col("vertices")))
+    lanes, centre = roads.lane_count(F.col("lanes")), geo.line_centre(F.col("vertices"))
+    described = distinct_segments(edges, lanes=lanes, centre=centre)
     segments = checkpoint(described.join(measured_excess(facts, places), "code_segment", "left").fillna(0))
     around = _surroundings(segments)
     inputs = [
@@ -114,13 +115,13 @@ def estimate_segments(cases: DataFrame) -> DataFrame:
     ``indice_estime`` is the first where there is one. ``est_temoin`` marks the segments held out of training.
     """
     training = cases.where("nb_mesures > 0 AND NOT held_out")
-    town_excess, examples = cases.selectExpr("try_divide(sum(seen), sum(nb_mesures))", "count_if(nb_mesures > 0 AND NOT held_out)").first()
-    if examples:
-        scored = LinearRegression(solver="normal", regParam=_SHRINKAGE).fit(training).transform(cases)
-    else:
+    if training.isEmpty():
         scored = cases.withColumn("prediction", F.lit(1.0))
+    else:
+        scored = LinearRegression(solver="normal", regParam=_SHRINKAGE).fit(training).transform(cases)
+    town_excess = cases.agg(F.try_divide(F.sum("seen"), F.sum("nb_mesures"))).first()[0] or 0.0
     measured = F.col("nb_mesures") > 0
-    observed, modelled = (plausible(1 + F.col(factor) * (town_excess or 0.0)) for factor in ("label", "prediction"))
+    observed, modelled = (plausible(1 + F.col(factor) * town_excess) for factor in ("label", "prediction"))
     return scored.select(
         "code_segment",
         "nom_segment",

@@ -29,9 +29,9 @@ from jamhouse.plans.reporting.marts import MARTS, ROAD, publish_marts
 from jamhouse.session import concurrently
 from jamhouse.sources import schemas
 from jamhouse.sources.folders import Folder
-from jamhouse.sources.inputs import Inputs, Star
+from jamhouse.sources.inputs import Inputs
 from jamhouse.sources.tables import Table
-from jamhouse.sources.warehouse import Warehouse
+from jamhouse.sources.warehouse import Star, Warehouse
 
 log = logging.getLogger(__name__)
 

@@ -42,10 +42,11 @@ def refresh_monthly_mart(mart: Table, facts: DataFrame, places: DataFrame, befor
     month = clock.start_of_month(F.col("id_temps"))
     totals = totals_by_place(facts.where(loaded < clock.at(before)), places, *_KEYS[1:], id_temps=month)
     refresh = version.notes.get("refresh", 0) + 1
-    increment = totals.selectExpr(
-        *_KEYS, "facts", "index_sum", "index_max", "volume_sum", f"{'facts' if since else '0L'} AS new_facts", f"{refresh} AS refresh"
+    increment = totals.select(*_KEYS, "facts", "index_sum", "index_max", "volume_sum").withColumns(
+        {"new_facts": F.col("facts") if since else F.lit(0).cast("long"), "refresh": F.lit(refresh)}
     )
-    merge_into(mart, checkpoint(increment), lambda rows: _added_up(rows, refresh), loaded_before=before.isoformat(), refresh=refresh)
+    notes = {"loaded_before": before.isoformat(), "refresh": refresh}
+    merge_into(mart, checkpoint(increment), lambda rows: _added_up(rows, refresh), **notes)
 
 
 def _added_up(rows: DataFrame, refresh: int) -> DataFrame:

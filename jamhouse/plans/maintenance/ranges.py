@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from jamhouse.functions import clock
 from jamhouse.operators.conform import as_doubles
 from jamhouse.operators.constraints import require_none
+from jamhouse.operators.series import with_timestamp
 from jamhouse.sources.inputs import Inputs
 from jamhouse.sources.tables import Table, is_clustered, partition_of
 from jamhouse.sources.warehouse import Warehouse
@@ -16,11 +17,6 @@ from jamhouse.sources.warehouse import Warehouse
 COLD_AFTER_DAYS = 30
 
 
-def with_timestamp(facts: DataFrame) -> DataFrame:
-    """Add ``ts``, the start of the fact's slot."""
-    return facts.withColumn("ts", clock.key_timestamp(F.col("id_temps")))
-
-
 def in_ranges(facts: DataFrame) -> DataFrame:
     """Add ``ts`` and ``range_start``, the column that the stored table is partitioned by."""
     return with_timestamp(facts).withColumn("range_start", clock.range_start(F.col("ts")))

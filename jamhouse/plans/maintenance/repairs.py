@@ -23,22 +23,26 @@ def drop_repeated_facts(facts: DataFrame, repaired: Table, removed: Table) -> No
     ends = facts.groupBy(GRAIN).agg(F.min("id_fait").alias("first_id"), F.max("id_fait").alias("last_id"))
     repeated = ends.where("first_id < last_id").drop("last_id")
     marked = checkpoint(lookup(facts, repeated, GRAIN, "left", by="id_fait"))
-    repeats, kept = (marked.where(f"(id_fait > first_id) IS {verdict}").select(facts.columns) for verdict in ("TRUE", "NOT TRUE"))
+    repeats = marked.where("id_fait > first_id").select(facts.columns)
     saved = removed.create(repeats.schema).read()
     removed.append(repeats.join(saved, ["id_fait", "date_chargement"], "left_anti"))
-    repaired.replace(kept)
+    repaired.replace(marked.where("first_id IS NULL OR id_fait = first_id").select(facts.columns))
 
 
 def describe_repair(kept: DataFrame, removed: DataFrame) -> DataFrame:
     """Each kept fact with the number removed beside it, and whether any of them disagreed with it."""
-    compared = ["volume_vehicules", "indice_congestion"]
-    extremes = {f"{end}_{name}": (end, name) for name in compared for end in ("min", "max")}
+    values = F.struct("volume_vehicules", "indice_congestion")
     others = removed.groupBy(GRAIN).agg(
-        F.count("*").alias("repeats"), *(F.expr(f"{end}({name}) AS {alias}") for alias, (end, name) in extremes.items())
+        F.count("*").alias("repeats"), F.min(values).alias("lowest"), F.max(values).alias("highest")
     )
-    differs = " OR ".join(f"{alias} != {name}" for alias, (_, name) in extremes.items())
-    return kept.join(others, GRAIN, "left").selectExpr(
-        *GRAIN, "id_fait", *compared, "coalesce(repeats, 0) AS nb_removed", f"({differs}) IS TRUE AS had_conflict"
+    differs = (values != F.col("lowest")) | (values != F.col("highest"))
+    return kept.join(others, GRAIN, "left").select(
+        *GRAIN,
+        "id_fait",
+        "volume_vehicules",
+        "indice_congestion",
+        F.coalesce("repeats", F.lit(0)).alias("nb_removed"),
+        F.coalesce(differs, F.lit(False)).alias("had_conflict"),
     )
 
 
@@ -49,8 +53,9 @@ def collapse_event_kinds(events: DataFrame, facts: DataFrame, event_table: Table
     """
     survivors = events.groupBy(EVENT_KIND).agg(F.min("id_evenement").alias("survivor"))
     replaced = events.join(survivors, EVENT_KIND).where("id_evenement != survivor").select("id_evenement", "survivor")
-    repointed = lookup(facts, replaced, "id_evenement", "left", by="id_fait")
-    fact_table.replace(repointed.withColumn("id_evenement", F.coalesce("survivor", "id_evenement")).select(facts.columns))
+    matched = lookup(facts, replaced, "id_evenement", "left", by="id_fait")
+    repointed = matched.withColumn("id_evenement", F.coalesce("survivor", "id_evenement"))
+    fact_table.replace(repointed.select(facts.columns))
     newest = keep_highest(events, EVENT_KIND, "date_chargement", "id_evenement").join(survivors, EVENT_KIND)
     event_table.replace(newest.withColumn("id_evenement", F.col("survivor")).select(events.columns))
 

@@ -30,7 +30,7 @@ def feed_scorecard(readings: DataFrame, sensors: DataFrame) -> DataFrame:
         F.count("*").alias("nb_lectures"),
         *(F.count_if(name).alias(name) for name in verdicts),
     )
-    declared = keep_lowest(sensors.select("code_capteur", "id_capteur", "fiabilite_pct"), ["code_capteur"], "id_capteur")
+    declared = keep_lowest(sensors, ["code_capteur"], "id_capteur")
     return days.join(declared, "code_capteur", "left").selectExpr(
         *days.columns, "100 * nb_valides / nb_lectures AS pct_valides", "int(fiabilite_pct)"
     )

@@ -8,7 +8,8 @@ from jamhouse.operators.conform import union_all
 from jamhouse.operators.constraints import repeated_keys
 from jamhouse.operators.joins import unmatched
 from jamhouse.settings import DEFAULT_SETTINGS, Settings
-from jamhouse.sources.inputs import Inputs, Star
+from jamhouse.sources.inputs import Inputs
+from jamhouse.sources.warehouse import Star
 
 
 def repeated_warehouse_keys(star: Star) -> DataFrame:

@@ -21,8 +21,8 @@ from jamhouse.plans.load.facts import range_rules
 from jamhouse.plans.load.places import segment_bound_rules
 from jamhouse.settings import DEFAULT_SETTINGS, Settings
 from jamhouse.sources import schemas
-from jamhouse.sources.inputs import Inputs, Star
-from jamhouse.sources.warehouse import Warehouse
+from jamhouse.sources.inputs import Inputs
+from jamhouse.sources.warehouse import Star, Warehouse
 
 CALENDAR_RANGES = {"trimestre": (1, 4), "mois": (1, 12), "jour_mois": (1, 31), "jour_semaine": (0, 6), "heure": (0, 23)}
 
@@ -84,12 +84,11 @@ def constraint_violations(star: Star, calendar: DataFrame) -> DataFrame:
         ("dim_capteur", star.sensors, schemas.SENSORS, {"fiabilite_pct": not_between("fiabilite_pct", 0, 100)}),
         ("dim_trajet", star.trips, schemas.TRIPS, {}),
     ]
-    return union_all(
-        *(
-            violation_counts(rows, declared_rules(schema) | ranges, schema.names[0]).select(F.lit(name).alias("table_name"), "*")
-            for name, rows, schema, ranges in tables
-        )
-    )
+    reports = []
+    for name, rows, schema, ranges in tables:
+        counts = violation_counts(rows, declared_rules(schema) | ranges, key=schema.names[0])
+        reports.append(counts.select(F.lit(name).alias("table_name"), "*"))
+    return union_all(*reports)
 
 
 def check_reading_rules(spark: SparkSession, data_dir: str) -> DataFrame:

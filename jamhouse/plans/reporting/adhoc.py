@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 from jamhouse.functions.calendar import ATTRIBUTES
 from jamhouse.operators.conform import as_doubles
 from jamhouse.operators.joins import lookup
+from jamhouse.operators.series import with_timestamp
 from jamhouse.operators.totals import combined, fact_totals
 from jamhouse.plans.load.calendar import build_calendar
-from jamhouse.plans.maintenance.ranges import with_timestamp
 from jamhouse.plans.reporting.figures import FIGURES, figures
 from jamhouse.settings import DEFAULT_SETTINGS, Settings
-from jamhouse.sources.inputs import Inputs, Star
+from jamhouse.sources.inputs import Inputs
+from jamhouse.sources.warehouse import Star
 
 
 def _dimensions(star: Star) -> dict[str, DataFrame]:

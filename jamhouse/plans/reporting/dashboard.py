@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from jamhouse.functions import clock, traffic
-from jamhouse.functions.calendar import DAY_NAMES, calendar_attributes, calendar_columns, day_name
+from jamhouse.functions.calendar import DAY_NAMES, calendar_attributes, day_name
 from jamhouse.functions.labels import month_label, shortened
 from jamhouse.functions.numeric import percent
 from jamhouse.operators.conform import as_doubles
@@ -27,8 +27,8 @@ def headline_figures(facts: DataFrame) -> DataFrame:
     """One row. Without facts the count is 0 and everything else null."""
     has_facts = F.col("facts") > 0
     totals = fact_totals(facts).select(
-        *figures(total_mesures="nb_mesures", congestion_moyenne="congestion_moyenne", vitesse_moyenne="vitesse_moy_kmh"),
-        *figures("volume_total"),
+        *figures(total_mesures="nb_mesures", congestion_moyenne="congestion_moyenne"),
+        *figures(vitesse_moyenne="vitesse_moy_kmh", volume_total="volume_total"),
         F.when(has_facts, F.col("incidents")).alias("total_incidents"),
         F.when(has_facts, F.col("blocked")).alias("heures_bloquees"),
     )
@@ -54,9 +54,8 @@ def worst_roads(roads: DataFrame, count: int = 10) -> DataFrame:
 def leaderboards(roads: DataFrame, district: str | None = None, count: int = 10) -> DataFrame:
     """The most congested rows of the road mart in one district or in each, with bar length, grade and label."""
     index = F.col("indice_cong_moyen")
-    leaders = top_per_group(
-        _rounded_roads(in_district(roads, district)), ["quartier"], count, index.desc(), "axe_principal", "arrondissement"
-    )
+    candidates = _rounded_roads(in_district(roads, district))
+    leaders = top_per_group(candidates, ["quartier"], count, index.desc(), "axe_principal", "arrondissement")
     return leaders.select(
         "quartier",
         "rang",
@@ -153,7 +152,8 @@ def markers(facts: DataFrame, places: DataFrame) -> DataFrame:
         *figures(congestion_moy="congestion_moyenne", vitesse_moy="vitesse_moy_kmh", nb_mesures="nb_mesures"),
     )
     index = F.col("congestion_moy")
-    return points.withColumns({"niveau_service": traffic.level_of_service(index), "severite": traffic.map_severity(index)})
+    grades = {"niveau_service": traffic.level_of_service(index), "severite": traffic.map_severity(index)}
+    return points.withColumns(grades)
 
 
 def districts(places: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from jamhouse.operators.conform import as_doubles, union_all
 from jamhouse.operators.sampling import repeatable_sample
-from jamhouse.plans.maintenance.ranges import with_timestamp
+from jamhouse.operators.series import with_timestamp
 from jamhouse.plans.reporting import dashboard
 from jamhouse.plans.reporting.marts import road_mart, weather_mart, week_mart
 from jamhouse.session import checkpoint, concurrently

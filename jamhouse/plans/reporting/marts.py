@@ -17,8 +17,8 @@ from jamhouse.functions.weather import is_weather_event
 from jamhouse.operators.conform import as_doubles, union_all
 from jamhouse.operators.totals import combined, exact_mean, fact_totals, mean, totals_by_event, totals_by_place
 from jamhouse.session import concurrently
-from jamhouse.sources.inputs import Inputs, Star
-from jamhouse.sources.warehouse import Warehouse
+from jamhouse.sources.inputs import Inputs
+from jamhouse.sources.warehouse import Star, Warehouse
 
 ROAD = ("axe_principal", "quartier", "arrondissement")
 

@@ -17,13 +17,13 @@ from jamhouse.functions.numeric import percent
 from jamhouse.operators.conform import as_doubles, union_all
 from jamhouse.operators.constraints import not_among
 from jamhouse.operators.joins import lookup
+from jamhouse.operators.series import with_timestamp
 from jamhouse.operators.totals import rounded_mean, totals_by_place
 from jamhouse.plans.load.calendar import build_calendar
-from jamhouse.plans.maintenance.ranges import with_timestamp
 from jamhouse.plans.reporting.marts import ROAD, active
 from jamhouse.session import checkpoint, concurrently
-from jamhouse.sources.inputs import Inputs, Star
-from jamhouse.sources.warehouse import DATAMART, STAGING, WAREHOUSE, Warehouse
+from jamhouse.sources.inputs import Inputs
+from jamhouse.sources.warehouse import DATAMART, STAGING, WAREHOUSE, Star, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -118,6 +118,16 @@ def materialise_models(warehouse: Warehouse, star: Star, calendar: DataFrame) ->
     concurrently(warehouse.spark, *(partial(materialise, warehouse, model, star, calendar) for model in MODELS))
 
 
+def summarise_model(spark: SparkSession, model: Model) -> DataFrame:
+    """One row with the size of a built model, as a query by its name finds it."""
+    return spark.table(model.name).agg(
+        F.lit(model.name).alias("model_name"),
+        F.lit(model.layer).alias("layer"),
+        F.lit(model.kind).alias("kind"),
+        F.count("*").alias("nb_rows"),
+    )
+
+
 class ModelTests(NamedTuple):
     """The tests on one model: a column that must be unique, columns that need a value, and lists of values."""
 
@@ -148,21 +158,28 @@ class Verdict(NamedTuple):
 
 
 def _outcomes(name: str, rows: DataFrame, tests: ModelTests) -> DataFrame:
-    """All tests of a model in one scan: the row tests are counted on the way to the uniqueness test."""
-    broken = {(column, "not_null"): F.isnull(column) for column in tests.not_null}
-    broken |= {(column, "accepted_values"): not_among(column, values) for column, values in tests.accepted_values.items()}
-    by_key = rows.groupBy(tests.unique).agg(
-        F.count("*").alias("copies"), *(F.count_if(rule).alias("_".join(test)) for test, rule in broken.items())
-    )
-    failures = {(tests.unique, "unique"): f"if(copies > 1 AND {tests.unique} IS NOT NULL, copies, 0)"}
-    failures |= {test: "_".join(test) for test in broken}
-    listed = ", ".join(f"'{column}', '{test}', coalesce(sum({count}), 0)" for (column, test), count in failures.items())
-    counted = by_key.selectExpr(
-        "coalesce(sum(copies), 0) AS nb_rows", f"stack({len(failures)}, {listed}) AS (column_name, test_name, nb_failures)"
-    )
-    return counted.select(
-        F.lit(name).alias("model_name"), "column_name", "test_name", "nb_rows", "nb_failures", F.expr("nb_failures = 0 AS passed")
-    )
+    """All tests of a model in one scan: each counts its failures per value of the unique column."""
+    copies = F.count(tests.unique)
+    failures = {(tests.unique, "unique"): F.when(copies > 1, copies)}
+    for column in tests.not_null:
+        failures[column, "not_null"] = F.count_if(F.isnull(column))
+    for column, values in tests.accepted_values.items():
+        failures[column, "accepted_values"] = F.count_if(not_among(column, values))
+
+    counts = (count.alias(f"{column}_{test}") for (column, test), count in failures.items())
+    by_key = rows.groupBy(tests.unique).agg(F.count("*").alias("size"), *counts)
+    outcomes = [
+        F.struct(
+            F.lit(name).alias("model_name"),
+            F.lit(column).alias("column_name"),
+            F.lit(test).alias("test_name"),
+            F.zeroifnull(F.sum("size")).alias("nb_rows"),
+            F.zeroifnull(F.sum(f"{column}_{test}")).alias("nb_failures"),
+        )
+        for column, test in failures
+    ]
+    listed = by_key.agg(F.array(*outcomes).alias("outcomes")).select(F.inline("outcomes"))
+    return listed.withColumn("passed", F.col("nb_failures") == 0)
 
 
 def check_models(models: dict[str, DataFrame]) -> Verdict:
@@ -204,13 +221,12 @@ def build_models(spark: SparkSession, data_dir: str) -> DataFrame:
     star, calendar, warehouse = Inputs(spark, data_dir).star, build_calendar(spark), Warehouse.new(spark)
     for _ in range(2):
         materialise_models(warehouse, star, calendar)
-    count = "SELECT :name AS model_name, :layer AS layer, :kind AS kind, count(*) AS nb_rows FROM IDENTIFIER(:name)"
-    return union_all(*(spark.sql(count, {"name": name, "layer": layer, "kind": kind}) for name, layer, kind, _ in MODELS))
+    return union_all(*(summarise_model(spark, model) for model in MODELS))
 
 
 def run_model_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome of the nine tests on the staging and wide fact models."""
     inputs = Inputs(spark, data_dir)
     facts = inputs.facts
-    models = {"stg_trafic": staged_traffic(facts), "fait_trafic_enrichi": enriched_facts(facts, inputs.places, inputs.events)}
-    return check_models(models).outcomes
+    enriched = enriched_facts(facts, inputs.places, inputs.events)
+    return check_models({"stg_trafic": staged_traffic(facts), "fait_trafic_enrichi": enriched}).outcomes

@@ -29,7 +29,8 @@ def alert_table(warehouse: Warehouse) -> Table:
 
 def merge_episodes(episodes: DataFrame) -> DataFrame:
     """Merge each segment's episodes that overlap or nearly touch. A single reading is an episode of no length."""
-    spans = episodes.withColumns({"first": clock.epoch_seconds(F.col("debut")), "last": clock.epoch_seconds(F.col("fin"))})
+    first, last = clock.epoch_seconds(F.col("debut")), clock.epoch_seconds(F.col("fin"))
+    spans = episodes.withColumns({"first": first, "last": last})
     merges = {"debut": F.min, "fin": F.max, "nb_lectures": F.sum, "indice_max": F.max, "avec_incident": F.max}
     totals = (merge(name).alias(name) for name, merge in merges.items())
     return merge_spans(spans, "code_segment", MAX_GAP_SECONDS, _BLOCK_SECONDS, *totals).drop("first", "last")

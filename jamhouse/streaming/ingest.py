@@ -46,8 +46,8 @@ def ingest_readings(warehouse: Warehouse, batch: DataFrame) -> None:
 
 def ingest_outcomes(warehouse: Warehouse) -> DataFrame:
     """Every stored reading with its ``statut``, and with its keys and measures if it was loaded."""
-    outcome = ["reading_id", "statut"]
-    loaded = loaded_readings(warehouse).read().select(*outcome, "id_temps", "id_lieu", "volume_vehicules", "indice_congestion")
+    outcome, details = ["reading_id", "statut"], ["id_temps", "id_lieu", "volume_vehicules", "indice_congestion"]
+    loaded = loaded_readings(warehouse).read().select(*outcome, *details)
     return loaded.unionByName(refused_readings(warehouse).read().select(outcome), allowMissingColumns=True)
 
 

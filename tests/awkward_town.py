@@ -220,7 +220,9 @@ def _documents(chance: random.Random) -> list[dict]:
 
 def _readings(chance: random.Random, places: list[dict]) -> list[dict]:
     codes = [place["code_segment"] for place in places[1:12] + places[-4:]] + [None, "osm_0_1_0", "X" * 51]
-    delays = [timedelta(0), timedelta(hours=1), timedelta(seconds=3601), timedelta(7), timedelta(7, 1), timedelta(0, -1)]
+    delays = [
+        timedelta(0), timedelta(hours=1), timedelta(seconds=3601), timedelta(7), timedelta(7, 1), timedelta(0, -1)
+    ]
 
     def reading(number: int) -> dict:
         measured = _moment(chance) + timedelta(seconds=chance.choice([0, 0, 0, 0, 0.5, 45, 60]))
@@ -283,7 +285,9 @@ def _lines(chance: random.Random, places: list[dict], facts: list[dict]) -> list
 def _reports(chance: random.Random) -> list[dict]:
     def report() -> dict:
         start = _moment(chance) + timedelta(seconds=chance.choice([0, 0, 1]))
-        lengths = [timedelta(minutes=45), timedelta(hours=-1), timedelta(0), timedelta(1), timedelta(70), timedelta(9000)]
+        lengths = [
+            timedelta(minutes=45), timedelta(hours=-1), timedelta(0), timedelta(1), timedelta(70), timedelta(9000)
+        ]
         return {
             "id_evenement": chance.choice([8, 8, 9, 9, 10, 1, 99]),
             "latitude": chance.choices([4.2 + chance.random() / 60, None, -33.0], [10, 1, 1])[0],

@@ -59,17 +59,38 @@ def weather_body(times: list, **arrays: list | None) -> str:
         "cloudcover": 10,
     }
     hourly = {"time": times, **{name: [value] * len(times) for name, value in calm.items()}, **arrays}
-    return json.dumps({"latitude": 4.25, "hourly": {name: array for name, array in hourly.items() if array is not None}})
+    present = {name: array for name, array in hourly.items() if array is not None}
+    return json.dumps({"latitude": 4.25, "hourly": present})
 
 
 HEADER_LINE = ",".join(schemas.MEASURE_FILE.names)
-_GOOD_LINE = "2024-03-04 08:00:00,OSM_1_2_0,Rue A,Piste,Nuageux,0.0,25.0,10,16.0,20.0,1.25,B,10.0,3.75,3.0,0.75,0.0,False,4.2,9.0"
+_GOOD_FIELDS = {
+    "date_heure": "2024-03-04 08:00:00",
+    "code_segment": "OSM_1_2_0",
+    "nom_segment": "Rue A",
+    "type_route": "Piste",
+    "condition_meteo": "Nuageux",
+    "pluie_mm": 0.0,
+    "temperature_c": 25.0,
+    "volume_vehicules": 10,
+    "vitesse_moyenne_kmh": 16.0,
+    "vitesse_libre_kmh": 20.0,
+    "indice_congestion": 1.25,
+    "niveau_service": "B",
+    "densite_vehicules_km": 10.0,
+    "temps_parcours_min": 3.75,
+    "temps_reference_min": 3.0,
+    "delai_supplementaire_min": 0.75,
+    "longueur_bouchon_km": 0.0,
+    "flag_incident": False,
+    "lat_centre": 4.2,
+    "lon_centre": 9.0,
+}
 
 
 def measure_text(**fields) -> str:
     """A measure line with some fields written differently."""
-    written = dict(zip(schemas.MEASURE_FILE.names, _GOOD_LINE.split(","))) | fields
-    return ",".join(map(str, written.values()))
+    return ",".join(map(str, (_GOOD_FIELDS | fields).values()))
 
 
 edges = Builder(schemas.ROAD_EDGES, u=1, v=2, edge_key=0, length_m=1000.0, vertices=line((9.0, 4.2), (9.01, 4.2)))

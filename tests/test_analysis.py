@@ -63,8 +63,12 @@ def test_jam_clusters(spark, town):
     ]
     expected = []
     for cluster in brute_force.components(touching):
-        times, places, indices = ([facts[member][name] for member in cluster] for name in ("ts", "id_lieu", "indice_congestion"))
-        expected.append((min(cluster), min(times), max(times) + SLOT, len(cluster), len(set(places)), float(max(indices))))
+        times, places, indices = (
+            [facts[member][name] for member in cluster] for name in ("ts", "id_lieu", "indice_congestion")
+        )
+        expected.append(
+            (min(cluster), min(times), max(times) + SLOT, len(cluster), len(set(places)), float(max(indices)))
+        )
     assert sorted(jams.jam_clusters(spark, town).collect()) == sorted(expected)
 
 
@@ -72,7 +76,9 @@ def test_district_route_times(spark, town):
     segments, rules = segments_of(town), Inputs(spark, town).district_rules()
     anchors = {}
     for segment in sorted(segments, key=lambda segment: (-segment["length_m"], segment["edge_seq"])):
-        districts = [rule.district for rule in rules if rule.district and rule.keyword in segment["nom_segment"].lower()]
+        districts = [
+            rule.district for rule in rules if rule.district and rule.keyword in segment["nom_segment"].lower()
+        ]
         if districts:
             anchors.setdefault(districts[0], segment["u"])
     plain = network_of(segments)

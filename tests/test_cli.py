@@ -48,5 +48,6 @@ def test_loading_maintaining_and_querying_a_warehouse(spark, awkward, awkward_di
     run("follow", "live", "--landing", str(tmp_path / "landing"))
     assert not segment_states(warehouse).isEmpty()
 
-    assert main(["run", "global_kpis", "--data", warehouse.root, "--output", str(tmp_path / "out"), "--format", "json"]) == 0
-    assert values(spark.read.json(str(tmp_path / "out")), "total_mesures") == [count]
+    output = str(tmp_path / "out")
+    assert main(["run", "global_kpis", "--data", warehouse.root, "--output", output, "--format", "json"]) == 0
+    assert values(spark.read.json(output), "total_mesures") == [count]

@@ -162,7 +162,9 @@ def test_percentages_go_half_away_from_zero(spark):
 def test_expected_load_is_exact(spark):
     def expected(time_key):
         demand = traffic.demand(time_key)
-        return F.struct(traffic.expected_volume(demand, F.lit("Voie rapide")), traffic.expected_index(demand, F.lit(210)))
+        return F.struct(
+            traffic.expected_volume(demand, F.lit("Voie rapide")), traffic.expected_index(demand, F.lit(210))
+        )
 
     friday_peak, monday_night = apply(spark, expected, [key("2024-03-08 08:00"), key("2024-03-04 03:00")])
     assert friday_peak == (92, pytest.approx(2.785))

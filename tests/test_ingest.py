@@ -63,13 +63,17 @@ def test_broken_weather_documents_are_quarantined_whole(spark, warehouse):
     weather.publish_weather(warehouse, builders.documents(spark, *({"body": body} for body in reasons)))
     expected = [(number, reason) for number, reason in enumerate(reasons.values(), 1) if reason]
     assert values(warehouse.quarantine(weather.WEATHER).read(), "doc_id", "reason") == expected
-    assert [record["date_heure"] for record in csv_records(warehouse.hand_off(weather.WEATHER))] == ["2024-03-04 07:00:00"]
+    (written,) = csv_records(warehouse.hand_off(weather.WEATHER))
+    assert written["date_heure"] == "2024-03-04 07:00:00"
 
 
 def test_readings_take_the_latest_weather_of_their_own_hour(spark):
     documents = builders.documents(
         spark,
-        {"body": weather_body([SEVEN, SEVEN], rain=[20.0, 3.0], temperature_2m=[30.0, None]), "fetched_at": "2024-04-01"},
+        {
+            "body": weather_body([SEVEN, SEVEN], rain=[20.0, 3.0], temperature_2m=[30.0, None]),
+            "fetched_at": "2024-04-01",
+        },
         {"body": weather_body([SEVEN])},
     )
     readings = builders.readings(spark, {"date_heure": "2024-03-04 07:55"}, {"date_heure": "2024-03-04 08:00"})
@@ -109,11 +113,14 @@ def test_lines_are_parsed_strictly(spark):
     names = {'"Rue ""A"", B"': 'Rue "A", B', '"a\\"': "a\\", " a ": " a ", '""': None, '"a\nb"': "a\nb"}
     names['"' + 'x""' * 50_000 + '"'] = 'x"' * 50_000
     malformed = ["", measure_text()[:30], measure_text() + ",", measure_text() + "\n", measure_text(nom_segment='"a')]
-    malformed += [measure_text(date_heure=text) for text in ("2024-02-30 08:00:00", "2024-03-04 24:00:00", "2024-03-04")]
+    malformed += [
+        measure_text(date_heure=text) for text in ("2024-02-30 08:00:00", "2024-03-04 24:00:00", "2024-03-04")
+    ]
     malformed += [measure_text(pluie_mm=text) for text in ("NaN", "1e3", "3d", " 1.0", '"1,5"')]
     malformed += [measure_text(volume_vehicules=2**31), measure_text(flag_incident="true")]
     texts = [*(measure_text(nom_segment=text) for text in names), builders.HEADER_LINE, *malformed]
-    parsed = measure_files.parse_lines(builders.lines(spark, *({"raw_line": text} for text in texts))).orderBy("line_id")
+    lines = builders.lines(spark, *({"raw_line": text} for text in texts))
+    parsed = measure_files.parse_lines(lines).orderBy("line_id")
     assert [row.reason for row in parsed.collect()] == [None] * len(names) + ["header"] + ["malformed"] * len(malformed)
     assert [row.nom_segment for row in parsed.take(len(names))] == list(names.values())
 

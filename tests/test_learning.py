@@ -42,7 +42,8 @@ def test_the_forecast_beats_no_change_and_the_past_mean(spark, large_data_dir):
 
 
 def test_odd_facts_get_finite_forecasts_and_probabilities(strained, awkward_dir):
-    forecasts, scored = forecast.forecast_congestion(strained, awkward_dir), incidents.detect_incidents(strained, awkward_dir)
+    forecasts = forecast.forecast_congestion(strained, awkward_dir)
+    scored = incidents.detect_incidents(strained, awkward_dir)
     assert_same_rows(forecasts.drop("indice_prevu"), run_sql(awkward_dir, LATER_CASES))
     assert_same_rows(scored.drop("probabilite"), run_sql(awkward_dir, LATER_FACTS))
     assert np.isfinite(values(forecasts, "indice_prevu")).all()
@@ -77,7 +78,9 @@ def test_incidents_are_recognised_with_calibrated_probabilities(spark, data_dir)
 
 def test_the_detector_sees_no_incident_flag(awkward):
     flipped = awkward.facts.withColumn("flag_incident", ~F.col("flag_incident"))
-    real, changed = (incidents.incident_cases(facts).select("id_fait", "features") for facts in (awkward.facts, flipped))
+    real, changed = (
+        incidents.incident_cases(facts).select("id_fait", "features") for facts in (awkward.facts, flipped)
+    )
     assert dict(real.collect()) == dict(changed.collect())
 
 
@@ -125,5 +128,7 @@ def test_congestion_spreads_to_unmeasured_neighbours(spark):
 
 def test_every_segment_of_an_odd_network_gets_an_estimate(strained, awkward_dir):
     estimates = unmeasured.estimate_unmeasured_segments(strained, awkward_dir)
-    assert values(estimates, "code_segment") == sorted(run_sql(awkward_dir, statement("first_edges"))["code_segment"].to_pylist())
+    assert values(estimates, "code_segment") == sorted(
+        run_sql(awkward_dir, statement("first_edges"))["code_segment"].to_pylist()
+    )
     assert all(1 <= index <= 20 for index in values(estimates, "indice_estime"))

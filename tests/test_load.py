@@ -45,7 +45,8 @@ def test_setting_up_again_keeps_tables_and_members(spark, ready):
     assert ready.trips.read().schema == schemas.TRIPS.toNullable()
     assert ready.facts.read().schema == schemas.RANGED_FACTS.toNullable()
     before = ready.events.version()
-    setup.set_up(ready, vehicles=builders.vehicles(spark, {"id_vehicule": 50}, {"id_vehicule": 51, "code_vehicule": "TRAM"}))
+    vehicles = builders.vehicles(spark, {"id_vehicule": 50}, {"id_vehicule": 51, "code_vehicule": "TRAM"})
+    setup.set_up(ready, vehicles=vehicles)
     assert ready.events.version() == before
     assert ready.places.read().count() == 1
     assert values(ready.vehicles.read(), "id_vehicule") == [*range(1, 11), 51]
@@ -54,7 +55,8 @@ def test_setting_up_again_keeps_tables_and_members(spark, ready):
 
 
 def test_the_calendar_grows_only_by_missing_slots(spark, warehouse):
-    one_day, two_days = (replace(warehouse, settings=Settings(date(2024, 3, 4), date(2024, 3, last))) for last in (4, 5))
+    one_day = replace(warehouse, settings=Settings(date(2024, 3, 4), date(2024, 3, 4)))
+    two_days = replace(warehouse, settings=Settings(date(2024, 3, 4), date(2024, 3, 5)))
     calendar.load_calendar(one_day, NOW)
     with pytest.raises(ConstraintError, match="202403050000"):
         calendar.require_known_times(builders.facts(spark, {}, {"id_temps": 202403050000}), warehouse.calendar.read())
@@ -67,7 +69,8 @@ def test_the_calendar_grows_only_by_missing_slots(spark, warehouse):
 def test_new_places_get_defaults_and_fresh_keys_once(spark, warehouse):
     stored = builders.places(spark, {"id_lieu": 40, "est_actif": False})
     warehouse.places.replace(stored)
-    edges = builders.edges(spark, {}, {"v": 3, "road_name": ["Rue Nord"], "length_m": 123.5}, {"v": 4, "lanes": ["40000"]})
+    new, too_wide = {"v": 3, "road_name": ["Rue Nord"], "length_m": 123.5}, {"v": 4, "lanes": ["40000"]}
+    edges = builders.edges(spark, {}, new, too_wide)
     rules = [DistrictRule("nord", "Nord", "1er", True)]
     publish_segments(warehouse, edges, rules)
     for _ in range(2):
@@ -115,7 +118,8 @@ def test_stored_facts_win_then_the_earliest_line(spark, ready):
     later = [measure_text(volume_vehicules=3), measure_text(volume_vehicules=4, date_heure="2023-01-01 00:00:45")]
     for _ in range(2):
         facts.load_lines(ready, parsed(spark, *later), now=NOW)
-    assert values(ready.facts.read(), "id_fait", "ts", "volume_vehicules", "id_vehicule", "id_capteur", "date_chargement") == [
+    stored = ready.facts.read()
+    assert values(stored, "id_fait", "ts", "volume_vehicules", "id_vehicule", "id_capteur", "date_chargement") == [
         (1, datetime(2024, 3, 4, 8), 1, 10, 3, NOW),
         (2, datetime(2023, 1, 1), 4, 10, 3, NOW),
     ]

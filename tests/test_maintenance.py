@@ -6,7 +6,6 @@ from urllib.parse import unquote, urlparse
 import pyarrow.parquet as pq
 import pytest
 
-from jamhouse.operators.conform import as_doubles
 from jamhouse.operators.constraints import ConstraintError
 from jamhouse.plans.ingest.roads import build_segments
 from jamhouse.plans.maintenance import corrections, monthly_mart, place_history, ranges, repairs
@@ -145,4 +144,6 @@ def test_an_increment_rewrites_only_its_months(spark, warehouse):
     assert mart.version() == refreshed
     assert untouched and mart.read([202402010000]).inputFiles() == untouched
     found = monthly_mart.read_monthly_mart(mart)
-    assert values(found, "mois", "nb_mesures", "nb_nouvelles", "indice_cong_moyen") == [(1, 2, 1, 1.75), (2, 1, 0, 1.25)]
+    assert values(found, "mois", "nb_mesures", "nb_nouvelles", "indice_cong_moyen") == [
+        (1, 2, 1, 1.75), (2, 1, 0, 1.25)
+    ]

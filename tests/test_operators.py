@@ -62,7 +62,8 @@ def test_previous_rows_and_ranks_equal_their_windows(strained):
     group = Window.partitionBy("k")
     chained = ranking.with_previous(rows, ["k"], ["id"], "score")
     assert_same_rows(
-        chained.select("id", "previous.score"), rows.select("id", F.lag("score").over(group.orderBy("id")).alias("score"))
+        chained.select("id", "previous.score"),
+        rows.select("id", F.lag("score").over(group.orderBy("id")).alias("score")),
     )
     assert_same_rows(
         ranking.ranked_descending(rows, "rank", ["k"], "score", by="id").select("id", "rank"),
@@ -71,7 +72,9 @@ def test_previous_rows_and_ranks_equal_their_windows(strained):
 
 
 def test_the_winning_row_is_taken_whole_nulls_included(spark):
-    rows = spark.createDataFrame([(1, 1, 1, "old"), (1, 2, 1, "tied"), (1, 2, 2, None)], "k int, a int, b int, v string")
+    rows = spark.createDataFrame(
+        [(1, 1, 1, "old"), (1, 2, 1, "tied"), (1, 2, 2, None)], "k int, a int, b int, v string"
+    )
     assert keep_highest(rows, ["k"], "a", "b").collect() == [(1, 2, 2, None)]
 
 
@@ -103,7 +106,8 @@ def test_percentiles_from_a_histogram_equal_numpy(spark):
     samples = {size: chance.integers(0, 9, size) / 4 for size in (1, 2, 5, 12, 101)}
     rows = pd.concat(pd.DataFrame({"k": size, "v": sample}) for size, sample in samples.items())
     groups = quantiles.with_positions(spark.createDataFrame(rows).groupBy("k", "v").count(), ["k"], "v").groupBy("k")
-    for size, median, p95 in groups.agg(quantiles.lower_median("v"), quantiles.interpolated_percentile("v", 95)).collect():
+    found = groups.agg(quantiles.lower_median("v"), quantiles.interpolated_percentile("v", 95))
+    for size, median, p95 in found.collect():
         assert median == np.percentile(samples[size], 50, method="lower")
         assert p95 == pytest.approx(np.percentile(samples[size], 95))
 
@@ -134,7 +138,9 @@ def test_spans_merge_across_any_blocks(spark, block):
 
 
 def test_systematic_sample_takes_even_steps(spark):
-    assert values(sampling.systematic_sample(spark.range(100), 4, "n", "id"), "n", "id") == [(1, 12), (2, 37), (3, 62), (4, 87)]
+    assert values(sampling.systematic_sample(spark.range(100), 4, "n", "id"), "n", "id") == [
+        (1, 12), (2, 37), (3, 62), (4, 87)
+    ]
     assert values(sampling.systematic_sample(spark.range(3), 4, "n", "id"), "id") == [0, 1, 2]
 
 
@@ -142,7 +148,9 @@ def test_each_planted_violation_is_found(spark):
     places = builders.places(spark, {}, {"axe_principal": "x" * 151}, {"quartier": None}, {"id_lieu": 1})
     rules = constraints.declared_rules(schemas.PLACES)
     counts = constraints.violation_counts(places, rules, "id_lieu").where("nb_violations > 0")
-    assert values(counts, "rule_name", "nb_rows", "first_key") == [("axe_principal_too_long", 4, 2), ("quartier_null", 4, 3)]
+    assert values(counts, "rule_name", "nb_rows", "first_key") == [
+        ("axe_principal_too_long", 4, 2), ("quartier_null", 4, 3)
+    ]
     assert constraints.repeated_keys(places, "id_lieu").collect() == [(1, 2)]
     with pytest.raises(constraints.ConstraintError, match="Too long"):
         constraints.require_none(constraints.offending_rows(places, rules), "Too long")
@@ -166,7 +174,9 @@ def lattice():
     chance = random.Random(6)
     pairs = [(node, node + step) for node in range(24) for step in (1, 4) if node + step < 24]
     pairs += [(v, u) for u, v in pairs if chance.random() < 0.8] + [(3, 4), (9, 9), (40, 41)]
-    edges = [brute_force.Edge(name, u, v, chance.randint(1, 2), chance.randint(1, 9)) for name, (u, v) in enumerate(pairs)]
+    edges = [
+        brute_force.Edge(name, u, v, chance.randint(1, 2), chance.randint(1, 9)) for name, (u, v) in enumerate(pairs)
+    ]
     return edges + [brute_force.Edge(1000 + v, 12, v, 3, 1) for v in range(30)]
 
 

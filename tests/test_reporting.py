@@ -25,16 +25,17 @@ def test_the_better_of_equally_frequent_levels_dominates(spark):
 
 
 def test_roads_tie_on_the_rounded_mean(spark):
-    indices = [1.5004, 1.4996, 1.2]
+    indices = {1: 1.5004, 2: 1.4996, 3: 1.2}
     places = builders.places(spark, *({"axe_principal": name} for name in "ABC"))
-    facts = builders.facts(spark, *({"id_lieu": place, "indice_congestion": index} for place, index in enumerate(indices, 1)))
+    facts = builders.facts(spark, *({"id_lieu": place, "indice_congestion": indices[place]} for place in indices))
     assert values(olap.rank_months(olap.roads_by_month(facts, places)), "rang_du_mois") == [1, 1, 3]
 
 
 def test_trends_skip_unmeasured_months(spark):
-    months = {1: 1.2, 3: 1.5, 4: 1.5, 5: 1.1}
-    facts = builders.facts(spark, *({"id_temps": key(f"2024-0{month}-10"), "indice_congestion": months[month]} for month in months))
-    assert values(olap.rank_months(olap.roads_by_month(facts, builders.places(spark, {}))), "mois", "variation", "tendance") == [
+    indices = {"2024-01-10": 1.2, "2024-03-10": 1.5, "2024-04-10": 1.5, "2024-05-10": 1.1}
+    facts = builders.facts(spark, *({"id_temps": key(day), "indice_congestion": indices[day]} for day in indices))
+    ranked = olap.rank_months(olap.roads_by_month(facts, builders.places(spark, {})))
+    assert values(ranked, "mois", "variation", "tendance") == [
         (1, None, "STABLE"),
         (3, Decimal("0.3"), "DETERIORATION"),
         (4, 0, "STABLE"),
@@ -96,11 +97,13 @@ def test_models_are_known_by_name_and_staging_stores_nothing(spark, awkward, war
 def test_every_model_test_runs_and_finds_its_fault(spark):
     def verdict(*facts):
         rows = builders.facts(spark, *facts)
-        enriched = models.enriched_facts(rows, builders.places(spark, {}, {"quartier": None}), builders.events(spark, {}))
+        places = builders.places(spark, {}, {"quartier": None})
+        enriched = models.enriched_facts(rows, places, builders.events(spark, {}))
         return models.check_models({"stg_trafic": models.staged_traffic(rows), "fait_trafic_enrichi": enriched})
 
     assert verdict({}, {}).passed
-    faulty = verdict({"id_lieu": 2}, {"id_fait": 1, "niveau_service": "e"}, *[{"id_fait": None, "niveau_service": None}] * 2)
+    blank = {"id_fait": None, "niveau_service": None}
+    faulty = verdict({"id_lieu": 2}, {"id_fait": 1, "niveau_service": "e"}, blank, blank)
     assert not faulty.passed
     assert values(faulty.outcomes, "model_name", "column_name", "test_name", "nb_failures") == [
         ("fait_trafic_enrichi", "id_fait", "not_null", 2),
@@ -141,7 +144,7 @@ def test_exports_hold_exactly_their_queries_rows(awkward, awkward_dir, warehouse
 
 def test_the_sample_is_representative_and_made_of_whole_facts(spark, large_data_dir):
     sample = exports.sample_traffic_extract(spark, large_data_dir).toPandas()
-    facts = run_sql(large_data_dir, f"SELECT {', '.join(sample.columns)} FROM ({statement('ranged_facts')})").to_pandas()
+    facts = run_sql(large_data_dir, statement("ranged_facts")).select(list(sample.columns)).to_pandas()
     assert len(sample) == sample.id_fait.nunique() == len(sample.merge(facts.astype(sample.dtypes))) == 10_000
     for group in (lambda rows: rows.niveau_service, lambda rows: rows.id_lieu, lambda rows: rows.ts.dt.to_period("M")):
         drawn, real = (group(rows).value_counts(normalize=True) for rows in (sample, facts))
@@ -176,7 +179,11 @@ def test_filters_and_subtotals_of_an_ad_hoc_question(strained, awkward_dir):
         Inputs(strained, awkward_dir).star,
         by=["lieu.quartier", "temps.nom_jour"],
         measures=["nb_mesures", "volume_total"],
-        where={"fait.niveau_service": ["E", "F"], "vehicule.coefficient_pce": lambda pce: pce > 2, "lieu.est_actif": True},
+        where={
+            "fait.niveau_service": ["E", "F"],
+            "vehicule.coefficient_pce": lambda equivalent: equivalent > 2,
+            "lieu.est_actif": True,
+        },
         subtotals="cube",
     )
     in_sql = f"""

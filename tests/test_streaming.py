@@ -42,7 +42,9 @@ def test_months_out_of_order_with_a_crash_and_a_redelivery(awkward, awkward_dir,
 def test_a_late_reading_joins_two_episodes_across_a_range_boundary(spark, warehouse):
     def deliver(**times: str) -> list:
         saturated = {"indice_congestion": 3.0, "received_at": "2024-03-07 06:00"}
-        readings = [{"reading_id": ord(name), "date_heure": f"2024-03-{time}", **saturated} for name, time in times.items()]
+        readings = [
+            {"reading_id": ord(name), "date_heure": f"2024-03-{time}", **saturated} for name, time in times.items()
+        ]
         alerts.update_jam_alerts(warehouse, builders.readings(spark, *readings))
         return values(alerts.jam_alerts(warehouse), "debut", "fin", "nb_lectures")
 
