@@ -2,30 +2,44 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from jamhouse.session import checkpoint
+
 ROWS_PER_SALT = 100_000
 MAX_HOT_KEYS = 10_000
 
 
-def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner", *, by: str) -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner", *, by: str, measure: bool = False
+) -> DataFrame:
     """Join many ``rows`` to a ``table`` with few rows per key, as an inner, left, semi or anti join.
 
     The table is broadcast if its size is within ``spark.sql.autoBroadcastJoinThreshold``. Beyond that both
     sides are shuffled, and the rows of each hot key are spread over several tasks by the column ``by``.
     Adaptive skew handling alone is not enough: it gives up when the table is itself an aggregate.
+
+    The size is Spark's estimate from the files behind the table. That is too low after an ``explode`` and far too
+    high after a join, so such a table calls for ``measure``: it is then computed first and its bytes are counted.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    if fits_broadcast(table):
+    table = checkpoint(table) if measure else table
+    size = _measured_bytes(table) if measure else _estimated_bytes(table)
+    if size <= table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold():
         return rows.join(F.broadcast(table), keys, how)
     return salted_join(rows, table, keys, how, by)
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether Spark's estimate of the table's size is within the session's broadcast limit."""
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+def _estimated_bytes(table: DataFrame) -> int:
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def _measured_bytes(table: DataFrame) -> int:
+    """Of flat rows: a word for each row and each column, and the text."""
+    texts = [F.zeroifnull(F.octet_length(name)) for name, kind in table.dtypes if kind == "string"]
+    row_bytes = sum(texts, start=F.lit(8 * (len(table.columns) + 1)))
+    return table.agg(F.sum(row_bytes)).first()[0] or 0
 
 
 def salted_join(
@@ -47,17 +61,15 @@ def salted_join(
         .limit(MAX_HOT_KEYS)
     )
     salts = F.coalesce("_salts", F.lit(1))
-    left, right = (
-        side.withColumn("_key", key_hash)
-        .join(F.broadcast(hot_keys), "_key", "left")
-        .withColumn("_salt", salt)
-        .drop("_key", "_salts")
-        for side, salt in [
-            (rows, F.pmod(F.xxhash64(by), salts)),
-            (table, F.explode(F.sequence(F.lit(0), salts - 1))),
-        ]
-    )
-    return left.join(right, [*keys, "_salt"], how).drop("_salt")
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        marked = side.withColumn("_key", key_hash).join(F.broadcast(hot_keys), "_key", "left")
+        return marked.withColumn("_salt", salt).drop("_key", "_salts")
+
+    dealt = salted(rows, F.pmod(F.xxhash64(by), salts))
+    copied = salted(table, F.explode(F.sequence(F.lit(0), salts - 1)))
+    # Without the hint, Spark could still broadcast the table on an estimate that is too low.
+    return dealt.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
 def unmatched(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -62,7 +62,7 @@ def ranked_descending(rows: DataFrame, name: str, keys: Sequence[str], value: st
     higher = Window.partitionBy(*keys).orderBy(F.desc(value)).rowsBetween(Window.unboundedPreceding, -1)
     rank = F.coalesce(F.sum("count").over(higher), F.lit(0)) + 1
     ranks = rows.groupBy(*keys, value).count().select(*keys, value, rank.alias(name))
-    return lookup(rows, ranks, [*keys, value], by=by)
+    return lookup(rows, ranks, [*keys, value], by=by, measure=True)
 
 
 def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *columns: str) -> DataFrame:

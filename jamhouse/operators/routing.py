@@ -18,8 +18,10 @@ from jamhouse.operators import tiles
 from jamhouse.operators.ranking import numbered
 from jamhouse.session import checkpoint
 
-EDGES_PER_TILE = 100_000
+# As many as one task holds with ease, about 0.5 GB: each border that routes cross costs another exchange.
+EDGES_PER_TILE = 2_000_000
 ORIGINS_PER_TASK = 64
+_MOST_SPARE_COPIES = 32
 _SETTLED_WITHIN = 1e-9
 
 
@@ -39,7 +41,8 @@ class TiledNetwork:
         last_tile, origin_count = tiled.agg(F.max("tile"), origins.agg(F.count("*")).scalar()).first()
         self._tiles = (last_tile or 0) + 1
         # Each batch gets its own copy of a tile, so there are no more than memory or idle cores call for.
-        to_fill_cores = min(edges.sparkSession.sparkContext.defaultParallelism // self._tiles, origin_count)
+        cores_per_tile = edges.sparkSession.sparkContext.defaultParallelism // self._tiles
+        to_fill_cores = min(cores_per_tile, origin_count, _MOST_SPARE_COPIES)
         self._batches = max(math.ceil(origin_count / ORIGINS_PER_TASK), to_fill_cores, 1)
         self._origins = origins.select("origin", "node")
         members = tiled.select("tile", F.explode(F.array("u", "v")).alias("node")).distinct()
@@ -49,14 +52,17 @@ class TiledNetwork:
         loops = self._ports.selectExpr("tile", "node AS u", "node AS v", "0L edge_id", "0L cost", "0D length_m")
         self._edges = tiled.unionByName(loops)
 
-    def quickest_routes(self) -> DataFrame:
-        """``cost``, ``length_m`` and ``hops`` of one quickest route from each ``origin`` to each port ``node``."""
+    def quickest_routes(self, described: bool = True) -> DataFrame:
+        """The least ``cost`` from each ``origin`` to each port ``node``.
+
+        If ``described``, ``length_m`` and ``hops`` are those of one route with that cost.
+        """
         labels = self._origins.selectExpr("*", "0L cost", "true fresh", "0D length_m", "0 hops", "-1 found_in")
         while True:
             offers = labels.where("fresh").join(self._ports, "node").where("tile != found_in")
             if offers.isEmpty():
                 return labels.drop("fresh", "found_in")
-            found = self._per_tile(offers, tiles.extend_routes, tiles.ROUTE_SCHEMA)
+            found = self._per_tile(offers, tiles.extend_routes if described else tiles.extend_costs, tiles.ROUTE_SCHEMA)
             # On equal cost the known label sorts first, so only real improvements stay fresh.
             labels = checkpoint(
                 labels.withColumn("fresh", F.lit(False))
@@ -72,7 +78,7 @@ class TiledNetwork:
         Returns, for each ``edge_id`` in use, the ``routes`` that cross it and the ``departures`` that start
         with it. This is the accumulation of Brandes ("A faster algorithm for betweenness centrality", 2001).
         """
-        costs = self.quickest_routes() if self._tiles > 1 else self._origins.selectExpr("*", "0L cost")
+        costs = self.quickest_routes(described=False) if self._tiles > 1 else self._origins.selectExpr("*", "0L cost")
         ports = costs.join(self._ports, "node").selectExpr(
             "tile", "origin", "node", "cost", *(f"0D {name}" for name in tiles.TALLIES)
         )
@@ -94,7 +100,9 @@ class TiledNetwork:
     ) -> DataFrame:
         """Run ``step(ports, edges)`` for each tile and batch of origins that ``ports`` has rows for."""
         ports = ports.withColumn("task", F.expr(f"int(tile * {self._batches} + origin % {self._batches})"))
-        edges = self._edges.join(ports.selectExpr("tile", "task AS edge_task").distinct(), "tile")
+        # One row per task, so this list is no longer than the stage is wide.
+        busy = F.broadcast(ports.selectExpr("tile", "task AS edge_task").distinct())
+        edges = self._edges.join(busy, "tile")
         tasks = self._tiles * self._batches
         return (
             ports.repartitionById(tasks, "task")

@@ -1,9 +1,11 @@
 """What one task of :mod:`jamhouse.operators.routing` does with one tile and one batch of origins.
 
-Each origin gets its own copy of the tile's nodes, laid end to end, so that NumPy advances all of them at once.
+Each origin gets its own copy of the tile's nodes, laid end to end, so that NumPy advances several at once.
 A *cell* is one node in one copy.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 
@@ -12,38 +14,51 @@ import pandas as pd
 TALLIES = ("routes_own", "routes_other", "onward_own", "onward_other")
 PORT_SCHEMA = "tile int, origin long, node long, cost long, " + ", ".join(f"{name} double" for name in TALLIES)
 ROUTE_SCHEMA = "origin long, node long, cost long, length_m double, hops int, found_in int"
+CELLS_AT_ONCE = 500_000
 UNREACHED = 2**62
 
 
 class _Tile:
-    """A tile's edges with the least cost of every cell, given the costs at its ports."""
+    """A tile's edges by start node, with the nodes numbered from 0."""
 
-    def __init__(self, ports: pd.DataFrame, edges: pd.DataFrame):
-        self.nodes = np.unique(edges[["u", "v"]])
-        self.origins, copy = np.unique(ports.origin, return_inverse=True)
+    def __init__(self, edges: pd.DataFrame):
+        self.nodes, ends = np.unique(edges[["u", "v"]], return_inverse=True)
+        edges = edges.assign(u=ends.reshape(-1, 2)[:, 0], v=ends.reshape(-1, 2)[:, 1])
+        self.is_port = np.bincount(edges.u[edges.u == edges.v], minlength=len(self.nodes)) > 0
         self.edges = edges[edges.u != edges.v].sort_values(["u", "edge_id"])
-        self.tail, self.head = (np.searchsorted(self.nodes, self.edges[end]) for end in "uv")
-        self.port_cells = copy * len(self.nodes) + np.searchsorted(self.nodes, ports.node)
-        self.cost = np.full(len(self.origins) * len(self.nodes), UNREACHED)
-        self.cost[self.port_cells] = ports.cost
-
-        first_edge = np.searchsorted(self.tail, np.arange(len(self.nodes) + 1))
-        step, price = self.head - self.tail, self.edges.cost.to_numpy()
-        improved = self.port_cells
+        self.tail, self.head, self.price = (self.edges[name].to_numpy() for name in ("u", "v", "cost"))
+        self.first_edge = _firsts(self.tail, len(self.nodes))
+
+    def searches(self, ports: pd.DataFrame) -> Iterator["_Search"]:
+        """Search from as many origins at a time as fit in ``CELLS_AT_ONCE``."""
+        _, copy = np.unique(ports.origin, return_inverse=True)
+        for _, chunk in ports.groupby(copy // max(CELLS_AT_ONCE // len(self.nodes), 1)):
+            yield _Search(self, chunk)
+
+
+class _Search:
+    """The least cost of every cell, given the costs at some ports."""
+
+    def __init__(self, tile: _Tile, ports: pd.DataFrame):
+        self.tile, self.ports, self.width = tile, ports, len(tile.nodes)
+        self.origins, copy = np.unique(ports.origin, return_inverse=True)
+        self.given = copy * self.width + np.searchsorted(tile.nodes, ports.node)
+        self.cost = np.full(len(self.origins) * self.width, UNREACHED)
+        self.cost[self.given] = ports.cost
+        improved, stride = self.given, tile.head - tile.tail
         while improved.size:
-            which, edge = _outgoing(first_edge, improved % len(self.nodes))
-            end, offer = improved[which] + step[edge], self.cost[improved][which] + price[edge]
+            which, edge = _outgoing(tile.first_edge, improved % self.width)
+            end, offer = improved[which] + stride[edge], self.cost[improved][which] + tile.price[edge]
             better = offer < self.cost[end]
             np.minimum.at(self.cost, end[better], offer[better])
             improved = pd.unique(end[better])
 
     def quickest_steps(self) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """The (start cell, end cell, edge) of all quickest routes, in layers that only lead to later layers."""
-        cost = self.cost.reshape(len(self.origins), -1)
-        copy, edge = np.nonzero(cost[:, self.tail] + self.edges.cost.to_numpy() == cost[:, self.head])
-        start, end = (copy * len(self.nodes) + node[edge] for node in (self.tail, self.head))
-        first_step = np.concatenate([[0], np.cumsum(np.bincount(start, minlength=cost.size))])
-        waiting = np.bincount(end, minlength=cost.size)
+        tile, copies = self.tile, self.cost.reshape(-1, self.width)
+        copy, edge = np.nonzero([cost[tile.tail] + tile.price == cost[tile.head] for cost in copies])
+        start, end = copy * self.width + tile.tail[edge], copy * self.width + tile.head[edge]
+        first_step, waiting = _firsts(start, self.cost.size), np.bincount(end, minlength=self.cost.size)
         ready, layers = np.flatnonzero(waiting == 0), []
         while ready.size:
             _, step = _outgoing(first_step, ready)
@@ -53,63 +68,85 @@ class _Tile:
             ready = pd.unique(reached[waiting[reached] == 0])
         return layers
 
-    def at_ports(self, values: pd.Series) -> np.ndarray:
-        """A number per cell: ``values`` at the ports, 0 elsewhere."""
-        return np.bincount(self.port_cells, values, self.cost.size)
-
-
-def _outgoing(first: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """All positions from ``first[owner]`` up to ``first[owner + 1]``, each with its index in ``owners``."""
-    sizes = first[owners + 1] - first[owners]
-    which = np.repeat(np.arange(len(owners)), sizes)
-    return which, np.arange(len(which)) + (first[owners + 1] - np.cumsum(sizes))[which]
-
+    def per_cell(self, column: str) -> np.ndarray:
+        """A column of the given ports at their cells, 0 elsewhere."""
+        return np.bincount(self.given, self.ports[column], self.cost.size)
 
-def extend_routes(ports: pd.DataFrame, edges: pd.DataFrame) -> pd.DataFrame:
-    """Carry routes from some ports of a tile to all its ports that they reach."""
-    tile = _Tile(ports, edges)
-    metres, hops, length = tile.at_ports(ports.length_m), tile.at_ports(ports.hops), tile.edges.length_m.to_numpy()
-    for start, end, edge in tile.quickest_steps():
-        metres[end], hops[end] = metres[start] + length[edge], hops[start] + 1
-    is_port = np.tile(np.isin(tile.nodes, edges.u[edges.u == edges.v]), len(tile.origins))
-    cells = np.flatnonzero(is_port & (tile.cost < UNREACHED))
-    copy, node = np.divmod(cells, len(tile.nodes))
-    found = {"cost": tile.cost[cells], "length_m": metres[cells], "hops": hops[cells], "found_in": ports.tile[0]}
-    return pd.DataFrame({"origin": tile.origins[copy], "node": tile.nodes[node], **found})
+    def reached_ports(self, **per_cell: np.ndarray) -> pd.DataFrame:
+        """Each origin and port with a route, with its cost and other values."""
+        cells = np.flatnonzero(np.tile(self.tile.is_port, len(self.origins)) & (self.cost < UNREACHED))
+        copy, node = np.divmod(cells, self.width)
+        found = pd.DataFrame({"origin": self.origins[copy], "node": self.tile.nodes[node], "cost": self.cost[cells]})
+        values = {name: column[cells] for name, column in per_cell.items()}
+        return found.assign(found_in=self.ports.tile.iloc[0], **values)
 
 
 class _Tally:
     """Per cell, what the tile's own edges contribute, given what the other tiles do at its ports."""
 
-    def __init__(self, tile: _Tile, ports: pd.DataFrame):
-        self.layers = tile.quickest_steps()
-        self.routes_own, self.onward_own = np.zeros((2, tile.cost.size))
-        arriving = tile.at_ports(ports.routes_other)
+    def __init__(self, search: _Search):
+        self.layers = search.quickest_steps()
+        self.routes_own, self.onward_own = np.zeros((2, search.cost.size))
+        arriving = search.per_cell("routes_other")
         for start, end, _ in self.layers:
             np.add.at(self.routes_own, end, self.routes_own[start] + arriving[start])
         self.routes = self.routes_own + arriving
+        if not np.isfinite(self.routes).all():
+            raise OverflowError("A node has too many equally quick routes to count.")
         # A destination weighs 1, divided among the routes that reach it.
         ending = np.divide(1, self.routes, out=np.zeros_like(self.routes), where=self.routes > 0)
-        ending += tile.at_ports(ports.onward_other)
+        ending += search.per_cell("onward_other")
         for start, end, _ in reversed(self.layers):
             np.add.at(self.onward_own, start, self.onward_own[end] + ending[end])
         self.weight = self.onward_own + ending
 
 
+def _firsts(owners: np.ndarray, count: int) -> np.ndarray:
+    """Where each of ``count`` owners starts in the sorted ``owners``, and where the last ends."""
+    return np.concatenate([[0], np.cumsum(np.bincount(owners, minlength=count))])
+
+
+def _outgoing(first: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All positions from ``first[owner]`` up to ``first[owner + 1]``, each with its index in ``owners``."""
+    sizes = first[owners + 1] - first[owners]
+    which = np.repeat(np.arange(len(owners)), sizes)
+    return which, np.arange(len(which)) + (first[owners + 1] - np.cumsum(sizes))[which]
+
+
+def extend_costs(ports: pd.DataFrame, edges: pd.DataFrame) -> pd.DataFrame:
+    """Carry costs from some ports of a tile to all its ports that they reach."""
+    return pd.concat(search.reached_ports() for search in _Tile(edges).searches(ports)).assign(length_m=0.0, hops=0)
+
+
+def extend_routes(ports: pd.DataFrame, edges: pd.DataFrame) -> pd.DataFrame:
+    """The same, with the length and the hops of one quickest route."""
+    tile, found = _Tile(edges), []
+    length = tile.edges.length_m.to_numpy()
+    for search in tile.searches(ports):
+        metres, hops = search.per_cell("length_m"), search.per_cell("hops").astype("int32")
+        for start, end, edge in search.quickest_steps():
+            metres[end], hops[end] = metres[start] + length[edge], hops[start] + 1
+        found.append(search.reached_ports(length_m=metres, hops=hops))
+    return pd.concat(found)
+
+
 def tally_ports(ports: pd.DataFrame, edges: pd.DataFrame) -> pd.DataFrame:
     """Recompute what the tile contributes at its ports."""
-    tile = _Tile(ports, edges)
-    tally = _Tally(tile, ports)
-    own = {"routes_own": tally.routes_own[tile.port_cells], "onward_own": tally.onward_own[tile.port_cells]}
-    return ports.drop(columns="task").assign(**own)
+    found = []
+    for search in _Tile(edges).searches(ports.drop(columns="task")):
+        tally, cells = _Tally(search), search.given
+        found.append(search.ports.assign(routes_own=tally.routes_own[cells], onward_own=tally.onward_own[cells]))
+    return pd.concat(found)
 
 
 def tally_edges(ports: pd.DataFrame, edges: pd.DataFrame) -> pd.DataFrame:
     """Count the routes on each edge of a tile whose ports have settled."""
-    tile = _Tile(ports, edges)
-    tally = _Tally(tile, ports)
-    start, end, edge = map(np.concatenate, zip(*tally.layers))
-    crossing = tally.routes[start] * tally.weight[end]
-    counts = {"routes": crossing, "departures": crossing * (tile.cost[start] == 0)}
-    totals = {name: np.bincount(edge, values, len(tile.edges)) for name, values in counts.items()}
-    return pd.DataFrame({"edge_id": tile.edges.edge_id, **totals})[totals["routes"] > 0]
+    tile = _Tile(edges)
+    routes, departures = np.zeros((2, len(tile.edges)))
+    for search in tile.searches(ports):
+        tally = _Tally(search)
+        start, end, edge = map(np.concatenate, zip(*tally.layers))
+        crossing = tally.routes[start] * tally.weight[end]
+        np.add.at(routes, edge, crossing)
+        np.add.at(departures, edge, crossing * (search.cost[start] == 0))
+    return pd.DataFrame({"edge_id": tile.edges.edge_id, "routes": routes, "departures": departures})[routes > 0]

@@ -39,7 +39,7 @@ def impact_within_radius(
     always = _circle_totals(located, centres, facts, grid)
     during = _totals_during(located, centres, facts, grid, settings)
     return (
-        lookup(located, always, _CIRCLE, "left", by="report_id")
+        lookup(located, always, _CIRCLE, "left", by="report_id", measure=True)
         .join(during, "report_id", "left")
         .fillna(0, ["nb_lieux", "facts", "index_sum", "nb_pendant", "index_during"])
         .selectExpr(
@@ -58,7 +58,7 @@ def _inside(points: DataFrame, circles: DataFrame, grid: Grid, *also_on: str, by
     """Join points to the circles that hold them, comparing only those that share a grid cell."""
     covering = circles.withColumn("cell", F.explode(grid.cells_within(*map(F.col, _CIRCLE))))
     distance = great_circle_km(*map(F.col, ("latitude", "longitude", "lat", "lon")))
-    return lookup(points, covering, ["cell", *also_on], by=by).where(distance <= F.col("rayon_impact_km"))
+    return lookup(points, covering, ["cell", *also_on], by=by, measure=True).where(distance <= F.col("rayon_impact_km"))
 
 
 def _circle_totals(reports: DataFrame, centres: DataFrame, facts: DataFrame, grid: Grid) -> DataFrame:
@@ -108,7 +108,7 @@ def rain_correlations(facts: DataFrame, places: DataFrame, hours: DataFrame, max
     rain = rain.selectExpr("date_heure + decalage_h * INTERVAL 1 HOUR AS hour", "decalage_h", "pluie_mm")
     both_vary = F.expr("min(index) < max(index) AND min(pluie_mm) < max(pluie_mm)")
     pearson = F.expr("try_divide(covar_pop(index, pluie_mm), stddev_pop(index) * stddev_pop(pluie_mm))")
-    pairs = congestion.join(rain, "hour").groupBy("quartier", "decalage_h")
+    pairs = lookup(congestion, rain, "hour", by="quartier", measure=True).groupBy("quartier", "decalage_h")
     return pairs.agg(F.count("*").alias("nb_heures"), F.when(both_vary, pearson).alias("correlation"))
 
 

@@ -104,7 +104,7 @@ def with_weather(readings: DataFrame, hours: DataFrame) -> DataFrame:
         "date_heure AS heure_meteo", "true AS meteo_trouvee", "condition_meteo", "pluie_mm", "temperature_c"
     )
     timed = readings.withColumn("heure_meteo", clock.floor_time(F.col("date_heure"), 60))
-    return lookup(timed, known, "heure_meteo", "left", by="reading_id").select(
+    return lookup(timed, known, "heure_meteo", "left", by="reading_id", measure=True).select(
         *timed.columns,
         F.isnotnull("meteo_trouvee").alias("meteo_trouvee"),
         F.coalesce("condition_meteo", F.lit(DEFAULT_CONDITION)).alias("condition_meteo"),

@@ -56,7 +56,7 @@ def with_place_as_of(readings: DataFrame, places: DataFrame, *attributes: str) -
     """Add ``id_lieu`` and ``attributes`` of the version valid on the day of ``date_heure``, and ``nb_candidats``.
 
     Of overlapping versions the highest id wins. The range condition is only tried on distinct days and distinct
-    periods of validity, so neither a busy segment nor a much reloaded one multiplies the work.
+    periods of validity. The calendar bounds both, however busy a segment is and however often it was reloaded.
     """
     dated = readings.withColumn("day", F.col("date_heure").cast("date"))
     periods = places.groupBy("code_segment", "date_debut_validite", "date_fin_validite").agg(
@@ -69,9 +69,10 @@ def with_place_as_of(readings: DataFrame, places: DataFrame, *attributes: str) -
         .where("date_debut_validite <= day AND (date_fin_validite IS NULL OR day < date_fin_validite)")
         .groupBy("code_segment", "day")
         .agg(F.sum("versions").alias("versions"), F.max("place").alias("place"))
+        .select("code_segment", "day", "versions", "place.*")
     )
-    found = lookup(dated, by_day, ["code_segment", "day"], "left", by="reading_id")
-    return found.selectExpr(*readings.columns, "int(coalesce(versions, 0)) AS nb_candidats", "place.*")
+    found = lookup(dated, by_day, ["code_segment", "day"], "left", by="reading_id", measure=True)
+    return found.selectExpr(*readings.columns, "int(coalesce(versions, 0)) AS nb_candidats", "id_lieu", *attributes)
 
 
 def merge_place_history(spark: SparkSession, data_dir: str, effective: date = date(2025, 1, 15)) -> DataFrame:

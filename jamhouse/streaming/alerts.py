@@ -11,6 +11,7 @@ from jamhouse.functions import clock
 from jamhouse.functions.traffic import SATURATED_FROM
 from jamhouse.operators.series import merge_spans
 from jamhouse.session import checkpoint
+from jamhouse.settings import Settings
 from jamhouse.sources.inputs import Inputs
 from jamhouse.sources.tables import Table
 from jamhouse.sources.warehouse import STAGING, Warehouse
@@ -19,7 +20,7 @@ from jamhouse.streaming.replay import replay
 
 MAX_GAP_SECONDS = 600
 MIN_DURATION = "INTERVAL 10 MINUTES"
-_BLOCK_SECONDS = 3600
+_BLOCK_SECONDS = 24 * 3600
 
 
 def alert_table(warehouse: Warehouse) -> Table:
@@ -28,7 +29,7 @@ def alert_table(warehouse: Warehouse) -> Table:
 
 
 def merge_episodes(episodes: DataFrame) -> DataFrame:
-    """Merge each segment's episodes that overlap or nearly touch. A single reading is an episode of no length."""
+    """Merge each segment's episodes that overlap or nearly touch."""
     first, last = clock.epoch_seconds(F.col("debut")), clock.epoch_seconds(F.col("fin"))
     spans = episodes.withColumns({"first": first, "last": last})
     merges = {"debut": F.min, "fin": F.max, "nb_lectures": F.sum, "indice_max": F.max, "avec_incident": F.max}
@@ -36,30 +37,41 @@ def merge_episodes(episodes: DataFrame) -> DataFrame:
     return merge_spans(spans, "code_segment", MAX_GAP_SECONDS, _BLOCK_SECONDS, *totals).drop("first", "last")
 
 
+def as_episodes(readings: DataFrame) -> DataFrame:
+    """The readings of one slot are close enough to form an episode, so a segment gives 288 a day at most."""
+    slots = readings.groupBy("code_segment", clock.floor_time(F.col("date_heure"), clock.SLOT_MINUTES).alias("slot"))
+    episodes = slots.agg(
+        F.min("date_heure").alias("debut"),
+        F.max("date_heure").alias("fin"),
+        F.count("*").alias("nb_lectures"),
+        F.max("indice_congestion").alias("indice_max"),
+        (F.count_if("flag_incident") > 0).alias("avec_incident"),
+    )
+    return episodes.drop("slot")
+
+
+def _ranges_in_reach(readings: DataFrame, episodes: Table, settings: Settings) -> set[str]:
+    """The ranges that new readings can change. An episode that ended well before the earliest of them cannot."""
+    measured = F.col("date_heure")
+    reach = measured - F.expr(f"INTERVAL {MAX_GAP_SECONDS} SECONDS")
+    own, earliest = readings.agg(
+        F.collect_set(clock.bounded_range_start(measured, settings).cast("string")),
+        F.min(clock.bounded_range_start(reach, settings)).cast("string"),
+    ).first()
+    return {*own, *(start for start in episodes.partitions() if own and start >= earliest)}
+
+
 def update_jam_alerts(warehouse: Warehouse, batch: DataFrame) -> None:
     """Merge a batch's new saturated readings into the episodes that they can reach, and republish those alerts."""
     episodes = warehouse.table(STAGING, "episodes_bouchons", partition_by="range_start")
     saturated = batch.where(is_timely() & (F.col("indice_congestion") >= SATURATED_FROM))
     readings, notes = uncounted_readings(warehouse, saturated, episodes)
-    end_range, reach = (
-        clock.bounded_range_start(F.expr(moment), warehouse.settings)
-        for moment in ("fin", f"debut - INTERVAL {MAX_GAP_SECONDS} SECONDS")
-    )
-    new = readings.selectExpr(
-        "code_segment",
-        "date_heure AS debut",
-        "date_heure AS fin",
-        "1L AS nb_lectures",
-        "indice_congestion AS indice_max",
-        "flag_incident IS TRUE AS avec_incident",
-    )
-    episodes.create(new.withColumn("range_start", end_range).schema)
-
-    # An episode that ended before the earliest new reading's reach cannot change.
-    own_ranges, earliest = new.agg(F.collect_set(end_range), F.min(reach)).first()
-    ranges = [*own_ranges, *(start for start in episodes.partitions() if earliest and start >= str(earliest))]
-    merged = merge_episodes(episodes.read(ranges).drop("range_start").unionByName(new))
-    merged = checkpoint(merged.withColumn("range_start", end_range))
+    ranges = _ranges_in_reach(readings, episodes, warehouse.settings)
+    pieces = as_episodes(readings)
+    if episodes.exists():
+        pieces = pieces.unionByName(episodes.read(ranges).drop("range_start"))
+    end_range = clock.bounded_range_start(F.col("fin"), warehouse.settings)
+    merged = checkpoint(merge_episodes(pieces).withColumn("range_start", end_range))
     # The episodes go last, with the notes: a stop in between makes the next batch redo both.
     alert_table(warehouse).replace_partitions(merged.where(f"fin - debut >= {MIN_DURATION}"), ranges)
     episodes.replace_partitions(merged, ranges, **notes)

@@ -14,12 +14,12 @@ from jamhouse.operators import constraints, quantiles, ranking, sampling, series
 from jamhouse.operators.components import connected_components
 from jamhouse.operators.conform import conform
 from jamhouse.operators.dedupe import absent_from, keep_highest
-from jamhouse.operators.joins import fits_broadcast, salted_join
+from jamhouse.operators.joins import lookup, salted_join
 from jamhouse.operators.routing import TiledNetwork
 from jamhouse.operators.totals import combined, fact_totals, rounded_mean
 from jamhouse.sources import schemas
 from tests import brute_force, builders
-from tests.support import assert_same_rows, values
+from tests.support import assert_same_rows, plan_of, values
 
 
 def skewed(spark):
@@ -41,9 +41,18 @@ def test_salted_join_spreads_hot_and_null_keys_over_all_tasks(strained):
 
 
 def test_only_small_tables_are_broadcast(spark, strained):
-    assert fits_broadcast(spark.range(1000))
-    assert not fits_broadcast(spark.range(10**9))
-    assert not fits_broadcast(strained.range(1))
+    def is_shuffled(table, measure=False) -> bool:
+        rows = table.sparkSession.range(10**9)
+        return "SortMergeJoin" in plan_of(lookup(rows, table, "id", by="id", measure=measure))
+
+    def exploded(size):
+        return spark.range(1).selectExpr(f"explode(sequence(id, {size})) AS id")
+
+    assert not is_shuffled(spark.range(1000))
+    assert is_shuffled(spark.range(10**9))
+    assert is_shuffled(strained.range(1))
+    assert not is_shuffled(exploded(1000), measure=True)
+    assert is_shuffled(exploded(10**6), measure=True)
 
 
 def test_numbering_continues_across_partitions(strained):
