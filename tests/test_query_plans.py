@@ -6,6 +6,8 @@ import pytest
 
 from jamhouse.catalog import jobs
 from jamhouse.operators.joins import unmatched
+from jamhouse.plans.ingest.measure_files import well_formed_measures
+from jamhouse.plans.ingest.weather import hourly_weather
 from jamhouse.plans.load.calendar import build_calendar
 from tests.support import plan_of
 
@@ -61,9 +63,9 @@ def test_top_lists_are_cut_before_the_shuffle(spark, data_dir):
     assert "row_number(), 10, Partial" in plan_of(JOBS["district_road_leaderboards"](spark, data_dir))
 
 
-def test_documents_and_lines_are_parsed_once(spark, data_dir):
-    assert plan_of(JOBS["attach_hourly_weather"](spark, data_dir)).count("from_json(") == 1
-    assert plan_of(JOBS["read_measure_files"](spark, data_dir)).count("from_csv(") == 1
+def test_documents_and_lines_are_parsed_once(inputs):
+    assert plan_of(hourly_weather(inputs.weather_documents)).count("from_json(") == 1
+    assert plan_of(well_formed_measures(inputs.measure_lines)).count("from_csv(") == 1
 
 
 def test_an_aggregate_is_anti_joined_after_it_has_shrunk_its_keys(strained):

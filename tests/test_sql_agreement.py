@@ -1,5 +1,7 @@
 """Every job that has an SQL statement returns exactly its rows."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from jamhouse.catalog import jobs
@@ -9,13 +11,26 @@ from tests.support import assert_same_rows, run_sql
 STATED = {name: job for name, job in jobs().items() if has_statement(name)}
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_the_sample_town(spark, data_dir, name):
-    assert_same_rows(STATED[name](spark, data_dir), run_sql(data_dir, statement(name)))
+@pytest.fixture(
+    scope="module",
+    params=[("spark", "data_dir"), ("strained", "awkward_dir")],
+    ids=["sample_town", "awkward_town_without_broadcasts"],
+)
+def runs(request):
+    """The selected jobs with their statements, started a few at a time because each mostly waits."""
+    session, town = map(request.getfixturevalue, request.param)
+    selected = [item.callspec.params["name"] for item in request.session.items if item.module is request.module]
+
+    def both(name: str):
+        return STATED[name](session, town).toArrow(), run_sql(town, statement(name))
+
+    with ThreadPoolExecutor(4) as pool:
+        yield {name: pool.submit(both, name) for name in dict.fromkeys(selected)}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_the_awkward_town_without_broadcasts(strained, awkward_dir, name):
-    expected = run_sql(awkward_dir, statement(name))
+def test_job_agrees_with_its_statement(runs, name):
+    actual, expected = runs.pop(name).result()
     assert expected.num_rows > 0
-    assert_same_rows(STATED[name](strained, awkward_dir), expected)
+    assert_same_rows(actual, expected)
