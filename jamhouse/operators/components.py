@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jamhouse.operators.joins import lookup
-from jamhouse.session import checkpoint
+from jamhouse.session import checkpoint, written
 
 LINKS_PER_BLOCK = 1_000_000
 
@@ -40,7 +40,7 @@ def connected_components(links: DataFrame, near: Column, links_per_block: int =
         passes.append(labels.drop("other"))
         # A node has one row per block at most, so even a hub is a small key in this join.
         shared = pieces.join(labels.where("component != other"), "node").where("piece != component")
-        both_ways = checkpoint(shared.selectExpr("stack(2, piece, component, component, piece) AS (a, b)").distinct())
+        both_ways = written(shared.selectExpr("stack(2, piece, component, component, piece) AS (a, b)").distinct())
         remaining = both_ways.count()
         if remaining == 0:
             break
@@ -51,7 +51,7 @@ def connected_components(links: DataFrame, near: Column, links_per_block: int =
     for finer in reversed(passes):
         coarser = labels.selectExpr("node AS component", "component AS merged")
         joined = lookup(finer, coarser, "component", "left", by="node")
-        labels = checkpoint(joined.selectExpr("node", "coalesce(merged, component) AS component"))
+        labels = written(joined.selectExpr("node", "coalesce(merged, component) AS component"))
     return labels
 
 

@@ -73,10 +73,5 @@ def salted_join(
 
 
 def unmatched(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The aggregated ``rows`` whose key is not among ``others``.
-
-    Spark would push an anti join below the aggregation, and so shuffle the raw rows of a hot key to one task.
-    It leaves an outer join where it is.
-    """
-    known = others.select(*keys).distinct().withColumn("_known", F.lit(True))
-    return rows.join(known, list(keys), "left").where("_known IS NULL").select(rows.columns)
+    """The ``rows``, one per key, whose key is not among ``others``. Copies among those merge before the shuffle."""
+    return rows.join(others.select(*keys).distinct(), list(keys), "left_anti").select(rows.columns)

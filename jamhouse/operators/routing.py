@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from jamhouse.operators import tiles
 from jamhouse.operators.ranking import numbered
-from jamhouse.session import checkpoint
+from jamhouse.session import written
 
 # As many as one task holds with ease, about 0.5 GB: each border that routes cross costs another exchange.
 EDGES_PER_TILE = 2_000_000
@@ -29,13 +29,13 @@ class TiledNetwork:
     """A directed network and the origins that routes start from.
 
     Args:
-        edges: ``edge_id``, its nodes ``u`` and ``v``, a whole ``cost`` above 0, ``length_m``, and its
-            ``position`` along a space-filling curve. Whole costs make ties between routes exact.
+        edges: ``edge_id``, its nodes ``u`` and ``v``, a ``cost`` above 0, ``length_m``, and its
+            ``position`` along a space-filling curve. Costs that are whole numbers make ties exact.
         origins: ``origin``, numbered consecutively, and its ``node``.
     """
 
     def __init__(self, edges: DataFrame, origins: DataFrame, edges_per_tile: int = EDGES_PER_TILE):
-        routable = edges.where("u != v").select("edge_id", "u", "v", "cost", "length_m", "position")
+        routable = edges.where("u != v").selectExpr("edge_id", "u", "v", "double(cost)", "length_m", "position")
         ranked = numbered(routable, "rank", "position", "edge_id")
         tiled = ranked.withColumn("tile", F.expr(f"int((rank - 1) div {edges_per_tile})")).drop("rank", "position")
         last_tile, origin_count = tiled.agg(F.max("tile"), origins.agg(F.count("*")).scalar()).first()
@@ -47,9 +47,9 @@ class TiledNetwork:
         self._origins = origins.select("origin", "node")
         members = tiled.select("tile", F.explode(F.array("u", "v")).alias("node")).distinct()
         shared = members.groupBy("node").count().where("count > 1").select("node")
-        self._ports = checkpoint(members.join(shared.union(origins.select("node")), "node", "left_semi"))
+        self._ports = written(members.join(shared.union(origins.select("node")), "node", "left_semi"))
         # A port travels with its tile's edges as a loop, which no route would use.
-        loops = self._ports.selectExpr("tile", "node AS u", "node AS v", "0L edge_id", "0L cost", "0D length_m")
+        loops = self._ports.selectExpr("tile", "node AS u", "node AS v", "0L edge_id", "0D cost", "0D length_m")
         self._edges = tiled.unionByName(loops)
 
     def quickest_routes(self, described: bool = True) -> DataFrame:
@@ -57,14 +57,14 @@ class TiledNetwork:
 
         If ``described``, ``length_m`` and ``hops`` are those of one route with that cost.
         """
-        labels = self._origins.selectExpr("*", "0L cost", "true fresh", "0D length_m", "0 hops", "-1 found_in")
+        labels = self._origins.selectExpr("*", "0D cost", "true fresh", "0D length_m", "0 hops", "-1 found_in")
         while True:
             offers = labels.where("fresh").join(self._ports, "node").where("tile != found_in")
             if offers.isEmpty():
                 return labels.drop("fresh", "found_in")
             found = self._per_tile(offers, tiles.extend_routes if described else tiles.extend_costs, tiles.ROUTE_SCHEMA)
             # On equal cost the known label sorts first, so only real improvements stay fresh.
-            labels = checkpoint(
+            labels = written(
                 labels.withColumn("fresh", F.lit(False))
                 .unionByName(found.withColumn("fresh", F.lit(True)))
                 .groupBy("origin", "node")
@@ -78,13 +78,13 @@ class TiledNetwork:
         Returns, for each ``edge_id`` in use, the ``routes`` that cross it and the ``departures`` that start
         with it. This is the accumulation of Brandes ("A faster algorithm for betweenness centrality", 2001).
         """
-        costs = self.quickest_routes(described=False) if self._tiles > 1 else self._origins.selectExpr("*", "0L cost")
+        costs = self.quickest_routes(described=False) if self._tiles > 1 else self._origins.selectExpr("*", "0D cost")
         ports = costs.join(self._ports, "node").selectExpr(
             "tile", "origin", "node", "cost", *(f"0D {name}" for name in tiles.TALLIES)
         )
         ports = _exchange(ports)
         while self._tiles > 1:
-            ports = checkpoint(ports)
+            ports = written(ports)
             stale = ports.where("stale").select("tile", "origin").distinct()
             if stale.isEmpty():
                 break

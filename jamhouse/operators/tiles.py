@@ -12,10 +12,9 @@ import pandas as pd
 # At a port: the quickest routes that arrive there, and the weight of the destinations that lie onward, each
 # split into what this tile's own edges contribute and what the other tiles do.
 TALLIES = ("routes_own", "routes_other", "onward_own", "onward_other")
-PORT_SCHEMA = "tile int, origin long, node long, cost long, " + ", ".join(f"{name} double" for name in TALLIES)
-ROUTE_SCHEMA = "origin long, node long, cost long, length_m double, hops int, found_in int"
+PORT_SCHEMA = "tile int, origin long, node long, cost double, " + ", ".join(f"{name} double" for name in TALLIES)
+ROUTE_SCHEMA = "origin long, node long, cost double, length_m double, hops int, found_in int"
 CELLS_AT_ONCE = 500_000
-UNREACHED = 2**62
 
 
 class _Tile:
@@ -43,7 +42,7 @@ class _Search:
         self.tile, self.ports, self.width = tile, ports, len(tile.nodes)
         self.origins, copy = np.unique(ports.origin, return_inverse=True)
         self.given = copy * self.width + np.searchsorted(tile.nodes, ports.node)
-        self.cost = np.full(len(self.origins) * self.width, UNREACHED)
+        self.cost = np.full(len(self.origins) * self.width, np.inf)
         self.cost[self.given] = ports.cost
         improved, stride = self.given, tile.head - tile.tail
         while improved.size:
@@ -55,7 +54,7 @@ class _Search:
 
     def quickest_steps(self) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """The (start cell, end cell, edge) of all quickest routes, in layers that only lead to later layers."""
-        tile, copies = self.tile, self.cost.reshape(-1, self.width)
+        tile, copies = self.tile, np.where(np.isfinite(self.cost), self.cost, np.nan).reshape(-1, self.width)
         copy, edge = np.nonzero([cost[tile.tail] + tile.price == cost[tile.head] for cost in copies])
         start, end = copy * self.width + tile.tail[edge], copy * self.width + tile.head[edge]
         first_step, waiting = _firsts(start, self.cost.size), np.bincount(end, minlength=self.cost.size)
@@ -74,7 +73,7 @@ class _Search:
 
     def reached_ports(self, **per_cell: np.ndarray) -> pd.DataFrame:
         """Each origin and port with a route, with its cost and other values."""
-        cells = np.flatnonzero(np.tile(self.tile.is_port, len(self.origins)) & (self.cost < UNREACHED))
+        cells = np.flatnonzero(np.tile(self.tile.is_port, len(self.origins)) & np.isfinite(self.cost))
         copy, node = np.divmod(cells, self.width)
         found = pd.DataFrame({"origin": self.origins[copy], "node": self.tile.nodes[node], "cost": self.cost[cells]})
         values = {name: column[cells] for name, column in per_cell.items()}

@@ -5,7 +5,7 @@ the accepted lines a batch of days at a time. Each batch is published together w
 has come, so a load that stops is resumed by committing again.
 """
 
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from datetime import date, datetime
 from itertools import accumulate, groupby
 
@@ -37,12 +37,29 @@ MEASURES = [name for name in schemas.MEASURE_FILE.names if name in schemas.FACTS
 
 @dataclass(frozen=True)
 class Progress:
-    """How far the load of one version of the staged lines has come."""
+    """How far a load has come. The fact table is published with it.
+
+    Attributes:
+        staged_version: the version of the staged lines that is being loaded.
+        after_version, after_id: the fact table's version and highest id before the load.
+        last_version, last_id: the same after its latest batch.
+        last_day: the last day whose lines are committed.
+    """
 
     staged_version: int
-    first_day: str
-    last_day: str
+    after_version: int
     after_id: int
+    last_version: int
+    last_id: int
+    last_day: str
+
+    @classmethod
+    def starting(cls, staged_version: int, version: int, highest_id: int) -> "Progress":
+        return cls(staged_version, version, highest_id, version, highest_id, str(date.min))
+
+    def advanced(self, facts: int, through: date) -> "Progress":
+        """After one more batch."""
+        return replace(self, last_version=self.last_version + 1, last_id=self.last_id + facts, last_day=str(through))
 
 
 def range_rules() -> dict[str, Column]:
@@ -144,16 +161,13 @@ def commit_staged(
     own days are read. With ``stop_after``, the call returns after that many commits and leaves the rest.
     """
     facts, settings = warehouse.facts.create(schemas.RANGED_FACTS), warehouse.settings
-    staged, progress = staged_lines(warehouse), load_progress(warehouse)
-    pending = staged.read().where("reason IS NULL")
-    if progress:
-        pending = pending.where(F.col("day") > date.fromisoformat(progress.last_day))
-    vehicle, sensor, spans, last_id = concurrently(
+    progress = load_progress(warehouse)
+    pending = staged_lines(warehouse).read().where(F.isnull("reason") & (F.col("day") > progress.last_day))
+    vehicle, sensor, groups = concurrently(
         warehouse.spark,
         lambda: default_member(warehouse.vehicles.read(), "vehicule", settings.default_vehicle),
         lambda: default_member(warehouse.sensors.read(), "capteur", settings.default_sensor),
-        lambda: _spans_of_days(pending, batches),
-        lambda: _highest_fact_id(facts),
+        lambda: _groups_of_days(pending, batches),
     )
     defaults = {
         "id_vehicule": vehicle,
@@ -163,44 +177,35 @@ def commit_staged(
         "date_chargement": clock.at(now),
         "batch_id": batch_id,
     }
-    for first, last in spans[:stop_after]:
-        lines = pending.where(F.col("day").between(first, last)).drop("file_name", "raw_line", "reason", "day")
-        absent = absent_from(lines, read_days(facts, first, last), GRAIN, "line_id")
-        new = numbered(absent, "id_fait", "line_id", after=last_id)
-        progress = progress or Progress(staged.version().number, str(first), str(last), last_id)
-        last_id = max(last_id, highest_key(new, "id_fait"))
-        facts.append(
-            in_ranges(conform(new, schemas.FACTS, **defaults)),
-            load=asdict(progress) | {"last_day": str(last)},
-            **_noting_highest_id(facts, last_id),
-        )
+    for days in groups[:stop_after]:
+        lines = pending.where(F.col("day").between(days[0], days[-1])).drop("file_name", "raw_line", "reason", "day")
+        absent = absent_from(lines, read_days(facts, days), GRAIN, "line_id")
+        new = numbered(absent, "id_fait", "line_id", after=progress.last_id)
+        progress = progress.advanced(new.count(), days[-1])
+        facts.append(in_ranges(conform(new, schemas.FACTS, **defaults)), load=asdict(progress))
 
 
-def _spans_of_days(lines: DataFrame, count: int) -> list[tuple[date, date]]:
-    """Cut the lines' days, which the calendar bounds, into up to ``count`` spans with similar numbers of lines."""
+def _groups_of_days(lines: DataFrame, count: int) -> list[list[date]]:
+    """Cut the lines' days, which the calendar bounds, into up to ``count`` runs with similar numbers of lines."""
     sizes = dict(sorted(lines.groupBy("day").count().collect()))
     total = sum(sizes.values())
-    span_of = {day: before * count // total for day, before in zip(sizes, accumulate(sizes.values(), initial=0))}
-    spans = [list(days) for _, days in groupby(sizes, span_of.get)]
-    return [(days[0], days[-1]) for days in spans]
-
-
-def _noting_highest_id(facts: Table, highest: int) -> dict[str, dict]:
-    """The note with which to publish the next version of the fact table."""
-    return {"highest_id": {"id": highest, "version": facts.version().number + 1}}
-
+    group_of = {day: before * count // total for day, before in zip(sizes, accumulate(sizes.values(), initial=0))}
+    return [list(days) for _, days in groupby(sizes, group_of.get)]
 
-def _highest_fact_id(facts: Table) -> int:
-    """As the last load noted it. The table is scanned only if something else has changed it since."""
-    version = facts.version()
-    note = version.notes.get("highest_id")
-    return note["id"] if note and note["version"] == version.number else highest_key(facts.read(), "id_fait")
 
+def load_progress(warehouse: Warehouse) -> Progress:
+    """How far the lines staged now are committed.
 
-def load_progress(warehouse: Warehouse) -> Progress | None:
-    """How far the lines staged now are committed; None before their first batch."""
-    note = warehouse.facts.version().notes.get("load")
-    return Progress(**note) if note and note["staged_version"] == staged_lines(warehouse).version().number else None
+    The highest id is taken from the last load's note. The facts are scanned for it only if another job has
+    changed them since.
+    """
+    facts, staged = warehouse.facts.version(), staged_lines(warehouse).version()
+    noted = Progress(**facts.notes["load"]) if "load" in facts.notes else None
+    unchanged = noted and noted.last_version == facts.number
+    highest = noted.last_id if unchanged else highest_key(warehouse.facts.read(), "id_fait")
+    if noted and noted.staged_version == staged.number:
+        return replace(noted, last_version=facts.number, last_id=max(highest, noted.last_id))
+    return Progress.starting(staged.number, facts.number, highest)
 
 
 def load_lines(warehouse: Warehouse, parsed: DataFrame, batches: int = 1, now: datetime | None = None) -> Tally:
@@ -211,12 +216,9 @@ def load_lines(warehouse: Warehouse, parsed: DataFrame, batches: int = 1, now: d
 
 
 def added_facts(warehouse: Warehouse) -> DataFrame:
-    """The stored facts that came from the lines staged now."""
+    """The facts stored since the load of the lines staged now began. Older files are not read."""
     progress = load_progress(warehouse)
-    if progress is None:
-        return warehouse.facts.read(partitions=())
-    days = map(date.fromisoformat, (progress.first_day, progress.last_day))
-    return read_days(warehouse.facts, *days).where(F.col("id_fait") > progress.after_id)
+    return warehouse.facts.read(after_version=progress.after_version).where(F.col("id_fait") > progress.after_id)
 
 
 def account_for_lines(warehouse: Warehouse) -> DataFrame:
@@ -235,12 +237,16 @@ def account_for_lines(warehouse: Warehouse) -> DataFrame:
 
 
 def _copy_of_star(inputs: Inputs) -> Warehouse:
-    """A new warehouse holding the input star schema, with the input measure lines staged."""
+    """A new warehouse holding the input facts and default members, with the input measure lines staged."""
     warehouse, facts = Warehouse.new(inputs.spark), inputs.facts
-    table = warehouse.facts
+
+    def copy_facts() -> None:
+        progress = Progress.starting(staged_version=0, version=1, highest_id=highest_key(facts, "id_fait"))
+        warehouse.facts.replace(in_ranges(facts), load=asdict(progress))
+
     concurrently(
         inputs.spark,
-        lambda: table.replace(in_ranges(facts), **_noting_highest_id(table, highest_key(facts, "id_fait"))),
+        copy_facts,
         lambda: warehouse.vehicles.replace(inputs.vehicles),
         lambda: warehouse.sensors.replace(inputs.sensors),
         lambda: stage_lines(warehouse, parse_lines(inputs.measure_lines), inputs.places, inputs.events),

@@ -40,13 +40,13 @@ def merged_trips(
     columns = {
         "code_trajet": F.coalesce("code_trajet", new_code),
         "est_trajet_principal": F.coalesce("est_trajet_principal", F.lit(False)),
-        **{name: F.col(name).cast(schemas.TRIPS[name].dataType) for name in FIGURES},
+        **{name: F.col(name).try_cast(schemas.TRIPS[name].dataType) for name in FIGURES},
         **{
             f"arrondissement_{end}": mapped(F.col(f"quartier_{end}"), boroughs, settings.fallback_borough)
             for end in ("origine", "destination")
         },
     }
-    offered = routes.dropna(subset=FIGURES).join(newest, PAIR, "left").withColumns(columns)
+    offered = routes.join(newest, PAIR, "left").withColumns(columns).dropna(subset=FIGURES)
     unknown = trips.join(routes, PAIR, "left_anti")
     return merge_versions(
         trips, offered, unknown, key="id_trajet", natural_key=PAIR, tracked=FIGURES, effective=effective

@@ -1,6 +1,6 @@
 """The fact table's layout: 7-day ranges of time, compacted once they have gone cold."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,17 +34,16 @@ def stored_ranges(table: Table) -> list[date]:
     return list(map(date.fromisoformat, table.partitions()))
 
 
-def read_days(table: Table, first: date, last: date) -> DataFrame:
-    """The facts of the days from ``first`` to ``last``. Other ranges are neither listed nor read."""
-    ranges = [start for start in stored_ranges(table) if clock.range_of(first) <= start <= last]
-    start, end = (clock.day_key(F.lit(day)) for day in (first, last + timedelta(1)))
-    return table.read(ranges).where((F.col("id_temps") >= start) & (F.col("id_temps") < end))
+def read_days(table: Table, days: Collection[date]) -> DataFrame:
+    """The facts of some days. The ranges of all other days are neither listed nor read."""
+    return table.read(map(clock.range_of, days)).where(clock.key_date(F.col("id_temps")).isin(*days))
 
 
 def read_period(table: Table, start: datetime, end: datetime, columns: Sequence[str] = ("*",)) -> DataFrame:
-    """Chosen columns of the facts from ``start``, included, to ``end``, excluded."""
-    days = read_days(table, start.date(), (end - timedelta.resolution).date())
-    return days.where((F.col("ts") >= clock.at(start)) & (F.col("ts") < clock.at(end))).select(*columns)
+    """Chosen columns of the facts from ``start``, included, to ``end``, excluded. Only their ranges are read."""
+    first, last = clock.range_of(start.date()), (end - timedelta.resolution).date()
+    facts = table.read(day for day in stored_ranges(table) if first <= day <= last)
+    return facts.where((F.col("ts") >= clock.at(start)) & (F.col("ts") < clock.at(end))).select(*columns)
 
 
 def describe_ranges(table: Table) -> DataFrame:

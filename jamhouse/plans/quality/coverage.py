@@ -52,10 +52,9 @@ def monthly_coverage(facts: DataFrame, places: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("slots"), F.max("silence").alias("silence"), F.max("slot").alias("last_slot"))
     )
     first, last = (clock.key_date(clock.start_of_month(end(key))) for end in (F.min, F.max))
-    span = facts.agg(F.sequence(first, last, F.expr("INTERVAL 1 MONTH"))).scalar()
+    months = facts.agg(F.sequence(first, last, F.expr("INTERVAL 1 MONTH"))).first()[0]
     return (
-        places.select("id_lieu", span.alias("months"))
-        .selectExpr("id_lieu", "explode(months) AS month")
+        places.select("id_lieu", F.explode(F.lit(months).cast("array<date>")).alias("month"))
         .join(observed, ["id_lieu", "month"], "left")
         .fillna({"slots": 0, "last_slot": -1})
         .withColumn("nb_attendus", F.day(F.last_day("month")) * day)

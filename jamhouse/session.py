@@ -55,6 +55,17 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def written(rows: DataFrame) -> DataFrame:
+    """As :func:`checkpoint`, through a Parquet table. Loops need this one.
+
+    A checkpoint keeps Spark's estimate of its size, which every join multiplies. After twenty iterations that
+    number has millions of digits, and planning stalls on the arithmetic. A table has its real size.
+    """
+    path = new_folder(rows.sparkSession, "iteration")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def concurrently(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     """Submit independent jobs at once and return their results. All finish before a failure is raised."""
     with ThreadPoolExecutor(max(len(jobs), 1)) as pool:

@@ -39,7 +39,7 @@ EVENTS = [
     ("MARCHE", "Marché central", "Marché central", "DEGRADATION_MODEREE", 1.4),
     ("TRAVAUX", "Voirie", "Travaux sur voie", "DEGRADATION_MODEREE", 1.5),
     ("ACCIDENT", "Accident", "Accident de circulation", "DEGRADATION_SEVERE", 1.9),
-    ("FETE", "Fête nationale", "20 Mai — Fête Nationale", "DEGRADATION_SEVERE", 1.7),
+    ("FETE", "Fête nationale", "20 Mai — Fête Nationale Cameroun", "DEGRADATION_SEVERE", 1.7),
     ("MANIFESTATION", "Cortège", "Cortège officiel / Défilé", "BLOQUANT", 2.5),
 ]
 

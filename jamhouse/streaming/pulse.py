@@ -1,7 +1,8 @@
 """The pulse of each sensor source: what it sends, hour by hour of arrival, so that an outage shows at once.
 
 This is the one job that can leave its state to Spark. Its event time is the time of arrival, which only the landing
-of files can put out of order. A short watermark therefore bounds the state, and all that it drops are late copies.
+of files can put out of order. A short watermark therefore bounds the state. As long as files land no more than
+``LANDING_DELAY`` out of order, all that it drops are late copies.
 """
 
 from pyspark.sql import DataFrame, SparkSession

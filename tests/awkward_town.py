@@ -132,6 +132,7 @@ def _edges(chance: random.Random) -> list[dict]:
         {"u": 100, "v": 101, "road_name": ["x" * 151]},
         {"u": 101, "v": 100, "road_name": ["é" * 201], "lanes": ["40000"]},
         {"u": 200, "v": 200, "length_m": 99_999_999.5},
+        {"u": 300, "v": 301, "length_m": 1e15},
         {"u": 2**62, "v": 2**62 + 1, "edge_key": 2**40},
     ]
 

@@ -43,6 +43,12 @@ def test_a_period_opens_only_its_own_ranges(awkward, stored_facts):
     assert_same_rows(period, awkward.facts.where("id_temps BETWEEN 202402282300 AND 202402282355").select("id_fait"))
 
 
+def test_days_far_apart_do_not_open_the_ranges_between_them(awkward, stored_facts):
+    days = ranges.read_days(stored_facts, [date(2024, 1, 1), date(2024, 11, 1)])
+    assert {path.split("/")[-2] for path in days.inputFiles()} == {"range_start=2023-12-28", "range_start=2024-10-31"}
+    assert days.count() == awkward.facts.where("id_temps div 10000 IN (20240101, 20241101)").count()
+
+
 def test_compaction_rewrites_cold_ranges_once_and_keeps_every_row(spark, stored_facts):
     before, recent = stored_facts.read(), stored_facts.read([date(2024, 12, 26)]).inputFiles()
     with crash_when_publishing("fait_trafic"), pytest.raises(Crash):

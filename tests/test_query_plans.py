@@ -5,10 +5,11 @@ import re
 import pytest
 
 from jamhouse.catalog import jobs
-from jamhouse.operators.joins import unmatched
+from jamhouse.operators.dedupe import absent_from
 from jamhouse.plans.ingest.measure_files import well_formed_measures
 from jamhouse.plans.ingest.weather import hourly_weather
 from jamhouse.plans.load.calendar import build_calendar
+from jamhouse.session import written
 from tests.support import plan_of
 
 JOBS = jobs()
@@ -68,7 +69,15 @@ def test_documents_and_lines_are_parsed_once(inputs):
     assert plan_of(well_formed_measures(inputs.measure_lines)).count("from_csv(") == 1
 
 
-def test_an_aggregate_is_anti_joined_after_it_has_shrunk_its_keys(strained):
-    counts = strained.range(100).selectExpr("id div 10 AS k").groupBy("k").count()
-    steps = operators(plan_of(unmatched(counts, strained.range(5).toDF("k"), ["k"])))
-    assert steps.index("HashAggregate") < steps.index("Exchange")
+def test_both_sides_of_an_insert_if_absent_shrink_before_they_are_shuffled(strained):
+    incoming, stored = (strained.range(size).selectExpr("id", "id div 10 AS k") for size in (100, 50))
+    plan = plan_of(absent_from(incoming, stored, ["k"], "id"))
+    steps = [step for step in operators(plan) if step not in ("Project", "Filter")]
+    assert steps[:10] == ["Range", "HashAggregate", "Exchange", "HashAggregate", "Sort"] * 2
+
+
+def test_size_estimates_do_not_compound_over_iterations(spark):
+    state = spark.range(1000)
+    for _ in range(4):
+        state = written(state.join(state, "id"))
+    assert "BroadcastHashJoin" in plan_of(spark.range(10**9).join(state, "id"))
