@@ -26,8 +26,13 @@ def percent(part: Column, whole: Column, digits: int) -> Column:
     return F.round(F.try_divide(part * F.expr("100BD"), whole), digits)
 
 
+def at_least(value: Column, low: float) -> Column:
+    """Unlike ``greatest``, this keeps a null."""
+    return F.when(value < low, low).otherwise(value)
+
+
 def clamp(value: Column, low: float, high: float) -> Column:
-    """Hold ``value`` within bounds. Unlike ``greatest`` and ``least``, this keeps a null."""
+    """Hold ``value`` within bounds, and keep a null."""
     return F.when(value < low, low).when(value > high, high).otherwise(value)
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from jamhouse.functions import calendar, clock
 from jamhouse.functions.labels import band, mapped, nth
-from jamhouse.functions.numeric import clamp, quotient, round_float
+from jamhouse.functions.numeric import at_least, clamp, quotient, round_float
 from jamhouse.functions.roads import AVENUE, EXPRESSWAY, STREET, TRACK
 
 # Norms by road class: free-flow speed, and vehicles in a slot at full demand.
@@ -37,12 +37,12 @@ def free_flow_speed(road_type: Column) -> Column:
 
 
 def mean_speed(free_flow_kmh: Column, index: Column) -> Column:
-    return round_float(F.greatest(free_flow_kmh / index, F.lit(CRAWL_KMH)), 2)
+    return round_float(at_least(free_flow_kmh / index, CRAWL_KMH), 2)
 
 
 def density(volume: Column, length_km: Column) -> Column:
     """Vehicles per kilometre."""
-    return round_float(volume / F.greatest(length_km, F.lit(SHORTEST_DENSITY_KM)), 3)
+    return round_float(volume / at_least(length_km, SHORTEST_DENSITY_KM), 3)
 
 
 def travel_minutes(length_km: Column, speed_kmh: Column) -> Column:
@@ -50,12 +50,12 @@ def travel_minutes(length_km: Column, speed_kmh: Column) -> Column:
 
 
 def extra_delay(travel_min: Column, free_flow_min: Column) -> Column:
-    return round_float(F.greatest(travel_min - free_flow_min, F.lit(0.0)), 2)
+    return round_float(at_least(travel_min - free_flow_min, 0.0), 2)
 
 
 def queue_length(index: Column, length_km: Column) -> Column:
     """Kilometres of queue. It fills the segment at index 4 and may grow beyond it."""
-    return round_float(F.greatest(index - QUEUED_ABOVE, F.lit(0.0)) / 2 * length_km, 3)
+    return round_float(at_least(index - QUEUED_ABOVE, 0.0) / 2 * length_km, 3)
 
 
 def level_of_service(index: Column) -> Column:
@@ -86,7 +86,7 @@ def expected_volume(standard_demand: Column, road_type: Column) -> Column:
 
 def expected_index(standard_demand: Column, weather_pct: Column) -> Column:
     """Demand beyond free flow turns into congestion, and bad weather multiplies it."""
-    excess = F.greatest(standard_demand - FREE_FLOW_DEMAND, F.lit(0))
+    excess = at_least(standard_demand - FREE_FLOW_DEMAND, 0)
     return 1 + excess * weather_pct / (FULL_DEMAND * 100)
 
 

@@ -12,9 +12,9 @@ from jamhouse.operators.conform import as_doubles
 from jamhouse.operators.joins import lookup
 from jamhouse.operators.totals import exact_mean, fact_totals, totals_by_place
 from jamhouse.plans.ingest.weather import hourly_weather
-from jamhouse.plans.maintenance.repairs import EVENT_KIND
 from jamhouse.settings import DEFAULT_SETTINGS, Settings
 from jamhouse.sources.inputs import Inputs
+from jamhouse.sources.schemas import EVENT_KIND
 
 DEFAULT_DURATION = "INTERVAL 2 HOURS"
 SMALLEST_CELL_KM = 0.05

@@ -27,11 +27,11 @@ from jamhouse.session import concurrently
 from jamhouse.settings import DEFAULT_SETTINGS, Settings
 from jamhouse.sources import schemas
 from jamhouse.sources.inputs import Inputs
+from jamhouse.sources.schemas import GRAIN
 from jamhouse.sources.tables import Table
 from jamhouse.sources.warehouse import STAGING, Warehouse
 
 DEFAULT_BATCH_ID = "BATCH_ETL_001"
-GRAIN = ["id_temps", "id_lieu"]
 MEASURES = [name for name in schemas.MEASURE_FILE.names if name in schemas.FACTS.names]
 
 

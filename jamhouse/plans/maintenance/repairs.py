@@ -6,14 +6,12 @@ from pyspark.sql import functions as F
 from jamhouse.operators.conform import as_doubles
 from jamhouse.operators.dedupe import keep_highest
 from jamhouse.operators.joins import lookup
-from jamhouse.plans.load.facts import GRAIN
 from jamhouse.session import checkpoint
 from jamhouse.sources.inputs import Inputs
+from jamhouse.sources.schemas import EVENT_KIND, GRAIN
 from jamhouse.sources.tables import Table
 from jamhouse.sources.warehouse import STAGING, WAREHOUSE, Warehouse
 
-EVENT_KIND = ["type_evenement", "sous_type"]
-
 
 def drop_repeated_facts(facts: DataFrame, repaired: Table, removed: Table) -> None:
     """Store the first fact of each place and slot in ``repaired``, and add the others to ``removed``.

@@ -9,6 +9,7 @@ from jamhouse.operators.constraints import repeated_keys
 from jamhouse.operators.joins import unmatched
 from jamhouse.settings import DEFAULT_SETTINGS, Settings
 from jamhouse.sources.inputs import Inputs
+from jamhouse.sources.schemas import EVENT_KIND, GRAIN
 from jamhouse.sources.warehouse import Star
 
 
@@ -16,10 +17,10 @@ def repeated_warehouse_keys(star: Star) -> DataFrame:
     """Every value of a primary or natural key that more than one row holds."""
     keys = [
         ("fait_trafic", star.facts, ["id_fait"]),
-        ("fait_trafic", star.facts, ["id_temps", "id_lieu"]),
+        ("fait_trafic", star.facts, GRAIN),
         ("dim_lieu", star.places, ["id_lieu"]),
         ("dim_lieu", star.places.where("est_actif"), ["code_segment"]),
-        ("dim_evenement", star.events, ["type_evenement", "sous_type"]),
+        ("dim_evenement", star.events, EVENT_KIND),
         ("dim_vehicule", star.vehicles, ["code_vehicule"]),
         ("dim_capteur", star.sensors, ["code_capteur"]),
     ]

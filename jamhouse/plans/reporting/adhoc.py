@@ -1,5 +1,6 @@
 """Ad-hoc questions to the star schema, in Spark SQL or by naming attributes and figures."""
 
+from collections import defaultdict
 from collections.abc import Collection, Mapping, Sequence
 from typing import Any, Literal
 
@@ -55,33 +56,25 @@ def slice_and_dice(
     """
     where, dimensions = where or {}, _dimensions(star)
     _require_known({*by, *where}, measures, {**dimensions, "fait": star.facts})
-    used = {
-        source: [name.partition(".")[2] for name in dict.fromkeys([*by, *where]) if name.startswith(f"{source}.")]
-        for source in ("fait", "temps", *dimensions)
-    }
-
-    def narrowed(rows: DataFrame, source: str) -> DataFrame:
-        for attribute in used[source]:
-            if (name := f"{source}.{attribute}") in where:
-                rows = rows.where(_condition(F.col(_column(name)), where[name]))
-        return rows
-
-    def members(source: str) -> DataFrame:
-        renamed = (F.col(attribute).alias(f"{source}_{attribute}") for attribute in used[source])
-        return dimensions[source].select(f"id_{source}", *renamed)
-
-    own = {f"fait_{name}": F.col(name) for name in used["fait"]}
-    own |= {f"temps_{name}": ATTRIBUTES[name](F.col("id_temps")) for name in used["temps"]}
-    rows = narrowed(narrowed(star.facts.withColumns(own), "fait"), "temps")
-    for source in dimensions:
-        if used[source] and source != "lieu":
-            rows = narrowed(lookup(rows, members(source), f"id_{source}", "left", by="id_fait"), source)
+    needed = defaultdict(list)
+    for name in dict.fromkeys([*by, *where]):
+        source, attribute = name.split(".")
+        value = ATTRIBUTES[attribute](F.col("id_temps")) if source == "temps" else F.col(attribute)
+        needed[source].append(value.alias(_column(name)))
+
+    places = dimensions.pop("lieu")
+    rows = star.facts.select("*", *needed["fait"], *needed["temps"])
+    for source, members in dimensions.items():
+        if needed[source]:
+            rows = lookup(rows, members.select(f"id_{source}", *needed[source]), f"id_{source}", "left", by="id_fait")
+    rows = _filtered(rows, where)
 
     # Places are the one dimension that grows with the data, so they meet totals instead of facts.
-    keys = list(map(_column, by))
-    early_keys = [key for key in keys if not key.startswith("lieu_")]
-    if used["lieu"]:
-        totals = narrowed(fact_totals(rows, "id_lieu", *early_keys).join(members("lieu"), "id_lieu", "left"), "lieu")
+    keys = [_column(name) for name in by]
+    early_keys = [key for key in keys if key in rows.columns]
+    if needed["lieu"]:
+        by_place = fact_totals(rows, "id_lieu", *early_keys)
+        totals = _filtered(by_place.join(places.select("id_lieu", *needed["lieu"]), "id_lieu", "left"), where)
     else:
         totals = fact_totals(rows, *early_keys)
     if subtotals is None:
@@ -94,6 +87,14 @@ def _column(attribute: str) -> str:
     return attribute.replace(".", "_")
 
 
+def _filtered(rows: DataFrame, where: Mapping[str, Any]) -> DataFrame:
+    """Apply the conditions on the attributes that ``rows`` has."""
+    for name, wanted in where.items():
+        if _column(name) in rows.columns:
+            rows = rows.where(_condition(F.col(_column(name)), wanted))
+    return rows
+
+
 def _condition(attribute: Column, wanted: Any) -> Column:
     if callable(wanted):
         return wanted(attribute)

@@ -92,19 +92,31 @@ def week_mart(facts: DataFrame) -> DataFrame:
 
 
 class Mart(NamedTuple):
-    """A published mart, with its columns for the number of facts and their mean congestion."""
+    """A published mart.
+
+    Attributes:
+        sorted_by: the columns that readers filter on. Files are sorted by them, so that scans can skip.
+        count, congestion: its columns for the number of facts and for their mean index.
+    """
 
     name: str
     build: Callable[[Star], DataFrame]
-    count: str
-    congestion: str
+    sorted_by: list[str]
+    count: str = "nb_observations"
+    congestion: str = "indice_cong_moyen"
 
 
 MARTS = (
-    Mart("vm_trafic_horaire", lambda star: hourly_mart(star.facts, star.places), "nb_mesures", "indice_cong_moy"),
-    Mart("vm_axes_critiques", lambda star: road_mart(star.facts, star.places), "nb_observations", "indice_cong_moyen"),
-    Mart("vm_impact_meteo", lambda star: weather_mart(star.facts, star.events), "nb_observations", "indice_cong_moyen"),
-    Mart("vm_profil_semaine", lambda star: week_mart(star.facts), "nb_mesures", "indice_cong_moyen"),
+    Mart(
+        "vm_trafic_horaire",
+        lambda star: hourly_mart(star.facts, star.places),
+        sorted_by=["date_complete", "quartier"],
+        count="nb_mesures",
+        congestion="indice_cong_moy",
+    ),
+    Mart("vm_axes_critiques", lambda star: road_mart(star.facts, star.places), sorted_by=["quartier", "axe_principal"]),
+    Mart("vm_impact_meteo", lambda star: weather_mart(star.facts, star.events), sorted_by=["condition_meteo"]),
+    Mart("vm_profil_semaine", lambda star: week_mart(star.facts), sorted_by=["jour_semaine"], count="nb_mesures"),
 )
 
 
@@ -114,7 +126,7 @@ def publish_marts(warehouse: Warehouse, star: Star) -> None:
 
 
 def _publish(warehouse: Warehouse, mart: Mart, star: Star) -> None:
-    warehouse.mart(mart.name).replace(mart.build(star))
+    warehouse.mart(mart.name).replace(mart.build(star).sortWithinPartitions(mart.sorted_by))
 
 
 def summarise_mart(warehouse: Warehouse, mart: Mart) -> DataFrame:

@@ -235,6 +235,10 @@ TRIPS = _stored(
     optional=("date_fin_validite",),
 )
 
+# Natural keys: one fact per slot and place, and one event per kind.
+GRAIN = ["id_temps", "id_lieu"]
+EVENT_KIND = ["type_evenement", "sous_type"]
+
 # The longest text, in characters, that a stored column of each name may hold.
 TEXT_LIMITS = {
     "code_segment": 50,

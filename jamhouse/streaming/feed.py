@@ -1,5 +1,6 @@
 """The sensor feed as a stream, and telling a reading's first delivery from its copies."""
 
+from collections import Counter
 from collections.abc import Callable
 from typing import Any, NamedTuple
 
@@ -12,11 +13,13 @@ from jamhouse.functions.traffic import is_valid_reading
 from jamhouse.operators.conform import union_all
 from jamhouse.operators.joins import unmatched
 from jamhouse.sources import schemas
-from jamhouse.sources.tables import Table
+from jamhouse.sources.tables import Table, partition_of
 from jamhouse.sources.warehouse import STAGING, Warehouse
 
 MAX_BATCH_BYTES = 64 * 2**30
 MAX_LATENESS = "INTERVAL 7 DAYS"
+# Every batch adds a folder to a range. These are the most that the newest range, and any older one, may keep.
+MAX_OPEN_FOLDERS, MAX_CLOSED_FOLDERS = 500, 5
 
 
 class FeedJob(NamedTuple):
@@ -59,6 +62,15 @@ def arrival_table(warehouse: Warehouse, layer: str, name: str) -> Table:
     return warehouse.table(layer, name, partition_by="arrival_range")
 
 
+def append_arrivals(table: Table, readings: DataFrame) -> None:
+    """Append to an arrival table, and rewrite the ranges that have fallen into too many folders."""
+    table.append(readings)
+    folders = Counter(map(partition_of, table.version().folders))
+    limits = dict.fromkeys(folders, MAX_CLOSED_FOLDERS) | {max(folders, default=None): MAX_OPEN_FOLDERS}
+    if scattered := [start for start, count in folders.items() if count > limits[start]]:
+        table.replace_partitions(table.read(scattered), scattered, cluster_by=["received_at", "reading_id"])
+
+
 def first_deliveries(warehouse: Warehouse, batch: DataFrame, *tables: Table) -> DataFrame:
     """Each reading of ``batch`` once, with its ``arrival_range``, unless one of the arrival ``tables`` has it.
 
@@ -82,6 +94,7 @@ def uncounted_readings(warehouse: Warehouse, batch: DataFrame, result: Table) ->
     complete. A batch that stopped between the two is thus made up for, and one that is repeated adds nothing.
     """
     journal = arrival_table(warehouse, STAGING, f"journal_{result.path.rpartition('/')[2]}")
-    journal.append(first_deliveries(warehouse, batch, journal))
-    counted = result.version().notes.get("journal_version", 0)
-    return journal.read(after_version=counted), {"journal_version": journal.version().number}
+    version, counted = journal.version().number + 1, result.version().notes.get("journal_version", 0)
+    append_arrivals(journal, first_deliveries(warehouse, batch, journal).withColumn("journal_version", F.lit(version)))
+    uncounted = journal.read(after_version=counted).where(F.col("journal_version") > counted)
+    return uncounted, {"journal_version": journal.version().number}

@@ -12,7 +12,7 @@ from jamhouse.session import checkpoint, concurrently
 from jamhouse.sources.inputs import Inputs
 from jamhouse.sources.tables import Table
 from jamhouse.sources.warehouse import STAGING, WAREHOUSE, Warehouse
-from jamhouse.streaming.feed import FeedJob, arrival_table, first_deliveries
+from jamhouse.streaming.feed import FeedJob, append_arrivals, arrival_table, first_deliveries
 from jamhouse.streaming.replay import replay
 
 LOADED = "loaded"
@@ -39,8 +39,8 @@ def ingest_readings(warehouse: Warehouse, batch: DataFrame) -> None:
     is_loaded = F.col("statut") == LOADED
     concurrently(
         warehouse.spark,
-        lambda: loaded.append(screened.where(is_loaded)),
-        lambda: refused.append(screened.where(~is_loaded).drop("id_temps", "id_lieu")),
+        lambda: append_arrivals(loaded, screened.where(is_loaded)),
+        lambda: append_arrivals(refused, screened.where(~is_loaded).drop("id_temps", "id_lieu")),
     )
 
 

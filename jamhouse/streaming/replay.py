@@ -11,9 +11,9 @@ from jamhouse.streaming.feed import FeedJob, follow_feed
 def arrival_batches(readings: DataFrame, count: int) -> list[DataFrame]:
     """All ``readings`` in ``count`` batches of similar size, in the order in which they arrived."""
     arrival = clock.epoch_seconds(F.col("received_at")).cast("double")
-    shares = [batch / count for batch in range(1, count)]
-    cuts = readings.select(arrival.alias("arrival")).approxQuantile("arrival", shares, 0.01)
-    bounds = [float("-inf"), *cuts, float("inf")]
+    shares = [batch / count for batch in range(count)]
+    starts = readings.select(arrival.alias("arrival")).approxQuantile("arrival", shares, 0.01)
+    bounds = [float("-inf"), *starts[1:], float("inf")]
     return [readings.where((arrival > low) & (arrival <= high)) for low, high in zip(bounds, bounds[1:])]
 
 

@@ -46,6 +46,7 @@ def apply(spark, function, *columns: list) -> list:
         ),
         (traffic.map_severity, [(1.199, "Fluide"), (1.2, "Chargé"), (1.5, "Instable"), (2.0, "Saturé")]),
         (traffic.heat_intensity, [(0.5, 0.0), (1.0, 0.0), (2.0, 1.0), (None, None)]),
+        (lambda index: traffic.mean_speed(F.lit(20.0), index), [(3.0, 6.67), (16.0, 2.0), (None, None)]),
         (traffic.free_flow_speed, [("Voie rapide", 70), ("Piste", 20), ("Pont", 40), (None, 40)]),
         (
             roads.road_class,

@@ -5,10 +5,11 @@ from datetime import datetime
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from jamhouse.sources.warehouse import STAGING
 from jamhouse.statements import statement
-from jamhouse.streaming import alerts, hourly, ingest, live
-from jamhouse.streaming.feed import follow_feed
-from jamhouse.streaming.replay import arrival_batches
+from jamhouse.streaming import alerts, hourly, ingest, live, pulse
+from jamhouse.streaming.feed import MAX_CLOSED_FOLDERS, follow_feed
+from jamhouse.streaming.replay import arrival_batches, replay
 from tests import builders
 from tests.support import assert_same_rows, crash_when_publishing, run_sql, values
 
@@ -53,3 +54,20 @@ def test_a_late_reading_joins_two_episodes_across_a_range_boundary(spark, wareho
     assert deliver(a="06 23:40", b="06 23:50", c="07 00:10") == [(start, datetime(2024, 3, 6, 23, 50), 2)]
     assert deliver(d="07 00:00") == [(start, datetime(2024, 3, 7, 0, 10), 4)]
     assert deliver(d="07 00:00", e="06 23:45") == [(start, datetime(2024, 3, 7, 0, 10), 5)]
+
+
+def test_consolidating_the_journal_counts_no_reading_again(spark, warehouse):
+    warehouse.places.replace(builders.places(spark, {}))
+    batches = [{"reading_id": number} for number in range(MAX_CLOSED_FOLDERS + 1)]
+    next_range = {"reading_id": 99, "received_at": "2024-03-08"}
+    for reading in [*batches, next_range, batches[0]]:
+        hourly.update_district_hours(warehouse, builders.readings(spark, reading))
+    assert values(hourly.district_hours(warehouse), "nb_mesures") == [len(batches) + 1]
+    assert len(warehouse.table(STAGING, "journal_trafic_horaire_en_direct").version().folders) == 2
+
+
+def test_the_pulse_counts_a_redelivered_feed_once(awkward, awkward_dir, warehouse):
+    for _ in range(2):
+        replay(warehouse, awkward.readings, pulse.PULSE, deliveries=1)
+    found = pulse.pulse_table(warehouse).read().drop("range_start")
+    assert_same_rows(found, run_sql(awkward_dir, statement("stream_feed_pulse")))
