@@ -24,6 +24,8 @@ from jamhouse.sources.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 _RECENT_SLOTS = 4
+# In logarithms of the index. Storms and events go as far beyond these as incidents do, so more is no evidence.
+_TELLING_JUMP, _TELLING_LEVEL = 0.5, 1.0
 
 
 def incident_cases(facts: DataFrame) -> DataFrame:
@@ -37,7 +39,8 @@ def incident_cases(facts: DataFrame) -> DataFrame:
     series = slot_series(facts).withColumn("level", F.log(plausible(F.col("indice_congestion"))))
     expected = F.log(traffic.dry_index(F.col("id_temps")))
     alone = F.isnull("jump").cast("double")
-    inputs = [F.coalesce("jump", F.lit(0)), level, expected, alone, alone * level, alone * expected]
+    jump, height = F.least(F.zeroifnull("jump"), F.lit(_TELLING_JUMP)), F.least(level, F.lit(_TELLING_LEVEL))
+    inputs = [jump, height, expected, alone, alone * height, alone * expected]
     compared = with_timestamp(with_neighbourhood(series, previous_fact, before=_RECENT_SLOTS))
     return compared.select("id_fait", "id_lieu", "ts", "flag_incident", features(inputs))
 
