@@ -59,16 +59,14 @@ def offending_rows(rows: DataFrame, rules: Rules) -> DataFrame:
 
 def violation_counts(rows: DataFrame, rules: Rules, key: str) -> DataFrame:
     """In one pass, a row per rule: ``rule_name``, ``nb_rows``, ``nb_violations`` and the lowest offending key."""
-    outcomes = [
-        F.struct(
-            F.lit(name).alias("rule_name"),
-            F.count("*").alias("nb_rows"),
-            F.count_if(broken).alias("nb_violations"),
-            F.min(F.when(broken, F.col(key))).alias("first_key"),
-        )
-        for name, broken in rules.items()
-    ]
-    return rows.agg(F.array(*outcomes).alias("outcomes")).select(F.inline("outcomes"))
+    row_key = F.col(key)
+    outcomes = F.arrays_zip(
+        F.lit(list(rules)).alias("rule_name"),
+        F.array(*map(F.count_if, rules.values())).alias("nb_violations"),
+        F.array(*(F.min(F.when(broken, row_key)) for broken in rules.values())).alias("first_key"),
+    )
+    counted = rows.agg(F.count("*").alias("nb_rows"), outcomes.alias("outcomes"))
+    return counted.select("nb_rows", F.inline("outcomes")).select("rule_name", "nb_rows", "nb_violations", "first_key")
 
 
 def repeated_keys(rows: DataFrame, *keys: str) -> DataFrame:

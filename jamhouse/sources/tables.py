@@ -52,7 +52,7 @@ def is_clustered(folder: str) -> bool:
 
 
 class Table:
-    """A table of files, optionally partitioned by one date or whole-number column."""
+    """A table of files, optionally partitioned by one column whose values need no escaping in a path."""
 
     def __init__(
         self, spark: SparkSession, path: str, partition_by: str | None = None, file_format: FileFormat = PARQUET

@@ -4,7 +4,7 @@ from collections import Counter
 from collections.abc import Callable
 from typing import Any, NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -23,23 +23,29 @@ MAX_OPEN_FOLDERS, MAX_CLOSED_FOLDERS = 500, 5
 
 
 class FeedJob(NamedTuple):
-    """What is done with the feed: ``prepare`` transforms the stream, and ``store`` takes each batch of that."""
+    """What is done with the feed: ``store`` takes each batch, of readings or of their streaming ``aggregate``."""
 
     name: str
     store: Callable[[Warehouse, DataFrame], None]
-    prepare: Callable[[DataFrame], DataFrame] = lambda feed: feed
+    aggregate: Callable[[DataFrame], DataFrame] | None = None
+
+
+def read_feed(spark: SparkSession, landing: str) -> DataFrame:
+    """The Parquet files of readings that land in a folder, as a stream."""
+    return spark.readStream.schema(schemas.READINGS).option("maxBytesPerTrigger", MAX_BATCH_BYTES).parquet(landing)
 
 
 def follow_feed(warehouse: Warehouse, landing: str, job: FeedJob, **trigger: Any) -> StreamingQuery:
-    """Start giving ``job`` the Parquet files that land in a folder. A restart continues from its checkpoint.
+    """Start ``job`` on the feed in ``landing``. A restart continues from its checkpoint.
 
     ``trigger`` is as for ``DataStreamWriter.trigger``; by default the query ends once it has caught up.
     """
-    reader = warehouse.spark.readStream.schema(schemas.READINGS).option("maxBytesPerTrigger", MAX_BATCH_BYTES)
+    if job.aggregate:
+        stream = job.aggregate(read_feed(_stateful_session(warehouse.spark), landing))
+    else:
+        stream = read_feed(warehouse.spark, landing)
     return (
-        reader.parquet(landing)
-        .transform(job.prepare)
-        .writeStream.outputMode("update")
+        stream.writeStream.outputMode("update")
         .foreachBatch(lambda batch, _: job.store(warehouse, batch))
         .option("checkpointLocation", f"{warehouse.root}/checkpoints/{job.name}")
         .trigger(**(trigger or {"availableNow": True}))
@@ -47,6 +53,15 @@ def follow_feed(warehouse: Warehouse, landing: str, job: FeedJob, **trigger: Any
     )
 
 
+def _stateful_session(spark: SparkSession) -> SparkSession:
+    """A copy with one shuffle partition per core. State is never coalesced, and every batch commits all of it."""
+    session = spark.newSession()
+    for name, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        session.conf.set(name, value)
+    session.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
+    return session
+
+
 def is_usable() -> Column:
     """Valid, and not dated after its arrival."""
     return is_valid_reading() & F.expr("date_heure <= received_at")
