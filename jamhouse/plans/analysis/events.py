@@ -1,100 +1,18 @@
-"""What rain and reported events do to congestion."""
+"""What rain and other kinds of event do to congestion."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from jamhouse.functions import clock
 from jamhouse.functions.calendar import calendar_attributes
-from jamhouse.functions.geo import great_circle_km
-from jamhouse.functions.grid import Grid
 from jamhouse.functions.weather import DRY, event_label
 from jamhouse.operators.conform import as_doubles
 from jamhouse.operators.joins import lookup
-from jamhouse.operators.totals import exact_mean, fact_totals, totals_by_place
+from jamhouse.operators.totals import exact_mean, totals_by_place
 from jamhouse.plans.ingest.weather import hourly_weather
-from jamhouse.settings import DEFAULT_SETTINGS, Settings
 from jamhouse.sources.inputs import Inputs
 from jamhouse.sources.schemas import EVENT_KIND
 
-DEFAULT_DURATION = "INTERVAL 2 HOURS"
-SMALLEST_CELL_KM = 0.05
-_CIRCLE = ["latitude", "longitude", "rayon_impact_km"]
-
-
-def impact_within_radius(
-    reports: DataFrame, events: DataFrame, places: DataFrame, facts: DataFrame, settings: Settings = DEFAULT_SETTINGS
-) -> DataFrame:
-    """For each located report, the congestion within its kind's radius while it lasts, and at all other times.
-
-    The other times are never joined to a report: they are its circle's all-time totals less those during it.
-    """
-    kinds = events.selectExpr("id_evenement", "sous_type", "double(rayon_impact_km)").dropna()
-    positioned = reports.where("latitude IS NOT NULL AND longitude IS NOT NULL")
-    located = lookup(positioned, kinds, "id_evenement", by="report_id")
-    widest = kinds.agg(F.max("rayon_impact_km")).first()[0] or 0
-    grid = Grid(max(widest / 3, SMALLEST_CELL_KM))
-    centres = places.selectExpr("id_lieu", "double(latitude_centre) AS lat", "double(longitude_centre) AS lon").dropna()
-    centres = centres.withColumn("cell", grid.cell(F.col("lat"), F.col("lon")))
-
-    always = _circle_totals(located, centres, facts, grid)
-    during = _totals_during(located, centres, facts, grid, settings)
-    return (
-        lookup(located, always, _CIRCLE, "left", by="report_id", measure=True)
-        .join(during, "report_id", "left")
-        .fillna(0, ["nb_lieux", "facts", "index_sum", "nb_pendant", "index_during"])
-        .selectExpr(
-            "report_id",
-            "sous_type",
-            "nb_lieux",
-            "nb_pendant",
-            "facts - nb_pendant AS nb_hors",
-            "try_divide(double(index_during), nb_pendant) AS congestion_pendant",
-            "try_divide(double(index_sum - index_during), facts - nb_pendant) AS congestion_hors",
-        )
-    )
-
-
-def _inside(points: DataFrame, circles: DataFrame, grid: Grid, *also_on: str, by: str) -> DataFrame:
-    """Join points to the circles that hold them, comparing only those that share a grid cell."""
-    covering = circles.withColumn("cell", F.explode(grid.cells_within(*map(F.col, _CIRCLE))))
-    distance = great_circle_km(*map(F.col, ("latitude", "longitude", "lat", "lon")))
-    return lookup(points, covering, ["cell", *also_on], by=by, measure=True).where(distance <= F.col("rayon_impact_km"))
-
-
-def _circle_totals(reports: DataFrame, centres: DataFrame, facts: DataFrame, grid: Grid) -> DataFrame:
-    """All-time totals. Places at one position, and reports with one circle, are merged before they meet."""
-    sums = [F.sum(name).alias(name) for name in ("nb_lieux", "facts", "index_sum")]
-    by_place = centres.withColumn("nb_lieux", F.lit(1)).join(fact_totals(facts, "id_lieu"), "id_lieu", "left")
-    points = by_place.groupBy("cell", "lat", "lon").agg(*sums)
-    return _inside(points, reports.select(_CIRCLE).distinct(), grid, by="lat").groupBy(_CIRCLE).agg(*sums)
-
-
-def _totals_during(
-    reports: DataFrame, centres: DataFrame, facts: DataFrame, grid: Grid, settings: Settings
-) -> DataFrame:
-    """Totals while each report lasts: from single slots on its first and last day, from day totals in between."""
-    start, end, ts = F.col("starts_at"), F.col("ends_at"), F.col("ts")
-    first_day = F.greatest(start.cast("date"), F.lit(settings.first_day))
-    last_day = F.least(end.cast("date"), F.lit(settings.last_day))
-    report_days = (
-        reports.withColumn("ends_at", F.coalesce(end, start + F.expr(DEFAULT_DURATION)))
-        .where((start < end) & (first_day <= last_day))
-        .select("report_id", *_CIRCLE, start, end, F.explode(F.sequence(first_day, last_day)).alias("day"))
-        .withColumn("whole_day", F.expr("date(starts_at) < day AND day < date(ends_at)"))
-    )
-    dated = facts.withColumn("day", clock.key_date(F.col("id_temps")))
-    periods = (
-        dated.groupingSets([["id_lieu", "day", "id_temps"], ["id_lieu", "day"]], "id_lieu", "day", "id_temps")
-        .agg(F.count("*").alias("facts"), F.sum("indice_congestion").alias("index_sum"))
-        .withColumns({"whole_day": F.isnull("id_temps"), "ts": clock.key_timestamp(F.col("id_temps"))})
-    )
-    return (
-        _inside(lookup(periods, centres, "id_lieu", by="day"), report_days, grid, "day", "whole_day", by="id_lieu")
-        .where(F.col("whole_day") | ((start <= ts) & (ts < end)))
-        .groupBy("report_id")
-        .agg(F.sum("facts").alias("nb_pendant"), F.sum("index_sum").alias("index_during"))
-    )
-
 
 def rain_correlations(facts: DataFrame, places: DataFrame, hours: DataFrame, max_lag: int = 3) -> DataFrame:
     """Pearson's coefficient between a district's hourly congestion and the rain 0 to ``max_lag`` hours earlier."""
@@ -137,12 +55,6 @@ def learned_coefficients(facts: DataFrame, places: DataFrame, events: DataFrame)
     return fitted.join(events.groupBy(EVENT_KIND).agg(declared), EVENT_KIND)
 
 
-def event_impact_radius(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Congestion within each reported event's radius while it lasts, beside congestion there at other times."""
-    inputs = Inputs(spark, data_dir)
-    return impact_within_radius(inputs.event_reports, inputs.events, inputs.places, inputs.facts)
-
-
 def rain_lag_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strongly rainfall goes with each district's congestion, in the same hour and up to three hours later."""
     inputs = Inputs(spark, data_dir)

@@ -1,16 +1,18 @@
 """The analyses that SQL cannot state, against brute force or their error bounds."""
 
 import math
+import random
 from datetime import timedelta
 from itertools import combinations_with_replacement
 
+import pyarrow.parquet as pq
 import pytest
 
-from jamhouse.plans.analysis import distributions, jams, network
+from jamhouse.plans.analysis import distributions, jams, network, radius
 from jamhouse.sources.inputs import Inputs
 from jamhouse.statements import statement
-from tests import brute_force
-from tests.support import run_sql
+from tests import brute_force, builders
+from tests.support import assert_same_rows, run_sql
 
 SLOT = timedelta(minutes=5)
 # Hours for 2,100 km on each class of road.
@@ -110,6 +112,29 @@ def test_route_shares_from_a_sample_of_origins(inputs, data_dir, origins):
     assert dict(network.route_shares(inputs.road_edges.repartition(5), origins).collect()) == found
 
 
+def test_rims_that_cut_through_a_crowded_spot(spark, tmp_path):
+    chance = random.Random(9)
+
+    def near(degrees: float, spread: float) -> float:
+        return degrees + chance.uniform(-spread, spread)
+
+    crowd = [{"latitude_centre": near(4.2, 0.001), "longitude_centre": near(9, 0.001)} for _ in range(800)]
+    reports = [{"latitude": near(4.2, 0.005), "longitude": near(9, 0.005)} for _ in range(150)]
+    tables = {
+        "dim_lieu": builders.places.table(*crowd),
+        "event_reports": builders.reports.table(*reports, {"latitude": float("nan")}),
+        "dim_evenement": builders.events.table({"rayon_impact_km": 0.4}, {"rayon_impact_km": 3}),
+        "fait_trafic": builders.facts.table(
+            *({"id_lieu": place, "id_temps": chance.choice([202403040800, 202403041000])} for place in range(600))
+        ),
+    }
+    for name, table in tables.items():
+        pq.write_table(table, tmp_path / f"{name}.parquet")
+    expected = run_sql(str(tmp_path), statement("event_impact_radius"))
+    assert len(set(expected["nb_lieux"].to_pylist())) > 30
+    assert_same_rows(radius.event_impact_radius(spark, str(tmp_path)), expected)
+
+
 def by_period(town: str, key: str, measures: str, rest: str = "") -> dict[tuple, tuple]:
     query = f"""
         SELECT {key}, coalesce(month, 'total'), {measures}
