@@ -4,8 +4,9 @@ These are aggregations, not windows: each task reduces its own copies of a key b
 that is repeated a billion times arrives as one row per task.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,3 +33,13 @@ def _keep(pick: Callable[..., Column], rows: DataFrame, keys: Sequence[str], ord
 def absent_from(rows: DataFrame, stored: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     """What an insert-if-absent adds: a stored row wins its key, then the incoming row lowest in ``order``."""
     return unmatched(keep_lowest(rows, keys, order), stored, keys)
+
+
+def thinned(stream: DataFrame) -> DataFrame:
+    """Drop the exact copies within each Arrow batch. Streaming deduplication has no such step before its shuffle."""
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return stream.mapInArrow(distinct, stream.schema.toNullable())

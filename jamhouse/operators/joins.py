@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from jamhouse.session import checkpoint
 
-ROWS_PER_SALT = 100_000
-MAX_HOT_KEYS = 10_000
+# A hot key is cut into parts of which this many make one task's fair share of all rows.
+PARTS_PER_TASK = 32
 
 
 def lookup(
@@ -26,11 +26,16 @@ def lookup(
     keys = [on] if isinstance(on, str) else list(on)
     table = checkpoint(table) if measure else table
     size = _measured_bytes(table) if measure else _estimated_bytes(table)
-    if size <= table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold():
+    if size <= _sql_conf(table).autoBroadcastJoinThreshold():
         return rows.join(F.broadcast(table), keys, how)
     return salted_join(rows, table, keys, how, by)
 
 
+def _sql_conf(rows: DataFrame):
+    """The session's settings as Spark has parsed them."""
+    return rows.sparkSession._jsparkSession.sessionState().conf()
+
+
 def _estimated_bytes(table: DataFrame) -> int:
     return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
@@ -42,24 +47,19 @@ def _measured_bytes(table: DataFrame) -> int:
     return table.agg(F.sum(row_bytes)).first()[0] or 0
 
 
-def salted_join(
-    rows: DataFrame, table: DataFrame, keys: list[str], how: str, by: str, rows_per_salt: int = ROWS_PER_SALT
-) -> DataFrame:
-    """Split each hot key of ``rows`` into parts of about ``rows_per_salt`` and copy its table rows to each.
+def salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str, by: str) -> DataFrame:
+    """Split each hot key of ``rows`` in proportion to its share of them, and copy its table rows to every part.
 
-    Only the hottest ``MAX_HOT_KEYS`` are split, which bounds the broadcast list at two numbers for each.
-    Any other key holds less than that fraction of the rows and is joined whole. Keys are listed by hash, so
-    null counts as a key too. Salts come from the data, so a retried task deals its rows out the same way.
+    There cannot be more hot keys than parts, so their broadcast list is bounded by the number of tasks and not by
+    the data. Keys are listed by hash, so null counts as a key too. Salts come from the column ``by``, so a retried
+    task deals its rows out the same way.
     """
     types = dict(rows.dtypes)
     key_hash = F.xxhash64(*(F.col(key).cast(types[key]) for key in keys))
-    hot_keys = (
-        rows.groupBy(key_hash.alias("_key"))
-        .agg(F.ceil(F.count("*") / rows_per_salt).alias("_salts"))
-        .where("_salts > 1")
-        .orderBy(F.desc("_salts"), "_key")
-        .limit(MAX_HOT_KEYS)
-    )
+    counts = rows.groupBy(key_hash.alias("_key")).count()
+    share = F.col("count") / counts.agg(F.sum("count")).scalar()
+    parts = PARTS_PER_TASK * _sql_conf(rows).numShufflePartitions()
+    hot_keys = checkpoint(counts.select("_key", F.ceil(share * parts).alias("_salts")).where("_salts > 1"))
     salts = F.coalesce("_salts", F.lit(1))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:

@@ -37,7 +37,7 @@ def merge_versions(
 
     closing = F.col("est_actif") & F.isnotnull("changed")
     changed = changes.selectExpr(*natural_key, "true AS changed")
-    kept = lookup(stored, changed, natural_key, "left", by=key).withColumns(
+    kept = lookup(stored, changed, natural_key, "left", by=key, measure=True).withColumns(
         {
             "est_actif": F.col("est_actif") & ~closing,
             "date_fin_validite": F.coalesce("date_fin_validite", F.when(closing, effective)),

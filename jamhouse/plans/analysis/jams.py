@@ -60,7 +60,8 @@ def area_jams(facts: DataFrame, places: DataFrame) -> DataFrame:
     saturated = saturated_slots(facts).select("id_fait", "id_lieu", "slot", "indice_congestion")
     jammed = checkpoint(lookup(saturated, place_nodes(places), "id_lieu", by="id_fait"))
     spots = jammed.selectExpr("id_fait AS a", "stack(4, u, slot, u, slot + 1, v, slot, v, slot + 1) AS (node, slot)")
-    links = lookup(spots, spots.groupBy("node", "slot").agg(F.min("a").alias("b")), ["node", "slot"], by="a")
+    first_comers = spots.groupBy("node", "slot").agg(F.min("a").alias("b"))
+    links = lookup(spots, first_comers, ["node", "slot"], by="a", measure=True)
     members = connected_components(links, near=F.col("slot")).withColumnRenamed("node", "id_fait")
     clusters = jammed.join(members, "id_fait").groupBy("component").agg(
         F.min("id_fait").alias("cluster_id"),

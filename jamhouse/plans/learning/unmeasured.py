@@ -80,7 +80,8 @@ def _surroundings(segments: DataFrame) -> DataFrame:
         return F.expr(f"sum(if(kind = '{kind}', all_{name} - {name}, 0))")
 
     pooled = (_factor(others(kind, "seen"), others(kind, "expected")).alias(kind) for kind in dict(groups))
-    return lookup(members, totals, ["kind", "key"], by="code_segment").groupBy("code_segment").agg(*pooled)
+    joined = lookup(members, totals, ["kind", "key"], by="code_segment", measure=True)
+    return joined.groupBy("code_segment").agg(*pooled)
 
 
 def segment_cases(facts: DataFrame, places: DataFrame, edges: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ def drop_repeated_facts(facts: DataFrame, repaired: Table, removed: Table) -> No
     """
     ends = facts.groupBy(GRAIN).agg(F.min("id_fait").alias("first_id"), F.max("id_fait").alias("last_id"))
     repeated = ends.where("first_id < last_id").drop("last_id")
-    marked = checkpoint(lookup(facts, repeated, GRAIN, "left", by="id_fait"))
+    marked = checkpoint(lookup(facts, repeated, GRAIN, "left", by="id_fait", measure=True))
     repeats = marked.where("id_fait > first_id").select(facts.columns)
     saved = removed.create(repeats.schema).read()
     removed.append(repeats.join(saved, ["id_fait", "date_chargement"], "left_anti"))

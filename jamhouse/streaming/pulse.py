@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from jamhouse.functions import clock
 from jamhouse.functions.traffic import is_valid_reading
-from jamhouse.operators.dedupe import keep_highest
+from jamhouse.operators.dedupe import keep_highest, thinned
 from jamhouse.operators.merge import merge_into
 from jamhouse.session import checkpoint
 from jamhouse.sources.inputs import Inputs
@@ -32,6 +32,7 @@ def hourly_arrivals(feed: DataFrame) -> DataFrame:
     arrived = F.timestamp_seconds(clock.epoch_seconds(F.col("received_at")))
     return (
         feed.select("reading_id", "code_capteur", "received_at", is_valid_reading().alias("valid"))
+        .transform(thinned)
         .withColumn("arrived", arrived)
         .withWatermark("arrived", LANDING_DELAY)
         .dropDuplicates(["reading_id", "arrived"])

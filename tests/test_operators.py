@@ -31,18 +31,18 @@ def skewed(spark):
 def test_salted_join_equals_a_plain_join(strained, how):
     table = strained.range(400).selectExpr("int(id div 2) AS k", "id AS attribute")
     rows = skewed(strained)
-    assert_same_rows(salted_join(rows, table, ["k"], how, "id", rows_per_salt=25), rows.join(table, "k", how))
+    assert_same_rows(salted_join(rows, table, ["k"], how, "id"), rows.join(table, "k", how))
 
 
 def test_salted_join_spreads_hot_and_null_keys_over_all_tasks(strained):
-    joined = salted_join(skewed(strained), strained.range(400).toDF("k"), ["k"], "left", "id", rows_per_salt=10)
+    joined = salted_join(skewed(strained), strained.range(400).toDF("k"), ["k"], "left", "id")
     tasks = joined.select("k", F.spark_partition_id().alias("task")).toPandas().fillna(-1).groupby("k").task.nunique()
     assert (tasks[0], tasks[-1], tasks[200]) == (3, 3, 1)
 
 
 def test_only_small_tables_are_broadcast(spark, strained):
     def is_shuffled(table, measure=False) -> bool:
-        rows = table.sparkSession.range(10**9)
+        rows = table.sparkSession.range(2 * 10**6)
         return "SortMergeJoin" in plan_of(lookup(rows, table, "id", by="id", measure=measure))
 
     def exploded(size):
