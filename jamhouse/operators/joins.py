@@ -12,7 +12,14 @@ PARTS_PER_TASK = 32
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner", *, by: str, measure: bool = False
+    rows: DataFrame,
+    table: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    *,
+    by: str,
+    measure: bool = False,
+    keys_like: DataFrame | None = None,
 ) -> DataFrame:
     """Join many ``rows`` to a ``table`` with few rows per key, as an inner, left, semi or anti join.
 
@@ -22,13 +29,16 @@ def lookup(
 
     The size is Spark's estimate from the files behind the table. That is too low after an ``explode`` and far too
     high after a join, so such a table calls for ``measure``: it is then computed first and its bytes are counted.
+
+    Finding the hot keys takes a pass over ``rows``. Where these are costly to compute, ``keys_like`` names something
+    cheaper that holds the keys in about the same shares, such as the scan that the rows derive from.
     """
     keys = [on] if isinstance(on, str) else list(on)
     table = checkpoint(table) if measure else table
-    size = _measured_bytes(table) if measure else _estimated_bytes(table)
+    size = _measured_bytes(table) if measure else estimated_bytes(table)
     if size <= _sql_conf(table).autoBroadcastJoinThreshold():
         return rows.join(F.broadcast(table), keys, how)
-    return salted_join(rows, table, keys, how, by)
+    return salted_join(rows, table, keys, how, by, keys_like)
 
 
 def _sql_conf(rows: DataFrame):
@@ -36,7 +46,8 @@ def _sql_conf(rows: DataFrame):
     return rows.sparkSession._jsparkSession.sessionState().conf()
 
 
-def _estimated_bytes(table: DataFrame) -> int:
+def estimated_bytes(table: DataFrame) -> int:
+    """Spark's estimate, from the sizes of the files behind the table."""
     return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
@@ -47,7 +58,9 @@ def _measured_bytes(table: DataFrame) -> int:
     return table.agg(F.sum(row_bytes)).first()[0] or 0
 
 
-def salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str, by: str) -> DataFrame:
+def salted_join(
+    rows: DataFrame, table: DataFrame, keys: list[str], how: str, by: str, keys_like: DataFrame | None = None
+) -> DataFrame:
     """Split each hot key of ``rows`` in proportion to its share of them, and copy its table rows to every part.
 
     There cannot be more hot keys than parts, so their broadcast list is bounded by the number of tasks and not by
@@ -56,7 +69,7 @@ def salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str, by
     """
     types = dict(rows.dtypes)
     key_hash = F.xxhash64(*(F.col(key).cast(types[key]) for key in keys))
-    counts = rows.groupBy(key_hash.alias("_key")).count()
+    counts = (rows if keys_like is None else keys_like).groupBy(key_hash.alias("_key")).count()
     share = F.col("count") / counts.agg(F.sum("count")).scalar()
     parts = PARTS_PER_TASK * _sql_conf(rows).numShufflePartitions()
     hot_keys = checkpoint(counts.select("_key", F.ceil(share * parts).alias("_salts")).where("_salts > 1"))
