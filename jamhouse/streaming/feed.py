@@ -23,11 +23,10 @@ MAX_OPEN_FOLDERS, MAX_CLOSED_FOLDERS = 500, 5
 
 
 class FeedJob(NamedTuple):
-    """What is done with the feed: ``store`` takes each batch, of readings or of their streaming ``aggregate``."""
+    """What is done with the feed: ``store`` takes each batch of readings."""
 
     name: str
     store: Callable[[Warehouse, DataFrame], None]
-    aggregate: Callable[[DataFrame], DataFrame] | None = None
 
 
 def read_feed(spark: SparkSession, landing: str) -> DataFrame:
@@ -40,28 +39,15 @@ def follow_feed(warehouse: Warehouse, landing: str, job: FeedJob, **trigger: Any
 
     ``trigger`` is as for ``DataStreamWriter.trigger``; by default the query ends once it has caught up.
     """
-    if job.aggregate:
-        stream = job.aggregate(read_feed(_stateful_session(warehouse.spark), landing))
-    else:
-        stream = read_feed(warehouse.spark, landing)
     return (
-        stream.writeStream.outputMode("update")
-        .foreachBatch(lambda batch, _: job.store(warehouse, batch))
+        read_feed(warehouse.spark, landing)
+        .writeStream.foreachBatch(lambda batch, _: job.store(warehouse, batch))
         .option("checkpointLocation", f"{warehouse.root}/checkpoints/{job.name}")
         .trigger(**(trigger or {"availableNow": True}))
         .start()
     )
 
 
-def _stateful_session(spark: SparkSession) -> SparkSession:
-    """A copy with one shuffle partition per core. State is never coalesced, and every batch commits all of it."""
-    session = spark.newSession()
-    for name, value in spark.conf.getAll.items() - session.conf.getAll.items():
-        session.conf.set(name, value)
-    session.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
-    return session
-
-
 def is_usable() -> Column:
     """Valid, and not dated after its arrival."""
     return is_valid_reading() & F.expr("date_heure <= received_at")

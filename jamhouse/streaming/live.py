@@ -4,27 +4,35 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jamhouse.functions.traffic import level_of_service
+from jamhouse.operators.merge import merge_into
+from jamhouse.session import checkpoint
 from jamhouse.sources.inputs import Inputs
 from jamhouse.sources.tables import Table
 from jamhouse.sources.warehouse import Warehouse
 from jamhouse.streaming.feed import FeedJob, is_usable
 from jamhouse.streaming.replay import replay
 
+# A batch rewrites only the buckets of its own segments. Changing the number means rebuilding the table.
+BUCKETS = 32
 # The first three decide which reading is the latest.
 _STATE = ["date_heure", "received_at", "reading_id", "volume_vehicules", "indice_congestion"]
 
 
 def state_table(warehouse: Warehouse) -> Table:
     """One row per segment, however long the feed runs."""
-    return warehouse.mart("etat_des_segments")
+    return warehouse.mart("etat_des_segments", partition_by="bucket")
 
 
 def update_segment_states(warehouse: Warehouse, batch: DataFrame) -> None:
     """Keep the later of each segment's stored and new readings. Copies and older readings change nothing."""
-    readings = batch.where(is_usable()).select("code_segment", *_STATE)
-    table = state_table(warehouse).create(readings.schema)
-    latest = table.read().unionByName(readings).groupBy("code_segment").agg(F.max(F.struct(_STATE)).alias("state"))
-    table.replace(latest.select("code_segment", "state.*"))
+    bucket = F.pmod(F.xxhash64("code_segment"), F.lit(BUCKETS)).alias("bucket")
+    readings = batch.where(is_usable()).select(bucket, "code_segment", *_STATE)
+    merge_into(state_table(warehouse), checkpoint(_latest(readings)), _latest)
+
+
+def _latest(readings: DataFrame) -> DataFrame:
+    states = readings.groupBy("bucket", "code_segment").agg(F.max(F.struct(_STATE)).alias("state"))
+    return states.select("bucket", "code_segment", "state.*")
 
 
 def segment_states(warehouse: Warehouse) -> DataFrame:

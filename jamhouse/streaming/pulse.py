@@ -1,65 +1,54 @@
-"""The pulse of each sensor source: what it sends, hour by hour of arrival, so that an outage shows at once.
-
-This is the one job that can leave its state to Spark. Its event time is the time of arrival, which only the landing
-of files can put out of order. A short watermark therefore bounds the state. As long as files land no more than
-``LANDING_DELAY`` out of order, all that it drops are late copies.
-"""
+"""The pulse of each sensor source: what it sends, hour by hour of arrival, so that an outage shows at once."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jamhouse.functions import clock
 from jamhouse.functions.traffic import is_valid_reading
-from jamhouse.operators.dedupe import keep_highest, thinned
 from jamhouse.operators.merge import merge_into
 from jamhouse.session import checkpoint
 from jamhouse.sources.inputs import Inputs
 from jamhouse.sources.tables import Table
 from jamhouse.sources.warehouse import Warehouse
-from jamhouse.streaming.feed import FeedJob
+from jamhouse.streaming.feed import FeedJob, uncounted_readings
 from jamhouse.streaming.replay import replay
 
-LANDING_DELAY = "1 hour"
-
 
 def pulse_table(warehouse: Warehouse) -> Table:
     return warehouse.mart("pouls_des_capteurs", partition_by="range_start")
 
 
-def hourly_arrivals(feed: DataFrame) -> DataFrame:
-    """Distinct and valid readings per source and hour of arrival, and the last arrival."""
-    # Watermarks need a time with a zone. Reading the wall clock as UTC keeps clock changes out of it.
-    arrived = F.timestamp_seconds(clock.epoch_seconds(F.col("received_at")))
-    return (
-        feed.select("reading_id", "code_capteur", "received_at", is_valid_reading().alias("valid"))
-        .transform(thinned)
-        .withColumn("arrived", arrived)
-        .withWatermark("arrived", LANDING_DELAY)
-        .dropDuplicates(["reading_id", "arrived"])
-        .groupBy("code_capteur", F.window("arrived", "1 hour"))
-        .agg(
-            clock.floor_time(F.max("received_at"), 60).alias("heure_debut"),
-            F.count("*").alias("nb_lectures"),
-            F.count_if("valid").alias("nb_valides"),
-            F.max("received_at").alias("derniere_arrivee"),
-        )
-        .drop("window")
+def update_pulse(warehouse: Warehouse, batch: DataFrame) -> None:
+    """Add a batch's new readings to the hours in which they first arrived, however late their file has landed."""
+    table = pulse_table(warehouse)
+    readings, notes = uncounted_readings(warehouse, batch, table)
+    arrivals = readings.select(
+        F.col("arrival_range").alias("range_start"),
+        "code_capteur",
+        clock.floor_time(F.col("received_at"), 60).alias("heure_debut"),
+        F.lit(1).alias("nb_lectures"),
+        F.when(is_valid_reading(), 1).otherwise(0).alias("nb_valides"),
+        F.col("received_at").alias("derniere_arrivee"),
     )
+    merge_into(table, checkpoint(_added_up(arrivals)), _added_up, **notes)
+
 
+def _added_up(rows: DataFrame) -> DataFrame:
+    counts = (F.sum(name).alias(name) for name in ("nb_lectures", "nb_valides"))
+    hours = rows.groupBy("range_start", "code_capteur", "heure_debut")
+    return hours.agg(*counts, F.max("derniere_arrivee").alias("derniere_arrivee"))
 
-def store_pulse(warehouse: Warehouse, hours: DataFrame) -> None:
-    """Store the hours that a batch changed. Counts only grow, so the higher one is the newer."""
-    stored_in = clock.bounded_range_start(F.col("heure_debut"), warehouse.settings)
-    keys = ["range_start", "code_capteur", "heure_debut"]
-    changes = checkpoint(hours.withColumn("range_start", stored_in))
-    merge_into(pulse_table(warehouse), changes, lambda rows: keep_highest(rows, keys, "nb_lectures"))
 
+def hourly_arrivals(warehouse: Warehouse) -> DataFrame:
+    """Distinct and valid readings per source and hour of arrival, and the last arrival."""
+    return pulse_table(warehouse).read().drop("range_start")
 
-PULSE = FeedJob("pulse", store_pulse, hourly_arrivals)
+
+PULSE = FeedJob("pulse", update_pulse)
 
 
 def stream_feed_pulse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the feed, across restarts, and return what each source sent in each hour."""
     warehouse = Warehouse.new(spark)
     replay(warehouse, Inputs(spark, data_dir).readings, PULSE)
-    return pulse_table(warehouse).read().drop("range_start")
+    return hourly_arrivals(warehouse)

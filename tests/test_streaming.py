@@ -19,6 +19,7 @@ JOBS = {
     "stream_hourly_district_traffic": (hourly.HOURLY, hourly.district_hours, "datamart/trafic_horaire_en_direct"),
     "stream_live_segment_state": (live.LIVE, live.segment_states, "datamart/etat_des_segments"),
     "stream_jam_alerts": (alerts.ALERTS, alerts.jam_alerts, "staging/episodes_bouchons"),
+    "stream_feed_pulse": (pulse.PULSE, pulse.hourly_arrivals, "datamart/pouls_des_capteurs"),
 }
 
 
@@ -69,5 +70,5 @@ def test_consolidating_the_journal_counts_no_reading_again(spark, warehouse):
 def test_the_pulse_counts_a_redelivered_feed_once(awkward, awkward_dir, warehouse):
     for _ in range(2):
         replay(warehouse, awkward.readings, pulse.PULSE, deliveries=1)
-    found = pulse.pulse_table(warehouse).read().drop("range_start")
+    found = pulse.hourly_arrivals(warehouse)
     assert_same_rows(found, run_sql(awkward_dir, statement("stream_feed_pulse")))
