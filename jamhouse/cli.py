@@ -10,16 +10,21 @@ from pyspark.sql import DataFrame
 from jamhouse import catalog
 from jamhouse.plans.ingest.measure_files import lines_of_files, parse_lines
 from jamhouse.plans.ingest.roads import build_segments
+from jamhouse.plans.load.adoption import adopt
 from jamhouse.plans.load.daily import daily_load
 from jamhouse.plans.load.facts import account_for_lines, commit_staged, load_lines
-from jamhouse.plans.maintenance.monthly_mart import monthly_mart, refresh_monthly_mart
+from jamhouse.plans.maintenance.monthly_mart import refresh_from_stored_facts
 from jamhouse.plans.maintenance.place_history import merge_extract
+from jamhouse.plans.maintenance.place_repair import repair_places
 from jamhouse.plans.maintenance.ranges import compact
-from jamhouse.plans.reporting.adhoc import register_star
+from jamhouse.plans.maintenance.repairs import repair_events, repair_facts
+from jamhouse.plans.maintenance.weather_revisions import restate_weather
 from jamhouse.plans.reporting.exports import export_dashboard
-from jamhouse.plans.reporting.marts import MARTS, publish_marts
+from jamhouse.plans.reporting.marts import publish_marts
 from jamhouse.plans.reporting.models import MODEL_TESTS, check_models, materialise_models
+from jamhouse.plans.reporting.names import register_warehouse
 from jamhouse.plans.reporting.order import in_reading_order
+from jamhouse.plans.reporting.requests import REQUESTS, answer
 from jamhouse.session import build_session
 from jamhouse.settings import Settings
 from jamhouse.sources.files import CSV, JSON, PARQUET
@@ -30,6 +35,7 @@ from jamhouse.streaming.feed import follow_feed
 
 FORMATS = {file_format.source: file_format for file_format in (PARQUET, CSV, JSON)}
 FEED_JOBS = {job.name: job for job in (ingest.INGEST, hourly.HOURLY, live.LIVE, alerts.ALERTS, pulse.PULSE)}
+REPAIRS = {"facts": repair_facts, "events": repair_events, "places": repair_places}
 
 
 def _warehouse(args: argparse.Namespace) -> Warehouse:
@@ -56,15 +62,24 @@ def _run(args: argparse.Namespace) -> None:
 
 
 def _sql(args: argparse.Namespace) -> None:
-    """Query a warehouse's star schema and marts in Spark SQL."""
+    """Query a warehouse's star schema, marts and models in Spark SQL."""
     warehouse = _warehouse(args)
-    register_star(warehouse.star, warehouse.settings)
-    for mart in MARTS:
-        if warehouse.mart(mart.name).exists():
-            warehouse.mart(mart.name).read().createOrReplaceTempView(mart.name)
+    register_warehouse(warehouse)
     _deliver(warehouse.spark.sql(args.statement), args)
 
 
+def _request(args: argparse.Namespace) -> None:
+    """Print the answer to one dashboard request, as one JSON record a line."""
+    for (record,) in answer(_warehouse(args), args.name, args.district).toLocalIterator():
+        print(record)
+
+
+def _adopt(args: argparse.Namespace) -> None:
+    """Take an existing star schema into a warehouse, migrate its facts to weekly ranges, and publish it."""
+    warehouse = _warehouse(args)
+    adopt(warehouse, Inputs(warehouse.spark, args.data).star)
+
+
 def _daily_load(args: argparse.Namespace) -> None:
     """Load landed roads, weather and readings, and refresh the marts."""
     warehouse = _warehouse(args)
@@ -85,16 +100,26 @@ def _merge_places(args: argparse.Namespace) -> None:
     """Merge a new road extract into the place dimension, keeping history."""
     warehouse = _warehouse(args)
     inputs = Inputs(warehouse.spark, args.data)
-    rules = inputs.district_rules()
+    rules = inputs.district_rules
     merge_extract(warehouse, build_segments(inputs.road_edges, rules), rules, args.effective)
 
 
+def _repair(args: argparse.Namespace) -> None:
+    """Merge the facts, event kinds or places that were loaded more than once."""
+    REPAIRS[args.table](_warehouse(args))
+
+
+def _restate_weather(args: argparse.Namespace) -> None:
+    """Carry revised or late weather documents into the stored facts."""
+    warehouse = _warehouse(args)
+    restate_weather(warehouse, Inputs(warehouse.spark, args.data).weather_documents)
+
+
 def _refresh_marts(args: argparse.Namespace) -> None:
     """Recompute the four marts, and bring the monthly one up to date."""
     warehouse = _warehouse(args)
-    star = warehouse.star
-    publish_marts(warehouse, star)
-    refresh_monthly_mart(monthly_mart(warehouse), star.facts, star.places)
+    publish_marts(warehouse, warehouse.star)
+    refresh_from_stored_facts(warehouse)
 
 
 def _build_models(args: argparse.Namespace) -> int:
@@ -146,11 +171,17 @@ def _parser() -> argparse.ArgumentParser:
     command(_list)
     command(_run, data, output).add_argument("job", choices=catalog.jobs(), metavar="job")
     command(_sql, stored, output).add_argument("statement")
+    request = command(_request, stored)
+    request.add_argument("name", choices=REQUESTS)
+    request.add_argument("--district", help="exact name, for the two filtered requests")
+    command(_adopt, data, stored)
     command(_daily_load, data, stored).add_argument("--run-id", default=str(date.today()))
     load = command(_load_files, stored, output)
     load.add_argument("--files", help="a file, folder or glob")
     load.add_argument("--batches", type=int, default=1)
     command(_merge_places, data, stored).add_argument("--effective", type=date.fromisoformat, default=date.today())
+    command(_repair, stored).add_argument("table", choices=REPAIRS)
+    command(_restate_weather, data, stored)
     command(_refresh_marts, stored)
     command(_build_models, stored, output)
     command(_export_dashboard, stored)

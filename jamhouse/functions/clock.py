@@ -40,6 +40,11 @@ def day_key(day: Column) -> Column:
     return F.year(day).cast("long") * _YEAR + (F.month(day) * _MONTH + F.day(day) * _DAY)
 
 
+def key_bounds(first: date, last: date) -> tuple[int, int]:
+    """The least and the greatest key from one day through another."""
+    return int(f"{first:%Y%m%d}0000"), int(f"{last:%Y%m%d}2359")
+
+
 def key_year(key: Column) -> Column:
     return quotient(key, _YEAR).cast("int")
 

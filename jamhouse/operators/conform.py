@@ -24,6 +24,6 @@ def as_doubles(rows: DataFrame, keep: Collection[str] = ()) -> DataFrame:
     return rows.withColumns({name: F.expr(f"double({name})") for name in decimals})
 
 
-def union_all(*batches: DataFrame) -> DataFrame:
-    """Concatenate batches by column name, keeping repeated rows."""
-    return reduce(DataFrame.unionByName, batches)
+def union_all(*batches: DataFrame, fill: bool = False) -> DataFrame:
+    """Concatenate batches by column name, keeping repeated rows. With ``fill``, a column that a batch lacks is null."""
+    return reduce(lambda rows, batch: rows.unionByName(batch, allowMissingColumns=fill), batches)

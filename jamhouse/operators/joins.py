@@ -9,6 +9,8 @@ from jamhouse.session import checkpoint
 
 # A hot key is cut into parts of which this many make one task's fair share of all rows.
 PARTS_PER_TASK = 32
+# Where many rows meet many, one join key stands for about this many rows of each side.
+ROWS_PER_BLOCK = 256
 
 
 def lookup(
@@ -35,12 +37,16 @@ def lookup(
     """
     keys = [on] if isinstance(on, str) else list(on)
     table = checkpoint(table) if measure else table
-    size = _measured_bytes(table) if measure else estimated_bytes(table)
-    if size <= _sql_conf(table).autoBroadcastJoinThreshold():
+    if fits_broadcast(table, measure):
         return rows.join(F.broadcast(table), keys, how)
     return salted_join(rows, table, keys, how, by, keys_like)
 
 
+def fits_broadcast(table: DataFrame, measure: bool = False) -> bool:
+    size = _measured_bytes(table) if measure else estimated_bytes(table)
+    return size <= _sql_conf(table).autoBroadcastJoinThreshold()
+
+
 def _sql_conf(rows: DataFrame):
     """The session's settings as Spark has parsed them."""
     return rows.sparkSession._jsparkSession.sessionState().conf()
@@ -85,6 +91,30 @@ def salted_join(
     return dealt.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
+def paired(
+    left: DataFrame, right: DataFrame, keys: list[str], by: tuple[str, str], rows_per_block: int = ROWS_PER_BLOCK
+) -> DataFrame:
+    """An inner join in which a key may have many rows on both sides. Each side is read twice, so store costly ones.
+
+    The rows of such a key are dealt into blocks by the left and the right column of ``by``, and every pair of a left
+    and a right block gets a join key of its own. So no task has to form all pairs of a key.
+    """
+    sides = left.select(*keys, F.lit(0).alias("_side")).union(right.select(*keys, F.lit(1)))
+    blocks = [F.ceil(F.count_if(F.col("_side") == side) / rows_per_block).alias(f"_blocks_{side}") for side in (0, 1)]
+    crowded = checkpoint(sides.groupBy(keys).agg(*blocks).where("_blocks_0 * _blocks_1 > 1"))
+
+    def dealt(rows: DataFrame, own: int, other: int) -> DataFrame:
+        counted = lookup(rows, crowded, keys, "left", by=by[own], measure=True).fillna(1, ["_blocks_0", "_blocks_1"])
+        return counted.select(
+            *rows.columns,
+            F.pmod(F.xxhash64(by[own]), F.col(f"_blocks_{own}")).alias(f"_block_{own}"),
+            F.explode(F.sequence(F.lit(0), F.col(f"_blocks_{other}") - 1)).alias(f"_block_{other}"),
+        )
+
+    blocked = dealt(left, 0, 1).join(dealt(right, 1, 0).hint("merge"), [*keys, "_block_0", "_block_1"])
+    return blocked.drop("_block_0", "_block_1")
+
+
 def unmatched(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The ``rows``, one per key, whose key is not among ``others``. Copies among those merge before the shuffle."""
     return rows.join(others.select(*keys).distinct(), list(keys), "left_anti").select(rows.columns)

@@ -29,6 +29,18 @@ def numbered(rows: DataFrame, name: str, *order: Column | str, after: int = 0) -
     return blocks.withColumn(name, F.col(name) + F.get(F.lit(list(firsts)), "_block")).drop("_block")
 
 
+def with_running_total(rows: DataFrame, name: str, value: str, *order: Column | str) -> DataFrame:
+    """Add the column ``name``: the sum of the whole numbers ``value`` in ``order``, this row's included.
+
+    As in :func:`numbered`, each range partition sums its own rows, and only the partitions' totals are collected.
+    """
+    blocks = checkpoint(rows.repartitionByRange(*order).withColumn("_block", F.spark_partition_id()))
+    totals = dict(blocks.groupBy("_block").sum(value).collect())
+    before = accumulate((totals.get(block, 0) for block in range(max(totals, default=0))), initial=0)
+    so_far = Window.partitionBy("_block").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    return blocks.withColumn(name, F.sum(value).over(so_far) + F.get(F.lit(list(before)), "_block")).drop("_block")
+
+
 def with_new_keys(rows: DataFrame, stored: DataFrame, key: str, *order: str) -> DataFrame:
     """Give ``rows`` the surrogate keys that follow the highest one in ``stored``."""
     return numbered(rows, key, *order, after=highest_key(stored, key))

@@ -1,130 +1,225 @@
 """Quickest routes over a road network of any size.
 
-Relaxing one edge per Spark job would take as many jobs as the longest route has segments. Instead the edges
-are sorted along a space-filling curve and cut into *tiles* of bounded size. A task settles one tile for one
-batch of origins, and Spark exchanges what the tiles found at their *ports*: the nodes that they share, and
-the origins. The number of exchanges follows the tiles that a route crosses. Tiles divide edges rather than
-nodes, so even a junction with a third of all edges is spread out.
+Relaxing one edge per Spark job would take as many jobs as the longest route has segments. Instead the edges are cut
+into *tiles* of bounded size, always at least four, and a task settles a whole tile at once. Routes that wander along a
+border would still cost a job for every crossing, so there are two *tilings*, shifted against each other by half a
+tile. They take turns: what is a border in one lies deep inside a tile of the other.
+
+A tile's *ports* are the nodes that it shares with other tiles of its tiling. All that it needs to know of the rest of
+the network is what other edges bring to these, and the other tiling, which has just settled those edges, tells it.
+Only tiles that got news run again, and only for the batches of origins that the news is about. The search ends when
+no message changes. Tiles divide edges rather than nodes, so even a junction with a third of all edges is spread out.
 """
 
 import math
-from collections.abc import Callable
+from collections import defaultdict
+from collections.abc import Callable, Collection, Iterator, Mapping
+from contextlib import contextmanager
+from functools import partial
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from jamhouse.functions.numeric import clamp
 from jamhouse.operators import tiles
+from jamhouse.operators.conform import union_all
 from jamhouse.operators.ranking import numbered
 from jamhouse.session import written
 
-# As many as one task holds with ease, about 0.5 GB: each border that routes cross costs another exchange.
-EDGES_PER_TILE = 2_000_000
-ORIGINS_PER_TASK = 64
-_MOST_SPARE_COPIES = 32
-_SETTLED_WITHIN = 1e-9
+EDGES_PER_TILE = 250_000
+# Origins with consecutive numbers should lie near each other: a batch is searched again if one of its origins has news.
+ORIGINS_PER_BATCH = tiles.LOTS
 
+Step = Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]
 
-class TiledNetwork:
-    """A directed network and the origins that routes start from.
+
+def quickest_routes(edges: DataFrame, origins: DataFrame, edges_per_tile: int = EDGES_PER_TILE) -> DataFrame:
+    """The least ``cost`` from each ``origin`` to each origin's ``node``, with that route's ``length_m`` and ``hops``.
+
+    Of equally quick routes, the one with fewer hops is taken, then the one with the lower ``edge_id`` at the last
+    position where they differ.
 
     Args:
-        edges: ``edge_id``, its nodes ``u`` and ``v``, a ``cost`` above 0, ``length_m``, and its
-            ``position`` along a space-filling curve. Costs that are whole numbers make ties exact.
-        origins: ``origin``, numbered consecutively, and its ``node``.
+        edges: ``edge_id``, its nodes ``u`` and ``v``, a ``cost`` above 0, ``length_m``, and its position ``x``, ``y``.
+            Costs that are whole numbers make ties exact. Positions only affect speed.
+        origins: ``origin``, a number from 0 up that leaves no large gaps, and its ``node``.
     """
+    with _tiled(edges, origins, edges_per_tile) as network:
+        found = network.read_out(network.spread(tiles.BestRoutes), tiles.arrivals_at_origins, tiles.ROUTE_SCHEMA)
+    best = F.min(F.struct("cost", "hops", "last_edge", "length_m")).alias("best")
+    return found.groupBy("origin", "node").agg(best).select("origin", "node", "best.cost", "best.length_m", "best.hops")
 
-    def __init__(self, edges: DataFrame, origins: DataFrame, edges_per_tile: int = EDGES_PER_TILE):
-        routable = edges.where("u != v").selectExpr("edge_id", "u", "v", "double(cost)", "length_m", "position")
-        ranked = numbered(routable, "rank", "position", "edge_id")
-        tiled = ranked.withColumn("tile", F.expr(f"int((rank - 1) div {edges_per_tile})")).drop("rank", "position")
-        last_tile, origin_count = tiled.agg(F.max("tile"), origins.agg(F.count("*")).scalar()).first()
-        self._tiles = (last_tile or 0) + 1
-        # Each batch gets its own copy of a tile, so there are no more than memory or idle cores call for.
-        cores_per_tile = edges.sparkSession.sparkContext.defaultParallelism // self._tiles
-        to_fill_cores = min(cores_per_tile, origin_count, _MOST_SPARE_COPIES)
-        self._batches = max(math.ceil(origin_count / ORIGINS_PER_TASK), to_fill_cores, 1)
-        self._origins = origins.select("origin", "node")
-        members = tiled.select("tile", F.explode(F.array("u", "v")).alias("node")).distinct()
-        shared = members.groupBy("node").count().where("count > 1").select("node")
-        self._ports = written(members.join(shared.union(origins.select("node")), "node", "left_semi"))
-        # A port travels with its tile's edges as a loop, which no route would use.
-        loops = self._ports.selectExpr("tile", "node AS u", "node AS v", "0L edge_id", "0D cost", "0D length_m")
-        self._edges = tiled.unionByName(loops)
-
-    def quickest_routes(self, described: bool = True) -> DataFrame:
-        """The least ``cost`` from each ``origin`` to each port ``node``.
-
-        If ``described``, ``length_m`` and ``hops`` are those of one route with that cost.
-        """
-        labels = self._origins.selectExpr("*", "0D cost", "true fresh", "0D length_m", "0 hops", "-1 found_in")
-        while True:
-            offers = labels.where("fresh").join(self._ports, "node").where("tile != found_in")
-            if offers.isEmpty():
-                return labels.drop("fresh", "found_in")
-            found = self._per_tile(offers, tiles.extend_routes if described else tiles.extend_costs, tiles.ROUTE_SCHEMA)
-            # On equal cost the known label sorts first, so only real improvements stay fresh.
-            labels = written(
-                labels.withColumn("fresh", F.lit(False))
-                .unionByName(found.withColumn("fresh", F.lit(True)))
-                .groupBy("origin", "node")
-                .agg(F.min(F.struct("cost", "fresh", "length_m", "hops", "found_in")).alias("best"))
-                .select("origin", "node", "best.*")
-            )
-
-    def route_counts(self) -> DataFrame:
-        """Count the quickest routes from the origins to all nodes. Equally quick ones share their pair evenly.
-
-        Returns, for each ``edge_id`` in use, the ``routes`` that cross it and the ``departures`` that start
-        with it. This is the accumulation of Brandes ("A faster algorithm for betweenness centrality", 2001).
-        """
-        costs = self.quickest_routes(described=False) if self._tiles > 1 else self._origins.selectExpr("*", "0D cost")
-        ports = costs.join(self._ports, "node").selectExpr(
-            "tile", "origin", "node", "cost", *(f"0D {name}" for name in tiles.TALLIES)
-        )
-        ports = _exchange(ports)
-        while self._tiles > 1:
-            ports = written(ports)
-            stale = ports.where("stale").select("tile", "origin").distinct()
-            if stale.isEmpty():
-                break
-            outdated, settled = (ports.drop("stale").join(stale, ["tile", "origin"], how) for how in ("semi", "anti"))
-            ports = _exchange(settled.unionByName(self._per_tile(outdated, tiles.tally_ports, tiles.PORT_SCHEMA)))
-        counts = self._per_tile(ports, tiles.tally_edges, "edge_id long, routes double, departures double")
-        # Decimal sums do not depend on the order in which the batches arrive.
-        totals = (F.sum(F.col(name).cast("decimal(28,8)")).alias(name) for name in ("routes", "departures"))
-        return counts.groupBy("edge_id").agg(*totals)
-
-    def _per_tile(
-        self, ports: DataFrame, step: Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame], schema: str
-    ) -> DataFrame:
-        """Run ``step(ports, edges)`` for each tile and batch of origins that ``ports`` has rows for."""
-        ports = ports.withColumn("task", F.expr(f"int(tile * {self._batches} + origin % {self._batches})"))
-        # One row per task, so this list is no longer than the stage is wide.
-        busy = F.broadcast(ports.selectExpr("tile", "task AS edge_task").distinct())
-        edges = self._edges.join(busy, "tile")
-        tasks = self._tiles * self._batches
-        return (
-            ports.repartitionById(tasks, "task")
-            .groupBy("task")
-            .cogroup(edges.drop("tile").repartitionById(tasks, "edge_task").groupBy("edge_task"))
-            .applyInPandas(step, schema)
-        )
+
+def itineraries(edges: DataFrame, origins: DataFrame, edges_per_tile: int = EDGES_PER_TILE) -> DataFrame:
+    """The ``edge_id`` at each ``step``, from 1, of the routes of :func:`quickest_routes`."""
+    with _tiled(edges, origins, edges_per_tile) as network:
+        branches = network.read_out(network.gather(tiles.BestRoutes), tiles.branches, tiles.BRANCH_SCHEMA)
+    # An origin's group holds only the edges of its own routes, so it is no larger than its part of the result.
+    return branches.groupBy("origin").applyInPandas(tiles.trace_back, "origin long, node long, step int, edge_id long")
+
+
+def route_counts(edges: DataFrame, origins: DataFrame, edges_per_tile: int = EDGES_PER_TILE) -> DataFrame:
+    """Count the quickest routes from the origins to all nodes, each as often as its origin's ``weight`` says.
+
+    Returns, for each ``edge_id`` in use, the ``routes`` that cross it and the ``departures`` that start with it.
+    Equally quick routes share their pair evenly. This is the accumulation of Brandes ("A faster algorithm for
+    betweenness centrality", 2001). The work grows with origins times edges, so the origins should be a sample.
+    """
+    method = partial(tiles.AllRoutes, weights=dict(origins.select("origin", "weight").collect()))
+    with _tiled(edges, origins, edges_per_tile) as network:
+        return network.read_out(network.gather(method), partial(tiles.edge_counts, method), tiles.COUNT_SCHEMA)
+
+
+def reach_estimates(edges: DataFrame, edges_per_tile: int = EDGES_PER_TILE) -> DataFrame:
+    """For each ``node``, about how many others it can ``reach``: at least 1, and typically within a fifth.
+
+    Every node draws some lots from an exponential distribution. The least lot among n nodes has the mean 1/n (Cohen,
+    "Size-estimation framework with applications to transitive closure and reachability", 1997), and least lots spread
+    against the direction of the edges as least costs would if edges were free.
+    """
+    backwards = edges.withColumns({"u": F.col("v"), "v": F.col("u"), "cost": F.lit(0)})
+    nowhere = edges.sparkSession.range(0).selectExpr("id AS origin", "id AS node")
+    with _tiled(backwards, nowhere, edges_per_tile) as network:
+        return network.read_out(network.flood(tiles.least_lots), tiles.reaches, "node long, reach long").distinct()
 
 
-def _exchange(ports: DataFrame) -> DataFrame:
-    """Tell each tile what the others contribute at its ports, and mark as ``stale`` what that changes."""
-    same_port = Window.partitionBy("origin", "node")
-    routes = F.sum("routes_own").over(same_port) + (F.col("cost") == 0).cast("double")
-    onward = F.sum("onward_own").over(same_port)
+def with_tiles(edges: DataFrame, edges_per_tile: int = EDGES_PER_TILE) -> DataFrame:
+    """Add ``tile_0`` and ``tile_1``, which are even in the first tiling and odd in the second.
 
-    def moved(total: Column, tally: str) -> Column:
-        return F.abs(total - F.col(f"{tally}_own") - F.col(f"{tally}_other")) > total * _SETTLED_WITHIN
+    Edges are cut into bands of equal numbers by ``x``, and each band by ``y``. The second tiling cuts half-way between.
+    """
+    rows = numbered(edges, "across", "x", "edge_id")
+    count = max(rows.count(), 1)
+    side = max(math.ceil(math.sqrt(count / edges_per_tile)), 2)
+    for tiling in (0, 1):
+        shift, band = tiling / 2, F.col("band")
+        rows = rows.withColumn("band", F.floor((F.col("across") - 1) * side / count + shift))
+        rows = numbered(rows, "along", "band", "y", "edge_id")
+        start, end = (clamp(band + edge - shift, 0, side) for edge in (0, 1))
+        within = ((F.col("along") - 1) * side / count - start) / (end - start)
+        position = band * (side + 1) + F.floor(within * side + shift)
+        rows = rows.withColumn(f"tile_{tiling}", (2 * position + tiling).cast("int"))
+    return rows.drop("across", "along", "band")
+
+
+class _Mail:
+    """The latest messages of every task. Each round's are written once, and stay valid until their sender runs again.
+
+    Only a digest for each pair of neighbouring tasks is held here, to tell which messages have changed.
+    """
 
-    return ports.withColumns(
-        {
-            "routes_other": routes - F.col("routes_own"),
-            "onward_other": onward - F.col("onward_own"),
-            "stale": moved(routes, "routes") | moved(onward, "onward"),
-        }
-    )
+    def __init__(self):
+        self._rounds: list[tuple[DataFrame, set[int]]] = []
+        self._digests: dict[int, Mapping[int, int]] = defaultdict(dict)
+
+    def post(self, senders: set[int], messages: DataFrame) -> set[int]:
+        """Replace all messages of the ``senders``, and return the receivers for whom that changes anything."""
+        stored, latest = written(messages), defaultdict(dict)
+        for sender, receiver, digest in stored.groupBy("sender", "receiver").agg(F.bit_xor(F.xxhash64("*"))).collect():
+            latest[sender][receiver] = digest
+        differences = (latest[sender].items() ^ self._digests[sender].items() for sender in senders)
+        changed = {receiver for difference in differences for receiver, _ in difference}
+        self._digests.update(latest)
+        self._rounds = [(rows, valid - senders) for rows, valid in self._rounds if valid - senders]
+        self._rounds.append((stored, senders))
+        return changed
+
+    def receivers(self) -> set[int]:
+        return {receiver for sent in self._digests.values() for receiver in sent}
+
+    def tables(self) -> list[DataFrame]:
+        return [rows.where(_among("sender", valid)) for rows, valid in self._rounds]
+
+
+class _Network:
+    """Both tilings, held by the executors with a partition for each tile. A *task* is one tile with one batch."""
+
+    def __init__(self, edges: DataFrame, origins: DataFrame, edges_per_tile: int):
+        routable = edges.where("u != v").selectExpr("edge_id", "u", "v", "double(cost)", "length_m", "x", "y")
+        both = "stack(2, tile_0, tile_1, tile_1, tile_0) AS (tile, other_tile)"
+        placed = with_tiles(routable, edges_per_tile).selectExpr("edge_id", "u", "v", "cost", "length_m", both)
+        members = written(placed.select("tile", F.explode(F.array("u", "v")).alias("node")).distinct())
+        self._origins = written(origins.select("origin", "node"))
+        self._ports = written(_ports(members, self._origins))
+        last_tile, last_origin = members.agg(F.max("tile"), self._origins.agg(F.max("origin")).scalar()).first()
+        self._tiles, self._batches = (last_tile or 0) + 1, (last_origin or 0) // ORIGINS_PER_BATCH + 1
+
+        # A node that matters outside a tile travels with its edges as a loop, which no route would use.
+        loops = self._ports.selectExpr("tile", "node AS u", "node AS v", "is_heard", "is_origin")
+        marked = placed.unionByName(loops, allowMissingColumns=True).fillna(0).fillna(False)
+        self.edges = marked.repartitionById(self._tiles, "tile").sortWithinPartitions("tile").persist()
+
+    def spread(self, method: tiles.Method) -> list[_Mail]:
+        """Carry routes from the origins to all ports."""
+        starts = self._origins.join(self._ports, "node").selectExpr(
+            "-1L AS sender", f"{self._task('tile')} AS receiver", "origin", "node", "0D AS cost", "1D AS routes"
+        )
+        mail = _Mail()
+        self._settle(partial(tiles.arrivals, method), [mail], mail.post({-1}, starts))
+        return [mail]
+
+    def flood(self, step: Step) -> list[_Mail]:
+        """Settle a step that starts in all tiles at once, each of which is woken by an empty message."""
+        calls = self.edges.selectExpr("-1L AS sender", "bigint(tile) AS receiver").distinct()
+        mail = _Mail()
+        self._settle(step, [mail], mail.post({-1}, calls))
+        return [mail]
+
+    def gather(self, method: tiles.Method) -> list[_Mail]:
+        """After :meth:`spread`, carry the weight of the routes' destinations back to the origins."""
+        (outward,), inward = self.spread(method), _Mail()
+        self._settle(partial(tiles.returns, method), [outward, inward], outward.receivers())
+        return [outward, inward]
+
+    def read_out(self, mails: list[_Mail], step: Step, schema: str) -> DataFrame:
+        """Apply a last step to the first tiling, which covers every edge once."""
+        return written(self._run(step, schema, mails, self._of_tiling(mails[0].receivers(), 0)))
+
+    def _settle(self, step: Step, mails: list[_Mail], due: set[int]) -> None:
+        tiling = 0
+        while due:
+            if tasks := self._of_tiling(due, tiling):
+                listeners = self._ports.where(f"tile % 2 != {tiling}").selectExpr("node", "tile AS listener")
+                found = self._run(step, tiles.MESSAGE_SCHEMA, mails, tasks).join(listeners, "node")
+                addresses = {"sender": F.expr(self._task("tile")), "receiver": F.expr(self._task("listener"))}
+                sent = found.where("listener != other_tile").withColumns(addresses).drop("tile", "listener")
+                due = due - tasks | mails[-1].post(tasks, sent)
+            tiling = 1 - tiling
+
+    def _run(self, step: Step, schema: str, mails: list[_Mail], tasks: set[int]) -> DataFrame:
+        tables = [table for mail in mails for table in mail.tables()]
+        inbox = union_all(*tables, fill=True).where(_among("receiver", tasks))
+        inbox = inbox.withColumn("to_tile", F.expr(f"int(receiver div {self._batches})")).drop("receiver")
+        inbox = inbox.fillna(0).repartitionById(self._tiles, "to_tile")
+        busy = self.edges.where(_among("tile", {task // self._batches for task in tasks}))
+        both = inbox.groupBy("to_tile").cogroup(busy.groupBy("tile"))
+        return both.applyInPandas(lambda messages, edges: step(messages, edges), schema)
+
+    def _task(self, tile: str) -> str:
+        return f"bigint({tile}) * {self._batches} + origin div {ORIGINS_PER_BATCH}"
+
+    def _of_tiling(self, tasks: set[int], tiling: int) -> set[int]:
+        return {task for task in tasks if task // self._batches % 2 == tiling}
+
+
+@contextmanager
+def _tiled(edges: DataFrame, origins: DataFrame, edges_per_tile: int) -> Iterator[_Network]:
+    network = _Network(edges, origins, edges_per_tile)
+    try:
+        yield network
+    finally:
+        network.edges.unpersist()
+
+
+def _ports(members: DataFrame, origins: DataFrame) -> DataFrame:
+    """Each ``tile`` and ``node`` that is an origin or a port of either tiling. The other tiling's ports are heard."""
+    shared = (F.count_if(F.col("tile") % 2 == tiling) > 1 for tiling in (0, 1))
+    nodes = members.unionByName(origins, allowMissingColumns=True).groupBy("node")
+    marked = nodes.agg(F.array(*shared).alias("shared"), (F.count("origin") > 0).alias("is_origin"))
+    ports = members.join(marked.where("shared[0] OR shared[1] OR is_origin"), "node")
+    return ports.selectExpr("tile", "node", "shared[1 - tile % 2] AS is_heard", "is_origin")
+
+
+def _among(column: str, numbers: Collection[int]) -> str:
+    return f"{column} IN ({', '.join(map(str, numbers)) or 'NULL'})"

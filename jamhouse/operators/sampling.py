@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jamhouse.operators.ranking import numbered
+from jamhouse.operators.ranking import with_running_total
 
 
 def repeatable_sample(rows: DataFrame, key: str, size: int) -> DataFrame:
@@ -18,9 +18,15 @@ def repeatable_sample(rows: DataFrame, key: str, size: int) -> DataFrame:
     return candidates.orderBy(lot, key).limit(size)
 
 
-def systematic_sample(rows: DataFrame, size: int, name: str, *order: Column | str) -> DataFrame:
-    """``size`` rows at even steps through ``order``, or all if there are fewer, numbered from 1 in ``name``."""
-    ranked = numbered(rows, name, *order)
-    total = max(ranked.count(), size)
-    step, previous_step = (F.expr(f"({rank} * {size} + {total // 2}) div {total}") for rank in (name, f"({name} - 1)"))
-    return ranked.where(step > previous_step).withColumn(name, step)
+def systematic_sample(rows: DataFrame, size: int, importance: str, *order: Column | str) -> DataFrame:
+    """The rows under ``size`` marks at even steps through ``order``, where a row is as wide as its ``importance``.
+
+    That is a whole number above 0. Each row drawn gets the number of its last ``mark``, from 1, and a ``weight``:
+    the number of rows like it that it stands for.
+    """
+    laid_out = with_running_total(rows, "_end", importance, *order)
+    total = laid_out.agg(F.sum(importance)).first()[0] or 1
+    ends = "_end", f"(_end - {importance})"
+    mark, previous_mark = (F.expr(f"({end} * {size}BD + {total // 2}) div {total}") for end in ends)
+    weight = F.greatest(total / size / F.col(importance), F.lit(1.0))
+    return laid_out.where(mark > previous_mark).withColumns({"mark": mark, "weight": weight}).drop("_end")

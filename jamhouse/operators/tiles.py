@@ -1,151 +1,273 @@
-"""What one task of :mod:`jamhouse.operators.routing` does with one tile and one batch of origins.
+"""What a task of :mod:`jamhouse.operators.routing` does with one tile and the messages for it.
 
 Each origin gets its own copy of the tile's nodes, laid end to end, so that NumPy advances several at once.
-A *cell* is one node in one copy.
+A *cell* is one node in one copy, and a *step* is one edge in one copy.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Mapping
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 
-# At a port: the quickest routes that arrive there, and the weight of the destinations that lie onward, each
-# split into what this tile's own edges contribute and what the other tiles do.
-TALLIES = ("routes_own", "routes_other", "onward_own", "onward_other")
-PORT_SCHEMA = "tile int, origin long, node long, cost double, " + ", ".join(f"{name} double" for name in TALLIES)
-ROUTE_SCHEMA = "origin long, node long, cost double, length_m double, hops int, found_in int"
-CELLS_AT_ONCE = 500_000
+# Going out, a message says what the edges of one ``other_tile`` bring to a node. Coming back, it has no finite cost and
+# gives the weight of the destinations that lie ``onward`` along such edges.
+MESSAGE_SCHEMA = """
+    tile int, origin long, node long, other_tile int,
+    cost double, routes double, hops int, last_edge long, length_m double, onward double
+"""
+ROUTE_SCHEMA = "origin long, node long, cost double, hops int, last_edge long, length_m double"
+BRANCH_SCHEMA = "origin long, edge_id long, u long, v long, is_destination boolean"
+COUNT_SCHEMA = "edge_id long, routes double, departures double"
+CELLS_AT_ONCE = 250_000
+# The lots that each node draws when reach is estimated. They travel as one batch of origins does.
+LOTS = 32
+
+_BLANK = {"other_tile": 0, "cost": np.inf, "routes": 0.0, "hops": 0, "last_edge": 0, "length_m": 0.0, "onward": 0.0}
+
+
+class _Steps(NamedTuple):
+    start: np.ndarray
+    end: np.ndarray
+    edge: np.ndarray
+
+    def only(self, chosen: np.ndarray) -> "_Steps":
+        return _Steps(*(part[chosen] for part in self))
 
 
 class _Tile:
     """A tile's edges by start node, with the nodes numbered from 0."""
 
-    def __init__(self, edges: pd.DataFrame):
-        self.nodes, ends = np.unique(edges[["u", "v"]], return_inverse=True)
-        edges = edges.assign(u=ends.reshape(-1, 2)[:, 0], v=ends.reshape(-1, 2)[:, 1])
-        self.is_port = np.bincount(edges.u[edges.u == edges.v], minlength=len(self.nodes)) > 0
-        self.edges = edges[edges.u != edges.v].sort_values(["u", "edge_id"])
-        self.tail, self.head, self.price = (self.edges[name].to_numpy() for name in ("u", "v", "cost"))
+    def __init__(self, rows: pd.DataFrame):
+        self.number = rows.tile.iloc[0]
+        self.nodes, ends = np.unique(rows[["u", "v"]], return_inverse=True)
+        rows = rows.assign(u=ends.reshape(-1, 2)[:, 0], v=ends.reshape(-1, 2)[:, 1])
+        marks = (np.bincount(rows.u, rows[mark], len(self.nodes)) > 0 for mark in ("is_heard", "is_origin"))
+        self.is_heard, self.is_origin = marks
+        edges = rows[rows.u != rows.v].sort_values(["u", "edge_id"])
+        self.ids, self.tail, self.head, self.price, self.length, self.other_tile = (
+            edges[name].to_numpy() for name in ("edge_id", "u", "v", "cost", "length_m", "other_tile")
+        )
         self.first_edge = _firsts(self.tail, len(self.nodes))
 
-    def searches(self, ports: pd.DataFrame) -> Iterator["_Search"]:
-        """Search from as many origins at a time as fit in ``CELLS_AT_ONCE``."""
-        _, copy = np.unique(ports.origin, return_inverse=True)
-        for _, chunk in ports.groupby(copy // max(CELLS_AT_ONCE // len(self.nodes), 1)):
-            yield _Search(self, chunk)
+    def relax(self, cost: np.ndarray) -> None:
+        """Lower the cost of each cell to the least that any cell offers it."""
+        improved, stride = np.flatnonzero(cost < np.inf), self.head - self.tail
+        while improved.size:
+            which, edge = _outgoing(self.first_edge, improved % len(self.nodes))
+            end, offer = improved[which] + stride[edge], cost[improved][which] + self.price[edge]
+            better = offer < cost[end]
+            np.minimum.at(cost, end[better], offer[better])
+            improved = pd.unique(end[better])
 
 
 class _Search:
-    """The least cost of every cell, given the costs at some ports."""
+    """The least ``cost`` of every cell, and the steps of all quickest routes in ``layers`` that lead to later ones."""
 
-    def __init__(self, tile: _Tile, ports: pd.DataFrame):
-        self.tile, self.ports, self.width = tile, ports, len(tile.nodes)
-        self.origins, copy = np.unique(ports.origin, return_inverse=True)
-        self.given = copy * self.width + np.searchsorted(tile.nodes, ports.node)
+    def __init__(self, tile: _Tile, mail: pd.DataFrame):
+        self.tile, self.width = tile, len(tile.nodes)
+        self.origins, copy = np.unique(mail.origin, return_inverse=True)
+        self.mail = mail.assign(cell=copy * self.width + np.searchsorted(tile.nodes, mail.node))
         self.cost = np.full(len(self.origins) * self.width, np.inf)
-        self.cost[self.given] = ports.cost
-        improved, stride = self.given, tile.head - tile.tail
-        while improved.size:
-            which, edge = _outgoing(tile.first_edge, improved % self.width)
-            end, offer = improved[which] + stride[edge], self.cost[improved][which] + tile.price[edge]
-            better = offer < self.cost[end]
-            np.minimum.at(self.cost, end[better], offer[better])
-            improved = pd.unique(end[better])
+        np.minimum.at(self.cost, self.mail.cell.to_numpy(), self.mail.cost.to_numpy())
+        tile.relax(self.cost)
+        self.offers = self.mail[np.isfinite(self.mail.cost) & (self.mail.cost == self.cost[self.mail.cell])]
+        self.layers = self._quickest_steps()
 
-    def quickest_steps(self) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """The (start cell, end cell, edge) of all quickest routes, in layers that only lead to later layers."""
+    def _quickest_steps(self) -> list[_Steps]:
         tile, copies = self.tile, np.where(np.isfinite(self.cost), self.cost, np.nan).reshape(-1, self.width)
         copy, edge = np.nonzero([cost[tile.tail] + tile.price == cost[tile.head] for cost in copies])
-        start, end = copy * self.width + tile.tail[edge], copy * self.width + tile.head[edge]
-        first_step, waiting = _firsts(start, self.cost.size), np.bincount(end, minlength=self.cost.size)
+        steps = _Steps(copy * self.width + tile.tail[edge], copy * self.width + tile.head[edge], edge)
+        first_step, waiting = _firsts(steps.start, self.cost.size), np.bincount(steps.end, minlength=self.cost.size)
         ready, layers = np.flatnonzero(waiting == 0), []
         while ready.size:
-            _, step = _outgoing(first_step, ready)
-            reached = end[step]
-            layers.append((start[step], reached, edge[step]))
+            layers.append(steps.only(_outgoing(first_step, ready)[1]))
+            reached = layers[-1].end
             np.subtract.at(waiting, reached, 1)
             ready = pd.unique(reached[waiting[reached] == 0])
         return layers
 
-    def per_cell(self, column: str) -> np.ndarray:
-        """A column of the given ports at their cells, 0 elsewhere."""
-        return np.bincount(self.given, self.ports[column], self.cost.size)
+    def steps(self) -> _Steps:
+        return _Steps(*map(np.concatenate, zip(*self.layers)))
+
+    def weights(self, ending: np.ndarray) -> np.ndarray:
+        """Of each cell, with that of all cells onward from it."""
+        weight = ending + np.bincount(self.mail.cell, self.mail.onward, self.cost.size)
+        for start, end, _ in reversed(self.layers):
+            np.add.at(weight, start, weight[end])
+        return weight
 
-    def reached_ports(self, **per_cell: np.ndarray) -> pd.DataFrame:
-        """Each origin and port with a route, with its cost and other values."""
-        cells = np.flatnonzero(np.tile(self.tile.is_port, len(self.origins)) & np.isfinite(self.cost))
+    def described(self, cells: np.ndarray, **columns: np.ndarray) -> pd.DataFrame:
         copy, node = np.divmod(cells, self.width)
-        found = pd.DataFrame({"origin": self.origins[copy], "node": self.tile.nodes[node], "cost": self.cost[cells]})
-        values = {name: column[cells] for name, column in per_cell.items()}
-        return found.assign(found_in=self.ports.tile.iloc[0], **values)
+        return pd.DataFrame({"origin": self.origins[copy], "node": self.tile.nodes[node], **columns})
 
 
-class _Tally:
-    """Per cell, what the tile's own edges contribute, given what the other tiles do at its ports."""
+class AllRoutes(_Search):
+    """Counts the quickest ``routes`` to every cell. Each cell is a destination, shared among the routes to it."""
 
-    def __init__(self, search: _Search):
-        self.layers = search.quickest_steps()
-        self.routes_own, self.onward_own = np.zeros((2, search.cost.size))
-        arriving = search.per_cell("routes_other")
+    def __init__(self, tile: _Tile, mail: pd.DataFrame, weights: Mapping[int, float]):
+        super().__init__(tile, mail)
+        self.routes = np.bincount(self.offers.cell, self.offers.routes, self.cost.size).astype(float)
         for start, end, _ in self.layers:
-            np.add.at(self.routes_own, end, self.routes_own[start] + arriving[start])
-        self.routes = self.routes_own + arriving
+            np.add.at(self.routes, end, self.routes[start])
         if not np.isfinite(self.routes).all():
             raise OverflowError("A node has too many equally quick routes to count.")
-        # A destination weighs 1, divided among the routes that reach it.
-        ending = np.divide(1, self.routes, out=np.zeros_like(self.routes), where=self.routes > 0)
-        ending += search.per_cell("onward_other")
-        for start, end, _ in reversed(self.layers):
-            np.add.at(self.onward_own, start, self.onward_own[end] + ending[end])
-        self.weight = self.onward_own + ending
+        worth = np.repeat([weights[origin] for origin in self.origins], self.width)
+        self.ending = np.divide(worth, self.routes, out=np.zeros(self.cost.size), where=self.routes > 0)
 
+    def carried(self, steps: _Steps) -> dict[str, np.ndarray]:
+        return {"routes": self.routes[steps.start]}
 
-def _firsts(owners: np.ndarray, count: int) -> np.ndarray:
-    """Where each of ``count`` owners starts in the sorted ``owners``, and where the last ends."""
-    return np.concatenate([[0], np.cumsum(np.bincount(owners, minlength=count))])
 
+class BestRoutes(_Search):
+    """Keeps one route to every cell: of least cost, then ``hops``, then ``last_edge``. Origins are the destinations."""
 
-def _outgoing(first: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """All positions from ``first[owner]`` up to ``first[owner + 1]``, each with its index in ``owners``."""
-    sizes = first[owners + 1] - first[owners]
-    which = np.repeat(np.arange(len(owners)), sizes)
-    return which, np.arange(len(which)) + (first[owners + 1] - np.cumsum(sizes))[which]
+    def __init__(self, tile: _Tile, mail: pd.DataFrame):
+        super().__init__(tile, mail)
+        self.hops, self.last_edge = np.full((2, self.cost.size), np.iinfo(np.int64).max)
+        self.length = np.zeros(self.cost.size)
+        self.ending = np.tile(tile.is_origin, len(self.origins)).astype(float)
+
+        np.minimum.at(self.hops, self.offers.cell.to_numpy(), self.offers.hops.to_numpy())
+        for start, end, _ in self.layers:
+            np.minimum.at(self.hops, end, self.hops[start] + 1)
+        offers = self.offers[self.offers.hops == self.hops[self.offers.cell]]
+        offers = offers.sort_values("last_edge").drop_duplicates("cell")
+        self.last_edge[offers.cell], self.length[offers.cell] = offers.last_edge, offers.length_m
+
+        shortest = [layer.only(self.hops[layer.start] + 1 == self.hops[layer.end]) for layer in self.layers]
+        for _, end, edge in shortest:
+            np.minimum.at(self.last_edge, end, tile.ids[edge])
+        self.layers = [layer.only(tile.ids[layer.edge] == self.last_edge[layer.end]) for layer in shortest]
+        for start, end, edge in self.layers:
+            self.length[end] = self.length[start] + tile.length[edge]
 
+    def carried(self, steps: _Steps) -> dict[str, np.ndarray]:
+        return self.labels(steps.end)
 
-def extend_costs(ports: pd.DataFrame, edges: pd.DataFrame) -> pd.DataFrame:
-    """Carry costs from some ports of a tile to all its ports that they reach."""
-    return pd.concat(search.reached_ports() for search in _Tile(edges).searches(ports)).assign(length_m=0.0, hops=0)
+    def labels(self, cells: np.ndarray) -> dict[str, np.ndarray]:
+        return {"hops": self.hops[cells], "last_edge": self.last_edge[cells], "length_m": self.length[cells]}
 
 
-def extend_routes(ports: pd.DataFrame, edges: pd.DataFrame) -> pd.DataFrame:
-    """The same, with the length and the hops of one quickest route."""
+Method = Callable[[_Tile, pd.DataFrame], AllRoutes | BestRoutes]
+
+
+def _searches(method: Method, mail: pd.DataFrame, tile: _Tile) -> Iterator[AllRoutes | BestRoutes]:
+    """As many origins at a time as fit in ``CELLS_AT_ONCE``. A fixed order of the messages makes sums repeatable."""
+    mail = mail.assign(**{name: blank for name, blank in _BLANK.items() if name not in mail})
+    mail = mail.sort_values(["sender", "other_tile"])
+    _, copy = np.unique(mail.origin, return_inverse=True)
+    for _, chunk in mail.groupby(copy // max(CELLS_AT_ONCE // len(tile.nodes), 1)):
+        yield method(tile, chunk)
+
+
+def _messages(found: list[pd.DataFrame], tile: _Tile) -> pd.DataFrame:
+    """One for each origin, node and other tile, however many edges meet there."""
+    if not found:
+        return pd.DataFrame()
+    merged = pd.concat(found).groupby(["origin", "node", "other_tile", "cost"], as_index=False, sort=False).sum()
+    return merged.assign(tile=tile.number, **{name: blank for name, blank in _BLANK.items() if name not in merged})
+
+
+def arrivals(method: Method, mail: pd.DataFrame, edges: pd.DataFrame) -> pd.DataFrame:
+    """What the tile's edges bring to the other tiling's ports."""
     tile, found = _Tile(edges), []
-    length = tile.edges.length_m.to_numpy()
-    for search in tile.searches(ports):
-        metres, hops = search.per_cell("length_m"), search.per_cell("hops").astype("int32")
-        for start, end, edge in search.quickest_steps():
-            metres[end], hops[end] = metres[start] + length[edge], hops[start] + 1
-        found.append(search.reached_ports(length_m=metres, hops=hops))
-    return pd.concat(found)
+    for search in _searches(method, mail, tile):
+        steps = search.steps()
+        steps = steps.only(tile.is_heard[tile.head[steps.edge]])
+        brought = {"other_tile": tile.other_tile[steps.edge], "cost": search.cost[steps.end], **search.carried(steps)}
+        found.append(search.described(steps.end, **brought))
+    return _messages(found, tile)
 
 
-def tally_ports(ports: pd.DataFrame, edges: pd.DataFrame) -> pd.DataFrame:
-    """Recompute what the tile contributes at its ports."""
+def returns(method: Method, mail: pd.DataFrame, edges: pd.DataFrame) -> pd.DataFrame:
+    """What lies onward from the other tiling's ports along the tile's edges."""
+    tile, found = _Tile(edges), []
+    for search in _searches(method, mail, tile):
+        steps, weight = search.steps(), search.weights(search.ending)
+        steps = steps.only(tile.is_heard[tile.tail[steps.edge]] & (weight[steps.end] > 0))
+        onward = {"other_tile": tile.other_tile[steps.edge], "cost": np.inf, "onward": weight[steps.end]}
+        found.append(search.described(steps.start, **onward))
+    return _messages(found, tile)
+
+
+def arrivals_at_origins(mail: pd.DataFrame, edges: pd.DataFrame) -> pd.DataFrame:
+    """The best route from each origin to those that lie in a settled tile."""
     found = []
-    for search in _Tile(edges).searches(ports.drop(columns="task")):
-        tally, cells = _Tally(search), search.given
-        found.append(search.ports.assign(routes_own=tally.routes_own[cells], onward_own=tally.onward_own[cells]))
+    for search in _searches(BestRoutes, mail, _Tile(edges)):
+        cells = np.flatnonzero((search.ending > 0) & np.isfinite(search.cost))
+        found.append(search.described(cells, cost=search.cost[cells], **search.labels(cells)))
+    return pd.concat(found)
+
+
+def branches(mail: pd.DataFrame, edges: pd.DataFrame) -> pd.DataFrame:
+    """The edges of a settled tile that lie on the best route from an origin to another."""
+    tile, found = _Tile(edges), []
+    for search in _searches(BestRoutes, mail, tile):
+        steps = search.steps()
+        _, end, edge = steps.only(search.weights(search.ending)[steps.end] > 0)
+        branch = {"edge_id": tile.ids[edge], "u": tile.nodes[tile.tail[edge]], "is_destination": search.ending[end] > 0}
+        found.append(search.described(end, **branch).rename(columns={"node": "v"}))
     return pd.concat(found)
 
 
-def tally_edges(ports: pd.DataFrame, edges: pd.DataFrame) -> pd.DataFrame:
-    """Count the routes on each edge of a tile whose ports have settled."""
+def trace_back(tree: pd.DataFrame) -> pd.DataFrame:
+    """Follow the :func:`branches` of one origin back from each destination."""
+    reached_by, rows = dict(zip(tree.v, zip(tree.edge_id, tree.u))), []
+    for destination in tree.v[tree.is_destination]:
+        route, node = [], destination
+        while node in reached_by:
+            edge_id, node = reached_by[node]
+            route.append(edge_id)
+        rows += [(destination, step, edge_id) for step, edge_id in enumerate(reversed(route), 1)]
+    return pd.DataFrame(rows, columns=["node", "step", "edge_id"]).assign(origin=tree.origin.iloc[0])
+
+
+def edge_counts(method: Method, mail: pd.DataFrame, edges: pd.DataFrame) -> pd.DataFrame:
+    """Count the routes on each edge of a settled tile."""
     tile = _Tile(edges)
-    routes, departures = np.zeros((2, len(tile.edges)))
-    for search in tile.searches(ports):
-        tally = _Tally(search)
-        start, end, edge = map(np.concatenate, zip(*tally.layers))
-        crossing = tally.routes[start] * tally.weight[end]
-        np.add.at(routes, edge, crossing)
-        np.add.at(departures, edge, crossing * (search.cost[start] == 0))
-    return pd.DataFrame({"edge_id": tile.edges.edge_id, "routes": routes, "departures": departures})[routes > 0]
+    routes, departures = np.zeros((2, len(tile.ids)))
+    for search in _searches(method, mail, tile):
+        start, end, edge = search.steps()
+        crossing = search.routes[start] * search.weights(search.ending)[end]
+        routes += np.bincount(edge, crossing, len(routes))
+        departures += np.bincount(edge, crossing * (search.cost[start] == 0), len(routes))
+    return pd.DataFrame({"edge_id": tile.ids, "routes": routes, "departures": departures})[routes > 0]
+
+
+def _least_lots(mail: pd.DataFrame, tile: _Tile) -> np.ndarray:
+    """For each lot and node, the least that the node draws or is offered."""
+    seeds = pd.util.hash_array(tile.nodes) + np.arange(LOTS, dtype=np.uint64)[:, None]
+    lots = -np.log((pd.util.hash_array(seeds.ravel()) + 0.5) / 2.0**64)
+    if len(offers := mail[mail.sender >= 0]):
+        cells = offers.origin.to_numpy() * len(tile.nodes) + np.searchsorted(tile.nodes, offers.node)
+        np.minimum.at(lots, cells, offers.cost.to_numpy())
+    tile.relax(lots)
+    return lots.reshape(LOTS, -1)
+
+
+def least_lots(mail: pd.DataFrame, edges: pd.DataFrame) -> pd.DataFrame:
+    """The least lots at the other tiling's ports, for every tile that has them."""
+    tile = _Tile(edges)
+    lot, node = np.nonzero(np.tile(tile.is_heard, (LOTS, 1)))
+    found = {"origin": lot, "node": tile.nodes[node], "other_tile": -1, "cost": _least_lots(mail, tile)[lot, node]}
+    return _messages([pd.DataFrame(found)], tile)
+
+
+def reaches(mail: pd.DataFrame, edges: pd.DataFrame) -> pd.DataFrame:
+    """The number of other nodes that the least lots of a settled tile suggest."""
+    tile = _Tile(edges)
+    others = (LOTS - 1) / _least_lots(mail, tile).sum(axis=0) - 1
+    return pd.DataFrame({"node": tile.nodes, "reach": others.round().clip(min=1).astype(np.int64)})
+
+
+def _firsts(owners: np.ndarray, count: int) -> np.ndarray:
+    """Where each of ``count`` owners starts in the sorted ``owners``, and where the last ends."""
+    return np.concatenate([[0], np.cumsum(np.bincount(owners, minlength=count))])
+
+
+def _outgoing(first: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All positions from ``first[owner]`` up to ``first[owner + 1]``, each with its index in ``owners``."""
+    sizes = first[owners + 1] - first[owners]
+    which = np.repeat(np.arange(len(owners)), sizes)
+    return which, np.arange(len(which)) + (first[owners + 1] - np.cumsum(sizes))[which]

@@ -28,8 +28,13 @@ _TOTALS = {
 
 
 def fact_totals(facts: DataFrame, *keys: Column | str) -> DataFrame:
-    """Total the facts by ``keys``."""
-    return facts.groupBy(*keys).agg(*(F.expr(f"{taken} AS {name}") for name, (taken, _) in _TOTALS.items()))
+    """Total the facts by ``keys``. Finer totals that have kept the keys' columns can stand in for the facts."""
+    return combined(facts.groupBy(*keys)) if "facts" in facts.columns else totalled(facts.groupBy(*keys))
+
+
+def totalled(groups: GroupedData) -> DataFrame:
+    """Total groups of facts."""
+    return groups.agg(*(F.expr(f"{taken} AS {name}") for name, (taken, _) in _TOTALS.items()))
 
 
 def combined(groups: GroupedData, *others: Column) -> DataFrame:

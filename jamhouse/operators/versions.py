@@ -51,3 +51,34 @@ def merge_versions(
         }
     )
     return kept.select(stored.columns).unionByName(conform(opened, stored.schema))
+
+
+def valid_on(days: DataFrame, versions: DataFrame, natural_key: str, *columns: str) -> DataFrame:
+    """For each distinct ``natural_key`` and ``day`` with valid versions, their number and the greatest by ``columns``.
+
+    Days never meet periods of validity in pairs. A period is cut into aligned spans of 1, 2, 4, ... days, at most two
+    of each length, and versions are totalled per span. A day then looks up the one span of each length that it lies in.
+    """
+    first, last = (end or 0 for end in days.agg(F.min(F.unix_date("day")), F.max(F.unix_date("day"))).first())
+    extent = last + 1 - first
+    lengths = F.explode(F.lit([2**level for level in range(extent.bit_length())])).alias("length")
+    start = F.greatest(F.unix_date("date_debut_validite") - first, F.lit(0))
+    end = F.least(F.unix_date("date_fin_validite") - first, F.lit(extent))
+
+    # Of the spans of one length inside a period, only an odd one at either end is not part of a longer one.
+    low, high = F.ceil(start / F.col("length")), F.floor(end / F.col("length"))
+    loose = F.array_compact(F.array(F.when(low % 2 == 1, low), F.when(high % 2 == 1, high - 1)))
+    spans = (
+        versions.select("*", lengths)
+        .where(low < high)
+        .withColumn("span", F.explode(loose))
+        .groupBy(natural_key, "length", "span")
+        .agg(F.count("*").alias("versions"), F.max(F.struct(*columns)).alias("greatest"))
+    )
+    probes = days.select("*", lengths).withColumn("span", F.floor((F.unix_date("day") - first) / F.col("length")))
+    return (
+        lookup(probes, spans, [natural_key, "length", "span"], by="day", measure=True)
+        .groupBy(natural_key, "day")
+        .agg(F.sum("versions").alias("versions"), F.max("greatest").alias("greatest"))
+        .select(natural_key, "day", "versions", "greatest.*")
+    )

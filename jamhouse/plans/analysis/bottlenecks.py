@@ -53,23 +53,35 @@ def lost_hours(facts: DataFrame, places: DataFrame, events: DataFrame) -> DataFr
 
 
 def fundamental_diagrams(facts: DataFrame, min_facts: int = 30) -> DataFrame:
-    """A straight line of speed against density for each place that slows down as it fills (Greenshields, 1935).
+    """For every measured place, a straight line of speed against density (Greenshields, 1935), or why there is none.
 
-    The line gives the speed on an empty road, the density at which traffic stops, and the greatest flow between.
+    The line gives the speed on an empty road, the density at which traffic stops, and the greatest flow, which lies
+    half-way. ``statut`` is 'ajustee', or 'extrapolee' if no fact reaches even half the density of that flow. The
+    figures are null for a place with too few usable slots, or that does not slow down as it fills.
     """
-    pair = "double(vitesse_moyenne_kmh), double(densite_vehicules_km)"
-    lines = (
-        facts.where("vitesse_moyenne_kmh >= 0 AND densite_vehicules_km >= 0")
-        .groupBy("id_lieu")
-        .agg(*(F.expr(f"regr_{term}({pair}) AS {term}") for term in ("count", "intercept", "slope", "r2")))
-    )
-    return lines.where(f"count >= {min_facts} AND slope < 0").selectExpr(
+    pair = "double(vitesse_moyenne_kmh), density"
+    usable = F.expr("if(vitesse_moyenne_kmh >= 0 AND densite_vehicules_km >= 0, double(densite_vehicules_km), NULL)")
+    terms = (F.expr(f"regr_{term}({pair}) AS {term}") for term in ("count", "intercept", "slope", "r2"))
+    by_place = slot_series(facts).withColumn("density", usable).groupBy("id_lieu")
+    lines = by_place.agg(*terms, F.max("density").alias("densest"))
+
+    enough, falls = F.col("count") >= min_facts, F.zeroifnull("slope") < 0
+    free_speed = F.when(enough & falls, F.col("intercept"))
+    jam_density = F.try_divide(-free_speed, "slope")
+    doubts = [
+        (~enough, "trop_peu_de_mesures"),
+        (~falls, "sans_ralentissement"),
+        (jam_density > 4 * F.col("densest"), "extrapolee"),
+    ]
+    return lines.select(
         "id_lieu",
-        "count AS nb_mesures",
-        "intercept AS vitesse_a_vide_kmh",
-        "-intercept / slope AS densite_de_blocage",
-        "-intercept * intercept / slope / 4 AS debit_max_h",
-        "r2",
+        F.col("count").alias("nb_mesures"),
+        F.col("densest").alias("densite_max_mesuree"),
+        free_speed.alias("vitesse_a_vide_kmh"),
+        jam_density.alias("densite_de_blocage"),
+        (free_speed * jam_density / 4).alias("debit_max_h"),
+        F.when(enough & falls, F.col("r2")).alias("r2"),
+        first_match(doubts, "ajustee").alias("statut"),
     )
 
 
@@ -99,7 +111,7 @@ def delay_by_cause(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def speed_density_curves(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each place's free speed, jam density and capacity as its own measurements show them."""
+    """Each measured place's free speed, jam density and capacity as its own facts show them, where they do."""
     return fundamental_diagrams(Inputs(spark, data_dir).facts)
 
 

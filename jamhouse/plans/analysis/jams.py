@@ -8,9 +8,9 @@ from jamhouse.functions.roads import segment_nodes
 from jamhouse.functions.traffic import QUEUED_ABOVE, SATURATED_FROM
 from jamhouse.operators.components import connected_components
 from jamhouse.operators.conform import as_doubles
-from jamhouse.operators.joins import lookup
+from jamhouse.operators.joins import lookup, paired
 from jamhouse.operators.series import BLOCK_SLOTS, merge_spans, slot_series, with_neighbourhood
-from jamhouse.session import checkpoint
+from jamhouse.session import checkpoint, written
 from jamhouse.sources.inputs import Inputs
 
 
@@ -74,11 +74,11 @@ def area_jams(facts: DataFrame, places: DataFrame) -> DataFrame:
     return clusters.drop("component")
 
 
-def spillbacks(facts: DataFrame, places: DataFrame) -> DataFrame:
-    """For each place that feeds another, how often a queue ahead reached it five minutes later.
+def spillback_occasions(facts: DataFrame, places: DataFrame) -> DataFrame:
+    """Each slot in which a flowing place ``id_amont`` feeds a queued one ``id_aval``, and if it is ``queued_next``.
 
-    Queued facts meet the flowing ones that end at their start node in the same slot, so a busy junction is
-    spread over time and only pairs that have an occasion are formed.
+    Only pairs that have an occasion are formed. A flowing place first meets the distinct directions that are queued at
+    its end node, where U-turns drop out, and then the places of each direction. Both joins split busy keys.
     """
 
     def next_slot(series: WindowSpec) -> dict:
@@ -90,9 +90,15 @@ def spillbacks(facts: DataFrame, places: DataFrame) -> DataFrame:
     placed = checkpoint(lookup(telling, place_nodes(places), "id_lieu", by="slot"))
     ahead = placed.where("queued").selectExpr("id_lieu AS id_aval", "slot", "u AS node", "v AS leads_to")
     behind = placed.where("NOT queued").withColumnsRenamed({"id_lieu": "id_amont", "v": "node", "u": "comes_from"})
+    junction, direction = ["node", "slot"], ["node", "slot", "leads_to"]
+    turns = paired(behind, ahead.select(direction).distinct(), junction, by=("id_amont", "leads_to"))
+    return paired(written(turns.where("comes_from != leads_to")), ahead, direction, by=("id_amont", "id_aval"))
+
+
+def spillbacks(facts: DataFrame, places: DataFrame) -> DataFrame:
+    """For each place that feeds another, how often a queue ahead reached it five minutes later."""
     return (
-        behind.join(ahead, ["node", "slot"])
-        .where("comes_from != leads_to")
+        spillback_occasions(facts, places)
         .groupBy("id_amont", "id_aval")
         .agg(F.count("*").alias("nb_occasions"), F.count_if("queued_next").alias("nb_remontees"))
         .withColumn("taux_remontee", F.expr("nb_remontees / nb_occasions"))

@@ -1,20 +1,24 @@
 """Congestion within the radius of a reported event, while it lasts and at all other times.
 
-Reports meet places on a grid, and both are merged first: places at one position become a *point*, and reports
-with one position and radius a *circle*. The other times are never joined to a report. They are its circle's
-all-time totals less those during it.
+Reports meet places on grids, and both are merged first: places at one position become a *point*, and reports
+with one position and radius a *circle*. Each circle uses the grid of its own *level*, whose cells are a third to two
+thirds of its radius, so a wide kind of event does not coarsen the search for the others. The other times are never
+joined to a report. They are its circle's all-time totals less those during it.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jamhouse.functions import clock
 from jamhouse.functions.geo import KM_PER_DEGREE, great_circle_km
 from jamhouse.functions.grid import Grid
+from jamhouse.functions.labels import mapped
+from jamhouse.functions.numeric import quotient
 from jamhouse.operators.joins import lookup
 from jamhouse.operators.totals import fact_totals
-from jamhouse.session import checkpoint
-from jamhouse.settings import DEFAULT_SETTINGS, Settings
+from jamhouse.session import checkpoint, written
 from jamhouse.sources.inputs import Inputs
 
 DEFAULT_DURATION = "INTERVAL 2 HOURS"
@@ -22,29 +26,51 @@ SMALLEST_CELL_KM = 0.05
 _CELLS_PER_RADIUS, _PATCHES_PER_CELL = 3, 16
 _CIRCLE = ["latitude", "longitude", "rayon_impact_km"]
 _OCCASION = [*_CIRCLE, "starts_at", "ends_at"]
-_POINT = ["cell", "lat", "lon"]
+_POINT = ["lat", "lon"]
+
+
+class Levels:
+    """The grids that some circles use."""
+
+    def __init__(self, circles: DataFrame):
+        self._used = circles.agg(F.collect_set(self._level())).first()[0] or [0]
+
+    @staticmethod
+    def _level() -> Column:
+        finest = F.col("rayon_impact_km") / (_CELLS_PER_RADIUS * SMALLEST_CELL_KM)
+        return F.greatest(F.ceil(F.log2(finest)), F.lit(0)).cast("int")
+
+    def _on_grid(self, value: Callable[[Grid], Column], finer: int = 1) -> Column:
+        return mapped(F.col("level"), {level: value(Grid(SMALLEST_CELL_KM * 2**level / finer)) for level in self._used})
+
+    def cell(self, finer: int = 1) -> Column:
+        """That of a point on its ``level``, or on a grid that is some times ``finer``."""
+        return self._on_grid(lambda grid: grid.cell(*map(F.col, _POINT)), finer)
+
+    def placed(self, points: DataFrame) -> DataFrame:
+        """Each point once for every ``level``, with its ``cell``."""
+        return points.withColumn("level", F.explode(F.lit(self._used))).withColumn("cell", self.cell())
+
+    def nearby(self, placed: DataFrame, circles: DataFrame, *also_on: str) -> DataFrame:
+        """Join placed points to the circles that cover their cell."""
+        cells = self._on_grid(lambda grid: grid.cells_within(*map(F.col, _CIRCLE)))
+        covering = circles.withColumn("level", self._level()).withColumn("cell", F.explode(cells))
+        return lookup(placed, covering, ["level", "cell", *also_on], by="lat", measure=True)
 
 
-def impact_within_radius(
-    reports: DataFrame, events: DataFrame, places: DataFrame, facts: DataFrame, settings: Settings = DEFAULT_SETTINGS
-) -> DataFrame:
+def impact_within_radius(reports: DataFrame, events: DataFrame, places: DataFrame, facts: DataFrame) -> DataFrame:
     """One row for each report that has a position and whose kind has a radius."""
     kinds = events.selectExpr("id_evenement", "sous_type", "double(rayon_impact_km)").dropna()
     positioned = reports.where("latitude IS NOT NULL AND longitude IS NOT NULL")
     timed = positioned.withColumn("ends_at", F.expr(f"coalesce(ends_at, starts_at + {DEFAULT_DURATION})"))
     located = lookup(timed, kinds, "id_evenement", by="report_id")
-
-    widest = kinds.agg(F.max("rayon_impact_km")).first()[0] or 0
-    cell_km = max(widest / _CELLS_PER_RADIUS, SMALLEST_CELL_KM)
-    grid = Grid(cell_km)
     centres = places.selectExpr("id_lieu", "double(latitude_centre) AS lat", "double(longitude_centre) AS lon").dropna()
-    centres = centres.withColumn("cell", grid.cell(F.col("lat"), F.col("lon")))
 
-    always = _circle_totals(located, centres, facts, grid, Grid(cell_km / _PATCHES_PER_CELL))
-    during = _totals_during(located, centres, facts, grid, settings)
+    levels = Levels(located)
+    always, during = (totals(located, centres, facts, levels) for totals in (_circle_totals, _totals_during))
     with_always = lookup(located, always, _CIRCLE, "left", by="report_id", measure=True)
     return (
-        lookup(with_always, during, _OCCASION, "left", by="report_id", measure=True)
+        lookup(with_always, during, _OCCASION, "left", by="report_id", measure=True, keys_like=located)
         .fillna(0, ["nb_lieux", "facts", "index_sum", "nb_pendant", "index_during"])
         .selectExpr(
             "report_id",
@@ -63,65 +89,66 @@ def _beyond_rim() -> Column:
     return great_circle_km(*map(F.col, ("latitude", "longitude", "lat", "lon"))) - F.col("rayon_impact_km")
 
 
-def _nearby(points: DataFrame, circles: DataFrame, grid: Grid, *also_on: str) -> DataFrame:
-    """Join points to the circles that cover their cell."""
-    covering = circles.withColumn("cell", F.explode(grid.cells_within(*map(F.col, _CIRCLE))))
-    return lookup(points, covering, ["cell", *also_on], by="lat", measure=True)
-
-
-def _circle_totals(reports: DataFrame, centres: DataFrame, facts: DataFrame, grid: Grid, fine: Grid) -> DataFrame:
+def _circle_totals(reports: DataFrame, centres: DataFrame, facts: DataFrame, levels: Levels) -> DataFrame:
     """All-time totals of each circle.
 
     Points are totalled again in small *patches*. A circle takes or leaves a patch whole, and only looks at the
     points of those that its rim may cut. So a crowded spot costs a circle no more than an ordinary one.
     """
-    totals = ["nb_lieux", "facts", "index_sum"]
+    totals, patch = ["nb_lieux", "facts", "index_sum"], ["level", "cell", "patch"]
     sums = [F.sum(name).alias(name) for name in totals]
     by_place = centres.withColumn("nb_lieux", F.lit(1)).join(fact_totals(facts, "id_lieu"), "id_lieu", "left")
-    points = checkpoint(by_place.groupBy(_POINT).agg(*sums).withColumn("patch", fine.cell(F.col("lat"), F.col("lon"))))
+    points = levels.placed(by_place.groupBy(_POINT).agg(*sums))
+    points = checkpoint(points.withColumn("patch", levels.cell(finer=_PATCHES_PER_CELL)))
     # A patch stands at its south-west corner, and none of its points is further from there than ``extent``.
     extent = F.expr("(max(lat) - min(lat)) + (max(lon) - min(lon))") * KM_PER_DEGREE
     corner = F.min("lat").alias("lat"), F.min("lon").alias("lon")
-    patches = points.groupBy("cell", "patch").agg(*corner, extent.alias("extent"), *sums)
+    patches = points.groupBy(patch).agg(*corner, extent.alias("extent"), *sums)
 
-    near = _nearby(patches, reports.select(_CIRCLE).distinct(), grid).where(_beyond_rim() <= F.col("extent"))
+    near = levels.nearby(patches, reports.select(_CIRCLE).distinct()).where(_beyond_rim() <= F.col("extent"))
     is_whole = _beyond_rim() <= -F.col("extent")
-    cut = near.where(~is_whole).select(*_CIRCLE, "cell", "patch")
-    within = lookup(cut, points, ["cell", "patch"], by="latitude", measure=True).where(_beyond_rim() <= 0)
+    cut = near.where(~is_whole).select(*_CIRCLE, *patch)
+    within = lookup(cut, points, patch, by="latitude", measure=True).where(_beyond_rim() <= 0)
     parts = near.where(is_whole).select(*_CIRCLE, *totals).unionByName(within.select(*_CIRCLE, *totals))
     return parts.groupBy(_CIRCLE).agg(*sums)
 
 
-def _totals_during(
-    reports: DataFrame, centres: DataFrame, facts: DataFrame, grid: Grid, settings: Settings
-) -> DataFrame:
-    """Totals of each circle and period: from single slots on its first and last day, from day totals in between."""
-    start, end, ts = F.col("starts_at"), F.col("ends_at"), clock.key_timestamp(F.col("id_temps"))
-    first_day = F.greatest(start.cast("date"), F.lit(settings.first_day))
-    last_day = F.least(end.cast("date"), F.lit(settings.last_day))
-    days = (
-        reports.where((start < end) & (first_day <= last_day))
-        .select(_OCCASION)
-        .distinct()
-        .withColumn("day", F.explode(F.sequence(first_day, last_day)))
-        .withColumn("whole_day", F.expr("date(starts_at) < day AND day < date(ends_at)"))
-    )
+def _totals_during(reports: DataFrame, centres: DataFrame, facts: DataFrame, levels: Levels) -> DataFrame:
+    """Totals of each circle and period: from single slots on its first and last day, from day totals in between.
+
+    Slots are joined by their hour, and days by their first hour.
+    """
     by_day = [*_POINT, "day"]
-    periods = (
+    measured = written(
         lookup(facts, centres, "id_lieu", by="id_fait")
-        .withColumn("day", clock.key_date(F.col("id_temps")))
+        .withColumn("day", F.unix_date(clock.key_date(F.col("id_temps"))))
         .groupingSets([[*by_day, "id_temps"], by_day], *by_day, "id_temps")
         .agg(F.count("*").alias("facts"), F.sum("indice_congestion").alias("index_sum"))
-        .withColumns({"whole_day": F.isnull("id_temps"), "ts": ts})
     )
+    hour = F.coalesce(quotient(clock.key_slot(F.col("id_temps")), clock.SLOTS_PER_HOUR), F.col("day") * 24)
+    periods = measured.withColumns({"hour": hour, "whole_day": F.isnull("id_temps")})
+    hours = _hours_of(reports.select(_OCCASION).distinct(), *measured.agg(F.min("day"), F.max("day")).first())
+    ts = clock.key_timestamp(F.col("id_temps"))
     return (
-        _nearby(periods, days, grid, "day", "whole_day")
-        .where(F.expr("whole_day OR (starts_at <= ts AND ts < ends_at)") & (_beyond_rim() <= 0))
+        levels.nearby(levels.placed(periods), hours, "hour", "whole_day")
+        .where((F.col("whole_day") | (F.col("starts_at") <= ts) & (ts < F.col("ends_at"))) & (_beyond_rim() <= 0))
         .groupBy(_OCCASION)
         .agg(F.sum("facts").alias("nb_pendant"), F.sum("index_sum").alias("index_during"))
     )
 
 
+def _hours_of(occasions: DataFrame, first_day: int | None, last_day: int | None) -> DataFrame:
+    """Each ``hour`` of an occasion's first and last day, and the first of each ``whole_day``, while there are facts."""
+    first, last = (F.floor(clock.epoch_seconds(F.col(end)) / 3600).cast("long") for end in ("starts_at", "ends_at"))
+    from_day = F.greatest(F.floor(first / 24), F.lit(first_day or 0))
+    to_day = F.least(F.floor(last / 24), F.lit(last_day or 0))
+    lasting = occasions.where(F.expr("starts_at < ends_at") & (from_day <= to_day))
+    days, midnight = lasting.withColumn("day", F.explode(F.sequence(from_day, to_day))), F.col("day") * 24
+    whole_day = (first < midnight) & (midnight + 23 < last)
+    hours = F.sequence(F.greatest(first, midnight), F.when(whole_day, midnight).otherwise(F.least(last, midnight + 23)))
+    return days.select(*_OCCASION, whole_day.alias("whole_day"), F.explode(hours).alias("hour"))
+
+
 def event_impact_radius(spark: SparkSession, data_dir: str) -> DataFrame:
     """Congestion within each reported event's radius while it lasts, beside congestion there at other times."""
     inputs = Inputs(spark, data_dir)

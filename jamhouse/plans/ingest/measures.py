@@ -21,9 +21,9 @@ MEASURES, READINGS = "mesures", "lectures"
 def screen_readings(readings: DataFrame, segments: DataFrame, hours: DataFrame) -> DataFrame:
     """Each reading once, with its segment, its weather, and the ``reason`` why it gives no measure, or null."""
     attributes = segments.select("code_segment", "nom_segment", "type_route", "longueur_km", "lat_centre", "lon_centre")
-    placed = lookup(readings.distinct(), attributes, "code_segment", "left", by="reading_id")
+    placed = lookup(readings.distinct(), attributes, "code_segment", "left", by="reading_id", keys_like=readings)
     rules = {"invalid": ~traffic.is_valid_reading(), "segment": F.isnull("type_route")}
-    return with_weather(placed, hours).withColumn("reason", first_broken(rules))
+    return with_weather(placed, hours, readings).withColumn("reason", first_broken(rules))
 
 
 def derive_measures(screened: DataFrame) -> DataFrame:
@@ -72,7 +72,7 @@ def publish_measures(warehouse: Warehouse, readings: DataFrame, segments: DataFr
 def derive_traffic_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the measure file from the raw readings, and return the measures with their reading's id."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.new(spark)
-    segments = build_segments(inputs.road_edges, rules=())
+    segments = build_segments(inputs.road_edges)
     publish_measures(warehouse, inputs.readings, segments, hourly_weather(inputs.weather_documents))
     measures = derive_measures(screened_readings(warehouse).read())
     return measures.drop("nom_segment", "pluie_mm", "temperature_c", "lat_centre", "lon_centre")

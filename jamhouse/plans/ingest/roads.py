@@ -1,15 +1,15 @@
 """The road-network extract as segments: one for each direction of each stretch of road."""
 
-from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jamhouse.functions import geo, roads
-from jamhouse.functions.roads import DistrictRule
 from jamhouse.operators.conform import conform
 from jamhouse.operators.dedupe import keep_lowest
+from jamhouse.operators.joins import lookup
+from jamhouse.operators.keywords import containing
 from jamhouse.operators.ranking import top
 from jamhouse.sources import schemas
 from jamhouse.sources.inputs import Inputs
@@ -42,8 +42,29 @@ def distinct_segments(edges: DataFrame, **derived: Column) -> DataFrame:
     )
 
 
-def build_segments(edges: DataFrame, rules: Sequence[DistrictRule]) -> DataFrame:
-    """Every segment with its lanes, capacity, end points, centre and critical flag."""
+def road_names(edges: DataFrame) -> DataFrame:
+    return edges.select(roads.segment_name(F.col("road_name")).alias("nom_segment"))
+
+
+def with_rules(segments: DataFrame, rules: DataFrame, names: DataFrame | None = None) -> DataFrame:
+    """Add ``est_axe_critique``, and the ``quartier`` and ``arrondissement`` of the first matching rule with a district.
+
+    Keywords match anywhere in the lower-cased ``nom_segment``, also inside a word. Accents matter. Each distinct name
+    is matched once; ``names`` may give them more cheaply than the segments do.
+    """
+    names = (segments if names is None else names).select("nom_segment")
+    placing = F.when(F.isnotnull("quartier"), F.col("rule_order"))
+    verdicts = containing(names.distinct(), "nom_segment", rules, "mot_cle").groupBy("nom_segment").agg(
+        F.max("est_critique").alias("est_axe_critique"),
+        *(F.min_by(name, placing).alias(name) for name in ("quartier", "arrondissement")),
+    )
+    unflagged = segments.drop("est_axe_critique")
+    judged = lookup(unflagged, verdicts, "nom_segment", "left", by="code_segment", measure=True, keys_like=names)
+    return judged.select(*unflagged.columns, *verdicts.columns[1:]).fillna({"est_axe_critique": False})
+
+
+def build_segments(edges: DataFrame, rules: DataFrame | None = None) -> DataFrame:
+    """Every segment with its lanes, capacity, end points and centre, and with ``rules`` its critical flag."""
     line = F.col("vertices")
     segments = distinct_segments(
         edges,
@@ -53,7 +74,7 @@ def build_segments(edges: DataFrame, rules: Sequence[DistrictRule]) -> DataFrame
         centre=geo.line_centre(line),
     )
     points = [f"{point}.{axis} AS {axis}_{point}" for point in ("debut", "fin", "centre") for axis in ("lat", "lon")]
-    return segments.select(
+    described = segments.select(
         "code_segment",
         "nom_segment",
         "type_route",
@@ -61,13 +82,13 @@ def build_segments(edges: DataFrame, rules: Sequence[DistrictRule]) -> DataFrame
         "nombre_voies",
         roads.road_capacity(F.col("type_route"), F.col("nombre_voies")).alias("capacite_vehicules_h"),
         *map(F.expr, points),
-        roads.is_critical(F.col("nom_segment"), rules).alias("est_axe_critique"),
     )
+    if rules is None:
+        return described
+    return with_rules(described, rules, road_names(edges)).drop("quartier", "arrondissement")
 
 
-def publish_segments(
-    warehouse: Warehouse, edges: DataFrame, rules: Sequence[DistrictRule], now: datetime | None = None
-) -> None:
+def publish_segments(warehouse: Warehouse, edges: DataFrame, rules: DataFrame, now: datetime | None = None) -> None:
     """Write the segment file and, if there are any, a second file of the critical segments."""
     segments, critical = warehouse.hand_off(SEGMENTS), warehouse.hand_off(CRITICAL_SEGMENTS)
     origin = {"source_donnee": MAP_SOURCE, "date_extraction": (now or datetime.now()).isoformat()}
@@ -77,22 +98,22 @@ def publish_segments(
         critical.replace(flagged)
 
 
-def longest_critical(edges: DataFrame, rules: Sequence[DistrictRule], count: int = 20) -> DataFrame:
+def longest_critical(edges: DataFrame, rules: DataFrame, count: int = 20) -> DataFrame:
     """The longest critical segments. Of two equally long, the earlier in the extract comes first."""
-    critical = distinct_segments(edges).where(roads.is_critical(F.col("nom_segment"), rules))
+    critical = with_rules(distinct_segments(edges), rules, road_names(edges)).where("est_axe_critique")
     longest = top(critical, count, F.desc("length_m"), "edge_seq")
     return longest.select("rang", "code_segment", "nom_segment", "longueur_km")
 
 
-def summarise_network(edges: DataFrame, rules: Sequence[DistrictRule]) -> DataFrame:
+def summarise_network(edges: DataFrame, rules: DataFrame) -> DataFrame:
     """One row of counts and the total length, in which both directions of a street count."""
     road_type = F.col("type_route")
-    return distinct_segments(edges).agg(
+    return with_rules(distinct_segments(edges), rules, road_names(edges)).agg(
         F.count("*").alias("nb_segments"),
         F.count_if(road_type == roads.EXPRESSWAY).alias("nb_voies_rapides"),
         F.count_if(road_type == roads.AVENUE).alias("nb_avenues"),
         F.count_if(road_type == roads.STREET).alias("nb_rues"),
-        F.count_if(roads.is_critical(F.col("nom_segment"), rules)).alias("nb_critiques"),
+        F.count_if("est_axe_critique").alias("nb_critiques"),
         F.sum("longueur_km").alias("longueur_totale_km"),
     )
 
@@ -100,7 +121,7 @@ def summarise_network(edges: DataFrame, rules: Sequence[DistrictRule]) -> DataFr
 def extract_road_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the road extract into the segment file, and return the segments as read back from it."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.new(spark)
-    publish_segments(warehouse, inputs.road_edges, inputs.district_rules())
+    publish_segments(warehouse, inputs.road_edges, inputs.district_rules)
     return warehouse.hand_off(SEGMENTS).read().drop("source_donnee", "date_extraction")
 
 
@@ -115,16 +136,16 @@ def segment_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
 def longest_critical_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty longest critical segments: the ones worth monitoring."""
     inputs = Inputs(spark, data_dir)
-    return longest_critical(inputs.road_edges, inputs.district_rules())
+    return longest_critical(inputs.road_edges, inputs.district_rules)
 
 
 def network_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The road extract at a glance: segments by class, critical segments and total length."""
     inputs = Inputs(spark, data_dir)
-    return summarise_network(inputs.road_edges, inputs.district_rules())
+    return summarise_network(inputs.road_edges, inputs.district_rules)
 
 
 def critical_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The segments whose name marks them as critical."""
     inputs = Inputs(spark, data_dir)
-    return build_segments(inputs.road_edges, inputs.district_rules()).where("est_axe_critique")
+    return build_segments(inputs.road_edges, inputs.district_rules).where("est_axe_critique")

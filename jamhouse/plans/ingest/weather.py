@@ -31,19 +31,22 @@ DEFAULT_CONDITION, DEFAULT_RAIN_MM, DEFAULT_TEMPERATURE_C = weather.CLOUDY, 0.0,
 
 # Times are read as variants, because Spark would take any JSON value for a string.
 _ARRAY_TYPES = ", ".join(f"{array}: array<{kind}>" for array, (_, kind) in HOURLY_ARRAYS.items())
-_DOCUMENT = f"struct<hourly: struct<time: array<variant>, {_ARRAY_TYPES}>>"
+_DOCUMENT = f"struct<hourly: struct<time: array<variant>, {_ARRAY_TYPES}>, _seal: string>"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "broken"}
 
 
 def screen_documents(documents: DataFrame) -> DataFrame:
     """Parse each body into ``hourly``, with the ``reason`` for refusing the document, or null."""
-    # The parser stops at the end of the first value. Nesting the body makes it read what follows, too.
-    nested = F.concat(F.lit('{"bodies":['), "body", F.lit("]}"))
+    # The parser stops at the end of the first value, so the body is put in a list between two seals. A body that ends
+    # that list or starts another parts them, and it cannot supply a seal itself, because the seal is its digest.
+    digest = F.sha2("body", 256)
+    nested = F.format_string('{"bodies":[{"_seal":"%1$s"},%2$s,{"_seal":"%1$s"}]}', digest, "body")
+    sealed = (F.array_size("bodies") == 3) & (F.get("bodies._seal", 0) == digest) & (F.get("bodies._seal", 2) == digest)
     parsed = F.from_json(nested, f"bodies array<{_DOCUMENT}>, broken string", _STRICT_JSON)
     sizes = F.array(*(F.array_size(f"hourly.{array}") for array in ("time", *HOURLY_ARRAYS)))
     rules = {
-        "empty": F.isnull("body") | (F.array_size("bodies") == 0),
-        "unreadable": F.isnotnull("broken") | (F.array_size("bodies") > 1),
+        "empty": F.isnull("body") | ~F.col("body").rlike(r"\S"),
+        "unreadable": F.isnotnull("broken") | ~sealed.eqNullSafe(True),
         "missing_array": F.exists(sizes, F.isnull),
         "unequal_arrays": F.array_min(sizes) != F.array_max(sizes),
         "time_not_text": F.exists("hourly.time", lambda time: ~F.schema_of_variant(time).isin("STRING", "VOID")),
@@ -51,7 +54,7 @@ def screen_documents(documents: DataFrame) -> DataFrame:
     # ``inline`` parses once; filters on a projected column would each get their own copy of the parser.
     return (
         documents.select("*", F.inline(F.array(parsed)))
-        .withColumn("hourly", F.get("bodies", 0).hourly)
+        .withColumn("hourly", F.get("bodies", 1).hourly)
         .select(*documents.columns, "hourly", first_broken(rules).alias("reason"))
     )
 
@@ -98,13 +101,17 @@ def publish_weather(warehouse: Warehouse, documents: DataFrame) -> None:
     )
 
 
-def with_weather(readings: DataFrame, hours: DataFrame) -> DataFrame:
-    """Give each reading the weather of its clock hour. A missing hour takes the defaults, not the hour before."""
+def with_weather(readings: DataFrame, hours: DataFrame, raw: DataFrame | None = None) -> DataFrame:
+    """Give each reading the weather of its clock hour. A missing hour takes the defaults, not the hour before.
+
+    If the readings are derived from a ``raw`` table, busy hours are looked for there.
+    """
     known = hours.selectExpr(
         "date_heure AS heure_meteo", "true AS meteo_trouvee", "condition_meteo", "pluie_mm", "temperature_c"
     )
-    timed = readings.withColumn("heure_meteo", clock.floor_time(F.col("date_heure"), 60))
-    return lookup(timed, known, "heure_meteo", "left", by="reading_id", measure=True).select(
+    hour = clock.floor_time(F.col("date_heure"), 60)
+    timed, times = (rows.withColumn("heure_meteo", hour) for rows in (readings, readings if raw is None else raw))
+    return lookup(timed, known, "heure_meteo", "left", by="reading_id", measure=True, keys_like=times).select(
         *timed.columns,
         F.isnotnull("meteo_trouvee").alias("meteo_trouvee"),
         F.coalesce("condition_meteo", F.lit(DEFAULT_CONDITION)).alias("condition_meteo"),
@@ -144,7 +151,7 @@ def attach_hourly_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reading, valid or not, with the weather of its hour."""
     inputs = Inputs(spark, data_dir)
     readings = inputs.readings.select("reading_id", "date_heure").distinct()
-    return with_weather(readings, hourly_weather(inputs.weather_documents))
+    return with_weather(readings, hourly_weather(inputs.weather_documents), inputs.readings)
 
 
 def weather_profile(spark: SparkSession, data_dir: str) -> DataFrame:

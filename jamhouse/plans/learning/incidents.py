@@ -6,7 +6,9 @@ trained on all facts, unbalanced, so that its output can be read as a probabilit
 """
 
 import logging
+from collections.abc import Iterable
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -24,11 +26,19 @@ from jamhouse.sources.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 _RECENT_SLOTS = 4
-# In logarithms of the index. Storms and events go as far beyond these as incidents do, so more is no evidence.
-_TELLING_JUMP, _TELLING_LEVEL = 0.5, 1.0
 
 
-def incident_cases(facts: DataFrame) -> DataFrame:
+class Caps(NamedTuple):
+    """In logarithms of the index. Storms and events go as far beyond these as incidents do, so more is no evidence.
+
+    The defaults have the least of the :func:`validation_losses` on the first half of 2024, before the scored months.
+    """
+
+    jump: float = 0.5
+    level: float = 1.0
+
+
+def incident_cases(facts: DataFrame, caps: Caps = Caps()) -> DataFrame:
     """Every place and slot with ``features`` from its own measures and the fact before. No flag is among them."""
     level, slot = F.col("level"), F.col("slot")
 
@@ -39,7 +49,7 @@ def incident_cases(facts: DataFrame) -> DataFrame:
     series = slot_series(facts).withColumn("level", F.log(plausible(F.col("indice_congestion"))))
     expected = F.log(traffic.dry_index(F.col("id_temps")))
     alone = F.isnull("jump").cast("double")
-    jump, height = F.least(F.zeroifnull("jump"), F.lit(_TELLING_JUMP)), F.least(level, F.lit(_TELLING_LEVEL))
+    jump, height = F.least(F.zeroifnull("jump"), F.lit(caps.jump)), F.least(level, F.lit(caps.level))
     inputs = [jump, height, expected, alone, alone * height, alone * expected]
     compared = with_timestamp(with_neighbourhood(series, previous_fact, before=_RECENT_SLOTS))
     return compared.select("id_fait", "id_lieu", "ts", "flag_incident", features(inputs))
@@ -71,6 +81,22 @@ def area_under_roc(scored: DataFrame) -> float:
     return area
 
 
+def validation_losses(
+    facts: DataFrame, candidates: Iterable[Caps], trained_before: datetime, split: datetime = DEFAULT_SPLIT
+) -> dict[Caps, float]:
+    """The log loss of each candidate between the end of its training and the ``split``. Later facts play no part."""
+    past = with_timestamp(facts).where(F.col("ts") < clock.at(split))
+    is_training = F.col("ts") < clock.at(trained_before)
+    loss = F.expr("-avg(ln(if(flag_incident, probabilite, 1 - probabilite) + 1e-12))")
+
+    def validated(caps: Caps) -> float:
+        cases = checkpoint(incident_cases(past, caps))
+        model = train_detector(cases.where(is_training))
+        return with_probability(cases.where(~is_training), model).agg(loss).first()[0]
+
+    return {caps: validated(caps) for caps in candidates}
+
+
 def detect_incidents(spark: SparkSession, data_dir: str, split: datetime = DEFAULT_SPLIT) -> DataFrame:
     """Train and save the incident detector, and return the later months' facts with their probability."""
     cases = checkpoint(incident_cases(Inputs(spark, data_dir).facts))

@@ -20,7 +20,7 @@ from jamhouse.functions.numeric import clamp
 from jamhouse.operators.joins import lookup
 from jamhouse.plans.ingest.roads import distinct_segments
 from jamhouse.plans.learning.training import features, plausible
-from jamhouse.session import checkpoint
+from jamhouse.session import checkpoint, written
 from jamhouse.sources.inputs import Inputs
 
 log = logging.getLogger(__name__)
@@ -46,14 +46,19 @@ def _factor(seen: Column, expected: Column) -> Column:
 def measured_excess(facts: DataFrame, places: DataFrame) -> DataFrame:
     """Per ``code_segment``: its facts, the excess ``seen``, and that ``expected`` of the town at the same times."""
     situation = ["id_evenement", "heure", "est_weekend"]
-    cells = (
+    cells = written(
         facts.where("indice_congestion > 0")
         .groupBy("id_lieu", "id_evenement", *calendar_columns(*situation[1:]))
-        .agg(F.count("*").alias("nb_mesures"), F.sum(plausible(F.col("indice_congestion")) - 1).alias("seen"))
+        .agg(
+            F.count("*").alias("nb_mesures"),
+            F.sum("indice_congestion").alias("index_sum"),
+            F.sum(plausible(F.col("indice_congestion")) - 1).alias("seen"),
+        )
     )
     usual = cells.groupBy(situation).agg(F.expr("sum(seen) / sum(nb_mesures) AS usual"))
-    sums = [F.sum(name).alias(name) for name in ("nb_mesures", "seen", "expected")]
-    compared = lookup(cells, usual, situation, by="id_lieu").withColumn("expected", F.expr("usual * nb_mesures"))
+    sums = [F.sum(name).alias(name) for name in ("nb_mesures", "index_sum", "seen", "expected")]
+    compared = lookup(cells, usual, situation, by="id_lieu", measure=True)
+    compared = compared.withColumn("expected", F.expr("usual * nb_mesures"))
     return compared.groupBy("id_lieu").agg(*sums).join(places, "id_lieu").groupBy("code_segment").agg(*sums)
 
 
@@ -102,6 +107,7 @@ def segment_cases(facts: DataFrame, places: DataFrame, edges: DataFrame) -> Data
         "nom_segment",
         "type_route",
         "nb_mesures",
+        "index_sum",
         "seen",
         features(inputs),
         _factor(F.col("seen"), F.col("expected")).alias("label"),
@@ -112,8 +118,9 @@ def segment_cases(facts: DataFrame, places: DataFrame, edges: DataFrame) -> Data
 def estimate_segments(cases: DataFrame) -> DataFrame:
     """Give every segment a typical index: what it would show over the town's mix of hours and weather.
 
-    ``indice_observe`` is that figure from the segment's own facts and ``indice_modele`` from the model alone.
-    ``indice_estime`` is the first where there is one. ``est_temoin`` marks the segments held out of training.
+    ``indice_corrige`` is that figure from the segment's own facts and ``indice_modele`` from the model alone.
+    ``indice_estime`` is the first where there is one. ``indice_observe`` is the plain mean of the facts, however few or
+    extreme they are. ``est_temoin`` marks the segments held out of training.
     """
     training = cases.where("nb_mesures > 0 AND NOT held_out")
     if training.isEmpty():
@@ -122,24 +129,25 @@ def estimate_segments(cases: DataFrame) -> DataFrame:
         scored = LinearRegression(solver="normal", regParam=_SHRINKAGE).fit(training).transform(cases)
     town_excess = cases.agg(F.try_divide(F.sum("seen"), F.sum("nb_mesures"))).first()[0] or 0.0
     measured = F.col("nb_mesures") > 0
-    observed, modelled = (plausible(1 + F.col(factor) * town_excess) for factor in ("label", "prediction"))
+    corrected, modelled = (plausible(1 + F.col(factor) * town_excess) for factor in ("label", "prediction"))
     return scored.select(
         "code_segment",
         "nom_segment",
         "type_route",
         "nb_mesures",
         (measured & F.col("held_out")).alias("est_temoin"),
-        F.when(measured, observed).alias("indice_observe"),
+        F.expr("try_divide(double(index_sum), nb_mesures) AS indice_observe"),
+        F.when(measured, corrected).alias("indice_corrige"),
         modelled.alias("indice_modele"),
-        F.when(measured, observed).otherwise(modelled).alias("indice_estime"),
+        F.when(measured, corrected).otherwise(modelled).alias("indice_estime"),
     )
 
 
 def held_out_accuracy(estimates: DataFrame) -> Accuracy:
     """How well the model does on measured segments that it has not seen, beside guessing the mean. Also logged."""
-    trained_mean = estimates.where("NOT est_temoin").agg(F.avg("indice_observe")).scalar()
+    trained_mean = estimates.where("NOT est_temoin").agg(F.avg("indice_corrige")).scalar()
     held_out = estimates.where("est_temoin").withColumn("town_mean", trained_mean)
-    rmse = (f"sqrt(avg(pow({guess} - indice_observe, 2)))" for guess in ("indice_modele", "town_mean"))
+    rmse = (f"sqrt(avg(pow({guess} - indice_corrige, 2)))" for guess in ("indice_modele", "town_mean"))
     accuracy = Accuracy(*held_out.selectExpr("count(*)", *rmse).first())
     log.info("Unmeasured segments: %s", accuracy)
     return accuracy

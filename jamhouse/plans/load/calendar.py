@@ -26,6 +26,13 @@ def time_spine(spark: SparkSession, settings: Settings = DEFAULT_SETTINGS) -> Da
     return spark.range(slots.start, slots.stop).select(clock.slot_timestamp(F.col("id")).alias("date_heure"))
 
 
+def calendar_days(spark: SparkSession, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """The ``id_temps`` of every day's first slot."""
+    slots = calendar_slots(settings)
+    midnights = spark.range(slots.start, slots.stop, clock.SLOTS_PER_DAY, numPartitions=1)
+    return midnights.select(clock.day_key(clock.slot_timestamp(F.col("id"))).alias("id_temps"))
+
+
 def build_calendar(spark: SparkSession, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Every slot with its key and all its attributes. No shuffle."""
     keys = time_spine(spark, settings).select(clock.time_key(F.col("date_heure")).alias("id_temps"))

@@ -1,8 +1,8 @@
 """The daily load: from landed roads, weather and readings to a loaded star schema and refreshed marts.
 
 Whatever runs the cluster's jobs starts it once a day. A stage that has finished is recorded under the run's
-id, so starting the same run again continues where it stopped. A new run repeats every stage, and adds only
-what is new.
+id, so starting the same run again continues where it stopped. A new run reads the road and weather extracts
+afresh, but of the readings only the files that no finished run has covered.
 """
 
 import logging
@@ -23,6 +23,7 @@ from jamhouse.plans.ingest.roads import SEGMENTS, publish_segments
 from jamhouse.plans.ingest.weather import WEATHER, publish_weather
 from jamhouse.plans.load.calendar import load_calendar
 from jamhouse.plans.load.facts import load_lines
+from jamhouse.plans.load.landed import mark_covered, pending_readings
 from jamhouse.plans.load.places import load_places
 from jamhouse.plans.load.setup import set_up
 from jamhouse.plans.reporting.marts import MARTS, ROAD, publish_marts
@@ -53,21 +54,21 @@ def daily_stages(inputs: Inputs, warehouse: Warehouse) -> list[list[Stage]]:
     readings = screened_readings(warehouse)
     lists = [warehouse.vehicles, warehouse.events, warehouse.sensors]
     rules = inputs.district_rules
+
+    def derive() -> None:
+        pending = pending_readings(warehouse, inputs.readings, segments.read())
+        publish_measures(warehouse, pending, segments.read(), hours.read())
+
     return [
         [
             Stage("setup", lambda: set_up(warehouse, inputs.vehicles, inputs.events, inputs.sensors), [], lists),
-            Stage("segments", lambda: publish_segments(warehouse, inputs.road_edges, rules()), [], [segments]),
+            Stage("segments", lambda: publish_segments(warehouse, inputs.road_edges, rules), [], [segments]),
             Stage("weather", lambda: publish_weather(warehouse, inputs.weather_documents), [], [hours]),
         ],
         [
             Stage("calendar", lambda: load_calendar(warehouse), [], [warehouse.calendar]),
-            Stage("places", lambda: load_places(warehouse, rules()), [segments], [warehouse.places]),
-            Stage(
-                "measures",
-                lambda: publish_measures(warehouse, inputs.readings, segments.read(), hours.read()),
-                needs=[segments, hours],
-                makes=[measures, readings],
-            ),
+            Stage("places", lambda: load_places(warehouse, rules), [segments], [warehouse.places]),
+            Stage("measures", derive, [segments, hours], [measures, readings]),
         ],
         [
             Stage(
@@ -83,7 +84,8 @@ def daily_stages(inputs: Inputs, warehouse: Warehouse) -> list[list[Stage]]:
                 lambda: publish_marts(warehouse, warehouse.star),
                 needs=[warehouse.facts, warehouse.places, *lists],
                 makes=[warehouse.mart(mart.name) for mart in MARTS],
-            )
+            ),
+            Stage("covered", lambda: mark_covered(warehouse), [readings, warehouse.facts], []),
         ],
     ]
 

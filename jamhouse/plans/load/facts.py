@@ -18,12 +18,12 @@ from jamhouse.functions.traffic import ALL_LEVELS
 from jamhouse.operators.conform import as_doubles, conform
 from jamhouse.operators.constraints import ConstraintError, breaks_any, first_broken, not_among
 from jamhouse.operators.dedupe import absent_from, keep_lowest
-from jamhouse.operators.joins import lookup
+from jamhouse.operators.joins import fits_broadcast, lookup
 from jamhouse.operators.ranking import highest_key, numbered
 from jamhouse.plans.ingest.measure_files import HEADER, LINES, parse_lines
 from jamhouse.plans.maintenance.ranges import in_ranges, read_days
 from jamhouse.plans.tally import Tally, report_tally
-from jamhouse.session import concurrently
+from jamhouse.session import concurrently, written
 from jamhouse.settings import DEFAULT_SETTINGS, Settings
 from jamhouse.sources import schemas
 from jamhouse.sources.inputs import Inputs
@@ -102,8 +102,13 @@ def screen_lines(
         "range": breaks_any(range_rules()),
         "overflow": breaks_any(too_large),
     }
+    known = newest_places(places)
+    if not fits_broadcast(known):
+        # Lines are parsed once for the passes that follow. The places that they name are often few enough after all.
+        parsed = written(parsed)
+        known = written(known.join(parsed.select("code_segment").distinct(), "code_segment"))
     return (
-        lookup(parsed, newest_places(places), "code_segment", "left", by="line_id")
+        lookup(parsed, known, "code_segment", "left", by="line_id")
         .join(F.broadcast(weather_events(events, settings)), "condition_meteo", "left")
         .withColumn("id_temps", clock.calendar_key(F.col("date_heure"), settings))
         .withColumn("reason", F.coalesce("reason", first_broken(rules)))

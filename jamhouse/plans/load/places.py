@@ -1,6 +1,5 @@
 """The place dimension: road segments with their district, borough and surrogate key."""
 
-from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,12 +7,11 @@ from pyspark.sql import functions as F
 
 from jamhouse.functions import clock
 from jamhouse.functions.numeric import overflows
-from jamhouse.functions.roads import DistrictRule, district_and_borough
 from jamhouse.operators.conform import as_doubles, conform
 from jamhouse.operators.constraints import breaks_any, offending_rows, too_long
 from jamhouse.operators.joins import unmatched
 from jamhouse.operators.ranking import highest_key, with_new_keys
-from jamhouse.plans.ingest.roads import SEGMENTS, publish_segments
+from jamhouse.plans.ingest.roads import SEGMENTS, publish_segments, with_rules
 from jamhouse.session import concurrently
 from jamhouse.settings import DEFAULT_SETTINGS, Settings
 from jamhouse.sources import schemas
@@ -33,25 +31,25 @@ def segment_bound_rules() -> dict[str, Column]:
 
 def as_places(
     segments: DataFrame,
-    rules: Sequence[DistrictRule],
+    rules: DataFrame,
     settings: Settings = DEFAULT_SETTINGS,
     now: datetime | None = None,
 ) -> DataFrame:
     """Segments as first versions of places, valid from today. ``id_lieu`` is null unless they bring one."""
-    name = F.col("nom_segment")
-    district, borough = district_and_borough(name, rules, settings.fallback_district, settings.fallback_borough)
+    fallbacks = {"quartier": settings.fallback_district, "arrondissement": settings.fallback_borough}
+    placed = with_rules(segments, rules).withColumns(
+        {name: F.when(F.isnull("quartier"), fallback).otherwise(F.col(name)) for name, fallback in fallbacks.items()}
+    )
     coordinates = {
         f"{axis}_{point}": F.col(f"{axis[:3]}_{point}").try_cast(schemas.DEGREES)
         for point in ("debut", "fin", "centre")
         for axis in ("latitude", "longitude")
     }
     return conform(
-        segments,
+        placed,
         schemas.PLACES,
         id_lieu=None,
-        axe_principal=name,
-        quartier=district,
-        arrondissement=borough,
+        axe_principal=F.col("nom_segment"),
         **coordinates,
         a_feux_circulation=False,
         a_rond_point=False,
@@ -63,7 +61,7 @@ def as_places(
     )
 
 
-def load_places(warehouse: Warehouse, rules: Sequence[DistrictRule], now: datetime | None = None) -> None:
+def load_places(warehouse: Warehouse, rules: DataFrame, now: datetime | None = None) -> None:
     """Add the segment file's new codes to the dimension, and quarantine segments that do not fit its types.
 
     Stored rows never change; :mod:`jamhouse.plans.maintenance.place_history` follows changes instead.
@@ -85,7 +83,7 @@ def load_places(warehouse: Warehouse, rules: Sequence[DistrictRule], now: dateti
 def load_place_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the road extract into a copy of the place dimension, and return the places that this adds."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.new(spark)
-    rules = inputs.district_rules()
+    rules = inputs.district_rules
     last_stored, *_ = concurrently(
         spark,
         lambda: highest_key(inputs.places, "id_lieu"),

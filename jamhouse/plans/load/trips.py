@@ -1,15 +1,12 @@
 """The trip dimension, with planning figures taken from the road network instead of entered by hand."""
 
-from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jamhouse.functions.labels import mapped
-from jamhouse.functions.roads import DistrictRule
 from jamhouse.operators.conform import as_doubles
-from jamhouse.operators.dedupe import keep_highest
+from jamhouse.operators.dedupe import keep_highest, keep_lowest
 from jamhouse.operators.versions import merge_versions
 from jamhouse.plans.analysis.network import routes_between_districts
 from jamhouse.session import checkpoint
@@ -25,7 +22,7 @@ FIGURES = ["distance_km", "duree_reference_min", "nombre_segments"]
 def merged_trips(
     trips: DataFrame,
     routes: DataFrame,
-    rules: Sequence[DistrictRule],
+    rules: DataFrame,
     effective: date,
     settings: Settings = DEFAULT_SETTINGS,
 ) -> DataFrame:
@@ -34,19 +31,18 @@ def merged_trips(
     A trip keeps its code and its standing as a main trip. One whose districts no route joins is closed, and one
     between districts that the network does not know is left alone.
     """
-    boroughs = {rule.district: rule.borough for rule in reversed(rules) if rule.district and rule.borough}
+    boroughs = keep_lowest(rules.dropna(), ["quartier"], "rule_order").select("quartier", "arrondissement")
     newest = keep_highest(trips, PAIR, "id_trajet").select(*PAIR, "code_trajet", "est_trajet_principal")
     new_code = F.upper(F.translate(F.concat_ws("_", F.lit("OD"), *PAIR), " ", ""))
     columns = {
         "code_trajet": F.coalesce("code_trajet", new_code),
         "est_trajet_principal": F.coalesce("est_trajet_principal", F.lit(False)),
         **{name: F.col(name).try_cast(schemas.TRIPS[name].dataType) for name in FIGURES},
-        **{
-            f"arrondissement_{end}": mapped(F.col(f"quartier_{end}"), boroughs, settings.fallback_borough)
-            for end in ("origine", "destination")
-        },
     }
     offered = routes.join(newest, PAIR, "left").withColumns(columns).dropna(subset=FIGURES)
+    for end in ("origine", "destination"):
+        offered = offered.join(boroughs.toDF(f"quartier_{end}", f"arrondissement_{end}"), f"quartier_{end}", "left")
+        offered = offered.fillna({f"arrondissement_{end}": settings.fallback_borough})
     unknown = trips.join(routes, PAIR, "left_anti")
     return merge_versions(
         trips, offered, unknown, key="id_trajet", natural_key=PAIR, tracked=FIGURES, effective=effective
@@ -56,7 +52,7 @@ def merged_trips(
 def load_trip_dimension(spark: SparkSession, data_dir: str, effective: date = date(2025, 1, 15)) -> DataFrame:
     """Bring a copy of the trip dimension in line with the quickest routes, keeping history, and return it."""
     inputs, table = Inputs(spark, data_dir), Warehouse.new(spark).trips
-    rules = inputs.district_rules()
+    rules = inputs.district_rules
     routes = checkpoint(routes_between_districts(inputs.road_edges, rules))
     table.replace(merged_trips(inputs.trips, routes, rules, effective))
     return as_doubles(table.read())

@@ -1,6 +1,11 @@
-"""A monthly road mart that is kept current by adding newly loaded facts to its stored totals."""
+"""A monthly road mart that is kept current by recomputing only the months whose facts have changed.
 
-from datetime import datetime, timedelta
+The mart is published with a check sum of the facts behind each month. Whatever makes a month's sum differ is picked up:
+facts that appear late, with any id or load time, and facts that a repair has removed or moved to another place.
+"""
+
+from collections.abc import Collection
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,11 +13,10 @@ from pyspark.sql import functions as F
 from jamhouse.functions import clock
 from jamhouse.functions.calendar import calendar_columns
 from jamhouse.operators.conform import as_doubles
-from jamhouse.operators.merge import merge_into
 from jamhouse.operators.totals import mean, totals_by_place
-from jamhouse.session import checkpoint
+from jamhouse.plans.maintenance.ranges import stored_ranges
 from jamhouse.sources.inputs import Inputs
-from jamhouse.sources.tables import Table
+from jamhouse.sources.tables import Table, partition_of
 from jamhouse.sources.warehouse import Warehouse
 
 _KEYS = ["id_temps", "quartier", "axe_principal"]
@@ -23,39 +27,57 @@ def monthly_mart(warehouse: Warehouse) -> Table:
     return warehouse.mart("vm_axes_mensuels", partition_by="id_temps")
 
 
-def refresh_monthly_mart(mart: Table, facts: DataFrame, places: DataFrame, before: datetime | None = None) -> None:
-    """Add the facts loaded since the last refresh and ``before`` a time, by default all of them.
+def refresh_monthly_mart(
+    mart: Table,
+    facts: DataFrame,
+    places: DataFrame,
+    before: datetime | None = None,
+    months: Collection[int] | None = None,
+    **notes: int,
+) -> None:
+    """Bring the mart in line with the facts loaded ``before`` a time, by default all. It is never taken back in time.
 
-    They may belong to any month; only those months are rewritten. How far the mart is loaded is published with
-    its rows, so no fact is added twice. Facts must become visible in the order of their ``date_chargement``.
+    ``months`` limits the search for changes to those with these keys. If none has changed, nothing is written.
     """
-    loaded, version = F.col("date_chargement"), mart.version()
-    since = version.notes.get("loaded_before")
-    if since:
-        facts = facts.where(loaded >= clock.at(datetime.fromisoformat(since)))
-    if before is None:
-        latest = facts.agg(F.max(loaded)).first()[0]
-        before = latest and latest + timedelta.resolution
-    if before is None or (since and before <= datetime.fromisoformat(since)):
+    loaded, month, noted = F.col("date_chargement"), clock.start_of_month(F.col("id_temps")), mart.version().notes
+    applied = {int(key): tuple(sums) for key, sums in noted.get("months", {}).items()}
+    if before:
+        latest = max((datetime.fromisoformat(last_load) for *_, last_load in applied.values()), default=None)
+        facts = facts.where(loaded <= clock.at(latest) if latest and before <= latest else loaded < clock.at(before))
+    if months is not None:
+        facts = facts.where(month.isin(*months))
+
+    digest = F.bit_xor(F.xxhash64("id_fait", "id_lieu"))
+    sums = facts.groupBy(month).agg(F.count("*"), digest, F.max(loaded).cast("string"))
+    current = {key: value for key, value in applied.items() if months is not None and key not in months}
+    current |= {key: tuple(value) for key, *value in sums.collect()}
+    changed = {key for key, _ in current.items() ^ applied.items()}
+    if mart.exists() and not changed:
         return
 
-    month = clock.start_of_month(F.col("id_temps"))
-    totals = totals_by_place(facts.where(loaded < clock.at(before)), places, *_KEYS[1:], id_temps=month)
-    refresh = version.notes.get("refresh", 0) + 1
-    increment = totals.select(*_KEYS, "facts", "index_sum", "index_max", "volume_sum").withColumns(
-        {"new_facts": F.col("facts") if since else F.lit(0).cast("long"), "refresh": F.lit(refresh)}
-    )
-    notes = {"loaded_before": before.isoformat(), "refresh": refresh}
-    merge_into(mart, checkpoint(increment), lambda rows: _added_up(rows, refresh), **notes)
+    refresh = noted.get("refresh", 0) + 1
+    totals = totals_by_place(facts.where(month.isin(*changed)), places, *_KEYS[1:], id_temps=month)
+    totals = totals.select(*_KEYS, "facts", "index_sum", "index_max", "volume_sum", F.lit(refresh).alias("refresh"))
+    if mart.exists():
+        previous = mart.read(changed).selectExpr(*_KEYS, "facts AS previous_facts")
+        totals = totals.join(previous, _KEYS, "left").fillna({"previous_facts": 0})
+    else:
+        totals = totals.withColumn("previous_facts", F.col("facts"))
+    mart.replace_partitions(totals, changed, months=current, refresh=refresh, **notes)
 
 
-def _added_up(rows: DataFrame, refresh: int) -> DataFrame:
-    return rows.groupBy(_KEYS).agg(
-        *(F.sum(name).alias(name) for name in ("facts", "index_sum", "volume_sum")),
-        F.max("index_max").alias("index_max"),
-        F.sum(F.when(F.col("refresh") == refresh, F.col("new_facts")).otherwise(0)).alias("new_facts"),
-        F.lit(refresh).alias("refresh"),
-    )
+def refresh_from_stored_facts(warehouse: Warehouse) -> None:
+    """Refresh a warehouse's own mart. Only the months of ranges that were written since the last time are read."""
+    mart, table = monthly_mart(warehouse), warehouse.facts
+    now, then = table.version(), table.version(mart.version().notes.get("fact_version", 0))
+    written = {date.fromisoformat(partition_of(folder)) for folder in set(now.folders) ^ set(then.folders)}
+    months = {month for start in written for month in _months_of(start)}
+    facts = table.read(start for start in stored_ranges(table) if months & _months_of(start))
+    refresh_monthly_mart(mart, facts, warehouse.places.read(), months=months, fact_version=now.number)
+
+
+def _months_of(range_start: date) -> set[int]:
+    return {int(f"{day:%Y%m}010000") for day in (range_start, range_start + timedelta(clock.RANGE_DAYS - 1))}
 
 
 def read_monthly_mart(mart: Table) -> DataFrame:
@@ -65,7 +87,7 @@ def read_monthly_mart(mart: Table) -> DataFrame:
         *calendar_columns("annee", "mois"),
         *_KEYS[1:],
         F.col("facts").alias("nb_mesures"),
-        F.when(is_latest, F.col("new_facts")).otherwise(0).alias("nb_nouvelles"),
+        F.when(is_latest, F.expr("greatest(facts - previous_facts, 0)")).otherwise(0).alias("nb_nouvelles"),
         mean("index").alias("indice_cong_moyen"),
         F.col("index_max").alias("indice_cong_max"),
         F.col("volume_sum").alias("volume_total"),

@@ -1,19 +1,18 @@
 """The place dimension's history: opening and closing versions, and finding the version valid on a day."""
 
-from collections.abc import Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jamhouse.functions.roads import DistrictRule
 from jamhouse.operators.conform import as_doubles
 from jamhouse.operators.constraints import breaks_any
 from jamhouse.operators.joins import lookup
 from jamhouse.operators.ranking import highest_key
-from jamhouse.operators.versions import merge_versions
+from jamhouse.operators.versions import merge_versions, valid_on
 from jamhouse.plans.ingest.roads import build_segments
 from jamhouse.plans.load.places import as_places, segment_bound_rules
+from jamhouse.session import written
 from jamhouse.settings import DEFAULT_SETTINGS, Settings
 from jamhouse.sources.inputs import Inputs
 from jamhouse.sources.warehouse import Warehouse
@@ -25,7 +24,7 @@ TRACKED = ("axe_principal", "type_route", "nombre_voies", "longueur_km")
 def merged_places(
     places: DataFrame,
     segments: DataFrame,
-    rules: Sequence[DistrictRule],
+    rules: DataFrame,
     effective: date,
     settings: Settings = DEFAULT_SETTINGS,
     now: datetime | None = None,
@@ -46,39 +45,28 @@ def merged_places(
     )
 
 
-def merge_extract(warehouse: Warehouse, segments: DataFrame, rules: Sequence[DistrictRule], effective: date) -> None:
+def merge_extract(warehouse: Warehouse, segments: DataFrame, rules: DataFrame, effective: date) -> None:
     """Replace the stored dimension with its merge. Until that is complete, readers see the previous one."""
     merged = merged_places(warehouse.places.read(), segments, rules, effective, warehouse.settings)
     warehouse.places.replace(merged)
 
 
 def with_place_as_of(readings: DataFrame, places: DataFrame, *attributes: str) -> DataFrame:
-    """Add ``id_lieu`` and ``attributes`` of the version valid on the day of ``date_heure``, and ``nb_candidats``.
+    """Each distinct reading with ``id_lieu`` and ``attributes`` of the version valid on its day, and ``nb_candidats``.
 
-    Of overlapping versions the highest id wins. The range condition is only tried on distinct days and distinct
-    periods of validity. The calendar bounds both, however busy a segment is and however often it was reloaded.
+    Of overlapping versions the highest id wins.
     """
     dated = readings.withColumn("day", F.col("date_heure").cast("date"))
-    periods = places.groupBy("code_segment", "date_debut_validite", "date_fin_validite").agg(
-        F.count("*").alias("versions"), F.max(F.struct("id_lieu", *attributes)).alias("place")
-    )
-    by_day = (
-        dated.select("code_segment", "day")
-        .distinct()
-        .join(periods, "code_segment")
-        .where("date_debut_validite <= day AND (date_fin_validite IS NULL OR day < date_fin_validite)")
-        .groupBy("code_segment", "day")
-        .agg(F.sum("versions").alias("versions"), F.max("place").alias("place"))
-        .select("code_segment", "day", "versions", "place.*")
-    )
-    found = lookup(dated, by_day, ["code_segment", "day"], "left", by="reading_id", measure=True)
+    days = written(dated.select("code_segment", "day").distinct())
+    by_day = valid_on(days, places, "code_segment", "id_lieu", *attributes)
+    found = lookup(dated.distinct(), by_day, days.columns, "left", by="reading_id", measure=True, keys_like=dated)
     return found.selectExpr(*readings.columns, "int(coalesce(versions, 0)) AS nb_candidats", "id_lieu", *attributes)
 
 
 def merge_place_history(spark: SparkSession, data_dir: str, effective: date = date(2025, 1, 15)) -> DataFrame:
     """Merge the road extract into a copy of the place dimension, and return all its rows; new ones lack a stored id."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.new(spark)
-    places, rules = inputs.places, inputs.district_rules()
+    places, rules = inputs.places, inputs.district_rules
     warehouse.places.replace(places)
     merge_extract(warehouse, build_segments(inputs.road_edges, rules), rules, effective)
     return as_doubles(warehouse.places.read()).selectExpr(
@@ -98,6 +86,6 @@ def merge_place_history(spark: SparkSession, data_dir: str, effective: date = da
 def place_as_of_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reading with the version of its segment that was valid on the day it was measured."""
     inputs = Inputs(spark, data_dir)
-    readings = inputs.readings.select("reading_id", "code_segment", "date_heure").distinct()
+    readings = inputs.readings.select("reading_id", "code_segment", "date_heure")
     found = with_place_as_of(readings, inputs.places, "version", "axe_principal", "nombre_voies")
     return found.withColumns({name: F.col(name).cast("int") for name in ("version", "nombre_voies")})

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from jamhouse.functions import clock
 from jamhouse.operators.conform import as_doubles
 from jamhouse.operators.constraints import require_none
+from jamhouse.operators.merge import touched_partitions
 from jamhouse.operators.series import with_timestamp
 from jamhouse.sources.inputs import Inputs
 from jamhouse.sources.tables import Table, is_clustered, partition_of
@@ -29,6 +30,22 @@ def migrate(facts: DataFrame, table: Table) -> None:
     table.replace(in_ranges(facts))
 
 
+def migrate_in_place(table: Table) -> None:
+    """Replace a fact table that has no ranges yet with one that has. Until then, readers see the old one."""
+    facts = table.read()
+    if "range_start" not in facts.columns:
+        migrate(facts, table)
+
+
+def restate(table: Table, corrections: DataFrame, column: str) -> None:
+    """Give the facts listed by ``id_fait`` and ``range_start`` a new value in one column. Only their ranges change."""
+    if touched := touched_partitions(table, corrections):
+        facts = table.read(touched)
+        matched = facts.join(corrections.select("id_fait", F.col(column).alias("corrected")), "id_fait", "left")
+        corrected = matched.withColumn(column, F.coalesce("corrected", column))
+        table.replace_partitions(corrected.select(facts.columns), touched)
+
+
 def stored_ranges(table: Table) -> list[date]:
     """The first day of every range that holds facts, without reading any."""
     return list(map(date.fromisoformat, table.partitions()))

@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 from jamhouse.operators.conform import as_doubles
 from jamhouse.operators.dedupe import keep_highest
 from jamhouse.operators.joins import lookup
-from jamhouse.session import checkpoint
+from jamhouse.plans.maintenance.ranges import in_ranges
+from jamhouse.session import written
 from jamhouse.sources.inputs import Inputs
 from jamhouse.sources.schemas import EVENT_KIND, GRAIN
 from jamhouse.sources.tables import Table
-from jamhouse.sources.warehouse import STAGING, WAREHOUSE, Warehouse
+from jamhouse.sources.warehouse import STAGING, Warehouse
 
 
 def drop_repeated_facts(facts: DataFrame, repaired: Table, removed: Table) -> None:
@@ -19,12 +20,12 @@ def drop_repeated_facts(facts: DataFrame, repaired: Table, removed: Table) -> No
     ``facts`` may be read from ``repaired`` itself. The others are saved first, so a stop in between loses none.
     """
     ends = facts.groupBy(GRAIN).agg(F.min("id_fait").alias("first_id"), F.max("id_fait").alias("last_id"))
-    repeated = ends.where("first_id < last_id").drop("last_id")
-    marked = checkpoint(lookup(facts, repeated, GRAIN, "left", by="id_fait", measure=True))
+    repeated = written(ends.where("first_id < last_id").drop("last_id"))
+    marked = lookup(facts, repeated, GRAIN, "left", by="id_fait", measure=True)
     repeats = marked.where("id_fait > first_id").select(facts.columns)
     saved = removed.create(repeats.schema).read()
     removed.append(repeats.join(saved, ["id_fait", "date_chargement"], "left_anti"))
-    repaired.replace(marked.where("first_id IS NULL OR id_fait = first_id").select(facts.columns))
+    repaired.replace(in_ranges(marked.where("first_id IS NULL OR id_fait = first_id").select(facts.columns)))
 
 
 def describe_repair(kept: DataFrame, removed: DataFrame) -> DataFrame:
@@ -53,15 +54,27 @@ def collapse_event_kinds(events: DataFrame, facts: DataFrame, event_table: Table
     replaced = events.join(survivors, EVENT_KIND).where("id_evenement != survivor").select("id_evenement", "survivor")
     matched = lookup(facts, replaced, "id_evenement", "left", by="id_fait")
     repointed = matched.withColumn("id_evenement", F.coalesce("survivor", "id_evenement"))
-    fact_table.replace(repointed.select(facts.columns))
+    fact_table.replace(in_ranges(repointed.select(facts.columns)))
     newest = keep_highest(events, EVENT_KIND, "date_chargement", "id_evenement").join(survivors, EVENT_KIND)
     event_table.replace(newest.withColumn("id_evenement", F.col("survivor")).select(events.columns))
 
 
+def removed_facts(warehouse: Warehouse) -> Table:
+    return warehouse.table(STAGING, "faits_retires")
+
+
+def repair_facts(warehouse: Warehouse) -> None:
+    drop_repeated_facts(warehouse.facts.read(), warehouse.facts, removed_facts(warehouse))
+
+
+def repair_events(warehouse: Warehouse) -> None:
+    collapse_event_kinds(warehouse.events.read(), warehouse.facts.read(), warehouse.events, warehouse.facts)
+
+
 def dedupe_reloaded_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repair a copy of the fact table to one fact per place and slot, and describe each fact that it keeps."""
     warehouse = Warehouse.new(spark)
-    repaired, removed = warehouse.table(WAREHOUSE, "fait_trafic"), warehouse.table(STAGING, "faits_retires")
+    repaired, removed = warehouse.facts, removed_facts(warehouse)
     drop_repeated_facts(Inputs(spark, data_dir).facts, repaired, removed)
     return as_doubles(describe_repair(repaired.read(), removed.read()))
 
@@ -69,7 +82,7 @@ def dedupe_reloaded_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 def overwrite_event_kinds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Collapse event kinds that were loaded twice, and return each kind with the rows and facts that it absorbed."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.new(spark)
-    events, facts, fact_table = inputs.events, inputs.facts, warehouse.table(WAREHOUSE, "fait_trafic")
+    events, facts, fact_table = inputs.events, inputs.facts, warehouse.facts
     collapse_event_kinds(events, facts, warehouse.events, fact_table)
     return (
         as_doubles(warehouse.events.read())

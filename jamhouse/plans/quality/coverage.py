@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from jamhouse.functions import clock
 from jamhouse.functions.traffic import is_valid_reading
 from jamhouse.operators.dedupe import keep_lowest
+from jamhouse.operators.joins import lookup
 from jamhouse.operators.ranking import with_previous
 from jamhouse.operators.totals import fact_totals, mean
 from jamhouse.plans.ingest.weather import hourly_weather
@@ -42,7 +43,8 @@ def monthly_coverage(facts: DataFrame, places: DataFrame) -> DataFrame:
     The grid of all places and slots is never built: silences are the distances between measured slots.
     """
     key, day = F.col("id_temps"), clock.SLOTS_PER_DAY
-    measured = facts.select("id_lieu", "id_temps").distinct().join(places.select("id_lieu"), "id_lieu")
+    wanted = lookup(facts, places.select("id_lieu"), "id_lieu", "left_semi", by="id_fait", measure=True)
+    measured = wanted.select("id_lieu", "id_temps").distinct()
     slots = measured.withColumn("month", clock.key_date(clock.start_of_month(key)))
     slots = slots.withColumn("slot", clock.key_slot(key) - F.unix_date("month") * day)
     previous = F.lag("slot", default=-1).over(Window.partitionBy("id_lieu", "month").orderBy("slot"))

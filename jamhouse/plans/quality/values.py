@@ -16,7 +16,6 @@ from jamhouse.operators.constraints import (
     violation_counts,
 )
 from jamhouse.plans.ingest.roads import build_segments
-from jamhouse.plans.load.calendar import build_calendar
 from jamhouse.plans.load.facts import range_rules
 from jamhouse.plans.load.places import segment_bound_rules
 from jamhouse.settings import DEFAULT_SETTINGS, Settings
@@ -71,7 +70,7 @@ def oversized_values(segments: DataFrame, readings: DataFrame) -> DataFrame:
     )
 
 
-def constraint_violations(star: Star, calendar: DataFrame) -> DataFrame:
+def constraint_violations(star: Star, calendar: DataFrame | None) -> DataFrame:
     """How many rows of each stored table break each of its declared constraints, in one scan per table."""
     calendar_rules = {name: not_between(name, *bounds) for name, bounds in CALENDAR_RANGES.items()}
     calendar_rules["minute"] = not_among("minute", range(0, 60, clock.SLOT_MINUTES))
@@ -86,6 +85,8 @@ def constraint_violations(star: Star, calendar: DataFrame) -> DataFrame:
     ]
     reports = []
     for name, rows, schema, ranges in tables:
+        if rows is None:
+            continue
         counts = violation_counts(rows, declared_rules(schema) | ranges, key=schema.names[0])
         reports.append(counts.select(F.lit(name).alias("table_name"), "*"))
     return union_all(*reports)
@@ -106,10 +107,13 @@ def check_fact_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_type_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Incoming segments and readings whose values are too long or too large for the warehouse."""
     inputs = Inputs(spark, data_dir)
-    return oversized_values(build_segments(inputs.road_edges, rules=()), inputs.readings)
+    return oversized_values(build_segments(inputs.road_edges), inputs.readings)
 
 
 def check_table_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every required-value, length and range constraint of the star schema, with its number of violations."""
-    calendar = build_calendar(spark).withColumn("date_creation", clock.at())
-    return constraint_violations(Inputs(spark, data_dir).star, calendar)
+    """Every required-value, length and range constraint of the star schema, with its number of violations.
+
+    Those of the calendar are left out where none is stored.
+    """
+    inputs = Inputs(spark, data_dir)
+    return constraint_violations(inputs.star, inputs.calendar)

@@ -7,17 +7,24 @@ from typing import Any, Literal
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jamhouse.functions import clock
 from jamhouse.functions.calendar import ATTRIBUTES
 from jamhouse.operators.conform import as_doubles
 from jamhouse.operators.joins import lookup
 from jamhouse.operators.series import with_timestamp
 from jamhouse.operators.totals import combined, fact_totals
-from jamhouse.plans.load.calendar import build_calendar
+from jamhouse.plans.load.calendar import build_calendar, calendar_days
 from jamhouse.plans.reporting.figures import FIGURES, figures
 from jamhouse.settings import DEFAULT_SETTINGS, Settings
 from jamhouse.sources.inputs import Inputs
 from jamhouse.sources.warehouse import Star
 
+# The attributes of time that single out stretches of days, rather than parts of every week.
+_PERIODS = {
+    f"temps.{name}"
+    for name in ("annee", "trimestre", "saison", "mois", "nom_mois", "semaine_annee", "jour_mois", "date_complete")
+}
+
 
 def _dimensions(star: Star) -> dict[str, DataFrame]:
     """The stored dimensions. Each is the table ``dim_<name>`` with the key ``id_<name>``."""
@@ -30,12 +37,20 @@ def _dimensions(star: Star) -> dict[str, DataFrame]:
     }
 
 
-def register_star(star: Star, settings: Settings = DEFAULT_SETTINGS) -> None:
-    """Make ``fait_trafic`` and its six dimensions known to ``spark.sql``."""
-    with_timestamp(star.facts).createOrReplaceTempView("fait_trafic")
-    calendar = build_calendar(star.facts.sparkSession, settings)
-    for name, members in {**_dimensions(star), "temps": calendar}.items():
-        members.createOrReplaceTempView(f"dim_{name}")
+def register_star(star: Star, settings: Settings = DEFAULT_SETTINGS, calendar: DataFrame | None = None) -> list[str]:
+    """Make ``fait_trafic`` and its six dimensions known to ``spark.sql``, and return their names.
+
+    Stored facts keep their own ``ts`` and ``range_start``, so filters on these reach the files. The calendar has
+    ``range_start`` too: joined ``USING (id_temps, range_start)``, its filters prune the ranges that are read.
+    """
+    facts = star.facts if "ts" in star.facts.columns else with_timestamp(star.facts)
+    calendar = build_calendar(facts.sparkSession, settings) if calendar is None else calendar
+    calendar = calendar.withColumn("range_start", clock.range_start(F.col("date_heure")))
+    tables = {"fait_trafic": facts, "dim_temps": calendar}
+    tables |= {f"dim_{name}": members for name, members in _dimensions(star).items()}
+    for name, rows in tables.items():
+        rows.createOrReplaceTempView(name)
+    return list(tables)
 
 
 def slice_and_dice(
@@ -44,8 +59,9 @@ def slice_and_dice(
     measures: Sequence[str] = ("nb_mesures", "congestion_moyenne"),
     where: Mapping[str, Any] | None = None,
     subtotals: Literal["rollup", "cube"] | None = None,
+    settings: Settings = DEFAULT_SETTINGS,
 ) -> DataFrame:
-    """Group the facts by any attributes. Only the dimensions named are read.
+    """Group the facts by any attributes. Only the dimensions named, and the weekly ranges asked for, are read.
 
     Args:
         by: attributes such as ``temps.annee``, ``lieu.quartier`` or ``fait.niveau_service``. Each gives a column
@@ -63,7 +79,7 @@ def slice_and_dice(
         needed[source].append(value.alias(_column(name)))
 
     places = dimensions.pop("lieu")
-    rows = star.facts.select("*", *needed["fait"], *needed["temps"])
+    rows = _pruned(star.facts, where, settings).select("*", *needed["fait"], *needed["temps"])
     for source, members in dimensions.items():
         if needed[source]:
             rows = lookup(rows, members.select(f"id_{source}", *needed[source]), f"id_{source}", "left", by="id_fait")
@@ -83,6 +99,28 @@ def slice_and_dice(
     return combined(groups, F.grouping_id().alias("niveau")).select(*keys, "niveau", *figures(*measures))
 
 
+def _pruned(facts: DataFrame, where: Mapping[str, Any], settings: Settings) -> DataFrame:
+    """Restate conditions on years, months and dates as bounds on stored columns, by trying them on the calendar's days.
+
+    Facts outside the calendar are let through, to be judged by the conditions themselves.
+    """
+    conditions = {name: wanted for name, wanted in where.items() if name in _PERIODS}
+    if not conditions:
+        return facts
+    key = F.col("id_temps")
+    attributes = {_column(name): ATTRIBUTES[name.removeprefix("temps.")](key) for name in conditions}
+    chosen = _filtered(calendar_days(facts.sparkSession, settings).withColumns(attributes), conditions)
+    days = [day for (day,) in chosen.select(clock.key_date(key)).collect()]
+
+    in_calendar = key.between(*clock.key_bounds(settings.first_day, settings.last_day))
+    facts = facts.where(~in_calendar | key.between(*clock.key_bounds(min(days), max(days))) if days else ~in_calendar)
+    if "range_start" not in facts.columns:
+        return facts
+    start = F.col("range_start")
+    inner = (start >= settings.first_day) & (start < clock.range_of(settings.last_day))
+    return facts.where(~inner | start.isin(*set(map(clock.range_of, days))))
+
+
 def _column(attribute: str) -> str:
     return attribute.replace(".", "_")
 

@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from jamhouse.functions import clock, traffic
-from jamhouse.functions.calendar import DAY_NAMES, calendar_attributes, day_name
+from jamhouse.functions.calendar import DAY_NAMES, calendar_attributes, calendar_columns, day_name
 from jamhouse.functions.labels import month_label, shortened
 from jamhouse.functions.numeric import percent
 from jamhouse.operators.conform import as_doubles
 from jamhouse.operators.ranking import numbered, top, top_per_group
-from jamhouse.operators.totals import exact_mean, fact_totals, totals_by_place
+from jamhouse.operators.totals import combined, exact_mean, fact_totals, totals_by_place
 from jamhouse.plans.reporting.figures import figures
 from jamhouse.plans.reporting.marts import ROAD, active, road_mart, weather_mart, week_mart
 from jamhouse.sources.inputs import Inputs
@@ -26,7 +26,7 @@ def in_district(rows: DataFrame, district: str | None) -> DataFrame:
 def headline_figures(facts: DataFrame) -> DataFrame:
     """One row. Without facts the count is 0 and everything else null."""
     has_facts = F.col("facts") > 0
-    totals = fact_totals(facts).select(
+    totals = fact_totals(facts).fillna({"facts": 0}).select(
         *figures(total_mesures="nb_mesures", congestion_moyenne="congestion_moyenne"),
         *figures(vitesse_moyenne="vitesse_moy_kmh", volume_total="volume_total"),
         F.when(has_facts, F.col("incidents")).alias("total_incidents"),
@@ -95,6 +95,19 @@ def district_weeks(facts: DataFrame, places: DataFrame, district: str | None = N
     """The same for one district or for each, from the facts of its places, active or not."""
     periods = calendar_attributes("jour_semaine", "heure")
     totals = totals_by_place(facts, in_district(places, district), "quartier", **periods)
+    return _displayed_totals(totals)
+
+
+def all_weeks(facts: DataFrame, places: DataFrame) -> DataFrame:
+    """Every district's week and the town's from one scan. Only the town's counts the facts of unknown places."""
+    period = ["jour_semaine", "heure"]
+    by_place = fact_totals(facts, "id_lieu", *calendar_columns(*period)).join(places, "id_lieu", "left")
+    groups = by_place.groupingSets([["quartier", *period], period], "quartier", *period)
+    totals = combined(groups, F.grouping("quartier").alias("whole_town"))
+    return _displayed_totals(totals.where("whole_town = 1 OR quartier IS NOT NULL"))
+
+
+def _displayed_totals(totals: DataFrame) -> DataFrame:
     means = {"indice_cong_moyen": exact_mean("index"), "vitesse_moy": exact_mean("speed")}
     return _displayed_week(totals.withColumns(means).withColumnRenamed("volume_sum", "volume_total"))
 
@@ -188,8 +201,7 @@ def weather_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 def week_profile_by_district(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weekday-by-hour profile of every district and of the whole town, with heat intensity."""
     inputs = Inputs(spark, data_dir)
-    facts = inputs.facts
-    return as_doubles(district_weeks(facts, inputs.places).unionByName(town_week(week_mart(facts))))
+    return as_doubles(all_weeks(inputs.facts, inputs.places))
 
 
 def week_heatmap(spark: SparkSession, data_dir: str, district: str | None = None) -> DataFrame:

@@ -1,26 +1,30 @@
 """Files for use outside the warehouse: the dashboard's JSON and a shareable sample of the facts."""
 
 import hashlib
-from collections.abc import Callable
+from collections.abc import Mapping
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jamhouse.functions import clock
+from jamhouse.functions.calendar import weekday
 from jamhouse.operators.conform import as_doubles, union_all
 from jamhouse.operators.sampling import repeatable_sample
 from jamhouse.operators.series import with_timestamp
-from jamhouse.plans.reporting import dashboard
+from jamhouse.operators.totals import totalled
 from jamhouse.plans.reporting.marts import road_mart, weather_mart, week_mart
-from jamhouse.session import checkpoint, concurrently
+from jamhouse.plans.reporting.requests import BY_PLACE, BY_TIME, PLACES, REQUESTS, summarise_records
+from jamhouse.session import concurrently, written
 from jamhouse.sources.files import CSV, JSON
 from jamhouse.sources.inputs import Inputs
 from jamhouse.sources.tables import Table
 from jamhouse.sources.warehouse import DATAMART, Warehouse
 
-DISTRICT_EXPORTS = ("axes_critiques_filtres", "profil_semaine_filtre")
+DISTRICT_EXPORTS = [name for name, request in REQUESTS.items() if request.whole_town]
 SAMPLE_SIZE = 10_000
-_CONGESTION_COLUMNS = ("congestion_moyenne", "indice_cong_moyen", "congestion_moy")
+_A_MONDAY = date(2024, 1, 1)
 
 
 def export_table(warehouse: Warehouse, name: str) -> Table:
@@ -29,25 +33,35 @@ def export_table(warehouse: Warehouse, name: str) -> Table:
 
 
 def export_dashboard(warehouse: Warehouse, facts: DataFrame, places: DataFrame, events: DataFrame) -> list[str]:
-    """Write the result of every dashboard request as JSON records, and return the exports' names."""
-    roads = checkpoint(road_mart(facts, places))
-    requests = {
-        "stats_globales": lambda: dashboard.headline_figures(facts),
-        "axes_critiques": lambda: dashboard.worst_roads(roads),
-        "axes_critiques_filtres": lambda: dashboard.leaderboards(roads),
-        "impact_meteo": lambda: dashboard.ranked_weather(weather_mart(facts, events)),
-        "profil_semaine": lambda: dashboard.town_week(week_mart(facts)),
-        "profil_semaine_filtre": lambda: dashboard.district_weeks(facts, places),
-        "evolution_mensuelle": lambda: dashboard.months(facts),
-        "carte_axes": lambda: dashboard.markers(facts, places),
-        "quartiers": lambda: dashboard.districts(places),
+    """Write the result of every dashboard request as JSON records, and return the exports' names.
+
+    The facts are scanned once for all of them. A mart that the warehouse has published is read, not computed again.
+    """
+    by_place, by_time = _shared_totals(facts)
+    marts = {
+        "vm_axes_critiques": road_mart(by_place, places),
+        "vm_impact_meteo": weather_mart(by_time, events),
+        "vm_profil_semaine": week_mart(by_time),
     }
-    concurrently(warehouse.spark, *(partial(_export, warehouse, *request) for request in requests.items()))
-    return list(requests)
+    published = {name: warehouse.mart(name).read() for name in marts if warehouse.mart(name).exists()}
+    sources = {PLACES: places, BY_PLACE: by_place, BY_TIME: by_time} | marts | published
+    concurrently(warehouse.spark, *(partial(_export, warehouse, name, sources) for name in REQUESTS))
+    return list(REQUESTS)
 
 
-def _export(warehouse: Warehouse, name: str, request: Callable[[], DataFrame]) -> None:
-    table, records = export_table(warehouse, name), as_doubles(request())
+def _shared_totals(facts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Totals by place and hour of the week, as if all facts lay in one week, and totals by hour and event."""
+    key = F.col("id_temps")
+    hour = clock.start_of_hour(key)
+    folded = clock.day_key(F.date_add(F.lit(_A_MONDAY), weekday(key))) + (hour - clock.start_of_day(key))
+    by_place, by_time = ["id_lieu", "folded"], ["id_evenement", "hour"]
+    timed = facts.withColumns({"folded": folded, "hour": hour})
+    totals = written(totalled(timed.groupingSets([by_place, by_time], *by_place, *by_time)))
+    return tuple(totals.dropna(subset=time).withColumnRenamed(time, "id_temps") for time in ("folded", "hour"))
+
+
+def _export(warehouse: Warehouse, name: str, sources: Mapping[str, DataFrame]) -> None:
+    table, records = export_table(warehouse, name), REQUESTS[name].rows(sources.get)
     table.replace(records.withColumn("district", F.sha2("quartier", 256)) if table.partition_by else records)
 
 
@@ -59,17 +73,6 @@ def read_export(warehouse: Warehouse, name: str, district: str | None = None) ->
     return export_table(warehouse, name).read(folders).drop("district")
 
 
-def summarise_export(warehouse: Warehouse, name: str) -> DataFrame:
-    """One row by which to reconcile an export with its query."""
-    records = read_export(warehouse, name)
-    congestion = next((column for column in _CONGESTION_COLUMNS if column in records.columns), "NULL")
-    return records.agg(
-        F.lit(name).alias("export_name"),
-        F.count("*").alias("nb_records"),
-        F.expr(f"double(sum(CAST({congestion} AS DECIMAL(8, 3)))) AS congestion_sum"),
-    )
-
-
 def export_sample(warehouse: Warehouse, facts: DataFrame, size: int = SAMPLE_SIZE) -> Table:
     """Write a uniform sample of the facts as one small CSV file."""
     measures = ["volume_vehicules", "vitesse_moyenne_kmh", "vitesse_libre_kmh", "indice_congestion", "niveau_service"]
@@ -83,7 +86,7 @@ def export_dashboard_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the results behind all nine dashboard requests as JSON, and summarise the files as read back."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.new(spark)
     names = export_dashboard(warehouse, inputs.facts, inputs.places, inputs.events)
-    return union_all(*(summarise_export(warehouse, name) for name in names))
+    return union_all(*(summarise_records(read_export(warehouse, name), export_name=name) for name in names))
 
 
 def sample_traffic_extract(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 ``heures_bloquees`` counts 5-minute facts, not hours: the name is the published one.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from functools import partial
 from typing import NamedTuple
 
@@ -120,9 +120,10 @@ MARTS = (
 )
 
 
-def publish_marts(warehouse: Warehouse, star: Star) -> None:
-    """Recompute the marts side by side. Each replaces its predecessor only once it is completely written."""
-    concurrently(warehouse.spark, *(partial(_publish, warehouse, mart, star) for mart in MARTS))
+def publish_marts(warehouse: Warehouse, star: Star, only: Collection[str] | None = None) -> None:
+    """Recompute the marts, or ``only`` some, side by side. Each replaces its predecessor once it is fully written."""
+    chosen = (mart for mart in MARTS if only is None or mart.name in only)
+    concurrently(warehouse.spark, *(partial(_publish, warehouse, mart, star) for mart in chosen))
 
 
 def _publish(warehouse: Warehouse, mart: Mart, star: Star) -> None:

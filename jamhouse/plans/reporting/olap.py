@@ -21,6 +21,7 @@ PLACE_HIERARCHY = ("arrondissement", "quartier", "axe_principal", "nom_segment")
 # By the number of levels that are rolled up.
 DRILL_LEVELS = ("Niveau SEGMENT", "Niveau AXE", "Niveau QUARTIER", "Niveau ARRONDISSEMENT", "Niveau VILLE")
 DAY_BY_HOUR = "Jour x Heure"
+_CUBE_FIGURES = ("nb_mesures", "congestion_moyenne", "vitesse_moy_kmh", "volume_total")
 
 
 def roll_up_time(facts: DataFrame) -> DataFrame:
@@ -56,7 +57,9 @@ def rain_kinds(events: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> Data
 def slice_by_rain(facts: DataFrame, events: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Facts under rain, by condition, time band and weekend."""
     kind, periods = ("condition_meteo", "impact_trafic"), calendar_attributes("tranche_horaire", "est_weekend")
-    return totals_by_event(facts, rain_kinds(events, settings), *kind, **periods).select(
+    kinds = rain_kinds(events, settings)
+    rainy = lookup(facts, kinds.select("id_evenement"), "id_evenement", "left_semi", by="id_fait")
+    return totals_by_event(rainy, kinds, *kind, **periods).select(
         *kind,
         *periods,
         *figures("nb_mesures", "congestion_moyenne", "vitesse_moy_kmh", "delai_moy_min"),
@@ -86,17 +89,20 @@ def dice_rainy_day(
     return combinations.orderBy(F.desc("congestion_moyenne"), *keys).limit(count)
 
 
+def _cube_cells(facts: DataFrame, events: DataFrame) -> DataFrame:
+    return (
+        fact_totals(facts, "id_evenement", *calendar_columns("jour_semaine", "heure"))
+        .join(events.withColumnRenamed("sous_type", "condition_meteo"), "id_evenement")
+        .withColumn("nom_jour", calendar.day_name(F.col("jour_semaine")))
+    )
+
+
 def cube_day_hour_event(facts: DataFrame, events: DataFrame) -> DataFrame:
     """Every subtotal over day name, day number, hour and kind of event, labelled in ``dimension_active``.
 
     The day is in the cube twice, by name and by number, so each cell appears with and without its number.
     """
     keys = ["nom_jour", "jour_semaine", "heure", "condition_meteo"]
-    cells = (
-        fact_totals(facts, "id_evenement", *calendar_columns("jour_semaine", "heure"))
-        .join(events.withColumnRenamed("sous_type", "condition_meteo"), "id_evenement")
-        .withColumn("nom_jour", calendar.day_name(F.col("jour_semaine")))
-    )
     any_day, _, any_hour, any_event = (F.grouping(key) == 1 for key in keys)
     labels = [
         (~any_event, "Jour x Heure x Meteo"),
@@ -104,9 +110,15 @@ def cube_day_hour_event(facts: DataFrame, events: DataFrame) -> DataFrame:
         (any_hour, "Total par JOUR"),
         (any_day, "Total par HEURE"),
     ]
-    return combined(cells.cube(*keys), first_match(labels, DAY_BY_HOUR).alias("dimension_active")).select(
-        *keys, "dimension_active", *figures("nb_mesures", "congestion_moyenne", "vitesse_moy_kmh", "volume_total")
-    )
+    cube = combined(_cube_cells(facts, events).cube(*keys), first_match(labels, DAY_BY_HOUR).alias("dimension_active"))
+    return cube.select(*keys, "dimension_active", *figures(*_CUBE_FIGURES))
+
+
+def day_by_hour(facts: DataFrame, events: DataFrame) -> DataFrame:
+    """The cube's weekday-by-hour face alone: two of its sixteen grouping sets."""
+    keys = ["nom_jour", "jour_semaine", "heure"]
+    face = combined(_cube_cells(facts, events).groupingSets([keys, ["nom_jour", "heure"]], *keys))
+    return face.select(*keys, *figures(*_CUBE_FIGURES), hour_label(F.col("heure")).alias("libelle"))
 
 
 def roads_by_month(facts: DataFrame, places: DataFrame) -> DataFrame:
@@ -167,8 +179,8 @@ def day_hour_weather_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def day_hour_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cube's weekday-by-hour face, over all weather, with a label for each hour."""
-    cells = day_hour_weather_cube(spark, data_dir).where(F.col("dimension_active") == DAY_BY_HOUR)
-    return cells.drop("condition_meteo", "dimension_active").withColumn("libelle", hour_label(F.col("heure")))
+    inputs = Inputs(spark, data_dir)
+    return as_doubles(day_by_hour(inputs.facts, inputs.events))
 
 
 def monthly_road_ranking(spark: SparkSession, data_dir: str) -> DataFrame:

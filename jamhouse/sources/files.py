@@ -1,5 +1,6 @@
 """The file formats that the warehouse reads and writes."""
 
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
@@ -45,8 +46,8 @@ CSV = FileFormat(
         "ignoreTrailingWhiteSpace": "false",
         "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
     },
-    # With a noncharacter as the null marker, an empty field reads as null and a quoted one as empty text.
-    read_options={"multiLine": "true", "nullValue": "\uffff", "enforceSchema": "false", "mode": "FAILFAST"},
+    # With a null marker that no text equals, an empty field reads as null and a quoted one as empty text.
+    read_options={"multiLine": "true", "nullValue": uuid.uuid4().hex, "enforceSchema": "false", "mode": "FAILFAST"},
     spellings={"double": plain_text, "boolean": lambda flag: F.initcap(flag.cast("string"))},
 )
 

@@ -6,14 +6,11 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from jamhouse.functions.roads import DistrictRule
 from jamhouse.sources import schemas
 from jamhouse.sources.folders import Folder
 from jamhouse.sources.tables import Table
 from jamhouse.sources.warehouse import WAREHOUSE, Star
 
-MAX_DISTRICT_RULES = 1_000
-
 
 @dataclass(frozen=True)
 class Inputs:
@@ -35,6 +32,10 @@ class Inputs:
     def road_edges(self) -> DataFrame:
         return self._read("road_edges", schemas.ROAD_EDGES)
 
+    @property
+    def district_rules(self) -> DataFrame:
+        return self._read("district_rules", schemas.DISTRICT_RULES)
+
     @property
     def weather_documents(self) -> DataFrame:
         return self._read("weather_docs", schemas.WEATHER_DOCUMENTS)
@@ -75,14 +76,13 @@ class Inputs:
     def trips(self) -> DataFrame:
         return self._read("dim_trajet", schemas.TRIPS)
 
+    @property
+    def calendar(self) -> DataFrame | None:
+        """None unless one is stored: reports do without it."""
+        if "dim_temps" in self._stored_tables or Folder(self.spark, self.folder).names("dim_temps.parquet"):
+            return self._read("dim_temps", schemas.CALENDAR)
+        return None
+
     @property
     def star(self) -> Star:
         return Star(self.facts, self.places, self.events, self.vehicles, self.sensors, self.trips)
-
-    def district_rules(self) -> list[DistrictRule]:
-        """The hand-kept keyword rules in order of precedence. They are compiled into expressions."""
-        table = self._read("district_rules", schemas.DISTRICT_RULES)
-        rows = table.orderBy("rule_order").drop("rule_order").take(MAX_DISTRICT_RULES + 1)
-        if len(rows) > MAX_DISTRICT_RULES:
-            raise ValueError(f"district_rules holds more than {MAX_DISTRICT_RULES} keywords.")
-        return [DistrictRule(*row) for row in rows]

@@ -63,9 +63,9 @@ class Table:
         self._format = file_format
         self._folder = Folder(spark, path)
 
-    def version(self) -> Version:
-        """The current version; number 0 if the table was never published."""
-        name = self._folder.last_name("_versions/*.json")
+    def version(self, number: int | None = None) -> Version:
+        """The version with this number, or the current one; number 0 if the table was never published."""
+        name = self._folder.last_name("_versions/*.json" if number is None else f"_versions/{number:08d}.json")
         return Version(**json.loads(self._folder.read_text(f"_versions/{name}"))) if name else _UNPUBLISHED
 
     def exists(self) -> bool:

@@ -14,14 +14,14 @@ STAGING, WAREHOUSE, DATAMART = LAYERS = ("staging", "warehouse", "datamart")
 
 
 class Star(NamedTuple):
-    """The fact table and its stored dimensions. The sixth, time, is computed from ``id_temps``."""
+    """The fact table and those stored dimensions that a job needs. The sixth, time, follows from ``id_temps``."""
 
     facts: DataFrame
-    places: DataFrame
-    events: DataFrame
-    vehicles: DataFrame
-    sensors: DataFrame
-    trips: DataFrame
+    places: DataFrame | None = None
+    events: DataFrame | None = None
+    vehicles: DataFrame | None = None
+    sensors: DataFrame | None = None
+    trips: DataFrame | None = None
 
 
 @dataclass(frozen=True)
@@ -81,7 +81,10 @@ class Warehouse:
     def trips(self) -> Table:
         return self.table(WAREHOUSE, "dim_trajet")
 
+    @property
+    def star_tables(self) -> tuple[Table, ...]:
+        return self.facts, self.places, self.events, self.vehicles, self.sensors, self.trips
+
     @property
     def star(self) -> Star:
-        tables = self.facts, self.places, self.events, self.vehicles, self.sensors, self.trips
-        return Star(*(table.read() for table in tables))
+        return Star(*(table.read() for table in self.star_tables))

@@ -59,6 +59,14 @@ class Network:
             shapes[edge.v] |= {(round(length + edge.length, 3), hops + 1) for length, hops in shapes[edge.u]}
         return shapes
 
+    def best_routes(self, origin: int) -> dict[int, list]:
+        """The edges of the quickest route to each node that has the fewest, and then the lowest from its end."""
+        routes = {origin: []}
+        for edge in self._quickest_edges(origin):
+            offer = [*routes[edge.u], edge.name]
+            routes[edge.v] = min(offer, routes.get(edge.v, offer), key=lambda route: (len(route), route[::-1]))
+        return routes
+
     def route_shares(self) -> Counter:
         """Each edge's share of all quickest routes."""
         crossings, pairs = Counter(), 0

@@ -1,4 +1,5 @@
 import os
+from functools import partial
 
 import pytest
 
@@ -6,6 +7,7 @@ from jamhouse.session import build_session
 from jamhouse.sources.inputs import Inputs
 from jamhouse.sources.warehouse import Warehouse
 from tests.awkward_town import write_awkward_town
+from tests.by_hand import run_job
 
 
 @pytest.fixture(scope="session")
@@ -62,3 +64,8 @@ def awkward(spark, awkward_dir):
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture
+def run(spark, tmp_path):
+    return partial(run_job, spark, tmp_path)

@@ -2,17 +2,20 @@
 
 import math
 import random
+from collections import Counter
 from datetime import timedelta
 from itertools import combinations_with_replacement
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from jamhouse.plans.analysis import distributions, jams, network, radius
+from jamhouse.session import concurrently
 from jamhouse.sources.inputs import Inputs
 from jamhouse.statements import statement
 from tests import brute_force, builders
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, run_sql, values
 
 SLOT = timedelta(minutes=5)
 # Hours for 2,100 km on each class of road.
@@ -75,11 +78,11 @@ def test_jam_clusters(spark, town):
 
 
 def test_district_route_times(spark, town):
-    segments, rules = segments_of(town), Inputs(spark, town).district_rules()
+    segments, rules = segments_of(town), sorted(Inputs(spark, town).district_rules.collect())
     anchors = {}
     for segment in sorted(segments, key=lambda segment: (-segment["length_m"], segment["edge_seq"])):
         districts = [
-            rule.district for rule in rules if rule.district and rule.keyword in segment["nom_segment"].lower()
+            rule.quartier for rule in rules if rule.quartier and rule.mot_cle in segment["nom_segment"].lower()
         ]
         if districts:
             anchors.setdefault(districts[0], segment["u"])
@@ -103,13 +106,53 @@ def test_route_shares_are_exact_on_a_small_network(spark, awkward_dir):
     assert dict(network.critical_link_shares(spark, awkward_dir).collect()) == pytest.approx(expected)
 
 
-@pytest.mark.parametrize("origins", [64, network.SAMPLED_ORIGINS])
-def test_route_shares_from_a_sample_of_origins(inputs, data_dir, origins):
-    exact = network_of(segments_of(data_dir)).route_shares()
-    found = dict(network.route_shares(inputs.road_edges, origins).collect())
+def assert_within_the_allowed_error(found: dict, exact: Counter) -> None:
     assert max(abs(share - exact[code]) for code, share in found.items()) <= 0.05
     assert sum(found.values()) == pytest.approx(sum(exact.values()), rel=0.1)
-    assert dict(network.route_shares(inputs.road_edges.repartition(5), origins).collect()) == found
+
+
+def test_route_shares_from_a_sample_of_origins(spark, inputs, data_dir):
+    def shares(edges, error):
+        return lambda: dict(network.route_shares(edges, error).collect())
+
+    edges, exact = inputs.road_edges, network_of(segments_of(data_dir)).route_shares()
+    rough, again, fine = concurrently(spark, shares(edges, 0.2), shares(edges.repartition(5), 0.2), shares(edges, 0.05))
+    assert_within_the_allowed_error(rough, exact)
+    assert_within_the_allowed_error(fine, exact)
+    assert again == rough
+
+
+def test_route_shares_where_most_nodes_reach_almost_nothing(spark):
+    star = [pair for leaf in range(1, 201) for pair in ((0, leaf), (leaf, 0))]
+    cut_off = [(node, node + 1) for node in range(1_000, 25_000, 2)]
+    dead_ends = [(7, 999), *((node, 999) for node in range(1_000, 13_000))]
+
+    def compare(pairs: list[tuple[int, int]]) -> None:
+        lines = ({"u": u, "v": v, "vertices": builders.line((u % 97 / 1e3, 4), (9, v % 89 / 1e3))} for u, v in pairs)
+        exact = brute_force.Network(brute_force.Edge(f"OSM_{u}_{v}_0", u, v, 1) for u, v in pairs).route_shares()
+        assert_within_the_allowed_error(dict(network.route_shares(builders.edges(spark, *lines)).collect()), exact)
+
+    concurrently(spark, lambda: compare(star + cut_off), lambda: compare(star + dead_ends))
+
+
+def test_a_wide_kind_does_not_widen_the_search_for_narrow_ones(spark):
+    def candidates(*radii: float) -> int:
+        circles = spark.createDataFrame([(4.2, 9.0, km) for km in radii], ["latitude", "longitude", "rayon_impact_km"])
+        levels = radius.Levels(circles)
+        return levels.nearby(levels.placed(points), circles).where("rayon_impact_km < 1").count()
+
+    points = spark.range(10_000).selectExpr("4.15D + id % 100 / 1000 AS lat", "8.95D + id div 100 / 1000 AS lon")
+    assert candidates(0.4) == candidates(0.4, 99.0) < 150
+
+
+def test_the_pairs_of_a_hot_junction_and_of_a_hot_code_are_spread_over_tasks(strained):
+    codes = [*(f"OSM_{start}_0_0" for start in range(1, 1_001)), *["OSM_0_1_0"] * 1_000]
+    places = builders.places(strained, *({"code_segment": code} for code in codes))
+    flowing = ({"id_lieu": place, "id_temps": key} for place in range(1, 1_001) for key in (202403040800, 202403040805))
+    queued = ({"id_lieu": place, "indice_congestion": 3} for place in range(1_001, 2_001))
+    facts = builders.facts(strained, *flowing, *queued)
+    per_task = values(jams.spillback_occasions(facts, places).groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(per_task) == 999_000 and max(per_task) < 600_000
 
 
 def test_rims_that_cut_through_a_crowded_spot(spark, tmp_path):

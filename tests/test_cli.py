@@ -41,6 +41,9 @@ def test_loading_maintaining_and_querying_a_warehouse(spark, awkward, awkward_di
     run("refresh-marts")
     assert f"|{count}" in run("sql", "SELECT sum(nb_mesures) FROM vm_profil_semaine")
     assert "false" not in run("build-models")
+    assert f'"total_mesures":{count},' in run("request", "stats_globales")
+    run("repair", "facts")
+    run("restate-weather", "--data", awkward_dir)
     run("export-dashboard")
     assert values(read_export(warehouse, "stats_globales"), "total_mesures") == [count]
 

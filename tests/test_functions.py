@@ -14,16 +14,9 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from jamhouse.functions import calendar, clock, geo, labels, numeric, roads, traffic, weather
 from jamhouse.functions.grid import Grid
-from jamhouse.functions.roads import DistrictRule
 from tests.builders import key, line
 
 NAN = float("nan")
-RULES = [
-    DistrictRule("nord", "Nord", "1er", True),
-    DistrictRule("sud", "Sud", None, False),
-    DistrictRule("été", None, None, True),
-    DistrictRule("a.c", "Ouest", "3e", True),
-]
 
 
 def apply(spark, function, *columns: list) -> list:
@@ -103,20 +96,6 @@ def test_weather_conditions(spark):
     assert apply(spark, weather.weather_condition, rain, code) == expected
 
 
-def test_keywords_match_in_rule_order_and_letter_for_letter(spark):
-    def placed(name):
-        return F.struct(*roads.district_and_borough(name, RULES, "Ville", "5e"), roads.is_critical(name, RULES))
-
-    expected = {
-        "Axe Sud-NORD": ("Nord", "1er", True),
-        "Rue Sudre": ("Sud", None, False),
-        "Allée de l'ÉTÉ": ("Ville", "5e", True),
-        "Allee de l'ete": ("Ville", "5e", False),
-        "abc": ("Ville", "5e", False),
-    }
-    assert apply(spark, placed, list(expected)) == list(expected.values())
-
-
 def test_calendar_attributes(spark):
     def described(time_key):
         category = calendar.time_category(calendar.is_peak(time_key), calendar.is_weekend(time_key))

@@ -4,8 +4,8 @@ import csv
 from datetime import datetime
 from pathlib import Path
 
-from jamhouse.functions.roads import DistrictRule
 from jamhouse.plans.ingest import measure_files, measures, roads, weather
+from jamhouse.plans.load.places import as_places
 from jamhouse.sources import schemas
 from tests import builders
 from tests.builders import measure_text, weather_body
@@ -27,7 +27,7 @@ def csv_records(table) -> list[dict]:
 def test_segment_files(spark, warehouse):
     name = 'Pont "Nord", à l\'est\\'
     edges = builders.edges(spark, {"road_name": [name], "lanes": ["3.7"]}, {"road_name": ["Doublon"]}, {"u": 2, "v": 1})
-    roads.publish_segments(warehouse, edges, [], datetime(2025, 1, 15))
+    roads.publish_segments(warehouse, edges, builders.rules(spark), datetime(2025, 1, 15))
     first, second = sorted(csv_records(warehouse.hand_off(roads.SEGMENTS)), key=lambda record: record["code_segment"])
     assert list(first) == schemas.SEGMENT_FILE.names
     assert (first["nom_segment"], first["capacite_vehicules_h"]) == (name, "2400")
@@ -35,12 +35,35 @@ def test_segment_files(spark, warehouse):
 
     critical = warehouse.hand_off(roads.CRITICAL_SEGMENTS)
     assert not critical.exists()
-    roads.publish_segments(warehouse, edges, [DistrictRule("nord", None, None, True)])
+    roads.publish_segments(warehouse, edges, builders.rules(spark, {"mot_cle": "nord"}))
     assert values(critical.read(), "nom_segment") == [name]
-    roads.publish_segments(warehouse, edges, [])
+    roads.publish_segments(warehouse, edges, builders.rules(spark))
     assert critical.read().isEmpty()
 
 
+def test_any_number_of_keywords_match_in_rule_order_and_letter_for_letter(strained):
+    rules = builders.rules(
+        strained,
+        {"mot_cle": "nord", "quartier": "Nord", "arrondissement": "1er"},
+        {"mot_cle": "sud", "quartier": "Sud", "est_critique": False},
+        {"mot_cle": "été"},
+        {"mot_cle": "a.c", "quartier": "Ouest", "arrondissement": "3e"},
+        *({"mot_cle": f"lot {number}.", "quartier": f"Lot {number}", "est_critique": False} for number in range(2_000)),
+    )
+    expected = {
+        "Axe Sud-NORD": ("Nord", "1er", True),
+        "Rue Sudre": ("Sud", None, False),
+        "Allée de l'ÉTÉ": ("Ville", "Ville 5e", True),
+        "Allee de l'ete": ("Ville", "Ville 5e", False),
+        "abc": ("Ville", "Ville 5e", False),
+        "Du lot 1999. au lot 1500.": ("Lot 1500", None, False),
+        "": ("Ville", "Ville 5e", False),
+    }
+    edges = builders.edges(strained, *({"v": node, "road_name": [name]} for node, name in enumerate(expected)))
+    places = as_places(roads.build_segments(edges), rules).collect()
+    assert {row.nom_segment: (row.quartier, row.arrondissement, row.est_axe_critique) for row in places} == expected
+
+
 def test_broken_weather_documents_are_quarantined_whole(spark, warehouse):
     good = weather_body([SEVEN])
     reasons = {
@@ -50,6 +73,10 @@ def test_broken_weather_documents_are_quarantined_whole(spark, warehouse):
         "<html>": "unreadable",
         good[:-1]: "unreadable",
         good + " fin": "unreadable",
+        good + "]}": "unreadable",
+        good + "]} <html>502</html>": "unreadable",
+        good + '],"x":[1': "unreadable",
+        f'{good}],"bodies":[{{}},{good}': "unreadable",
         f"{good},{good}": "unreadable",
         good.replace('"', "'"): "unreadable",
         weather_body([SEVEN], rain=["1.0"]): "unreadable",
@@ -96,7 +123,7 @@ def test_measures_follow_the_formulas_and_can_be_read_as_measure_files(spark, wa
         {"code_segment": "inconnu"},
     )
     hours = weather.hourly_weather(builders.documents(spark, {"body": weather_body([EIGHT], rain=[0.0001])}))
-    tally = measures.publish_measures(warehouse, readings, roads.build_segments(edges, []), hours)
+    tally = measures.publish_measures(warehouse, readings, roads.build_segments(edges), hours)
     assert (tally.kept, tally.read, tally.refused) == (2, 4, {"invalid": 1, "segment": 1})
     assert values(warehouse.quarantine(measures.READINGS).read(), "reading_id") == [4, 5]
 

@@ -84,6 +84,15 @@ def test_the_detector_sees_no_incident_flag(awkward):
     assert dict(real.collect()) == dict(changed.collect())
 
 
+def test_the_detectors_caps_are_chosen_without_the_scored_months(inputs):
+    flipped = inputs.facts.withColumn("flag_incident", F.expr(f"flag_incident != (id_temps >= {key(DEFAULT_SPLIT)})"))
+    real, changed = (
+        incidents.validation_losses(facts, [incidents.Caps()], datetime(2024, 1, 1))
+        for facts in (inputs.facts, flipped)
+    )
+    assert real == pytest.approx(changed)
+
+
 def test_places_fall_into_four_tight_repeatable_groups(spark, inputs, data_dir):
     grouped = profiles.cluster_segment_profiles(spark, data_dir)
     assert_same_rows(grouped.drop("groupe"), run_sql(data_dir, statement("daily_profiles")))
@@ -126,6 +135,11 @@ def test_congestion_spreads_to_unmeasured_neighbours(spark):
     assert rmse(rows.indice_estime, rows.code_segment.map(lambda code: truth[int(code.split("_")[1])])) < 0.25
 
 
+def test_an_extreme_mean_is_published_as_it_was_observed(run):
+    facts = [{"indice_congestion": 0.5}, {"indice_congestion": 99.5}]
+    assert run("estimate_unmeasured_segments", "nb_mesures indice_observe", facts=facts) == [(2, 50.0)]
+
+
 def test_every_segment_of_an_odd_network_gets_an_estimate(strained, awkward_dir):
     estimates = unmeasured.estimate_unmeasured_segments(strained, awkward_dir)
     assert values(estimates, "code_segment") == sorted(

@@ -1,24 +1,27 @@
 """Loads add only what is new, and survive being stopped, repeated and retried."""
 
+import shutil
 from dataclasses import replace
 from datetime import date, datetime
 from decimal import Decimal
 
+import pyarrow.parquet as pq
 import pytest
 
-from jamhouse.functions.roads import DistrictRule
 from jamhouse.functions.weather import CONDITIONS
 from jamhouse.operators.conform import as_doubles
 from jamhouse.operators.constraints import ConstraintError
 from jamhouse.plans.analysis.network import district_route_times
 from jamhouse.plans.ingest.measure_files import LINES, parse_lines
+from jamhouse.plans.ingest.measures import READINGS, screened_readings
 from jamhouse.plans.ingest.roads import SEGMENTS, publish_segments
-from jamhouse.plans.load import calendar, daily, facts, places, setup, trips
+from jamhouse.plans.load import calendar, daily, facts, landed, places, setup, trips
 from jamhouse.plans.maintenance.ranges import in_ranges
 from jamhouse.plans.reporting.marts import MARTS
 from jamhouse.settings import Settings
 from jamhouse.sources import schemas
 from jamhouse.sources.folders import Folder
+from jamhouse.sources.inputs import Inputs
 from jamhouse.sources.warehouse import LAYERS
 from jamhouse.statements import statement
 from tests import builders
@@ -71,7 +74,7 @@ def test_new_places_get_defaults_and_fresh_keys_once(spark, warehouse):
     warehouse.places.replace(stored)
     new, too_wide = {"v": 3, "road_name": ["Rue Nord"], "length_m": 123.5}, {"v": 4, "lanes": ["40000"]}
     edges = builders.edges(spark, {}, new, too_wide)
-    rules = [DistrictRule("nord", "Nord", "1er", True)]
+    rules = builders.rules(spark, {"mot_cle": "nord", "quartier": "Nord", "arrondissement": "1er"})
     publish_segments(warehouse, edges, rules)
     for _ in range(2):
         places.load_places(warehouse, rules, NOW)
@@ -91,7 +94,7 @@ def test_trips_follow_the_routes_and_keep_their_history(spark):
         [("Sud", 10.001, 5.0, 4), ("Est", 7.5, 3.0, 2), ("Île", None, None, None), ("Port Sela", 1.0, 1.0, 1)],
         "quartier_destination string, duree_reference_min double, distance_km double, nombre_segments int",
     ).selectExpr("'Nord' AS quartier_origine", "*")
-    rules = [DistrictRule("port", "Port Sela", "4e", False)]
+    rules = builders.rules(spark, {"mot_cle": "port", "quartier": "Port Sela", "arrondissement": "4e"})
     merged = trips.merged_trips(stored, routes, rules, NOW.date())
     assert values(merged, "id_trajet", "code_trajet", "arrondissement_destination", "version", "date_fin_validite") == [
         (1, "OD", "2e", 1, None),
@@ -180,6 +183,27 @@ def test_a_daily_load_that_stopped_continues_and_can_be_repeated(spark, awkward,
     assert values(mart, "nb_observations") == sorted(expected["nb_observations"].to_pylist())
 
 
+def test_a_later_run_stages_only_new_files_and_readings_whose_segment_has_come(spark, awkward_dir, warehouse, tmp_path):
+    town = shutil.copytree(awkward_dir, tmp_path / "la ville", ignore=shutil.ignore_patterns("traffic_readings*"))
+    (town / "traffic_readings.parquet").mkdir()
+    warehouse = replace(warehouse, settings=Settings(date(2024, 3, 1), date(2024, 3, 5)))
+
+    def load(run_id: str, edges: list[dict], *readings: dict) -> list[int]:
+        pq.write_table(builders.edges.table(*edges), town / "road_edges.parquet")
+        if readings:
+            pq.write_table(builders.readings.table(*readings), town / "traffic_readings.parquet" / f"{run_id}.parquet")
+        daily.daily_load(Inputs(spark, str(town)), warehouse, run_id, retry_wait_seconds=0)
+        return values(screened_readings(warehouse).read(), "reading_id")
+
+    assert load("monday", [{}], {}, {"code_segment": "OSM_1_3_0"}, {"volume_vehicules": -1}) == [1, 2, 3]
+    late = {"reading_id": 0, "date_heure": "2024-03-01 08:00", "received_at": "2024-03-01 08:01"}
+    assert load("tuesday", [{}, {"v": 3}], late) == [0, 2]
+    assert load("wednesday", [{}, {"v": 3}]) == []
+    stored, refused = warehouse.facts.read(), landed.refusal_history(warehouse, READINGS).read()
+    assert values(stored, "id_lieu", "id_temps") == [(1, 202403010800), (1, 202403040800), (2, 202403040800)]
+    assert values(refused, "reading_id", "reason") == [(2, "segment"), (3, "invalid")]
+
+
 @pytest.mark.parametrize("failures", [2, 3])
 def test_a_stage_is_retried_at_most_twice(spark, tmp_path, failures):
     attempts, journal = [], Folder(spark, str(tmp_path))

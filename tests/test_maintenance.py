@@ -83,7 +83,7 @@ def test_compacted_ranges_are_listed_with_their_contents(spark, awkward_dir):
 
 
 def test_merging_an_extract_again_changes_nothing(awkward, warehouse):
-    rules, day = awkward.district_rules(), date(2025, 1, 15)
+    rules, day = awkward.district_rules, date(2025, 1, 15)
     segments = build_segments(awkward.road_edges, rules)
     warehouse.places.replace(awkward.places)
     with crash_when_publishing("dim_lieu"), pytest.raises(Crash):

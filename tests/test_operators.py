@@ -1,6 +1,7 @@
 """The skew-proof building blocks give what their plain counterparts give."""
 
 import random
+import re
 from collections import defaultdict
 from decimal import Decimal
 
@@ -10,13 +11,14 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from jamhouse.operators import constraints, quantiles, ranking, sampling, series
+from jamhouse.operators import constraints, quantiles, ranking, routing, sampling, series
 from jamhouse.operators.components import connected_components
 from jamhouse.operators.conform import conform
 from jamhouse.operators.dedupe import absent_from, keep_highest
-from jamhouse.operators.joins import lookup, salted_join
-from jamhouse.operators.routing import TiledNetwork
+from jamhouse.operators.joins import lookup, paired, salted_join
 from jamhouse.operators.totals import combined, fact_totals, rounded_mean
+from jamhouse.operators.versions import valid_on
+from jamhouse.session import concurrently
 from jamhouse.sources import schemas
 from tests import brute_force, builders
 from tests.support import assert_same_rows, plan_of, values
@@ -40,6 +42,28 @@ def test_salted_join_spreads_hot_and_null_keys_over_all_tasks(strained):
     assert (tasks[0], tasks[-1], tasks[200]) == (3, 3, 1)
 
 
+def test_the_pairs_of_one_key_are_formed_by_all_tasks(strained):
+    left, right = skewed(strained), strained.range(90).selectExpr("id AS other", "if(id < 60, 0, id + 100) AS k")
+    pairs = paired(left, right, ["k"], by=("id", "other"), rows_per_block=20)
+    assert_same_rows(pairs, left.join(right, "k"))
+    assert max(values(pairs.groupBy(F.spark_partition_id()).count(), "count")) < 0.45 * pairs.count()
+
+
+def test_versions_of_one_hot_key_are_found_without_a_join_on_the_key_alone(strained):
+    days = strained.range(300).selectExpr("'hot' AS k", "date_from_unix_date(int(id * 3)) AS day")
+    versions = strained.range(500).selectExpr(
+        "'hot' AS k",
+        "id",
+        "date_from_unix_date(int(pmod(hash(id), 1100) - 100)) AS date_debut_validite",
+        "date_add(date_debut_validite, nullif(hash(id, 1) % 200, 0) + 150) AS date_fin_validite",
+    )
+    is_valid = "date_debut_validite <= day AND (day < date_fin_validite) IS NOT FALSE"
+    overlapping = days.join(versions, "k").where(is_valid).groupBy("k", "day")
+    found = valid_on(days, versions, "k", "id")
+    assert_same_rows(found, overlapping.agg(F.count("*").alias("versions"), F.max("id").alias("id")))
+    assert not re.search(r"hashpartitioning\(k#\d+, \d+\)", plan_of(found))
+
+
 def test_only_small_tables_are_broadcast(spark, strained):
     def is_shuffled(table, measure=False) -> bool:
         rows = table.sparkSession.range(2 * 10**6)
@@ -146,11 +170,14 @@ def test_spans_merge_across_any_blocks(spark, block):
     assert values(series.merge_spans(rows, "k", 3, block, F.sum("n").alias("n")), *rows.columns) == expected
 
 
-def test_systematic_sample_takes_even_steps(spark):
-    assert values(sampling.systematic_sample(spark.range(100), 4, "n", "id"), "n", "id") == [
-        (1, 12), (2, 37), (3, 62), (4, 87)
-    ]
-    assert values(sampling.systematic_sample(spark.range(3), 4, "n", "id"), "id") == [0, 1, 2]
+def test_systematic_sample_takes_even_steps_through_the_importance(strained):
+    def sample(count: int, importance: str) -> list:
+        rows = strained.range(count).selectExpr("id", f"{importance} AS importance")
+        return values(sampling.systematic_sample(rows, 4, "importance", "id"), "mark", "id", "weight")
+
+    assert sample(100, "1") == [(1, 12, 25), (2, 37, 25), (3, 62, 25), (4, 87, 25)]
+    assert [row[1:] for row in sample(3, "1")] == [(0, 1), (1, 1), (2, 1)]
+    assert sample(11, "if(id = 0, 30, 1)") == [(3, 0, 1), (4, 5, 10)]
 
 
 def test_each_planted_violation_is_found(spark):
@@ -189,17 +216,41 @@ def lattice():
     return edges + [brute_force.Edge(1000 + v, 12, v, 3, 1) for v in range(30)]
 
 
-@pytest.mark.parametrize("edges_per_tile", [40, 1000])
-def test_routes_are_the_same_over_any_tiles(spark, lattice, edges_per_tile):
+def lattice_edges(spark, lattice):
     rows = pd.DataFrame(lattice, columns=["edge_id", "u", "v", "cost", "length_m"]).astype({"length_m": float})
-    edges = spark.createDataFrame(rows.assign(position=rows.u))
-    origins = spark.range(42).selectExpr("id AS origin", "id AS node")
-    tiled, plain = TiledNetwork(edges, origins, edges_per_tile), brute_force.Network(lattice)
+    return spark.createDataFrame(rows.assign(x=rows.u % 4 + rows.v % 4, y=rows.u // 4 + rows.v // 4))
+
 
-    routes = tiled.quickest_routes().collect()
-    costs = {(origin, node): cost for origin in range(42) for node, cost in plain.costs_from(origin).items()}
+@pytest.mark.parametrize("edges_per_tile", [15, 1000])
+def test_routes_are_the_same_over_any_tiles(spark, lattice, edges_per_tile):
+    edges, plain = lattice_edges(spark, lattice), brute_force.Network(lattice)
+    origins = spark.range(42).selectExpr("id AS origin", "id AS node", "1D AS weight")
+    routes, counts = concurrently(
+        spark,
+        lambda: routing.quickest_routes(edges, origins, edges_per_tile).where("origin != node").collect(),
+        lambda: routing.route_counts(edges, origins, edges_per_tile).toPandas().set_index("edge_id"),
+    )
+    costs = {(origin, node): cost for origin in range(42) for node, cost in plain.costs_from(origin).items() if cost}
     assert {(route.origin, route.node): route.cost for route in routes} == costs
     assert all((route.length_m, route.hops) in plain.route_shapes(route.origin)[route.node] for route in routes)
-
-    counts = tiled.route_counts().toPandas().set_index("edge_id").astype(float)
     assert (counts.routes / counts.departures.sum()).to_dict() == pytest.approx(dict(plain.route_shares()))
+
+
+def test_itineraries_break_ties_alike_in_all_tiles(spark, lattice):
+    nodes, plain = [0, 3, 20, 23, 29, 40], brute_force.Network(lattice)
+    origins = spark.createDataFrame(list(enumerate(nodes)), "origin long, node long")
+    found = routing.itineraries(lattice_edges(spark, lattice), origins)
+    assert values(found, "origin", "node", "step", "edge_id") == [
+        (origin, end, step, edge)
+        for origin, start in enumerate(nodes)
+        for end in nodes
+        for step, edge in enumerate(plain.best_routes(start).get(end, []), 1)
+    ]
+
+
+@pytest.mark.parametrize(("edges_per_tile", "largest"), [(10**6, 225), (100, 100)])
+def test_no_tile_holds_the_whole_network_or_a_whole_hub(spark, edges_per_tile, largest):
+    edges = spark.range(900).selectExpr("id AS edge_id", "if(id < 300, 0, id % 30) AS x", "if(id < 300, 0, id) AS y")
+    tiled = routing.with_tiles(edges, edges_per_tile)
+    for tiling in ("tile_0", "tile_1"):
+        assert max(values(tiled.groupBy(tiling).count(), "count")) <= largest + 1

@@ -2,7 +2,11 @@
 
 from datetime import date
 
+from pyspark.sql import functions as F
+
 from jamhouse.operators.constraints import offending_rows
+from jamhouse.plans.load.calendar import build_calendar
+from jamhouse.plans.load.setup import set_up
 from jamhouse.plans.quality.keys import orphaned_keys
 from jamhouse.plans.quality.values import check_table_constraints, reading_rules
 from jamhouse.settings import Settings
@@ -37,3 +41,12 @@ def test_only_the_planted_constraints_are_violated(spark, awkward_dir):
     violated = check_table_constraints(spark, awkward_dir).where("nb_violations > 0")
     expected = sorted(tuple(row.values()) for row in run_sql(awkward_dir, planted).to_pylist())
     assert values(violated, "table_name", "rule_name", "nb_violations", "first_key") == expected
+
+
+def test_the_calendar_is_audited_as_it_is_stored_or_not_at_all(spark, awkward_dir, warehouse):
+    set_up(warehouse)
+    faulty = {"mois": F.lit(13), "date_creation": F.localtimestamp()}
+    warehouse.calendar.replace(build_calendar(spark).limit(10).withColumns(faulty))
+    violated = check_table_constraints(spark, warehouse.root).where("nb_violations > 0")
+    assert values(violated, "table_name", "rule_name", "nb_rows", "nb_violations") == [("dim_temps", "mois", 10, 10)]
+    assert "dim_temps" not in values(check_table_constraints(spark, awkward_dir), "table_name")

@@ -5,11 +5,16 @@ import re
 import pytest
 
 from jamhouse.catalog import jobs
+from jamhouse.operators import joins
 from jamhouse.operators.dedupe import absent_from
-from jamhouse.plans.ingest.measure_files import well_formed_measures
+from jamhouse.plans.ingest.measure_files import parse_lines, well_formed_measures
+from jamhouse.plans.ingest.measures import screen_readings
+from jamhouse.plans.ingest.roads import build_segments
 from jamhouse.plans.ingest.weather import hourly_weather
 from jamhouse.plans.load.calendar import build_calendar
-from jamhouse.session import written
+from jamhouse.plans.load.facts import screen_lines
+from jamhouse.session import checkpoint, written
+from jamhouse.sources.inputs import Inputs
 from tests.support import plan_of
 
 JOBS = jobs()
@@ -69,6 +74,20 @@ def test_documents_and_lines_are_parsed_once(inputs):
     assert plan_of(well_formed_measures(inputs.measure_lines)).count("from_csv(") == 1
 
 
+def test_hot_keys_are_found_without_parsing_or_deduplicating_again(strained, awkward_dir, monkeypatch):
+    passes, inputs = [], Inputs(strained, awkward_dir)
+    monkeypatch.setattr(joins, "checkpoint", lambda rows: passes.append(plan_of(rows)) or checkpoint(rows))
+    lines = screen_lines(parse_lines(inputs.measure_lines), inputs.places, inputs.events)
+    screen_readings(inputs.readings, build_segments(inputs.road_edges), hourly_weather(inputs.weather_documents))
+    assert len(passes) >= 3
+    assert not re.search("from_csv|reading_id", "".join([*passes, plan_of(lines)]))
+
+
+def test_other_places_are_dropped_before_slots_are_shuffled(spark, data_dir):
+    steps = operators(plan_of(JOBS["slot_coverage"](spark, data_dir)))
+    assert steps.index("BroadcastHashJoin") < steps.index("HashAggregate")
+
+
 def test_both_sides_of_an_insert_if_absent_shrink_before_they_are_shuffled(strained):
     incoming, stored = (strained.range(size).selectExpr("id", "id div 10 AS k") for size in (100, 50))
     plan = plan_of(absent_from(incoming, stored, ["k"], "id"))

@@ -18,6 +18,7 @@ from tests import builders
 from tests.support import assert_same_rows, failing, values
 
 TEXTS = ["", None, " a ", 'Rue "A", B', "a\\", 'a\\"b', "un\ndeux", "un\r\ndeux", "#c", "é\N{AUTOMOBILE}", '""', "null"]
+TEXTS.append("\uffff")
 
 
 @pytest.fixture
