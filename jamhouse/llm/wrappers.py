@@ -61,7 +61,9 @@ class Wrapper:
 
     def __init__(self, pages: Sequence[Element]):
         self._slots = align(pages)
-        contents = {frozenset((self._slots[holder], block.text) for holder, block in page.all_blocks()) for page in pages}
+        contents = {
+            frozenset((self._slots[holder], block.text) for holder, block in page.all_blocks()) for page in pages
+        }
         pages_with_text = Counter(entry for content in contents for entry in content)
         pages_with_slot = Counter(slot for content in contents for slot in {slot for slot, _ in content})
 
@@ -106,7 +108,7 @@ class Wrapper:
             return sure or slot not in self._varying
         if slot in self._varying:
             return sure and slot not in self._near_copies
-        return sure and holder.tag != "h1" if in_article else True
+        return not in_article or sure and holder.tag != "h1" and not self._near_copies
 
     def _varying_prose(self, page: Element) -> dict[tuple[Element, ...], int]:
         """The amount of running text that is not template, by the path to the element that contains it."""
@@ -133,6 +135,8 @@ class Wrapper:
         self, element: Element, body_path: tuple[Element, ...], in_article: bool = False
     ) -> Iterator[tuple[Element, Block]]:
         """The blocks below an element, less the template and the site's boxes."""
+        # Where the pages are versions of one article, what is constant in its body belongs to it.
+        in_article = in_article or element is body_path[-1] and bool(self._near_copies)
         for child in element.children:
             if isinstance(child, Block):
                 if not self._is_template(element, child, in_article):
