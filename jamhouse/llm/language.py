@@ -73,7 +73,7 @@ def train(examples: DataFrame, calibration_rows: int = 2_000) -> LanguageModel |
     return LanguageModel(languages, code, (weights / scale).astype(np.float32), reliability)
 
 
-def predict(text: Column | str, model: LanguageModel | None, ambiguous_ratio: float = 2.0) -> Column:
+def predict(text: Column | str, model: LanguageModel | None, ambiguous_ratio: float = 10.0) -> Column:
     """A struct of ``lang_pred``, its ``score`` from 0 to 1, and whether it is ``ambiguous``, from the whole text.
 
     It is ambiguous if the second-least loss is under ``ambiguous_ratio`` times the least; a tie goes to the first
@@ -101,7 +101,7 @@ def _has_letter(text: Column | str) -> Column:
 
 
 def _ngrams(text: str) -> tuple[np.ndarray, np.ndarray]:
-    """The buckets of a text's n-grams and the roots of their counts, so that a repeated word cannot outvote the rest."""
+    """The buckets of a text's n-grams and the roots of their counts, so that no repeated word outvotes the rest."""
     chars = np.frombuffer(f" {text.lower()} ".encode("utf-32-le"), np.uint32)
     chars = np.where((chars > 127) | (chars >= ord("a")) & (chars <= ord("z")), chars, _SPACE)
     chars = chars[np.r_[True, (chars[1:] != _SPACE) | (chars[:-1] != _SPACE)]]
@@ -139,7 +139,8 @@ def _bit_classifiers(examples: DataFrame, code: np.ndarray, sizes: np.ndarray) -
 
 def _predicted_bits(texts: pa.Array, weights: np.ndarray) -> np.ndarray:
     features = map(_ngrams, texts.to_pylist())
-    return np.stack([counts @ weights.take(found, axis=0) / (counts.sum() + NEUTRAL_NGRAMS) for found, counts in features])
+    means = (counts @ weights.take(buckets, axis=0) / (counts.sum() + NEUTRAL_NGRAMS) for buckets, counts in features)
+    return np.stack(list(means))
 
 
 def _calibrate(examples: DataFrame, code: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
