@@ -9,9 +9,8 @@ with harmless text does not hide it, and a long harmless text does not add up to
 all of the training sample; only their counts come to the process that fits the weights.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -25,7 +24,7 @@ from jamhouse.operators.ranking import top_per_group
 from jamhouse.operators.sampling import repeatable_sample
 from jamhouse.session import written
 
-STEM_LETTERS = 5
+STEM_LETTERS = (3, 5, 7)
 # A term needs this G statistic of association with a category (p < 0.001), and this many times its usual frequency.
 MIN_EVIDENCE, MIN_LIFT = 10.8, 10
 L1_PENALTY, L2_PENALTY = 0.3, 0.02
@@ -139,18 +138,23 @@ def fit_link(counts: Counts, earlier: np.ndarray, truth: np.ndarray, n_terms: in
 def _count_terms(texts: pa.Array, terms: pa.Array | None = None) -> tuple[Counts, pa.Array]:
     """How often each text has each of the ``terms``, or of all terms that occur, and those terms."""
     words = split_words(texts, keep_symbols=True)
-    stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(words.vocabulary, 0, STEM_LETTERS), "-", "")
-    stems = pc.if_else(pc.greater(pc.utf8_length(words.vocabulary), STEM_LETTERS), stems, None)
+    kinds = [words.vocabulary, *(_stems(words.vocabulary, letters) for letters in STEM_LETTERS)]
     if terms is None:
-        terms = pa.concat_arrays([words.vocabulary, stems.drop_null().unique()])
+        terms = pa.concat_arrays(kinds).drop_null().unique()
     cells = []
-    for forms in (words.vocabulary, stems):
+    for forms in kinds:
         found = pc.index_in(forms, terms).fill_null(-1).to_numpy()[words.entry]
         cells.append(words.row[found >= 0] * len(terms) + found[found >= 0])
     cells, occurrences = np.unique(np.concatenate(cells), return_counts=True)
     return Counts(len(texts), *np.divmod(cells, max(len(terms), 1)), np.log1p(occurrences)), terms
 
 
+def _stems(words: pa.Array, letters: int) -> pa.Array:
+    """The first letters of each word and a hyphen; null if the word has no more than those."""
+    stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(words, 0, letters), "-", "")
+    return pc.if_else(pc.greater(pc.utf8_length(words), letters), stems, None)
+
+
 def _term_lists(texts: pa.Array) -> pa.Array:
     counts, terms = _count_terms(texts)
     entries = pa.StructArray.from_arrays([terms.take(counts.term), counts.value.astype(np.float32)], ["term", "value"])
@@ -168,7 +172,7 @@ def _examples(docs: DataFrame, labels: DataFrame, categories: Sequence[str], tra
     texts = docs.select("doc_id", "text").join(chosen, "doc_id").groupBy("text").agg(*highest)
     key = F.xxhash64("text")
     truth = F.array(*names).cast("array<double>")
-    return texts.select("text", key.alias("key"), F.pmod(key, F.lit(training.folds)).alias("fold"), truth.alias("truth"))
+    return texts.select("text", key, F.pmod(key, F.lit(training.folds)), truth).toDF("text", "key", "fold", "truth")
 
 
 def _screened_terms(examples: DataFrame, n_categories: int, training: Training) -> DataFrame:
@@ -186,11 +190,12 @@ def _screened_terms(examples: DataFrame, n_categories: int, training: Training)
     lists = per_text("text", "array<struct<term string, value float>>", lambda: _term_lists)
     occurrences = examples.select("fold", "truth", lists.alias("terms")).withColumn("term", F.explode("terms.term"))
     tallied = occurrences.groupBy("term").agg(F.array(*tallies(F.lit(1))).alias("documents"))
+    documents = F.col("documents")
     tables = [
         F.struct(
             F.lit(category).alias("category"),
             F.lit(left_out).alias("left_out"),
-            _evidence(*(F.col("documents")[2 * at + side] for side in (0, 1)), *totals[2 * at : 2 * at + 2]).alias("evidence"),
+            _evidence(documents[2 * at], documents[2 * at + 1], totals[2 * at], totals[2 * at + 1]).alias("evidence"),
         )
         for at, (category, left_out) in enumerate(rounds)
     ]
