@@ -48,7 +48,7 @@ class Search:
 
 
 def leaks_per_document(docs: DataFrame, items: DataFrame, search: Search = Search()) -> DataFrame:
-    """For each row ``doc_id``, whether it is ``contaminated``, by ``n_items``, the greatest ``containment`` and ``leaks``.
+    """Each row's ``doc_id``, if it is ``contaminated``, by ``n_items``, its greatest ``containment``, and ``leaks``.
 
     ``leaks`` lists the ``item_id`` and ``containment`` of each, in order. Null or empty texts are clean, and so is
     everything if there are no items. Repeated rows of either table count each time, and null ids are passed on.

@@ -20,7 +20,8 @@ def permute(digits: Column, radices: Column, key: str, tweak: Column, *, inverse
 
         def shifted(digit: Column, position: Column) -> Column:
             resting = F.filter(state, lambda _, at: ~moves(at))
-            message = F.concat_ws("|", F.lit(key), tweak, round_number, position, radices.cast("string"), resting.cast("string"))
+            context = F.lit(key), tweak, round_number, position, radices.cast("string")
+            message = F.concat_ws("|", *context, resting.cast("string"))
             shift = F.conv(F.substring(F.sha2(message, 256), 1, 15), 16, 10).cast("long")
             return F.pmod(digit - shift if inverse else digit + shift, radices[position]).cast("int")
 

@@ -1,5 +1,7 @@
 """Each operator on a whole table of a corpus folder, with the settings for production."""
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +21,11 @@ from jamhouse.llm.corpus import Corpus
 from jamhouse.llm.encoding import read_tokenizer
 from jamhouse.session import new_folder
 
+log = logging.getLogger(__name__)
+
 END_OF_DOCUMENT = 2
+# The new folder for a token store. Without this setting, one is made in the shared folder.
+TOKEN_STORE_SETTING = "spark.jamhouse.tokens.path"
 MIX = mixing.Mix(weights=(5, 2, 1), max_copies=3)
 SIMHASH = {"shingle_words": 3, "max_distance": 2}
 TOXIC_FROM = 0.5
@@ -38,10 +44,12 @@ def store_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stored_tokens(docs: DataFrame) -> DataFrame:
-    """Write a token store in the shared folder. Its documents' ``start``, ``n_tokens`` and ``ids_crc32`` come from it."""
-    path = new_folder(docs.sparkSession, "token-store")
+    """Write a token store, and read each document's ``start``, ``n_tokens`` and ``ids_crc32`` back from it."""
+    spark = docs.sparkSession
+    path = spark.conf.get(TOKEN_STORE_SETTING, None) or new_folder(spark, "token-store")
     token_store.write_tokens(docs, path, read_tokenizer(), END_OF_DOCUMENT)
-    stored = token_store.read_tokens(docs.sparkSession, path)
+    log.info("Wrote the token store %s", path)
+    stored = token_store.read_tokens(spark, path)
     return stored.select("doc_id", "start", "n_tokens", token_store.ids_crc32("ids").alias("ids_crc32"))
 
 
@@ -55,7 +63,8 @@ def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3).eqNullSafe(1)
     docs = Corpus(spark, data_dir).documents
     prediction = language.predict("text", language.train(docs.where(~held_out)))
-    return docs.select("doc_id", held_out.alias("held_out"), prediction.alias("guess")).select("doc_id", "held_out", "guess.*")
+    guesses = docs.select("doc_id", held_out.alias("held_out"), prediction.alias("guess"))
+    return guesses.select("doc_id", "held_out", "guess.*")
 
 
 def judge_quality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -80,7 +80,8 @@ def source_targets(sizes: DataFrame, mix: Mix) -> DataFrame:
     everything = by_room.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     left = F.sum("source_size").over(everything) - F.zeroifnull(F.sum("cap").over(before))
     levels = capped.withColumn("level", left / F.sum("weight").over(onwards))
-    return levels.select(*sizes.columns, F.least("cap", F.col("weight") * F.max("level").over(everything)).alias("target"))
+    target = F.least("cap", F.col("weight") * F.max("level").over(everything))
+    return levels.select(*sizes.columns, target.alias("target"))
 
 
 def _ticket(mix: Mix) -> list[Column]:
@@ -96,7 +97,7 @@ def _ticket(mix: Mix) -> list[Column]:
 
 
 def _inclusion(priority: Column) -> Column:
-    """The source's fraction, tilted by priority in a way that keeps it between 0 and 1 and the expected words as they are."""
+    """The source's fraction, tilted by priority so that it stays between 0 and 1 and the expected words stay too."""
     fraction = F.col("fraction")
     return fraction + F.least(fraction, 1 - fraction) * (priority - F.col("mean_priority"))
 

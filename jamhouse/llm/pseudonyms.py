@@ -150,7 +150,8 @@ def _read_social_security(text: Column) -> Column:
 
 
 def _write_social_security(_: Column, digits: Column) -> Column:
-    return F.format_string("%03d-%02d-%04d", digits[0] + 1 + (digits[0] >= 665).cast("int"), digits[1] + 1, digits[2] + 1)
+    area = digits[0] + 1 + (digits[0] >= 665).cast("int")
+    return F.format_string("%03d-%02d-%04d", area, digits[1] + 1, digits[2] + 1)
 
 
 def _least_octets(text: Column) -> Column:
@@ -212,7 +213,8 @@ def _write_email(text: Column, digits: Column) -> Column:
         first = F.when(old >= "a", ord("a")).when(old >= "A", ord("A")).otherwise(ord("0"))
         return F.char(first + digit)
 
-    mailbox = _refilled(F.substring_index(text, "@", 1), "[0-9a-zA-Z]", F.zip_with(_mailbox_symbols(text), digits, symbol))
+    symbols = F.zip_with(_mailbox_symbols(text), digits, symbol)
+    mailbox = _refilled(F.substring_index(text, "@", 1), "[0-9a-zA-Z]", symbols)
     return F.concat_ws("@", mailbox, F.substring_index(text, "@", -1))
 
 
@@ -223,8 +225,18 @@ def _alone(pattern: str) -> str:
 
 # In order of precedence. Every repetition is bounded, so that no text can make a pattern slow.
 KINDS = (
-    Kind("emails", r"(?<![\p{L}\w.%+-])[\p{L}\w.%+-]{1,64}+@(?:[\p{L}\d-]{1,63}\.){1,8}\p{L}{2,24}", _read_email, _write_email),
-    Kind("ibans", _alone(r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2}(?: [A-Z\d]{3}\d){0,5}(?: \d{1,3})?)"), _read_iban, _write_iban),
+    Kind(
+        "emails",
+        r"(?<![\p{L}\w.%+-])[\p{L}\w.%+-]{1,64}+@(?:[\p{L}\d-]{1,63}\.){1,8}\p{L}{2,24}",
+        _read_email,
+        _write_email,
+    ),
+    Kind(
+        "ibans",
+        _alone(r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2}(?: [A-Z\d]{3}\d){0,5}(?: \d{1,3})?)"),
+        _read_iban,
+        _write_iban,
+    ),
     Kind("cards", _alone(r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}"), _read_card, _write_card),
     Kind("social_security", _alone(r"\d{3}-\d\d-\d{4}"), _read_social_security, _write_social_security),
     Kind("ip_addresses", _alone(r"\d{1,3}(?:\.\d{1,3}){3}"), _read_address, _write_address),

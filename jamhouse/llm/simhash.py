@@ -58,7 +58,9 @@ def deduplicated(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2)
     keys = [F.zeroifnull("doc_id").alias("id"), "row_hash"]
     kept = written(winners.select("row.*").select(*keys, "count"))
     found = lookup(keyed.select(*keys, "row"), kept, ["id", "row_hash"], by="row_hash", keys_like=prints.select(*keys))
-    return found.dropDuplicates(["id", "row_hash"]).select("row.*") if kept.where("count > 1").head() else found.select("row.*")
+    if not kept.where("count > 1").isEmpty():
+        found = found.dropDuplicates(["id", "row_hash"])
+    return found.select("row.*")
 
 
 def fingerprint(text: Column | str, shingle_words: int = 3) -> Column:
@@ -117,7 +119,7 @@ def _halfway_links(fingerprints: DataFrame, max_distance: int) -> DataFrame:
 
 
 def _with_components(prints: DataFrame, max_distance: int) -> DataFrame:
-    """Add the ``component``, named by one of its fingerprints, and its least id. Documents without a twin skip the joins."""
+    """Add the ``component``, named by one of its fingerprints, and its least id. Only twins need to be looked up."""
     classes = written(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first"), F.count("*").alias("size")))
     labels = connected_components(written(links(classes, max_distance)), F.col("a")).toDF("fingerprint", "component")
     labelled = classes.join(labels, "fingerprint", "left").where("size > 1 OR component IS NOT NULL")

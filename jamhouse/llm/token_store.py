@@ -101,5 +101,6 @@ def _encode_shard(batches: Iterator[pa.RecordBatch], tokenizer: str, end_id: int
             ids = np.insert(ids, offsets[1:], end_id)
             offsets = offsets + np.arange(len(offsets))
             encoded = [written + offsets[:-1], np.diff(offsets), pa.ListArray.from_arrays(offsets, ids)]
-            yield pa.record_batch(keys[: len(texts)].columns + encoded, [*keys.schema.names, "offset", "n_tokens", "ids"])
+            names = [*keys.schema.names, "offset", "n_tokens", "ids"]
+            yield pa.record_batch(keys[: len(texts)].columns + encoded, names)
             keys, written = keys[len(texts) :], written + len(ids)
