@@ -23,6 +23,7 @@ from jamhouse.operators.joins import lookup
 from jamhouse.session import checkpoint, written
 
 LINKS_PER_BLOCK = 1_000_000
+_PIECES = "node long, piece long"
 
 
 def connected_components(links: DataFrame, near: Column, links_per_block: int = LINKS_PER_BLOCK) -> DataFrame:
@@ -35,7 +36,7 @@ def connected_components(links: DataFrame, near: Column, links_per_block: int =
     passes = []
     for seed in count():
         merge = partial(_merge_blocks, size=links_per_block, seed=seed)
-        pieces = checkpoint(blocks.mapInPandas(merge, "node long, piece long"))
+        pieces = checkpoint(blocks.mapInPandas(merge, _PIECES))
         labels = pieces.groupBy("node").agg(F.min("piece").alias("component"), F.max("piece").alias("other"))
         passes.append(labels.drop("other"))
         # A node has one row per block at most, so even a hub is a small key in this join.
@@ -44,6 +45,10 @@ def connected_components(links: DataFrame, near: Column, links_per_block: int =
         remaining = both_ways.count()
         if remaining == 0:
             break
+        if remaining <= links_per_block:
+            # One block shares no node with another, so its pieces are final.
+            passes.append(written(both_ways.coalesce(1).mapInPandas(merge, _PIECES).toDF("node", "component")))
+            break
         blocks = both_ways.repartitionByRange(math.ceil(remaining / links_per_block), "a", "b")
         blocks = blocks.sortWithinPartitions("a")
 
