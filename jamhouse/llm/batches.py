@@ -63,7 +63,7 @@ class Words(NamedTuple):
 
 
 def split_words(texts: pa.Array, *, keep_symbols: bool = False) -> Words:
-    """Lower-cased runs of letters and digits. With ``keep_symbols``, a run of other visible characters is a word too."""
+    """Lower-cased runs of letters and digits. With ``keep_symbols``, runs of other visible characters too."""
     spaced = pc.replace_substring_regex(pc.utf8_lower(texts), _SYMBOLS, r" \0 " if keep_symbols else " ")
     lists = pc.utf8_split_whitespace(spaced)
     words = lists.flatten()
@@ -72,9 +72,13 @@ def split_words(texts: pa.Array, *, keep_symbols: bool = False) -> Words:
     return Words(lists.value_parent_indices().to_numpy()[real], encoded.indices.to_numpy()[real], encoded.dictionary)
 
 
+def hashes_of(strings: pa.Array) -> np.ndarray:
+    values = strings.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, values), np.uint64, len(values))
+
+
 def word_hashes(words: Words) -> np.ndarray:
-    entries = words.vocabulary.cast(pa.binary()).to_numpy(zero_copy_only=False)
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, entries), np.uint64, len(entries))[words.entry]
+    return hashes_of(words.vocabulary)[words.entry]
 
 
 def shingle_hashes(rows: np.ndarray, hashes: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:

@@ -6,20 +6,26 @@ that of encoding the whole text, at a fraction of the cost. Other kinds of token
 """
 
 import os
-from itertools import chain, repeat
+from collections.abc import Callable
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer, models, pre_tokenizers
 
-from jamhouse.llm.batches import offsets_of, ranges
+from jamhouse.llm.batches import hashes_of, offsets_of, ranges
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
-# A task starts afresh when it remembers this many ids, which with their pieces take about 150 MB.
-REMEMBERED_IDS = 5_000_000
-_PIECES_PER_CALL = 512
-
+# A task starts afresh when it remembers this many ids, which with their pieces take about 100 MB.
+REMEMBERED_IDS = 8_000_000
+_PIECES_PER_CALL = 128
+
+# Latin, Greek or Cyrillic letters, on which all versions of Unicode agree, after at most one space.
+_WORD = r"^ ?[^\PL\x{530}-\x{10FFFF}]+$"
+# How a byte-level vocabulary spells the byte 0.
+_NUL_TOKEN = "\u0100"
 # Bytes that cannot begin a white-space character. Those beyond ASCII begin with C2, E1, E2 or E3 in UTF-8.
 _BEGINS_VISIBLE = np.array([byte > 0x20 and byte not in b"\xc2\xe1\xe2\xe3" for byte in range(256)])
 _IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
@@ -38,11 +44,7 @@ class Encoder:
         self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_piece = _is_plain_byte_bpe(self._tokenizer)
-        # In a byte-level vocabulary, each character of a token stands for one byte.
-        vocabulary = self._tokenizer.get_vocab()
-        self._token_bytes = np.bincount(list(vocabulary.values()), list(map(len, vocabulary))).astype(np.int64)
-        self._forget()
+        self._memory = _PieceMemory(self._tokenizer) if _is_plain_byte_bpe(self._tokenizer) else None
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offsets at which the texts start and end."""
@@ -56,42 +58,70 @@ class Encoder:
 
     def _runs(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """The texts as runs of an array of ids: the array, each run's start and size, and each text's first run."""
-        if not self._by_piece:
+        if self._memory is None:
             encoded = [self._tokenizer.encode(text, add_special_tokens=False).ids for text in texts.to_pylist()]
             sizes = np.fromiter(map(len, encoded), np.int64)
             return np.fromiter(chain(*encoded), np.int32), offsets_of(sizes)[:-1], sizes, np.arange(len(texts) + 1)
         pieces, first_pieces = _cut(texts)
         distinct = pieces.dictionary_encode()
-        entries = self._entries_of(distinct.dictionary.to_numpy(zero_copy_only=False))
-        starts, sizes = self._offsets[entries], self._offsets[entries + 1] - self._offsets[entries]
+        starts, sizes = self._memory.locate(distinct.dictionary)
         order = distinct.indices.to_numpy()
-        return self._ids, starts[order], sizes[order], first_pieces
+        return self._memory.ids, starts[order], sizes[order], first_pieces
 
-    def _forget(self) -> None:
-        self._entries: dict[bytes, int] = {}
-        self._ids = np.empty(0, np.int32)
-        self._offsets = np.zeros(1, np.int64)
 
-    def _entries_of(self, pieces: np.ndarray) -> np.ndarray:
-        """Where the ids of some distinct pieces are remembered, once the new ones have been encoded."""
-        if len(self._ids) > REMEMBERED_IDS:
+class _PieceMemory:
+    """The ``ids`` of the pieces seen so far. A piece is found by its hash, and then compared byte for byte."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._tokenizer, self._unsplit = tokenizer, Tokenizer(tokenizer.model)
+        self._unsplit.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        # In a byte-level vocabulary, each character of a token stands for one byte.
+        vocabulary = tokenizer.get_vocab()
+        self._token_bytes = np.bincount(list(vocabulary.values()), list(map(len, vocabulary))).astype(np.int64)
+        self._nul_id = vocabulary[_NUL_TOKEN]
+        self._forget()
+
+    def locate(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The start and number of the ids of some distinct pieces, once the new ones have been encoded."""
+        if len(self.ids) > REMEMBERED_IDS:
             self._forget()
-        entries = np.fromiter(map(self._entries.get, pieces, repeat(-1)), np.int64, len(pieces))
-        new = np.flatnonzero(entries < 0)
-        entries[new] = len(self._entries) + np.arange(len(new))
-        self._entries.update(zip(pieces[new], entries[new].tolist()))
-        self._remember_ids(pieces[new].tolist())
-        return entries
-
-    def _remember_ids(self, pieces: list[bytes]) -> None:
-        ids = []
-        for first in range(0, len(pieces), _PIECES_PER_CALL):
-            words = list(map(bytes.decode, pieces[first : first + _PIECES_PER_CALL]))
-            ids += self._tokenizer.encode_batch_fast([words], is_pretokenized=True, add_special_tokens=False)[0].ids
-        ids = np.array(ids, np.int32)
-        ends = np.searchsorted(offsets_of(self._token_bytes[ids]), np.cumsum(list(map(len, pieces))))
-        self._offsets = np.concatenate([self._offsets, len(self._ids) + ends])
-        self._ids = np.concatenate([self._ids, ids])
+        hashes = hashes_of(pieces)
+        ascending = np.argsort(hashes)
+        places = np.searchsorted(self._hashes, hashes[ascending])
+        entries = np.empty(len(pieces), np.int32)
+        entries[ascending] = self._entries.take(places, mode="clip")
+
+        unknown = pc.not_equal(self._pieces.take(entries), pieces).to_numpy(zero_copy_only=False)[ascending]
+        new = ascending[unknown]
+        is_word = pc.match_substring_regex(pieces.take(new).cast(pa.string()), _WORD).to_numpy(zero_copy_only=False)
+        for chosen, encode in ((new[is_word], self._encode_words), (new[~is_word], self._encode_pieces)):
+            entries[chosen] = len(self._pieces) + np.arange(len(chosen))
+            self._remember(pieces.take(chosen), encode)
+        self._hashes = np.insert(self._hashes, places[unknown], hashes[new])
+        self._entries = np.insert(self._entries, places[unknown], entries[new])
+        return self._offsets[entries], self._offsets[entries + 1] - self._offsets[entries]
+
+    def _forget(self) -> None:
+        """Know only the empty piece. Hashes are in ascending order, each beside the entry of its piece."""
+        self._pieces, self.ids, self._offsets = pa.array([b""]), np.empty(0, np.int32), np.zeros(2, np.int64)
+        self._hashes, self._entries = hashes_of(self._pieces), np.zeros(1, np.int32)
+
+    def _remember(self, pieces: pa.Array, encode: Callable[[list[str]], np.ndarray]) -> None:
+        texts = pieces.cast(pa.string()).to_pylist()
+        calls = (encode(texts[first : first + _PIECES_PER_CALL]) for first in range(0, len(texts), _PIECES_PER_CALL))
+        known, self.ids = len(self.ids), np.concatenate([self.ids, *calls])
+        ends = np.searchsorted(offsets_of(self._token_bytes[self.ids[known:]]), np.cumsum(pc.binary_length(pieces)))
+        self._offsets = np.concatenate([self._offsets, known + ends])
+        self._pieces = pa.concat_arrays([self._pieces, pieces])
+
+    def _encode_pieces(self, pieces: list[str]) -> np.ndarray:
+        (encoded,) = self._tokenizer.encode_batch_fast([pieces], is_pretokenized=True, add_special_tokens=False)
+        return np.array(encoded.ids, np.int32)
+
+    def _encode_words(self, words: list[str]) -> np.ndarray:
+        """The pattern would not split these, so they skip it, kept apart by a byte that merges with nothing."""
+        ids = np.array(self._unsplit.encode_batch_fast(["\0".join(words)])[0].ids, np.int32)
+        return ids[ids != self._nul_id]
 
 
 def _is_plain_byte_bpe(tokenizer: Tokenizer) -> bool:
@@ -105,6 +135,7 @@ def _is_plain_byte_bpe(tokenizer: Tokenizer) -> bool:
         and isinstance(model, models.BPE)
         and not (model.dropout or model.continuing_subword_prefix or model.end_of_word_suffix)
         and all(model.token_to_id(byte) is not None for byte in splitter.alphabet())
+        and all(token == _NUL_TOKEN or _NUL_TOKEN not in token for token in tokenizer.get_vocab())
         and all(token.special for token in tokenizer.get_added_tokens_decoder().values())
     )
 
