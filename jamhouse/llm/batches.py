@@ -7,13 +7,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from jamhouse.llm.expressions import or_empty
 
 # Working memory is some twenty times the bytes of text in hand.
-SLICE_BYTES = 4 * 2**20
+SLICE_BYTES = 2 * 2**20
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _SYMBOLS = r"[^\pL\pM\pN\s]+"
 # An odd multiplier that spreads low bits upwards: 2^64 over the golden ratio.
@@ -22,6 +23,15 @@ GOLDEN_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 TextStep = Callable[[pa.Array], pa.Array]
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Have Spark send Python one slice at a time, unless the session has its own limit. No result depends on it.
+
+    A batch of texts would otherwise take 64 MB several times over, in every task and outside the JVM's heap.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, SLICE_BYTES)
+
+
 def per_text(text: Column | str, returns: str, set_up: Callable[[], TextStep]) -> Column:
     """One value for each text, null read as empty. Each task calls ``set_up`` once for the step that computes them."""
 
@@ -29,7 +39,9 @@ def per_text(text: Column | str, returns: str, set_up: Callable[[], TextStep]) -
         step = set_up()
         for texts in batches:
             yield from map(step, slices(texts))
+        pa.default_memory_pool().release_unused()
 
+    bound_batches(SparkSession.active())
     return F.arrow_udf(compute, returns)(or_empty(text))
 
 

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jamhouse.llm.batches import per_text
+from jamhouse.llm.batches import bound_batches, per_text
 from jamhouse.llm.expressions import uniform
 
 UNDETERMINED = "und"
@@ -129,6 +129,7 @@ def _bit_classifiers(examples: DataFrame, code: np.ndarray, sizes: np.ndarray) -
             totals = shares[list(profiles)].T @ np.stack([profile[seen] for profile in profiles.values()])
             yield pa.record_batch([seen, *totals], ["bucket", *names])
 
+    bound_batches(examples.sparkSession)
     partial_totals = examples.mapInArrow(count, ", ".join(["bucket long", *(f"{name} double" for name in names)]))
     buckets, *totals = partial_totals.groupBy("bucket").sum(*names).toArrow().columns
     probabilities = np.full((len(names), 2**BUCKET_BITS), SMOOTHING / 2**BUCKET_BITS)

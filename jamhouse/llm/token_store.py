@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from jamhouse.llm.batches import slices
+from jamhouse.llm.batches import bound_batches, slices
 from jamhouse.llm.encoding import Encoder
 from jamhouse.llm.expressions import or_empty
 from jamhouse.operators.joins import estimated_bytes, lookup
@@ -44,6 +44,7 @@ def write_tokens(
     in the order of their texts, and null ids come last. No rows give an empty store.
     """
     spark = docs.sparkSession
+    bound_batches(spark)
     texts = docs.select(F.col("doc_id").cast("long"), or_empty("text").alias("text"))
     # A plan that is not a plain scan may claim any size, so the session's partition count is the upper limit.
     most = int(spark.conf.get("spark.sql.shuffle.partitions"))
