@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from jamhouse.llm.expressions import or_empty
 
 # Working memory is some twenty times the bytes of text in hand.
-SLICE_BYTES = 2 * 2**20
+SLICE_BYTES = 2**20
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _SYMBOLS = r"[^\pL\pM\pN\s]+"

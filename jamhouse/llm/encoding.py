@@ -13,13 +13,15 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from jamhouse.llm.batches import hashes_of, offsets_of, ranges
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
-# A task starts afresh when it remembers this many ids, which with their pieces take about 100 MB.
-REMEMBERED_IDS = 8_000_000
+# An encoder starts afresh when its pieces have this many bytes. With their ids and slots they then take about 60 MB.
+REMEMBERED_BYTES = 2**24
+SLOTS = 2**22
 _PIECES_PER_CALL = 128
 
 # Latin, Greek or Cyrillic letters, on which all versions of Unicode agree, after at most one space.
@@ -32,10 +34,23 @@ _IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
 
 
 def read_tokenizer(path: str | None = None) -> str:
-    """A tokenizer's JSON definition, by default from the folder ``TOKENIZER_DIR``. It is sent along with the tasks."""
+    """A tokenizer's JSON definition, by default from the folder ``TOKENIZER_DIR``."""
     return Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)).read_text(encoding="utf-8")
 
 
+def shared_encoder(spark: SparkSession, definition: str) -> Callable[[], "Encoder"]:
+    """A way for tasks to get an encoder. Each Python worker keeps one with the broadcast, from one task to the next."""
+    broadcast = spark.sparkContext.broadcast({"definition": definition})
+
+    def of_this_worker() -> Encoder:
+        held = broadcast.value
+        if "encoder" not in held:
+            held["encoder"] = Encoder(held["definition"])
+        return held["encoder"]
+
+    return of_this_worker
+
+
 class Encoder:
     """Encodes whole texts and adds no special tokens. The name of one inside a text is ordinary text."""
 
@@ -49,7 +64,7 @@ class Encoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offsets at which the texts start and end."""
         ids, starts, sizes, first_runs = self._runs(texts)
-        return ids[ranges(starts, sizes)], offsets_of(sizes)[first_runs]
+        return ids[ranges(starts, sizes)].astype(np.int32), offsets_of(sizes)[first_runs]
 
     def count(self, texts: pa.Array) -> pa.Array:
         """The number of ids of each text."""
@@ -70,7 +85,11 @@ class Encoder:
 
 
 class _PieceMemory:
-    """The ``ids`` of the pieces seen so far. A piece is found by its hash, and then compared byte for byte."""
+    """The ``ids`` of the pieces seen so far.
+
+    The hash of a piece names a slot, which holds the entry of the last piece that came there. That one is compared byte
+    for byte. Arrays are filled in place, and take up memory only as far as they are filled.
+    """
 
     def __init__(self, tokenizer: Tokenizer):
         self._tokenizer, self._unsplit = tokenizer, Tokenizer(tokenizer.model)
@@ -79,40 +98,43 @@ class _PieceMemory:
         vocabulary = tokenizer.get_vocab()
         self._token_bytes = np.bincount(list(vocabulary.values()), list(map(len, vocabulary))).astype(np.int64)
         self._nul_id = vocabulary[_NUL_TOKEN]
-        self._forget()
+        self._forget(REMEMBERED_BYTES)
 
     def locate(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The start and number of the ids of some distinct pieces, once the new ones have been encoded."""
-        if len(self.ids) > REMEMBERED_IDS:
-            self._forget()
-        hashes = hashes_of(pieces)
-        ascending = np.argsort(hashes)
-        places = np.searchsorted(self._hashes, hashes[ascending])
-        entries = np.empty(len(pieces), np.int32)
-        entries[ascending] = self._entries.take(places, mode="clip")
-
-        unknown = pc.not_equal(self._pieces.take(entries), pieces).to_numpy(zero_copy_only=False)[ascending]
-        new = ascending[unknown]
+        if self._byte_offsets[self._count] + pieces.total_values_length > len(self._bytes):
+            self._forget(max(REMEMBERED_BYTES, pieces.total_values_length))
+        slots = hashes_of(pieces) % SLOTS
+        entries = self._slots[slots]
+        known = _binary_array(self._byte_offsets[: self._count + 1], self._bytes)
+        new = np.flatnonzero(pc.not_equal(known.take(entries), pieces))
+
         is_word = pc.match_substring_regex(pieces.take(new).cast(pa.string()), _WORD).to_numpy(zero_copy_only=False)
         for chosen, encode in ((new[is_word], self._encode_words), (new[~is_word], self._encode_pieces)):
-            entries[chosen] = len(self._pieces) + np.arange(len(chosen))
-            self._remember(pieces.take(chosen), encode)
-        self._hashes = np.insert(self._hashes, places[unknown], hashes[new])
-        self._entries = np.insert(self._entries, places[unknown], entries[new])
-        return self._offsets[entries], self._offsets[entries + 1] - self._offsets[entries]
-
-    def _forget(self) -> None:
-        """Know only the empty piece. Hashes are in ascending order, each beside the entry of its piece."""
-        self._pieces, self.ids, self._offsets = pa.array([b""]), np.empty(0, np.int32), np.zeros(2, np.int64)
-        self._hashes, self._entries = hashes_of(self._pieces), np.zeros(1, np.int32)
-
-    def _remember(self, pieces: pa.Array, encode: Callable[[list[str]], np.ndarray]) -> None:
-        texts = pieces.cast(pa.string()).to_pylist()
-        calls = (encode(texts[first : first + _PIECES_PER_CALL]) for first in range(0, len(texts), _PIECES_PER_CALL))
-        known, self.ids = len(self.ids), np.concatenate([self.ids, *calls])
-        ends = np.searchsorted(offsets_of(self._token_bytes[self.ids[known:]]), np.cumsum(pc.binary_length(pieces)))
-        self._offsets = np.concatenate([self._offsets, known + ends])
-        self._pieces = pa.concat_arrays([self._pieces, pieces])
+            if len(chosen):
+                entries[chosen] = self._remember(pieces.take(chosen), encode)
+        self._slots[slots[new]] = entries[new]
+        return self._id_offsets[entries], self._id_offsets[entries + 1] - self._id_offsets[entries]
+
+    def _forget(self, room: int) -> None:
+        """Know only the empty piece, as entry 0. There cannot be more pieces or ids than the ``room`` in bytes."""
+        self._count, self._slots = 1, np.zeros(SLOTS, np.int32)
+        self._bytes, self.ids = np.empty(room, np.uint8), np.empty(room, np.min_scalar_type(len(self._token_bytes)))
+        self._byte_offsets, self._id_offsets = np.zeros((2, room + 2), np.int32)
+
+    def _remember(self, pieces: pa.Array, encode: Callable[[list[str]], np.ndarray]) -> np.ndarray:
+        texts = pieces.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
+        calls = range(0, len(texts), _PIECES_PER_CALL)
+        ids = np.concatenate([encode(texts[first : first + _PIECES_PER_CALL]) for first in calls])
+        ends, entries = np.cumsum(pc.binary_length(pieces)), self._count + np.arange(len(texts))
+
+        used_bytes, used_ids = self._byte_offsets[self._count], self._id_offsets[self._count]
+        self._bytes[used_bytes : used_bytes + ends[-1]] = np.frombuffer("".join(texts).encode(), np.uint8)
+        self.ids[used_ids : used_ids + len(ids)] = ids
+        self._byte_offsets[entries + 1] = used_bytes + ends
+        self._id_offsets[entries + 1] = used_ids + np.searchsorted(offsets_of(self._token_bytes[ids]), ends)
+        self._count += len(texts)
+        return entries
 
     def _encode_pieces(self, pieces: list[str]) -> np.ndarray:
         (encoded,) = self._tokenizer.encode_batch_fast([pieces], is_pretokenized=True, add_special_tokens=False)
@@ -160,5 +182,8 @@ def _cut(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     starts[marks[_IS_LETTER[data[marks - 1]]]] = True
 
     cuts = np.flatnonzero(starts).astype(np.int32)
-    pieces = pa.Array.from_buffers(pa.binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
-    return pieces, np.searchsorted(cuts, bounds)
+    return _binary_array(cuts, data), np.searchsorted(cuts, bounds)
+
+
+def _binary_array(offsets: np.ndarray, data: np.ndarray) -> pa.Array:
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(data)])

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from jamhouse.llm.batches import per_text
-from jamhouse.llm.encoding import Encoder
+from jamhouse.llm.encoding import shared_encoder
 
 _LIMITS_PER_RUN = 4_096
 
@@ -22,7 +22,8 @@ def length_histogram(docs: DataFrame, tokenizer: str) -> DataFrame:
 
     A null or empty text has length 0, repeated rows count each time, and no rows give an empty histogram.
     """
-    length = per_text("text", "long", lambda: Encoder(tokenizer).count)
+    encoder = shared_encoder(docs.sparkSession, tokenizer)
+    length = per_text("text", "long", lambda: encoder().count)
     return docs.select(length.alias("length")).groupBy("length").agg(F.count("*").alias("n_docs"))
 
 

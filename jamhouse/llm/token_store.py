@@ -7,9 +7,8 @@ where each shard starts in the stream of all ids, so that shards are written ind
 without it is unfinished.
 """
 
-import math
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import pairwise
 
@@ -19,39 +18,29 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from jamhouse.llm.batches import bound_batches, slices
-from jamhouse.llm.encoding import Encoder
+from jamhouse.llm.encoding import Encoder, shared_encoder
 from jamhouse.llm.expressions import or_empty
-from jamhouse.operators.joins import estimated_bytes, lookup
+from jamhouse.operators.joins import lookup
 
 TOKENS = "doc_id long, shard int, offset long, n_tokens long, ids array<int>"
 SHARDS = "shard int, shard_start long"
 
 
 def write_tokens(
-    docs: DataFrame,
-    path: str,
-    tokenizer: str,
-    end_id: int,
-    *,
-    shard_bytes: int = 128 * 2**20,
-    stripe_bytes: int = 16 * 2**20,
-    index_stride: int = 1_000,
+    docs: DataFrame, path: str, tokenizer: str, end_id: int, *, stripe_bytes: int = 2**24, index_stride: int = 1_000
 ) -> None:
     """Encode every whole ``text`` with the ``tokenizer`` definition, append ``end_id`` and write a new store.
 
-    A shard takes about ``shard_bytes`` of the stored input, and ``index_stride`` documents make a row group.
+    A shard is one partition of the shuffle, as the session sizes them, and ``index_stride`` documents make a row group.
     A null or empty text gives the end id alone. Every row is written: rows with the same ``doc_id`` follow each other
     in the order of their texts, and null ids come last. No rows give an empty store.
     """
     spark = docs.sparkSession
     bound_batches(spark)
     texts = docs.select(F.col("doc_id").cast("long"), or_empty("text").alias("text"))
-    # A plan that is not a plain scan may claim any size, so the session's partition count is the upper limit.
-    most = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    shards = min(max(math.ceil(estimated_bytes(docs) / shard_bytes), spark.sparkContext.defaultParallelism), most)
     order = F.asc_nulls_last("doc_id")
-    ordered = texts.repartitionByRange(shards, order).sortWithinPartitions(order, "text")
-    encode = partial(_encode_shard, tokenizer=tokenizer, end_id=end_id)
+    ordered = texts.repartitionByRange(order).sortWithinPartitions(order, "text")
+    encode = partial(_encode_shard, encoder=shared_encoder(spark, tokenizer), end_id=end_id)
     layout = {
         "compression": "zstd",
         "orc.stripe.size": stripe_bytes,
@@ -93,12 +82,14 @@ def _read_shards(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(TOKENS).orc(f"{path}/tokens")
 
 
-def _encode_shard(batches: Iterator[pa.RecordBatch], tokenizer: str, end_id: int) -> Iterator[pa.RecordBatch]:
-    encoder, written = Encoder(tokenizer), 0
+def _encode_shard(
+    batches: Iterator[pa.RecordBatch], encoder: Callable[[], Encoder], end_id: int
+) -> Iterator[pa.RecordBatch]:
+    written = 0
     for batch in batches:
         keys = batch.select(["doc_id", "shard"])
         for texts in slices(batch["text"]):
-            ids, offsets = encoder.encode(texts)
+            ids, offsets = encoder().encode(texts)
             ids = np.insert(ids, offsets[1:], end_id)
             offsets = offsets + np.arange(len(offsets))
             encoded = [written + offsets[:-1], np.diff(offsets), pa.ListArray.from_arrays(offsets, ids)]

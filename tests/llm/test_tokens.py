@@ -55,10 +55,12 @@ def test_encoding_by_pieces_equals_encoding_whole_texts(encoder, ids_of, texts):
     assert encoded(encoder, texts) == list(map(ids_of, texts))
 
 
-def test_a_full_memory_starts_afresh(encoder, ids_of, monkeypatch):
-    monkeypatch.setattr(encoding, "REMEMBERED_IDS", 100)
-    for seed in range(4):
-        assert encoded(encoder, [prose(seed, 80)]) == [ids_of(prose(seed, 80))]
+def test_a_full_memory_starts_afresh_and_shared_slots_do_no_harm(definition, ids_of, monkeypatch):
+    monkeypatch.setattr(encoding, "REMEMBERED_BYTES", 600)
+    monkeypatch.setattr(encoding, "SLOTS", 16)
+    encoder = Encoder(definition)
+    for seed, words in enumerate([40, 40, 40, 2_000, 40]):
+        assert encoded(encoder, [prose(seed, words)]) == [ids_of(prose(seed, words))]
 
 
 def test_other_kinds_of_tokenizer_get_whole_texts():
