@@ -1,7 +1,8 @@
 """A tolerant parser from HTML to a tree of block elements.
 
-Inline markup is dissolved into the text around it. Scripts, styles, comments, controls and hidden elements are left
-out. End tags may be missing or stray, as browsers allow, and parsing takes time linear in any input.
+Inline markup is dissolved into the text around it. One line break is a space, and an empty line ends a block. Scripts,
+styles, comments, controls and hidden elements are left out. End tags may be missing or stray, as browsers allow, and
+parsing takes time linear in any input.
 """
 
 import html
@@ -114,11 +115,13 @@ class _TreeBuilder:
         self._pieces: list[str] = []
         self._in_link = False
         self._linked = 0
+        self._at_line_start = False
 
     def add_text(self, source: str) -> None:
         if source:
             self._pieces.append(_decoded(source))
             self._linked += self._in_link * len(self._pieces[-1].strip())
+            self._at_line_start &= source.isspace()
 
     def start(self, tag: str, attributes: str) -> None:
         if tag in _BLOCKS:
@@ -130,10 +133,11 @@ class _TreeBuilder:
             self._push(_element(tag, attributes))
         elif tag == "a":
             self._in_link = "href" in attributes.lower()
+        elif tag == "hr" or tag == "br" and self._at_line_start:
+            self._end_block()
         elif tag == "br":
             self._pieces.append(" ")
-        elif tag == "hr":
-            self._end_block()
+            self._at_line_start = True
 
     def end(self, tag: str) -> None:
         if tag in _BLOCKS:

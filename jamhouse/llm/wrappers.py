@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jamhouse.llm.batches import SLICE_BYTES
+from jamhouse.llm.batches import SLICE_BYTES, bound_batches
 from jamhouse.llm.dom import HEADINGS, Block, Element, parse
 from jamhouse.llm.expressions import or_empty
 from jamhouse.llm.furniture import without_furniture
@@ -25,6 +25,8 @@ from jamhouse.operators.joins import lookup
 
 # Articles quote each other, so a text among varying ones is template only if it is on nearly all of several pages.
 SURE_PAGES, SURE_SHARE = 4, 0.9
+# Prose counts this many times more right under the title, and this many times less under a constant heading.
+TITLE_BONUS = 4
 
 # Elements that make up running text, rather than divide a page.
 _PARAGRAPHS = HEADINGS | {"p", "pre", "li", "dd", "dt", "blockquote"}
@@ -38,6 +40,7 @@ def extract_articles(pages: DataFrame, cohort_pages: int = 32) -> DataFrame:
     or whose ``url`` is null or names no host, has no template: markup and the amount of prose decide. Repeated rows
     each get a result, but copies of a page count once as evidence. Of slots that tie, the first on the page wins.
     """
+    bound_batches(pages.sparkSession)
     hosted = pages.select("page_id", "url", or_empty("html").alias("html"), _host("url").alias("host"))
     cohorts = hosted.groupBy("host").agg(F.ceil(F.count("*") / cohort_pages).alias("cohorts")).where("cohorts > 1")
     cohort = F.pmod(F.xxhash64("page_id", "url", "html"), F.coalesce("cohorts", F.lit(1)))
@@ -91,11 +94,20 @@ class Wrapper:
         if not prose:
             return ""
         candidates = [path for path in prose if self._is_titled_article(path)] or prose
-        path = max(candidates, key=lambda path: (self._slot_prose[self._slots[path[-1]]], prose[path]))
+        path = max(candidates, key=lambda path: (self._merit(path[-1]), prose[path]))
         articles = [depth for depth, element in enumerate(path) if element.tag == "article"]
         blocks = self._content(path[articles[-1]], path, True) if articles else self._title_and_body(path)
         return "\n\n".join(block.text for _, block in blocks)
 
+    def _merit(self, container: Element) -> float:
+        """The varying prose of the container's slot on all pages, weighed by what heads it on this one."""
+        prose, tags = self._slot_prose[self._slots[container]], Counter(child.tag for child in container.elements)
+        if tags["h1"] and tags["p"] > 1:
+            return prose * TITLE_BONUS
+        heading, first = next(container.all_blocks())
+        is_constant = heading.tag in HEADINGS and self._is_template(heading, first, in_article=False)
+        return prose / TITLE_BONUS if is_constant else prose
+
     @staticmethod
     def _is_titled_article(path: tuple[Element, ...]) -> bool:
         around = (element for element in path if element.tag == "article")

@@ -50,6 +50,7 @@ def unlabelled_page(seed: int) -> str:
     [
         ("<p>a<b>b</b> &amp;\n &lt;c&gt;&#233;&nbsp;</p><p> </p>", ["ab & <c>é"]),
         ("<p><b>one<br>two<p>three</p>", ["one two", "three"]),
+        ("<div>one<br>two<br/> <br/>three<hr>four", ["one two", "three", "four"]),
         ('<script>var t="</p><p>x";</script><style>p{}</style><!-- <p>no --><P>yes', ["yes"]),
         ('<div title="a > b">1 < 2<ul><li>x<li>y</ul>after</div></div></span>', ["1 < 2", "x", "y", "after"]),
         ('<p hidden>a<p style="display: none">b<p>c<button>d</button><svg/>', ["c"]),
@@ -100,6 +101,15 @@ def test_the_template_is_induced_where_markup_says_nothing():
     assert prose(999, 400) in main_texts([unlabelled_page(1)])[0]
 
 
+def test_comments_that_outweigh_the_article_are_not_taken_for_it():
+    def page(seed: int) -> str:
+        remarks = "".join(f"<p>{prose(5_000 + 9 * seed + at, 50)}" for at in range(8))
+        return f"<div>{marked_up(article(seed))}</div><div><h3>Your views</h3>{remarks}</div>"
+
+    for seeds in ([2], range(1, 6)):
+        assert main_texts(list(map(page, seeds))) == ["\n\n".join(article(seed)) for seed in seeds]
+
+
 def test_a_host_may_have_several_layouts():
     def tabular(seed: int) -> str:
         return f"<table><tr><td>{prose(998, 300)}<td>{marked_up(article(seed))}</table>"
