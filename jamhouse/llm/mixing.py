@@ -76,10 +76,10 @@ def source_targets(sizes: DataFrame, mix: Mix) -> DataFrame:
 
     by_room = Window.orderBy(F.col("cap") / F.col("weight"), "origin")
     before = by_room.rowsBetween(Window.unboundedPreceding, -1)
-    onwards = by_room.rowsBetween(0, Window.unboundedFollowing)
     everything = by_room.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     left = F.sum("source_size").over(everything) - F.zeroifnull(F.sum("cap").over(before))
-    levels = capped.withColumn("level", left / F.sum("weight").over(onwards))
+    weight_left = F.sum("weight").over(everything) - F.zeroifnull(F.sum("weight").over(before))
+    levels = capped.withColumn("level", left / weight_left)
     target = F.least("cap", F.col("weight") * F.max("level").over(everything))
     return levels.select(*sizes.columns, target.alias("target"))
 

@@ -37,7 +37,8 @@ def pseudonymised(docs: DataFrame, key: str, *, restore: bool = False) -> DataFr
 
     What fails validation stays as it is, such as 31 February or 16 digits with a wrong check digit. A null text stays
     null and an empty one empty, with counts of 0. ``doc_id`` is passed on even if it is null or repeated. With
-    ``restore``, the same key turns pseudonyms back into the values.
+    ``restore``, the same key turns pseudonyms back into the values. The exception is a date such as 25/12/2020: slashes
+    are read month first wherever they can be, so its pseudonym may be read the other way round.
 
     The key is part of the query plan, so keep plans and event logs as secret as the key.
     """

@@ -102,7 +102,7 @@ def train(docs: DataFrame, labels: DataFrame, categories: Sequence[str], trainin
     links, out_of_fold = {}, np.empty((counts.size, 0))
     for position, category in enumerate(categories):
         predicted = np.zeros(counts.size)
-        # The last round leaves out a fold that does not exist, and so fits the link that is kept.
+        # The last fit leaves out a fold that does not exist, and so gives the link that is kept.
         for left_out, usable in enumerate(allowed[position]):
             seen = np.where(folds == left_out, np.nan, truth[:, position])
             links[category] = fit_link(counts.only(usable[counts.term]), out_of_fold, seen, len(terms))
@@ -177,12 +177,12 @@ def _examples(docs: DataFrame, labels: DataFrame, categories: Sequence[str], tra
 
 def _screened_terms(examples: DataFrame, n_categories: int, training: Training) -> DataFrame:
     """The terms that speak most strongly for each ``category``, judged without the fold that is ``left_out``."""
-    rounds = [(category, left_out) for category in range(n_categories) for left_out in range(training.folds + 1)]
+    fits = [(category, left_out) for category in range(n_categories) for left_out in range(training.folds + 1)]
 
     def tallies(weight: Column) -> list[Column]:
         return [
             F.sum(F.when((F.col("fold") != left_out) & (F.col("truth")[category] == truth), weight).otherwise(0))
-            for category, left_out in rounds
+            for category, left_out in fits
             for truth in (1, 0)
         ]
 
@@ -197,7 +197,7 @@ def _screened_terms(examples: DataFrame, n_categories: int, training: Training)
             F.lit(left_out).alias("left_out"),
             _evidence(documents[2 * at], documents[2 * at + 1], totals[2 * at], totals[2 * at + 1]).alias("evidence"),
         )
-        for at, (category, left_out) in enumerate(rounds)
+        for at, (category, left_out) in enumerate(fits)
     ]
     scored = tallied.where(F.array_max("documents") > 1).select("term", F.inline(F.array(*tables)))
     strong = scored.where(F.col("evidence") >= MIN_EVIDENCE)
