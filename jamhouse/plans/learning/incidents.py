@@ -34,7 +34,7 @@ class Caps(NamedTuple):
     The defaults have the least of the :func:`validation_losses` on the first half of 2024, before the scored months.
     """
 
-    jump: float = 0.5
+    jump: float = 0.25
     level: float = 1.0
 
 
