@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from jamhouse.functions import geo
 from jamhouse.session import written
 
-# A cell has 8 x 8 parts.
-_BITS_PER_LEVEL = 6
+# A cell has 4 x 4 parts.
+_BITS_PER_LEVEL = 4
 _AXES = "xyz"
 _ROUNDING_KM = 1e-9
 
@@ -26,7 +26,7 @@ def nearest_targets(places: DataFrame, targets: DataFrame, slack_km: float = 0.0
     lowest, highest = sides[""].union(sides["target_"]).agg(F.min("position"), F.max("position")).first()
     shifts = range(0, ((lowest or 0) ^ (highest or 0)).bit_length() + 1, _BITS_PER_LEVEL)
 
-    # On the first level all cells have the same parent, and there are at most 64 on each side.
+    # On the first level all cells have the same parent, and there are at most 16 on each side.
     pairs = None
     for shift in [*reversed(shifts), None]:
         own, other = (_prefixed(_cells(points, shift), prefix) for prefix, points in sides.items())

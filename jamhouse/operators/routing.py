@@ -104,13 +104,13 @@ def with_tiles(edges: DataFrame, edges_per_tile: int = EDGES_PER_TILE) -> DataFr
 
 
 class _Mail:
-    """The latest messages of every task. Each round's are written once, and stay valid until their sender runs again.
+    """The latest messages of every task. Each turn's are written once, and stay valid until their sender runs again.
 
     Only a digest for each pair of neighbouring tasks is held here, to tell which messages have changed.
     """
 
     def __init__(self):
-        self._rounds: list[tuple[DataFrame, set[int]]] = []
+        self._turns: list[tuple[DataFrame, set[int]]] = []
         self._digests: dict[int, Mapping[int, int]] = defaultdict(dict)
 
     def post(self, senders: set[int], messages: DataFrame) -> set[int]:
@@ -121,15 +121,15 @@ class _Mail:
         differences = (latest[sender].items() ^ self._digests[sender].items() for sender in senders)
         changed = {receiver for difference in differences for receiver, _ in difference}
         self._digests.update(latest)
-        self._rounds = [(rows, valid - senders) for rows, valid in self._rounds if valid - senders]
-        self._rounds.append((stored, senders))
+        self._turns = [(rows, valid - senders) for rows, valid in self._turns if valid - senders]
+        self._turns.append((stored, senders))
         return changed
 
     def receivers(self) -> set[int]:
         return {receiver for sent in self._digests.values() for receiver in sent}
 
     def tables(self) -> list[DataFrame]:
-        return [rows.where(_among("sender", valid)) for rows, valid in self._rounds]
+        return [rows.where(_among("sender", valid)) for rows, valid in self._turns]
 
 
 class _Network:
@@ -149,6 +149,8 @@ class _Network:
         loops = self._ports.selectExpr("tile", "node AS u", "node AS v", "is_heard", "is_origin")
         marked = placed.unionByName(loops, allowMissingColumns=True).fillna(0).fillna(False)
         self.edges = marked.repartitionById(self._tiles, "tile").sortWithinPartitions("tile").persist()
+        # Only once the cache is filled does Spark know its layout, and leave the edges where they are in every turn.
+        self.edges.count()
 
     def spread(self, method: tiles.Method) -> list[_Mail]:
         """Carry routes from the origins to all ports."""

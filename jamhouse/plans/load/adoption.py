@@ -70,4 +70,5 @@ def adopt_existing_warehouse(
     warehouse = Warehouse(spark, root) if root else Warehouse.new(spark)
     adopt(warehouse, Inputs(spark, data_dir).star)
     listing = inventory(Warehouse(spark.newSession(), warehouse.root), *period)
+    # The listing has a row for each object, and is handed over to the caller's session.
     return spark.createDataFrame(listing.toArrow())
