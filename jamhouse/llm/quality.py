@@ -16,7 +16,6 @@ from jamhouse.operators.sampling import repeatable_sample
 
 MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
-REPEAT_WINDOW = 5
 
 BUCKETS = 2**14
 # The share of the raw multinomial that is blended into the trusted one. No n-gram scores below its logarithm.
@@ -35,7 +34,11 @@ def fit_log_ratios(docs: DataFrame, trusted: DataFrame, trusted_rows: int = 200_
     """
     chosen = repeatable_sample(trusted.select("doc_id").dropna().distinct(), "doc_id", trusted_rows)
     marked = docs.select("doc_id", "text").join(F.broadcast(chosen.withColumn("trusted", F.lit(1))), "doc_id", "left")
-    ngrams = marked.select("trusted", F.explode(_buckets("text")).alias("bucket"))
+    tokens = marked.select("trusted", matches("text", _TOKEN).alias("tokens"))
+    # Before an inner explode, Spark would split every text a second time to test whether it is empty.
+    positions = tokens.select("*", F.posexplode_outer("tokens").alias("at", "token")).dropna(subset="at")
+    buckets = _buckets(F.col("token"), F.get("tokens", F.col("at") + 1))
+    ngrams = positions.select("trusted", F.explode(F.array(*buckets)).alias("bucket"))
     counts = ngrams.groupBy("bucket").agg(F.count("*").alias("raw"), F.count("trusted").alias("trusted")).collect()
 
     raw_total, trusted_total = sum(row.raw for row in counts), sum(row.trusted for row in counts)
@@ -76,49 +79,64 @@ def judge(docs: DataFrame, log_ratios: list[float], threshold: float = -0.25) ->
     return measured.select("doc_id", *figures, failed.alias("base_failed"), kept.alias("kept"), "log_ratio")
 
 
-def _buckets(text: str) -> Column:
-    """The bucket of every token, and of every token together with the next one or the end of the text."""
+def _buckets(token: Column, following: Column) -> list[Column]:
+    """The bucket of a token, and that of the token together with the next one, which is null at the end of a text."""
+    return [ngram.bitwiseAND(BUCKETS - 1) for ngram in (F.hash(token), F.hash(F.hash(token), following))]
 
-    def with_pairs(hashes: Column) -> Column:
-        pairs = F.transform(hashes, lambda token, at: F.hash(token, F.get(hashes, at + 1)))
-        return F.transform(F.concat(hashes, pairs), lambda ngram: ngram.bitwiseAND(BUCKETS - 1))
 
-    return let(F.transform(matches(text, _TOKEN), lambda token: F.hash(token)), with_pairs)
+def _after(array: Column, skipped: int) -> Column:
+    return F.slice(array, skipped + 1, F.size(array))
 
 
 def _mean_log_ratio(text: str, log_ratios: list[float]) -> Column:
     # Spark folds this into one array literal, which it plans far faster than thousands of separate ones.
     table = F.split(F.lit(",".join(f"{ratio:.6f}" for ratio in log_ratios)), ",").cast("array<double>")
 
-    def mean(buckets: Column) -> Column:
-        total = F.aggregate(buckets, F.lit(0.0), lambda so_far, bucket: so_far + table[bucket])
-        return total / F.greatest(F.size(buckets), F.lit(1))
+    def score(token: Column, following: Column) -> Column:
+        single, pair = (F.get(table, bucket) for bucket in _buckets(token, following))
+        return single + pair
 
-    return let(_buckets(text), mean)
+    def mean(tokens: Column) -> Column:
+        total = F.aggregate(F.zip_with(tokens, _after(tokens, 1), score), F.lit(0.0), lambda a, b: a + b)
+        return total / F.greatest(2 * F.size(tokens), F.lit(1))
+
+    return let(matches(text, _TOKEN), mean)
 
 
 def _repeated_words(words: Column) -> Column:
     """Windows are compared by a 64-bit hash. Most texts repeat none, and are not sorted."""
 
     def covered(windows: Column) -> Column:
-        by_hash = F.sort_array(F.transform(windows, lambda window, at: F.struct(window.alias("key"), at.alias("at"))))
-        return F.when(F.size(F.array_distinct(windows)) < F.size(windows), let(let(by_hash, _twinned), _coverage))
+        return F.when(F.size(F.array_distinct(windows)) < F.size(windows), let(_twinned(windows), _coverage))
+
+    def joined(runs: Column, following: Column) -> Column:
+        return F.zip_with(runs, following, lambda run, more: F.xxhash64(run, more))
+
+    fours = let(joined(words, _after(words, 1)), lambda twos: joined(twos, _after(twos, 2)))
+    fives = F.slice(joined(fours, _after(words, 4)), 1, F.greatest(F.size(words) - 4, F.lit(0)))
+    return F.coalesce(let(fives, covered), F.lit(0))
 
-    first_words = F.slice(words, 1, F.greatest(F.size(words) - REPEAT_WINDOW + 1, F.lit(0)))
-    hashes = F.transform(first_words, lambda word, at: F.xxhash64(word, *(words[at + n] for n in range(1, REPEAT_WINDOW))))
-    return F.zeroifnull(let(hashes, covered))
 
+def _twinned(windows: Column) -> Column:
+    """The ascending positions of the windows that equal a neighbour in the order of their hashes.
+
+    Plain numbers sort far faster than structs, so each position takes the place of its hash's lowest digits.
+    """
+    count = F.size(windows).cast("long")
+    positive = F.transform(windows, lambda window: F.shiftrightunsigned(window, 2))
+    keys = F.transform(positive, lambda window, at: window - window % count + at)
+    in_order = F.transform(F.sort_array(keys), lambda key: (key % count).cast("int"))
 
-def _twinned(by_hash: Column) -> Column:
-    """The ascending positions of the windows that equal a neighbour in sorted order."""
+    def with_twins(positions: Column) -> Column:
+        def window(at: Column) -> Column:
+            return F.get(windows, F.get(positions, at))
 
-    def has_twin(window: Column, at: Column) -> Column:
-        return (window.key == F.get(by_hash, at - 1).key) | (window.key == F.get(by_hash, at + 1).key)
+        return F.filter(positions, lambda _, at: window(at).isin(window(at - 1), window(at + 1)))
 
-    return F.sort_array(F.filter(by_hash, has_twin).at)
+    return F.sort_array(let(in_order, with_twins))
 
 
 def _coverage(starts: Column) -> Column:
     """The words under windows with these ascending starts: each window counts up to the start of the next."""
-    spans = F.transform(starts, lambda start, at: F.least(F.get(starts, at + 1) - start, F.lit(REPEAT_WINDOW)))
+    spans = F.zip_with(starts, _after(starts, 1), lambda start, following: F.least(following - start, F.lit(5)))
     return F.aggregate(spans, F.lit(0), lambda total, span: total + span)
