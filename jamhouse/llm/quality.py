@@ -20,6 +20,8 @@ MAX_REPEATED_PERCENT = 20
 BUCKETS = 2**14
 # The share of the raw multinomial that is blended into the trusted one. No n-gram scores below its logarithm.
 RAW_SHARE = 0.1
+# Added to a bucket's trusted count and to the count expected of it, so that a rare bucket is no evidence either way.
+PRIOR_COUNT = 2
 
 _SYMBOL = r"[#*$%&|<>]"
 # A run of ASCII punctuation is a token of its own, so that it shows however rare the word that it clings to.
@@ -44,7 +46,7 @@ def fit_log_ratios(docs: DataFrame, trusted: DataFrame, trusted_rows: int = 200_
     raw_total, trusted_total = sum(row.raw for row in counts), sum(row.trusted for row in counts)
     ratios = [0.0] * BUCKETS
     for row in counts if trusted_total else ():
-        ratio = (row.trusted / trusted_total) / (row.raw / raw_total)
+        ratio = (row.trusted + PRIOR_COUNT) / (row.raw * trusted_total / raw_total + PRIOR_COUNT)
         ratios[row.bucket] = math.log((1 - RAW_SHARE) * ratio + RAW_SHARE)
     return ratios
 

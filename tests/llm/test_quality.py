@@ -40,11 +40,12 @@ def test_the_rules_equal_brute_force(spark):
 
 
 def test_the_ratio_by_hand(strained):
-    # The trusted text has half of all n-grams, so each of its own is twice as likely there; the others never occur.
+    # The trusted text has half of all n-grams, so 0.5 of each is expected there, against 1 or 0.
     docs = documents(strained, "good words", "junk!", {"doc_id": None, "text": None}, {"doc_id": 0, "text": ""})
     trusted = strained.createDataFrame([(0,), (0,), (None,), (77,)], "doc_id long")
     judged = quality.judge(docs, quality.fit_log_ratios(docs, trusted))
-    assert values(judged, "log_ratio") == pytest.approx([math.log(0.1), 0, 0, math.log(0.9 * 2 + 0.1)], abs=1e-6)
+    junk, good = (math.log(0.9 * (count + 2) / (0.5 + 2) + 0.1) for count in (0, 1))
+    assert values(judged, "log_ratio") == pytest.approx([junk, 0, 0, good], abs=1e-6)
     assert values(judged, "doc_id") == [None, 0, 0, 1]
 
 
