@@ -21,6 +21,9 @@ FIRST_DAY, DAY_RADICES = date(1800, 1, 1), (189, 773)
 # The digits of a telephone number that follow any country code.
 NATIONAL_DIGITS = 10
 
+_MONTHS = "January February March April May June July August September October November December".split()
+_MONTH = f"(?:{'|'.join(_MONTHS)})"
+
 
 @dataclass(frozen=True)
 class Kind:
@@ -38,7 +41,8 @@ def pseudonymised(docs: DataFrame, key: str, *, restore: bool = False) -> DataFr
     What fails validation stays as it is, such as 31 February or 16 digits with a wrong check digit. A null text stays
     null and an empty one empty, with counts of 0. ``doc_id`` is passed on even if it is null or repeated. With
     ``restore``, the same key turns pseudonyms back into the values. The exception is a date such as 25/12/2020: slashes
-    are read month first wherever they can be, so its pseudonym may be read the other way round.
+    are read month first wherever they can be, so its pseudonym may be read the other way round. A date that names its
+    month in English keeps its wording but not its length, nor a zero before its day.
 
     The key is part of the query plan, so keep plans and event logs as secret as the key.
     """
@@ -181,22 +185,41 @@ def _write_telephone(text: Column, digits: Column) -> Column:
     return _refilled(text, r"\d", F.concat(F.slice(_digits(text), 1, F.size(_digits(text)) - F.size(digits)), digits))
 
 
+def _day_number(year: Column, month: Column, day: Column) -> Column:
+    """A day has one number, and so the same pseudonym in every notation."""
+    days = F.datediff(F.format_string("%04d-%02d-%02d", year, month, day).try_cast("date"), F.lit(FIRST_DAY))
+    digits = F.array(F.floor(days / DAY_RADICES[1]), days % DAY_RADICES[1])
+    return F.when(days.between(0, DAY_RADICES[0] * DAY_RADICES[1] - 1), _number(digits, F.lit(list(DAY_RADICES))))
+
+
+def _numbered_day(digits: Column) -> Column:
+    return F.date_add(F.lit(FIRST_DAY), digits[0] * DAY_RADICES[1] + digits[1])
+
+
 def _date_kind(pattern: str, order: str) -> Kind:
-    """Dates whose fields come in some ``order`` of y, m and d. A day has the same pseudonym in every notation."""
+    """Dates in figures, whose fields come in some ``order`` of y, m and d."""
 
     def read(text: Column) -> Column:
-        year, month, day = (_fields(text)[order.index(field)] for field in "ymd")
-        days = F.datediff(F.format_string("%04d-%02d-%02d", year, month, day).try_cast("date"), F.lit(FIRST_DAY))
-        digits = F.array(F.floor(days / DAY_RADICES[1]), days % DAY_RADICES[1])
-        return F.when(days.between(0, DAY_RADICES[0] * DAY_RADICES[1] - 1), _number(digits, F.lit(list(DAY_RADICES))))
+        return _day_number(*(_fields(text)[order.index(field)] for field in "ymd"))
 
     def write(text: Column, digits: Column) -> Column:
-        fields = F.split(F.date_add(F.lit(FIRST_DAY), digits[0] * DAY_RADICES[1] + digits[1]).cast("string"), "-")
+        fields = F.split(_numbered_day(digits).cast("string"), "-")
         return _refilled(text, r"\d+", F.array(*(fields["ymd".index(field)] for field in order)))
 
     return Kind("dates", pattern, read, write)
 
 
+def _read_worded_date(text: Column) -> Column:
+    month = F.array_position(F.lit(_MONTHS), F.regexp_extract(text, _MONTH, 0))
+    return _day_number(_fields(text)[1], month, _fields(text)[0])
+
+
+def _write_worded_date(text: Column, digits: Column) -> Column:
+    day = _numbered_day(digits)
+    renumbered = _refilled(text, r"\d+", F.array(F.day(day), F.year(day)))
+    return _refilled(renumbered, _MONTH, F.slice(F.lit(_MONTHS), F.month(day), 1))
+
+
 def _mailbox_symbols(text: Column) -> Column:
     return matches(F.substring_index(text, "@", 1), "[0-9a-zA-Z]")
 
@@ -244,6 +267,7 @@ KINDS = (
     _date_kind(_alone(r"\d{4}-\d\d-\d\d|\d{4}/\d\d/\d\d") + r"|(?<!\w)\d{4}-\d\d-\d\d(?=T\d)", "ymd"),
     _date_kind(_alone(r"\d\d\.\d\d\.\d{4}|(?:1[3-9]|[23]\d)/\d\d/\d{4}"), "dmy"),
     _date_kind(_alone(r"\d\d/\d\d/\d{4}"), "mdy"),
+    Kind("dates", _alone(rf"(?:\d\d? {_MONTH}|{_MONTH} \d\d?),? \d{{4}}"), _read_worded_date, _write_worded_date),
     Kind(
         "telephones",
         _alone(

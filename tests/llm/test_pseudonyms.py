@@ -34,6 +34,7 @@ PERSONAL = {
 }
 HARMLESS = [
     *("4111111111111112", "DE00370400440532013000", "666-45-6789", "256.1.1.1", "1.2.3.4.5", "1983-02-29"),
+    *("30 February 1984", "in March 1984", "May 12", "March 4, 19845"),
     *("version 2.0.", "in 1999, 42 of 100", "ab4111111111111111cd", "a@b", "7" * 100_000, "a." * 50_000 + "@", ""),
 ]
 
@@ -98,6 +99,17 @@ def test_equal_values_stay_linked_across_notations(rows):
     assert (new["29.02.1984"], new["02/29/1984"]) == (f"{day:%d.%m.%Y}", f"{day:%m/%d/%Y}")
 
 
+def test_dates_in_words_stay_linked_with_those_in_figures(spark):
+    def notations(day: date) -> str:
+        return f"{day}: born {day.day} {day:%B %Y}, or {day:%B} {day.day}, {day.year}."
+
+    texts = [notations(date(1984, month, day)) for month in range(1, 13) for day in (4, 29)]
+    hidden = [row.text for row in rewritten(spark, texts)]
+    assert hidden == [notations(date.fromisoformat(text[:10])) for text in hidden]
+    assert set(hidden).isdisjoint(texts)
+    assert [row.text for row in rewritten(spark, hidden, restore=True)] == texts
+
+
 def test_what_fails_validation_stays(rows):
     assert all(rows[text][1:3] == (text, 0) for text in [*HARMLESS, None])
 
