@@ -21,6 +21,7 @@ _BLOCKS = HEADINGS | frozenset(
     form header hgroup legend li main menu nav ol p pre section summary table td th tr ul""".split()
 )
 _UNSEEN = "audio button canvas iframe noscript object script select style svg template textarea title video".split()
+_PHRASES = frozenset("a abbr b cite code em font i label mark q s small span strong sub sup time u".split())
 _RAW_TEXT = frozenset({"script", "style", "textarea"})
 # The open elements that a start tag ends, and those beyond which it does not look for them.
 _IMPLIED_ENDS = {
@@ -40,7 +41,10 @@ _MARKUP = re.compile(
     re.DOTALL | re.VERBOSE,
 )
 _END_OF = {tag: re.compile(rf"</{tag}\b[^>]*+>?", re.IGNORECASE) for tag in _UNSEEN}
+# A slash that ends a value without quotes, as in src=/media/, belongs to that value.
+_ENDS_ITSELF = re.compile(r"""(?:\A|[\s"'])/\Z""")
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"?|'([^']*+)'?|(\S*+)))?""")
+_MAY_HIDE = re.compile("hidden|none", re.IGNORECASE)
 _NOT_DISPLAYED = re.compile(r"display\s*+:\s*+none|visibility\s*+:\s*+hidden", re.IGNORECASE)
 
 
@@ -97,7 +101,7 @@ def parse(page: str) -> Element:
             tree.end(tag)
         elif tag not in _END_OF:
             tree.start(tag, attributes)
-        elif tag not in never_ended and not attributes.endswith("/"):
+        elif tag not in never_ended and not _ENDS_ITSELF.search(attributes[-2:]):
             if end := _END_OF[tag].search(page, position):
                 position = end.end()
             elif tag in _RAW_TEXT:
@@ -116,9 +120,11 @@ class _TreeBuilder:
         self._in_link = False
         self._linked = 0
         self._at_line_start = False
+        # The tag of a hidden phrase, and again for each like element open in it. It cannot outlast its block.
+        self._hiding: list[str] = []
 
     def add_text(self, source: str) -> None:
-        if source:
+        if source and not self._hiding:
             self._pieces.append(_decoded(source))
             self._linked += self._in_link * len(self._pieces[-1].strip())
             self._at_line_start &= source.isspace()
@@ -131,6 +137,11 @@ class _TreeBuilder:
             if self._open[-1].tag == "p" or self._open[-1].tag in HEADINGS:
                 self._open.pop()
             self._push(_element(tag, attributes))
+        elif self._hiding:
+            if tag == self._hiding[0]:
+                self._hiding.append(tag)
+        elif tag in _PHRASES and _MAY_HIDE.search(attributes) and _element(tag, attributes).hidden:
+            self._hiding = [tag]
         elif tag == "a":
             self._in_link = "href" in attributes.lower()
         elif tag == "hr" or tag == "br" and self._at_line_start:
@@ -147,6 +158,8 @@ class _TreeBuilder:
                 self._too_deep -= 1
             else:
                 self._close(HEADINGS if tag in HEADINGS else {tag})
+        elif self._hiding and tag == self._hiding[0]:
+            self._hiding.pop()
         elif tag == "a":
             self._in_link = False
 
@@ -172,6 +185,7 @@ class _TreeBuilder:
                 return
 
     def _end_block(self) -> None:
+        self._hiding.clear()
         if self._pieces:
             if text := " ".join("".join(self._pieces).split()):
                 self._open[-1].children.append(Block(text, max(len(text) - self._linked, 0)))

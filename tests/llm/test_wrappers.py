@@ -54,6 +54,9 @@ def unlabelled_page(seed: int) -> str:
         ('<script>var t="</p><p>x";</script><style>p{}</style><!-- <p>no --><P>yes', ["yes"]),
         ('<div title="a > b">1 < 2<ul><li>x<li>y</ul>after</div></div></span>', ["1 < 2", "x", "y", "after"]),
         ('<p hidden>a<p style="display: none">b<p>c<button>d</button><svg/>', ["c"]),
+        ('<p>a<span style="DISPLAY:none">b<span>c</span><br><i>d</i></span> e<b class=hidden-xs>f', ["a ef"]),
+        ("<p>a <span hidden>never closed<p>b", ["a", "b"]),
+        ('<p>a<script src=/js/>code()</script><svg width="1"/>b<svg />c<svg>d</svg>', ["abc"]),
         ("<table><tr><td>a<td>b<tr><td>c</table>", ["a", "b", "c"]),
         ('<p>cut<a href="off', ["cut"]),
         ("<p>a &#" + "9" * 5000 + ";", ["a \N{REPLACEMENT CHARACTER}"]),
@@ -70,7 +73,7 @@ def test_any_tag_soup_gives_a_text(parts):
 
 def test_hostile_pages_are_read_whole_in_linear_time():
     started = time.process_time()
-    for filler in ("<div>", "<a ", "<!--x-->", "<video>", "</li>"):
+    for filler in ("<div>", "<a ", "<!--x-->", "<video>", "</li>", "<span hidden>x</b>"):
         assert main_texts(["<p>start</p>" + filler * 20_000]) == ["start"]
     long = ["".join(f"<h2>{page} {at}</h2><p>text {page} {at}" for at in range(3_000 + page)) for page in range(2)]
     assert [text.count("\n\n") for text in main_texts(long)] == [5_999, 6_001]
