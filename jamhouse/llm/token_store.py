@@ -32,14 +32,17 @@ def write_tokens(
     """Encode every whole ``text`` with the ``tokenizer`` definition, append ``end_id`` and write a new store.
 
     A shard is one partition of the shuffle, as the session sizes them, and ``index_stride`` documents make a row group.
-    A null or empty text gives the end id alone. Every row is written: rows with the same ``doc_id`` follow each other
-    in the order of their texts, and null ids come last. No rows give an empty store.
+    A null or empty text gives the end id alone. Every row is written, with null ids last. Rows with the same ``doc_id``
+    follow each other in the order of their texts' hashes, over as many shards as they need.
+    No rows give an empty store.
     """
     spark = docs.sparkSession
     bound_batches(spark)
     texts = docs.select(F.col("doc_id").cast("long"), or_empty("text").alias("text"))
-    order = F.asc_nulls_last("doc_id")
-    ordered = texts.repartitionByRange(order).sortWithinPartitions(order, "text")
+    # Equal rows may stand in any order, so a crowd of them is divided by the partition that each comes from.
+    keyed = texts.withColumns({"text_hash": F.xxhash64("text"), "origin": F.spark_partition_id()})
+    order = F.asc_nulls_last("doc_id"), "text_hash"
+    ordered = keyed.repartitionByRange(*order, "origin").sortWithinPartitions(*order).select(texts.columns)
     encode = partial(_encode_shard, encoder=shared_encoder(spark, tokenizer), end_id=end_id)
     layout = {
         "compression": "zstd",

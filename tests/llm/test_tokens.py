@@ -13,6 +13,7 @@ from hypothesis import strategies as st
 from pyarrow import orc
 from pyspark.errors import AnalysisException
 from tokenizers import Tokenizer
+from xxhash import xxh64_digest
 
 from jamhouse.llm import batches, encoding, jobs, token_counts, token_store
 from jamhouse.llm.encoding import Encoder, read_tokenizer
@@ -76,7 +77,8 @@ def test_slices_hold_whole_texts(monkeypatch):
 
 
 def test_the_store_returns_every_row_in_order(strained, definition, ids_of, tmp_path):
-    in_order = [(-5, "first"), *enumerate(ODD_TEXTS), (50, "a tie"), (50, "b tie"), (50, "b tie"), (None, "last")]
+    ties = sorted(["a tie", "b tie", "b tie"], key=lambda text: struct.unpack(">q", xxh64_digest(text.encode(), 42)))
+    in_order = [(-5, "first"), *enumerate(ODD_TEXTS), *((50, text) for text in ties), (None, "last")]
     docs = documents(strained, *({"doc_id": doc_id, "text": text} for doc_id, text in reversed(in_order)))
     token_store.write_tokens(docs, str(tmp_path), definition, end_id=7)
 
@@ -92,6 +94,17 @@ def test_the_store_returns_every_row_in_order(strained, definition, ids_of, tmp_
         token_store.write_tokens(docs, str(tmp_path), definition, end_id=7)
 
 
+@pytest.mark.parametrize(("doc_id", "text"), [("bigint(NULL)", "string(id)"), ("7L", "'the same'")])
+def test_rows_with_one_id_spread_over_shards(strained, definition, tmp_path, doc_id, text):
+    docs = strained.range(0, 900, 1, 9).selectExpr(f"{doc_id} AS doc_id", f"{text} AS text")
+    token_store.write_tokens(docs, str(tmp_path), definition, end_id=2)
+
+    sizes = [orc.ORCFile(file).nrows for file in tmp_path.glob("tokens/*.orc")]
+    assert sum(sizes) == 900 and max(sizes) <= 400
+    starts, lengths = zip(*values(token_store.read_tokens(strained, str(tmp_path)), "start", "n_tokens"))
+    assert list(starts) == list(accumulate(lengths[:-1], initial=0))
+
+
 def rows_scanned(rows) -> int:
     rows.collect()
     return rows._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply("numOutputRows").value()
