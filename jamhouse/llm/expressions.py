@@ -22,6 +22,11 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def salt(*keys: Column | str) -> Column:
+    """A number by which to spread a hot key. Even equal rows differ in it, if they lie in different partitions."""
+    return F.xxhash64(*keys, F.spark_partition_id())
+
+
 def uniform(*keys: Column | str) -> Column:
     """A pseudo-random number strictly between 0 and 1 that depends on the keys alone, so a retried task repeats it."""
     return (F.shiftrightunsigned(F.xxhash64(*keys), 12) + 0.5) / 2**52

@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from jamhouse.llm.expressions import WORD, or_empty, uniform
+from jamhouse.llm.expressions import WORD, or_empty, salt, uniform
 from jamhouse.operators.joins import lookup
 from jamhouse.session import written
 
@@ -141,20 +141,28 @@ def _sample_sizes(tickets: DataFrame, mix: Mix) -> DataFrame:
 def _cut_offs(tickets: DataFrame, mix: Mix) -> DataFrame:
     """The sample sizes with the ``cut_off``, the rank of the last document drawn; null if none is."""
     plan = written(_sample_sizes(tickets, mix))
-    ranked = lookup(tickets, plan.where("quota > 0"), _STRATUM, by="lot").withColumn("rank", _rank())
+    salted = tickets.withColumn("salt", salt("lot"))
+    ranked = lookup(salted, plan.where("quota > 0"), _STRATUM, by="salt").withColumn("rank", _rank())
     ranked = ranked.withColumn("bin", F.floor(RANK_BINS * F.col("rank") / (1 + F.col("rank"))))
 
-    before = F.sum("count").over(Window.partitionBy(*_STRATUM).orderBy("bin")) - F.col("count")
-    bins = ranked.groupBy(*_STRATUM, "quota", "bin").count().withColumn("place", F.col("quota") - before)
-    last_bins = written(bins.where("place BETWEEN 1 AND count").select(*_STRATUM, "bin", "place"))
-
-    position = F.row_number().over(Window.partitionBy(*_STRATUM).orderBy("rank"))
-    finalists = lookup(ranked, last_bins, [*_STRATUM, "bin"], by="lot").withColumn("position", position)
-    last_drawn = finalists.where("position = place").select(*_STRATUM, F.col("rank").alias("cut_off"))
+    last_bins = written(_value_at_place(ranked.withColumnRenamed("quota", "place"), "bin"))
+    finalists = lookup(ranked, last_bins, [*_STRATUM, "bin"], by="salt")
+    last_drawn = _value_at_place(finalists, "rank").select(*_STRATUM, F.col("rank").alias("cut_off"))
     return written(plan.join(last_drawn, _STRATUM, "left"))
 
 
+def _value_at_place(rows: DataFrame, value: str) -> DataFrame:
+    """The ``value`` at each stratum's ``place`` in ascending order, and that place among the rows with this value.
+
+    Equal values are counted before the shuffle, so a row that is repeated very often is sorted only once.
+    """
+    before = F.sum("count").over(Window.partitionBy(*_STRATUM).orderBy(value)) - F.col("count")
+    counted = rows.groupBy(*_STRATUM, "place", value).count().withColumn("place", F.col("place") - before)
+    return counted.where("place BETWEEN 1 AND count").select(*_STRATUM, value, "place")
+
+
 def _with_copies(rows: DataFrame, cut_offs: DataFrame, tickets: DataFrame) -> DataFrame:
-    decided = lookup(rows, cut_offs, _STRATUM, "left", by="lot", measure=True, keys_like=tickets)
+    salted = rows.withColumn("salt", salt("lot"))
+    decided = lookup(salted, cut_offs, _STRATUM, "left", by="salt", measure=True, keys_like=tickets)
     drawn = F.when(_rank() <= F.col("cut_off"), 1).otherwise(0)
     return decided.withColumn("copies", (F.col("whole") + drawn).cast("int"))

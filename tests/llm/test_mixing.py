@@ -76,6 +76,16 @@ def test_odd_rows_are_copied_as_drawn(strained):
     assert Counter(row.doc_id for row in copies.collect()) == {7: 6, None: 3, 8: 3, 9: 1}
 
 
+def test_the_copies_of_a_row_share_their_fate_and_count_towards_the_target(strained):
+    docs = strained.range(0, 6_000, 1, 4).selectExpr(
+        "id % 1000 AS doc_id", "'four words of text' AS text", "if(id % 2 = 0, 'a', 'b') AS source"
+    )
+    drawn = draw_copies(docs, MIX).toPandas()
+    assert len(drawn) == 6_000 and drawn.groupby("doc_id").copies.nunique().eq(1).all()
+    for (_, target), taken in drawn.groupby(["source", "target"]).taken.sum().items():
+        assert taken == pytest.approx(target, abs=6 * 4)
+
+
 def test_no_documents(spark):
     assert draw_copies(documents(spark), MIX).collect() == []
 
