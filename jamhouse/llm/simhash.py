@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from jamhouse.llm.batches import per_text
+from jamhouse.llm.expressions import salt
 from jamhouse.operators.components import connected_components
 from jamhouse.operators.joins import lookup
 from jamhouse.session import written
@@ -57,7 +58,8 @@ def deduplicated(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2)
     # The id is part of the key because 64-bit hashes of billions of rows do collide.
     keys = [F.zeroifnull("doc_id").alias("id"), "row_hash"]
     kept = written(winners.select("row.*").select(*keys, "count"))
-    found = lookup(keyed.select(*keys, "row"), kept, ["id", "row_hash"], by="row_hash", keys_like=prints.select(*keys))
+    salted = keyed.select(*keys, "row", salt().alias("salt"))
+    found = lookup(salted, kept, ["id", "row_hash"], by="salt", keys_like=prints.select(*keys))
     if not kept.where("count > 1").isEmpty():
         found = found.dropDuplicates(["id", "row_hash"])
     return found.select("row.*")
@@ -128,7 +130,7 @@ def _with_components(prints: DataFrame, max_distance: int) -> DataFrame:
     least = twinned.groupBy("component").agg(F.min("first").alias("component_id"))
     named = written(lookup(twinned, least, "component", by="fingerprint").drop("first"))
     own = {"component": F.coalesce("component", "fingerprint"), "component_id": F.coalesce("component_id", "doc_id")}
-    return lookup(prints, named, "fingerprint", "left", by="doc_id").withColumns(own)
+    return lookup(prints.withColumn("salt", salt("doc_id")), named, "fingerprint", "left", by="salt").withColumns(own)
 
 
 def _row_hash(docs: DataFrame) -> Column:
