@@ -6,12 +6,15 @@ trees without their text, in which a run of like siblings counts once, so that t
 site share most shapes, and each pair of shapes is matched only once.
 """
 
+import json
 import re
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import groupby
 
+import xxhash
+
 from jamhouse.llm.dom import Element
 
 # A page starts a layout of its own unless this share of its nodes, or of the other page's, finds a match.
@@ -29,42 +32,73 @@ class Shape:
     children: tuple["Shape", ...]
     size: int
 
+    def to_json(self) -> str:
+        return f"[{','.join([json.dumps(self.label), *(child.to_json() for child in self.children)])}]"
+
+
+def digest_of(text: str) -> int:
+    """A signed 64-bit hash that is the same in every process."""
+    return xxhash.xxh3_64_intdigest(text.encode(errors="surrogatepass")) - 2**63
+
+
+def layouts_among(shapes: Iterable[str]) -> str:
+    """The *layouts*, one on each line: those of the shapes that resemble no layout before them. Shapes are JSON."""
+    aligner, layouts = Aligner(), []
+    for shape in map(aligner.load, shapes):
+        if aligner.nearest(shape, layouts) is None:
+            layouts.append(shape)
+    return "\n".join(layout.to_json() for layout in layouts)
+
+
+def slots_of(host: str, shape: str, layouts: str) -> list[int] | None:
+    """The *slot* of each node of a shape in preorder, or None if it resembles none of the host's layouts.
 
-def align(pages: Sequence[Element]) -> dict[Element, int]:
-    """The *slot* of every element. Elements that play the same part on their pages share one."""
+    Nodes that play the same part on their pages share a slot. It is a hash of the host, the layout and the aligned
+    path, so that all tasks agree on it.
+    """
     aligner = Aligner()
-    for page in pages:
-        aligner.add(page)
-    return aligner.slots
+    own = aligner.load(shape)
+    layout = aligner.nearest(own, list(map(aligner.load, layouts.split("\n"))))
+    return layout and list(aligner.slots(own, layout, digest_of(f"{host} {layout.to_json()}")))
 
 
 class Aligner:
-    """Matches each page with the first page of the most similar layout, whose nodes name the slots."""
+    """Matches shapes with the most similar layout, whose nodes name the slots. Equal shapes are the same object."""
 
     def __init__(self):
-        self.slots: dict[Element, int] = {}
-        self._layouts: list[Shape] = []
+        self.shape_of: dict[Element, Shape] = {}
         self._shapes: dict[tuple, Shape] = {}
-        self._shape_of: dict[Element, Shape] = {}
         self._matchings: dict[tuple[Shape, Shape], tuple[int, dict[int, int]]] = {}
-        self._slot_numbers = defaultdict(lambda: len(self._slot_numbers))
-
-    def add(self, page: Element) -> None:
-        shape = self.shape(page)
-        layout = max(self._layouts, key=lambda known: self.match(shape, known)[0], default=None)
-        if layout is None or self.match(shape, layout)[0] < SAME_LAYOUT * min(shape.size, layout.size):
-            layout = shape
-            self._layouts.append(layout)
-        self._assign(page, layout, self._slot_numbers[layout])
 
     def shape(self, element: Element) -> Shape:
-        """Equal shapes are the same object."""
         label = f"{element.tag}.{_FIRST_NAME.match(element.names)[1]}" if element.names else element.tag
         children = tuple(shape for shape, _ in groupby(map(self.shape, element.elements)))
-        if (label, children) not in self._shapes:
-            self._shapes[label, children] = Shape(label, children, 1 + sum(child.size for child in children))
-        self._shape_of[element] = self._shapes[label, children]
-        return self._shape_of[element]
+        self.shape_of[element] = self._shared(label, children)
+        return self.shape_of[element]
+
+    def load(self, shape: str) -> Shape:
+        """The inverse of :meth:`Shape.to_json`."""
+
+        def build(node: list) -> Shape:
+            return self._shared(node[0], tuple(map(build, node[1:])))
+
+        return build(json.loads(shape))
+
+    def nearest(self, shape: Shape, layouts: Sequence[Shape]) -> Shape | None:
+        """The first of the most similar layouts. Roots always match, so that alone is no resemblance."""
+        if shape in layouts:
+            return shape
+        sizes = {layout: self.match(shape, layout)[0] for layout in layouts}
+        alike = (layout for layout in layouts if sizes[layout] >= max(2, SAME_LAYOUT * min(shape.size, layout.size)))
+        return max(alike, key=sizes.get, default=None)
+
+    def slots(self, shape: Shape, partner: Shape | None, slot: int) -> Iterator[int]:
+        """A node without a partner shares a slot with those of its label under the same slot."""
+        yield slot
+        pairs = self.match(shape, partner)[1] if partner else {}
+        for position, child in enumerate(shape.children):
+            matched = partner.children[pairs[position]] if position in pairs else None
+            yield from self.slots(child, matched, digest_of(f"{slot} {pairs.get(position, child.label)}"))
 
     def match(self, left: Shape, right: Shape) -> tuple[int, dict[int, int]]:
         """The size of the largest matching, and the position among the right children of each matched left child."""
@@ -97,13 +131,7 @@ class Aligner:
                 pairs[i] = j
         return best[len(left), len(right)], pairs
 
-    def _assign(self, element: Element, partner: Shape | None, slot: int) -> None:
-        """An element without a partner shares a slot with those of its label under the same slot."""
-        self.slots[element] = slot
-        if not self._shape_of[element].children:
-            return
-        pairs = self.match(self._shape_of[element], partner)[1] if partner else {}
-        for position, (shape, run) in enumerate(groupby(element.elements, self._shape_of.get)):
-            matched = partner.children[pairs[position]] if position in pairs else None
-            for child in run:
-                self._assign(child, matched, self._slot_numbers[slot, pairs.get(position, shape.label)])
+    def _shared(self, label: str, children: tuple[Shape, ...]) -> Shape:
+        if (label, children) not in self._shapes:
+            self._shapes[label, children] = Shape(label, children, 1 + sum(child.size for child in children))
+        return self._shapes[label, children]

@@ -3,105 +3,160 @@
 The pages of a host are aligned with each other, which puts elements that play the same part into one slot. Text that
 stays constant in a slot is the site's template. The slot with the most varying prose is the body of the article.
 
-A host is dealt into *cohorts* of a few dozen pages, each of which induces its own wrapper. So every page takes part in
-the induction, the HTML is shuffled once, and a host with a third of all pages spreads over all tasks.
+Every page of a host counts as evidence, yet no task holds a host. Each distinct shape is aligned once with the host's
+layouts, Spark sums the evidence by slot, and each page is joined with the sums of its own slots.
 """
 
+import json
 from collections import Counter, defaultdict
-from collections.abc import Iterable, Iterator, Sequence
-from functools import partial
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from operator import itemgetter
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from jamhouse.llm.batches import SLICE_BYTES, bound_batches
-from jamhouse.llm.dom import HEADINGS, Block, Element, parse
+from jamhouse.llm.batches import bound_batches
+from jamhouse.llm.dom import HEADINGS, Element
 from jamhouse.llm.expressions import or_empty
-from jamhouse.llm.furniture import without_furniture
-from jamhouse.llm.tree_matching import align
+from jamhouse.llm.outlines import Line, outlined, restored
+from jamhouse.llm.tree_matching import layouts_among, slots_of
+from jamhouse.operators.conform import union_all
 from jamhouse.operators.joins import lookup
+from jamhouse.session import written
 
 # Articles quote each other, so a text among varying ones is template only if it is on nearly all of several pages.
 SURE_PAGES, SURE_SHARE = 4, 0.9
 # Prose counts this many times more right under the title, and this many times less under a constant heading.
 TITLE_BONUS = 4
+# Slots compete by their prose per page, so that a rare layout keeps its body. One on fewer pages than this counts less.
+FULL_WEIGHT_PAGES = 32
+# The shapes of a host that one task compares in one turn of the search for layouts. No result depends on it.
+SHAPES_PER_TURN = 256
 
 # Elements that make up running text, rather than divide a page.
 _PARAGRAPHS = HEADINGS | {"p", "pre", "li", "dd", "dt", "blockquote"}
 _RUNNING_TEXT = _PARAGRAPHS | {"ul", "ol", "dl", "figure", "figcaption"}
 
 
-def extract_articles(pages: DataFrame, cohort_pages: int = 32) -> DataFrame:
-    """``page_id``, ``url``, main ``text``, its ``n_chars`` and the ``n_aligned`` pages behind the wrapper, per page.
+def extract_articles(pages: DataFrame, shapes_per_turn: int = SHAPES_PER_TURN) -> DataFrame:
+    """``page_id``, ``url``, main ``text``, its ``n_chars`` and the ``n_aligned`` pages of its host and layout.
 
     Blocks are joined by an empty line. Null or empty ``html`` gives an empty text. A page that is alone on its host,
     or whose ``url`` is null or names no host, has no template: markup and the amount of prose decide. Repeated rows
     each get a result, but copies of a page count once as evidence. Of slots that tie, the first on the page wins.
     """
     bound_batches(pages.sparkSession)
-    hosted = pages.select("page_id", "url", or_empty("html").alias("html"), _host("url").alias("host"))
-    cohorts = hosted.groupBy("host").agg(F.ceil(F.count("*") / cohort_pages).alias("cohorts")).where("cohorts > 1")
-    cohort = F.pmod(F.xxhash64("page_id", "url", "html"), F.coalesce("cohorts", F.lit(1)))
-    dealt = lookup(hosted, cohorts, "host", "left", by="url", measure=True).withColumn("cohort", cohort)
-    grouped = dealt.drop("cohorts").repartition("host", "cohort").sortWithinPartitions("host", "cohort", "page_id")
-
-    schema = pages.select("page_id", "url").schema.toNullable().add("text", "string").add("n_aligned", "integer")
-    # Cohorts vary in size by chance. Only a row that is repeated very often makes one that has to be cut.
-    articles = grouped.mapInArrow(partial(_extract_cohorts, most=4 * cohort_pages), schema)
+    host = F.coalesce(F.nullif(_host("url"), F.lit("")), F.concat(F.lit("/"), F.xxhash64("page_id", "url", "html")))
+    page = _per_row(outlined, "shape string, outline string, lines string", or_empty("html"))
+    parsed = pages.select("page_id", "url", host.alias("host"), page.alias("page"))
+    parsed = written(parsed.selectExpr("page_id", "url", "host", "page.*").withColumn("key", _shape_key()))
+
+    shapes = written(parsed.groupBy("key", "host", "shape").count())
+    aligned = lookup(shapes, _layouts(shapes, shapes_per_turn), "host", by="key", measure=True)
+    slots = _per_row(slots_of, "array<long>", "host", "shape", "layouts")
+    nodes = written(aligned.select("key", F.posexplode(slots).alias("node", "slot")))
+
+    def pages_with(figures: DataFrame | None = None) -> DataFrame:
+        known = nodes if figures is None else lookup(nodes, figures, "slot", "left", by="key", measure=True)
+        listed = F.sort_array(F.collect_list(F.struct("node", *known.drop("key", "node").columns)))
+        evidence = known.groupBy("key").agg(F.to_json(listed).alias("evidence"))
+        salted = parsed.withColumn("salt", F.xxhash64("page_id", "url"))
+        return lookup(salted, evidence, "key", by="salt", measure=True)
+
+    content = _per_row(_entries, "array<struct<slot: long, digest: long, length: int>>", "outline", "evidence")
+    texts = written(_text_figures(pages_with().select(content.alias("content"))))
+    prose = _per_row(_slot_prose, "array<struct<slot: long, prose: long>>", "outline", "evidence")
+    sums = pages_with(texts).select(F.inline(prose)).groupBy("slot")
+    figures = sums.agg(F.sum("prose").alias("prose"), F.count("*").alias("seen")).join(texts, "slot", "left")
+
+    article = _per_row(_article, "text string, n_aligned int", "outline", "evidence", "lines")
+    articles = pages_with(figures).select("page_id", "url", article.alias("found")).select("page_id", "url", "found.*")
     return articles.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"), "n_aligned")
 
 
 def main_texts(sources: Sequence[str]) -> list[str]:
-    """The article of each of some pages of one site."""
-    pages = [without_furniture(parse(source)) for source in sources]
-    return list(map(Wrapper(pages).main_text, pages))
+    """The article of each of some pages of one site: what :func:`extract_articles` finds, without Spark."""
+    pages = list(map(outlined, sources))
+    shapes = Counter(page.shape for page in pages)
+    layouts = layouts_among(sorted(shapes, key=lambda shape: (-shapes[shape], shape)))
+    slots = {shape: slots_of("", shape, layouts) for shape in shapes}
+    figures = {slot: Counter(slot=slot) for own in slots.values() for slot in own}
+
+    def evidence(shape: str) -> str:
+        return json.dumps([figures[slot] for slot in slots[shape]])
+
+    contents, common = {tuple(_entries(page.outline, evidence(page.shape))) for page in pages}, defaultdict(list)
+    for content in contents:
+        for slot in {slot for slot, _, _ in content}:
+            figures[slot]["pages"] += 1
+    for (slot, digest, length), count in Counter(entry for content in contents for entry in content).items():
+        figures[slot].update(texts=count, chars=count * length)
+        if count >= max(2, figures[slot]["pages"] / 2):
+            common[slot].append((digest, length, count))
+    for slot, texts in common.items():
+        figures[slot]["common"] = json.dumps(texts)
+    for page in pages:
+        for slot, prose in _slot_prose(page.outline, evidence(page.shape)):
+            figures[slot].update(prose=prose, seen=1)
+    return [_article(page.outline, evidence(page.shape), page.lines)[0] for page in pages]
 
 
 class Wrapper:
-    """What the aligned pages of a site have in common, and where they differ."""
-
-    def __init__(self, pages: Sequence[Element]):
-        self._slots = align(pages)
-        contents = {
-            frozenset((self._slots[holder], block.text) for holder, block in page.all_blocks()) for page in pages
-        }
-        pages_with_text = Counter(entry for content in contents for entry in content)
-        pages_with_slot = Counter(slot for content in contents for slot in {slot for slot, _ in content})
-
-        # For each slot, how many more of its characters are constant than not, and whether any text varies.
-        self._sure, self._varying, balance = set(), set(), Counter()
-        for (slot, text), count in pages_with_text.items():
-            sure = count >= max(SURE_PAGES, SURE_SHARE * pages_with_slot[slot])
-            balance[slot] += len(text) * (count if sure else -count)
-            if sure:
-                self._sure.add((slot, text))
-            if count < max(2, pages_with_slot[slot] / 2):
+    """What one page has in common with the aligned pages of its site, and where it differs.
+
+    The ``evidence`` is a JSON list with the ``slot`` of each node of the page's shape, what :func:`_text_figures` says
+    of that slot and, once they are summed, its varying ``prose`` and the number of pages on which it is ``seen``.
+    """
+
+    def __init__(self, outline: str, evidence: str):
+        nodes = json.loads(evidence)
+        self._page, self._slots = restored(outline, [node["slot"] for node in nodes])
+        self._figures = {node["slot"]: node for node in nodes}
+        own = defaultdict(set)
+        for holder, block in self._page.all_blocks():
+            own[self._slots[holder]].add(block.digest)
+
+        self._sure, self._varying, self._near_copies = set(), set(), set()
+        for slot, digests in own.items():
+            pages, texts, chars = itemgetter("pages", "texts", "chars")(self._figures[slot])
+            sure_chars = 0
+            for digest, length, count in json.loads(self._figures[slot].get("common", "[]")):
+                digests.discard(digest)
+                texts -= count
+                if count >= max(SURE_PAGES, SURE_SHARE * pages):
+                    self._sure.add((slot, digest))
+                    sure_chars += length * count
+            # Only rare texts are left. A few odd pages of a large site do not make the slot vary for all others.
+            if digests or pages - texts <= SURE_SHARE * pages:
                 self._varying.add(slot)
-        self._near_copies = {slot for slot in self._varying if balance[slot] > 0}
+                if 2 * sure_chars > chars:
+                    self._near_copies.add(slot)
+        self._prose = self._varying_prose(self._page)
 
-        self._prose = {page: self._varying_prose(page) for page in pages}
-        self._slot_prose = Counter()
-        for containers in self._prose.values():
-            # A slot that repeats, as comments and teasers do, counts with its largest member.
-            ascending = sorted(containers.items(), key=itemgetter(1))
-            self._slot_prose.update({self._slots[path[-1]]: prose for path, prose in ascending})
+    @property
+    def n_aligned(self) -> int:
+        return self._figures[self._slots[self._page]]["seen"]
 
-    def main_text(self, page: Element) -> str:
+    def slot_prose(self) -> dict[int, int]:
+        """The varying prose in each slot. One that repeats, as comments and teasers do, counts its largest member."""
+        ascending = sorted(self._prose.items(), key=itemgetter(1))
+        return dict.fromkeys(self._figures, 0) | {self._slots[path[-1]]: prose for path, prose in ascending}
+
+    def main_text(self, lines: Sequence[str]) -> str:
         """The varying text from the title to the end of the body, or of the ``article`` element around the body."""
-        prose = self._prose[page]
+        prose = self._prose
         if not prose:
             return ""
         candidates = [path for path in prose if self._is_titled_article(path)] or prose
         path = max(candidates, key=lambda path: (self._merit(path[-1]), prose[path]))
         articles = [depth for depth, element in enumerate(path) if element.tag == "article"]
         blocks = self._content(path[articles[-1]], path, True) if articles else self._title_and_body(path)
-        return "\n\n".join(block.text for _, block in blocks)
+        return "\n\n".join(lines[block.number] for _, block in blocks)
 
     def _merit(self, container: Element) -> float:
         """The varying prose of the container's slot on all pages, weighed by what heads it on this one."""
-        prose, tags = self._slot_prose[self._slots[container]], Counter(child.tag for child in container.elements)
+        figures, tags = self._figures[self._slots[container]], Counter(child.tag for child in container.elements)
+        prose = figures["prose"] / max(figures["seen"], FULL_WEIGHT_PAGES)
         if tags["h1"] and tags["p"] > 1:
             return prose * TITLE_BONUS
         heading, first = next(container.all_blocks())
@@ -113,9 +168,9 @@ class Wrapper:
         around = (element for element in path if element.tag == "article")
         return any(next(article.all_blocks())[0].tag == "h1" for article in around)
 
-    def _is_template(self, holder: Element, block: Block, in_article: bool) -> bool:
+    def _is_template(self, holder: Element, block: Line, in_article: bool) -> bool:
         slot = self._slots[holder]
-        sure = (slot, block.text) in self._sure
+        sure = (slot, block.digest) in self._sure
         if holder.tag not in _PARAGRAPHS or holder.names:
             return sure or slot not in self._varying
         if slot in self._varying:
@@ -145,12 +200,12 @@ class Wrapper:
 
     def _content(
         self, element: Element, body_path: tuple[Element, ...], in_article: bool = False
-    ) -> Iterator[tuple[Element, Block]]:
+    ) -> Iterator[tuple[Element, Line]]:
         """The blocks below an element, less the template and the site's boxes."""
         # Where the pages are versions of one article, what is constant in its body belongs to it.
         in_article = in_article or element is body_path[-1] and bool(self._near_copies)
         for child in element.children:
-            if isinstance(child, Block):
+            if isinstance(child, Line):
                 if not self._is_template(element, child, in_article):
                     yield element, child
             elif child in body_path or not self._is_box(child, body_path):
@@ -162,12 +217,12 @@ class Wrapper:
             return False
         if any(holder.tag == "h1" for holder, _ in blocks) or element.tag in ("tr", "td", "th"):
             return False
-        if 3 * sum(block.prose for _, block in blocks) < sum(len(block.text) for _, block in blocks):
+        if 3 * sum(block.prose for _, block in blocks) < sum(block.length for _, block in blocks):
             return True
         is_division = element.tag in ("div", "section") and not _alike(element, body_path[-1])
         return is_division and len(blocks) > 1 and self._is_template(*blocks[0], in_article=False)
 
-    def _title_and_body(self, path: tuple[Element, ...]) -> list[tuple[Element, Block]]:
+    def _title_and_body(self, path: tuple[Element, ...]) -> list[tuple[Element, Line]]:
         """The body and the sections like it, after what leads up to them from the nearest title."""
         if len(path) == 1:
             return list(self._content(path[0], path))
@@ -190,7 +245,7 @@ class Wrapper:
         anonymous = body.tag != "section" and not body.names
         return self._slots[element] == self._slots[body] if anonymous else _alike(element, body)
 
-    def _blocks_of(self, elements: Iterable[Element], body_path: tuple[Element, ...]) -> list[tuple[Element, Block]]:
+    def _blocks_of(self, elements: Iterable[Element], body_path: tuple[Element, ...]) -> list[tuple[Element, Line]]:
         return list(self._content(Element("", children=list(elements)), body_path))
 
 
@@ -203,29 +258,65 @@ def _host(url: str) -> Column:
     return F.lower(F.regexp_extract(or_empty(url), r"^\s*(?:[\w+.-]+:)?//(?:[^/?#@]*@)?([^/?#:\s]*)", 1))
 
 
-def _extract_cohorts(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.RecordBatch]:
-    done, size = [], 0
-    for cohort in _cohorts(batches, most):
-        texts = pa.array(main_texts(cohort["html"].to_pylist()), pa.string())
-        aligned = pa.array([len(cohort)] * len(cohort), pa.int32())
-        done.append(cohort.select(["page_id", "url"]).append_column("text", texts).append_column("n_aligned", aligned))
-        size += done[-1].nbytes
-        if size >= SLICE_BYTES:
-            yield pa.concat_batches(done)
-            done, size = [], 0
-    if done:
-        yield pa.concat_batches(done)
-
-
-def _cohorts(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.RecordBatch]:
-    """Cut sorted rows into runs of one host and cohort, of ``most`` rows at most. Rows without a host stand alone."""
-    held, held_key = [], None
-    for batch in batches:
-        for row, key in enumerate(zip(batch["host"].to_pylist(), batch["cohort"].to_pylist())):
-            if held and (key != held_key or not key[0] or len(held) == most):
-                yield pa.concat_batches(held)
-                held = []
-            held.append(batch.slice(row, 1))
-            held_key = key
-    if held:
-        yield pa.concat_batches(held)
+def _shape_key() -> Column:
+    """Pages of one host and shape have the same slots, and so share one row of evidence."""
+    return F.md5(F.concat_ws(" ", "host", "shape"))
+
+
+def _per_row(step: Callable, returns: str, *columns: Column | str) -> Column:
+    return F.udf(step, returns, useArrow=True)(*columns)
+
+
+def _layouts(shapes: DataFrame, per_turn: int) -> DataFrame:
+    """The ``layouts`` of each ``host``, as if one task went through all its shapes from the commonest down.
+
+    Each turn finds the layouts among the first shapes, and then all tasks drop the shapes that resemble these.
+    """
+    place = F.row_number().over(Window.partitionBy("host").orderBy(F.desc("count"), "shape"))
+    turns = []
+    while not turns or not shapes.isEmpty():
+        first = shapes.withColumn("place", place).where(F.col("place") <= per_turn)
+        listed = first.groupBy("host").agg(_in_order("place", "shape").alias("shapes"))
+        found = written(listed.select("host", _per_row(layouts_among, "string", "shapes").alias("layouts")))
+        turns.append(found.withColumn("turn", F.lit(len(turns))))
+        is_unlike = _per_row(slots_of, "array<long>", "host", "shape", "layouts").isNull()
+        compared = lookup(shapes, found, "host", by="key", measure=True)
+        shapes = written(compared.where(is_unlike).select(shapes.columns))
+    return union_all(*turns).groupBy("host").agg(F.array_join(_in_order("turn", "layouts"), "\n").alias("layouts"))
+
+
+def _in_order(order: str, value: str) -> Column:
+    return F.sort_array(F.collect_list(F.struct(order, value)))[value]
+
+
+def _text_figures(pages: DataFrame) -> DataFrame:
+    """For each ``slot``, the distinct ``pages`` with text in it, their ``texts`` and ``chars``, and what is ``common``.
+
+    That is a JSON list with the digest, length and count of each text on at least two and at least half of these pages,
+    so it is at most twice as long as the slot is on an average page.
+    """
+    # An entry without a text stands for the page itself, once in each of its slots.
+    marks = "transform(array_distinct(content.slot), slot -> struct(slot, bigint(NULL) AS digest, 0 AS length))"
+    entries = pages.distinct().selectExpr(f"inline(concat(content, {marks}))")
+    counts = written(entries.groupBy("slot", "digest", "length").count())
+    slots = counts.where("digest IS NULL").selectExpr("slot", "count AS pages")
+    texts = counts.where("digest IS NOT NULL")
+    totals = texts.groupBy("slot").agg(F.sum("count").alias("texts"), F.expr("sum(count * length) AS chars"))
+    repeated = lookup(texts.where("count >= 2"), slots, "slot", by="digest").where("2 * count >= pages")
+    common = repeated.groupBy("slot").agg(F.expr("to_json(collect_list(array(digest, length, count))) AS common"))
+    return slots.join(totals, "slot").join(common, "slot", "left")
+
+
+def _entries(outline: str, evidence: str) -> list[tuple[int, int, int]]:
+    """The distinct slots, digests and lengths of a page's blocks, which are equal for its copies."""
+    page, slots = restored(outline, [node["slot"] for node in json.loads(evidence)])
+    return sorted({(slots[holder], block.digest, block.length) for holder, block in page.all_blocks()})
+
+
+def _slot_prose(outline: str, evidence: str) -> list[tuple[int, int]]:
+    return list(Wrapper(outline, evidence).slot_prose().items())
+
+
+def _article(outline: str, evidence: str, lines: str) -> tuple[str, int]:
+    wrapper = Wrapper(outline, evidence)
+    return wrapper.main_text(lines.split("\n")), wrapper.n_aligned

@@ -147,15 +147,57 @@ def test_odd_rows_and_a_hot_host(strained):
     lone = "<p>alone</p>"
     odd = [(None, None, lone), (200, "no host", lone), (201, "http://a.example", None), (202, "http://a.example", "")]
     rows = strained.createDataFrame([*hot, hot[0], *odd], "page_id long, url string, html string")
-    found = extract_articles(with_clashing_columns(rows), cohort_pages=16).collect()
+    found = extract_articles(with_clashing_columns(rows)).collect()
 
     expected = [(at, "\n\n".join(article(at))) for at in (1, *range(1, 101))]
     expected += [(None, "alone"), (200, "alone"), (201, ""), (202, "")]
     assert sorted(((row.page_id, row.text) for row in found), key=str) == sorted(expected, key=str)
-    assert all(row.n_chars == len(row.text) and row.n_aligned < 32 for row in found)
+    assert all(row.n_chars == len(row.text) for row in found)
+    aligned = {(at, 101) for at in range(1, 101)} | {(None, 1), (200, 1), (201, 2), (202, 2)}
+    assert {(row.page_id, row.n_aligned) for row in found} == aligned
     assert extract_articles(rows.limit(0)).collect() == []
 
 
+def on_one_host(spark, pages: list[str]):
+    rows = [(at, f"https://large.example/{at}", page) for at, page in enumerate(pages)]
+    return spark.createDataFrame(rows, "page_id long, url string, html string")
+
+
+def test_a_rare_layout_of_a_large_host_gets_its_template_from_all_its_pages(strained):
+    def page(seed: int) -> str:
+        rare = f"<table><tr><td>{prose(998, 1_200)}<td>{marked_up(article(seed))}</table>"
+        return unlabelled_page(seed) if seed % 50 else rare
+
+    seeds = range(1, 1_001)
+    found = extract_articles(on_one_host(strained, list(map(page, seeds))))
+    expected = [(seed - 1, "\n\n".join(article(seed)), 980 if seed % 50 else 20) for seed in seeds]
+    assert values(found, "page_id", "text", "n_aligned") == expected
+
+
+def test_a_rare_body_is_not_outweighed_by_a_teaser_that_all_pages_have():
+    seeds = range(1, 501)
+    pages = [unlabelled_page(seed).replace("class=d", "class=d" if seed % 50 else "class=w") for seed in seeds]
+    assert main_texts(pages) == ["\n\n".join(article(seed)) for seed in seeds]
+
+
+def test_one_odd_page_does_not_undo_the_template_of_the_others():
+    seeds = range(1, 41)
+    pages = list(map(unlabelled_page, seeds))
+    pages[0] = pages[0].replace(prose(999, 400), "These terms have moved.")
+    assert main_texts(pages)[1:] == ["\n\n".join(article(seed)) for seed in seeds[1:]]
+
+
+def test_a_host_spread_over_tasks_and_turns_gives_what_one_process_finds(spark):
+    def page(seed: int) -> str:
+        tags = random.Random(seed).choices(["p", "h2", "div", "ul", "section"], k=4)
+        parts = (f"<{tag} class={'abc'[seed % 3]}>{prose(at * seed % 7, 9)}</{tag}>" for at, tag in enumerate(tags))
+        return "".join(parts) * (seed % 10 > 0)
+
+    pages = [page(seed % 50) for seed in range(60)]
+    found = extract_articles(on_one_host(spark, pages), shapes_per_turn=3)
+    assert values(found, "page_id", "text") == list(enumerate(main_texts(pages)))
+
+
 def test_the_sample_pages_give_their_article_elements(corpus):
     pages = values(corpus.pages, "page_id", "html")
     inside = [(page_id, html.partition("<article>")[2].partition("</article>")[0]) for page_id, html in pages]
