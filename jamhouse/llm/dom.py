@@ -7,12 +7,13 @@ parsing takes time linear in any input.
 
 import html
 import re
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
-# Elements nested deeper than this give their text to their ancestor, as browsers also limit depth.
-MAX_DEPTH = 100
+# An element is mere nesting if it has more levels than these both above and below it.
+MAX_DEPTH, MAX_HEIGHT = 100, 16
 
 # Kinds of element, after the HTML standard.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -82,11 +83,16 @@ class Element:
 
     def all_blocks(self) -> Iterator[tuple["Element", Block]]:
         """Every block at any depth with the element that holds it, in page order."""
-        for child in self.children:
-            if isinstance(child, Element):
-                yield from child.all_blocks()
+        pending = [(self, iter(self.children))]
+        while pending:
+            holder, children = pending[-1]
+            for child in children:
+                if isinstance(child, Element):
+                    pending.append((child, iter(child.children)))
+                    break
+                yield holder, child
             else:
-                yield self, child
+                pending.pop()
 
 
 def parse(page: str) -> Element:
@@ -112,10 +118,34 @@ def parse(page: str) -> Element:
     return tree.finish()
 
 
+def without_deep_nesting(page: Element) -> Element:
+    """Replace in place each element that is mere nesting by its children, so that the tree is safe to recurse over.
+
+    All blocks stay, in their order, and so do the paragraphs, lists and tables around them.
+    """
+    elements, depths, heights = list(page.walk()), {page: 0}, {}
+    if len(elements) <= MAX_DEPTH + MAX_HEIGHT:
+        return page
+    for element in elements:
+        depths.update(dict.fromkeys(element.elements, depths[element] + 1))
+    for element in reversed(elements):
+        heights[element] = max((heights[child] + 1 for child in element.elements), default=0)
+    for parent in (element for element in elements if depths[element] == MAX_DEPTH):
+        pending, parent.children = parent.children[::-1], []
+        while pending:
+            child = pending.pop()
+            if isinstance(child, Element) and heights[child] > MAX_HEIGHT:
+                pending += reversed(child.children)
+            else:
+                parent.children.append(child)
+    return page
+
+
 class _TreeBuilder:
     def __init__(self):
         self._open = [Element("body")]
-        self._too_deep = 0
+        # Where the elements of each tag are among the open ones, so that no end tag has to search.
+        self._depths: dict[str, list[int]] = defaultdict(list)
         self._pieces: list[str] = []
         self._in_link = False
         self._linked = 0
@@ -135,7 +165,7 @@ class _TreeBuilder:
             if tag in _IMPLIED_ENDS:
                 self._close(*_IMPLIED_ENDS[tag])
             if self._open[-1].tag == "p" or self._open[-1].tag in HEADINGS:
-                self._open.pop()
+                self._pop()
             self._push(_element(tag, attributes))
         elif self._hiding:
             if tag == self._hiding[0]:
@@ -154,10 +184,7 @@ class _TreeBuilder:
         if tag in _BLOCKS:
             self._end_block()
             self._in_link = False
-            if self._too_deep:
-                self._too_deep -= 1
-            else:
-                self._close(HEADINGS if tag in HEADINGS else {tag})
+            self._close(HEADINGS if tag in HEADINGS else {tag})
         elif self._hiding and tag == self._hiding[0]:
             self._hiding.pop()
         elif tag == "a":
@@ -168,21 +195,23 @@ class _TreeBuilder:
         return self._open[0]
 
     def _push(self, element: Element) -> None:
-        if len(self._open) > MAX_DEPTH:
-            self._too_deep += 1
-            return
         if not element.hidden:
             self._open[-1].children.append(element)
+        self._depths[element.tag].append(len(self._open))
         self._open.append(element)
 
+    def _pop(self) -> None:
+        self._depths[self._open.pop().tag].pop()
+
     def _close(self, tags: set[str], barriers: set[str] = frozenset()) -> None:
         """End the innermost open element with one of the tags, and all inside it."""
-        for depth in range(len(self._open) - 1, 0, -1):
-            if self._open[depth].tag in barriers:
-                return
-            if self._open[depth].tag in tags:
-                del self._open[depth:]
-                return
+        depth = self._innermost(tags)
+        if depth > self._innermost(barriers):
+            while len(self._open) > depth:
+                self._pop()
+
+    def _innermost(self, tags: Iterable[str]) -> int:
+        return max([self._depths[tag][-1] for tag in tags if self._depths[tag]], default=0)
 
     def _end_block(self) -> None:
         self._hiding.clear()

@@ -24,7 +24,21 @@ _NOT_A_PART = re.compile(r"(?:category|has|no|tag|topic|with)[-_]|.*\d[a-zA-Z]")
 
 def without_furniture(page: Element) -> Element:
     """Prune the page in place. A header inside an article holds its title, and stays."""
-    _prune(page, _prose(page), in_article=False)
+    prose, inside = {}, {}
+    for element in reversed(list(page.walk())):
+        children = element.elements
+        prose[element] = sum(block.prose for block in element.blocks) + sum(map(prose.get, children))
+        inside[element] = {element.tag}.union(*map(inside.get, children))
+
+    pending = [(page, False)]
+    while pending:
+        parent, in_article = pending.pop()
+        parent.children = [
+            child
+            for child in parent.children
+            if isinstance(child, Block) or not _goes(child, inside[child], 2 * prose[child] > prose[page], in_article)
+        ]
+        pending += ((child, in_article or is_article(child)) for child in parent.elements)
     return page
 
 
@@ -32,15 +46,7 @@ def is_article(element: Element) -> bool:
     return element.tag in ("article", "main") or "main" in element.names.split()
 
 
-def _prune(parent: Element, page_prose: int, in_article: bool) -> None:
-    parent.children = [
-        child for child in parent.children if isinstance(child, Block) or not _goes(child, page_prose, in_article)
-    ]
-    for child in parent.elements:
-        _prune(child, page_prose, in_article or is_article(child))
-
-
-def _goes(element: Element, page_prose: int, in_article: bool) -> bool:
+def _goes(element: Element, inside: set[str], has_most_prose: bool, in_article: bool) -> bool:
     names = (name for name in element.names.split() if not _NOT_A_PART.match(name))
     words = {word.lower() for name in names for word in _NAME_WORD.findall(name)}
     of_article = in_article or not words.isdisjoint({"article", "entry", "post", "story"})
@@ -48,10 +54,5 @@ def _goes(element: Element, page_prose: int, in_article: bool) -> bool:
     if not (site_header or element.tag in _TAGS or words & _WORDS):
         return False
     # Some sites put the whole page in a form, or in a container that is named after its sidebar.
-    inside = {inner.tag for inner in element.walk()}
     titles = {"h1"} if words & _COMMENT_WORDS else {"h1", "article"}
-    return not ("main" in inside or inside & titles and 2 * _prose(element) > page_prose)
-
-
-def _prose(element: Element) -> int:
-    return sum(block.prose for _, block in element.all_blocks())
+    return not ("main" in inside or inside & titles and has_most_prose)

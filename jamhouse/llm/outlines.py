@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from itertools import groupby
 from typing import NamedTuple
 
-from jamhouse.llm.dom import Element, parse
+from jamhouse.llm.dom import Element, parse, without_deep_nesting
 from jamhouse.llm.furniture import without_furniture
 from jamhouse.llm.tree_matching import Aligner, digest_of
 
@@ -29,7 +29,7 @@ class Line(NamedTuple):
 
 def outlined(source: str) -> Page:
     """Parse a page and drop its furniture. Each element of the outline names its node in the shape, in preorder."""
-    page, aligner, lines = without_furniture(parse(source)), Aligner(), []
+    page, aligner, lines = without_deep_nesting(without_furniture(parse(source))), Aligner(), []
 
     def outline(element: Element, node: int) -> dict:
         nodes, children, following = {}, [], node + 1

@@ -80,6 +80,16 @@ def test_hostile_pages_are_read_whole_in_linear_time():
     assert time.process_time() - started < 20
 
 
+@pytest.mark.parametrize("depth", [90, 150, 5_000])
+def test_unclosed_elements_let_no_furniture_into_the_article(depth):
+    furniture = """<nav><ul><li>menu</ul></nav><div class=ad><p>buy</div><div hidden><p>unseen</div>
+        <ul><li><a href=/>another story</a></ul><footer>end</footer>"""
+    paragraphs = [f"paragraph {at}" for at in range(depth)]
+    nested = "".join(f"<div><p>{text}" for text in paragraphs)
+    page = f"<article><h1>Title</h1>{nested}{furniture}<p>last</article><p>outside</p>{furniture}"
+    assert main_texts([page])[0].split("\n\n") == ["Title", *paragraphs, "last"]
+
+
 def test_matching_equals_the_textbook_recursion():
     def tree(chance: random.Random, depth: int) -> str:
         tags = chance.choices(["div", "section", "ul"], k=chance.randint(0, 4) if depth else 0)
