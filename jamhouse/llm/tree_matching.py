@@ -3,24 +3,24 @@
 Simple tree matching (Yang, "Identifying syntactic differences between two programs", 1991) finds the largest set of
 node pairs in which paired nodes have the same label, paired parents and the same order. Here it runs on *shapes*:
 trees without their text, in which a run of like siblings counts once, so that ten paragraphs match three. Pages of one
-site share most shapes, and each pair of shapes is matched only once.
+site share most shapes, and only distinct shapes are matched.
 """
 
 import json
 import re
-from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import groupby
 
+import numpy as np
 import xxhash
 
 from jamhouse.llm.dom import Element
 
 # A page starts a layout of its own unless this share of its nodes, or of the other page's, finds a match.
 SAME_LAYOUT = 0.5
-# Long lists of siblings are matched within this distance of the diagonal, which keeps the time linear.
-BAND = 32
+# Matchings are remembered up to this number, and computed again beyond it. No result depends on it.
+REMEMBERED = 100_000
 
 # Numbers in a name, as in "post-1234", tell pages apart rather than parts of the layout.
 _FIRST_NAME = re.compile(r"\s*([^\s\d]*)")
@@ -108,28 +108,45 @@ class Aligner:
             return 0, {}
         if (left, right) not in self._matchings:
             size, pairs = self._match_children(left.children, right.children)
+            if len(self._matchings) >= REMEMBERED:
+                self._matchings.clear()
             self._matchings[left, right] = size + 1, pairs
         return self._matchings[left, right]
 
     def _match_children(self, left: tuple[Shape, ...], right: tuple[Shape, ...]) -> tuple[int, dict[int, int]]:
-        # best[i, j] is the size of the largest matching of the first i and the first j children.
-        best = defaultdict(int)
-        for i, child in enumerate(left, 1):
-            first, last = (i - 1) * len(right) // len(left) - BAND, i * len(right) // len(left) + BAND
-            for j in range(max(first, 1), min(last, len(right)) + 1):
-                paired = best[i - 1, j - 1] + self.match(child, right[j - 1])[0]
-                best[i, j] = max(paired, best[i - 1, j], best[i, j - 1])
-
-        pairs, i, j = {}, len(left), len(right)
-        while best[i, j]:
-            if best[i, j] == best[i - 1, j]:
-                i -= 1
-            elif best[i, j] == best[i, j - 1]:
-                j -= 1
-            else:
-                i, j = i - 1, j - 1
-                pairs[i] = j
-        return best[len(left), len(right)], pairs
+        """Exact in linear space, by halving the left children and finding where to cut the right ones.
+
+        After Hirschberg, "A linear space algorithm for computing maximal common subsequences", 1975.
+        """
+        size, pairs, pending = 0, {}, [(0, len(left), 0, len(right))]
+        while pending:
+            i, left_end, j, right_end = pending.pop()
+            # No partner is better than an equal one, so lists that start alike need no table there.
+            while i < left_end and j < right_end and left[i] is right[j]:
+                size, pairs[i] = size + left[i].size, j
+                i, j = i + 1, j + 1
+            if i == left_end or j == right_end:
+                continue
+            middle, others = (i + left_end + 1) // 2, right[j:right_end]
+            before = self._largest_matchings(left[i:middle], others)
+            if middle < left_end:
+                totals = before + self._largest_matchings(left[middle:left_end][::-1], others[::-1])[::-1]
+                # Of equally large matchings, take one that pairs early children.
+                cut = j + int(before.searchsorted(before[totals == totals.max()][-1]))
+                pending += [(i, middle, j, cut), (middle, left_end, cut, right_end)]
+            elif before[-1]:
+                size, pairs[i] = size + int(before[-1]), j + int(before.argmax()) - 1
+        return size, pairs
+
+    def _largest_matchings(self, left: Sequence[Shape], right: Sequence[Shape]) -> np.ndarray:
+        """For each j from 0, the size of the largest matching of all the left and the first j right shapes."""
+        kinds = {}
+        kind_of = np.array([kinds.setdefault(shape, len(kinds)) for shape in right])
+        best = np.zeros(len(right) + 1, np.int64)
+        for child in left:
+            sizes = np.array([self.match(child, kind)[0] for kind in kinds])
+            best[1:] = np.maximum.accumulate(np.maximum(best[1:], best[:-1] + sizes[kind_of]))
+        return best
 
     def _shared(self, label: str, children: tuple[Shape, ...]) -> Shape:
         if (label, children) not in self._shapes:

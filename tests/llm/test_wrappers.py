@@ -108,6 +108,29 @@ def test_matching_equals_the_textbook_recursion():
         assert aligner.match(one, other)[0] == matching(one, other)
 
 
+@pytest.mark.parametrize("shift", [0, 40, 150])
+def test_long_shifted_siblings_match_as_in_the_full_table(shift):
+    chance, aligner = random.Random(shift), Aligner()
+
+    def siblings(names: list[str]) -> Shape:
+        insides = chance.choices(["", "<p>", "<h2><p>", "<p><h2><p>"], k=len(names))
+        return aligner.shape(parse("".join(f"<div class={name}>{inner}</div>" for name, inner in zip(names, insides))))
+
+    shared = chance.choices("abcdefgh", k=120)
+    one, other = siblings(["w", "x"] * shift + shared), siblings(shared + ["y", "z"] * shift)
+    for left, right in ((one, other), (other, one)):
+        row = [0] * (len(right.children) + 1)
+        for child in left.children:
+            above, row = row, [0]
+            for at, partner in enumerate(right.children):
+                row.append(max(row[at], above[at + 1], above[at] + aligner.match(child, partner)[0]))
+
+        size, pairs = aligner.match(left, right)
+        assert size == 1 + row[-1]
+        assert size == 1 + sum(aligner.match(left.children[i], right.children[j])[0] for i, j in pairs.items())
+        assert [pairs[i] for i in sorted(pairs)] == sorted(set(pairs.values()))
+
+
 def test_the_template_is_induced_where_markup_says_nothing():
     seeds = range(1, 9)
     assert main_texts(list(map(unlabelled_page, seeds))) == ["\n\n".join(article(seed)) for seed in seeds]
