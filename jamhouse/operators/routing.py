@@ -9,11 +9,12 @@ A tile's *ports* are the nodes that it shares with other tiles of its tiling. Al
 the network is what other edges bring to these, and the other tiling, which has just settled those edges, tells it.
 Only tiles that got news run again, and only for the batches of origins that the news is about. The search ends when
 no message changes. Tiles divide edges rather than nodes, so even a junction with a third of all edges is spread out.
+
+Where there are more cores than tiles, the batches are dealt into *lanes*, each with its own copy of the tiles.
 """
 
 import math
-from collections import defaultdict
-from collections.abc import Callable, Collection, Iterator, Mapping
+from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
 from functools import partial
 
@@ -68,7 +69,10 @@ def route_counts(edges: DataFrame, origins: DataFrame, edges_per_tile: int = EDG
     """
     method = partial(tiles.AllRoutes, weights=dict(origins.select("origin", "weight").collect()))
     with _tiled(edges, origins, edges_per_tile) as network:
-        return network.read_out(network.gather(method), partial(tiles.edge_counts, method), tiles.COUNT_SCHEMA)
+        counts = network.read_out(network.gather(method), partial(tiles.edge_counts, method), tiles.COUNT_SCHEMA)
+    # An edge has a row from each lane. Adding these in a fixed order makes the sums repeatable.
+    total = "aggregate(sort_array(collect_list({0})), 0D, (total, part) -> total + part) AS {0}"
+    return counts.groupBy("edge_id").agg(*(F.expr(total.format(name)) for name in ("routes", "departures")))
 
 
 def reach_estimates(edges: DataFrame, edges_per_tile: int = EDGES_PER_TILE) -> DataFrame:
@@ -104,36 +108,31 @@ def with_tiles(edges: DataFrame, edges_per_tile: int = EDGES_PER_TILE) -> DataFr
 
 
 class _Mail:
-    """The latest messages of every task. Each turn's are written once, and stay valid until their sender runs again.
-
-    Only a digest for each pair of neighbouring tasks is held here, to tell which messages have changed.
-    """
+    """The latest messages of every task. Each turn's are written once, and stay valid until their sender runs again."""
 
     def __init__(self):
         self._turns: list[tuple[DataFrame, set[int]]] = []
-        self._digests: dict[int, Mapping[int, int]] = defaultdict(dict)
 
     def post(self, senders: set[int], messages: DataFrame) -> set[int]:
         """Replace all messages of the ``senders``, and return the receivers for whom that changes anything."""
-        stored, latest = written(messages), defaultdict(dict)
-        for sender, receiver, digest in stored.groupBy("sender", "receiver").agg(F.bit_xor(F.xxhash64("*"))).collect():
-            latest[sender][receiver] = digest
-        differences = (latest[sender].items() ^ self._digests[sender].items() for sender in senders)
-        changed = {receiver for difference in differences for receiver, _ in difference}
-        self._digests.update(latest)
+        changed = stored = written(messages)
+        replaced = [rows.where(_among("sender", valid & senders)) for rows, valid in self._turns if valid & senders]
+        if replaced:
+            earlier = union_all(*replaced)
+            changed = stored.subtract(earlier).union(earlier.subtract(stored))
         self._turns = [(rows, valid - senders) for rows, valid in self._turns if valid - senders]
         self._turns.append((stored, senders))
-        return changed
+        return _receivers(changed)
 
     def receivers(self) -> set[int]:
-        return {receiver for sent in self._digests.values() for receiver in sent}
+        return _receivers(union_all(*self.tables(), fill=True))
 
     def tables(self) -> list[DataFrame]:
         return [rows.where(_among("sender", valid)) for rows, valid in self._turns]
 
 
 class _Network:
-    """Both tilings, held by the executors with a partition for each tile. A *task* is one tile with one batch."""
+    """Both tilings, held by the executors with a partition per tile and lane. A *task* is one tile with one batch."""
 
     def __init__(self, edges: DataFrame, origins: DataFrame, edges_per_tile: int):
         routable = edges.where("u != v").selectExpr("edge_id", "u", "v", "double(cost)", "length_m", "x", "y")
@@ -142,13 +141,20 @@ class _Network:
         members = written(placed.select("tile", F.explode(F.array("u", "v")).alias("node")).distinct())
         self._origins = written(origins.select("origin", "node"))
         self._ports = written(_ports(members, self._origins))
-        last_tile, last_origin = members.agg(F.max("tile"), self._origins.agg(F.max("origin")).scalar()).first()
-        self._tiles, self._batches = (last_tile or 0) + 1, (last_origin or 0) // ORIGINS_PER_BATCH + 1
+        even = F.count_distinct(F.expr("if(tile % 2 = 0, tile, NULL)"))
+        sizes = members.agg(even, F.max("tile"), self._origins.agg(F.max("origin")).scalar())
+        first_tiles, last_tile, last_origin = sizes.first()
+        self._batches = (last_origin or 0) // ORIGINS_PER_BATCH + 1
+        cores = edges.sparkSession.sparkContext.defaultParallelism
+        self._lanes = min(self._batches, math.ceil(cores / max(first_tiles, 1)))
+        self._groups = ((last_tile or 0) + 1) * self._lanes
 
         # A node that matters outside a tile travels with its edges as a loop, which no route would use.
         loops = self._ports.selectExpr("tile", "node AS u", "node AS v", "is_heard", "is_origin")
         marked = placed.unionByName(loops, allowMissingColumns=True).fillna(0).fillna(False)
-        self.edges = marked.repartitionById(self._tiles, "tile").sortWithinPartitions("tile").persist()
+        groups = F.sequence(F.col("tile") * self._lanes, (F.col("tile") + 1) * self._lanes - 1)
+        copies = marked.withColumn("group", F.explode(groups))
+        self.edges = copies.repartitionById(self._groups, "group").sortWithinPartitions("group").persist()
         # Only once the cache is filled does Spark know its layout, and leave the edges where they are in every turn.
         self.edges.count()
 
@@ -192,10 +198,12 @@ class _Network:
     def _run(self, step: Step, schema: str, mails: list[_Mail], tasks: set[int]) -> DataFrame:
         tables = [table for mail in mails for table in mail.tables()]
         inbox = union_all(*tables, fill=True).where(_among("receiver", tasks))
-        inbox = inbox.withColumn("to_tile", F.expr(f"int(receiver div {self._batches})")).drop("receiver")
-        inbox = inbox.fillna(0).repartitionById(self._tiles, "to_tile")
-        busy = self.edges.where(_among("tile", {task // self._batches for task in tasks}))
-        both = inbox.groupBy("to_tile").cogroup(busy.groupBy("tile"))
+        group = f"int(receiver div {self._batches} * {self._lanes} + receiver % {self._batches} % {self._lanes})"
+        inbox = inbox.withColumn("to_group", F.expr(group)).drop("receiver")
+        inbox = inbox.fillna(0).repartitionById(self._groups, "to_group")
+        groups = {task // self._batches * self._lanes + task % self._batches % self._lanes for task in tasks}
+        busy = self.edges.where(_among("group", groups))
+        both = inbox.groupBy("to_group").cogroup(busy.groupBy("group"))
         return both.applyInPandas(lambda messages, edges: step(messages, edges), schema)
 
     def _task(self, tile: str) -> str:
@@ -223,5 +231,9 @@ def _ports(members: DataFrame, origins: DataFrame) -> DataFrame:
     return ports.selectExpr("tile", "node", "shared[1 - tile % 2] AS is_heard", "is_origin")
 
 
+def _receivers(messages: DataFrame) -> set[int]:
+    return {row.receiver for row in messages.select("receiver").distinct().collect()}
+
+
 def _among(column: str, numbers: Collection[int]) -> str:
     return f"{column} IN ({', '.join(map(str, numbers)) or 'NULL'})"

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from jamhouse.operators import constraints, quantiles, ranking, routing, sampling, series
+from jamhouse.operators import constraints, quantiles, ranking, routing, sampling, series, tiles
 from jamhouse.operators.components import connected_components
 from jamhouse.operators.conform import conform
 from jamhouse.operators.dedupe import absent_from, keep_highest
@@ -236,6 +236,18 @@ def test_routes_are_the_same_over_any_tiles(spark, lattice, edges_per_tile):
     assert (counts.routes / counts.departures.sum()).to_dict() == pytest.approx(dict(plain.route_shares()))
 
 
+def test_batches_of_origins_run_apart_where_there_are_more_cores_than_tiles(spark, lattice, monkeypatch):
+    def batches_seen(method, mail: pd.DataFrame, edges: pd.DataFrame) -> pd.DataFrame:
+        batches = (mail.origin // routing.ORIGINS_PER_BATCH).nunique()
+        return pd.DataFrame({"edge_id": [edges.tile.iloc[0]], "routes": [1.0], "departures": [float(batches)]})
+
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 8)
+    monkeypatch.setattr(tiles, "edge_counts", batches_seen)
+    origins = spark.range(64).selectExpr("id AS origin", "id % 24 AS node", "1D AS weight")
+    per_tile = routing.route_counts(lattice_edges(spark, lattice), origins).toDF("tile", "groups", "batches")
+    assert values(per_tile, "groups", "batches") == [(2, 2)] * 4
+
+
 def test_itineraries_break_ties_alike_in_all_tiles(spark, lattice):
     nodes, plain = [0, 3, 20, 23, 29, 40], brute_force.Network(lattice)
     origins = spark.createDataFrame(list(enumerate(nodes)), "origin long, node long")
