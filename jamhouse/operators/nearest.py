@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jamhouse.functions import geo
+from jamhouse.operators.joins import lookup
 from jamhouse.session import written
 
 # A cell has 4 x 4 parts.
@@ -33,7 +34,9 @@ def nearest_targets(places: DataFrame, targets: DataFrame, slack_km: float = 0.0
         if pairs is None:
             refined = own.join(other, own.parent == other.target_parent)
         else:
-            refined = pairs.toDF("parent", "target_parent").join(own, "parent").join(other, "target_parent")
+            # A target at the edge of the others can be the nearest for most places.
+            parents = pairs.toDF("parent", "target_parent")
+            refined = lookup(parents.join(own, "parent"), other, "target_parent", by="parent", keys_like=parents)
         if shift is not None:
             least, most = _chord_bounds()
             bounded = refined.withColumns({"least": least, "most": F.min(most).over(Window.partitionBy("cell"))})
