@@ -59,10 +59,17 @@ def top(rows: DataFrame, count: int, *order: Column | str) -> DataFrame:
 def top_per_group(rows: DataFrame, keys: Sequence[str], count: int, *order: Column | str) -> DataFrame:
     """The first ``count`` rows of each group with their ``rang``.
 
-    Spark plans this shape as a ``WindowGroupLimit``: each task sends on only its own best rows of a group.
+    Each task sends on only its own best rows of a group. Spark sees to that with a ``WindowGroupLimit`` while ``count``
+    is within its threshold. Beyond it, the best are first chosen within each partition's part of a group.
     """
-    position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn("rang", position).where(F.col("rang") <= count)
+
+    def best(candidates: DataFrame, *groups: str) -> DataFrame:
+        position = F.row_number().over(Window.partitionBy(*groups).orderBy(*order))
+        return candidates.withColumn("rang", position).where(F.col("rang") <= count)
+
+    if count > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        rows = best(rows.withColumn("_part", F.spark_partition_id()), *keys, "_part").drop("_part", "rang")
+    return best(rows, *keys)
 
 
 def ranked_descending(rows: DataFrame, name: str, keys: Sequence[str], value: str, *, by: str) -> DataFrame:
