@@ -12,10 +12,11 @@ from pyspark.sql.types import DecimalType, StructType
 def conform(rows: DataFrame, schema: StructType, **defaults: Any) -> DataFrame:
     """Cast to ``schema``. An omitted column takes its default, or null if it is optional."""
     values = {field.name: None for field in schema if field.nullable} | defaults
-    values |= {name: F.col(name) for name in rows.columns if name in schema.names}
-    if missing := [name for name in schema.names if name not in values]:
+    omitted = [name for name in schema.names if name not in rows.columns]
+    if missing := [name for name in omitted if name not in values]:
         raise ValueError(f"Required columns have neither a value nor a default: {missing}.")
-    return rows.select([F.lit(values[f.name]).cast(f.dataType.simpleString()).alias(f.name) for f in schema])
+    filled = rows.withColumns({name: F.lit(values[name]) for name in omitted})
+    return filled.selectExpr(*(f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema))
 
 
 def as_doubles(rows: DataFrame, keep: Collection[str] = ()) -> DataFrame:

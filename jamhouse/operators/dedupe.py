@@ -22,6 +22,16 @@ def keep_highest(rows: DataFrame, keys: Sequence[str], *order: str) -> DataFrame
     return _keep(F.max_by, rows, keys, order)
 
 
+def keep_first(rows: DataFrame, keys: Sequence[str], position: str) -> DataFrame:
+    """As :func:`keep_lowest`, for stored rows whose ``position`` is a number that no two of them share.
+
+    Aggregating text makes Spark sort all rows. Here only the keys and that number are aggregated, by hashing, and the
+    winners are fetched by their position, which no hot key can skew.
+    """
+    firsts = rows.groupBy(*keys).agg(F.min(position).alias(position)).select(position)
+    return rows.join(firsts, position, "left_semi").select(rows.columns)
+
+
 def _keep(pick: Callable[..., Column], rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     # One aggregate per column, so that Spark prunes those that nothing downstream reads.
     rank = F.struct(*order) if len(order) > 1 else F.col(*order)

@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from jamhouse.functions import geo, roads
 from jamhouse.operators.conform import conform
-from jamhouse.operators.dedupe import keep_lowest
+from jamhouse.operators.dedupe import keep_first
 from jamhouse.operators.joins import lookup
 from jamhouse.operators.keywords import containing
 from jamhouse.operators.ranking import top
 from jamhouse.sources import schemas
 from jamhouse.sources.inputs import Inputs
-from jamhouse.sources.warehouse import Warehouse
+from jamhouse.sources.tables import Table
+from jamhouse.sources.warehouse import STAGING, Warehouse
 
 SEGMENTS, CRITICAL_SEGMENTS = "segments", "segments_critiques"
 MAP_SOURCE = "OpenStreetMap"
@@ -34,7 +35,7 @@ def distinct_segments(edges: DataFrame, **derived: Column) -> DataFrame:
         roads.road_class(F.col("highway")).alias("type_route"),
         *(column.alias(name) for name, column in derived.items()),
     )
-    return keep_lowest(described, ["u", "v", "edge_key"], "edge_seq").withColumns(
+    return keep_first(described, ["u", "v", "edge_key"], "edge_seq").withColumns(
         {
             "code_segment": roads.segment_code(F.col("u"), F.col("v"), F.col("edge_key")),
             "longueur_km": F.col("length_m") / 1000,
@@ -46,23 +47,34 @@ def road_names(edges: DataFrame) -> DataFrame:
     return edges.select(roads.segment_name(F.col("road_name")).alias("nom_segment"))
 
 
-def with_rules(segments: DataFrame, rules: DataFrame, names: DataFrame | None = None) -> DataFrame:
-    """Add ``est_axe_critique``, and the ``quartier`` and ``arrondissement`` of the first matching rule with a district.
+def name_verdicts(names: DataFrame, rules: DataFrame) -> DataFrame:
+    """For each distinct ``nom_segment`` with a keyword: ``est_axe_critique``, ``quartier`` and ``arrondissement``.
 
-    Keywords match anywhere in the lower-cased ``nom_segment``, also inside a word. Accents matter. Each distinct name
-    is matched once; ``names`` may give them more cheaply than the segments do.
+    The last two come from the first matching rule that has a district. Keywords match anywhere in the lower-cased name,
+    also inside a word. Accents matter.
     """
-    names = (segments if names is None else names).select("nom_segment")
     placing = F.when(F.isnotnull("quartier"), F.col("rule_order"))
-    verdicts = containing(names.distinct(), "nom_segment", rules, "mot_cle").groupBy("nom_segment").agg(
+    matches = containing(names.select("nom_segment").distinct(), "nom_segment", rules, "mot_cle")
+    return matches.groupBy("nom_segment").agg(
         F.max("est_critique").alias("est_axe_critique"),
         *(F.min_by(name, placing).alias(name) for name in ("quartier", "arrondissement")),
     )
+
+
+def with_verdicts(
+    segments: DataFrame, verdicts: DataFrame, names: DataFrame | None = None, measure: bool = False
+) -> DataFrame:
+    """Add the verdict on each segment's name. ``names`` may give these more cheaply than the segments do."""
     unflagged = segments.drop("est_axe_critique")
-    judged = lookup(unflagged, verdicts, "nom_segment", "left", by="code_segment", measure=True, keys_like=names)
+    judged = lookup(unflagged, verdicts, "nom_segment", "left", by="code_segment", measure=measure, keys_like=names)
     return judged.select(*unflagged.columns, *verdicts.columns[1:]).fillna({"est_axe_critique": False})
 
 
+def with_rules(segments: DataFrame, rules: DataFrame, names: DataFrame | None = None) -> DataFrame:
+    """As :func:`with_verdicts`, matching each distinct name with the ``rules`` now."""
+    return with_verdicts(segments, name_verdicts(segments if names is None else names, rules), names, measure=True)
+
+
 def build_segments(edges: DataFrame, rules: DataFrame | None = None) -> DataFrame:
     """Every segment with its lanes, capacity, end points and centre, and with ``rules`` its critical flag."""
     line = F.col("vertices")
@@ -88,11 +100,28 @@ def build_segments(edges: DataFrame, rules: DataFrame | None = None) -> DataFram
     return with_rules(described, rules, road_names(edges)).drop("quartier", "arrondissement")
 
 
+def _verdict_table(warehouse: Warehouse) -> Table:
+    return warehouse.table(STAGING, "verdicts_des_noms")
+
+
+def stored_verdicts(warehouse: Warehouse) -> DataFrame:
+    """The verdicts on the names in the segment file, as they were reached when it was written."""
+    table, segments = _verdict_table(warehouse), warehouse.hand_off(SEGMENTS).version()
+    if segments.notes.get("judged") != [segments.number, table.version().number]:
+        raise LookupError("The stored verdicts are not those of the segment file. Publish it again, or pass the rules.")
+    return table.read()
+
+
 def publish_segments(warehouse: Warehouse, edges: DataFrame, rules: DataFrame, now: datetime | None = None) -> None:
-    """Write the segment file and, if there are any, a second file of the critical segments."""
+    """Write the verdicts on all names, the segment file and, if there are any, a file of the critical segments."""
     segments, critical = warehouse.hand_off(SEGMENTS), warehouse.hand_off(CRITICAL_SEGMENTS)
+    verdicts, names = _verdict_table(warehouse), road_names(edges)
+    verdicts.replace(name_verdicts(names, rules))
     origin = {"source_donnee": MAP_SOURCE, "date_extraction": (now or datetime.now()).isoformat()}
-    segments.replace(conform(build_segments(edges, rules), schemas.SEGMENT_FILE, **origin))
+    segments.replace(
+        conform(with_verdicts(build_segments(edges), verdicts.read(), names), schemas.SEGMENT_FILE, **origin),
+        judged=[segments.version().number + 1, verdicts.version().number],
+    )
     flagged = segments.read().where("est_axe_critique")
     if critical.exists() or not flagged.isEmpty():
         critical.replace(flagged)

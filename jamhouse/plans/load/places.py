@@ -11,7 +11,7 @@ from jamhouse.operators.conform import as_doubles, conform
 from jamhouse.operators.constraints import breaks_any, offending_rows, too_long
 from jamhouse.operators.joins import unmatched
 from jamhouse.operators.ranking import highest_key, with_new_keys
-from jamhouse.plans.ingest.roads import SEGMENTS, publish_segments, with_rules
+from jamhouse.plans.ingest.roads import SEGMENTS, publish_segments, stored_verdicts, with_rules, with_verdicts
 from jamhouse.session import concurrently
 from jamhouse.settings import DEFAULT_SETTINGS, Settings
 from jamhouse.sources import schemas
@@ -36,8 +36,12 @@ def as_places(
     now: datetime | None = None,
 ) -> DataFrame:
     """Segments as first versions of places, valid from today. ``id_lieu`` is null unless they bring one."""
+    return _first_versions(with_rules(segments, rules), settings, now)
+
+
+def _first_versions(judged: DataFrame, settings: Settings, now: datetime | None) -> DataFrame:
     fallbacks = {"quartier": settings.fallback_district, "arrondissement": settings.fallback_borough}
-    placed = with_rules(segments, rules).withColumns(
+    placed = judged.withColumns(
         {name: F.when(F.isnull("quartier"), fallback).otherwise(F.col(name)) for name, fallback in fallbacks.items()}
     )
     coordinates = {
@@ -61,9 +65,10 @@ def as_places(
     )
 
 
-def load_places(warehouse: Warehouse, rules: DataFrame, now: datetime | None = None) -> None:
+def load_places(warehouse: Warehouse, rules: DataFrame | None = None, now: datetime | None = None) -> None:
     """Add the segment file's new codes to the dimension, and quarantine segments that do not fit its types.
 
+    Districts follow the verdicts that were stored with the file. Names are matched again only if ``rules`` are given.
     Stored rows never change; :mod:`jamhouse.plans.maintenance.place_history` follows changes instead.
     """
     segments, bounds = warehouse.hand_off(SEGMENTS).read(), segment_bound_rules()
@@ -74,7 +79,8 @@ def load_places(warehouse: Warehouse, rules: DataFrame, now: datetime | None = N
         new = unmatched(segments.where(~breaks_any(bounds)), stored, ["code_segment"])
         keyed = with_new_keys(new, stored, "id_lieu", "code_segment")
         if not keyed.isEmpty():
-            table.append(as_places(keyed, rules, warehouse.settings, now))
+            judged = with_verdicts(keyed, stored_verdicts(warehouse)) if rules is None else with_rules(keyed, rules)
+            table.append(_first_versions(judged, warehouse.settings, now))
 
     refused = offending_rows(segments, bounds)
     concurrently(warehouse.spark, append_new, lambda: warehouse.quarantine(SEGMENTS).replace(refused))
@@ -83,14 +89,13 @@ def load_places(warehouse: Warehouse, rules: DataFrame, now: datetime | None = N
 def load_place_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the road extract into a copy of the place dimension, and return the places that this adds."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.new(spark)
-    rules = inputs.district_rules
     last_stored, *_ = concurrently(
         spark,
         lambda: highest_key(inputs.places, "id_lieu"),
         lambda: warehouse.places.replace(inputs.places),
-        lambda: publish_segments(warehouse, inputs.road_edges, rules),
+        lambda: publish_segments(warehouse, inputs.road_edges, inputs.district_rules),
     )
-    load_places(warehouse, rules)
+    load_places(warehouse)
     added = warehouse.places.read().where(F.col("id_lieu") > last_stored)
     return as_doubles(added).selectExpr(
         "id_lieu",

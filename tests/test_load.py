@@ -12,6 +12,7 @@ from jamhouse.functions.weather import CONDITIONS
 from jamhouse.operators.conform import as_doubles
 from jamhouse.operators.constraints import ConstraintError
 from jamhouse.plans.analysis.network import district_route_times
+from jamhouse.plans.ingest import roads
 from jamhouse.plans.ingest.measure_files import LINES, parse_lines
 from jamhouse.plans.ingest.measures import READINGS, screened_readings
 from jamhouse.plans.ingest.roads import SEGMENTS, publish_segments
@@ -87,6 +88,21 @@ def test_new_places_get_defaults_and_fresh_keys_once(spark, warehouse):
     assert values(refused, "code_segment", "broken_rules") == [("OSM_1_4_0", ["nombre_voies"])]
 
 
+def test_names_are_matched_once_for_the_segment_file_and_the_places(spark, warehouse, monkeypatch):
+    matches, containing = [], roads.containing
+    monkeypatch.setattr(roads, "containing", lambda *arguments: matches.append(arguments) or containing(*arguments))
+    edges = builders.edges(spark, {"road_name": ["Rue NORD"]}, {"v": 3})
+    publish_segments(warehouse, edges, builders.rules(spark, {"mot_cle": "nord", "quartier": "Nord"}))
+    places.load_places(warehouse)
+    assert len(matches) == 1
+    assert values(warehouse.places.read(), "quartier", "est_axe_critique") == [("Nord", True), ("Ville", False)]
+
+    segments = warehouse.hand_off(SEGMENTS)
+    segments.replace(segments.read().replace("OSM_1_3_0", "OSM_1_4_0"))
+    with pytest.raises(LookupError, match="not those of the segment file"):
+        places.load_places(warehouse)
+
+
 def test_trips_follow_the_routes_and_keep_their_history(spark):
     destinations = ["Sud", "Est", "Île", "Hors réseau"]
     stored = builders.trips(spark, *({"quartier_destination": district} for district in destinations))
