@@ -25,6 +25,8 @@ _TOTALS = {
     "blocked": ("count_if(niveau_service = 'F')", "sum"),
     "saturated": ("count_if(niveau_service IN ('E', 'F'))", "sum"),
 }
+# Up to this many different labels are told apart by their place in a list. No result depends on it.
+MAX_LABELS = 255
 
 
 def fact_totals(facts: DataFrame, *keys: Column | str) -> DataFrame:
@@ -32,9 +34,9 @@ def fact_totals(facts: DataFrame, *keys: Column | str) -> DataFrame:
     return combined(facts.groupBy(*keys)) if "facts" in facts.columns else totalled(facts.groupBy(*keys))
 
 
-def totalled(groups: GroupedData) -> DataFrame:
-    """Total groups of facts."""
-    return groups.agg(*(F.expr(f"{taken} AS {name}") for name, (taken, _) in _TOTALS.items()))
+def totalled(groups: GroupedData, *others: Column) -> DataFrame:
+    """Total groups of facts, next to any ``others`` aggregates."""
+    return groups.agg(*others, *(F.expr(f"{taken} AS {name}") for name, (taken, _) in _TOTALS.items()))
 
 
 def combined(groups: GroupedData, *others: Column) -> DataFrame:
@@ -59,6 +61,20 @@ def _totals_by(
     return combined(by_member.join(dimension, key).groupBy(*attributes, *periods))
 
 
+def most_frequent(label: str, rows: DataFrame, max_labels: int = MAX_LABELS) -> Column:
+    """An aggregate over totals with one row for each ``label``: the label with most facts, and of those the lowest.
+
+    Spark sorts every row to aggregate text. So the labels that ``rows`` has are listed first, and the count and the
+    place in that list are packed into one number, whose minimum is a hash aggregation.
+    """
+    found = [value for (value,) in rows.select(label).dropna().distinct().limit(max_labels + 1).collect()]
+    if len(found) > max_labels:
+        return F.min_by(label, F.struct(-F.col("facts"), label))
+    labels, places = F.lit(sorted(found)).cast("array<string>"), len(found) + 1
+    packed = F.zeroifnull(F.array_position(labels, F.col(label))) - F.col("facts") * places
+    return F.get(labels, (F.pmod(F.min(packed), F.lit(places)) - 1).cast("int"))
+
+
 def exact_mean(measure: str) -> Column:
     """The mean of 'index', 'speed', 'volume', 'delay' or 'queue' as a decimal with 18 places."""
     # Every level of summing widens the type, and a wider dividend would cost the quotient its decimals.

@@ -18,6 +18,7 @@ from jamhouse.functions.traffic import ALL_LEVELS
 from jamhouse.operators.conform import as_doubles, conform
 from jamhouse.operators.constraints import ConstraintError, breaks_any, first_broken, not_among
 from jamhouse.operators.dedupe import absent_from, keep_lowest
+from jamhouse.operators.filters import key_filter
 from jamhouse.operators.joins import fits_broadcast, lookup
 from jamhouse.operators.ranking import highest_key, numbered
 from jamhouse.plans.ingest.measure_files import HEADER, LINES, parse_lines
@@ -90,7 +91,10 @@ def weather_events(events: DataFrame, settings: Settings = DEFAULT_SETTINGS) ->
 def screen_lines(
     parsed: DataFrame, places: DataFrame, events: DataFrame, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
-    """Resolve the keys of parsed lines, and give each that has no ``reason`` yet the first one that applies."""
+    """Resolve the keys of parsed lines, and give each that has no ``reason`` yet the first one that applies.
+
+    Only refused lines keep their ``raw_line``. Lines that came without one get their fields as CSV.
+    """
     decimals = {name: schemas.FACTS[name].dataType for name in MEASURES if dict(parsed.dtypes)[name] == "double"}
     too_large = {name: overflows(F.col(name), kind) for name, kind in decimals.items()}
     too_large["volume_pce"] = overflows(F.col("volume_vehicules"), schemas.FACTS["volume_pce"].dataType)
@@ -102,17 +106,26 @@ def screen_lines(
         "range": breaks_any(range_rules()),
         "overflow": breaks_any(too_large),
     }
+    text = F.coalesce("raw_line", F.to_csv(F.struct(schemas.MEASURE_FILE.names), {"escape": '"'}))
+
+    def with_event_and_time(lines: DataFrame) -> DataFrame:
+        lines = lines.join(F.broadcast(weather_events(events, settings)), "condition_meteo", "left")
+        return lines.withColumn("id_temps", clock.calendar_key(F.col("date_heure"), settings))
+
     known = newest_places(places)
-    if not fits_broadcast(known):
-        # Lines are parsed once for the passes that follow. The places that they name are often few enough after all.
+    if fits_broadcast(known):
+        placed = with_event_and_time(parsed).join(F.broadcast(known), "code_segment", "left")
+    else:
+        # The lines must be shuffled to meet their places, and their text is most of their bytes. So the codes go
+        # ahead alone, and a line takes its text along only if it is refused already or its code proves unknown.
         parsed = written(parsed)
-        known = written(known.join(parsed.select("code_segment").distinct(), "code_segment"))
-    return (
-        lookup(parsed, known, "code_segment", "left", by="line_id")
-        .join(F.broadcast(weather_events(events, settings)), "condition_meteo", "left")
-        .withColumn("id_temps", clock.calendar_key(F.col("date_heure"), settings))
-        .withColumn("reason", F.coalesce("reason", first_broken(rules)))
-    )
+        named = written(parsed.select("code_segment").distinct().join(known, "code_segment", "left"))
+        unknown = key_filter("xxhash64(code_segment)", named.where(rules["place"])).condition
+        doomed = F.isnotnull("reason") | breaks_any(rules | {"place": unknown})
+        light = with_event_and_time(parsed).withColumn("raw_line", F.when(doomed, text))
+        placed, text = lookup(light, named, "code_segment", "left", by="line_id", keys_like=parsed), F.col("raw_line")
+    judged = placed.withColumn("reason", F.coalesce("reason", first_broken(rules)))
+    return judged.withColumn("raw_line", F.when(F.isnotnull("reason"), text))
 
 
 def staged_lines(warehouse: Warehouse) -> Table:
@@ -122,12 +135,11 @@ def staged_lines(warehouse: Warehouse) -> Table:
 def stage_lines(warehouse: Warehouse, parsed: DataFrame, places: DataFrame, events: DataFrame) -> Tally:
     """Screen and store the lines to load, and quarantine those refused with their text and reason."""
     staged = staged_lines(warehouse)
-    text = F.coalesce("raw_line", F.to_csv(F.struct(schemas.MEASURE_FILE.names), {"escape": '"'}))
     staged.replace(
         screen_lines(parsed, places, events, warehouse.settings).select(
             "line_id",
             "file_name",
-            F.when(F.isnotnull("reason"), text).alias("raw_line"),
+            "raw_line",
             "reason",
             F.col("date_heure").cast("date").alias("day"),
             *GRAIN,
@@ -213,10 +225,16 @@ def load_progress(warehouse: Warehouse) -> Progress:
     return Progress.starting(staged.number, facts.number, highest)
 
 
-def load_lines(warehouse: Warehouse, parsed: DataFrame, batches: int = 1, now: datetime | None = None) -> Tally:
+def load_lines(
+    warehouse: Warehouse,
+    parsed: DataFrame,
+    batches: int = 1,
+    now: datetime | None = None,
+    batch_id: str = DEFAULT_BATCH_ID,
+) -> Tally:
     """Stage parsed lines against the warehouse's own dimensions and commit them."""
     tally = stage_lines(warehouse, parsed, warehouse.places.read(), warehouse.events.read())
-    commit_staged(warehouse, batches, now=now)
+    commit_staged(warehouse, batches, batch_id=batch_id, now=now)
     return tally
 
 

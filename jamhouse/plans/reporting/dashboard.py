@@ -8,6 +8,7 @@ from jamhouse.functions.calendar import DAY_NAMES, calendar_attributes, calendar
 from jamhouse.functions.labels import month_label, shortened
 from jamhouse.functions.numeric import percent
 from jamhouse.operators.conform import as_doubles
+from jamhouse.operators.filters import key_filter
 from jamhouse.operators.ranking import numbered, top, top_per_group
 from jamhouse.operators.totals import combined, exact_mean, fact_totals, totals_by_place
 from jamhouse.plans.reporting.figures import figures
@@ -92,10 +93,14 @@ def town_week(week: DataFrame) -> DataFrame:
 
 
 def district_weeks(facts: DataFrame, places: DataFrame, district: str | None = None) -> DataFrame:
-    """The same for one district or for each, from the facts of its places, active or not."""
-    periods = calendar_attributes("jour_semaine", "heure")
-    totals = totals_by_place(facts, in_district(places, district), "quartier", **periods)
-    return _displayed_totals(totals)
+    """The same for one district or for each, from the facts of its places, active or not.
+
+    For one district, the facts of other places are dropped in the scan.
+    """
+    places, periods = in_district(places, district), calendar_attributes("jour_semaine", "heure")
+    if district:
+        facts = facts.where(key_filter("id_lieu", places).condition)
+    return _displayed_totals(totals_by_place(facts, places, "quartier", **periods))
 
 
 def all_weeks(facts: DataFrame, places: DataFrame) -> DataFrame:
