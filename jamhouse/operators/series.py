@@ -13,8 +13,8 @@ BLOCK_SLOTS = 7 * clock.SLOTS_PER_DAY
 
 
 def with_timestamp(facts: DataFrame) -> DataFrame:
-    """Add ``ts``, the start of the fact's slot."""
-    return facts.withColumn("ts", clock.key_timestamp(F.col("id_temps")))
+    """Add ``ts``, the start of the fact's slot. Stored facts keep their own, so that filters on it reach the files."""
+    return facts if "ts" in facts.columns else facts.withColumn("ts", clock.key_timestamp(F.col("id_temps")))
 
 
 def slot_series(facts: DataFrame) -> DataFrame:

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from jamhouse.operators.conform import union_all
 from jamhouse.plans.load.calendar import load_calendar
 from jamhouse.plans.maintenance.ranges import migrate_in_place
-from jamhouse.plans.reporting.marts import publish_marts
-from jamhouse.plans.reporting.models import materialise_models
+from jamhouse.plans.reporting.marts import update_marts
+from jamhouse.plans.reporting.models import update_models
 from jamhouse.plans.reporting.names import register_warehouse
+from jamhouse.plans.reporting.range_totals import update_totals
 from jamhouse.session import concurrently
 from jamhouse.sources.inputs import Inputs
 from jamhouse.sources.tables import Table
@@ -35,11 +36,8 @@ def adopt(warehouse: Warehouse, star: Star) -> None:
     absent = [partial(table.replace, rows) for table, rows in zip(unpartitioned, star) if not table.version().folders]
     concurrently(warehouse.spark, *absent, partial(load_calendar, warehouse))
     migrate_in_place(warehouse.facts)
-    concurrently(
-        warehouse.spark,
-        partial(publish_marts, warehouse, warehouse.star),
-        partial(materialise_models, warehouse, warehouse.star, warehouse.calendar.read()),
-    )
+    update_totals(warehouse)
+    concurrently(warehouse.spark, partial(update_marts, warehouse), partial(update_models, warehouse))
 
 
 def inventory(warehouse: Warehouse, first_day: date, last_day: date) -> DataFrame:

@@ -26,7 +26,7 @@ from jamhouse.plans.load.facts import load_lines
 from jamhouse.plans.load.landed import mark_covered, pending_readings
 from jamhouse.plans.load.places import load_places
 from jamhouse.plans.load.setup import set_up
-from jamhouse.plans.reporting.marts import MARTS, ROAD, publish_marts
+from jamhouse.plans.reporting.marts import MARTS, ROAD, update_marts
 from jamhouse.session import concurrently
 from jamhouse.sources import schemas
 from jamhouse.sources.folders import Folder
@@ -67,7 +67,7 @@ def daily_stages(inputs: Inputs, warehouse: Warehouse) -> list[list[Stage]]:
         ],
         [
             Stage("calendar", lambda: load_calendar(warehouse), [], [warehouse.calendar]),
-            Stage("places", lambda: load_places(warehouse, rules), [segments], [warehouse.places]),
+            Stage("places", lambda: load_places(warehouse), [segments], [warehouse.places]),
             Stage("measures", derive, [segments, hours], [measures, readings]),
         ],
         [
@@ -81,7 +81,7 @@ def daily_stages(inputs: Inputs, warehouse: Warehouse) -> list[list[Stage]]:
         [
             Stage(
                 "marts",
-                lambda: publish_marts(warehouse, warehouse.star),
+                lambda: update_marts(warehouse),
                 needs=[warehouse.facts, warehouse.places, *lists],
                 makes=[warehouse.mart(mart.name) for mart in MARTS],
             ),

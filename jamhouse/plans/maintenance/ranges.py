@@ -13,6 +13,7 @@ from jamhouse.operators.merge import touched_partitions
 from jamhouse.operators.series import with_timestamp
 from jamhouse.sources.inputs import Inputs
 from jamhouse.sources.tables import Table, is_clustered, partition_of
+from jamhouse.sources.timeline import with_range
 from jamhouse.sources.warehouse import Warehouse
 
 COLD_AFTER_DAYS = 30
@@ -20,7 +21,7 @@ COLD_AFTER_DAYS = 30
 
 def in_ranges(facts: DataFrame) -> DataFrame:
     """Add ``ts`` and ``range_start``, the column that the stored table is partitioned by."""
-    return with_timestamp(facts).withColumn("range_start", clock.range_start(F.col("ts")))
+    return with_range(with_timestamp(facts.drop("ts", "range_start")))
 
 
 def migrate(facts: DataFrame, table: Table) -> None:
@@ -56,11 +57,21 @@ def read_days(table: Table, days: Collection[date]) -> DataFrame:
     return table.read(map(clock.range_of, days)).where(clock.key_date(F.col("id_temps")).isin(*days))
 
 
-def read_period(table: Table, start: datetime, end: datetime, columns: Sequence[str] = ("*",)) -> DataFrame:
-    """Chosen columns of the facts from ``start``, included, to ``end``, excluded. Only their ranges are read."""
-    first, last = clock.range_of(start.date()), (end - timedelta.resolution).date()
+def read_period(
+    table: Table, start: datetime | None, end: datetime | None, columns: Sequence[str] = ("*",)
+) -> DataFrame:
+    """Chosen columns of the facts from ``start``, included, to ``end``, excluded. Only their ranges are read.
+
+    None leaves the period open on that side.
+    """
+    first = clock.range_of(start.date()) if start else date.min
+    last = (end - timedelta.resolution).date() if end else date.max
     facts = table.read(day for day in stored_ranges(table) if first <= day <= last)
-    return facts.where((F.col("ts") >= clock.at(start)) & (F.col("ts") < clock.at(end))).select(*columns)
+    if start:
+        facts = facts.where(F.col("ts") >= clock.at(start))
+    if end:
+        facts = facts.where(F.col("ts") < clock.at(end))
+    return facts.select(*columns)
 
 
 def describe_ranges(table: Table) -> DataFrame:

@@ -8,10 +8,10 @@ from jamhouse.operators.joins import lookup
 from jamhouse.plans.ingest.weather import hourly_weather
 from jamhouse.plans.load.facts import weather_events
 from jamhouse.plans.maintenance.ranges import in_ranges, restate
-from jamhouse.plans.reporting.marts import publish_marts
+from jamhouse.plans.reporting.marts import update_marts
 from jamhouse.sources.inputs import Inputs
 from jamhouse.sources.tables import Table
-from jamhouse.sources.warehouse import STAGING, Star, Warehouse
+from jamhouse.sources.warehouse import STAGING, Warehouse
 
 
 def weather_corrections(facts: DataFrame, events: DataFrame, hours: DataFrame) -> DataFrame:
@@ -47,7 +47,7 @@ def restate_weather(warehouse: Warehouse, documents: DataFrame) -> None:
     noted = ["id_fait", "range_start", "id_evenement_avant", "id_evenement", "condition_avant", "condition_apres"]
     record.replace_partitions(corrections.select(*noted, F.lit(version).alias("version_corrigee")), [version])
     restate(facts, record.read([version]), "id_evenement")
-    publish_marts(warehouse, Star(facts.read(), events=events), only=["vm_impact_meteo"])
+    update_marts(warehouse, only=["vm_impact_meteo"])
 
 
 def restate_fact_weather(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jamhouse.functions import clock
-from jamhouse.functions.calendar import ATTRIBUTES
+from jamhouse.functions.calendar import ATTRIBUTES, DAY_PERIODS
 from jamhouse.operators.conform import as_doubles
+from jamhouse.operators.filters import key_filter
 from jamhouse.operators.joins import lookup
 from jamhouse.operators.series import with_timestamp
 from jamhouse.operators.totals import combined, fact_totals
@@ -17,13 +18,10 @@ from jamhouse.plans.load.calendar import build_calendar, calendar_days
 from jamhouse.plans.reporting.figures import FIGURES, figures
 from jamhouse.settings import DEFAULT_SETTINGS, Settings
 from jamhouse.sources.inputs import Inputs
+from jamhouse.sources.timeline import with_computed_periods
 from jamhouse.sources.warehouse import Star
 
-# The attributes of time that single out stretches of days, rather than parts of every week.
-_PERIODS = {
-    f"temps.{name}"
-    for name in ("annee", "trimestre", "saison", "mois", "nom_mois", "semaine_annee", "jour_mois", "date_complete")
-}
+_PERIODS = {f"temps.{name}" for name in DAY_PERIODS}
 
 
 def _dimensions(star: Star) -> dict[str, DataFrame]:
@@ -38,16 +36,12 @@ def _dimensions(star: Star) -> dict[str, DataFrame]:
 
 
 def register_star(star: Star, settings: Settings = DEFAULT_SETTINGS, calendar: DataFrame | None = None) -> list[str]:
-    """Make ``fait_trafic`` and its six dimensions known to ``spark.sql``, and return their names.
-
-    Stored facts keep their own ``ts`` and ``range_start``, so filters on these reach the files. The calendar has
-    ``range_start`` too: joined ``USING (id_temps, range_start)``, its filters prune the ranges that are read.
-    """
-    facts = star.facts if "ts" in star.facts.columns else with_timestamp(star.facts)
-    calendar = build_calendar(facts.sparkSession, settings) if calendar is None else calendar
+    """Make ``fait_trafic`` and its six dimensions known to ``spark.sql``, and return their names."""
+    facts = with_timestamp(star.facts)
+    calendar = build_calendar(facts.sparkSession, settings) if calendar is None else with_computed_periods(calendar)
     calendar = calendar.withColumn("range_start", clock.range_start(F.col("date_heure")))
     tables = {"fait_trafic": facts, "dim_temps": calendar}
-    tables |= {f"dim_{name}": members for name, members in _dimensions(star).items()}
+    tables |= {f"dim_{name}": members for name, members in _dimensions(star).items() if members is not None}
     for name, rows in tables.items():
         rows.createOrReplaceTempView(name)
     return list(tables)
@@ -61,7 +55,7 @@ def slice_and_dice(
     subtotals: Literal["rollup", "cube"] | None = None,
     settings: Settings = DEFAULT_SETTINGS,
 ) -> DataFrame:
-    """Group the facts by any attributes. Only the dimensions named, and the weekly ranges asked for, are read.
+    """Group the facts by any attributes. Only the dimensions named, and the ranges and places asked for, are read.
 
     Args:
         by: attributes such as ``temps.annee``, ``lieu.quartier`` or ``fait.niveau_service``. Each gives a column
@@ -80,6 +74,8 @@ def slice_and_dice(
 
     places = dimensions.pop("lieu")
     rows = _pruned(star.facts, where, settings).select("*", *needed["fait"], *needed["temps"])
+    if any(name.startswith("lieu.") for name in where):
+        rows = _at_places(rows, places.select("id_lieu", *needed["lieu"]), where)
     for source, members in dimensions.items():
         if needed[source]:
             rows = lookup(rows, members.select(f"id_{source}", *needed[source]), f"id_{source}", "left", by="id_fait")
@@ -121,6 +117,14 @@ def _pruned(facts: DataFrame, where: Mapping[str, Any], settings: Settings) -> D
     return facts.where(~inner | start.isin(*set(map(clock.range_of, days))))
 
 
+def _at_places(facts: DataFrame, places: DataFrame, where: Mapping[str, Any]) -> DataFrame:
+    """Restate conditions on places as one on ``id_lieu``, unless facts without a known place meet them too."""
+    no_place = places.sparkSession.range(1).select([F.lit(None).cast(kind).alias(name) for name, kind in places.dtypes])
+    if not _filtered(no_place, where).isEmpty():
+        return facts
+    return facts.where(key_filter("id_lieu", _filtered(places, where)).condition)
+
+
 def _column(attribute: str) -> str:
     return attribute.replace(".", "_")
 

@@ -15,7 +15,7 @@ from jamhouse.operators.sampling import repeatable_sample
 from jamhouse.operators.series import with_timestamp
 from jamhouse.operators.totals import totalled
 from jamhouse.plans.reporting.marts import road_mart, weather_mart, week_mart
-from jamhouse.plans.reporting.requests import BY_PLACE, BY_TIME, PLACES, REQUESTS, summarise_records
+from jamhouse.plans.reporting.requests import BY_PLACE, BY_PLACE_AND_HOUR, BY_TIME, PLACES, REQUESTS, summarise_records
 from jamhouse.session import concurrently, written
 from jamhouse.sources.files import CSV, JSON
 from jamhouse.sources.inputs import Inputs
@@ -44,7 +44,7 @@ def export_dashboard(warehouse: Warehouse, facts: DataFrame, places: DataFrame,
         "vm_profil_semaine": week_mart(by_time),
     }
     published = {name: warehouse.mart(name).read() for name in marts if warehouse.mart(name).exists()}
-    sources = {PLACES: places, BY_PLACE: by_place, BY_TIME: by_time} | marts | published
+    sources = {PLACES: places, BY_PLACE: by_place, BY_PLACE_AND_HOUR: by_place, BY_TIME: by_time} | marts | published
     concurrently(warehouse.spark, *(partial(_export, warehouse, name, sources) for name in REQUESTS))
     return list(REQUESTS)
 

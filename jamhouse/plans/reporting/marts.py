@@ -1,5 +1,8 @@
 """The four data marts. Their means are unrounded; those that reports go on to round are exact decimals.
 
+Published marts are merged from the stored totals of each weekly range, so a refresh reads only the facts of the ranges
+that have changed. The hourly mart is nearly as long as the facts, and is itself rewritten range by range.
+
 ``heures_bloquees`` counts 5-minute facts, not hours: the name is the published one.
 """
 
@@ -15,12 +18,23 @@ from jamhouse.functions.calendar import calendar_columns, day_name
 from jamhouse.functions.numeric import percent
 from jamhouse.functions.weather import is_weather_event
 from jamhouse.operators.conform import as_doubles, union_all
-from jamhouse.operators.totals import combined, exact_mean, fact_totals, mean, totals_by_event, totals_by_place
+from jamhouse.operators.incremental import bring_up_to_date, file_stamps, joint_stamps
+from jamhouse.operators.totals import (
+    combined,
+    exact_mean,
+    fact_totals,
+    mean,
+    most_frequent,
+    totals_by_event,
+    totals_by_place,
+)
+from jamhouse.plans.reporting import range_totals
 from jamhouse.session import concurrently
 from jamhouse.sources.inputs import Inputs
-from jamhouse.sources.warehouse import Star, Warehouse
+from jamhouse.sources.warehouse import DATAMART, Star, Warehouse
 
 ROAD = ("axe_principal", "quartier", "arrondissement")
+_HOURLY_ROAD = ("quartier", "axe_principal", "arrondissement", "est_axe_critique")
 
 
 def active(places: DataFrame) -> DataFrame:
@@ -30,10 +44,9 @@ def active(places: DataFrame) -> DataFrame:
 
 def hourly_mart(facts: DataFrame, places: DataFrame) -> DataFrame:
     """Facts of active places by road and clock hour. Of equally frequent levels of service, the better wins."""
-    road = ["quartier", "axe_principal", "arrondissement", "est_axe_critique"]
-    hour = clock.start_of_hour(F.col("id_temps"))
+    road, hour = _HOURLY_ROAD, clock.start_of_hour(F.col("id_temps"))
     by_level = totals_by_place(facts, active(places), *road, id_temps=hour, niveau_service=F.col("niveau_service"))
-    dominant = F.expr("min_by(niveau_service, struct(-facts, niveau_service)) AS niveau_service_dominant")
+    dominant = most_frequent("niveau_service", facts).alias("niveau_service_dominant")
     return combined(by_level.groupBy("id_temps", *road), dominant).select(
         *calendar_columns("date_complete", "annee", "mois", "nom_mois", "jour_semaine", "nom_jour", "heure"),
         *calendar_columns("tranche_horaire", "est_heure_pointe", "est_weekend"),
@@ -95,39 +108,67 @@ class Mart(NamedTuple):
     """A published mart.
 
     Attributes:
+        grain: the stored totals that stand in for the facts when it is built.
         sorted_by: the columns that readers filter on. Files are sorted by them, so that scans can skip.
         count, congestion: its columns for the number of facts and for their mean index.
     """
 
     name: str
     build: Callable[[Star], DataFrame]
+    grain: str
     sorted_by: list[str]
     count: str = "nb_observations"
     congestion: str = "indice_cong_moyen"
 
 
+HOURLY = Mart(
+    "vm_trafic_horaire",
+    lambda star: hourly_mart(*star[:2]).withColumn("range_start", clock.range_start(F.col("date_complete"))),
+    range_totals.PLACE_HOUR,
+    sorted_by=["date_complete", "quartier"],
+    count="nb_mesures",
+    congestion="indice_cong_moy",
+)
 MARTS = (
-    Mart(
-        "vm_trafic_horaire",
-        lambda star: hourly_mart(star.facts, star.places),
-        sorted_by=["date_complete", "quartier"],
-        count="nb_mesures",
-        congestion="indice_cong_moy",
-    ),
-    Mart("vm_axes_critiques", lambda star: road_mart(star.facts, star.places), sorted_by=["quartier", "axe_principal"]),
-    Mart("vm_impact_meteo", lambda star: weather_mart(star.facts, star.events), sorted_by=["condition_meteo"]),
-    Mart("vm_profil_semaine", lambda star: week_mart(star.facts), sorted_by=["jour_semaine"], count="nb_mesures"),
+    HOURLY,
+    Mart("vm_axes_critiques", lambda star: road_mart(*star[:2]), range_totals.PLACE, ["quartier", "axe_principal"]),
+    Mart("vm_impact_meteo", lambda star: weather_mart(star.facts, star.events), range_totals.HOUR, ["condition_meteo"]),
+    Mart("vm_profil_semaine", lambda star: week_mart(star.facts), range_totals.HOUR, ["jour_semaine"], "nb_mesures"),
 )
 
 
-def publish_marts(warehouse: Warehouse, star: Star, only: Collection[str] | None = None) -> None:
-    """Recompute the marts, or ``only`` some, side by side. Each replaces its predecessor once it is fully written."""
+def update_marts(warehouse: Warehouse, only: Collection[str] | None = None) -> list[str]:
+    """Bring the marts, or ``only`` some, in line with the stored tables. Returns the ranges whose facts were read."""
+    read = range_totals.update_totals(warehouse)
+    dimensions = (table.read() if table.exists() else None for table in (warehouse.places, warehouse.events))
+    _publish_all(warehouse, *dimensions, only)
+    return read
+
+
+def publish_marts(warehouse: Warehouse, star: Star) -> None:
+    """Recompute the marts in full from any star schema, in one scan of its facts."""
+    range_totals.rebuild_totals(warehouse, star.facts)
+    _publish_all(warehouse, star.places, star.events)
+
+
+def _publish_all(
+    warehouse: Warehouse, places: DataFrame, events: DataFrame, only: Collection[str] | None = None
+) -> None:
+    """Side by side. Each mart replaces its predecessor once it is fully written."""
     chosen = (mart for mart in MARTS if only is None or mart.name in only)
-    concurrently(warehouse.spark, *(partial(_publish, warehouse, mart, star) for mart in chosen))
+    concurrently(warehouse.spark, *(partial(_publish, warehouse, mart, places, events) for mart in chosen))
+
 
+def _publish(warehouse: Warehouse, mart: Mart, places: DataFrame, events: DataFrame) -> None:
+    def build(ranges: list[str] | None = None) -> DataFrame:
+        return mart.build(Star(range_totals.stored_totals(warehouse, mart.grain, ranges), places, events))
 
-def _publish(warehouse: Warehouse, mart: Mart, star: Star) -> None:
-    warehouse.mart(mart.name).replace(mart.build(star).sortWithinPartitions(mart.sorted_by))
+    if mart is HOURLY:
+        roads = range_totals.dimension_stamps(warehouse, active(places).select("id_lieu", *_HOURLY_ROAD))
+        stamps = joint_stamps(file_stamps(range_totals.totals_table(warehouse)), roads)
+        bring_up_to_date(warehouse.table(DATAMART, mart.name, "range_start", sort_by=mart.sorted_by), stamps, build)
+    else:
+        warehouse.table(DATAMART, mart.name, sort_by=mart.sorted_by).replace(build())
 
 
 def summarise_mart(warehouse: Warehouse, mart: Mart) -> DataFrame:

@@ -1,6 +1,7 @@
 """The four transformation models and the tests declared on them.
 
-Every model reads the star schema directly, so the staging filter affects no other model.
+Every model reads the star schema directly, so the staging filter affects no other model. The two with a row for each
+fact keep the facts' weekly ranges: conditions on time skip the others, and only ranges that changed are built again.
 """
 
 import logging
@@ -16,13 +17,17 @@ from jamhouse.functions.calendar import calendar_columns, time_category
 from jamhouse.functions.numeric import percent
 from jamhouse.operators.conform import as_doubles, union_all
 from jamhouse.operators.constraints import not_among
+from jamhouse.operators.incremental import bring_up_to_date, file_stamps, joint_stamps, rebuild
 from jamhouse.operators.joins import lookup
 from jamhouse.operators.series import with_timestamp
 from jamhouse.operators.totals import rounded_mean, totals_by_place
 from jamhouse.plans.load.calendar import build_calendar
+from jamhouse.plans.reporting import range_totals
 from jamhouse.plans.reporting.marts import ROAD, active
 from jamhouse.session import checkpoint, concurrently
 from jamhouse.sources.inputs import Inputs
+from jamhouse.sources.tables import Table
+from jamhouse.sources.timeline import on_timeline, with_computed_periods, with_range
 from jamhouse.sources.warehouse import DATAMART, STAGING, WAREHOUSE, Star, Warehouse
 
 log = logging.getLogger(__name__)
@@ -52,18 +57,23 @@ def enriched_calendar(calendar: DataFrame) -> DataFrame:
     return calendar.drop("semaine_annee", "date_creation").withColumn("categorie_temporelle", category)
 
 
-def enriched_facts(facts: DataFrame, places: DataFrame, events: DataFrame) -> DataFrame:
-    """Each fact of an active place and a known event, with their attributes and a congestion label."""
+def _described(places: DataFrame, events: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """All that the wide model shows of places and of events."""
     place = ["nom_segment", "quartier", "arrondissement", "axe_principal", "type_route", "est_axe_critique"]
     kinds = events.selectExpr("id_evenement", "sous_type AS condition_meteo", "impact_trafic")
-    with_event = lookup(facts, kinds, "id_evenement", by="id_fait")
-    joined = lookup(with_event, active(places).select("id_lieu", *place), "id_lieu", by="id_fait")
+    return active(places).select("id_lieu", *place), kinds
+
+
+def enriched_facts(facts: DataFrame, places: DataFrame, events: DataFrame) -> DataFrame:
+    """Each fact of an active place and a known event, with their attributes and a congestion label."""
+    places, kinds = _described(places, events)
+    joined = lookup(lookup(facts, kinds, "id_evenement", by="id_fait"), places, "id_lieu", by="id_fait")
     return with_timestamp(joined).select(
         "id_fait",
         "ts",
         *calendar_columns("date_complete", "nom_jour", "heure", "tranche_horaire"),
         *calendar_columns("est_heure_pointe", "est_weekend", "saison"),
-        *place,
+        *places.columns[1:],
         "condition_meteo",
         "impact_trafic",
         *_MEASURES,
@@ -96,7 +106,7 @@ class Model(NamedTuple):
     build: Callable[[Star, DataFrame], DataFrame]
 
 
-MODELS = (
+STAGED, SLOTS, WIDE, ROADS = MODELS = (
     Model("stg_trafic", STAGING, "view", lambda star, _: staged_traffic(star.facts)),
     Model("dim_temps_enrichie", WAREHOUSE, "table", lambda _, calendar: enriched_calendar(calendar)),
     Model("fait_trafic_enrichi", WAREHOUSE, "table", lambda star, _: enriched_facts(*star[:3])),
@@ -104,20 +114,59 @@ MODELS = (
 )
 
 
+def model_table(warehouse: Warehouse, model: Model) -> Table:
+    if model is WIDE:
+        return warehouse.table(model.layer, model.name, "range_start", sort_by=["quartier", "axe_principal", "ts"])
+    return warehouse.table(model.layer, model.name)
+
+
+def register_model(warehouse: Warehouse, model: Model, star: Star) -> None:
+    """Make a built model known to ``spark.sql`` by name. A view stores no rows, and shows those of ``star``."""
+    if model.kind == "view":
+        rows = model.build(star, None)
+    elif model is SLOTS:
+        rows = with_computed_periods(model_table(warehouse, model).read())
+    else:
+        rows = on_timeline(model_table(warehouse, model)).drop("range_start")
+    rows.createOrReplaceTempView(model.name)
+
+
 def materialise(warehouse: Warehouse, model: Model, star: Star, calendar: DataFrame) -> None:
-    """Build a model and make it known to ``spark.sql`` by name. A view stores no rows."""
-    rows = model.build(star, calendar)
+    """Build a model in full from any star schema, and register it."""
     if model.kind == "table":
-        table = warehouse.table(model.layer, model.name)
-        table.replace(rows)
-        rows = table.read()
-    rows.createOrReplaceTempView(model.name)
+        rows = model.build(star, calendar)
+        rebuild(model_table(warehouse, model), with_range(rows) if model is WIDE else rows)
+    register_model(warehouse, model, star)
 
 
 def materialise_models(warehouse: Warehouse, star: Star, calendar: DataFrame) -> None:
     concurrently(warehouse.spark, *(partial(materialise, warehouse, model, star, calendar) for model in MODELS))
 
 
+def update_models(warehouse: Warehouse) -> list[str]:
+    """Bring the models in line with the stored tables, and return the ranges of the wide one that had to be rebuilt."""
+    range_totals.update_totals(warehouse)
+    star = Star(on_timeline(warehouse.facts), warehouse.places.read(), warehouse.events.read())
+    calendar, by_place = warehouse.calendar.read(), range_totals.stored_totals(warehouse, range_totals.PLACE)
+    rebuilt, *_ = concurrently(
+        warehouse.spark,
+        partial(_update_wide_model, warehouse, star),
+        partial(materialise, warehouse, ROADS, star._replace(facts=by_place), calendar),
+        *(partial(materialise, warehouse, model, star, calendar) for model in (STAGED, SLOTS)),
+    )
+    return rebuilt
+
+
+def _update_wide_model(warehouse: Warehouse, star: Star) -> list[str]:
+    def build(ranges: list[str]) -> DataFrame:
+        return with_range(enriched_facts(warehouse.facts.read(ranges), star.places, star.events))
+
+    shown = (range_totals.dimension_stamps(warehouse, members) for members in _described(star.places, star.events))
+    rebuilt = bring_up_to_date(model_table(warehouse, WIDE), joint_stamps(file_stamps(warehouse.facts), *shown), build)
+    register_model(warehouse, WIDE, star)
+    return rebuilt
+
+
 def summarise_model(spark: SparkSession, model: Model) -> DataFrame:
     """One row with the size of a built model, as a query by its name finds it."""
     return spark.table(model.name).agg(

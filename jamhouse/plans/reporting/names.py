@@ -2,23 +2,28 @@
 
 from jamhouse.plans.reporting.adhoc import register_star
 from jamhouse.plans.reporting.marts import MARTS
-from jamhouse.plans.reporting.models import MODELS
-from jamhouse.sources.warehouse import DATAMART, WAREHOUSE, Warehouse
+from jamhouse.plans.reporting.models import MODELS, model_table, register_model
+from jamhouse.sources.timeline import on_timeline
+from jamhouse.sources.warehouse import DATAMART, WAREHOUSE, Star, Warehouse
 
 
 def register_warehouse(warehouse: Warehouse) -> dict[str, str]:
-    """Make the star schema and the published marts and models known by name, and return the layer of each.
+    """Make the stored tables and the published marts and models known by name, and return the layer of each.
 
-    Nothing is rebuilt. A model that is a view has no rows of its own, and shows the tables as they stand.
+    Nothing is rebuilt. A condition on time, be it on a table's own columns or on the calendar that it is joined to,
+    opens only the weekly ranges that can meet it. The names show the tables as they stand now; register them again to
+    see a later load.
     """
-    star = warehouse.star
-    calendar = warehouse.calendar.read() if warehouse.calendar.exists() else None
+    facts, *dimensions = warehouse.star_tables
+    calendar, *members = (table.read() if table.exists() else None for table in (warehouse.calendar, *dimensions))
+    star = Star(on_timeline(facts), *members)
     layers = dict.fromkeys(register_star(star, warehouse.settings, calendar), WAREHOUSE)
-
-    views = {model.name: model.build(star, calendar) for model in MODELS if model.kind == "view"}
-    for name, layer in [*((mart.name, DATAMART) for mart in MARTS), *((model.name, model.layer) for model in MODELS)]:
-        table = warehouse.table(layer, name)
-        if name in views or table.exists():
-            (views[name] if name in views else table.read()).createOrReplaceTempView(name)
-            layers[name] = layer
+    for mart in MARTS:
+        if warehouse.mart(mart.name).exists():
+            on_timeline(warehouse.mart(mart.name)).drop("range_start").createOrReplaceTempView(mart.name)
+            layers[mart.name] = DATAMART
+    for model in MODELS:
+        if model.kind == "view" or model_table(warehouse, model).exists():
+            register_model(warehouse, model, star)
+            layers[model.name] = model.layer
     return layers

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from datetime import datetime
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,15 +11,16 @@ from pyspark.sql import functions as F
 from jamhouse.functions import clock
 from jamhouse.operators.conform import as_doubles, union_all
 from jamhouse.plans.maintenance.ranges import in_ranges
-from jamhouse.plans.reporting import dashboard
-from jamhouse.plans.reporting.marts import publish_marts
+from jamhouse.plans.reporting import dashboard, range_totals
+from jamhouse.plans.reporting.marts import update_marts
 from jamhouse.session import concurrently
 from jamhouse.sources.files import JSON
 from jamhouse.sources.inputs import Inputs
-from jamhouse.sources.warehouse import DATAMART, WAREHOUSE, Star, Warehouse
+from jamhouse.sources.warehouse import DATAMART, WAREHOUSE, Warehouse
 
-# What requests read besides marts. Either kind of facts may be given as totals that keep what its name says.
-PLACES, BY_TIME, BY_PLACE = "places", "facts by hour and event", "facts by place and hour of the week"
+# What requests read besides marts. Each kind of facts may be given as totals that keep what its name says.
+PLACES, BY_TIME, BY_PLACE = "places", "facts by hour and event", "facts by place"
+BY_PLACE_AND_HOUR = "facts by place and hour of the week"
 _CONGESTION_COLUMNS = ("congestion_moyenne", "indice_cong_moyen", "congestion_moy")
 
 
@@ -31,7 +33,7 @@ class Request(NamedTuple):
 
     @property
     def origin(self) -> str:
-        return WAREHOUSE if self.reads[0] in (PLACES, BY_TIME, BY_PLACE) else DATAMART
+        return WAREHOUSE if self.reads[0] in (PLACES, BY_TIME, BY_PLACE, BY_PLACE_AND_HOUR) else DATAMART
 
     def rows(self, read: Callable[[str], DataFrame], *district: str) -> DataFrame:
         """Without a district, a request that takes one gives the answers for all of them together."""
@@ -44,7 +46,7 @@ REQUESTS = {
     "axes_critiques_filtres": Request(dashboard.leaderboards, ["vm_axes_critiques"], whole_town="axes_critiques"),
     "impact_meteo": Request(dashboard.ranked_weather, ["vm_impact_meteo"]),
     "profil_semaine": Request(dashboard.town_week, ["vm_profil_semaine"]),
-    "profil_semaine_filtre": Request(dashboard.district_weeks, [BY_PLACE, PLACES], whole_town="profil_semaine"),
+    "profil_semaine_filtre": Request(dashboard.district_weeks, [BY_PLACE_AND_HOUR, PLACES], "profil_semaine"),
     "evolution_mensuelle": Request(dashboard.months, [BY_TIME]),
     "carte_axes": Request(dashboard.markers, [BY_PLACE, PLACES]),
     "quartiers": Request(dashboard.districts, [PLACES]),
@@ -52,8 +54,14 @@ REQUESTS = {
 
 
 def _stored(warehouse: Warehouse) -> Callable[[str], DataFrame]:
-    tables = {PLACES: warehouse.places, BY_TIME: warehouse.facts, BY_PLACE: warehouse.facts}
-    return lambda name: (tables.get(name) or warehouse.mart(name)).read()
+    """Town-wide requests read only the facts that are newer than the stored totals."""
+    readers = {
+        PLACES: warehouse.places.read,
+        BY_TIME: partial(range_totals.current_totals, warehouse, range_totals.HOUR),
+        BY_PLACE: partial(range_totals.current_totals, warehouse, range_totals.PLACE),
+        BY_PLACE_AND_HOUR: warehouse.facts.read,
+    }
+    return lambda name: readers[name]() if name in readers else warehouse.mart(name).read()
 
 
 def answer(warehouse: Warehouse, name: str, district: str | None = None) -> DataFrame:
@@ -89,10 +97,7 @@ def serve_dashboard_requests(
         lambda: warehouse.facts.replace(facts.where(is_early)),
     )
 
-    def refresh() -> None:
-        publish_marts(warehouse, Star(warehouse.facts.read(), warehouse.places.read(), warehouse.events.read()))
-
-    summaries = []
+    summaries, refresh = [], partial(update_marts, warehouse)
     steps = {"publie": refresh, "charge": lambda: warehouse.facts.append(facts.where(~is_early)), "rafraichi": refresh}
     for step, work in steps.items():
         work()

@@ -1,14 +1,16 @@
 """The Spark session, its shared working folder, and running independent jobs side by side."""
 
 import tempfile
-import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from jamhouse.sources.folders import Folder
+
 # Tuning only: no result depends on these, nor on the session's time zone or ANSI mode.
 TUNING = {
     "spark.ui.enabled": "false",
@@ -20,6 +22,7 @@ TUNING = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+_written_to: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
@@ -46,7 +49,8 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that no other run uses."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    shared = Folder(spark, shared_folder(spark))
+    return f"{shared.path}/{shared.new_name(purpose)}"
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -63,7 +67,16 @@ def written(rows: DataFrame) -> DataFrame:
     """
     path = new_folder(rows.sparkSession, "iteration")
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    table = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    _written_to[table] = path
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Give back the disk space of tables that :func:`written` returned. Nothing may read them afterwards."""
+    for table in tables:
+        shared, _, name = _written_to.pop(table).rpartition("/")
+        Folder(table.sparkSession, shared).remove_own(name)
 
 
 def concurrently(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:

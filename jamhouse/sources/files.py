@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, Spa
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from jamhouse.functions.clock import RANGE_DAYS, SLOTS_PER_DAY
 from jamhouse.functions.numeric import plain_text
 
 
@@ -35,6 +36,17 @@ class FileFormat:
 
 PARQUET = FileFormat("parquet")
 
+# For files sorted by place. A Bloom filter rules out a row group, and in the others the page index finds the place:
+# a page holds no more than one place's week.
+PARQUET_BY_PLACE = FileFormat(
+    "parquet",
+    options={
+        "parquet.bloom.filter.enabled#id_lieu": "true",
+        "parquet.bloom.filter.expected.ndv#id_lieu": "200000",
+        "parquet.page.row.count.limit": str(RANGE_DAYS * SLOTS_PER_DAY),
+    },
+)
+
 CSV = FileFormat(
     "csv",
     options={

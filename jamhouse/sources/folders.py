@@ -1,9 +1,13 @@
 """Small-file access through Hadoop, so that it reaches whatever store Spark itself can."""
 
 import uuid
+from datetime import datetime, timezone
 
 from pyspark.sql import SparkSession
 
+# The folders that this run has made, each under a name that nothing else uses. No other is ever removed.
+_made_by_this_run: set[str] = set()
+
 
 class Folder:
     """A folder on any Hadoop-compatible file system."""
@@ -19,6 +23,35 @@ class Folder:
     def create(self) -> None:
         self._store.mkdirs(self._child(""))
 
+    def new_name(self, prefix: str, suffix: str = "") -> str:
+        """An unused name for a folder that this run is about to write, and may therefore remove again."""
+        name = f"{prefix}-{uuid.uuid4().hex[:16]}{suffix}"
+        _made_by_this_run.add(f"{self.path}/{name}")
+        return name
+
+    def is_own(self, name: str) -> bool:
+        """Whether this is a folder from :meth:`new_name`, or lies in one."""
+        top, *below = name.split("/")
+        return f"{self.path}/{top}" in _made_by_this_run and ".." not in below
+
+    def remove_own(self, name: str) -> None:
+        if not self.is_own(name):
+            raise PermissionError(f"{self.path}/{name} was not made by this run.")
+        if not self._store.delete(self._child(name), True) and self._store.exists(self._child(name)):
+            raise OSError(f"{self.path}/{name} could not be removed.")
+        _made_by_this_run.discard(f"{self.path}/{name}")
+
+    def size(self, name: str) -> int:
+        """The bytes of all files in a folder, at any depth."""
+        return self._store.getContentSummary(self._child(name)).getLength()
+
+    def last_written(self, name: str) -> datetime:
+        """When a file, or the newest file in a folder, was written. For an empty folder, the start of 1970."""
+        files, milliseconds = self._store.listFiles(self._child(name), True), 0
+        while files.hasNext():
+            milliseconds = max(milliseconds, files.next().getModificationTime())
+        return datetime.fromtimestamp(milliseconds / 1000, timezone.utc)
+
     def names(self, pattern: str) -> list[str]:
         """The last part of every path that matches a glob, in order."""
         return [status.getPath().getName() for status in self._store.globStatus(self._child(pattern)) or ()]

@@ -11,9 +11,9 @@ the table that it replaces, and a reader that has started keeps its files. A tab
 """
 
 import json
-import uuid
 from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass
+from datetime import datetime
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -52,15 +52,26 @@ def is_clustered(folder: str) -> bool:
 
 
 class Table:
-    """A table of files, optionally partitioned by one column whose values need no escaping in a path."""
+    """A table of files, optionally partitioned by one column whose values need no escaping in a path.
+
+    Within a partition, each value of ``divide_by`` gets files of its own, and every file is sorted by ``sort_by``.
+    """
 
     def __init__(
-        self, spark: SparkSession, path: str, partition_by: str | None = None, file_format: FileFormat = PARQUET
+        self,
+        spark: SparkSession,
+        path: str,
+        partition_by: str | None = None,
+        file_format: FileFormat = PARQUET,
+        divide_by: Sequence[str] = (),
+        sort_by: Sequence[str] = (),
     ):
         self.spark = spark
         self.path = path.rstrip("/")
         self.partition_by = partition_by
         self._format = file_format
+        self._levels = [partition_by, *divide_by] if partition_by else []
+        self._sort_by = sort_by
         self._folder = Folder(spark, path)
 
     def version(self, number: int | None = None) -> Version:
@@ -118,11 +129,24 @@ class Table:
         kept = [folder for folder in current.folders if partition_of(folder) not in replaced]
         self._publish(current, schema, kept + written, notes)
 
-    def unused_folders(self) -> list[str]:
-        """Folders of replaced or unfinished writes. Nothing deletes them: that is a retention policy's job."""
-        used = set(self.version().folders)
-        stored = [folder for write in self._folder.names("write=*") for folder in self._folders_of(write)]
-        return [f"{self.path}/{folder}" for folder in stored if folder not in used]
+    def unused_folders(self, since: datetime | None = None) -> list[str]:
+        """Folders of replaced or unfinished writes; with ``since``, only those that were already unused by then.
+
+        A reader may still follow any version that was current at or after that moment.
+        """
+        oldest = self.version()
+        used = set(oldest.folders)
+        while since and oldest.number and self._folder.last_written(f"_versions/{oldest.number:08d}.json") > since:
+            oldest = self.version(oldest.number - 1)
+            used.update(oldest.folders)
+
+        unused, partly_used = [], {folder.partition("/")[0] for folder in used}
+        for write in self._folder.names("write=*"):
+            if write in partly_used:
+                unused += (folder for folder in self._partitions_in(write) if folder not in used)
+            elif not since or _version_of(write) <= oldest.number or self._folder.last_written(write) <= since:
+                unused.append(write)
+        return [f"{self.path}/{folder}" for folder in unused]
 
     def _matching_schema(self, current: Version, rows: DataFrame) -> StructType:
         if current is _UNPUBLISHED:
@@ -133,23 +157,20 @@ class Table:
         return stored
 
     def _write(self, current: Version, rows: DataFrame, cluster_by: Sequence[Column | str] = ()) -> list[str]:
-        write = f"write={current.number + 1:08d}-{uuid.uuid4().hex[:8]}"
+        write = self._folder.new_name(f"write={current.number + 1:08d}", _CLUSTERED if cluster_by else "")
         if cluster_by:
-            write, order = write + _CLUSTERED, [self.partition_by, *cluster_by]
-            writer = self._format.writer(rows.repartitionByRange(*order).sortWithinPartitions(*order))
-            writer = writer.option("compression", "zstd")
-        elif self.partition_by:
+            rows = rows.repartitionByRange(*self._levels, *cluster_by)
+        elif self._levels:
             # Small partitions share a task and large ones are split over several.
-            writer = self._format.writer(rows.hint("rebalance", self.partition_by))
-        else:
-            writer = self._format.writer(rows)
-        writer.save(f"{self.path}/{write}", partitionBy=self.partition_by)
-        return self._folders_of(write)
-
-    def _folders_of(self, write: str) -> list[str]:
-        if self.partition_by is None:
-            return [write]
-        return [f"{write}/{name}" for name in self._folder.names(f"{write}/{self.partition_by}=*")]
+            rows = rows.hint("rebalance", *self._levels)
+        if order := cluster_by or self._sort_by:
+            rows = rows.sortWithinPartitions(*self._levels, *order)
+        codec = {"compression": "zstd"} if cluster_by else {}
+        self._format.writer(rows).save(f"{self.path}/{write}", partitionBy=self._levels, **codec)
+        return self._partitions_in(write) if self._levels else [write]
+
+    def _partitions_in(self, write: str) -> list[str]:
+        return [f"{write}/{name}" for name in self._folder.names(f"{write}/*=*")]
 
     def _publish(self, current: Version, schema: StructType, folders: list[str], notes: dict[str, Any]) -> None:
         version = Version(current.number + 1, schema.jsonValue(), folders, current.notes | notes)

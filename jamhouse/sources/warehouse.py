@@ -1,5 +1,6 @@
 """Where each table of a stored warehouse lives."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -7,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from jamhouse.session import new_folder
 from jamhouse.settings import DEFAULT_SETTINGS, Settings
-from jamhouse.sources.files import CSV, PARQUET, FileFormat
+from jamhouse.sources.files import CSV, PARQUET, PARQUET_BY_PLACE, FileFormat
+from jamhouse.sources.folders import Folder
 from jamhouse.sources.tables import Table
 
 STAGING, WAREHOUSE, DATAMART = LAYERS = ("staging", "warehouse", "datamart")
@@ -38,9 +40,27 @@ class Warehouse:
         return cls(spark, new_folder(spark, "warehouse"))
 
     def table(
-        self, layer: str, name: str, partition_by: str | None = None, file_format: FileFormat = PARQUET
+        self,
+        layer: str,
+        name: str,
+        partition_by: str | None = None,
+        file_format: FileFormat = PARQUET,
+        **layout: Sequence[str],
     ) -> Table:
-        return Table(self.spark, f"{self.root}/{layer}/{name}", partition_by, file_format)
+        return Table(self.spark, f"{self.root}/{layer}/{name}", partition_by, file_format, **layout)
+
+    def stored_tables(self) -> dict[str, Table]:
+        """Every table that has been written to, by its path within its layer. For reading and measuring only."""
+        root, tables = Folder(self.spark, self.root), {}
+        pending = [(layer, name) for layer in LAYERS for name in root.names(f"{layer}/*")]
+        while pending:
+            layer, name = pending.pop(0)
+            inside = root.names(f"{layer}/{name}/*")
+            if any(entry == "_versions" or entry.startswith("write=") for entry in inside):
+                tables[name] = self.table(layer, name)
+            else:
+                pending += ((layer, f"{name}/{entry}") for entry in inside)
+        return tables
 
     def hand_off(self, name: str) -> Table:
         """A CSV file that one stage leaves for the next, or for other tools."""
@@ -55,7 +75,9 @@ class Warehouse:
 
     @property
     def facts(self) -> Table:
-        return self.table(WAREHOUSE, "fait_trafic", partition_by="range_start")
+        """By weekly range, with the incidents in files of their own, and every file sorted by place."""
+        layout = {"divide_by": ["flag_incident"], "sort_by": ["id_lieu", "id_temps"]}
+        return self.table(WAREHOUSE, "fait_trafic", "range_start", PARQUET_BY_PLACE, **layout)
 
     @property
     def calendar(self) -> Table:

@@ -3,6 +3,7 @@
 import io
 from contextlib import redirect_stdout
 from pathlib import Path
+from typing import NamedTuple
 from unittest.mock import patch
 
 import duckdb
@@ -36,6 +37,33 @@ def plan_of(rows: DataFrame) -> str:
     return printed.getvalue()
 
 
+class Scanned(NamedTuple):
+    """A result, with the files that were opened for it and the rows that their readers could not skip."""
+
+    result: pa.Table
+    files: int
+    rows: int
+
+
+def scanning(rows: DataFrame, table: str) -> Scanned:
+    """Run a query, and sum what its scans of one stored table report."""
+    result, files, read = rows.toArrow(), 0, 0
+    pending = [rows._jdf.queryExecution().executedPlan()]
+    while pending:
+        node = pending.pop()
+        kind = node.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            pending.append(node.executedPlan())
+        elif kind.endswith("QueryStageExec"):
+            pending.append(node.plan())
+        elif kind != "FileSourceScanExec":
+            pending += map(node.children().apply, range(node.children().size()))
+        elif f"/{table}/" in node.relation().location().rootPaths().toString():
+            files += node.metrics().apply("numFiles").value()
+            read += node.metrics().apply("numOutputRows").value()
+    return Scanned(result, files, read)
+
+
 class Crash(Exception):
     """A failure made up for a test."""
 

@@ -7,15 +7,17 @@ import pytest
 from jamhouse.catalog import jobs
 from jamhouse.operators import joins
 from jamhouse.operators.dedupe import absent_from
+from jamhouse.operators.totals import most_frequent
 from jamhouse.plans.ingest.measure_files import parse_lines, well_formed_measures
 from jamhouse.plans.ingest.measures import screen_readings
-from jamhouse.plans.ingest.roads import build_segments
+from jamhouse.plans.ingest.roads import build_segments, distinct_segments
 from jamhouse.plans.ingest.weather import hourly_weather
+from jamhouse.plans.load import facts
 from jamhouse.plans.load.calendar import build_calendar
 from jamhouse.plans.load.facts import screen_lines
 from jamhouse.session import checkpoint, written
 from jamhouse.sources.inputs import Inputs
-from tests.support import plan_of
+from tests.support import plan_of, values
 
 JOBS = jobs()
 REPORTS = """
@@ -83,6 +85,34 @@ def test_hot_keys_are_found_without_parsing_or_deduplicating_again(strained, awk
     assert not re.search("from_csv|reading_id", "".join([*passes, plan_of(lines)]))
 
 
+def test_accepted_lines_take_no_text_through_the_shuffle(strained, awkward_dir, monkeypatch):
+    shuffled, inputs = [], Inputs(strained, awkward_dir)
+
+    def noting(rows, *arguments, **options):
+        shuffled.append(rows)
+        return joins.lookup(rows, *arguments, **options)
+
+    monkeypatch.setattr(facts, "lookup", noting)
+    lines = screen_lines(parse_lines(inputs.measure_lines), inputs.places, inputs.events)
+    refused = inputs.measure_lines.join(lines.where("reason IS NOT NULL"), "line_id", "left_semi")
+    assert not lines.where("reason = 'place'").isEmpty() and "SortMergeJoin" in plan_of(lines)
+    for rows in (*shuffled, lines):
+        assert values(rows.dropna(subset="raw_line"), "line_id", "raw_line") == values(refused, "line_id", "raw_line")
+
+
+def test_first_edges_and_dominant_levels_are_found_by_hashing(strained, data_dir):
+    for rows in (distinct_segments(Inputs(strained, data_dir).road_edges), JOBS["mart_hourly_traffic"](strained, data_dir)):
+        assert {step for step in operators(plan_of(rows)) if step.endswith("Aggregate")} == {"HashAggregate"}
+
+
+@pytest.mark.parametrize("max_labels", [255, 2])
+def test_the_most_frequent_label_may_be_any_text(spark, max_labels):
+    counts = [(1, "B", 3), (1, "A", 2), (2, "e", 5), (2, "FF", 5), (2, "é", 5), (3, "", 2**40), (3, "A", 2**40 - 1)]
+    totals = spark.createDataFrame([*counts, (4, None, 2), (4, "A", 1), (5, "\N{AUTOMOBILE}", 1)], ["k", "label", "facts"])
+    found = totals.groupBy("k").agg(most_frequent("label", totals, max_labels).alias("label"))
+    assert values(found, "k", "label") == [(1, "B"), (2, "FF"), (3, ""), (4, None), (5, "\N{AUTOMOBILE}")]
+
+
 def test_other_places_are_dropped_before_slots_are_shuffled(spark, data_dir):
     steps = operators(plan_of(JOBS["slot_coverage"](spark, data_dir)))
     assert steps.index("BroadcastHashJoin") < steps.index("HashAggregate")
