@@ -3,7 +3,7 @@
 import argparse
 import logging
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame
 
@@ -12,16 +12,19 @@ from jamhouse.plans.ingest.measure_files import lines_of_files, parse_lines
 from jamhouse.plans.ingest.roads import build_segments
 from jamhouse.plans.load.adoption import adopt
 from jamhouse.plans.load.daily import daily_load
-from jamhouse.plans.load.facts import account_for_lines, commit_staged, load_lines
+from jamhouse.plans.load.facts import DEFAULT_BATCH_ID, account_for_lines, commit_staged, load_lines
 from jamhouse.plans.maintenance.monthly_mart import refresh_from_stored_facts
 from jamhouse.plans.maintenance.place_history import merge_extract
 from jamhouse.plans.maintenance.place_repair import repair_places
 from jamhouse.plans.maintenance.ranges import compact
 from jamhouse.plans.maintenance.repairs import repair_events, repair_facts
+from jamhouse.plans.maintenance.retention import expired_folders, reclaim, space_of
+from jamhouse.plans.maintenance.rollback import withdraw_batch
 from jamhouse.plans.maintenance.weather_revisions import restate_weather
 from jamhouse.plans.reporting.exports import export_dashboard
-from jamhouse.plans.reporting.marts import publish_marts
-from jamhouse.plans.reporting.models import MODEL_TESTS, check_models, materialise_models
+from jamhouse.plans.reporting.lookups import find_facts
+from jamhouse.plans.reporting.marts import update_marts
+from jamhouse.plans.reporting.models import MODEL_TESTS, check_models, update_models
 from jamhouse.plans.reporting.names import register_warehouse
 from jamhouse.plans.reporting.order import in_reading_order
 from jamhouse.plans.reporting.requests import REQUESTS, answer
@@ -74,10 +77,18 @@ def _request(args: argparse.Namespace) -> None:
         print(record)
 
 
+def _facts(args: argparse.Namespace) -> None:
+    """Fetch the stored facts of a place, a district, a level of service, a period, or with incidents."""
+    criteria = {name: getattr(args, name) for name in ("place", "district", "level", "incidents", "start", "end")}
+    _deliver(find_facts(_warehouse(args), **criteria), args)
+
+
 def _adopt(args: argparse.Namespace) -> None:
     """Take an existing star schema into a warehouse, migrate its facts to weekly ranges, and publish it."""
     warehouse = _warehouse(args)
     adopt(warehouse, Inputs(warehouse.spark, args.data).star)
+    if args.reclaim:
+        reclaim(warehouse, timedelta(0))
 
 
 def _daily_load(args: argparse.Namespace) -> None:
@@ -90,9 +101,10 @@ def _load_files(args: argparse.Namespace) -> None:
     """Load CSV measure files into the fact table; without --files, resume the load that stopped."""
     warehouse = _warehouse(args)
     if args.files:
-        load_lines(warehouse, parse_lines(lines_of_files(warehouse.spark, args.files)), args.batches)
+        lines = parse_lines(lines_of_files(warehouse.spark, args.files))
+        load_lines(warehouse, lines, args.batches, batch_id=args.batch_id)
     else:
-        commit_staged(warehouse, args.batches)
+        commit_staged(warehouse, args.batches, batch_id=args.batch_id)
     _deliver(account_for_lines(warehouse), args)
 
 
@@ -109,6 +121,11 @@ def _repair(args: argparse.Namespace) -> None:
     REPAIRS[args.table](_warehouse(args))
 
 
+def _roll_back(args: argparse.Namespace) -> None:
+    """Withdraw one batch from the facts, keep it aside, and republish the marts."""
+    print(f"Rewrote {len(withdraw_batch(_warehouse(args), args.batch))} ranges.")
+
+
 def _restate_weather(args: argparse.Namespace) -> None:
     """Carry revised or late weather documents into the stored facts."""
     warehouse = _warehouse(args)
@@ -116,16 +133,16 @@ def _restate_weather(args: argparse.Namespace) -> None:
 
 
 def _refresh_marts(args: argparse.Namespace) -> None:
-    """Recompute the four marts, and bring the monthly one up to date."""
+    """Bring the four marts and the monthly one up to date, from the ranges that have changed."""
     warehouse = _warehouse(args)
-    publish_marts(warehouse, warehouse.star)
+    update_marts(warehouse)
     refresh_from_stored_facts(warehouse)
 
 
 def _build_models(args: argparse.Namespace) -> int:
-    """Build the models and test them. Exits with 1 if a test fails."""
+    """Bring the models up to date and test them. Exits with 1 if a test fails."""
     warehouse = _warehouse(args)
-    materialise_models(warehouse, warehouse.star, warehouse.calendar.read())
+    update_models(warehouse)
     verdict = check_models({name: warehouse.spark.table(name) for name in MODEL_TESTS})
     _deliver(verdict.outcomes, args)
     return 0 if verdict.passed else 1
@@ -143,6 +160,18 @@ def _compact(args: argparse.Namespace) -> None:
     print(f"Compacted {len(compact(_warehouse(args).facts, args.today))} ranges.")
 
 
+def _space(args: argparse.Namespace) -> None:
+    """Show the bytes that each table stores and no longer needs; with --paths, list the folders that may go."""
+    retention = timedelta(hours=args.retention_hours)
+    for name, table in _warehouse(args).stored_tables().items():
+        if args.paths:
+            for path in expired_folders(table, retention):
+                print(path)
+        else:
+            space = space_of(table, retention)
+            print(f"{name}: {space.stored} bytes stored, {space.obsolete} obsolete, {space.expired} expired")
+
+
 def _follow(args: argparse.Namespace) -> None:
     """Follow the sensor feed: until caught up, or for ever with --every."""
     trigger = {"processingTime": args.every} if args.every else {}
@@ -174,18 +203,31 @@ def _parser() -> argparse.ArgumentParser:
     request = command(_request, stored)
     request.add_argument("name", choices=REQUESTS)
     request.add_argument("--district", help="exact name, for the two filtered requests")
-    command(_adopt, data, stored)
+    facts = command(_facts, stored, output)
+    facts.add_argument("--place", type=int, help="an id_lieu")
+    facts.add_argument("--district", help="exact name")
+    facts.add_argument("--level", help="of service, such as F")
+    facts.add_argument("--incidents", action="store_true", help="only facts with an incident")
+    facts.add_argument("--start", type=datetime.fromisoformat, help="included")
+    facts.add_argument("--end", type=datetime.fromisoformat, help="excluded")
+    adoption = command(_adopt, data, stored)
+    adoption.add_argument("--reclaim", action="store_true", help="then remove this run's unpartitioned copy of the facts")
     command(_daily_load, data, stored).add_argument("--run-id", default=str(date.today()))
     load = command(_load_files, stored, output)
     load.add_argument("--files", help="a file, folder or glob")
     load.add_argument("--batches", type=int, default=1)
+    load.add_argument("--batch-id", default=DEFAULT_BATCH_ID, help="the name by which the load can be rolled back")
     command(_merge_places, data, stored).add_argument("--effective", type=date.fromisoformat, default=date.today())
     command(_repair, stored).add_argument("table", choices=REPAIRS)
+    command(_roll_back, stored).add_argument("batch", help="the exact batch_id")
     command(_restate_weather, data, stored)
     command(_refresh_marts, stored)
     command(_build_models, stored, output)
     command(_export_dashboard, stored)
     command(_compact, stored).add_argument("--today", type=date.fromisoformat, default=date.today())
+    space = command(_space, stored)
+    space.add_argument("--retention-hours", type=float, default=24, help="longer than any reader or writer runs")
+    space.add_argument("--paths", action="store_true")
     follow = command(_follow, stored)
     follow.add_argument("job", choices=FEED_JOBS)
     follow.add_argument("--landing", required=True, help="folder in which Parquet files of readings land")

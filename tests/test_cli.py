@@ -32,7 +32,7 @@ def test_loading_maintaining_and_querying_a_warehouse(spark, awkward, awkward_di
     count = warehouse.facts.read().count() + 1
     file = tmp_path / "mesures.csv"
     file.write_text(f"{builders.HEADER_LINE}\n{builders.measure_text()}\n")
-    assert "mesures.csv" in run("load-files", "--files", str(file))
+    assert "mesures.csv" in run("load-files", "--files", str(file), "--batch-id", "by hand")
     run("load-files")
     run("merge-places", "--data", awkward_dir)
     run("compact", "--today", "2026-01-01")
@@ -46,6 +46,11 @@ def test_loading_maintaining_and_querying_a_warehouse(spark, awkward, awkward_di
     run("restate-weather", "--data", awkward_dir)
     run("export-dashboard")
     assert values(read_export(warehouse, "stats_globales"), "total_mesures") == [count]
+    assert "by hand" in run("facts", "--start", "2024-03-04 08:00", "--end", "2024-03-04 08:05", "--level", "B")
+    assert run("roll-back", "by hand") == "Rewrote 1 ranges.\n"
+    assert f"|{count - 1}" in run("sql", "SELECT sum(nb_mesures) FROM vm_profil_semaine")
+    assert "exports/quartiers: " in run("space") and not run("space", "--paths")
+    assert f"{warehouse.facts.path}/write=" in run("space", "--paths", "--retention-hours", "0")
 
     awkward.readings.write.parquet(str(tmp_path / "landing"))
     run("follow", "live", "--landing", str(tmp_path / "landing"))
