@@ -26,6 +26,10 @@ class Corpus:
         """Web pages as they were fetched."""
         return self._read("pages", page_id="long", url="string", html="string")
 
+    @property
+    def embeddings(self) -> DataFrame:
+        return self._read("embeddings", vec_id="long", embedding="array<double>")
+
     @property
     def labels(self) -> DataFrame:
         """Judgements of some documents, each 0 or 1."""

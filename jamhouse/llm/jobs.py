@@ -6,8 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jamhouse.llm import (
+    collocations,
     decontamination,
     language,
+    language_model,
     mixing,
     pseudonyms,
     quality,
@@ -15,6 +17,7 @@ from jamhouse.llm import (
     token_counts,
     token_store,
     toxicity,
+    whitening,
     wrappers,
 )
 from jamhouse.llm.corpus import Corpus
@@ -29,6 +32,9 @@ TOKEN_STORE_SETTING = "spark.jamhouse.tokens.path"
 MIX = mixing.Mix(weights=(5, 2, 1), max_copies=3)
 SIMHASH = {"shingle_words": 3, "max_distance": 2}
 TOXIC_FROM = 0.5
+COLLOCATIONS_PER_LANGUAGE = 2000
+# Embeddings are whitened in fixed point, as floor(scale * entry) + offset, so that their sums can be audited exactly.
+WHITENED_COMPONENTS, FIXED_POINT_SCALE, FIXED_POINT_OFFSET = 8, 1024, 100_000
 # Spark hides the values of settings with "secret" in their names. Without one, pseudonyms are only good for a trial.
 PSEUDONYM_KEY_SETTING, TRIAL_KEY = "spark.jamhouse.pseudonyms.secret", "not secret"
 
@@ -114,3 +120,52 @@ def count_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents and tokens that fit in a context, for every context length."""
     histogram = token_counts.length_histogram(Corpus(spark, data_dir).documents, read_tokenizer())
     return token_counts.context_limits(histogram)
+
+
+def mine_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 strongest collocations of each language, among the phrases of up to five words that occur 100 times."""
+    return collocations.strongest(collocations.collocations(Corpus(spark, data_dir).documents), COLLOCATIONS_PER_LANGUAGE)
+
+
+def whiten_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every finite embedding's whitened coordinate on each of the first eight principal components."""
+
+    def fixed_point(entry: Column) -> Column:
+        scaled = entry * FIXED_POINT_SCALE
+        return F.when(F.abs(scaled) < 2**53, F.floor(scaled)).otherwise(scaled) + FIXED_POINT_OFFSET
+
+    finite = whitening.usable(Corpus(spark, data_dir).embeddings, "embedding")
+    vectors = finite.select("vec_id", F.transform("embedding", fixed_point).alias("x"))
+    fitted = whitening.fit(vectors, "x", WHITENED_COMPONENTS)
+    rows = vectors.select("vec_id", _deviation("x", fitted.moments).alias("deviation"), fitted.apply("x").alias("white"))
+    return rows.select("vec_id", "deviation", F.posexplode("white").alias("position", "whitened")).select(
+        "vec_id",
+        (F.col("position") + 1).alias("component"),
+        F.lit(fitted.moments.count).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(F.lit(fitted.explained.tolist()).cast("array<double>"), "position").alias("explained"),
+        F.lit(whitening.identity_error(rows, "white")).alias("identity_error"),
+    )
+
+
+def _deviation(vector: str, moments: whitening.Moments) -> Column:
+    """The squared distance of whole numbers from their mean, times the count squared: exact, or null beyond 64 bits."""
+
+    def squared(entry: Column, total: Column) -> Column:
+        difference = F.try_subtract(F.try_multiply(entry.try_cast("long"), F.lit(moments.count)), total.try_cast("long"))
+        return F.try_multiply(difference, difference)
+
+    squares = F.zip_with(vector, F.lit(moments.sums.tolist()).cast("array<double>"), squared)
+    return F.aggregate(squares, F.lit(0).cast("long"), lambda total, square: F.try_add(total, square))
+
+
+def score_fluency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log10 probability of every document under a trigram model of those that are not ``held_out``, a seventh."""
+    held_out = (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7).eqNullSafe(2)
+    docs = Corpus(spark, data_dir).documents
+    model = language_model.train(docs.where(~held_out), new_folder(spark, "language-model"))
+    train_tokens = F.lit(model.smoothing.words.tokens).cast("long").alias("train_tokens")
+    return language_model.score(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score", "perplexity"
+    )

@@ -8,7 +8,7 @@ from tests.support import values
 
 
 def test_a_job_writes_its_result(spark, corpus, tmp_path):
-    assert len(JOBS) == 10
+    assert len(JOBS) == 13
     main(["score_toxicity", "--data", corpus.folder, "--output", str(tmp_path / "scores")])
     assert values(spark.read.parquet(str(tmp_path / "scores")), "doc_id") == values(corpus.documents, "doc_id")
 
