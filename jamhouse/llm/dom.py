@@ -58,12 +58,17 @@ class Block(NamedTuple):
 
 @dataclass(eq=False)
 class Element:
-    """``names`` holds the values of ``id``, ``class`` and ``role``."""
+    """``names`` holds the values of ``id``, ``class`` and ``role``, and ``anchor`` the first of these alone.
+
+    ``mark`` is what :mod:`jamhouse.llm.furniture` makes of them.
+    """
 
     tag: str
     names: str = ""
     hidden: bool = False
     children: list["Element | Block"] = field(default_factory=list)
+    anchor: str = ""
+    mark: int = 0
 
     @property
     def elements(self) -> list["Element"]:
@@ -234,4 +239,5 @@ def _element(tag: str, attributes: str) -> Element:
         return Element(tag)
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
     names = " ".join(values[name] for name in ("id", "class", "role") if name in values)
-    return Element(tag, names, "hidden" in values or bool(_NOT_DISPLAYED.search(values.get("style", ""))))
+    hidden = "hidden" in values or bool(_NOT_DISPLAYED.search(values.get("style", "")))
+    return Element(tag, names, hidden, anchor=values.get("id", ""))

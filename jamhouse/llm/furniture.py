@@ -1,58 +1,101 @@
-"""The parts of a page whose own markup says that they are not the article: menus, adverts, comments and the like.
+"""What the markup of a page says about its menus, adverts, comments and the like.
 
-Comparing pages cannot find these alone, because their text often changes from page to page as an article's does.
+Comparing pages cannot find all of these, because their text may change from page to page as an article's does. But names
+mislead too, so they are only evidence: it is weighed against the varying prose that the comparison has found.
 """
 
 import re
+from collections.abc import Callable
 
-from jamhouse.llm.dom import Block, Element
+from jamhouse.llm.dom import HEADINGS, Block, Element
 
-_TAGS = frozenset({"aside", "dialog", "footer", "form", "menu", "nav"})
-# Words that mark furniture in an id, a class or a role.
-_HEADER_WORDS = frozenset({"header", "masthead"})
+# The marks of an element. A HINTED one has a suspect word within a name, as "related-work" and "related-gossip" both do.
+# A NAMED one is called nothing else. The tag of a DECLARED one says what it is.
+PLAIN, HINTED, NAMED, DECLARED, COMMENTS = range(5)
+
+_TAGS = frozenset({"aside", "dialog", "footer", "menu", "nav"})
+# Words in an id, a class or a role: those that mean furniture wherever they stand, those that may, and mere filling.
+_CLEAR_WORDS = frozenset(
+    """ad ads adsbygoogle adslot advert adverts advertisement breadcrumb breadcrumbs comment commentlist comments
+    contentinfo disqus footer menubar nav navbar newsletter pagination popup promo signup sponsored topbar""".split()
+)
 _COMMENT_WORDS = frozenset("comment comments commentlist discussion disqus replies reply respond responses".split())
-_WORDS = _COMMENT_WORDS | frozenset(
-    """ad ads adsbygoogle adslot advert adverts advertisement advertising alert banner breadcrumb breadcrumbs
-    complementary consent contentinfo cookie cookies copyright dialog footer gdpr menu menubar modal nav navbar
-    navigation newsletter notice pager pagination popup promo recommended related search share sharing sidebar signup
-    social sponsor sponsored subscribe toolbar topbar trending widget""".split()
+_SUSPECT_WORDS = _CLEAR_WORDS | _COMMENT_WORDS | frozenset(
+    """advertising alert banner complementary consent cookie cookies copyright dialog gdpr menu modal navigation notice
+    pager recommended related search share sharing sidebar social sponsor subscribe toolbar trending widget""".split()
+)
+_FILLING = frozenset(
+    """area article articles bar block bottom box button buttons container form icons inline item items left links list
+    media panel post posts primary right secondary section site slot stories story this tools top unit wrap
+    wrapper""".split()
 )
+_HEADER_WORDS, _ARTICLE_WORDS = {"header", "masthead"}, {"article", "entry", "post", "story"}
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # Names such as "has-sidebar" and "tag-cookies" describe a page, not a part of it. Generated ones mean nothing.
 _NOT_A_PART = re.compile(r"(?:category|has|no|tag|topic|with)[-_]|.*\d[a-zA-Z]")
+COMMENT_HEADING = re.compile(r"\b(?:comments?|replies|responses|readers)\b", re.IGNORECASE)
+# A named element is taken for the body if it has this many times the prose of all unmarked paragraphs.
+_DWARFS = 4
 
 
-def without_furniture(page: Element) -> Element:
-    """Prune the page in place. A header inside an article holds its title, and stays."""
-    prose, inside = {}, {}
+def mark_furniture(page: Element) -> Element:
+    """Mark the elements in place. A header inside an article holds its title, and is plain."""
+    pending = [(child, False) for child in page.elements]
+    while pending:
+        element, in_article = pending.pop()
+        if element.names or element.tag in _TAGS or element.tag in ("form", "header"):
+            element.mark = _mark(element, in_article)
+        in_article = in_article or element.tag in ("article", "main") or "main" in element.names.split()
+        pending += ((child, in_article) for child in element.elements)
+    return page
+
+
+def name_words(names: str) -> set[str]:
+    return set(map(str.lower, _NAME_WORD.findall(names)))
+
+
+def without_furniture(page: Element, prose_of: Callable[[Element, Block], int]) -> Element:
+    """Prune in place the marked elements, unless their prose shows them to be or to hold the article."""
+    prose, paragraphs = {}, {}
     for element in reversed(list(page.walk())):
+        own = sum(prose_of(element, child) for child in element.children if not isinstance(child, Element))
         children = element.elements
-        prose[element] = sum(block.prose for block in element.blocks) + sum(map(prose.get, children))
-        inside[element] = {element.tag}.union(*map(inside.get, children))
+        prose[element] = own + sum(prose[child] for child in children if child.mark != COMMENTS)
+        unmarked = sum(paragraphs[child] for child in children if child.mark <= HINTED)
+        paragraphs[element] = 0 if element.tag in HEADINGS else own + unmarked
 
-    pending = [(page, False)]
-    while pending:
-        parent, in_article = pending.pop()
-        parent.children = [
-            child
-            for child in parent.children
-            if isinstance(child, Block) or not _goes(child, inside[child], 2 * prose[child] > prose[page], in_article)
-        ]
-        pending += ((child, in_article or is_article(child)) for child in parent.elements)
+    def stays(element: Element) -> bool:
+        if element.mark <= HINTED:
+            return element.mark == PLAIN or prose[element] > 0
+        inside, has_most = {inner.tag for inner in element.walk()}, 2 * prose[element] > prose[page]
+        if "main" in inside or has_most and ("h1" in inside or "article" in inside and element.mark != COMMENTS):
+            return True
+        is_only_body = has_most and prose[element] > _DWARFS * paragraphs[page]
+        return element.mark == NAMED and is_only_body and len(list(element.all_blocks())) > 1
+
+    for parent in page.walk():
+        parent.children = [child for child in parent.children if not isinstance(child, Element) or stays(child)]
     return page
 
 
-def is_article(element: Element) -> bool:
-    return element.tag in ("article", "main") or "main" in element.names.split()
+def _mark(element: Element, in_article: bool) -> int:
+    if element.tag in HEADINGS:
+        return PLAIN
+    ignored = element.anchor if _is_named_after_its_heading(element) else None
+    names = [name_words(name) for name in element.names.split() if name != ignored and not _NOT_A_PART.match(name)]
+    words = set().union(*names)
+    telling = [name for name in names if name & _CLEAR_WORDS or name & _SUSPECT_WORDS and name - _FILLING <= _SUSPECT_WORDS]
+    if any(name & _COMMENT_WORDS for name in telling):
+        return COMMENTS
+    if element.tag in _TAGS:
+        return DECLARED
+    heads_site = (element.tag == "header" or words & _HEADER_WORDS) and not (in_article or words & _ARTICLE_WORDS)
+    if telling or heads_site or element.tag == "form":
+        return NAMED
+    return HINTED if words & _SUSPECT_WORDS else PLAIN
 
 
-def _goes(element: Element, inside: set[str], has_most_prose: bool, in_article: bool) -> bool:
-    names = (name for name in element.names.split() if not _NOT_A_PART.match(name))
-    words = {word.lower() for name in names for word in _NAME_WORD.findall(name)}
-    of_article = in_article or not words.isdisjoint({"article", "entry", "post", "story"})
-    site_header = (element.tag == "header" or not words.isdisjoint(_HEADER_WORDS)) and not of_article
-    if not (site_header or element.tag in _TAGS or words & _WORDS):
-        return False
-    # Some sites put the whole page in a form, or in a container that is named after its sidebar.
-    titles = {"h1"} if words & _COMMENT_WORDS else {"h1", "article"}
-    return not ("main" in inside or inside & titles and has_most_prose)
+def _is_named_after_its_heading(element: Element) -> bool:
+    """Whether its id only lets links point to a chapter, such as "discussion" or "ad-hoc-queries"."""
+    words, (holder, first) = name_words(element.anchor), next(element.all_blocks(), (element, None))
+    return bool(words - {"comment", "comments"}) and holder.tag in HEADINGS and words <= name_words(first.text)

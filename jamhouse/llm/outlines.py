@@ -1,13 +1,13 @@
-"""Pages without their text. Induction reads each page several times, and needs only to tell texts apart."""
+"""Pages as they are stored between the passes of the induction, so that each is parsed only once."""
 
 import json
 from collections.abc import Sequence
 from itertools import groupby
 from typing import NamedTuple
 
-from jamhouse.llm.dom import Element, parse, without_deep_nesting
-from jamhouse.llm.furniture import without_furniture
-from jamhouse.llm.tree_matching import Aligner, digest_of
+from jamhouse.llm.dom import Block, Element, parse, without_deep_nesting
+from jamhouse.llm.furniture import mark_furniture
+from jamhouse.llm.tree_matching import Aligner
 
 
 class Page(NamedTuple):
@@ -18,20 +18,13 @@ class Page(NamedTuple):
     lines: str
 
 
-class Line(NamedTuple):
-    """What stands for a block in an outline."""
+def outlined(source: str, use_markup: bool = True) -> Page:
+    """Each element of the outline names its node in the shape, in preorder, and each block its characters in links."""
+    page, aligner, lines = without_deep_nesting(parse(source)), Aligner(), []
+    if use_markup:
+        mark_furniture(page)
 
-    number: int
-    digest: int
-    length: int
-    prose: int
-
-
-def outlined(source: str) -> Page:
-    """Parse a page and drop its furniture. Each element of the outline names its node in the shape, in preorder."""
-    page, aligner, lines = without_deep_nesting(without_furniture(parse(source))), Aligner(), []
-
-    def outline(element: Element, node: int) -> dict:
+    def outline(element: Element, node: int) -> list:
         nodes, children, following = {}, [], node + 1
         for shape, run in groupby(element.elements, aligner.shape_of.get):
             nodes.update(dict.fromkeys(run, following))
@@ -40,21 +33,24 @@ def outlined(source: str) -> Page:
             if isinstance(child, Element):
                 children.append(outline(child, nodes[child]))
             else:
-                children.append((len(lines), digest_of(child.text), len(child.text), child.prose))
+                children.append(len(child.text) - child.prose)
                 lines.append(child.text)
-        return {element.tag: (element.names, node, children)}
+        return [element.tag, element.names, element.mark, node, *children]
 
     return Page(aligner.shape(page).to_json(), json.dumps(outline(page, 0), separators=(",", ":")), "\n".join(lines))
 
 
-def restored(outline: str, node_slots: Sequence[int]) -> tuple[Element, dict[Element, int]]:
-    """The tree of an outline, with a :class:`Line` for each block, and the slot of each of its elements."""
-    slots = {}
+def restored(outline: str, lines: str, node_slots: Sequence[int]) -> tuple[Element, dict[Element, int]]:
+    """The tree of a page, and the slot of each of its elements."""
+    slots, texts = {}, iter(lines.split("\n"))
 
-    def element(entry: dict) -> Element:
-        ((tag, (names, node, children)),) = entry.items()
-        made = Element(tag, names, children=[Line(*child) if isinstance(child, list) else child for child in children])
-        slots[made] = node_slots[node]
-        return made
+    def part(entry: list | int) -> Element | Block:
+        if isinstance(entry, int):
+            text = next(texts)
+            return Block(text, len(text) - entry)
+        tag, names, mark, node, *children = entry
+        element = Element(tag, names, children=list(map(part, children)), mark=mark)
+        slots[element] = node_slots[node]
+        return element
 
-    return json.loads(outline, object_hook=element), slots
+    return part(json.loads(outline)), slots

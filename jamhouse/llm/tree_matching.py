@@ -8,7 +8,7 @@ site share most shapes, and only distinct shapes are matched.
 
 import json
 import re
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Collection, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import groupby
 
@@ -24,6 +24,8 @@ REMEMBERED = 100_000
 
 # Numbers in a name, as in "post-1234", tell pages apart rather than parts of the layout.
 _FIRST_NAME = re.compile(r"\s*([^\s\d]*)")
+# In the JSON of a shape: a label that has a name after its tag.
+NAMED_LABEL = r'"(\w++)\.(?:[^"\\]|\\.)*+"'
 
 
 @dataclass(frozen=True, eq=False)
@@ -41,29 +43,33 @@ def digest_of(text: str) -> int:
     return xxhash.xxh3_64_intdigest(text.encode(errors="surrogatepass")) - 2**63
 
 
-def layouts_among(shapes: Iterable[str]) -> str:
-    """The *layouts*, one on each line: those of the shapes that resemble no layout before them. Shapes are JSON."""
-    aligner, layouts = Aligner(), []
-    for shape in map(aligner.load, shapes):
-        if aligner.nearest(shape, layouts) is None:
-            layouts.append(shape)
-    return "\n".join(layout.to_json() for layout in layouts)
+def generalised(shape: str, rare_labels: Collection[str] | None) -> tuple[str, list[int]]:
+    """The JSON of a shape without the names of some labels, and a hash of each distinct path of labels from its root."""
+    rare, paths = set(rare_labels or ()), set()
+    shape = re.sub(NAMED_LABEL, lambda label: f'"{label[1]}"' if label[0] in rare else label[0], shape)
+    pending = [(0, json.loads(shape))]
+    while pending:
+        above, (label, *children) = pending.pop()
+        path = digest_of(f"{above} {label}")
+        paths.add(path)
+        pending += ((path, child) for child in children)
+    return shape, sorted(paths)
 
 
-def slots_of(host: str, shape: str, layouts: str) -> list[int] | None:
-    """The *slot* of each node of a shape in preorder, or None if it resembles none of the host's layouts.
+def slots_of(host: str, shape: str, candidates: Iterable[str]) -> list[int]:
+    """The *slot* of each node of a shape in preorder. Its *layout* is the first candidate it resembles, or else itself.
 
     Nodes that play the same part on their pages share a slot. It is a hash of the host, the layout and the aligned
     path, so that all tasks agree on it.
     """
     aligner = Aligner()
     own = aligner.load(shape)
-    layout = aligner.nearest(own, list(map(aligner.load, layouts.split("\n"))))
-    return layout and list(aligner.slots(own, layout, digest_of(f"{host} {layout.to_json()}")))
+    layout = next((other for other in map(aligner.load, candidates) if aligner.resembles(own, other)), own)
+    return list(aligner.slots(own, layout, digest_of(f"{host} {layout.to_json()}")))
 
 
 class Aligner:
-    """Matches shapes with the most similar layout, whose nodes name the slots. Equal shapes are the same object."""
+    """Matches shapes with a layout, whose nodes name the slots. Equal shapes are the same object."""
 
     def __init__(self):
         self.shape_of: dict[Element, Shape] = {}
@@ -84,13 +90,9 @@ class Aligner:
 
         return build(json.loads(shape))
 
-    def nearest(self, shape: Shape, layouts: Sequence[Shape]) -> Shape | None:
-        """The first of the most similar layouts. Roots always match, so that alone is no resemblance."""
-        if shape in layouts:
-            return shape
-        sizes = {layout: self.match(shape, layout)[0] for layout in layouts}
-        alike = (layout for layout in layouts if sizes[layout] >= max(2, SAME_LAYOUT * min(shape.size, layout.size)))
-        return max(alike, key=sizes.get, default=None)
+    def resembles(self, shape: Shape, layout: Shape) -> bool:
+        """Roots always match, so that alone is no resemblance."""
+        return self.match(shape, layout)[0] >= max(2, SAME_LAYOUT * min(shape.size, layout.size))
 
     def slots(self, shape: Shape, partner: Shape | None, slot: int) -> Iterator[int]:
         """A node without a partner shares a slot with those of its label under the same slot."""

@@ -1,256 +1,65 @@
 """The main text of web pages, by wrapper induction.
 
 The pages of a host are aligned with each other, which puts elements that play the same part into one slot. Text that
-stays constant in a slot is the site's template. The slot with the most varying prose is the body of the article.
+stays constant in a slot is the site's template. The slot with the most varying prose is the body of the article, whose
+whole span is kept. Tags and names that suggest furniture are weighed against that prose, and never decide alone.
 
-Every page of a host counts as evidence, yet no task holds a host. Each distinct shape is aligned once with the host's
-layouts, Spark sums the evidence by slot, and each page is joined with the sums of its own slots.
+Every page of a host counts as evidence, yet no task holds a host. Each distinct shape is aligned once, with the few
+shapes that an equi-join finds for it. Spark sums the evidence by slot, and joins each page with the sums of its slots.
 """
 
 import json
-from collections import Counter, defaultdict
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from operator import itemgetter
+from collections.abc import Callable, Sequence
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
+from jamhouse.llm.articles import Wrapper, page_texts
 from jamhouse.llm.batches import bound_batches
-from jamhouse.llm.dom import HEADINGS, Element
-from jamhouse.llm.expressions import or_empty
-from jamhouse.llm.outlines import Line, outlined, restored
-from jamhouse.llm.tree_matching import layouts_among, slots_of
-from jamhouse.operators.conform import union_all
+from jamhouse.llm.expressions import matches, or_empty
+from jamhouse.llm.outlines import outlined
+from jamhouse.llm.tree_matching import NAMED_LABEL, generalised, slots_of
 from jamhouse.operators.joins import lookup
 from jamhouse.session import written
 
-# Articles quote each other, so a text among varying ones is template only if it is on nearly all of several pages.
-SURE_PAGES, SURE_SHARE = 4, 0.9
-# Prose counts this many times more right under the title, and this many times less under a constant heading.
-TITLE_BONUS = 4
-# Slots compete by their prose per page, so that a rare layout keeps its body. One on fewer pages than this counts less.
-FULL_WEIGHT_PAGES = 32
-# The shapes of a host that one task compares in one turn of the search for layouts. No result depends on it.
-SHAPES_PER_TURN = 256
 
-# Elements that make up running text, rather than divide a page.
-_PARAGRAPHS = HEADINGS | {"p", "pre", "li", "dd", "dt", "blockquote"}
-_RUNNING_TEXT = _PARAGRAPHS | {"ul", "ol", "dl", "figure", "figcaption"}
-
-
-def extract_articles(pages: DataFrame, shapes_per_turn: int = SHAPES_PER_TURN) -> DataFrame:
+def extract_articles(pages: DataFrame, use_markup: bool = True) -> DataFrame:
     """``page_id``, ``url``, main ``text``, its ``n_chars`` and the ``n_aligned`` pages of its host and layout.
 
-    Blocks are joined by an empty line. Null or empty ``html`` gives an empty text. A page that is alone on its host,
-    or whose ``url`` is null or names no host, has no template: markup and the amount of prose decide. Repeated rows
-    each get a result, but copies of a page count once as evidence. Of slots that tie, the first on the page wins.
+    Blocks are joined by an empty line. Null or empty ``html`` gives an empty text, a page of any length is read whole,
+    and an empty table gives no rows. A page that is alone on its host, or whose ``url`` is null or names no host, has no
+    template: markup and the amount of prose decide. Repeated rows each get a result, but copies of a page count once as
+    evidence. Of slots that tie, the first on the page wins. Other columns are ignored.
+
+    Without ``use_markup``, no tag or name is taken as a sign of furniture.
     """
     bound_batches(pages.sparkSession)
     host = F.coalesce(F.nullif(_host("url"), F.lit("")), F.concat(F.lit("/"), F.xxhash64("page_id", "url", "html")))
-    page = _per_row(outlined, "shape string, outline string, lines string", or_empty("html"))
+    outline = partial(outlined, use_markup=use_markup)
+    page = _in_batches(outline, "shape string, outline string, lines string", or_empty("html"))
     parsed = pages.select("page_id", "url", host.alias("host"), page.alias("page"))
     parsed = written(parsed.selectExpr("page_id", "url", "host", "page.*").withColumn("key", _shape_key()))
+    nodes = written(_aligned(_shapes(parsed)))
 
-    shapes = written(parsed.groupBy("key", "host", "shape").count())
-    aligned = lookup(shapes, _layouts(shapes, shapes_per_turn), "host", by="key", measure=True)
-    slots = _per_row(slots_of, "array<long>", "host", "shape", "layouts")
-    nodes = written(aligned.select("key", F.posexplode(slots).alias("node", "slot")))
-
-    def pages_with(figures: DataFrame | None = None) -> DataFrame:
+    def per_page(step: Callable, returns: str, figures: DataFrame | None = None) -> DataFrame:
+        """Each page with the ``result`` of a step on its outline, its lines and the figures of its nodes."""
         known = nodes if figures is None else lookup(nodes, figures, "slot", "left", by="key", measure=True)
         listed = F.sort_array(F.collect_list(F.struct("node", *known.drop("key", "node").columns)))
         evidence = known.groupBy("key").agg(F.to_json(listed).alias("evidence"))
-        salted = parsed.withColumn("salt", F.xxhash64("page_id", "url"))
-        return lookup(salted, evidence, "key", by="salt", measure=True)
-
-    content = _per_row(_entries, "array<struct<slot: long, digest: long, length: int>>", "outline", "evidence")
-    texts = written(_text_figures(pages_with().select(content.alias("content"))))
-    prose = _per_row(_slot_prose, "array<struct<slot: long, prose: long>>", "outline", "evidence")
-    sums = pages_with(texts).select(F.inline(prose)).groupBy("slot")
-    figures = sums.agg(F.sum("prose").alias("prose"), F.count("*").alias("seen")).join(texts, "slot", "left")
-
-    article = _per_row(_article, "text string, n_aligned int", "outline", "evidence", "lines")
-    articles = pages_with(figures).select("page_id", "url", article.alias("found")).select("page_id", "url", "found.*")
-    return articles.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"), "n_aligned")
-
-
-def main_texts(sources: Sequence[str]) -> list[str]:
-    """The article of each of some pages of one site: what :func:`extract_articles` finds, without Spark."""
-    pages = list(map(outlined, sources))
-    shapes = Counter(page.shape for page in pages)
-    layouts = layouts_among(sorted(shapes, key=lambda shape: (-shapes[shape], shape)))
-    slots = {shape: slots_of("", shape, layouts) for shape in shapes}
-    figures = {slot: Counter(slot=slot) for own in slots.values() for slot in own}
-
-    def evidence(shape: str) -> str:
-        return json.dumps([figures[slot] for slot in slots[shape]])
-
-    contents, common = {tuple(_entries(page.outline, evidence(page.shape))) for page in pages}, defaultdict(list)
-    for content in contents:
-        for slot in {slot for slot, _, _ in content}:
-            figures[slot]["pages"] += 1
-    for (slot, digest, length), count in Counter(entry for content in contents for entry in content).items():
-        figures[slot].update(texts=count, chars=count * length)
-        if count >= max(2, figures[slot]["pages"] / 2):
-            common[slot].append((digest, length, count))
-    for slot, texts in common.items():
-        figures[slot]["common"] = json.dumps(texts)
-    for page in pages:
-        for slot, prose in _slot_prose(page.outline, evidence(page.shape)):
-            figures[slot].update(prose=prose, seen=1)
-    return [_article(page.outline, evidence(page.shape), page.lines)[0] for page in pages]
-
-
-class Wrapper:
-    """What one page has in common with the aligned pages of its site, and where it differs.
-
-    The ``evidence`` is a JSON list with the ``slot`` of each node of the page's shape, what :func:`_text_figures` says
-    of that slot and, once they are summed, its varying ``prose`` and the number of pages on which it is ``seen``.
-    """
-
-    def __init__(self, outline: str, evidence: str):
-        nodes = json.loads(evidence)
-        self._page, self._slots = restored(outline, [node["slot"] for node in nodes])
-        self._figures = {node["slot"]: node for node in nodes}
-        own = defaultdict(set)
-        for holder, block in self._page.all_blocks():
-            own[self._slots[holder]].add(block.digest)
-
-        self._sure, self._varying, self._near_copies = set(), set(), set()
-        for slot, digests in own.items():
-            pages, texts, chars = itemgetter("pages", "texts", "chars")(self._figures[slot])
-            sure_chars = 0
-            for digest, length, count in json.loads(self._figures[slot].get("common", "[]")):
-                digests.discard(digest)
-                texts -= count
-                if count >= max(SURE_PAGES, SURE_SHARE * pages):
-                    self._sure.add((slot, digest))
-                    sure_chars += length * count
-            # Only rare texts are left. A few odd pages of a large site do not make the slot vary for all others.
-            if digests or pages - texts <= SURE_SHARE * pages:
-                self._varying.add(slot)
-                if 2 * sure_chars > chars:
-                    self._near_copies.add(slot)
-        self._prose = self._varying_prose(self._page)
-
-    @property
-    def n_aligned(self) -> int:
-        return self._figures[self._slots[self._page]]["seen"]
-
-    def slot_prose(self) -> dict[int, int]:
-        """The varying prose in each slot. One that repeats, as comments and teasers do, counts its largest member."""
-        ascending = sorted(self._prose.items(), key=itemgetter(1))
-        return dict.fromkeys(self._figures, 0) | {self._slots[path[-1]]: prose for path, prose in ascending}
-
-    def main_text(self, lines: Sequence[str]) -> str:
-        """The varying text from the title to the end of the body, or of the ``article`` element around the body."""
-        prose = self._prose
-        if not prose:
-            return ""
-        candidates = [path for path in prose if self._is_titled_article(path)] or prose
-        path = max(candidates, key=lambda path: (self._merit(path[-1]), prose[path]))
-        articles = [depth for depth, element in enumerate(path) if element.tag == "article"]
-        blocks = self._content(path[articles[-1]], path, True) if articles else self._title_and_body(path)
-        return "\n\n".join(lines[block.number] for _, block in blocks)
-
-    def _merit(self, container: Element) -> float:
-        """The varying prose of the container's slot on all pages, weighed by what heads it on this one."""
-        figures, tags = self._figures[self._slots[container]], Counter(child.tag for child in container.elements)
-        prose = figures["prose"] / max(figures["seen"], FULL_WEIGHT_PAGES)
-        if tags["h1"] and tags["p"] > 1:
-            return prose * TITLE_BONUS
-        heading, first = next(container.all_blocks())
-        is_constant = heading.tag in HEADINGS and self._is_template(heading, first, in_article=False)
-        return prose / TITLE_BONUS if is_constant else prose
+        joined = lookup(parsed.withColumn("salt", F.xxhash64("page_id", "url")), evidence, "key", by="salt", measure=True)
+        return joined.withColumn("result", _in_batches(step, returns, "outline", "lines", shared_json="evidence"))
 
-    @staticmethod
-    def _is_titled_article(path: tuple[Element, ...]) -> bool:
-        around = (element for element in path if element.tag == "article")
-        return any(next(article.all_blocks())[0].tag == "h1" for article in around)
-
-    def _is_template(self, holder: Element, block: Line, in_article: bool) -> bool:
-        slot = self._slots[holder]
-        sure = (slot, block.digest) in self._sure
-        if holder.tag not in _PARAGRAPHS or holder.names:
-            return sure or slot not in self._varying
-        if slot in self._varying:
-            return sure and slot not in self._near_copies
-        return not in_article or sure and holder.tag != "h1" and not self._near_copies
-
-    def _varying_prose(self, page: Element) -> dict[tuple[Element, ...], int]:
-        """The amount of running text that is not template, by the path to the element that contains it."""
-        found = defaultdict(int)
-
-        def visit(path: tuple[Element, ...], container: tuple[Element, ...], in_article: bool) -> None:
-            for child in path[-1].children:
-                if isinstance(child, Element):
-                    inner = (*path, child)
-                    is_text = child.tag in _RUNNING_TEXT or self._is_one_of_many(child, repeats)
-                    visit(inner, container if is_text else inner, in_article or child.tag == "article")
-                elif not self._is_template(path[-1], child, in_article):
-                    found[container] += child.prose
-
-        repeats = Counter(self._slots[element] for element in page.walk())
-        visit((page,), (page,), False)
-        return found
-
-    def _is_one_of_many(self, element: Element, repeats: Counter) -> bool:
-        """Whether a ``div`` or a cell serves as a paragraph."""
-        return repeats[self._slots[element]] > 1 and not element.elements
-
-    def _content(
-        self, element: Element, body_path: tuple[Element, ...], in_article: bool = False
-    ) -> Iterator[tuple[Element, Line]]:
-        """The blocks below an element, less the template and the site's boxes."""
-        # Where the pages are versions of one article, what is constant in its body belongs to it.
-        in_article = in_article or element is body_path[-1] and bool(self._near_copies)
-        for child in element.children:
-            if isinstance(child, Line):
-                if not self._is_template(element, child, in_article):
-                    yield element, child
-            elif child in body_path or not self._is_box(child, body_path):
-                yield from self._content(child, body_path, in_article)
-
-    def _is_box(self, element: Element, body_path: tuple[Element, ...]) -> bool:
-        """Whether this is mostly links, or records under a constant heading, such as the comments of readers."""
-        if element.tag in _PARAGRAPHS or not (blocks := list(element.all_blocks())):
-            return False
-        if any(holder.tag == "h1" for holder, _ in blocks) or element.tag in ("tr", "td", "th"):
-            return False
-        if 3 * sum(block.prose for _, block in blocks) < sum(block.length for _, block in blocks):
-            return True
-        is_division = element.tag in ("div", "section") and not _alike(element, body_path[-1])
-        return is_division and len(blocks) > 1 and self._is_template(*blocks[0], in_article=False)
-
-    def _title_and_body(self, path: tuple[Element, ...]) -> list[tuple[Element, Line]]:
-        """The body and the sections like it, after what leads up to them from the nearest title."""
-        if len(path) == 1:
-            return list(self._content(path[0], path))
-        *ancestors, body = path
-        siblings = ancestors[-1].elements
-        sections = [at for at, element in enumerate(siblings) if self._is_section_like(element, body)]
-        blocks = self._blocks_of(siblings[sections[0] : sections[-1] + 1], path)
-        if any(holder.tag == "h1" for holder, _ in blocks):
-            return blocks
-
-        lead = []
-        for parent, child in zip(reversed(ancestors), [siblings[sections[0]], *reversed(ancestors)]):
-            lead = self._blocks_of(parent.elements[: parent.elements.index(child)], path) + lead
-        titles = [at for at, (holder, _) in enumerate(lead) if holder.tag == "h1"]
-        if titles:
-            return lead[titles[-1] :] + blocks
-        return [entry for entry in lead[-1:] if entry[0].tag in HEADINGS] + blocks
-
-    def _is_section_like(self, element: Element, body: Element) -> bool:
-        anonymous = body.tag != "section" and not body.names
-        return self._slots[element] == self._slots[body] if anonymous else _alike(element, body)
-
-    def _blocks_of(self, elements: Iterable[Element], body_path: tuple[Element, ...]) -> list[tuple[Element, Line]]:
-        return list(self._content(Element("", children=list(elements)), body_path))
-
-
-def _alike(one: Element, other: Element) -> bool:
-    return (one.tag, one.names) == (other.tag, other.names)
+    entries = "identity long, content array<struct<slot: long, digest: long, length: int>>"
+    texts = written(_text_figures(per_page(page_texts, entries).select("result.*")))
+    prose = per_page(_slot_prose, "array<struct<slot: long, prose: long>>", texts).select(F.inline("result"))
+    sums = prose.groupBy("slot").agg(F.sum("prose").alias("prose"), F.count("*").alias("seen"))
+    articles = per_page(_article, "text string, n_aligned int", sums.join(texts, "slot", "left"))
+    n_chars = F.length("result.text").cast("long").alias("n_chars")
+    return articles.select("page_id", "url", "result.text", n_chars, "result.n_aligned")
 
 
 def _host(url: str) -> Column:
@@ -263,30 +72,48 @@ def _shape_key() -> Column:
     return F.md5(F.concat_ws(" ", "host", "shape"))
 
 
-def _per_row(step: Callable, returns: str, *columns: Column | str) -> Column:
-    return F.udf(step, returns, useArrow=True)(*columns)
+def _in_batches(step: Callable, returns: str, *columns: Column | str, shared_json: str | None = None) -> Column:
+    """``step`` over Arrow batches. Each distinct value of ``shared_json`` is parsed once, and passed last."""
+    arrow_type = to_arrow_type(DataType.fromDDL(returns))
 
+    def compute(*arrays: pa.Array) -> pa.Array:
+        arguments = [array.to_pylist() for array in arrays]
+        if shared_json:
+            parsed = {text: json.loads(text) for text in set(arguments[-1])}
+            arguments[-1] = map(parsed.get, arguments[-1])
+        return pa.array(list(map(step, *arguments)), arrow_type)
 
-def _layouts(shapes: DataFrame, per_turn: int) -> DataFrame:
-    """The ``layouts`` of each ``host``, as if one task went through all its shapes from the commonest down.
+    return F.arrow_udf(compute, returns)(*columns, *filter(None, [shared_json]))
 
-    Each turn finds the layouts among the first shapes, and then all tasks drop the shapes that resemble these.
-    """
-    place = F.row_number().over(Window.partitionBy("host").orderBy(F.desc("count"), "shape"))
-    turns = []
-    while not turns or not shapes.isEmpty():
-        first = shapes.withColumn("place", place).where(F.col("place") <= per_turn)
-        listed = first.groupBy("host").agg(_in_order("place", "shape").alias("shapes"))
-        found = written(listed.select("host", _per_row(layouts_among, "string", "shapes").alias("layouts")))
-        turns.append(found.withColumn("turn", F.lit(len(turns))))
-        is_unlike = _per_row(slots_of, "array<long>", "host", "shape", "layouts").isNull()
-        compared = lookup(shapes, found, "host", by="key", measure=True)
-        shapes = written(compared.where(is_unlike).select(shapes.columns))
-    return union_all(*turns).groupBy("host").agg(F.array_join(_in_order("turn", "layouts"), "\n").alias("layouts"))
 
+def _shapes(parsed: DataFrame) -> DataFrame:
+    """The ``shape`` of each ``key`` with its ``pages`` and label ``paths``, less names that no second page has."""
+    text = F.xxhash64("lines")
+    figures = F.count("*").alias("pages"), F.min(text).alias("first"), F.max(text).alias("last")
+    shapes = written(parsed.groupBy("key", "host", "shape").agg(*figures))
+    labels = shapes.withColumn("label", F.explode(F.array_distinct(matches("shape", NAMED_LABEL))))
+    users = labels.groupBy("host", "label").agg(
+        F.min("key").alias("key"), F.expr("min(first) = max(last) AND min(key) = max(key) AS is_rare")
+    )
+    rare = users.where("is_rare").groupBy("key").agg(F.collect_list("label").alias("rare"))
+    general = _in_batches(generalised, "shape string, paths array<long>", "shape", "rare").alias("general")
+    return written(shapes.join(rare, "key", "left").select("*", general).select("key", "host", "pages", "general.*"))
 
-def _in_order(order: str, value: str) -> Column:
-    return F.sort_array(F.collect_list(F.struct(order, value)))[value]
+
+def _aligned(shapes: DataFrame) -> DataFrame:
+    """The ``slot`` of each ``node`` of each ``key``.
+
+    Every path of labels names the host's commonest shape that has it. A shape is thus compared with no more others than
+    it has paths, however many layouts its host has, and tries the commonest first.
+    """
+    paths = shapes.select("key", "host", "pages", F.explode("paths").alias("path"))
+    leaders = paths.groupBy("host", "path").agg(F.max_by("key", F.struct("pages", "key")).alias("leader"))
+    pairs = lookup(paths, written(leaders), ["host", "path"], by="key").select("key", "leader").distinct()
+    layouts = shapes.selectExpr("key AS leader", "pages", "shape")
+    in_order = F.sort_array(F.collect_list(F.struct("pages", "leader", "shape")), asc=False)["shape"]
+    candidates = lookup(written(pairs), layouts, "leader", by="key").groupBy("key").agg(in_order.alias("candidates"))
+    slots = _in_batches(slots_of, "array<long>", "host", "shape", "candidates")
+    return shapes.join(candidates, "key").select("key", F.posexplode(slots).alias("node", "slot"))
 
 
 def _text_figures(pages: DataFrame) -> DataFrame:
@@ -297,7 +124,8 @@ def _text_figures(pages: DataFrame) -> DataFrame:
     """
     # An entry without a text stands for the page itself, once in each of its slots.
     marks = "transform(array_distinct(content.slot), slot -> struct(slot, bigint(NULL) AS digest, 0 AS length))"
-    entries = pages.distinct().selectExpr(f"inline(concat(content, {marks}))")
+    distinct = pages.groupBy("identity").agg(F.min("content").alias("content"))
+    entries = distinct.selectExpr(f"inline(concat(content, {marks}))")
     counts = written(entries.groupBy("slot", "digest", "length").count())
     slots = counts.where("digest IS NULL").selectExpr("slot", "count AS pages")
     texts = counts.where("digest IS NOT NULL")
@@ -307,16 +135,10 @@ def _text_figures(pages: DataFrame) -> DataFrame:
     return slots.join(totals, "slot").join(common, "slot", "left")
 
 
-def _entries(outline: str, evidence: str) -> list[tuple[int, int, int]]:
-    """The distinct slots, digests and lengths of a page's blocks, which are equal for its copies."""
-    page, slots = restored(outline, [node["slot"] for node in json.loads(evidence)])
-    return sorted({(slots[holder], block.digest, block.length) for holder, block in page.all_blocks()})
-
-
-def _slot_prose(outline: str, evidence: str) -> list[tuple[int, int]]:
-    return list(Wrapper(outline, evidence).slot_prose().items())
+def _slot_prose(outline: str, lines: str, nodes: Sequence[dict]) -> list[tuple[int, int]]:
+    return Wrapper(outline, lines, nodes).slot_prose()
 
 
-def _article(outline: str, evidence: str, lines: str) -> tuple[str, int]:
-    wrapper = Wrapper(outline, evidence)
-    return wrapper.main_text(lines.split("\n")), wrapper.n_aligned
+def _article(outline: str, lines: str, nodes: Sequence[dict]) -> tuple[str, int]:
+    wrapper = Wrapper(outline, lines, nodes)
+    return wrapper.main_text(), wrapper.n_aligned

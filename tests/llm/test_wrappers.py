@@ -1,6 +1,8 @@
 """Main text from pages. All pages are made up for the tests."""
 
+import html
 import random
+import re
 import time
 from functools import cache
 
@@ -10,7 +12,8 @@ from hypothesis import strategies as st
 
 from jamhouse.llm.dom import parse
 from jamhouse.llm.tree_matching import Aligner, Shape
-from jamhouse.llm.wrappers import extract_articles, main_texts
+from jamhouse.llm.wrappers import extract_articles
+from tests.llm.one_process import HOST, main_texts
 from tests.llm.texts import prose, with_clashing_columns
 from tests.support import values
 
@@ -192,7 +195,7 @@ def test_odd_rows_and_a_hot_host(strained):
 
 
 def on_one_host(spark, pages: list[str]):
-    rows = [(at, f"https://large.example/{at}", page) for at, page in enumerate(pages)]
+    rows = [(at, f"https://{HOST}/{at}", page) for at, page in enumerate(pages)]
     return spark.createDataFrame(rows, "page_id long, url string, html string")
 
 
@@ -220,19 +223,99 @@ def test_one_odd_page_does_not_undo_the_template_of_the_others():
     assert main_texts(pages)[1:] == ["\n\n".join(article(seed)) for seed in seeds[1:]]
 
 
-def test_a_host_spread_over_tasks_and_turns_gives_what_one_process_finds(spark):
+def test_a_host_spread_over_tasks_gives_what_one_process_finds(spark):
     def page(seed: int) -> str:
         tags = random.Random(seed).choices(["p", "h2", "div", "ul", "section"], k=4)
         parts = (f"<{tag} class={'abc'[seed % 3]}>{prose(at * seed % 7, 9)}</{tag}>" for at, tag in enumerate(tags))
         return "".join(parts) * (seed % 10 > 0)
 
     pages = [page(seed % 50) for seed in range(60)]
-    found = extract_articles(on_one_host(spark, pages), shapes_per_turn=3)
+    found = extract_articles(on_one_host(spark, pages))
     assert values(found, "page_id", "text") == list(enumerate(main_texts(pages)))
 
 
+# Pages whose every visible word is article. Each {} is other prose on each page.
+WHOLE_ARTICLES = [
+    "<article><h1>{}</h1><p>{}<p>{}<section><h2>Methods</h2><p>{}</section><section><h2>Results</h2><p>{}</section>",
+    "<div><h1>{}</h1><section><h2>Methods</h2><p>{}</section><section><h2>Results</h2><p>{}<p>{}</section></div>",
+    "<article><h1>{}</h1><p>{}<div><h2>Verdict</h2><p>{}<p>{}</div></article>",
+    """<article><h1>{}</h1><p>{}<section id="related-work"><p>{}</section><div id="binary-search"><p>{}</div>
+        <h2 id="social-impact">Impact</h2><p>{}<section id="discussion"><h2>Discussion</h2><p>{}</section></article>""",
+    '<h1>{}</h1><div class="content-sidebar-wrap"><p>{}<p>{}<p>{}</div>',
+    '<h1>{}</h1><div class="widget"><p>{}<p>{}<p>{}</div>',
+    "<form><h2>{}</h2><p>{}<p>{}</form>",
+    '<h1>{}</h1><div class="part-one"><p>{}<p>{}<p>{}</div>ADVERT<div class="part-two"><p>{}</div>',
+    '<div class="part-one"><h1>{}</h1><p>{}<p>{}</div>ADVERT<div class="rest"><p>{}<p>{}</div>',
+    """<article><h1>{}</h1><h2 class="sub">Ingredients</h2><ul><li>salt<li>{}</ul><h2>Steps</h2><p>{}
+        <table><tr><th>Energy<th>Fat<tr><td>{}<td>{}</table></article>""",
+    "<div><h1>{}</h1><p>{}<h2>Ingredients</h2><p>{}<p>Heat the oven.<p>{}</div>",
+]
+
+
+def filled(form: str, seed: int) -> tuple[str, str]:
+    """The page, and its article by stripping every tag."""
+    body = form.format(*(prose(100 * seed + at, 8 + 20 * (at > 0)) for at in range(20)))
+    body += "</article>" * (body.count("<article>") - body.count("</article>"))
+    texts = filter(None, map(str.strip, re.split("<[^>]*>|ADVERT", body)))
+    advert = f"<div class=ad>{prose(-seed, 9)}</div>"
+    page = f"<nav><a href=/>Home</a></nav>{body.replace('ADVERT', advert)}<footer>All rights reserved</footer>"
+    return page, "\n\n".join(texts)
+
+
+def test_no_article_text_is_lost_whatever_the_size_of_the_host(spark):
+    cases = [
+        (f"https://site-{kind}-of-{size}.example/{seed}", *filled(form, seed + 1))
+        for kind, form in enumerate(WHOLE_ARTICLES)
+        for size in (1, 2, 3, 4, 31, 33, 40)
+        for seed in range(size)
+    ]
+    pages = spark.createDataFrame([(0, url, page) for url, page, _ in cases], "page_id long, url string, html string")
+    assert values(extract_articles(pages), "url", "text") == sorted((url, text) for url, _, text in cases)
+
+
+def test_constant_furniture_goes_with_the_word_list_off():
+    def page(seed: int) -> str:
+        around = f"<div class=cookie><p>{prose(997, 200)}</div><nav><ul><li>Home<li>News</ul></nav>"
+        inside = "<div class=newsletter><h3>Stay in touch</h3><p>Sign up today.</div>"
+        return f"{around}<div>{marked_up(article(seed))}{inside}</div><footer>{prose(998, 300)}</footer>"
+
+    seeds = range(1, 6)
+    assert main_texts(list(map(page, seeds)), use_markup=False) == ["\n\n".join(article(seed)) for seed in seeds]
+    assert "Sign up" in main_texts([page(1)], use_markup=False)[0] and "Sign up" not in main_texts([page(1)])[0]
+
+
+@pytest.mark.parametrize("depth", [50, 150])
+def test_deep_wrappers_do_not_change_the_article(depth):
+    seeds = range(1, 6)
+    pages = ["<div>" * depth + unlabelled_page(seed) for seed in seeds]
+    assert main_texts(pages) == ["\n\n".join(article(seed)) for seed in seeds]
+
+
+def test_generated_names_do_not_split_a_host_into_layouts(spark):
+    seeds = range(1, 201)
+    pages = [f"<div class={prose(seed, 6).replace(' ', '')}>{unlabelled_page(seed)}" for seed in seeds]
+    expected = [(seed - 1, "\n\n".join(article(seed)), len(seeds)) for seed in seeds]
+    assert values(extract_articles(on_one_host(spark, pages)), "page_id", "text", "n_aligned") == expected
+
+
+def test_twice_as_many_unlike_pages_take_about_twice_as_many_comparisons(monkeypatch):
+    def tree(chance: random.Random, depth: int) -> str:
+        tags = chance.choices(["div", "section", "ul", "dl", "figure", "table"], k=3 * (depth > 0))
+        return "".join(f"<{tag}>{tree(chance, depth - 1)}</{tag}>" for tag in tags)
+
+    compared, resembles = [], Aligner.resembles
+    monkeypatch.setattr(Aligner, "resembles", lambda *shapes: compared.append(shapes) or resembles(*shapes))
+    main_texts([tree(random.Random(seed), 3) for seed in range(100)])
+    fewer = len(compared)
+    main_texts([tree(random.Random(seed), 3) for seed in range(200)])
+    assert len(compared) - fewer < 2.4 * fewer
+
+
 def test_the_sample_pages_give_their_article_elements(corpus):
-    pages = values(corpus.pages, "page_id", "html")
-    inside = [(page_id, html.partition("<article>")[2].partition("</article>")[0]) for page_id, html in pages]
-    expected = [(page_id, "\n\n".join(blocks(html))) for page_id, html in inside]
+    def stripped(page: str) -> str:
+        parts = re.split("</?(?:p|h1)>", page.partition("<article>")[2].partition("</article>")[0].replace("<br>", " "))
+        texts = (" ".join(html.unescape(re.sub("<[^>]*>", "", part)).split()) for part in parts)
+        return "\n\n".join(filter(None, texts))
+
+    expected = [(page_id, stripped(page)) for page_id, page in values(corpus.pages, "page_id", "html")]
     assert values(extract_articles(corpus.pages), "page_id", "text") == expected
