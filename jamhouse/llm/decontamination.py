@@ -11,7 +11,7 @@ signature, and no item is missed. A document probes each partition that it is la
 hashes, up to the greatest value there. Candidates are verified by their exact containment.
 
 Spark builds the signatures. The corpus is not shuffled: it is scanned once for each *block* of items, whose index is
-of bounded size and travels with the tasks.
+of bounded size and travels with the tasks. Between blocks, only what has been found is stored.
 """
 
 import math
@@ -26,39 +26,41 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jamhouse.llm.batches import offsets_of, per_text, ranges, shingle_hashes, split_words, word_hashes
+from jamhouse.llm.batches import Words, offsets_of, per_text, ranges, shingle_hashes, split_words, word_hashes
+from jamhouse.llm.expressions import or_empty, salt
+from jamhouse.llm.notations import UNSPACED_SCRIPTS
+from jamhouse.operators.conform import union_all
+from jamhouse.operators.joins import lookup
 from jamhouse.session import written
 
-_LEAKS = "array<struct<item_id long, containment double>>"
+_LEAKS = "array<struct<item_id long, containment double, n_words int>>"
+_UNSPACED = "|".join(rf"\p{{{script}}}" for script in UNSPACED_SCRIPTS)
 
 
 @dataclass(frozen=True)
 class Search:
     """An item leaks into a document that has at least ``threshold`` of its shingles of ``shingle_words`` words.
 
-    Words are runs of letters and digits in any case, and shingles are compared by a 64-bit hash. A shorter item is
-    one shingle if it has ``min_words``; below that it would match by chance, and is ignored like a null or empty one.
-    A block holds about ``block_shingles`` shingles, of some 12 bytes each.
+    Words are runs of letters and digits in any case, or single characters of scripts without spaces. Shingles are
+    compared by a 64-bit hash. A shorter item, down to one word, is one whole shingle; an item without words matches
+    nothing. A block holds about ``block_shingles`` shingles, of some 12 bytes each.
     """
 
     threshold: float = 0.8
     shingle_words: int = 5
-    min_words: int = 5
     block_shingles: int = 8_000_000
 
 
 def leaks_per_document(docs: DataFrame, items: DataFrame, search: Search = Search()) -> DataFrame:
     """Each row's ``doc_id``, if it is ``contaminated``, by ``n_items``, its greatest ``containment``, and ``leaks``.
 
-    ``leaks`` lists the ``item_id`` and ``containment`` of each, in order. Null or empty texts are clean, and so is
-    everything if there are no items. Repeated rows of either table count each time, and null ids are passed on.
+    ``leaks`` lists the ``item_id``, ``containment`` and ``n_words`` of each, in order; the last tells a leak from an
+    item so short that it may occur by chance. Null or empty texts are clean, and so is everything if there are no items.
+    Texts of any length are read whole. Repeated rows of either table count each time, and null ids are passed on.
     """
-    rows = docs.select("doc_id", "text", F.array().cast(_LEAKS).alias("leaks"))
-    for number, index in enumerate(_indexes(items, search)):
-        rows = (written(rows) if number else rows).withColumn("leaks", F.concat("leaks", index.leaks("text")))
-    leaks = F.col("leaks")
+    rows, leaks = _with_leaks(docs.select("doc_id", "text"), items, search), F.col("leaks")
     return rows.select(
-        "doc_id",
+        "row.doc_id",
         (F.size(leaks) > 0).alias("contaminated"),
         F.size(leaks).alias("n_items"),
         F.coalesce(F.array_max(leaks.containment), F.lit(0.0)).alias("containment"),
@@ -67,15 +69,31 @@ def leaks_per_document(docs: DataFrame, items: DataFrame, search: Search = Searc
 
 
 def decontaminated(docs: DataFrame, items: DataFrame, search: Search = Search()) -> DataFrame:
-    """The rows of ``docs`` that :func:`leaks_per_document` finds clean."""
-    for number, index in enumerate(_indexes(items, search)):
-        docs = (written(docs) if number else docs).where(F.size(index.leaks("text")) == 0)
-    return docs
+    """The rows of ``docs`` that :func:`leaks_per_document` finds clean, with all their columns."""
+    return _with_leaks(docs, items, search).where(F.size("leaks") == 0).select("row.*")
+
+
+def _with_leaks(docs: DataFrame, items: DataFrame, search: Search) -> DataFrame:
+    """Each whole ``row`` with its ``leaks``. Those of all blocks but the last are stored by the digest of the text."""
+    rows = docs.select(F.struct("*").alias("row"), "text", F.sha2(or_empty("text"), 256).alias("digest"))
+    none = F.array().cast(_LEAKS)
+    leaks, earlier = none, []
+    for index in _indexes(items, search):
+        if leaks is not none:
+            earlier.append(written(rows.select("digest", leaks.alias("leaks")).where("size(leaks) > 0").distinct()))
+        leaks = index.leaks("text")
+    if not earlier:
+        return rows.select("row", leaks.alias("leaks"))
+    found = written(union_all(*earlier).groupBy("digest").agg(F.flatten(F.collect_list("leaks")).alias("earlier")))
+    searched = rows.select("row", "digest", leaks.alias("leaks"), salt("digest").alias("salt"))
+    joined = lookup(searched, found, "digest", "left", by="salt", keys_like=rows)
+    return joined.select("row", F.concat("leaks", F.coalesce("earlier", none)).alias("leaks"))
 
 
 def signatures(items: DataFrame, search: Search) -> DataFrame:
     """Each item's sorted ``shingles`` of ``width`` words, how many are ``needed``, ``partition`` and ``signature``."""
-    shingled = per_text("text", "width int, shingles array<long>", lambda: partial(_item_shingles, search=search))
+    layout = "n_words int, width int, shingles array<long>"
+    shingled = per_text("text", layout, lambda: partial(_item_shingles, search=search))
     sets = items.select(F.col("item_id").cast("long"), shingled.alias("set")).select("item_id", "set.*")
     share = Fraction(str(search.threshold))
 
@@ -118,6 +136,7 @@ class _Index:
 
     def __init__(self, items: pa.Table):
         self._ids = items["item_id"].to_pylist()
+        self._words = items["n_words"].to_pylist()
         self._needed = items["needed"].to_numpy()
         self._shingles = pc.list_flatten(items["shingles"]).to_numpy()
         self._offsets = offsets_of(pc.list_value_length(items["shingles"]).to_numpy())
@@ -131,7 +150,7 @@ class _Index:
         return per_text(text, _LEAKS, lambda: self._search)
 
     def _search(self, texts: pa.Array) -> pa.Array:
-        words = split_words(texts)
+        words = _words_of(texts)
         hashed, leaks = word_hashes(words), [[] for _ in range(len(texts))]
         for width, partitions in self._partitions.items():
             rows, hashes = shingle_hashes(words.row, hashed, width)
@@ -141,15 +160,17 @@ class _Index:
                 suspects, firsts = np.unique(pairs[:, 0], return_index=True)
                 for row, items in zip(suspects, np.split(pairs[:, 1], firsts[1:])):
                     leaks[row] += self._verify(np.sort(hashes[bounds[row] : bounds[row + 1]]), items)
-        return pa.array(leaks, pa.list_(pa.struct({"item_id": pa.int64(), "containment": pa.float64()})))
+        leak = pa.struct({"item_id": pa.int64(), "containment": pa.float64(), "n_words": pa.int32()})
+        return pa.array(leaks, pa.list_(leak))
 
-    def _verify(self, document: np.ndarray, items: np.ndarray) -> list[tuple[int, float]]:
-        """The id and containment of those items that have enough of their shingles among a document's sorted ones."""
+    def _verify(self, document: np.ndarray, items: np.ndarray) -> list[tuple[int, float, int]]:
+        """The leaks of those items that have enough of their shingles among a document's sorted ones."""
         sizes = self._offsets[items + 1] - self._offsets[items]
         wanted = self._shingles[ranges(self._offsets[items], sizes)]
         present = document.take(np.searchsorted(document, wanted), mode="clip") == wanted
         shared = np.diff(offsets_of(present)[offsets_of(sizes)])
-        return [(self._ids[items[at]], shared[at] / sizes[at]) for at in np.flatnonzero(shared >= self._needed[items])]
+        leaked = np.flatnonzero(shared >= self._needed[items])
+        return [(self._ids[items[at]], shared[at] / sizes[at], self._words[items[at]]) for at in leaked]
 
 
 def _indexes(items: DataFrame, search: Search) -> Iterator[_Index]:
@@ -159,10 +180,13 @@ def _indexes(items: DataFrame, search: Search) -> Iterator[_Index]:
         yield _Index(signed.where(F.pmod(F.xxhash64("item_id", "signature"), F.lit(blocks)) == block).toArrow())
 
 
+def _words_of(texts: pa.Array) -> Words:
+    return split_words(pc.replace_substring_regex(texts, _UNSPACED, r" \0 "))
+
+
 def _item_shingles(texts: pa.Array, search: Search) -> pa.Array:
-    words = split_words(texts)
-    sets = []
+    words, sets = _words_of(texts), []
     for hashes in np.split(word_hashes(words), np.searchsorted(words.row, np.arange(1, len(texts)))):
-        width = min(max(len(hashes), search.min_words), search.shingle_words)
-        sets.append((width, np.unique(shingle_hashes(np.zeros(len(hashes)), hashes, width)[1])))
-    return pa.array(sets, pa.struct({"width": pa.int32(), "shingles": pa.list_(pa.int64())}))
+        width = min(max(len(hashes), 1), search.shingle_words)
+        sets.append((len(hashes), width, np.unique(shingle_hashes(np.zeros(len(hashes)), hashes, width)[1])))
+    return pa.array(sets, pa.struct({"n_words": pa.int32(), "width": pa.int32(), "shingles": pa.list_(pa.int64())}))

@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 import regex
 
-from jamhouse.llm import jobs
+from jamhouse.llm import decontamination, jobs
 from jamhouse.llm.decontamination import Search, decontaminated, leaks_per_document, signatures
 from tests.llm.texts import documents, prose, with_clashing_columns
 from tests.support import plan_of, values
@@ -16,18 +16,23 @@ def benchmark(spark, *items: tuple):
     return with_clashing_columns(spark.createDataFrame(items, "item_id long, text string"))
 
 
-def shingles(text: str) -> set[tuple]:
-    words = regex.findall(r"[\p{L}\p{M}\p{N}]+", text.lower())
-    return {tuple(words[at : at + 5]) for at in range(len(words) - 4)}
+def words_of(text: str) -> list[str]:
+    return regex.findall(r"(?V1)\p{Han}|[\p{L}\p{M}\p{N}--\p{Han}]+", text.lower())
+
+
+def shingles(words: list[str], width: int) -> set[tuple]:
+    return {tuple(words[at : at + width]) for at in range(len(words) - width + 1)}
 
 
 def brute_force(docs: list[tuple], items: list[tuple], threshold: float) -> list[tuple]:
-    wanted = [(item_id, shingles(text)) for item_id, text in items]
+    split = [(item_id, words_of(text)) for item_id, text in items]
+    wanted = [(item_id, len(words), shingles(words, min(len(words), 5))) for item_id, words in split if words]
     found = []
     for doc_id, text in docs:
-        present = shingles(text)
-        shares = [(item_id, len(item & present) / len(item)) for item_id, item in wanted if item]
-        found.append((doc_id, [(item_id, share) for item_id, share in shares if share >= threshold]))
+        words = words_of(text)
+        present = set().union(*(shingles(words, width) for width in {min(size, 5) for _, size, _ in wanted}))
+        leaks = [(item_id, len(item & present) / len(item), size) for item_id, size, item in wanted]
+        found.append((doc_id, [leak for leak in leaks if leak[1] >= threshold]))
     return found
 
 
@@ -47,6 +52,23 @@ def test_partial_leaks_equal_brute_force(strained, search):
     assert values(found, "doc_id", "leaks") == expected
 
 
+def test_short_and_unspaced_items_are_found_and_blocks_store_no_text(spark, monkeypatch):
+    items = ["Who wrote Hamlet? Shakespeare", "谁写了红楼梦？答案：曹雪芹", "曹雪", "three short words", "two words", "Kilimanjaro"]
+    texts = [f"{prose(seed, 30)}。你好{item}再见 {prose(-seed, 30)}" for seed, item in enumerate(items)]
+    texts += ["who wrote Hamlet, Marlowe?", "short words, three", "two kilimanjaros", " ".join(items), texts[0]]
+    expected = brute_force(list(enumerate(texts)), list(enumerate(items)), 0.8)
+    assert [len(leaks) for _, leaks in expected] == [1, 2, 1, 1, 1, 1, 0, 0, 0, 6, 1]
+
+    stored, written = [], decontamination.written
+    monkeypatch.setattr(decontamination, "written", lambda rows: stored.append(rows.columns) or written(rows))
+    docs, wanted, in_three = documents(spark, *texts), benchmark(spark, *enumerate(items)), Search(block_shingles=4)
+    for search in (Search(), in_three):
+        assert values(leaks_per_document(docs, wanted, search), "doc_id", "leaks") == expected
+    assert stored.count(["digest", "leaks"]) == 2
+    assert values(decontaminated(docs, wanted, in_three), "doc_id") == [6, 7, 8]
+    assert not any({"text", "row"} & set(columns) for columns in stored)
+
+
 def test_signatures_grow_with_the_partition(spark):
     signed = signatures(benchmark(spark, *((size, prose(size, size + 4)) for size in (1, 9, 16, 17, 500))), Search())
     assert values(signed.selectExpr("item_id", "size(signature) AS k"), "item_id", "k") == [
@@ -63,13 +85,14 @@ def test_odd_rows(spark):
 
     found = leaks_per_document(docs, items)
     assert Counter(row[:4] for row in found.collect()) == {
-        **{(doc_id, False, 0, 0): 1 for doc_id in range(4)},
+        **{(doc_id, False, 0, 0): 1 for doc_id in (0, 1, 3)},
+        (2, True, 1, 1): 1,
         (4, True, 1, 0.8): 1,
         (5, True, 2, 1): 1,
         (9, True, 2, 1): 2,
         (None, True, 2, 1): 1,
     }
-    clean = decontaminated(docs, items, Search(min_words=2))
+    clean = decontaminated(docs, items)
     assert clean.columns == docs.columns and values(clean, "doc_id") == [0, 1, 3]
     assert "Exchange" not in plan_of(clean)
 
