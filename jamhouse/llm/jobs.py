@@ -37,6 +37,7 @@ COLLOCATIONS_PER_LANGUAGE = 2000
 WHITENED_COMPONENTS, FIXED_POINT_SCALE, FIXED_POINT_OFFSET = 8, 1024, 100_000
 # Spark hides the values of settings with "secret" in their names. Without one, pseudonyms are only good for a trial.
 PSEUDONYM_KEY_SETTING, TRIAL_KEY = "spark.jamhouse.pseudonyms.secret", "not secret"
+DAY_FIRST_SETTING = "spark.jamhouse.pseudonyms.dayFirst"
 
 
 def extract_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,7 +94,7 @@ def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each document is ``toxic``, with the probabilities of that and of its being spam."""
+    """Whether each document is ``toxic``, from a probability of 0.5 on, with that and the one of its being spam."""
     corpus = Corpus(spark, data_dir)
     docs = corpus.documents
     scored = docs.select("doc_id", harm_probabilities(docs, corpus.labels).alias("chance"))
@@ -113,7 +114,11 @@ def harm_probabilities(docs: DataFrame, labels: DataFrame) -> Column:
 
 def pseudonymise_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every text with pseudonyms for its addresses, numbers and dates, under the key of the session."""
-    return pseudonyms.pseudonymised(Corpus(spark, data_dir).documents, spark.conf.get(PSEUDONYM_KEY_SETTING, TRIAL_KEY))
+    key = spark.conf.get(PSEUDONYM_KEY_SETTING, TRIAL_KEY)
+    if key == TRIAL_KEY:
+        log.warning("%s is not set, so anyone can turn these pseudonyms back into the values", PSEUDONYM_KEY_SETTING)
+    day_first = spark.conf.get(DAY_FIRST_SETTING, "false").lower() == "true"
+    return pseudonyms.pseudonymised(Corpus(spark, data_dir).documents, key, day_first=day_first)
 
 
 def count_tokens(spark: SparkSession, data_dir: str) -> DataFrame:

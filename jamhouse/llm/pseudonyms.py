@@ -1,12 +1,12 @@
 """Format-preserving pseudonyms for personal data, in Spark expressions alone.
 
 One pattern finds candidates. Each kind then validates its own, reads the personal part as a mixed-radix number, and
-writes a number back in the same format, with the same length and valid check digits. In between, a keyed Feistel
-network permutes the number. Equal values get equal pseudonyms in every document, however they are spaced, different
-values never collide, and no table of values is kept or shuffled.
+writes a number back in the same format, with valid check digits. In between, a keyed Feistel network permutes the
+number. Equal values get equal pseudonyms in every document, however they are spaced and whatever stands beside them.
+Different values in one notation get different pseudonyms, and no table of values is kept or shuffled.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -15,75 +15,120 @@ from pyspark.sql import functions as F
 
 from jamhouse.llm.expressions import let, matches
 from jamhouse.llm.feistel import permute
+from jamhouse.llm.notations import ALPHABETS, IBAN_COUNTRIES, MONTHS, TELEPHONE_COUNTRIES, UNSPACED_SCRIPTS
 
 # Dates are permuted within one 400-year cycle of the calendar, whose 146,097 days are 189 x 773.
 FIRST_DAY, DAY_RADICES = date(1800, 1, 1), (189, 773)
-# The digits of a telephone number that follow any country code.
+# At most this many digits at the end of a telephone number are personal.
 NATIONAL_DIGITS = 10
+# A kind accepts over half of all numbers, so this many tries all fail with a chance below 2^-48.
+_MAX_WALK = 48
+# Unicode noncharacters. No pattern reaches across a fence, and a text's own marks are escaped while fences stand.
+_MARK, _FENCE, _ESCAPED_MARK = "﷐", "﷐﷑", "﷐﷒"
 
-_MONTHS = "January February March April May June July August September October November December".split()
-_MONTH = f"(?:{'|'.join(_MONTHS)})"
+_SHORT_MONTHS = [month[:3] for month in MONTHS]
+_MONTH = f"(?:{'|'.join([*MONTHS, 'Sept', *_SHORT_MONTHS])})"
+_ORDINAL = "(?:st|nd|rd|th)"
+_COUNTRY_CODE = f"(?:{'|'.join(code for codes in TELEPHONE_COUNTRIES.values() for code in codes.split())})"
 
 
 @dataclass(frozen=True)
 class Kind:
-    """``read`` gives the number of a match, or null if it is not valid. ``write`` puts other digits in its place."""
+    """``read`` gives the number of a match, or null if it is not valid. ``write`` puts other digits in its place.
+
+    Digits that the kind ``refuses`` to write are permuted again, which makes a permutation of those that it can.
+    """
 
     name: str
     pattern: str
     read: Callable[[Column], Column]
     write: Callable[[Column, Column], Column]
+    refuses: Callable[[Column], Column] | None = None
 
 
-def pseudonymised(docs: DataFrame, key: str, *, restore: bool = False) -> DataFrame:
+def pseudonymised(docs: DataFrame, key: str, *, restore: bool = False, day_first: bool = False) -> DataFrame:
     """For each row ``doc_id``, the whole ``text`` with pseudonyms, ``n_replaced``, and that count for each kind.
 
     What fails validation stays as it is, such as 31 February or 16 digits with a wrong check digit. A null text stays
-    null and an empty one empty, with counts of 0. ``doc_id`` is passed on even if it is null or repeated. With
-    ``restore``, the same key turns pseudonyms back into the values. The exception is a date such as 25/12/2020: slashes
-    are read month first wherever they can be, so its pseudonym may be read the other way round. A date that names its
-    month in English keeps its wording but not its length, nor a zero before its day.
+    null and an empty one empty, with counts of 0, and a text of any length is read whole. ``doc_id`` is passed on even
+    if it is null or repeated, other columns are ignored, and an empty table gives no rows.
+
+    03/04/1984 is in March, or with ``day_first`` in April; 03.04.1984 is always in April. A date that can only be read
+    the other way round is permuted among those of which the same holds. With ``restore``, the same key and order turn
+    pseudonyms back into the values. A date then keeps its day, but may gain or lose a leading zero or a short month.
 
     The key is part of the query plan, so keep plans and event logs as secret as the key.
     """
-    anything = "|".join(kind.pattern for kind in KINDS)
-    # Most texts have no digit and no address, and skip the costly pattern.
-    suspect = F.col("text").rlike("[0-9@]")
-    found = F.transform(F.when(suspect, matches("text", anything)).otherwise(F.array()), _read)
-    replaced = F.transform(found, lambda match: _replaced(match, key, restore))
-    rows = docs.select("doc_id", "text", replaced.alias("found"))
+    kinds = _kinds(day_first)
+    anything = "|".join(kind.pattern for kind in kinds)
+    # Most texts have no digit and no address, and skip the costly patterns.
+    fenced = F.when(F.col("text").rlike("[0-9@]"), _with_fenced_cards(F.col("text")))
+    found = F.transform(matches("fenced", anything), lambda match: _read(match, kinds))
+    replaced = F.transform(found, lambda match: _replaced(match, kinds, key, restore))
+    rows = docs.select("doc_id", "text", fenced.alias("fenced")).withColumn("found", replaced)
 
     found = F.col("found")
-    woven = F.zip_with(F.split("text", anything), found.text, lambda between, match: F.concat_ws("", between, match))
-    counts = {f"n_{kind.name}": F.size(found) - F.size(F.array_remove(found.kind, kind.name)) for kind in KINDS}
+    woven = F.replace(_refilled(F.col("fenced"), anything, found.text), F.lit(_FENCE))
+    counts = {f"n_{kind.name}": F.size(found) - F.size(F.array_remove(found.kind, kind.name)) for kind in kinds}
     return rows.select(
         "doc_id",
-        F.when(F.size(found) > 0, F.array_join(woven, "")).otherwise(F.col("text")).alias("text"),
+        F.coalesce(F.when(F.size(found) > 0, F.replace(woven, F.lit(_ESCAPED_MARK), F.lit(_MARK))), "text").alias("text"),
         F.size(F.array_compact(found.kind)).alias("n_replaced"),
         *(count.alias(name) for name, count in counts.items()),
     )
 
 
-def _read(match: Column) -> Column:
+def _with_fenced_cards(text: Column) -> Column:
+    """Set each valid card number off from the numbers beside it, by trying every four groups in a run of groups."""
+    run = r"(?<!\w)\d{4}(?:[ -]\d{4}(?!\w)){3,}+"
+
+    def fenced(groups: Column) -> Column:
+        def verdict(first: Column, at: Column) -> Column:
+            digits = _digits(F.array_join(F.slice(groups, at + 1, 4), ""))
+            is_valid = (at + 4 <= F.size(groups)) & (_luhn_sum(digits) == 0)
+            return F.when(~is_valid, "-").when(first.rlike("^[3-6]"), "B").otherwise("V")
+
+        # Of overlapping windows, one with a bank card's first digit wins over a merely valid one, and then the first.
+        verdicts = F.array_join(F.transform(groups, verdict), "")
+        roles = matches(F.regexp_replace(F.regexp_replace(verdicts, "B...", "(..)"), "V[V-]{3}", "(..)"), ".")
+
+        def with_fences(group: Column, role: Column) -> Column:
+            return F.concat_ws("", F.when(role == "(", _FENCE), group, F.when(role == ")", _FENCE))
+
+        return F.zip_with(groups, roles, with_fences)
+
+    def in_all_runs(escaped: Column) -> Column:
+        runs = F.transform(matches(escaped, run), lambda own: _refilled(own, r"\d+", let(matches(own, r"\d+"), fenced)))
+        return _refilled(escaped, run, runs)
+
+    return let(F.replace(text, F.lit(_MARK), F.lit(_ESCAPED_MARK)), in_all_runs)
+
+
+def _read(match: Column, kinds: Sequence[Kind]) -> Column:
     """A struct of the ``text``, the position of its ``kind`` and its ``number``."""
-    kind = F.coalesce(*(F.when(match.rlike(rf"\A(?:{kind.pattern})\z"), at) for at, kind in enumerate(KINDS)))
+    kind = F.coalesce(*(F.when(match.rlike(rf"\A(?:{kind.pattern})\z"), at) for at, kind in enumerate(kinds)))
 
     def described(position: Column) -> Column:
-        number = F.coalesce(*(F.when(position == at, kind.read(match)) for at, kind in enumerate(KINDS)))
+        number = F.coalesce(*(F.when(position == at, kind.read(match)) for at, kind in enumerate(kinds)))
         return F.struct(match.alias("text"), position.alias("kind"), number.alias("number"))
 
     return let(kind, described)
 
 
-def _replaced(match: Column, key: str, restore: bool) -> Column:
+def _replaced(match: Column, kinds: Sequence[Kind], key: str, restore: bool) -> Column:
     """A struct of the new ``text`` and the name of its ``kind``, which is null if the text stays."""
+    number, name = match.number, F.lit([kind.name for kind in kinds])[match.kind]
+
+    def walked(digits: Column, step: Column) -> Column:
+        refusals = (F.when(match.kind == at, kind.refuses(digits)) for at, kind in enumerate(kinds) if kind.refuses)
+        permuted = permute(digits, number.radices, key, F.concat_ws(":", name, number.tweak), inverse=restore)
+        return F.when((step == 1) | F.coalesce(*refusals), permuted).otherwise(digits)
 
     def rewritten(digits: Column) -> Column:
-        return F.coalesce(*(F.when(match.kind == at, kind.write(match.text, digits)) for at, kind in enumerate(KINDS)))
+        return F.coalesce(*(F.when(match.kind == at, kind.write(match.text, digits)) for at, kind in enumerate(kinds)))
 
-    number, name = match.number, F.lit([kind.name for kind in KINDS])[match.kind]
-    permuted = permute(number.digits, number.radices, key, F.concat_ws(":", name, number.tweak), inverse=restore)
-    text = F.when(number.isNotNull(), let(permuted, rewritten)).otherwise(match.text)
+    pseudonym = F.aggregate(F.sequence(F.lit(1), F.lit(_MAX_WALK)), number.digits, walked, rewritten)
+    text = F.when(number.isNotNull(), pseudonym).otherwise(match.text)
     return F.struct(text.alias("text"), F.when(number.isNotNull(), name).alias("kind"))
 
 
@@ -175,9 +220,9 @@ def _write_address(text: Column, digits: Column) -> Column:
 
 
 def _read_telephone(text: Column) -> Column:
-    """The last ten digits, so that a number stays linked with and without its country code."""
-    digits = _digits(text)
-    count = F.least(F.size(digits) - text.startswith("+").cast("int"), F.lit(NATIONAL_DIGITS))
+    """The last digits, so that a number stays linked with and without its country code. A code has three at most."""
+    digits, code = _digits(text), F.regexp_extract(F.regexp_replace(text, r"[^+\d]", ""), rf"\+({_COUNTRY_CODE}|...)", 1)
+    count = F.least(F.size(digits) - F.length(code), F.lit(NATIONAL_DIGITS))
     return F.when(F.size(digits).between(8, 15), _decimal(F.slice(digits, -count, count)))
 
 
@@ -196,85 +241,122 @@ def _numbered_day(digits: Column) -> Column:
     return F.date_add(F.lit(FIRST_DAY), digits[0] * DAY_RADICES[1] + digits[1])
 
 
-def _date_kind(pattern: str, order: str) -> Kind:
-    """Dates in figures, whose fields come in some ``order`` of y, m and d."""
+def _date_kind(pattern: str, order: str, late_days_only: bool = False) -> Kind:
+    """Dates in figures, whose fields come in some ``order`` of y, m and d. A late day is one that no month could be."""
 
     def read(text: Column) -> Column:
         return _day_number(*(_fields(text)[order.index(field)] for field in "ymd"))
 
     def write(text: Column, digits: Column) -> Column:
-        fields = F.split(_numbered_day(digits).cast("string"), "-")
+        padded = _numbered_day(digits).cast("string")
+        is_unpadded = text.rlike(r"(?<!\d)\d(?!\d)")
+        fields = F.when(is_unpadded, F.split(padded, "-0?")).otherwise(F.split(padded, "-"))
         return _refilled(text, r"\d+", F.array(*(fields["ymd".index(field)] for field in order)))
 
-    return Kind("dates", pattern, read, write)
+    def is_early(digits: Column) -> Column:
+        return F.day(_numbered_day(digits)) <= len(MONTHS)
+
+    return Kind("dates", pattern, read, write, is_early if late_days_only else None)
 
 
 def _read_worded_date(text: Column) -> Column:
-    month = F.array_position(F.lit(_MONTHS), F.regexp_extract(text, _MONTH, 0))
+    month = F.array_position(F.lit(_SHORT_MONTHS), F.left(F.regexp_extract(text, _MONTH, 0), F.lit(3)))
     return _day_number(_fields(text)[1], month, _fields(text)[0])
 
 
 def _write_worded_date(text: Column, digits: Column) -> Column:
-    day = _numbered_day(digits)
-    renumbered = _refilled(text, r"\d+", F.array(F.day(day), F.year(day)))
-    return _refilled(renumbered, _MONTH, F.slice(F.lit(_MONTHS), F.month(day), 1))
+    def written(day: Column) -> Column:
+        number = F.day(day)
+        ordinal = F.when(number.isin(1, 21, 31), "st").when(number.isin(2, 22), "nd").when(number.isin(3, 23), "rd")
+        ending = F.when(text.rlike(rf"\d{_ORDINAL}"), ordinal.otherwise("th"))
+        figures = F.array(F.concat_ws("", number, ending), F.year(day).cast("string"))
+        names = F.when(text.rlike("|".join(MONTHS)), F.lit(MONTHS)).otherwise(F.lit(_SHORT_MONTHS))
+        return _refilled(_refilled(text, rf"\d+{_ORDINAL}?", figures), _MONTH, F.slice(names, F.month(day), 1))
+
+    return let(_numbered_day(digits), written)
+
+
+_SYMBOL = f"[{''.join(f'{first}-{last}' for first, last in ALPHABETS)}]"
 
 
 def _mailbox_symbols(text: Column) -> Column:
-    return matches(F.substring_index(text, "@", 1), "[0-9a-zA-Z]")
+    return matches(F.substring_index(text, "@", 1), _SYMBOL)
+
+
+def _alphabet_of(symbol: Column) -> Column:
+    """A struct of its ``first`` code point and its ``size``."""
+    bounds = (f"struct({ord(first)} AS first, {ord(last) - ord(first) + 1} AS size)" for first, last in ALPHABETS)
+    return F.element_at(F.filter(F.expr(f"array({', '.join(bounds)})"), lambda own: own.first <= F.ascii(symbol)), -1)
 
 
 def _read_email(text: Column) -> Column:
-    """The digits and ASCII letters before the @, each of which stays a digit or a letter of its case."""
-    values = F.transform(_mailbox_symbols(text), lambda symbol: F.conv(symbol, 36, 10).cast("int"))
-    digits = F.transform(values, lambda value: F.when(value > 9, value - 10).otherwise(value))
-    radices = F.transform(values, lambda value: F.when(value > 9, 26).otherwise(10))
-    return F.when(F.size(values) > 0, _number(digits, radices, F.lower(F.substring_index(text, "@", -1))))
+    """The digits and letters before the @, each of which stays within its alphabet and case."""
+    symbols = _mailbox_symbols(text)
+    digits = F.transform(symbols, lambda symbol: F.ascii(symbol) - _alphabet_of(symbol).first)
+    radices = F.transform(symbols, lambda symbol: _alphabet_of(symbol).size)
+    return F.when(F.size(symbols) > 0, _number(digits, radices, F.lower(F.substring_index(text, "@", -1))))
 
 
 def _write_email(text: Column, digits: Column) -> Column:
     def symbol(old: Column, digit: Column) -> Column:
-        first = F.when(old >= "a", ord("a")).when(old >= "A", ord("A")).otherwise(ord("0"))
-        return F.char(first + digit)
+        return F.decode(F.unhex(F.format_string("%04x", _alphabet_of(old).first + digit)), "UTF-16BE")
 
-    symbols = F.zip_with(_mailbox_symbols(text), digits, symbol)
-    mailbox = _refilled(F.substring_index(text, "@", 1), "[0-9a-zA-Z]", symbols)
+    mailbox = _refilled(F.substring_index(text, "@", 1), _SYMBOL, F.zip_with(_mailbox_symbols(text), digits, symbol))
     return F.concat_ws("@", mailbox, F.substring_index(text, "@", -1))
 
 
-def _alone(pattern: str) -> str:
-    """The pattern where it is not part of a longer word or number."""
-    return rf"(?<![\w+])(?<!\d[./-])(?:{pattern})(?!\w|[./-]\d)"
-
-
-# In order of precedence. Every repetition is bounded, so that no text can make a pattern slow.
-KINDS = (
-    Kind(
-        "emails",
-        r"(?<![\p{L}\w.%+-])[\p{L}\w.%+-]{1,64}+@(?:[\p{L}\d-]{1,63}\.){1,8}\p{L}{2,24}",
-        _read_email,
-        _write_email,
-    ),
-    Kind(
-        "ibans",
-        _alone(r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2}(?: [A-Z\d]{3}\d){0,5}(?: \d{1,3})?)"),
-        _read_iban,
-        _write_iban,
-    ),
-    Kind("cards", _alone(r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}"), _read_card, _write_card),
-    Kind("social_security", _alone(r"\d{3}-\d\d-\d{4}"), _read_social_security, _write_social_security),
-    Kind("ip_addresses", _alone(r"\d{1,3}(?:\.\d{1,3}){3}"), _read_address, _write_address),
-    _date_kind(_alone(r"\d{4}-\d\d-\d\d|\d{4}/\d\d/\d\d") + r"|(?<!\w)\d{4}-\d\d-\d\d(?=T\d)", "ymd"),
-    _date_kind(_alone(r"\d\d\.\d\d\.\d{4}|(?:1[3-9]|[23]\d)/\d\d/\d{4}"), "dmy"),
-    _date_kind(_alone(r"\d\d/\d\d/\d{4}"), "mdy"),
-    Kind("dates", _alone(rf"(?:\d\d? {_MONTH}|{_MONTH} \d\d?),? \d{{4}}"), _read_worded_date, _write_worded_date),
-    Kind(
-        "telephones",
-        _alone(
-            r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"
-            r"|\+[1-9]\d{0,2}(?: ?\(\d{1,4}\))?(?:[ .-]?\d){6,12}"
-        ),
-        _read_telephone,
-        _write_telephone,
-    ),
-)
+def _alone(pattern: str, joiners: str = "./-") -> str:
+    """The pattern where it is not part of a longer word, nor of a number that goes on after one of the ``joiners``."""
+    return rf"(?<![\w+])(?<!\d[{joiners}])(?:{pattern})(?!\w|[{joiners}]\d)"
+
+
+def _figures(fields: Sequence[str], separators: str) -> str:
+    """Fields with one of the separators between them. Only that one continues them, so a period is two dates."""
+    return "|".join(_alone(f"[{separator}]".join(fields), separator) for separator in separators)
+
+
+def _email_pattern() -> str:
+    """A mailbox is the last 64 characters at most. It and the domain end where a script without spaces begins."""
+    unspaced = "".join(rf"\p{{Is{script}}}" for script in UNSPACED_SCRIPTS)
+    letter = rf"a-zA-Z[\p{{L}}&&[^{unspaced}]]"
+    mailbox = rf"(?=[\p{{L}}\w.%+-]{{1,64}}+@)(?:[{letter}\w.%+-]++|[{unspaced}\d._-]++)"
+    return rf"{mailbox}@(?:(?:[{letter}\d-]{{1,63}}\.){{1,8}}[{letter}]{{2,24}}|[{unspaced}]{{1,63}}\.\p{{L}}{{2,3}})"
+
+
+def _iban_pattern() -> str:
+    """The country says where its number ends. That of another country ends with its last full group or digit."""
+    by_length = {length: "|".join(countries.split()) for length, countries in IBAN_COUNTRIES.items()}
+    known = (rf"(?:{countries})\d\d(?: ?[A-Z\d]){{{length - 4}}}" for length, countries in by_length.items())
+    other = rf"(?!{'|'.join(by_length.values())})....(?:[A-Z\d]{{11,30}}|(?: [A-Z\d]{{4}}){{2,7}}(?: \d{{1,3}})?)"
+    return rf"(?=[A-Z]{{2}}\d\d)(?:{'|'.join(known)}|{other})"
+
+
+def _telephone_pattern() -> str:
+    """The country says where its number ends. That of another country ends with the group of its twelfth digit."""
+    digit = r"(?:[ .()-]{0,2}\d)"
+    known = (
+        rf"\+(?:{'|'.join(codes.split())})(?: ?\(0\))?{digit}{{{length}}}"
+        for length, codes in TELEPHONE_COUNTRIES.items()
+    )
+    north_american = r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"
+    return "|".join([north_american, *known, rf"\+[1-9]{digit}{{11,14}}?", rf"\+[1-9]{digit}{{7,10}}"])
+
+
+def _kinds(day_first: bool) -> list[Kind]:
+    """In order of precedence. Every repetition is bounded, so that no text can make a pattern slow."""
+    year, small, late, day = r"\d{4}", r"\d\d?", r"(?:1[3-9]|[23]\d)", rf"\d\d?{_ORDINAL}?"
+    usual, other, telling = ("dmy", "mdy", [small, late, year]) if day_first else ("mdy", "dmy", [late, small, year])
+    worded = rf"(?:{day} (?:of )?{_MONTH}\.?|{_MONTH}\.? {day}),? {year}"
+    return [
+        Kind("emails", _email_pattern(), _read_email, _write_email),
+        Kind("ibans", _alone(_iban_pattern()), _read_iban, _write_iban),
+        Kind("cards", _alone(r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}"), _read_card, _write_card),
+        Kind("social_security", _alone(r"\d{3}-\d\d-\d{4}"), _read_social_security, _write_social_security),
+        Kind("ip_addresses", _figures([r"\d{1,3}"] * 4, "."), _read_address, _write_address),
+        _date_kind(_figures([year, small, small], "-/") + r"|(?<!\w)\d{4}-\d\d-\d\d(?=T\d)", "ymd"),
+        _date_kind(_figures([small, small, year], "."), "dmy"),
+        _date_kind(_figures(telling, "-/"), other, late_days_only=True),
+        _date_kind(_figures([small, small, year], "-/"), usual),
+        Kind("dates", _alone(worded), _read_worded_date, _write_worded_date),
+        Kind("telephones", _alone(_telephone_pattern()), _read_telephone, _write_telephone),
+    ]

@@ -3,12 +3,14 @@
 import ipaddress
 import random
 import re
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
+from hashlib import sha256
 from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
 
+from jamhouse.llm import jobs
 from jamhouse.llm.feistel import permute
 from jamhouse.llm.pseudonyms import pseudonymised
 from tests.llm.texts import documents, prose
@@ -21,15 +23,22 @@ PERSONAL = {
     "3782-822463-10005": "cards",
     "DE89370400440532013000": "ibans",
     "GB82 WEST 1234 5698 7654 32": "ibans",
+    "BE68 5390 0754 7034": "ibans",
+    "MT84 MALT 0110 0001 2345 MTLC AST0 01S": "ibans",
     "123-45-6789": "social_security",
     "192.0.2.45": "ip_addresses",
     "+1 (202) 555-0143": "telephones",
     "202.555.0143": "telephones",
     "+44 20 7946 0958": "telephones",
+    "+33 1 99 00 12 34": "telephones",
+    "+49 30 2312 5000": "telephones",
     "1984-02-29": "dates",
     "29.02.1984": "dates",
     "02/29/1984": "dates",
+    "04-03-1984": "dates",
+    "25/12/2020": "dates",
     "Jo.Doe42@mail.example.org": "emails",
+    "иван@example.org": "emails",
     "jo.doe42@MAIL.example.org": "emails",
 }
 HARMLESS = [
@@ -44,7 +53,7 @@ def rewritten(spark, texts: list, key: str = KEY, **options) -> list:
 
 
 def shape(text: str) -> str:
-    return re.sub("[A-Z]", "A", re.sub("[a-z]", "a", re.sub(r"\d", "9", text)))
+    return re.sub("[A-Z]", "A", re.sub("[a-zа-я]", "a", re.sub(r"\d", "9", text)))
 
 
 def digits(text: str) -> str:
@@ -145,5 +154,59 @@ def test_neighbouring_values_and_another_key(spark, rows):
     assert rewritten(spark, [pair[1]], "another key")[0].text != rows[pair[1]].text
 
 
+def test_a_value_has_one_pseudonym_whatever_stands_beside_it(spark, rows):
+    forms = ["in 2020 {}", "{} 100 EUR", "{} 12 times", "{} 2020 2021", "字" * 70 + "{}字", "﷐{}﷐﷑"]
+    cases = [(form, value) for form in forms for value in PERSONAL]
+    cases += [("{0}/{0}", "1984-02-29"), ("{}/24", "192.0.2.45"), ("100 200 {0} {0} 1234", "4111 1111 1111 1111")]
+    found = rewritten(spark, [*(form.format(value) for form, value in cases), "a" * 70 + "jo.doe@example.org"])
+    assert [row.text for row in found[:-1]] == [form.format(rows[value].text) for form, value in cases]
+    assert "jo.doe" not in found[-1].text
+
+
+@pytest.mark.parametrize("day_first", [False, True])
+def test_dates_in_either_order_are_permuted_one_to_one(spark, day_first):
+    days = [f"{date(1950, 1, 1) + timedelta(at):%d/%m/%Y}" for at in range(20_000)]
+    hidden = rewritten(spark, [" ".join(days[:10_000]), " ".join(days[10_000:])], day_first=day_first)
+    assert sum(row.n_dates for row in hidden) == len({day for row in hidden for day in row.text.split()}) == len(days)
+
+
+def test_short_and_ordinal_dates_stay_linked(spark):
+    def notations(day: date) -> str:
+        ending = {1: "st", 2: "nd", 3: "rd", 21: "st", 22: "nd", 23: "rd", 31: "st"}.get(day.day, "th")
+        figures = f"{day.month}/{day.day}/{day.year} {day.day}.{day.month}.{day.year}"
+        return f"{day} {figures} {day.day} {day:%b %Y} {day:%B} {day.day}{ending}, {day.year}"
+
+    texts = [notations(date(1984, month, day)) for month in (1, 3, 9, 12) for day in range(1, 10)]
+    hidden = [row.text for row in rewritten(spark, texts)]
+    assert hidden == [notations(date.fromisoformat(text[:10])) for text in hidden] and set(hidden).isdisjoint(texts)
+
+
+def test_pseudonyms_are_those_of_a_plain_feistel_network(rows):
+    def permuted(number: list[int], radices: list[int], tweak: str) -> list[int]:
+        for turn in range(10):
+            for at in range(turn % 2, len(number), 2):
+                message = f"{KEY}|{tweak}|{turn}|{at}|{radices}|{number[1 - turn % 2 :: 2]}"
+                number[at] = (number[at] + int(sha256(message.encode()).hexdigest()[:15], 16)) % radices[at]
+        return number
+
+    def decimal(text: str, tweak: str) -> str:
+        return "".join(map(str, permuted(list(map(int, text)), [10] * len(text), tweak)))
+
+    high, low = permuted(list(divmod((date(1984, 2, 29) - date(1800, 1, 1)).days, 773)), [189, 773], "dates:")
+    octets = zip(permuted([92, 0, 2, 35], [156, 10, 10, 90], "ip_addresses:"), [100, 0, 0, 10])
+    letters = permuted([ord(letter) - ord("а") for letter in "иван"], [32] * 4, "emails:example.org")
+    assert rows["4111111111111111"].text[1:-1] == decimal("1" * 14, "cards:4")
+    assert rows["DE89370400440532013000"].text[4:] == decimal("370400440532013000", "ibans:DE")
+    assert digits(rows["+44 20 7946 0958"].text) == "44" + decimal("2079460958", "telephones:")
+    assert rows["1984-02-29"].text == str(date(1800, 1, 1) + timedelta(773 * high + low))
+    assert rows["192.0.2.45"].text == ".".join(str(sum(octet)) for octet in octets)
+    assert rows["иван@example.org"].text[:4] == "".join(chr(ord("а") + letter) for letter in letters)
+
+
+def test_the_job_warns_when_it_has_no_secret(spark, data_dir, caplog):
+    jobs.pseudonymise_personal_data(spark, data_dir)
+    assert jobs.PSEUDONYM_KEY_SETTING in caplog.text
+
+
 def test_no_documents(spark):
     assert rewritten(spark, []) == []
