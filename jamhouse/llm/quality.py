@@ -60,7 +60,8 @@ def judge(docs: DataFrame, log_ratios: list[float], threshold: float = -0.25) ->
     - ``base_failed``: under ten words, or over a fifth of them repeated;
     - ``kept``: not failed, and a ``log_ratio`` of ``threshold`` or more.
 
-    A null or empty text has zeros throughout, and fails. ``doc_id`` is passed on even if it is null or repeated.
+    A null or empty text has zeros throughout, and fails. ``doc_id`` is passed on even if it is null or repeated. An
+    empty table gives no rows, and other columns are ignored.
     """
     split = docs.select("doc_id", or_empty("text").alias("text"), matches("text", WORD).alias("words"))
     lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD))

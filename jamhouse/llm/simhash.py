@@ -38,7 +38,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int =
 
     Fingerprints link if at most ``max_distance`` bits differ. Texts that are null or have no word have fingerprint 0,
     which links like any other. Repeated rows each get a result. A null ``doc_id`` links too but names no component,
-    so a component that has only such rows has a null id.
+    so a component that has only such rows has a null id. An empty table gives no rows, and other columns are ignored.
     """
     prints = written(docs.select("doc_id", fingerprint("text", shingle_words).alias("fingerprint")))
     return _with_components(prints, max_distance).select("doc_id", "fingerprint", "component_id")

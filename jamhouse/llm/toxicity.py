@@ -20,7 +20,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jamhouse.llm.batches import offsets_of, per_text, split_words
-from jamhouse.operators.ranking import top_per_group
 from jamhouse.operators.sampling import repeatable_sample
 from jamhouse.session import written
 
@@ -33,10 +32,9 @@ FIT_STEPS = 400
 
 @dataclass(frozen=True)
 class Training:
-    """At most ``sample_rows`` labelled documents are used, and at most ``max_terms`` terms for each category."""
+    """At most ``sample_rows`` labelled documents are used. That and the test of evidence bound the terms."""
 
     sample_rows: int = 40_000
-    max_terms: int = 10_000
     folds: int = 3
 
 
@@ -89,8 +87,8 @@ def train(docs: DataFrame, labels: DataFrame, categories: Sequence[str], trainin
     """Fit a chain in the order of ``categories``, which are 0/1 columns of ``labels`` beside ``doc_id``.
 
     A null label leaves the document out for that category, and of conflicting labels 1 wins. Labels whose id is null
-    or not among ``docs`` are ignored. Documents with the same terms count once. A category without a positive example
-    has a probability of about 0 everywhere.
+    or not among ``docs`` are ignored. Equal texts count once, and a text of any length is read whole. A category without
+    a positive example, as in an empty table, has a probability of about 0 everywhere. Other columns are ignored.
     """
     examples = written(_examples(docs, labels, categories, training))
     screened = _screened_terms(examples, len(categories), training).toArrow()
@@ -176,7 +174,7 @@ def _examples(docs: DataFrame, labels: DataFrame, categories: Sequence[str], tra
 
 
 def _screened_terms(examples: DataFrame, n_categories: int, training: Training) -> DataFrame:
-    """The terms that speak most strongly for each ``category``, judged without the fold that is ``left_out``."""
+    """All terms that speak clearly for each ``category``, judged without the fold that is ``left_out``."""
     fits = [(category, left_out) for category in range(n_categories) for left_out in range(training.folds + 1)]
 
     def tallies(weight: Column) -> list[Column]:
@@ -200,8 +198,7 @@ def _screened_terms(examples: DataFrame, n_categories: int, training: Training)
         for at, (category, left_out) in enumerate(fits)
     ]
     scored = tallied.where(F.array_max("documents") > 1).select("term", F.inline(F.array(*tables)))
-    strong = scored.where(F.col("evidence") >= MIN_EVIDENCE)
-    return top_per_group(strong, ["category", "left_out"], training.max_terms, F.desc("evidence"), "term")
+    return scored.where(F.col("evidence") >= MIN_EVIDENCE)
 
 
 def _evidence(positive: Column, negative: Column, positives: int, negatives: int) -> Column:

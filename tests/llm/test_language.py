@@ -1,6 +1,9 @@
 """Codes, decoding and held-out accuracy. The languages are made up for the tests."""
 
+import math
+import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -88,3 +91,56 @@ def test_held_out_documents_are_recognised_without_their_labels(corpus, tmp_path
     found = docs.merge(jobs.identify_languages(corpus.spark, str(tmp_path)).toPandas())
     assert found.held_out.equals(held_out) and "leaked" not in set(found.lang_pred)
     assert (found.lang == found.lang_pred)[held_out].mean() > 0.98
+
+
+def plain_ngrams(text: str) -> dict[int, float]:
+    letters, counts = re.sub(r"[^a-z\x80-\U0010FFFF]+", " ", f" {text.lower()} "), Counter()
+    for start in range(len(letters)):
+        code = 0
+        for letter in letters[start : start + 4]:
+            code = (code ^ ord(letter)) * 0x9E3779B1 % 2**32
+            counts[code >> 14] += 1
+    return {bucket: math.sqrt(count) for bucket, count in counts.items()}
+
+
+def test_training_and_decoding_agree_with_plain_loops(spark):
+    code = {"aa": (1, -1, 1), "bb": (-1, 1, 1), "hh": (-1, -1, -1)}
+    texts = {lang: [prose(seed, 4 + seed, SYLLABLES[lang]) for seed in range(6)] for lang in code}
+    texts["bb"].append(prose(9, 50_000, SYLLABLES["bb"]))
+    examples, profiles = {lang: list(map(plain_ngrams, own)) for lang, own in texts.items()}, Counter()
+    for lang, own in examples.items():
+        for ngrams in own:
+            total = sum(ngrams.values()) * len(own)
+            profiles.update({(lang, bucket): weight / total for bucket, weight in ngrams.items()})
+
+    def side(bit: int, sign: int, bucket: int) -> float:
+        shares = [profiles[lang, bucket] for lang in code if code[lang][bit] == sign]
+        return sum(shares) / len(shares) + 0.01 / 2**18
+
+    def predicted(bit: int, ngrams: dict) -> float:
+        evidence = sum(weight * math.log(side(bit, 1, at) / side(bit, -1, at)) for at, weight in ngrams.items())
+        return evidence / (sum(ngrams.values()) + 10)
+
+    seen = {(lang, bit): [predicted(bit, ngrams) for ngrams in examples[lang]] for lang in code for bit in range(3)}
+    right = {key: (sum(value * code[key[0]][key[1]] > 0 for value in own) + 1) / (len(own) + 2) for key, own in seen.items()}
+
+    def loss(lang: str, ngrams: dict) -> float:
+        total = 0
+        for bit, sign in enumerate(code[lang]):
+            sizes = [abs(value) for other in code for value in seen[other, bit]]
+            margin = max(-1, min(1, predicted(bit, ngrams) * (len(sizes) + 1) / (sum(sizes) + 1)))
+            total += right[lang, bit] * math.exp(-3 * sign * margin)
+        return total / sum(right[lang, bit] for bit in range(3))
+
+    model = language.train(documents(spark, *({"text": text, "lang": lang} for lang in code for text in texts[lang])))
+    asked = [prose(seed, seed % 5 + 1, parts) for seed, parts in enumerate(3 * [*SYLLABLES.values()])]
+    for text, guess in zip(asked, predictions(documents(spark, *asked), model), strict=True):
+        losses = {lang: loss(lang, plain_ngrams(text)) for lang in code}
+        least, second, _ = sorted(losses.values())
+        assert losses[guess.lang_pred] == pytest.approx(least) and guess.ambiguous == (second < 10 * least)
+        assert guess.score == pytest.approx(1 / sum(least / value for value in losses.values()), rel=1e-4)
+
+
+def test_a_tie_goes_to_the_first_language(spark):
+    silent = language.LanguageModel(["aa", "bb"], language.codewords(2), np.zeros((2**18, 1)), np.ones((2, 1)))
+    assert predictions(documents(spark, "anything"), silent) == [("aa", 0.5, True)]

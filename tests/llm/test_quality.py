@@ -3,6 +3,8 @@
 import math
 import random
 import re
+import string
+import struct
 from collections import Counter
 
 import pytest
@@ -67,3 +69,42 @@ def test_held_out_labels_are_told_apart(corpus):
     judged = quality.judge(docs, ratios).toPandas().merge(labels.where("doc_id % 2 = 1").toPandas())
     kept = judged[~judged.base_failed].groupby("quality").kept.mean()
     assert kept[1] > 0.99 and kept[0] < 0.15
+
+
+def murmur3(data: bytes, seed: int = 42) -> int:
+    """Spark's ``hash``, which takes each byte after the last whole word as a signed word of its own."""
+
+    def rotated(word: int, bits: int) -> int:
+        word %= 2**32
+        return (word << bits | word >> 32 - bits) % 2**32
+
+    whole = len(data) // 4
+    for word in struct.unpack(f"<{whole}i{len(data) - 4 * whole}b", data):
+        seed = rotated(seed ^ rotated(word * 0xCC9E2D51, 15) * 0x1B873593, 13) * 5 + 0xE6546B64
+    seed = (seed ^ len(data)) % 2**32
+    for shift, factor in ((16, 0x85EBCA6B), (13, 0xC2B2AE35), (16, 1)):
+        seed = (seed ^ seed >> shift) * factor % 2**32
+    return seed
+
+
+def plain_buckets(text: str) -> list[int]:
+    marks = re.escape(string.punctuation)
+    tokens, buckets = re.findall(rf"[^\s{marks}]+|[{marks}]+", text, re.ASCII), []
+    for token, following in zip(tokens, [*tokens[1:], None]):
+        single = murmur3(token.encode())
+        pair = murmur3(single.to_bytes(4, "little"))
+        buckets += single, murmur3(following.encode(), pair) if following else pair
+    return [bucket % quality.BUCKETS for bucket in buckets]
+
+
+def test_every_ratio_agrees_with_plain_counting(spark):
+    texts = [prose(seed, 40) + " é日本 ###junk!!" * (seed % 4) for seed in range(40)] + [prose(99, 30_000), ""]
+    buckets = list(map(plain_buckets, texts))
+    raw, trusted = (Counter(bucket for own in chosen for bucket in own) for chosen in (buckets, buckets[::4]))
+    share = trusted.total() / raw.total()
+    ratios = {bucket: math.log(0.9 * (trusted[bucket] + 2) / (count * share + 2) + 0.1) for bucket, count in raw.items()}
+    expected = [sum(map(ratios.get, own)) / max(len(own), 1) for own in buckets]
+
+    docs = documents(spark, *texts)
+    judged = quality.judge(docs, quality.fit_log_ratios(docs, docs.where("doc_id % 4 = 0")))
+    assert [ratio for _, ratio in values(judged, "doc_id", "log_ratio")] == pytest.approx(expected, abs=1e-6)

@@ -1,9 +1,13 @@
 """The chain on held-out texts. The offensive words are made up for the tests."""
 
+import math
 import random
+import re
+from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from jamhouse.llm import jobs, toxicity
 from jamhouse.llm.corpus import Corpus
@@ -96,3 +100,37 @@ def test_held_out_labels_of_the_sample(spark, large_data_dir):
     held_out = docs.join(labels.where("doc_id % 4 = 0"), "doc_id").select("toxic", flagged.alias("flagged")).toPandas()
     rates = held_out.groupby("toxic").flagged.mean()
     assert rates[1] > 0.85 and rates[0] < 0.005
+
+
+def plain_terms(text: str) -> Counter:
+    words = re.findall(r"\w+|[^\w\s]+", text.lower())
+    return Counter([*words, *(f"{word[:letters]}-" for word in words for letters in (3, 5, 7) if len(word) > letters)])
+
+
+def test_a_chain_is_the_optimum_of_its_loss_and_scores_as_plain_loops_do(spark):
+    chance = random.Random(3)
+    texts = [" ".join([prose(seed, 20), *chance.choices(INSULTS + THREATS, k=seed % 4 // 2 * 2)]) for seed in range(200)]
+    texts.append(f"{prose(-1, 100_000)} Grobnak!")
+    truth = [(at, int(any(map(text.lower().count, INSULTS))), int("smitefang" in text), 0) for at, text in enumerate(texts)]
+    docs = documents(spark, *texts)
+    trained = toxicity.train(docs, spark.createDataFrame(truth, LABELS), CATEGORIES[:2])
+    terms = trained.terms.to_pylist()
+    features = [[math.log1p(counts[term]) for term in terms] for counts in map(plain_terms, texts)]
+
+    expected = [[] for _ in texts]
+    for link in trained.links.values():
+        for earlier, own in zip(expected, features):
+            score = link.bias + sum(x * w for x, w in zip([*own, *earlier], [*link.term_weights, *link.earlier_weights]))
+            earlier.append(1 / (1 + math.exp(-score)))
+    assert np.array(scores(docs, trained)) == pytest.approx(np.array(expected))
+
+    errors = [chances[0] - labels[1] for chances, labels in zip(expected, truth)]
+    used = {at: weight for at, weight in enumerate(trained.links["insult"].term_weights) if weight}
+    slopes = [sum(error * own[at] for error, own in zip(errors, features)) + 0.3 + 0.02 * used[at] for at in used]
+    assert {terms[at][:3] for at in used} == {word[:3] for word in INSULTS}
+    assert max(map(abs, [sum(errors), *slopes])) < 0.02
+
+
+def test_a_probability_of_one_half_is_toxic(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(jobs, "harm_probabilities", lambda *_: F.expr("struct(0D AS spam, 0.5D AS toxic)"))
+    assert jobs.score_toxicity(spark, data_dir).first().toxic
