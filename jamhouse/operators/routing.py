@@ -7,30 +7,34 @@ tile. They take turns: what is a border in one lies deep inside a tile of the ot
 
 A tile's *ports* are the nodes that it shares with other tiles of its tiling. All that it needs to know of the rest of
 the network is what other edges bring to these, and the other tiling, which has just settled those edges, tells it.
-Only tiles that got news run again, and only for the batches of origins that the news is about. The search ends when
-no message changes. Tiles divide edges rather than nodes, so even a junction with a third of all edges is spread out.
+All messages are one table, in which those that have just come or gone are *news*. A semi-join with the news picks the
+tiles that run again, and for which batches of origins. The search ends when there is none. Tiles divide edges rather
+than nodes, so even a junction with a third of all edges is spread out.
 
 Where there are more cores than tiles, the batches are dealt into *lanes*, each with its own copy of the tiles.
 """
 
 import math
-from collections.abc import Callable, Collection, Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from functools import partial
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from jamhouse.functions.numeric import clamp
 from jamhouse.operators import tiles
-from jamhouse.operators.conform import union_all
+from jamhouse.operators.conform import conform
 from jamhouse.operators.ranking import numbered
-from jamhouse.session import written
+from jamhouse.session import release, written
 
 EDGES_PER_TILE = 250_000
 # Origins with consecutive numbers should lie near each other: a batch is searched again if one of its origins has news.
 ORIGINS_PER_BATCH = tiles.LOTS
+# Sender and receiver are tasks, or -1 for the start. A message that has been taken back is not valid, but still news.
+_MAIL_SCHEMA = f"sender long, receiver long, {tiles.MESSAGE_FIELDS}, is_valid boolean, is_news boolean"
 
 Step = Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]
 
@@ -107,30 +111,6 @@ def with_tiles(edges: DataFrame, edges_per_tile: int = EDGES_PER_TILE) -> DataFr
     return rows.drop("across", "along", "band")
 
 
-class _Mail:
-    """The latest messages of every task. Each turn's are written once, and stay valid until their sender runs again."""
-
-    def __init__(self):
-        self._turns: list[tuple[DataFrame, set[int]]] = []
-
-    def post(self, senders: set[int], messages: DataFrame) -> set[int]:
-        """Replace all messages of the ``senders``, and return the receivers for whom that changes anything."""
-        changed = stored = written(messages)
-        replaced = [rows.where(_among("sender", valid & senders)) for rows, valid in self._turns if valid & senders]
-        if replaced:
-            earlier = union_all(*replaced)
-            changed = stored.subtract(earlier).union(earlier.subtract(stored))
-        self._turns = [(rows, valid - senders) for rows, valid in self._turns if valid - senders]
-        self._turns.append((stored, senders))
-        return _receivers(changed)
-
-    def receivers(self) -> set[int]:
-        return _receivers(union_all(*self.tables(), fill=True))
-
-    def tables(self) -> list[DataFrame]:
-        return [rows.where(_among("sender", valid)) for rows, valid in self._turns]
-
-
 class _Network:
     """Both tilings, held by the executors with a partition per tile and lane. A *task* is one tile with one batch."""
 
@@ -158,59 +138,64 @@ class _Network:
         # Only once the cache is filled does Spark know its layout, and leave the edges where they are in every turn.
         self.edges.count()
 
-    def spread(self, method: tiles.Method) -> list[_Mail]:
-        """Carry routes from the origins to all ports."""
-        starts = self._origins.join(self._ports, "node").selectExpr(
-            "-1L AS sender", f"{self._task('tile')} AS receiver", "origin", "node", "0D AS cost", "1D AS routes"
-        )
-        mail = _Mail()
-        self._settle(partial(tiles.arrivals, method), [mail], mail.post({-1}, starts))
-        return [mail]
+    def spread(self, method: tiles.Method) -> DataFrame:
+        """Carry routes from the origins to all ports, and return the messages that hold in the end."""
+        starts = self._origins.join(self._ports, "node").withColumn("receiver", F.expr(self._task("tile")))
+        return self._settle(partial(tiles.arrivals, method), _first_mail(starts, routes=1))
 
-    def flood(self, step: Step) -> list[_Mail]:
+    def flood(self, step: Step) -> DataFrame:
         """Settle a step that starts in all tiles at once, each of which is woken by an empty message."""
-        calls = self.edges.selectExpr("-1L AS sender", "bigint(tile) AS receiver").distinct()
-        mail = _Mail()
-        self._settle(step, [mail], mail.post({-1}, calls))
-        return [mail]
+        return self._settle(step, _first_mail(self.edges.selectExpr("tile AS receiver").distinct()))
 
-    def gather(self, method: tiles.Method) -> list[_Mail]:
+    def gather(self, method: tiles.Method) -> DataFrame:
         """After :meth:`spread`, carry the weight of the routes' destinations back to the origins."""
-        (outward,), inward = self.spread(method), _Mail()
-        self._settle(partial(tiles.returns, method), [outward, inward], outward.receivers())
-        return [outward, inward]
+        outward = self.spread(method)
+        calls = _first_mail(outward.select("receiver").distinct(), is_valid=False)
+        return outward.union(self._settle(partial(tiles.returns, method), calls, settled=outward))
 
-    def read_out(self, mails: list[_Mail], step: Step, schema: str) -> DataFrame:
+    def read_out(self, mail: DataFrame, step: Step, schema: str) -> DataFrame:
         """Apply a last step to the first tiling, which covers every edge once."""
-        return written(self._run(step, schema, mails, self._of_tiling(mails[0].receivers(), 0)))
-
-    def _settle(self, step: Step, mails: list[_Mail], due: set[int]) -> None:
-        tiling = 0
-        while due:
-            if tasks := self._of_tiling(due, tiling):
-                listeners = self._ports.where(f"tile % 2 != {tiling}").selectExpr("node", "tile AS listener")
-                found = self._run(step, tiles.MESSAGE_SCHEMA, mails, tasks).join(listeners, "node")
-                addresses = {"sender": F.expr(self._task("tile")), "receiver": F.expr(self._task("listener"))}
-                sent = found.where("listener != other_tile").withColumns(addresses).drop("tile", "listener")
-                due = due - tasks | mails[-1].post(tasks, sent)
-            tiling = 1 - tiling
-
-    def _run(self, step: Step, schema: str, mails: list[_Mail], tasks: set[int]) -> DataFrame:
-        tables = [table for mail in mails for table in mail.tables()]
-        inbox = union_all(*tables, fill=True).where(_among("receiver", tasks))
+        inbox = mail.where(self._is_for_tiling(0))
+        return written(self._run(step, schema, inbox, inbox))
+
+    def _settle(self, step: Step, first: DataFrame, settled: DataFrame | None = None) -> DataFrame:
+        """Let the tilings take turns until there is no news. Tasks also read any ``settled`` messages."""
+        mail, tiling = written(first), 0
+        while not mail.where("is_news").isEmpty():
+            following = written(self._turn(step, mail, settled, tiling))
+            release(mail)
+            mail, tiling = following, 1 - tiling
+        return mail
+
+    def _turn(self, step: Step, mail: DataFrame, settled: DataFrame | None, tiling: int) -> DataFrame:
+        """Run the tiling's tasks that have news. What they send takes the place of all that they sent before."""
+        is_own, message = self._is_for_tiling(tiling), mail.columns[:-2]
+        due = mail.where(f"is_news AND {is_own}").select("receiver").distinct()
+        inbox = (mail if settled is None else mail.union(settled)).where("is_valid").join(due, "receiver", "left_semi")
+        listeners = self._ports.where(f"tile % 2 != {tiling}").selectExpr("node", "tile AS listener")
+        found = self._run(step, f"tile int, {tiles.MESSAGE_FIELDS}", inbox, due).join(listeners, "node")
+        addresses = {"sender": F.expr(self._task("tile")), "receiver": F.expr(self._task("listener"))}
+        sent = found.where("listener != other_tile").withColumns(addresses).selectExpr(*message, "false", "true", "false")
+
+        earlier = mail.join(due.selectExpr("receiver AS sender", "true AS has_run"), "sender", "left").selectExpr(
+            *message, "is_valid AS was", "is_valid AND has_run IS NULL AS stays", f"is_news AND NOT {is_own} AS unread"
+        )
+        flags = "max(stays) AS is_valid", "max(unread) OR max(stays) != max(was) AS is_news"
+        return earlier.union(sent).groupBy(message).agg(*map(F.expr, flags)).where("is_valid OR is_news")
+
+    def _run(self, step: Step, schema: str, inbox: DataFrame, due: DataFrame) -> DataFrame:
         group = f"int(receiver div {self._batches} * {self._lanes} + receiver % {self._batches} % {self._lanes})"
-        inbox = inbox.withColumn("to_group", F.expr(group)).drop("receiver")
-        inbox = inbox.fillna(0).repartitionById(self._groups, "to_group")
-        groups = {task // self._batches * self._lanes + task % self._batches % self._lanes for task in tasks}
-        busy = self.edges.where(_among("group", groups))
-        both = inbox.groupBy("to_group").cogroup(busy.groupBy("group"))
+        inbox = inbox.withColumn("to_group", F.expr(group)).drop("receiver", "is_valid", "is_news")
+        # There are no more groups than partitions, and broadcasting them leaves the edges where they are.
+        busy = self.edges.join(F.broadcast(due.selectExpr(f"{group} AS group").distinct()), "group", "left_semi")
+        both = inbox.repartitionById(self._groups, "to_group").groupBy("to_group").cogroup(busy.groupBy("group"))
         return both.applyInPandas(lambda messages, edges: step(messages, edges), schema)
 
     def _task(self, tile: str) -> str:
         return f"bigint({tile}) * {self._batches} + origin div {ORIGINS_PER_BATCH}"
 
-    def _of_tiling(self, tasks: set[int], tiling: int) -> set[int]:
-        return {task for task in tasks if task // self._batches % 2 == tiling}
+    def _is_for_tiling(self, tiling: int) -> str:
+        return f"(receiver div {self._batches} % 2 = {tiling})"
 
 
 @contextmanager
@@ -231,9 +216,8 @@ def _ports(members: DataFrame, origins: DataFrame) -> DataFrame:
     return ports.selectExpr("tile", "node", "shared[1 - tile % 2] AS is_heard", "is_origin")
 
 
-def _receivers(messages: DataFrame) -> set[int]:
-    return {row.receiver for row in messages.select("receiver").distinct().collect()}
-
-
-def _among(column: str, numbers: Collection[int]) -> str:
-    return f"{column} IN ({', '.join(map(str, numbers)) or 'NULL'})"
+def _first_mail(addressed: DataFrame, **values: int | bool) -> DataFrame:
+    """News from the start to each ``receiver``. Fields that neither the rows nor ``values`` give are 0."""
+    schema = StructType.fromDDL(_MAIL_SCHEMA)
+    usual = dict.fromkeys(schema.names, 0) | {"sender": -1, "is_valid": True, "is_news": True}
+    return conform(addressed, schema, **usual | values)

@@ -12,8 +12,8 @@ import pandas as pd
 
 # Going out, a message says what the edges of one ``other_tile`` bring to a node. Coming back, it has no finite cost and
 # gives the weight of the destinations that lie ``onward`` along such edges.
-MESSAGE_SCHEMA = """
-    tile int, origin long, node long, other_tile int,
+MESSAGE_FIELDS = """
+    origin long, node long, other_tile int,
     cost double, routes double, hops int, last_edge long, length_m double, onward double
 """
 ROUTE_SCHEMA = "origin long, node long, cost double, hops int, last_edge long, length_m double"

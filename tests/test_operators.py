@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from jamhouse.operators import constraints, quantiles, ranking, routing, sampling, series, tiles
+from jamhouse.operators import constraints, nearest, quantiles, ranking, routing, sampling, series, tiles
 from jamhouse.operators.components import connected_components
 from jamhouse.operators.conform import conform
 from jamhouse.operators.dedupe import absent_from, keep_highest
@@ -42,6 +42,27 @@ def test_salted_join_spreads_hot_and_null_keys_over_all_tasks(strained):
     assert (tasks[0], tasks[-1], tasks[200]) == (3, 3, 1)
 
 
+def test_places_that_share_their_nearest_target_are_spread_over_tasks(strained, monkeypatch):
+    joined = []
+
+    def noting(*arguments, **options):
+        joined.append(lookup(*arguments, **options))
+        return joined[-1]
+
+    monkeypatch.setattr(nearest, "lookup", noting)
+    places = strained.range(900).selectExpr("4.2D + id % 30 * 1e-5 AS lat", "9.1D + id div 30 * 1e-5 AS lon")
+    targets = strained.range(1, 4).selectExpr("4.2D - id * 1e-4 AS lat", "9.1D AS lon")
+    assert values(nearest.nearest_targets(places, targets), "target_lat") == [pytest.approx(4.1999)] * 900
+    per_task = values(joined[-1].groupBy(F.spark_partition_id()).count(), "count")
+    assert max(per_task) < 0.45 * sum(per_task)
+
+
+def test_long_top_lists_are_cut_in_each_partition_first(strained):
+    best = ranking.top_per_group(strained.range(6000).withColumn("k", F.col("id") % 2), ["k"], 1500, F.desc("id"))
+    assert values(best, "id", "rang") == [(number, (5999 - number) // 2 + 1) for number in range(3000, 6000)]
+    assert re.search(r"hashpartitioning\(k#\w+, _part", plan_of(best))
+
+
 def test_the_pairs_of_one_key_are_formed_by_all_tasks(strained):
     left, right = skewed(strained), strained.range(90).selectExpr("id AS other", "if(id < 60, 0, id + 100) AS k")
     pairs = paired(left, right, ["k"], by=("id", "other"), rows_per_block=20)
