@@ -1,38 +1,55 @@
 """From raw documents to token files for training: filter, deduplicate, decontaminate, mix and encode.
 
 Each stage takes all that the one before it kept. Its result is written as Parquet in the shared folder and read again,
-so a lost executor repeats work of one stage only.
+so a lost executor repeats work of one stage only. Every stage reads texts of any length whole and gives no rows for an
+empty table. All but the last pass any further columns on unchanged, whatever their names.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from jamhouse.llm import decontamination, jobs, mixing, simhash
 from jamhouse.llm.corpus import Corpus
-from jamhouse.session import written
+from jamhouse.session import release, written
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier chain, trained on the labelled documents, finds toxic."""
+    """Drop what a classifier chain, trained on the labelled documents, finds toxic with a probability of 0.5 or more.
+
+    Null and empty texts are judged as texts without any known term, and repeated rows go or stay together.
+    """
     return docs.where(jobs.harm_probabilities(docs, Corpus(spark, sf_dir).labels).toxic < jobs.TOXIC_FROM)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near duplicates."""
+    """Keep one row of each group of near duplicates: that with the least id, and of repeated rows one.
+
+    Null, empty and blank texts all have the fingerprint 0, and so are one group.
+    """
     return simhash.deduplicated(docs, **jobs.SIMHASH)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that contain an item of the benchmark."""
+    """Drop the documents that contain four fifths or more of an item of the benchmark.
+
+    Null and empty texts stay, and repeated rows go or stay together.
+    """
     return decontamination.decontaminated(docs, Corpus(spark, sf_dir).benchmark)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents until each source has its share. Copies keep their ``doc_id``."""
+    """Repeat or leave out documents until each source has its share. Copies keep their ``doc_id``.
+
+    A null source is one more source, the last. Texts without words get only their source's whole copies. The draw
+    depends on the rows alone, so reruns agree, and repeated rows are all taken or all left.
+    """
     return mixing.mixed(docs, jobs.MIX)
 
 
 def store_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write the token store, and list the place, length and checksum of each document in it."""
+    """Write the token store, and list the place, length and checksum of each document in it.
+
+    A null or empty text is just the end token. Rows with the same id are stored one after the other, each in full.
+    """
     return jobs.stored_tokens(docs)
 
 
@@ -47,7 +64,9 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents of a corpus folder, and return the listing of the token store."""
-    docs = Corpus(spark, sf_dir).documents
+    docs, superseded = Corpus(spark, sf_dir).documents, []
     for _, stage in STAGES:
         docs = written(stage(spark, docs, sf_dir))
+        release(*superseded)
+        superseded = [docs]
     return docs
