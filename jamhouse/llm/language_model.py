@@ -36,7 +36,7 @@ from jamhouse.session import release
 STEPS_PER_DECADE = 64
 # Heaps' law: how the number of different words grows with the number of tokens.
 _VARIETY_EXPONENT = 0.75
-_TOKENS_PER_SEARCH = 2**20
+_TOKENS_PER_SEARCH = 2**18
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -44,7 +44,7 @@ _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 class Sizes:
     """The tokens that one shard learns from or one task scores, and the words to broadcast. No score depends on them."""
 
-    shard_tokens: int = 2**21
+    shard_tokens: int = 2**20
     common_words: int = COMMON_WORDS
 
 
