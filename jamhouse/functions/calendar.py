@@ -111,7 +111,6 @@ ATTRIBUTES: dict[str, Callable[[Column], Column]] = {
 }
 # The attributes that single out stretches of days, rather than parts of every week.
 DAY_PERIODS = ("annee", "trimestre", "saison", "mois", "nom_mois", "semaine_annee", "jour_mois", "date_complete")
-PERIODS = (*DAY_PERIODS, "date_heure")
 
 
 def calendar_attributes(*names: str) -> dict[str, Column]:

@@ -175,13 +175,14 @@ class _Network:
         listeners = self._ports.where(f"tile % 2 != {tiling}").selectExpr("node", "tile AS listener")
         found = self._run(step, f"tile int, {tiles.MESSAGE_FIELDS}", inbox, due).join(listeners, "node")
         addresses = {"sender": F.expr(self._task("tile")), "receiver": F.expr(self._task("listener"))}
-        sent = found.where("listener != other_tile").withColumns(addresses).selectExpr(*message, "false", "true", "false")
+        sent = found.where("listener != other_tile").withColumns(addresses)
 
+        fresh = sent.selectExpr(*message, "false AS was", "true AS stays", "false AS unread")
         earlier = mail.join(due.selectExpr("receiver AS sender", "true AS has_run"), "sender", "left").selectExpr(
             *message, "is_valid AS was", "is_valid AND has_run IS NULL AS stays", f"is_news AND NOT {is_own} AS unread"
         )
         flags = "max(stays) AS is_valid", "max(unread) OR max(stays) != max(was) AS is_news"
-        return earlier.union(sent).groupBy(message).agg(*map(F.expr, flags)).where("is_valid OR is_news")
+        return earlier.union(fresh).groupBy(message).agg(*map(F.expr, flags)).where("is_valid OR is_news")
 
     def _run(self, step: Step, schema: str, inbox: DataFrame, due: DataFrame) -> DataFrame:
         group = f"int(receiver div {self._batches} * {self._lanes} + receiver % {self._batches} % {self._lanes})"

@@ -20,7 +20,8 @@ from jamhouse.session import concurrently
 from jamhouse.sources.inputs import Inputs
 from jamhouse.sources.warehouse import Warehouse
 
-_SHOWN = "id_fait ts id_lieu volume_vehicules vitesse_moyenne_kmh indice_congestion niveau_service flag_incident".split()
+_MEASURES = ["volume_vehicules", "vitesse_moyenne_kmh", "indice_congestion", "niveau_service", "flag_incident"]
+_SHOWN = ["id_fait", "ts", "id_lieu", *_MEASURES]
 
 
 def find_facts(
@@ -47,7 +48,8 @@ def find_facts(
         if wanted is not None:
             facts = facts.where(F.col(column) == wanted)
     if district is not None:
-        facts = belonging_to(facts, warehouse.places.read().where(F.col("quartier") == district), "id_lieu", by="id_fait")
+        places = warehouse.places.read().where(F.col("quartier") == district)
+        facts = belonging_to(facts, places, "id_lieu", by="id_fait")
     return facts
 
 

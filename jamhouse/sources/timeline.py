@@ -13,9 +13,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jamhouse.functions import clock
-from jamhouse.functions.calendar import PERIODS, calendar_attributes
+from jamhouse.functions.calendar import DAY_PERIODS, calendar_attributes
 from jamhouse.sources.tables import Table
 
+_PARTS = {
+    "annee": F.year,
+    "trimestre": F.quarter,
+    "mois": F.month,
+    "semaine_annee": F.weekofyear,
+    "jour_mois": F.day,
+    "date_complete": lambda ts: ts.cast("date"),
+}
+
 
 def with_range(rows: DataFrame) -> DataFrame:
     """Add ``range_start``, the partition of each row's ``ts``. Writing fails if that is not the start of a slot."""
@@ -36,7 +45,7 @@ def on_timeline(table: Table) -> DataFrame:
         week.withColumn("range_start", F.explode(F.split(F.lit(" ".join(starts)), " ").cast("array<date>")))
         .withColumn("ts", clock.slot_timestamp(F.unix_date("range_start") * clock.SLOTS_PER_DAY + F.col("id")))
         .withColumn("id_temps", clock.time_key(F.col("ts")))
-        .withColumns(calendar_attributes(*(name for name in PERIODS if name in rows.columns)))
+        .withColumns(calendar_attributes(*(name for name in DAY_PERIODS if name in rows.columns)))
     )
     keys = ["range_start", time]
     untimed = rows.drop(*(name for name in timeline.columns if name not in keys))
@@ -44,8 +53,9 @@ def on_timeline(table: Table) -> DataFrame:
 
 
 def with_computed_periods(calendar: DataFrame) -> DataFrame:
-    """The same calendar, with its dates, months and years written as functions of ``id_temps``.
+    """The same calendar, with its periods written as functions of ``date_heure``, and that as one of ``id_temps``.
 
-    A condition on them is then one on the key, which Spark carries across a join on that key to the facts' timeline.
+    A condition on a year or month is then one on either key, which Spark carries across a join to the facts' timeline.
     """
-    return calendar.withColumns(calendar_attributes(*(name for name in PERIODS if name in calendar.columns)))
+    timed = calendar.withColumns(calendar_attributes("date_heure", "nom_mois", "saison"))
+    return timed.withColumns({name: part(timed.date_heure) for name, part in _PARTS.items() if name in timed.columns})

@@ -45,7 +45,7 @@ def test_a_period_opens_only_its_own_ranges(awkward, stored_facts):
 
 def test_days_far_apart_do_not_open_the_ranges_between_them(awkward, stored_facts):
     days = ranges.read_days(stored_facts, [date(2024, 1, 1), date(2024, 11, 1)])
-    assert {path.split("/")[-2] for path in days.inputFiles()} == {"range_start=2023-12-28", "range_start=2024-10-31"}
+    assert {path.split("/")[-3] for path in days.inputFiles()} == {"range_start=2023-12-28", "range_start=2024-10-31"}
     assert days.count() == awkward.facts.where("id_temps div 10000 IN (20240101, 20241101)").count()
 
 

@@ -101,14 +101,16 @@ def test_accepted_lines_take_no_text_through_the_shuffle(strained, awkward_dir,
 
 
 def test_first_edges_and_dominant_levels_are_found_by_hashing(strained, data_dir):
-    for rows in (distinct_segments(Inputs(strained, data_dir).road_edges), JOBS["mart_hourly_traffic"](strained, data_dir)):
+    segments = distinct_segments(Inputs(strained, data_dir).road_edges)
+    for rows in (segments, JOBS["mart_hourly_traffic"](strained, data_dir)):
         assert {step for step in operators(plan_of(rows)) if step.endswith("Aggregate")} == {"HashAggregate"}
 
 
 @pytest.mark.parametrize("max_labels", [255, 2])
 def test_the_most_frequent_label_may_be_any_text(spark, max_labels):
     counts = [(1, "B", 3), (1, "A", 2), (2, "e", 5), (2, "FF", 5), (2, "é", 5), (3, "", 2**40), (3, "A", 2**40 - 1)]
-    totals = spark.createDataFrame([*counts, (4, None, 2), (4, "A", 1), (5, "\N{AUTOMOBILE}", 1)], ["k", "label", "facts"])
+    counts += [(4, None, 2), (4, "A", 1), (5, "\N{AUTOMOBILE}", 1)]
+    totals = spark.createDataFrame(counts, ["k", "label", "facts"])
     found = totals.groupBy("k").agg(most_frequent("label", totals, max_labels).alias("label"))
     assert values(found, "k", "label") == [(1, "B"), (2, "FF"), (3, ""), (4, None), (5, "\N{AUTOMOBILE}")]
 

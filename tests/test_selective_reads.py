@@ -82,8 +82,8 @@ def files_of(warehouse: Warehouse, name: str, ranges: list[date]) -> int:
 def test_a_condition_on_time_opens_only_its_ranges(stored, facts, condition):
     count, ranges = facts.where(condition).agg(F.count("*"), F.collect_set("range_start")).first()
     assert len(ranges) < len(stored.facts.partitions())
-    stored_in = {"fait_trafic": "fait_trafic", "stg_trafic": "fait_trafic", "fait_trafic_enrichi": "fait_trafic_enrichi"}
-    for name, table in stored_in.items():
+    for name in ("fait_trafic", "stg_trafic", "fait_trafic_enrichi"):
+        table = "fait_trafic" if name == "stg_trafic" else name
         found = scanning(stored.spark.sql(f"SELECT id_fait FROM {name} WHERE {condition}"), table)
         assert (found.result.num_rows, found.files) == (count, files_of(stored, table, ranges)), name
 
@@ -98,6 +98,7 @@ def test_a_condition_on_time_opens_only_its_ranges(stored, facts, condition):
             "WHERE date_complete >= '2024-02-01' AND quartier = 'Pont'",
             "fait_trafic",
         ),
+        ("fait_trafic_enrichi JOIN dim_temps ON ts = date_heure WHERE mois = 2", "fait_trafic_enrichi"),
         ("fait_trafic WHERE id_temps BETWEEN 202402010000 AND 202402292355", "fait_trafic"),
         ("fait_trafic_enrichi WHERE date_complete > '2024-01-31'", "fait_trafic_enrichi"),
         ("vm_trafic_horaire WHERE annee = 2024 AND mois = 2", "vm_trafic_horaire"),
@@ -139,7 +140,7 @@ def test_a_time_that_starts_no_slot_is_refused_rather_than_hidden(spark, warehou
         ({"district": "Nord"}, "id_lieu IN (7, 8, 41)", 6 * WEEK),
         ({"district": "nord"}, "false", 0),
         ({"incidents": True}, "flag_incident", PLACES * WEEK // 300),
-        ({"level": "F", "start": datetime(2024, 2, 3, 12)}, "niveau_service = 'F' AND ts >= '2024-02-03 12:00'", 29 * 24),
+        ({"level": "F", "start": datetime(2024, 2, 3)}, "niveau_service = 'F' AND ts >= '2024-02-03'", 29 * 24),
         ({"district": "Pont", "end": datetime(2023, 12, 7)}, "id_lieu = 1 AND ts < '2023-12-07'", 6 * 24),
     ],
 )
