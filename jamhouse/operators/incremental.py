@@ -11,17 +11,22 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jamhouse.sources.tables import Table, partition_of
+from jamhouse.sources.tables import Table, is_clustered, partition_of
 
 Stamps = Mapping[str, str]
 
 
 def file_stamps(table: Table) -> Stamps:
-    """For each partition, a digest of its folders. Any append, correction or removal there changes it."""
-    folders = defaultdict(list)
-    for folder in sorted(table.version().folders):
+    """For each partition, a digest of its folders. Any append, correction or removal there changes it.
+
+    Compaction changes no row. If it notes the ``stamps_before``, these hold until the partition is written to again.
+    """
+    version, folders = table.version(), defaultdict(list)
+    for folder in sorted(version.folders):
         folders[partition_of(folder)].append(folder)
-    return {name: hashlib.sha256(" ".join(own).encode()).hexdigest()[:16] for name, own in folders.items()}
+    stamps = {name: hashlib.sha256(" ".join(own).encode()).hexdigest()[:16] for name, own in folders.items()}
+    compacted = {name for name, own in folders.items() if all(map(is_clustered, own))}
+    return stamps | {name: stamp for name, stamp in version.notes.get("stamps_before", {}).items() if name in compacted}
 
 
 def member_stamps(usage: DataFrame, partition: str, members: DataFrame, key: str) -> Stamps:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from jamhouse.functions import clock
 from jamhouse.operators.conform import as_doubles
 from jamhouse.operators.constraints import require_none
+from jamhouse.operators.incremental import file_stamps
 from jamhouse.operators.merge import touched_partitions
 from jamhouse.operators.series import with_timestamp
 from jamhouse.sources.inputs import Inputs
@@ -107,7 +108,8 @@ def compact(table: Table, today: date | None = None, cold_after_days: int = COLD
         today = table.read(stored_ranges(table)[-1:]).agg(F.max("ts").cast("date")).first()[0]
     cold = sorted(start for start in loose if start + timedelta(clock.RANGE_DAYS + cold_after_days) <= today)
     if cold:
-        table.replace_partitions(table.read(cold), cold, cluster_by=["id_lieu", F.desc("ts"), "id_fait"])
+        order = ["id_lieu", F.desc("ts"), "id_fait"]
+        table.replace_partitions(table.read(cold), cold, cluster_by=order, stamps_before=file_stamps(table))
     return cold
 
 

@@ -94,6 +94,15 @@ def test_changed_places_reach_the_marts_without_reading_a_fact(spark, loaded):
     assert_marts_equal_a_recomputation(loaded)
 
 
+def test_compaction_leaves_the_totals_valid_and_hides_no_change(loaded):
+    range_totals.update_totals(loaded)
+    add_day(loaded)
+    assert len(ranges.compact(loaded.facts)) == 2
+    assert range_totals.update_totals(loaded) == [MARCH]
+    add_day(loaded)
+    assert range_totals.update_totals(loaded) == [MARCH]
+
+
 def test_a_refresh_makes_up_for_one_that_stopped_or_used_other_facts(spark, loaded):
     marts.publish_marts(loaded, star_of(loaded)._replace(facts=builders.facts(spark, {}, {"id_temps": 202212250000})))
     with crash_when_publishing("vm_trafic_horaire"), pytest.raises(Crash):
