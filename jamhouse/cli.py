@@ -94,7 +94,7 @@ def _adopt(args: argparse.Namespace) -> None:
 def _daily_load(args: argparse.Namespace) -> None:
     """Load landed roads, weather and readings, and refresh the marts."""
     warehouse = _warehouse(args)
-    daily_load(Inputs(warehouse.spark, args.data), warehouse, args.run_id)
+    daily_load(Inputs(warehouse.spark, args.data), warehouse, args.run_id, batch_id=args.batch_id)
 
 
 def _load_files(args: argparse.Namespace) -> None:
@@ -104,7 +104,7 @@ def _load_files(args: argparse.Namespace) -> None:
         lines = parse_lines(lines_of_files(warehouse.spark, args.files))
         load_lines(warehouse, lines, args.batches, batch_id=args.batch_id)
     else:
-        commit_staged(warehouse, args.batches, batch_id=args.batch_id)
+        commit_staged(warehouse, args.batches)
     _deliver(account_for_lines(warehouse), args)
 
 
@@ -179,7 +179,7 @@ def _follow(args: argparse.Namespace) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    data, stored, output = (argparse.ArgumentParser(add_help=False) for _ in range(3))
+    data, stored, output, loading = (argparse.ArgumentParser(add_help=False) for _ in range(4))
     data.add_argument("--data", required=True, help="folder of input tables")
     stored.add_argument("--warehouse", required=True, help="root of the stored warehouse")
     stored.add_argument("--first-day", type=date.fromisoformat, default=Settings.first_day, help="of the calendar")
@@ -187,6 +187,7 @@ def _parser() -> argparse.ArgumentParser:
     output.add_argument("--output", help="new folder for the whole result; without it the first rows are shown")
     output.add_argument("--format", choices=FORMATS, default=PARQUET.source)
     output.add_argument("--rows", type=int, default=20, help="how many rows to show")
+    loading.add_argument("--batch-id", default=DEFAULT_BATCH_ID, help="the name by which the load can be rolled back")
 
     parser = argparse.ArgumentParser(prog="jamhouse", description="A road-congestion warehouse on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -211,12 +212,11 @@ def _parser() -> argparse.ArgumentParser:
     facts.add_argument("--start", type=datetime.fromisoformat, help="included")
     facts.add_argument("--end", type=datetime.fromisoformat, help="excluded")
     adoption = command(_adopt, data, stored)
-    adoption.add_argument("--reclaim", action="store_true", help="then remove this run's unpartitioned copy of the facts")
-    command(_daily_load, data, stored).add_argument("--run-id", default=str(date.today()))
-    load = command(_load_files, stored, output)
+    adoption.add_argument("--reclaim", action="store_true", help="then remove this run's unpartitioned facts")
+    command(_daily_load, data, stored, loading).add_argument("--run-id", default=str(date.today()))
+    load = command(_load_files, stored, output, loading)
     load.add_argument("--files", help="a file, folder or glob")
     load.add_argument("--batches", type=int, default=1)
-    load.add_argument("--batch-id", default=DEFAULT_BATCH_ID, help="the name by which the load can be rolled back")
     command(_merge_places, data, stored).add_argument("--effective", type=date.fromisoformat, default=date.today())
     command(_repair, stored).add_argument("table", choices=REPAIRS)
     command(_roll_back, stored).add_argument("batch", help="the exact batch_id")

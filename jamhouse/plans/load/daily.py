@@ -22,7 +22,7 @@ from jamhouse.plans.ingest.measures import MEASURES, derive_measures, publish_me
 from jamhouse.plans.ingest.roads import SEGMENTS, publish_segments
 from jamhouse.plans.ingest.weather import WEATHER, publish_weather
 from jamhouse.plans.load.calendar import load_calendar
-from jamhouse.plans.load.facts import load_lines
+from jamhouse.plans.load.facts import DEFAULT_BATCH_ID, load_lines
 from jamhouse.plans.load.landed import mark_covered, pending_readings
 from jamhouse.plans.load.places import load_places
 from jamhouse.plans.load.setup import set_up
@@ -48,7 +48,7 @@ class Stage(NamedTuple):
     makes: Sequence[Table]
 
 
-def daily_stages(inputs: Inputs, warehouse: Warehouse) -> list[list[Stage]]:
+def daily_stages(inputs: Inputs, warehouse: Warehouse, batch_id: str = DEFAULT_BATCH_ID) -> list[list[Stage]]:
     """The stages in waves. Those of one wave depend only on earlier waves, and run side by side."""
     segments, hours, measures = map(warehouse.hand_off, (SEGMENTS, WEATHER, MEASURES))
     readings = screened_readings(warehouse)
@@ -73,7 +73,7 @@ def daily_stages(inputs: Inputs, warehouse: Warehouse) -> list[list[Stage]]:
         [
             Stage(
                 "facts",
-                lambda: load_lines(warehouse, as_lines(derive_measures(readings.read()))),
+                lambda: load_lines(warehouse, as_lines(derive_measures(readings.read())), batch_id=batch_id),
                 needs=[readings, warehouse.calendar, warehouse.places, *lists],
                 makes=[warehouse.facts],
             )
@@ -122,11 +122,13 @@ def _require(tables: Sequence[Table], problem: str) -> None:
         raise FileNotFoundError(f"{problem}: {', '.join(missing)}")
 
 
-def daily_load(inputs: Inputs, warehouse: Warehouse, run_id: str, retry_wait_seconds: float = 300) -> None:
+def daily_load(
+    inputs: Inputs, warehouse: Warehouse, run_id: str, retry_wait_seconds: float = 300, batch_id: str = DEFAULT_BATCH_ID
+) -> None:
     """Run the stages that the run ``run_id`` has not finished yet."""
     journal = Folder(warehouse.spark, f"{warehouse.root}/runs/{run_id}")
     finished = journal.names("*.done")
-    for wave in daily_stages(inputs, warehouse):
+    for wave in daily_stages(inputs, warehouse, batch_id):
         due = [stage for stage in wave if f"{stage.name}.done" not in finished]
         concurrently(warehouse.spark, *(partial(run_stage, stage, journal, retry_wait_seconds) for stage in due))
 

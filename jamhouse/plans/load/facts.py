@@ -132,8 +132,13 @@ def staged_lines(warehouse: Warehouse) -> Table:
     return warehouse.table(STAGING, LINES)
 
 
-def stage_lines(warehouse: Warehouse, parsed: DataFrame, places: DataFrame, events: DataFrame) -> Tally:
-    """Screen and store the lines to load, and quarantine those refused with their text and reason."""
+def stage_lines(
+    warehouse: Warehouse, parsed: DataFrame, places: DataFrame, events: DataFrame, batch_id: str = DEFAULT_BATCH_ID
+) -> Tally:
+    """Screen and store the lines to load, and quarantine those refused with their text and reason.
+
+    The ``batch_id`` is stored with them, so a load that is resumed can still be rolled back as one.
+    """
     staged = staged_lines(warehouse)
     staged.replace(
         screen_lines(parsed, places, events, warehouse.settings).select(
@@ -145,7 +150,8 @@ def stage_lines(warehouse: Warehouse, parsed: DataFrame, places: DataFrame, even
             *GRAIN,
             "id_evenement",
             *MEASURES,
-        )
+        ),
+        batch_id=batch_id,
     )
     measures = staged.read().where(~F.col("reason").eqNullSafe(HEADER))
     refused = measures.where("reason IS NOT NULL").select("line_id", "file_name", "raw_line", "reason")
@@ -166,11 +172,7 @@ def default_member(members: DataFrame, kind: str, code: str) -> int:
 
 
 def commit_staged(
-    warehouse: Warehouse,
-    batches: int = 1,
-    stop_after: int | None = None,
-    batch_id: str = DEFAULT_BATCH_ID,
-    now: datetime | None = None,
+    warehouse: Warehouse, batches: int = 1, stop_after: int | None = None, now: datetime | None = None
 ) -> None:
     """Append the staged lines that are not committed yet, in up to ``batches`` commits of similar size.
 
@@ -192,7 +194,7 @@ def commit_staged(
         "volume_pce": F.col("volume_vehicules"),
         "flag_donnee_manquante": False,
         "date_chargement": clock.at(now),
-        "batch_id": batch_id,
+        "batch_id": staged_lines(warehouse).version().notes.get("batch_id", DEFAULT_BATCH_ID),
     }
     for days in groups[:stop_after]:
         lines = pending.where(F.col("day").between(days[0], days[-1])).drop("file_name", "raw_line", "reason", "day")
@@ -233,8 +235,8 @@ def load_lines(
     batch_id: str = DEFAULT_BATCH_ID,
 ) -> Tally:
     """Stage parsed lines against the warehouse's own dimensions and commit them."""
-    tally = stage_lines(warehouse, parsed, warehouse.places.read(), warehouse.events.read())
-    commit_staged(warehouse, batches, batch_id=batch_id, now=now)
+    tally = stage_lines(warehouse, parsed, warehouse.places.read(), warehouse.events.read(), batch_id)
+    commit_staged(warehouse, batches, now=now)
     return tally
 
 
