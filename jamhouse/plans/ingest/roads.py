@@ -11,6 +11,7 @@ from jamhouse.operators.dedupe import keep_first
 from jamhouse.operators.joins import lookup
 from jamhouse.operators.keywords import containing
 from jamhouse.operators.ranking import top
+from jamhouse.session import concurrently
 from jamhouse.sources import schemas
 from jamhouse.sources.inputs import Inputs
 from jamhouse.sources.tables import Table
@@ -112,17 +113,24 @@ def stored_verdicts(warehouse: Warehouse) -> DataFrame:
     return table.read()
 
 
-def publish_segments(warehouse: Warehouse, edges: DataFrame, rules: DataFrame, now: datetime | None = None) -> None:
-    """Write the verdicts on all names, the segment file and, if there are any, a file of the critical segments."""
-    segments, critical = warehouse.hand_off(SEGMENTS), warehouse.hand_off(CRITICAL_SEGMENTS)
-    verdicts, names = _verdict_table(warehouse), road_names(edges)
-    verdicts.replace(name_verdicts(names, rules))
-    origin = {"source_donnee": MAP_SOURCE, "date_extraction": (now or datetime.now()).isoformat()}
-    segments.replace(
-        conform(with_verdicts(build_segments(edges), verdicts.read(), names), schemas.SEGMENT_FILE, **origin),
-        judged=[segments.version().number + 1, verdicts.version().number],
+def write_segment_file(warehouse: Warehouse, edges: DataFrame, rules: DataFrame, now: datetime | None = None) -> None:
+    """Match each distinct name with the rules once, store the verdicts, and write the segments with their flags."""
+    table, verdicts, names = warehouse.hand_off(SEGMENTS), _verdict_table(warehouse), road_names(edges)
+    segments, _ = concurrently(
+        warehouse.spark, lambda: build_segments(edges), lambda: verdicts.replace(name_verdicts(names, rules))
     )
-    flagged = segments.read().where("est_axe_critique")
+    origin = {"source_donnee": MAP_SOURCE, "date_extraction": (now or datetime.now()).isoformat()}
+    # A CSV file with quoted line breaks is read by one task, so the files are kept even.
+    judged = with_verdicts(segments, verdicts.read(), names).hint("rebalance")
+    versions = [table.version().number + 1, verdicts.version().number]
+    table.replace(conform(judged, schemas.SEGMENT_FILE, **origin), judged=versions)
+
+
+def publish_segments(warehouse: Warehouse, edges: DataFrame, rules: DataFrame, now: datetime | None = None) -> None:
+    """Write the segment file and, if there are any, a second file of the critical segments."""
+    write_segment_file(warehouse, edges, rules, now)
+    critical = warehouse.hand_off(CRITICAL_SEGMENTS)
+    flagged = warehouse.hand_off(SEGMENTS).read().where("est_axe_critique")
     if critical.exists() or not flagged.isEmpty():
         critical.replace(flagged)
 

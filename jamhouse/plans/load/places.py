@@ -11,7 +11,7 @@ from jamhouse.operators.conform import as_doubles, conform
 from jamhouse.operators.constraints import breaks_any, offending_rows, too_long
 from jamhouse.operators.joins import unmatched
 from jamhouse.operators.ranking import highest_key, with_new_keys
-from jamhouse.plans.ingest.roads import SEGMENTS, publish_segments, stored_verdicts, with_rules, with_verdicts
+from jamhouse.plans.ingest.roads import SEGMENTS, stored_verdicts, with_rules, with_verdicts, write_segment_file
 from jamhouse.session import concurrently
 from jamhouse.settings import DEFAULT_SETTINGS, Settings
 from jamhouse.sources import schemas
@@ -93,7 +93,7 @@ def load_place_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
         spark,
         lambda: highest_key(inputs.places, "id_lieu"),
         lambda: warehouse.places.replace(inputs.places),
-        lambda: publish_segments(warehouse, inputs.road_edges, inputs.district_rules),
+        lambda: write_segment_file(warehouse, inputs.road_edges, inputs.district_rules),
     )
     load_places(warehouse)
     added = warehouse.places.read().where(F.col("id_lieu") > last_stored)
