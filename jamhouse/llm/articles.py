@@ -31,15 +31,16 @@ def page_texts(outline: str, lines: str, nodes: Sequence[dict]) -> tuple[int, li
     page, slots = restored(outline, lines, [node["slot"] for node in nodes])
     entries = sorted({(slots[holder], digest_of(block.text), len(block.text)) for holder, block in page.all_blocks()})
     own = without_furniture(page, lambda _, block: block.prose).all_blocks()
-    return digest_of("\n".join([str(slots[page]), *(f"{slots[holder]} {block.text}" for holder, block in own)])), entries
+    described = (f"{slots[holder]} {block.text}" for holder, block in own)
+    return digest_of("\n".join([str(slots[page]), *described])), entries
 
 
 class Wrapper:
     """What one page has in common with the aligned pages of its site, and where it differs.
 
     ``nodes`` has, for each node of the page's shape, its ``slot`` and what is known of that over all pages: the
-    ``pages`` with text in it, their ``texts`` and ``chars``, the ``common`` texts and, once they are summed, its varying
-    ``prose`` and the number of pages on which it is ``seen``.
+    ``pages`` with text in it, their ``texts`` and ``chars``, the ``common`` texts and, once they are summed, its
+    varying ``prose`` and the number of pages on which it is ``seen``.
     """
 
     def __init__(self, outline: str, lines: str, nodes: Sequence[dict]):

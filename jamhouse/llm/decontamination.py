@@ -55,8 +55,9 @@ def leaks_per_document(docs: DataFrame, items: DataFrame, search: Search = Searc
     """Each row's ``doc_id``, if it is ``contaminated``, by ``n_items``, its greatest ``containment``, and ``leaks``.
 
     ``leaks`` lists the ``item_id``, ``containment`` and ``n_words`` of each, in order; the last tells a leak from an
-    item so short that it may occur by chance. Null or empty texts are clean, and so is everything if there are no items.
-    Texts of any length are read whole. Repeated rows of either table count each time, and null ids are passed on.
+    item so short that it may occur by chance. Null or empty texts are clean, and so is everything if there are no
+    items. Texts of any length are read whole. Repeated rows of either table count each time, and null ids are passed
+    on.
     """
     rows, leaks = _with_leaks(docs.select("doc_id", "text"), items, search), F.col("leaks")
     return rows.select(

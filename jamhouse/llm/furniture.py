@@ -1,7 +1,7 @@
 """What the markup of a page says about its menus, adverts, comments and the like.
 
-Comparing pages cannot find all of these, because their text may change from page to page as an article's does. But names
-mislead too, so they are only evidence: it is weighed against the varying prose that the comparison has found.
+Comparing pages cannot find all of these, because their text may change from page to page as an article's does. But
+names mislead too, so they are only evidence: it is weighed against the varying prose that the comparison has found.
 """
 
 import re
@@ -9,7 +9,7 @@ from collections.abc import Callable
 
 from jamhouse.llm.dom import HEADINGS, Block, Element
 
-# The marks of an element. A HINTED one has a suspect word within a name, as "related-work" and "related-gossip" both do.
+# The marks of an element. A HINTED one has a suspect word within a name, as "related-work" and "related-gossip" do.
 # A NAMED one is called nothing else. The tag of a DECLARED one says what it is.
 PLAIN, HINTED, NAMED, DECLARED, COMMENTS = range(5)
 
@@ -84,7 +84,8 @@ def _mark(element: Element, in_article: bool) -> int:
     ignored = element.anchor if _is_named_after_its_heading(element) else None
     names = [name_words(name) for name in element.names.split() if name != ignored and not _NOT_A_PART.match(name)]
     words = set().union(*names)
-    telling = [name for name in names if name & _CLEAR_WORDS or name & _SUSPECT_WORDS and name - _FILLING <= _SUSPECT_WORDS]
+    suspect = [name for name in names if name & _SUSPECT_WORDS]
+    telling = [name for name in suspect if name & _CLEAR_WORDS or name - _FILLING <= _SUSPECT_WORDS]
     if any(name & _COMMENT_WORDS for name in telling):
         return COMMENTS
     if element.tag in _TAGS:
@@ -92,7 +93,7 @@ def _mark(element: Element, in_article: bool) -> int:
     heads_site = (element.tag == "header" or words & _HEADER_WORDS) and not (in_article or words & _ARTICLE_WORDS)
     if telling or heads_site or element.tag == "form":
         return NAMED
-    return HINTED if words & _SUSPECT_WORDS else PLAIN
+    return HINTED if suspect else PLAIN
 
 
 def _is_named_after_its_heading(element: Element) -> bool:

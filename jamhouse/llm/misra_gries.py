@@ -21,7 +21,7 @@ class Summary(NamedTuple):
     def possibly_frequent(self, threshold: int) -> np.ndarray:
         """The keys that may have occurred ``threshold`` times. All that did are among them."""
         if self.error >= threshold:
-            raise ValueError(f"A summary with an error of {self.error} may have lost keys that occur {threshold} times.")
+            raise ValueError(f"An error of {self.error} may have lost keys that occur {threshold} times.")
         return self.keys[self.counters + self.error >= threshold]
 
 

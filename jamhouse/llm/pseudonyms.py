@@ -24,7 +24,7 @@ NATIONAL_DIGITS = 10
 # A kind accepts over half of all numbers, so this many tries all fail with a chance below 2^-48.
 _MAX_WALK = 48
 # Unicode noncharacters. No pattern reaches across a fence, and a text's own marks are escaped while fences stand.
-_MARK, _FENCE, _ESCAPED_MARK = "﷐", "﷐﷑", "﷐﷒"
+_MARK, _FENCE, _ESCAPED_MARK = "\ufdd0", "\ufdd0\ufdd1", "\ufdd0\ufdd2"
 
 _SHORT_MONTHS = [month[:3] for month in MONTHS]
 _MONTH = f"(?:{'|'.join([*MONTHS, 'Sept', *_SHORT_MONTHS])})"
@@ -68,11 +68,12 @@ def pseudonymised(docs: DataFrame, key: str, *, restore: bool = False, day_first
     rows = docs.select("doc_id", "text", fenced.alias("fenced")).withColumn("found", replaced)
 
     found = F.col("found")
-    woven = F.replace(_refilled(F.col("fenced"), anything, found.text), F.lit(_FENCE))
+    unfenced = F.replace(_refilled(F.col("fenced"), anything, found.text), F.lit(_FENCE))
+    woven = F.replace(unfenced, F.lit(_ESCAPED_MARK), F.lit(_MARK))
     counts = {f"n_{kind.name}": F.size(found) - F.size(F.array_remove(found.kind, kind.name)) for kind in kinds}
     return rows.select(
         "doc_id",
-        F.coalesce(F.when(F.size(found) > 0, F.replace(woven, F.lit(_ESCAPED_MARK), F.lit(_MARK))), "text").alias("text"),
+        F.when(F.size(found) > 0, woven).otherwise(F.col("text")).alias("text"),
         F.size(F.array_compact(found.kind)).alias("n_replaced"),
         *(count.alias(name) for name, count in counts.items()),
     )
@@ -221,7 +222,8 @@ def _write_address(text: Column, digits: Column) -> Column:
 
 def _read_telephone(text: Column) -> Column:
     """The last digits, so that a number stays linked with and without its country code. A code has three at most."""
-    digits, code = _digits(text), F.regexp_extract(F.regexp_replace(text, r"[^+\d]", ""), rf"\+({_COUNTRY_CODE}|...)", 1)
+    digits = _digits(text)
+    code = F.regexp_extract(F.regexp_replace(text, r"[^+\d]", ""), rf"\+({_COUNTRY_CODE}|...)", 1)
     count = F.least(F.size(digits) - F.length(code), F.lit(NATIONAL_DIGITS))
     return F.when(F.size(digits).between(8, 15), _decimal(F.slice(digits, -count, count)))
 

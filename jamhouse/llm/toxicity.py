@@ -86,9 +86,9 @@ class Chain:
 def train(docs: DataFrame, labels: DataFrame, categories: Sequence[str], training: Training = Training()) -> Chain:
     """Fit a chain in the order of ``categories``, which are 0/1 columns of ``labels`` beside ``doc_id``.
 
-    A null label leaves the document out for that category, and of conflicting labels 1 wins. Labels whose id is null
-    or not among ``docs`` are ignored. Equal texts count once, and a text of any length is read whole. A category without
-    a positive example, as in an empty table, has a probability of about 0 everywhere. Other columns are ignored.
+    A null label leaves the document out for that category, and of conflicting labels 1 wins. Labels whose id is null or
+    not among ``docs`` are ignored. Equal texts count once, and a text of any length is read whole. A category without a
+    positive example, as in an empty table, has a probability of about 0 everywhere. Other columns are ignored.
     """
     examples = written(_examples(docs, labels, categories, training))
     screened = _screened_terms(examples, len(categories), training).toArrow()

@@ -44,7 +44,7 @@ def digest_of(text: str) -> int:
 
 
 def generalised(shape: str, rare_labels: Collection[str] | None) -> tuple[str, list[int]]:
-    """The JSON of a shape without the names of some labels, and a hash of each distinct path of labels from its root."""
+    """The JSON of a shape without the names of some labels, and a hash of each path of labels from its root."""
     rare, paths = set(rare_labels or ()), set()
     shape = re.sub(NAMED_LABEL, lambda label: f'"{label[1]}"' if label[0] in rare else label[0], shape)
     pending = [(0, json.loads(shape))]

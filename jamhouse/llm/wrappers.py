@@ -31,9 +31,9 @@ def extract_articles(pages: DataFrame, use_markup: bool = True) -> DataFrame:
     """``page_id``, ``url``, main ``text``, its ``n_chars`` and the ``n_aligned`` pages of its host and layout.
 
     Blocks are joined by an empty line. Null or empty ``html`` gives an empty text, a page of any length is read whole,
-    and an empty table gives no rows. A page that is alone on its host, or whose ``url`` is null or names no host, has no
-    template: markup and the amount of prose decide. Repeated rows each get a result, but copies of a page count once as
-    evidence. Of slots that tie, the first on the page wins. Other columns are ignored.
+    and an empty table gives no rows. A page that is alone on its host, or whose ``url`` is null or names no host, has
+    no template: markup and the amount of prose decide. Repeated rows each get a result, but copies of a page count once
+    as evidence. Of slots that tie, the first on the page wins. Other columns are ignored.
 
     Without ``use_markup``, no tag or name is taken as a sign of furniture.
     """
@@ -50,7 +50,8 @@ def extract_articles(pages: DataFrame, use_markup: bool = True) -> DataFrame:
         known = nodes if figures is None else lookup(nodes, figures, "slot", "left", by="key", measure=True)
         listed = F.sort_array(F.collect_list(F.struct("node", *known.drop("key", "node").columns)))
         evidence = known.groupBy("key").agg(F.to_json(listed).alias("evidence"))
-        joined = lookup(parsed.withColumn("salt", F.xxhash64("page_id", "url")), evidence, "key", by="salt", measure=True)
+        salted = parsed.withColumn("salt", F.xxhash64("page_id", "url"))
+        joined = lookup(salted, evidence, "key", by="salt", measure=True)
         return joined.withColumn("result", _in_batches(step, returns, "outline", "lines", shared_json="evidence"))
 
     entries = "identity long, content array<struct<slot: long, digest: long, length: int>>"

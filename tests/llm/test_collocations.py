@@ -83,7 +83,7 @@ def test_tables_without_words_have_no_collocations(spark):
 def test_scores_are_exact_beyond_64_bits_and_ties_have_an_order(spark, monkeypatch):
     n, often, a = 10**14 + 7, 3 * 10**12 + 1, 10**12 + 3
     counts = {"": n, "a": often, "z": often, "é": often, "é a": a, "z a": a, "a z": a, "a a": a + 1}
-    table = spark.createDataFrame([("en", *entry) for entry in counts.items()], "lang string, phrase string, count long")
+    table = spark.createDataFrame([("en", *entry) for entry in counts.items()], ["lang", "phrase", "count"])
     monkeypatch.setattr(collocations, "frequent_phrases", lambda *_: table)
     ranked = collocations.strongest(collocations.collocations(table), 3)
     score = 1000 * a * n // often**2

@@ -53,7 +53,8 @@ def test_partial_leaks_equal_brute_force(strained, search):
 
 
 def test_short_and_unspaced_items_are_found_and_blocks_store_no_text(spark, monkeypatch):
-    items = ["Who wrote Hamlet? Shakespeare", "谁写了红楼梦？答案：曹雪芹", "曹雪", "three short words", "two words", "Kilimanjaro"]
+    items = ["Who wrote Hamlet? Shakespeare", "谁写了红楼梦？答案：曹雪芹", "曹雪"]
+    items += ["three short words", "two words", "Kilimanjaro"]
     texts = [f"{prose(seed, 30)}。你好{item}再见 {prose(-seed, 30)}" for seed, item in enumerate(items)]
     texts += ["who wrote Hamlet, Marlowe?", "short words, three", "two kilimanjaros", " ".join(items), texts[0]]
     expected = brute_force(list(enumerate(texts)), list(enumerate(items)), 0.8)

@@ -122,7 +122,10 @@ def test_training_and_decoding_agree_with_plain_loops(spark):
         return evidence / (sum(ngrams.values()) + 10)
 
     seen = {(lang, bit): [predicted(bit, ngrams) for ngrams in examples[lang]] for lang in code for bit in range(3)}
-    right = {key: (sum(value * code[key[0]][key[1]] > 0 for value in own) + 1) / (len(own) + 2) for key, own in seen.items()}
+    right = {
+        (lang, bit): (sum(value * code[lang][bit] > 0 for value in own) + 1) / (len(own) + 2)
+        for (lang, bit), own in seen.items()
+    }
 
     def loss(lang: str, ngrams: dict) -> float:
         total = 0

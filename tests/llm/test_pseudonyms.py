@@ -155,7 +155,7 @@ def test_neighbouring_values_and_another_key(spark, rows):
 
 
 def test_a_value_has_one_pseudonym_whatever_stands_beside_it(spark, rows):
-    forms = ["in 2020 {}", "{} 100 EUR", "{} 12 times", "{} 2020 2021", "字" * 70 + "{}字", "﷐{}﷐﷑"]
+    forms = ["in 2020 {}", "{} 100 EUR", "{} 12 times", "{} 2020 2021", "字" * 70 + "{}字", "\ufdd0{}\ufdd0\ufdd1"]
     cases = [(form, value) for form in forms for value in PERSONAL]
     cases += [("{0}/{0}", "1984-02-29"), ("{}/24", "192.0.2.45"), ("100 200 {0} {0} 1234", "4111 1111 1111 1111")]
     found = rewritten(spark, [*(form.format(value) for form, value in cases), "a" * 70 + "jo.doe@example.org"])

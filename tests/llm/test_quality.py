@@ -102,7 +102,7 @@ def test_every_ratio_agrees_with_plain_counting(spark):
     buckets = list(map(plain_buckets, texts))
     raw, trusted = (Counter(bucket for own in chosen for bucket in own) for chosen in (buckets, buckets[::4]))
     share = trusted.total() / raw.total()
-    ratios = {bucket: math.log(0.9 * (trusted[bucket] + 2) / (count * share + 2) + 0.1) for bucket, count in raw.items()}
+    ratios = {bucket: math.log(0.9 * (trusted[bucket] + 2) / (raw[bucket] * share + 2) + 0.1) for bucket in raw}
     expected = [sum(map(ratios.get, own)) / max(len(own), 1) for own in buckets]
 
     docs = documents(spark, *texts)

@@ -108,10 +108,11 @@ def plain_terms(text: str) -> Counter:
 
 
 def test_a_chain_is_the_optimum_of_its_loss_and_scores_as_plain_loops_do(spark):
-    chance = random.Random(3)
-    texts = [" ".join([prose(seed, 20), *chance.choices(INSULTS + THREATS, k=seed % 4 // 2 * 2)]) for seed in range(200)]
+    chance, offensive = random.Random(3), INSULTS + THREATS
+    texts = [" ".join([prose(seed, 20), *chance.choices(offensive, k=seed % 4 // 2 * 2)]) for seed in range(200)]
     texts.append(f"{prose(-1, 100_000)} Grobnak!")
-    truth = [(at, int(any(map(text.lower().count, INSULTS))), int("smitefang" in text), 0) for at, text in enumerate(texts)]
+    insulting = [any(word in text.lower() for word in INSULTS) for text in texts]
+    truth = [(at, int(insulting[at]), int("smitefang" in text), 0) for at, text in enumerate(texts)]
     docs = documents(spark, *texts)
     trained = toxicity.train(docs, spark.createDataFrame(truth, LABELS), CATEGORIES[:2])
     terms = trained.terms.to_pylist()
@@ -119,8 +120,9 @@ def test_a_chain_is_the_optimum_of_its_loss_and_scores_as_plain_loops_do(spark):
 
     expected = [[] for _ in texts]
     for link in trained.links.values():
+        weights = [*link.term_weights, *link.earlier_weights]
         for earlier, own in zip(expected, features):
-            score = link.bias + sum(x * w for x, w in zip([*own, *earlier], [*link.term_weights, *link.earlier_weights]))
+            score = link.bias + sum(value * weight for value, weight in zip([*own, *earlier], weights))
             earlier.append(1 / (1 + math.exp(-score)))
     assert np.array(scores(docs, trained)) == pytest.approx(np.array(expected))
 

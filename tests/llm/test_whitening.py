@@ -14,7 +14,8 @@ from jamhouse.llm.spectrum import Inertia, leading_eigenpairs
 from tests.llm.texts import with_clashing_columns
 
 # Equal, nearly equal, tiny and missing variances.
-VARIANCES = st.lists(st.sampled_from([0, 1e-9, 0.5, 1, 1 + 1e-14, 1 + 1e-11, 1 + 1e-6, 2, 1000]), min_size=1, max_size=24)
+VARIANCE = st.sampled_from([0, 1e-9, 0.5, 1, 1 + 1e-14, 1 + 1e-11, 1 + 1e-6, 2, 1000])
+VARIANCES = st.lists(VARIANCE, min_size=1, max_size=24)
 
 
 def with_spectrum(variances: list[float], seed: int) -> np.ndarray:
@@ -68,7 +69,8 @@ def test_the_job_agrees_with_plain_arithmetic_on_odd_rows(spark, tmp_path):
         rows = [row for row in result if row["component"] == component]
         assert [row["vec_id"] for row in rows] == [vec_id for vec_id, _ in good]
         assert [row["deviation"] for row in rows] == ((n * x - x.sum(axis=0)) ** 2).sum(axis=1).tolist()
-        expected, found = centred @ axes[:, -component] / math.sqrt(variances[-component]), [r["whitened"] for r in rows]
+        found = [row["whitened"] for row in rows]
+        expected = centred @ axes[:, -component] / math.sqrt(variances[-component])
         assert found == pytest.approx(expected * np.sign(expected @ found), abs=1e-10)
         assert rows[0]["explained"] == pytest.approx(variances[-component] / variances.sum(), rel=1e-12)
     assert {row["n"] for row in result} == {n} and max(row["identity_error"] for row in result) < 1e-12
@@ -76,7 +78,7 @@ def test_the_job_agrees_with_plain_arithmetic_on_odd_rows(spark, tmp_path):
 
 @pytest.mark.parametrize(
     ("vectors", "components"),
-    [([], 0), ([[], None], 0), ([[0.1, 0.7]] * 3, 0), ([[0, 0, 0, 0], [1, 2, 0, 0], [0, 1, 5, 1]], 2), ([[3e38], [0]], 1)],
+    [([], 0), ([[], None], 0), ([[0.1, 0.7]] * 3, 0), ([[0, 0, 0], [1, 2, 0], [0, 1, 5]], 2), ([[3e38], [0]], 1)],
 )
 def test_only_directions_with_variance_become_components(spark, tmp_path, vectors, components):
     result = run_job(spark, tmp_path, list(enumerate(vectors)))
