@@ -5,15 +5,17 @@ only their hashes into *hash partitions*, and merges each partition's Misra-Grie
 mass over the threshold. Every frequent n-gram is then certain to survive. The second pass counts the survivors exactly,
 by their text.
 
-Hashes that collide, and the Bloom filter that carries the survivors to the second pass, can only add n-grams to be
-counted. A common phrase is no hot key: each block of texts sends it once, with its count.
+Hashes that collide can only add n-grams to be counted. So can the Bloom filter of bounded size by which the second pass
+knows the survivors: each hash partition keeps their full list, and turns the others away. A common phrase is no hot
+key, because each block of texts sends it once, with its count.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import chain
+from itertools import chain, groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +25,7 @@ from pyspark.sql import functions as F
 
 from jamhouse.llm import misra_gries
 from jamhouse.llm.batches import GOLDEN_MULTIPLIER, bound_batches, hashes_of, offsets_of
-from jamhouse.llm.blocks import Packer, runs_of, text_blocks, tokenise
+from jamhouse.llm.blocks import Packer, gathered, runs_of, text_blocks, tokenise
 from jamhouse.operators.joins import lookup
 from jamhouse.operators.ranking import top_per_group
 from jamhouse.session import written
@@ -34,8 +36,12 @@ UNKNOWN_LANGUAGE = "und"
 # A phrase that is as frequent as chance predicts has this score.
 CHANCE_SCORE = 1000
 BLOCK_BYTES = 4 * 2**20
+_COUNTS_AT_ONCE = 2**19
 _KEY_BITS = 32
 _KEY_MASK = 2**_KEY_BITS - 1
+# The number of words in a language travels as the count of the empty phrase.
+_EMPTY_PHRASE_ADDRESS = 0
+_COUNT_FIELDS = "address long, lang string, phrase string, count long"
 
 
 @dataclass(frozen=True)
@@ -115,19 +121,24 @@ def frequent_phrases(docs: DataFrame, mining: Mining = Mining()) -> DataFrame:
     summaries = texts.mapInArrow(summarise, "partition long, mass long, summary binary")
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield _partition_filter(batches, mining.min_count, mining.filter_bytes // 8 // partitions)
+        yield _partition_survivors(batches, mining.min_count, mining.filter_bytes // 8 // partitions)
 
-    weighed = summaries.withColumn("mass", F.expr("sum(mass) OVER (PARTITION BY partition)"))
-    filters = dict(weighed.groupBy("partition").applyInArrow(merge, "partition long, words binary").collect())
-    survivors = spark.sparkContext.broadcast([bytes(filters.get(part, bytes(8))) for part in range(partitions)])
+    def dealt(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("partition", F.col("partition").cast("int")).repartitionById(partitions, "partition")
+
+    weighed = dealt(summaries).withColumn("mass", F.expr("sum(mass) OVER (PARTITION BY partition)"))
+    merged = weighed.groupBy("partition").applyInArrow(merge, "partition int, survivors binary, words binary")
+    survivors = written(merged)
+    filters = dict(survivors.select("partition", "words").collect())
+    sieve = spark.sparkContext.broadcast([bytes(filters.get(partition, bytes(8))) for partition in range(partitions)])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sieve = _Survivors(survivors.value)
-        for block in text_blocks(batches, BLOCK_BYTES):
-            yield from _exact_counts(_Block(block), sieve, mining.max_words)
+        yield from _counts_by_partition(batches, _Survivors(sieve.value), mining.max_words)
 
-    counted = texts.mapInArrow(count, "lang string, phrase string, count long").groupBy("lang", "phrase")
-    return counted.agg(F.sum("count").alias("count")).where(F.col("count") >= mining.min_count)
+    counted = texts.mapInArrow(count, f"partition long, counts array<struct<{_COUNT_FIELDS}>>")
+    together = dealt(counted.unionByName(survivors.drop("words"), allowMissingColumns=True))
+    in_order = together.sortWithinPartitions("partition", F.isnull("survivors"))
+    return in_order.mapInArrow(_totals, _COUNT_FIELDS).where(F.col("count") >= mining.min_count).drop("address")
 
 
 class _Block:
@@ -169,8 +180,8 @@ def _block_summaries(batches: Iterator[pa.RecordBatch], partitions: int, max_wor
             yield pa.record_batch(list(zip(*rows)), names=["partition", "mass", "summary"])
 
 
-def _partition_filter(batches: Iterator[pa.RecordBatch], threshold: int, max_size: int) -> pa.RecordBatch:
-    """Merge the summaries of one hash partition, and enter its survivors in a filter of up to ``max_size`` words."""
+def _partition_survivors(batches: Iterator[pa.RecordBatch], threshold: int, max_size: int) -> pa.RecordBatch:
+    """Merge the summaries of one hash partition. Gives its survivors, and their filter of up to ``max_size`` words."""
     first, packer = next(batches), Packer()
     packed = (summary for batch in chain([first], batches) for summary in batch["summary"].to_pylist())
     summaries = (misra_gries.Summary(np.cumsum(steps), counts) for steps, counts in map(packer.unpack, packed))
@@ -178,7 +189,8 @@ def _partition_filter(batches: Iterator[pa.RecordBatch], threshold: int, max_siz
     keys = misra_gries.merged(summaries, capacity).possibly_frequent(threshold)
     words = np.zeros(max(min(len(keys) // 2, max_size), 1), np.int64)
     np.bitwise_or.at(words, keys * len(words) >> _KEY_BITS, _filter_bits(keys))
-    return pa.record_batch({"partition": first["partition"][:1], "words": [words.tobytes()]})
+    found = {"survivors": [packer.pack(keys)], "words": [words.tobytes()]}
+    return pa.record_batch({"partition": first["partition"][:1], **found})
 
 
 def _filter_bits(keys: np.ndarray) -> np.ndarray:
@@ -193,8 +205,10 @@ class _Survivors:
         self._sizes = np.array([len(words) // 8 for words in filters])
         self._starts, self._words = offsets_of(self._sizes), np.frombuffer(b"".join(filters), np.int64)
 
-    def may_hold(self, hashes: np.ndarray) -> np.ndarray:
-        addresses = _addresses(hashes, len(self._sizes))
+    def addresses(self, hashes: np.ndarray) -> np.ndarray:
+        return _addresses(hashes, len(self._sizes))
+
+    def may_hold(self, addresses: np.ndarray) -> np.ndarray:
         partition, keys = addresses >> _KEY_BITS, addresses & _KEY_MASK
         bits = _filter_bits(keys)
         return self._words[self._starts[partition] + (keys * self._sizes[partition] >> _KEY_BITS)] & bits == bits
@@ -202,15 +216,16 @@ class _Survivors:
 
 def _exact_counts(block: _Block, survivors: _Survivors, max_words: int) -> Iterator[pa.RecordBatch]:
     """The words of each language, and how often each n-gram occurs that survived together with all its parts."""
-    (entry, _, _, vocabulary), names = block.tokens, ["lang", "phrase", "count"]
+    (entry, _, _, vocabulary), names = block.tokens, ["address", "lang", "phrase", "count"]
     totals = np.bincount(block.language, minlength=len(block.languages))
-    yield pa.record_batch([block.languages, pa.repeat("", len(totals)), totals], names=names)
+    address, empty = (pa.repeat(value, len(totals)) for value in (_EMPTY_PHRASE_ADDRESS, ""))
+    yield pa.record_batch([address, block.languages, empty, totals], names=names)
 
     # Equal n-grams have equal numbers: that of the n-gram before the last word, paired with this word.
     numbers, alive = block.language.copy(), np.ones(len(entry) + 1, bool)
     for last, (hashes, whole) in enumerate(block.ngrams(max_words)):
         alive = alive[:-1] & alive[1:] & whole
-        alive[alive] = survivors.may_hold(hashes[alive])
+        alive[alive] = survivors.may_hold(survivors.addresses(hashes[alive]))
         starts = np.flatnonzero(alive)
         paired = numbers[starts] * len(vocabulary) + entry[starts + last]
         numbers[starts] = pa.array(paired).dictionary_encode().indices
@@ -218,4 +233,36 @@ def _exact_counts(block: _Block, survivors: _Survivors, max_words: int) -> Itera
         examples = np.empty(len(counts), np.int64)
         examples[numbers[starts]] = starts
         phrases = pc.binary_join_element_wise(*(vocabulary.take(entry[examples + at]) for at in range(last + 1)), " ")
-        yield pa.record_batch([block.languages.take(block.language[examples]), phrases, counts], names=names)
+        languages = block.languages.take(block.language[examples])
+        yield pa.record_batch([survivors.addresses(hashes[examples]), languages, phrases, counts], names=names)
+
+
+def _summed(counts: list[pa.RecordBatch]) -> pa.Table:
+    table = pa.Table.from_batches(counts)
+    summed = table.group_by(table.column_names[:-1], use_threads=False).aggregate([("count", "sum")])
+    return summed.rename_columns({"count_sum": "count"}).select(table.column_names)
+
+
+def _counts_by_partition(
+    batches: Iterator[pa.RecordBatch], survivors: _Survivors, max_words: int
+) -> Iterator[pa.RecordBatch]:
+    """The counts of several blocks at a time, added up and listed for each hash partition."""
+    blocks = map(_Block, text_blocks(batches, BLOCK_BYTES))
+    counted = (counts for block in blocks for counts in _exact_counts(block, survivors, max_words))
+    for arrived in gathered(counted, len, _COUNTS_AT_ONCE):
+        counts = _summed(arrived).sort_by("address").to_struct_array().combine_chunks()
+        partitions, sizes = np.unique(counts.field("address").to_numpy() >> _KEY_BITS, return_counts=True)
+        yield pa.record_batch({"partition": partitions, "counts": pa.ListArray.from_arrays(offsets_of(sizes), counts)})
+
+
+def _totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add up the counts of each hash partition's survivors, whose list comes first. They fit in its counters."""
+    rows = (row for b in batches for row in zip(b["partition"].to_pylist(), b["survivors"].to_pylist(), b["counts"]))
+    for partition, own in groupby(rows, itemgetter(0)):
+        if survivors := next(own)[1]:
+            wanted = pa.array(np.append(partition << _KEY_BITS | Packer().unpack(survivors)[0], _EMPTY_PHRASE_ADDRESS))
+            totals, lists = [], (pa.RecordBatch.from_struct_array(counts.values) for _, _, counts in own)
+            for arrived in gathered(lists, len, max(len(wanted), _COUNTS_AT_ONCE)):
+                summed = _summed(totals + arrived)
+                totals = summed.filter(pc.is_in(summed["address"], wanted)).to_batches()
+            yield from totals
