@@ -70,7 +70,7 @@ def road_mart(facts: DataFrame, places: DataFrame) -> DataFrame:
         F.col("facts").alias("nb_observations"),
         exact_mean("index").alias("indice_cong_moyen"),
         exact_mean("speed").alias("vitesse_moyenne"),
-        F.col("delay_sum").alias("delai_total_cumule_min"),
+        F.col("delay_sum").cast("decimal(28, 2)").alias("delai_total_cumule_min"),
         exact_mean("queue").alias("longueur_bouchon_moy"),
         F.col("blocked").alias("heures_bloquees"),
         percent(F.col("saturated"), F.col("facts"), 2).alias("pct_temps_sature"),
