@@ -1,8 +1,8 @@
 """A trie whose levels are Elias-Fano sequences, searched where they lie in a mapped file (Pibiri and Venturini, 2017).
 
 The children of a node are one stretch of the next level, delimited by monotone *pointers*. Their labels are stored
-relative to their context: each has the last value of the stretch before added to it. That makes a whole level one rising
-sequence, in which a child is found by a successor search. All searches take arrays of questions.
+relative to their context: each has the last value of the stretch before added to it. That makes a whole level one
+rising sequence, in which a child is found by a successor search. All searches take arrays of questions.
 """
 
 import uuid
@@ -34,7 +34,7 @@ class Bits(NamedTuple):
         least = int(values.min()) if width is None and len(values) else 0
         width = int(values.max(initial=least) - least).bit_length() if width is None else width
         whole = (values - least).astype("<i8").view(np.uint8).reshape(-1, 8)[:, : (width + 7) // 8]
-        return cls(_padded(np.unpackbits(whole, axis=1, bitorder="little")[:, :width]), width, least)
+        return cls(_padded(np.unpackbits(whole, axis=1, count=width, bitorder="little")), width, least)
 
     def at(self, positions: np.ndarray) -> np.ndarray:
         from_each_byte = np.ndarray(len(self.data) - 7, "<i8", self.data, strides=1)
@@ -121,11 +121,25 @@ def nodes_of(paths: Sequence[np.ndarray]) -> list[Nodes]:
     depths, through = [], 0
     for labels in paths:
         span = labels.max(initial=0) + 1
-        distinct, through = np.unique(through * span + labels, return_inverse=True)
+        distinct, through = _numbered(through * span + labels)
         depths.append(Nodes(*np.divmod(distinct, span), through))
     return depths
 
 
+def _numbered(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys in order, and the place of each key among them."""
+    bits = len(keys).bit_length()
+    if keys.max(initial=0) >> 63 - bits:
+        return np.unique(keys, return_inverse=True)
+    # Numbers sort several times faster than their positions, so each key carries its own in its low bits.
+    tagged = keys << bits | np.arange(len(keys))
+    tagged.sort()
+    in_order, is_new, places = tagged >> bits, np.ones(len(keys), bool), np.empty(len(keys), np.int64)
+    is_new[1:] = in_order[1:] != in_order[:-1]
+    places[tagged & (1 << bits) - 1] = np.cumsum(is_new) - 1
+    return in_order[is_new], places
+
+
 class Level(NamedTuple):
     """One depth of a trie: where each parent's children start, their labels, and any ``values`` that they carry."""
 

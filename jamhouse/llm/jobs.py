@@ -129,7 +129,8 @@ def count_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mine_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 2,000 strongest collocations of each language, among the phrases of up to five words that occur 100 times."""
-    return collocations.strongest(collocations.collocations(Corpus(spark, data_dir).documents), COLLOCATIONS_PER_LANGUAGE)
+    found = collocations.collocations(Corpus(spark, data_dir).documents)
+    return collocations.strongest(found, COLLOCATIONS_PER_LANGUAGE)
 
 
 def whiten_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,7 +143,7 @@ def whiten_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     finite = whitening.usable(Corpus(spark, data_dir).embeddings, "embedding")
     vectors = finite.select("vec_id", F.transform("embedding", fixed_point).alias("x"))
     fitted = whitening.fit(vectors, "x", WHITENED_COMPONENTS)
-    rows = vectors.select("vec_id", _deviation("x", fitted.moments).alias("deviation"), fitted.apply("x").alias("white"))
+    rows = vectors.withColumns({"deviation": _deviation("x", fitted.moments), "white": fitted.apply("x")})
     return rows.select("vec_id", "deviation", F.posexplode("white").alias("position", "whitened")).select(
         "vec_id",
         (F.col("position") + 1).alias("component"),
@@ -158,7 +159,8 @@ def _deviation(vector: str, moments: whitening.Moments) -> Column:
     """The squared distance of whole numbers from their mean, times the count squared: exact, or null beyond 64 bits."""
 
     def squared(entry: Column, total: Column) -> Column:
-        difference = F.try_subtract(F.try_multiply(entry.try_cast("long"), F.lit(moments.count)), total.try_cast("long"))
+        scaled = F.try_multiply(entry.try_cast("long"), F.lit(moments.count))
+        difference = F.try_subtract(scaled, total.try_cast("long"))
         return F.try_multiply(difference, difference)
 
     squares = F.zip_with(vector, F.lit(moments.sums.tolist()).cast("array<double>"), squared)
@@ -168,9 +170,9 @@ def _deviation(vector: str, moments: whitening.Moments) -> Column:
 def score_fluency(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log10 probability of every document under a trigram model of those that are not ``held_out``, a seventh."""
     held_out = (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7).eqNullSafe(2)
-    docs = Corpus(spark, data_dir).documents
-    model = language_model.train(docs.where(~held_out), new_folder(spark, "language-model"))
+    docs, path = Corpus(spark, data_dir).documents, new_folder(spark, "language-model")
+    model, scores = language_model.train_and_score(docs.where(~held_out), docs.where(held_out), path)
     train_tokens = F.lit(model.smoothing.words.tokens).cast("long").alias("train_tokens")
-    return language_model.score(docs, model).select(
+    return scores.select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score", "perplexity"
     )

@@ -4,9 +4,9 @@ With counts c from the training texts, the word w follows u and v with the proba
 
     P(w | u v) = (c(u v w) + a P(w | v)) / (c(u v) + a)        P(w | v) = (c(v w) + b P(w)) / (c(v) + b)
 
-where P(w) adds one to every count. This is hierarchical Dirichlet smoothing (MacKay and Peto, 1995). The strengths a and
-b grow with the frequency of the context's words, as the variety of what can follow it does. A text starts as if after
-the end of another, and its first token has no u.
+where P(w) adds one to every count. This is hierarchical Dirichlet smoothing (MacKay and Peto, 1995). The strengths a
+and b grow with the frequency of the context's words, as the variety of what can follow it does. A text starts as if
+after the end of another, and its first token has no u.
 
 The model is cut into *shards* by a hash of v and w, so a common word is spread over all of them. A shard's trie leads
 from w to v to u. It holds all that P(w | u v) needs but the back-off weight a / (c(u v) + a), which belongs to the pair
@@ -34,15 +34,15 @@ from jamhouse.session import release
 
 # Each stored logarithm is within 1/128 of the true one, and takes about nine bits.
 STEPS_PER_DECADE = 64
-# Heaps' law: how the number of different words grows with the number of tokens.
-_VARIETY_EXPONENT = 0.75
+# Heaps' law: n tokens have some PRIOR * n^0.75 different words.
+PRIOR, _VARIETY_EXPONENT = 12.0, 0.75
 _TOKENS_PER_SEARCH = 2**18
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 @dataclass(frozen=True)
 class Sizes:
-    """The tokens that one shard learns from or one task scores, and the words to broadcast. No score depends on them."""
+    """The tokens that a shard learns from or a task scores, and the words to broadcast. No score depends on them."""
 
     shard_tokens: int = 2**20
     common_words: int = COMMON_WORDS
@@ -54,15 +54,14 @@ class Smoothing(NamedTuple):
     words: WordCounts
     prior: float
 
-    def after_word(self, v: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def after_word(self, v_counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The strength b of one word as a context, and its back-off weight."""
-        seen = self.words.of(v)
-        strength = self.prior * (1 + seen) ** _VARIETY_EXPONENT
-        return strength, strength / (seen + strength)
+        strength = self.prior * (1 + v_counts) ** _VARIETY_EXPONENT
+        return strength, strength / (v_counts + strength)
 
-    def after_pair(self, u: np.ndarray, v: np.ndarray) -> np.ndarray:
+    def after_pair(self, u_counts: np.ndarray, v_counts: np.ndarray) -> np.ndarray:
         """The strength a of two words as a context, from how often they would meet by chance."""
-        return self.prior * (1 + self.words.of(u) / self.words.tokens * self.words.of(v)) ** _VARIETY_EXPONENT
+        return self.prior * (1 + u_counts / self.words.tokens * v_counts) ** _VARIETY_EXPONENT
 
 
 class Model(NamedTuple):
@@ -74,12 +73,45 @@ class Model(NamedTuple):
     shards: int
 
 
-def train(docs: DataFrame, path: str, prior: float = 12.0, sizes: Sizes = Sizes()) -> Model:
+def train(docs: DataFrame, path: str, prior: float = PRIOR, sizes: Sizes = Sizes()) -> Model:
     """Learn from every ``text``, and store the model in a new folder that all executors share and PyArrow can reach.
 
     Tokens are the runs between ASCII white space, with A to Z in lower case, and one end for each text. A null or empty
     text is just that end, repeated rows count each time, and an empty table gives a model that knows no word.
     """
+    model, blocks = _trained(docs.select(F.lit(None).alias("doc_id"), "text"), path, prior, sizes)
+    release(blocks)
+    return model
+
+
+def train_and_score(
+    docs: DataFrame, held_out: DataFrame, path: str, prior: float = PRIOR, sizes: Sizes = Sizes()
+) -> tuple[Model, DataFrame]:
+    """:func:`train` on ``docs``, and :func:`score` them together with ``held_out``, numbering their words only once."""
+    model, blocks = _trained(docs, path, prior, sizes)
+    others = _encoded(held_out, model, sizes).withColumn("block", -1 - F.col("block"))
+    return model, _scored(blocks.union(others), model, sizes)
+
+
+def load(spark: SparkSession, path: str) -> Model:
+    """A model that :func:`train` has stored."""
+    shards, prior = spark.read.parquet(f"{path}/shards").agg(F.count("*"), F.first("prior")).first()
+    uri, vocabulary = _opened(spark, path)
+    return Model(uri, vocabulary, Smoothing(word_counts(vocabulary), prior), shards)
+
+
+def score(docs: DataFrame, model: Model, sizes: Sizes = Sizes()) -> DataFrame:
+    """Each row's ``doc_id``, ``n_tokens``, ``n_known`` tokens, ``base_score``, ``score`` and ``perplexity``.
+
+    ``score`` is the text's log10 probability under the model, and ``base_score`` that under P(w) alone. A null or empty
+    text is scored as its end token, and a text of any length as a whole. Every row gets a result, be its id null or
+    repeated; an empty table gives none. A model without words gives every text 0. Other columns are ignored.
+    """
+    return _scored(_encoded(docs, model, sizes), model, sizes)
+
+
+def _trained(docs: DataFrame, path: str, prior: float, sizes: Sizes) -> tuple[Model, DataFrame]:
+    """The model, and the encoded blocks that it has learned from."""
     spark = docs.sparkSession
     with _shuffles_freed(spark):
         count_words(docs).write.parquet(f"{path}/vocabulary")
@@ -104,32 +136,22 @@ def train(docs: DataFrame, path: str, prior: float = 12.0, sizes: Sizes = Sizes(
             size = write_trie(_trie(counted, smoothing), _shard_file(uri, shard))
             yield pa.record_batch({"shard": [shard], "bytes": [size]})
 
-        blocks = encoded_blocks(docs.select(F.lit(None).alias("doc_id"), "text"), vocabulary, sizes.common_words)
+        blocks = encoded_blocks(docs, vocabulary, sizes.common_words)
         # Even a shard without n-grams gets a file, so that one that is lost cannot pass for empty.
-        parcels = blocks.mapInArrow(deal, "shard long, parcel binary").union(spark.range(shards).selectExpr("id", "NULL"))
+        empty = spark.range(shards).selectExpr("id", "NULL")
+        parcels = blocks.mapInArrow(deal, "shard long, parcel binary").union(empty)
         built = parcels.repartition(shards, "shard").groupBy("shard").applyInArrow(build, "shard long, bytes long")
         built.withColumn("prior", F.lit(float(prior))).write.parquet(f"{path}/shards")
-        release(blocks)
-    return Model(uri, vocabulary, smoothing, shards)
+    return Model(uri, vocabulary, smoothing, shards), blocks
 
 
-def load(spark: SparkSession, path: str) -> Model:
-    """A model that :func:`train` has stored."""
-    shards, prior = spark.read.parquet(f"{path}/shards").agg(F.count("*"), F.first("prior")).first()
-    uri, vocabulary = _opened(spark, path)
-    return Model(uri, vocabulary, Smoothing(word_counts(vocabulary), prior), shards)
-
+def _encoded(docs: DataFrame, model: Model, sizes: Sizes) -> DataFrame:
+    with _shuffles_freed(docs.sparkSession):
+        return encoded_blocks(docs, model.vocabulary, sizes.common_words)
 
-def score(docs: DataFrame, model: Model, sizes: Sizes = Sizes()) -> DataFrame:
-    """Each row's ``doc_id``, ``n_tokens``, ``n_known`` tokens, ``base_score``, ``score`` and ``perplexity``.
 
-    ``score`` is the text's log10 probability under the model, and ``base_score`` that under P(w) alone. A null or empty
-    text is scored as its end token, and a text of any length as a whole. Every row gets a result, be its id null or
-    repeated; an empty table gives none. A model without words gives every text 0. Other columns are ignored.
-    """
-    uri, vocabulary, smoothing, shards = model
-    with _shuffles_freed(docs.sparkSession):
-        blocks = encoded_blocks(docs, vocabulary, sizes.common_words)
+def _scored(blocks: DataFrame, model: Model, sizes: Sizes) -> DataFrame:
+    uri, _, smoothing, shards = model
     tasks = (blocks.select(F.explode("lengths")).agg(F.sum("col")).first()[0] or 0) // sizes.shard_tokens + 1
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -161,8 +183,9 @@ def score(docs: DataFrame, model: Model, sizes: Sizes = Sizes()) -> DataFrame:
     described = blocks.mapInArrow(describe, "block long, n_known array<long>, base_score array<double>")
     listed = blocks.selectExpr("block", "doc_ids AS doc_id", "lengths AS n_tokens")
     joined = listed.join(described.hint("merge"), "block").join(costs.hint("merge"), "block").drop("block")
-    scored = joined.select(F.inline(F.arrays_zip(*joined.columns))).withColumn("score", -F.col("cost") / STEPS_PER_DECADE)
-    return scored.drop("cost").withColumn("perplexity", F.pow(10.0, -F.col("score") / F.col("n_tokens")))
+    rows = joined.select(F.inline(F.arrays_zip(*joined.columns)))
+    scored = rows.withColumn("score", -F.col("cost") / STEPS_PER_DECADE).drop("cost")
+    return scored.withColumn("perplexity", F.pow(10.0, -F.col("score") / F.col("n_tokens")))
 
 
 @contextmanager
@@ -230,26 +253,29 @@ def _cost(probability: np.ndarray) -> np.ndarray:
 def _trie(counted: np.ndarray, smoothing: Smoothing) -> list[Level]:
     """Pairs carry P(w | v) and their own back-off weight. Triples carry P(w | u v) over that of u and v."""
     words, pairs, triples = nodes_of(counted[:3])
-    w, v, u = words.label[pairs.parent], pairs.label, triples.label
-    pair_counts, triple_counts = (np.bincount(nodes.through, counted[3]) for nodes in (pairs, triples))
+    counts = smoothing.words
+    w, v, u = counts.of(words.label)[pairs.parent], counts.of(pairs.label), counts.of(triples.label)
+    v_w, u_v_w = (np.bincount(nodes.through, counted[3]) for nodes in (pairs, triples))
 
     strength, back_off = smoothing.after_word(v)
-    after_v = back_off * (pair_counts / strength + smoothing.words.probability(smoothing.words.of(w)))
-    as_context = np.where(w == smoothing.words.end_id, 1, 1 / (1 + pair_counts / smoothing.after_pair(v, w)))
-    after_u_v = (u != UNKNOWN) * triple_counts / smoothing.after_pair(u, v[triples.parent]) + after_v[triples.parent]
+    after_v = back_off * (v_w / strength + counts.probability(w))
+    ends_text = (words.label == counts.end_id)[pairs.parent]
+    as_context = np.where(ends_text, 1, 1 / (1 + v_w / smoothing.after_pair(v, w)))
+    has_u = triples.label != UNKNOWN
+    after_u_v = has_u * u_v_w / smoothing.after_pair(u, v[triples.parent]) + after_v[triples.parent]
     return [Level.of(words), Level.of(pairs, _cost(after_v), _cost(as_context)), Level.of(triples, _cost(after_u_v))]
 
 
 def token_costs(trigrams: np.ndarray, trie: list[Level], smoothing: Smoothing) -> np.ndarray:
-    """For each w, v and u: the cost of its longest stored n-gram, and of backing off from v and w for the next token."""
+    """For each w, v and u: the cost of its longest stored n-gram, and of the next token's back-off from v and w."""
     words, pairs, triples = asked = nodes_of(trigrams)
     _, pair_at, triple_at = descend(trie, asked)
     (after_v, as_context), (after_u_v,) = trie[1].values, trie[2].values
 
-    alone = _cost(smoothing.words.probability(smoothing.words.of(words.label)))
-    pair_costs, advances = alone[pairs.parent] + _cost(smoothing.after_word(pairs.label)[1]), np.zeros_like(pair_at)
-    stored = pair_at != ABSENT
+    counts, stored, (pair_costs, advances) = smoothing.words, pair_at != ABSENT, np.zeros((2, len(pair_at)), np.int64)
     pair_costs[stored], advances[stored] = after_v.at(pair_at[stored]), as_context.at(pair_at[stored])
+    _, back_off = smoothing.after_word(counts.of(pairs.label[~stored]))
+    pair_costs[~stored] = _cost(back_off) + _cost(counts.probability(counts.of(words.label[pairs.parent[~stored]])))
     costs, stored = pair_costs[triples.parent], triple_at != ABSENT
     costs[stored] = after_u_v.at(triple_at[stored])
     return (costs + advances[triples.parent])[triples.through]
