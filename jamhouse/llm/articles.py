@@ -5,9 +5,9 @@ from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from operator import itemgetter
 
-from jamhouse.llm.dom import HEADINGS, Block, Element
-from jamhouse.llm.furniture import COMMENT_HEADING, name_words, without_furniture
-from jamhouse.llm.outlines import restored
+from jamhouse.llm.dom import HEADINGS, Element
+from jamhouse.llm.furniture import COMMENT_HEADING, HINTED, name_words, without_furniture
+from jamhouse.llm.outlines import Held, Line, restored
 from jamhouse.llm.tree_matching import digest_of
 
 # Articles quote each other, so a text among varying ones is template only if it is on nearly all of several pages.
@@ -21,18 +21,19 @@ CONTINUING_SHARE = 0.25
 _PARAGRAPHS = HEADINGS | {"p", "pre", "li", "dd", "dt", "blockquote"}
 _RUNNING_TEXT = _PARAGRAPHS | {"ul", "ol", "dl", "figure", "figcaption"}
 _CELLS = {"caption", "tr", "td", "th"}
+_DIVISIONS = {"div", "section"}
 
 Path = tuple[Element, ...]
-Held = tuple[Element, Block]
 
 
-def page_texts(outline: str, lines: str, nodes: Sequence[dict]) -> tuple[int, list[tuple[int, int, int]]]:
+def page_texts(
+    outline: str, digests: Sequence[int], lengths: Sequence[int], nodes: Sequence[dict]
+) -> tuple[int, list[tuple[int, int, int]]]:
     """A digest that copies of a page share whatever their adverts say, and the slot, digest and length of its texts."""
-    page, slots = restored(outline, lines, [node["slot"] for node in nodes])
-    entries = sorted({(slots[holder], digest_of(block.text), len(block.text)) for holder, block in page.all_blocks()})
+    page, slots, blocks = restored(outline, digests, lengths, nodes)
+    entries = sorted({(slots[holder], block.digest, block.length) for holder, block in blocks})
     own = without_furniture(page, lambda _, block: block.prose).all_blocks()
-    described = (f"{slots[holder]} {block.text}" for holder, block in own)
-    return digest_of("\n".join([str(slots[page]), *described])), entries
+    return digest_of(str([slots[page], *((slots[holder], block.digest) for holder, block in own)])), entries
 
 
 class Wrapper:
@@ -40,33 +41,21 @@ class Wrapper:
 
     ``nodes`` has, for each node of the page's shape, its ``slot`` and what is known of that over all pages: the
     ``pages`` with text in it, their ``texts`` and ``chars``, the ``common`` texts and, once they are summed, its
-    varying ``prose`` and the number of pages on which it is ``seen``.
+    varying ``prose`` and the number of pages on which it is ``seen``. Only the main text needs the ``lines``.
     """
 
-    def __init__(self, outline: str, lines: str, nodes: Sequence[dict]):
-        self._page, self._slots = restored(outline, lines, [node["slot"] for node in nodes])
-        self._figures = {node["slot"]: node for node in nodes}
-        own = defaultdict(dict)
-        for holder, block in self._page.all_blocks():
-            own[self._slots[holder]][digest_of(block.text)] = block.text
-
-        self._sure, self._varying, near_copies = set(), set(), set()
-        for slot, rare in own.items():
-            pages, texts, chars = (self._figures[slot].get(name, 0) for name in ("pages", "texts", "chars"))
-            sure_chars = 0
-            for digest, length, count in json.loads(self._figures[slot].get("common", "[]")):
-                text, texts = rare.pop(digest, None), texts - count
-                if count >= max(SURE_PAGES, SURE_SHARE * pages):
-                    self._sure.add((slot, text))
-                    sure_chars += length * count
-            # Only rare texts are left. A few odd pages of a large site do not make the slot vary for all others.
-            if rare or pages - texts <= SURE_SHARE * pages:
-                self._varying.add(slot)
-                if 2 * sure_chars > chars:
-                    near_copies.add(slot)
-
-        # Where the pages are versions of one article, what is constant in its paragraphs belongs to it.
-        self._versions = near_copies & {slot for element, slot in self._slots.items() if element.tag == "p"}
+    def __init__(
+        self, outline: str, digests: Sequence[int], lengths: Sequence[int], nodes: Sequence[dict], lines: str = ""
+    ):
+        self._page, self._slots, blocks = restored(outline, digests, lengths, nodes)
+        self._figures, self._texts = {node["slot"]: node for node in nodes}, lines.split("\n")
+        self._sure, self._varying, self._versions = set(), set(self._figures), set()
+        repeating = {slot: {} for slot, figures in self._figures.items() if "common" in figures}
+        for holder, block in blocks:
+            if self._slots[holder] in repeating:
+                repeating[self._slots[holder]][block.digest] = holder
+        for slot in filter(repeating.get, repeating):
+            self._compare(slot, repeating[slot])
         without_furniture(self._page, lambda holder, block: 0 if self._is_template(holder, block) else block.prose)
         self._prose = self._varying_prose()
 
@@ -85,31 +74,51 @@ class Wrapper:
         prose = self._prose
         if not prose:
             return ""
-        candidates = [path for path in prose if _is_titled_article(path)] or prose
+        unmarked = [path for path in prose if all(element.mark <= HINTED for element in path)]
+        likely = unmarked if any(_holds_title_and_text(path[-1]) for path in unmarked) else prose
+        candidates = [path for path in prose if _is_titled_article(path)] or likely
         body = max(candidates, key=lambda path: (self._merit(path[-1]), prose[path]))
         articles = [element for element in body if element.tag == "article"]
         span = self._content(articles[-1:], body) if articles else self._title_and_body(body)
         own = [at for at, (holder, block) in enumerate(span) if holder.tag == "h1" or not self._is_fixed(holder, block)]
-        return "\n\n".join(block.text for _, block in (span[own[0] : own[-1] + 1] if own else span))
-
-    def _is_template(self, holder: Element, block: Block) -> bool:
+        return "\n\n".join(self._texts[block.number] for _, block in (span[own[0] : own[-1] + 1] if own else span))
+
+    def _compare(self, slot: int, own: dict[int, Element]) -> None:
+        """Hold the page's texts in a slot, given by their digests, against those that are common there."""
+        pages, rare_texts, chars, common = itemgetter("pages", "texts", "chars", "common")(self._figures[slot])
+        has_paragraphs, sure_chars = any(holder.tag == "p" for holder in own.values()), 0
+        for digest, length, count in json.loads(common):
+            own.pop(digest, None)
+            rare_texts -= count
+            if count >= max(SURE_PAGES, SURE_SHARE * pages):
+                sure_chars += length * count
+                self._sure.add((slot, digest))
+        # Only rare texts are left. A few odd pages of a large site do not make the slot vary for all others.
+        if not own and pages - rare_texts > SURE_SHARE * pages:
+            self._varying.remove(slot)
+        elif has_paragraphs and 2 * sure_chars > chars:
+            # The pages are versions of one article, so what is constant in its paragraphs belongs to it.
+            self._versions.add(slot)
+
+    def _is_template(self, holder: Element, block: Line) -> bool:
         slot = self._slots[holder]
-        return slot not in self._varying or (slot, block.text) in self._sure and slot not in self._versions
+        return slot not in self._varying or (slot, block.digest) in self._sure and slot not in self._versions
 
-    def _is_fixed(self, holder: Element, block: Block) -> bool:
+    def _is_fixed(self, holder: Element, block: Line) -> bool:
         """Whether running text is so constant that it is the site's, if it stands at an end of the span or in a box."""
-        return (self._slots[holder], block.text) in self._sure and not self._versions and holder.tag not in _CELLS
+        return (self._slots[holder], block.digest) in self._sure and not self._versions and holder.tag not in _CELLS
 
     def _varying_prose(self) -> dict[Path, int]:
         """The amount of running text that is not template, by the path to the element that contains it."""
-        found, repeats = defaultdict(int), Counter(self._slots[element] for element in self._page.walk())
+        found, repeats = defaultdict(int), Counter(self._slots.values())
 
         def visit(path: Path, container: Path, in_article: bool) -> None:
             holder = path[-1]
             for child in holder.children:
                 if isinstance(child, Element):
-                    serves_as_paragraph = repeats[self._slots[child]] > 1 and not child.elements
-                    inner, is_text = (*path, child), child.tag in _RUNNING_TEXT or serves_as_paragraph
+                    # One of many like leaves serves as a paragraph, whatever its tag.
+                    is_text = child.tag in _RUNNING_TEXT or repeats[self._slots[child]] > 1 and not child.elements
+                    inner = (*path, child)
                     visit(inner, container if is_text else inner, in_article or child.tag == "article")
                 elif in_article and _is_running_text(holder) or not self._is_template(holder, child):
                     found[container] += min(child.prose, 1) if holder.tag in HEADINGS else child.prose
@@ -119,9 +128,9 @@ class Wrapper:
 
     def _merit(self, container: Element) -> float:
         """The varying prose of the container's slot on an average page, weighed by what heads it on this one."""
-        figures, tags = self._figures[self._slots[container]], Counter(child.tag for child in container.elements)
+        figures = self._figures[self._slots[container]]
         prose = figures["prose"] / figures["seen"]
-        if tags["h1"] and tags["p"] > 1:
+        if _holds_title_and_text(container):
             return prose * TITLE_BONUS
         return prose / TITLE_BONUS if self._has_constant_heading(container) else prose
 
@@ -133,12 +142,13 @@ class Wrapper:
         """The blocks of parts of the span. Running text stays even if it is constant, as "Ingredients" is."""
 
         def below(holder: Element) -> Iterator[Held]:
-            kinds = Counter((child.tag, child.names) for child in holder.elements)
+            divisions = [(child.tag, child.names) for child in holder.elements if child.tag in _DIVISIONS]
+            kinds = Counter(divisions) if divisions else {}
             for child in holder.children:
-                if isinstance(child, Block):
+                if isinstance(child, Line):
                     if _is_running_text(holder) or not self._is_template(holder, child):
                         yield holder, child
-                elif child in body or not self._is_box(child, body, kinds[child.tag, child.names] > 1):
+                elif child in body or not self._is_box(child, body, kinds.get((child.tag, child.names), 0) > 1):
                     yield from below(child)
 
         return list(below(Element("", children=list(elements))))
@@ -149,17 +159,18 @@ class Wrapper:
             return False
         if any(holder.tag == "h1" for holder, _ in blocks):
             return False
-        if 3 * sum(block.prose for _, block in blocks) < sum(len(block.text) for _, block in blocks):
+        if 3 * sum(block.prose for _, block in blocks) < sum(block.length for _, block in blocks):
             return True
-        if element.tag not in ("div", "section") or is_one_of_a_series or len(blocks) == 1:
+        if element.tag not in _DIVISIONS or is_one_of_a_series or len(blocks) == 1:
             return False
         if all(self._is_fixed(*held) for held in blocks):
             return True
         heading, first = blocks[0]
         if heading.tag not in HEADINGS or not self._has_records(element):
             return False
-        in_article = any(around.tag == "article" for around in body)
-        return bool(COMMENT_HEADING.search(first.text)) or not in_article and self._is_template(heading, first)
+        if COMMENT_HEADING.search(self._texts[first.number]):
+            return True
+        return self._is_template(heading, first) and not any(around.tag == "article" for around in body)
 
     def _has_records(self, element: Element) -> bool:
         """Whether like divisions of several parts follow each other in it, as an author and a remark do."""
@@ -200,7 +211,10 @@ class Wrapper:
         starts = [at for at, held in enumerate(lead) if held[0].tag == "h1" and not self._is_template(*held)]
         if starts:
             return lead[starts[-1] :] + blocks
-        return [held for held in lead[-1:] if held[0].tag in HEADINGS and not self._is_template(*held)] + blocks
+        # A constant heading right before the body is its title, unless the body brings its own.
+        has_heading = any(holder.tag in HEADINGS for holder, _ in blocks[:1])
+        headings = [held for held in lead[-1:] if held[0].tag in HEADINGS]
+        return [held for held in headings if not (has_heading and self._is_template(*held))] + blocks
 
     def _is_like(self, element: Element, body: Element) -> bool:
         if self._slots[element] == self._slots[body]:
@@ -213,6 +227,11 @@ def _is_running_text(holder: Element) -> bool:
     return holder.tag in HEADINGS or holder.tag in _CELLS or holder.tag in _RUNNING_TEXT and not holder.names
 
 
+def _holds_title_and_text(container: Element) -> bool:
+    tags = [child.tag for child in container.elements]
+    return "h1" in tags and tags.count("p") > 1
+
+
 def _is_titled_article(path: Path) -> bool:
     around = (element for element in path if element.tag == "article")
     return any(next(article.all_blocks())[0].tag == "h1" for article in around)

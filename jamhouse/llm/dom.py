@@ -56,7 +56,7 @@ class Block(NamedTuple):
     prose: int
 
 
-@dataclass(eq=False)
+@dataclass(eq=False, slots=True)
 class Element:
     """``names`` holds the values of ``id``, ``class`` and ``role``, and ``anchor`` the first of these alone.
 
@@ -74,17 +74,15 @@ class Element:
     def elements(self) -> list["Element"]:
         return [child for child in self.children if isinstance(child, Element)]
 
-    @property
-    def blocks(self) -> list[Block]:
-        return [child for child in self.children if isinstance(child, Block)]
-
     def walk(self) -> Iterator["Element"]:
         """This element and all below it, in page order."""
         pending = [self]
         while pending:
             element = pending.pop()
             yield element
-            pending += reversed(element.elements)
+            for child in reversed(element.children):
+                if isinstance(child, Element):
+                    pending.append(child)
 
     def all_blocks(self) -> Iterator[tuple["Element", Block]]:
         """Every block at any depth with the element that holds it, in page order."""
@@ -189,7 +187,10 @@ class _TreeBuilder:
         if tag in _BLOCKS:
             self._end_block()
             self._in_link = False
-            self._close(HEADINGS if tag in HEADINGS else {tag})
+            if self._open[-1].tag == tag:
+                self._pop()
+            else:
+                self._close(HEADINGS if tag in HEADINGS else {tag})
         elif self._hiding and tag == self._hiding[0]:
             self._hiding.pop()
         elif tag == "a":

@@ -38,16 +38,12 @@ COMMENT_HEADING = re.compile(r"\b(?:comments?|replies|responses|readers)\b", re.
 _DWARFS = 4
 
 
-def mark_furniture(page: Element) -> Element:
-    """Mark the elements in place. A header inside an article holds its title, and is plain."""
-    pending = [(child, False) for child in page.elements]
-    while pending:
-        element, in_article = pending.pop()
+def mark_furniture(parent: Element, in_article: bool = False) -> None:
+    """Mark all elements below one. A header inside an article holds its title, and is plain."""
+    for element in parent.elements:
         if element.names or element.tag in _TAGS or element.tag in ("form", "header"):
             element.mark = _mark(element, in_article)
-        in_article = in_article or element.tag in ("article", "main") or "main" in element.names.split()
-        pending += ((child, in_article) for child in element.elements)
-    return page
+        mark_furniture(element, in_article or element.tag in ("article", "main") or "main" in element.names.split())
 
 
 def name_words(names: str) -> set[str]:
@@ -56,28 +52,42 @@ def name_words(names: str) -> set[str]:
 
 def without_furniture(page: Element, prose_of: Callable[[Element, Block], int]) -> Element:
     """Prune in place the marked elements, unless their prose shows them to be or to hold the article."""
-    prose, paragraphs = {}, {}
-    for element in reversed(list(page.walk())):
-        own = sum(prose_of(element, child) for child in element.children if not isinstance(child, Element))
-        children = element.elements
-        prose[element] = own + sum(prose[child] for child in children if child.mark != COMMENTS)
-        unmarked = sum(paragraphs[child] for child in children if child.mark <= HINTED)
-        paragraphs[element] = 0 if element.tag in HEADINGS else own + unmarked
-
-    def stays(element: Element) -> bool:
-        if element.mark <= HINTED:
-            return element.mark == PLAIN or prose[element] > 0
-        inside, has_most = {inner.tag for inner in element.walk()}, 2 * prose[element] > prose[page]
+    marked = []
+    all_prose, unmarked_paragraphs = _weighed(page, prose_of, marked)
+
+    def stays(element: Element, prose: int) -> bool:
+        if element.mark == HINTED:
+            return prose > 0
+        inside, has_most = {inner.tag for inner in element.walk()}, 2 * prose > all_prose
         if "main" in inside or has_most and ("h1" in inside or "article" in inside and element.mark != COMMENTS):
             return True
-        is_only_body = has_most and prose[element] > _DWARFS * paragraphs[page]
+        is_only_body = has_most and prose > _DWARFS * unmarked_paragraphs
         return element.mark == NAMED and is_only_body and len(list(element.all_blocks())) > 1
 
-    for parent in page.walk():
-        parent.children = [child for child in parent.children if not isinstance(child, Element) or stays(child)]
+    going = {element: parent for parent, element, prose in marked if not stays(element, prose)}
+    for parent in set(going.values()):
+        parent.children = [child for child in parent.children if child not in going]
     return page
 
 
+def _weighed(
+    element: Element, prose_of: Callable[[Element, Block], int], marked: list[tuple[Element, Element, int]]
+) -> tuple[int, int]:
+    """The prose outside comments, and that in unmarked paragraphs. Notes each marked element's parent and prose."""
+    prose = paragraphs = 0
+    for child in element.children:
+        if not isinstance(child, Element):
+            own = prose_of(element, child)
+            prose, paragraphs = prose + own, paragraphs + own
+            continue
+        below, in_paragraphs = _weighed(child, prose_of, marked)
+        prose += below if child.mark != COMMENTS else 0
+        paragraphs += in_paragraphs if child.mark <= HINTED else 0
+        if child.mark:
+            marked.append((element, child, below))
+    return prose, 0 if element.tag in HEADINGS else paragraphs
+
+
 def _mark(element: Element, in_article: bool) -> int:
     if element.tag in HEADINGS:
         return PLAIN

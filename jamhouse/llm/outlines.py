@@ -1,13 +1,24 @@
 """Pages as they are stored between the passes of the induction, so that each is parsed only once."""
 
 import json
-from collections.abc import Sequence
-from itertools import groupby
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 from jamhouse.llm.dom import Block, Element, parse, without_deep_nesting
 from jamhouse.llm.furniture import mark_furniture
-from jamhouse.llm.tree_matching import Aligner
+from jamhouse.llm.tree_matching import Aligner, Shape
+
+
+class Line(NamedTuple):
+    """What stands for a block. Induction needs only to tell texts apart, so they need not cross its shuffles."""
+
+    number: int
+    digest: int
+    length: int
+    prose: int
+
+
+Held = tuple[Element, Line]
 
 
 class Page(NamedTuple):
@@ -23,34 +34,43 @@ def outlined(source: str, use_markup: bool = True) -> Page:
     page, aligner, lines = without_deep_nesting(parse(source)), Aligner(), []
     if use_markup:
         mark_furniture(page)
+    shape = aligner.shape(page).to_json()
+    return Page(shape, json.dumps(_outline(page, 0, aligner.shape_of, lines), separators=(",", ":")), "\n".join(lines))
 
-    def outline(element: Element, node: int) -> list:
-        nodes, children, following = {}, [], node + 1
-        for shape, run in groupby(element.elements, aligner.shape_of.get):
-            nodes.update(dict.fromkeys(run, following))
+
+def _outline(element: Element, node: int, shape_of: dict[Element, Shape], lines: list[str]) -> list:
+    """A run of like siblings shares one node."""
+    entry, shape, following = [element.tag, element.names, element.mark, node], None, node + 1
+    for child in element.children:
+        if isinstance(child, Block):
+            entry.append(len(child.text) - child.prose)
+            lines.append(child.text)
+            continue
+        if shape_of[child] is not shape:
+            shape, node = shape_of[child], following
             following += shape.size
-        for child in element.children:
-            if isinstance(child, Element):
-                children.append(outline(child, nodes[child]))
-            else:
-                children.append(len(child.text) - child.prose)
-                lines.append(child.text)
-        return [element.tag, element.names, element.mark, node, *children]
-
-    return Page(aligner.shape(page).to_json(), json.dumps(outline(page, 0), separators=(",", ":")), "\n".join(lines))
-
-
-def restored(outline: str, lines: str, node_slots: Sequence[int]) -> tuple[Element, dict[Element, int]]:
-    """The tree of a page, and the slot of each of its elements."""
-    slots, texts = {}, iter(lines.split("\n"))
-
-    def part(entry: list | int) -> Element | Block:
-        if isinstance(entry, int):
-            text = next(texts)
-            return Block(text, len(text) - entry)
-        tag, names, mark, node, *children = entry
-        element = Element(tag, names, children=list(map(part, children)), mark=mark)
-        slots[element] = node_slots[node]
-        return element
-
-    return part(json.loads(outline)), slots
+        entry.append(_outline(child, node, shape_of, lines))
+    return entry
+
+
+def restored(
+    outline: str, digests: Sequence[int], lengths: Sequence[int], nodes: Sequence[dict]
+) -> tuple[Element, dict[Element, int], list[Held]]:
+    """The tree of a page, the ``slot`` that ``nodes`` give each of its elements, and each line with its holder."""
+    slots, held = {}, []
+    return _element(json.loads(outline), zip(digests, lengths), nodes, slots, held), slots, held
+
+
+def _element(
+    entry: list, texts: Iterator[tuple[int, int]], nodes: Sequence[dict], slots: dict[Element, int], held: list[Held]
+) -> Element:
+    element = Element(entry[0], entry[1], mark=entry[2])
+    slots[element] = nodes[entry[3]]["slot"]
+    for child in entry[4:]:
+        if isinstance(child, list):
+            element.children.append(_element(child, texts, nodes, slots, held))
+        else:
+            digest, length = next(texts)
+            element.children.append(Line(len(held), digest, length, length - child))
+            held.append((element, element.children[-1]))
+    return element

@@ -9,7 +9,7 @@ shapes that an equi-join finds for it. Spark sums the evidence by slot, and join
 """
 
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from functools import partial
 
 import pyarrow as pa
@@ -45,20 +45,23 @@ def extract_articles(pages: DataFrame, use_markup: bool = True) -> DataFrame:
     parsed = written(parsed.selectExpr("page_id", "url", "host", "page.*").withColumn("key", _shape_key()))
     nodes = written(_aligned(_shapes(parsed)))
 
-    def per_page(step: Callable, returns: str, figures: DataFrame | None = None) -> DataFrame:
-        """Each page with the ``result`` of a step on its outline, its lines and the figures of its nodes."""
+    lines = F.split("lines", "\n")
+    stand_ins = {"digests": F.transform(lines, lambda line: F.xxhash64(line)), "lengths": F.transform(lines, F.length)}
+    salted = parsed.withColumns(stand_ins | {"salt": F.xxhash64("page_id", "url")})
+
+    def per_page(step: Callable, returns: str, figures: DataFrame | None = None, *more: str) -> DataFrame:
+        """Each page with the ``result`` of a step on its outline, the figures of its nodes and any ``more`` columns."""
         known = nodes if figures is None else lookup(nodes, figures, "slot", "left", by="key", measure=True)
         listed = F.sort_array(F.collect_list(F.struct("node", *known.drop("key", "node").columns)))
         evidence = known.groupBy("key").agg(F.to_json(listed).alias("evidence"))
-        salted = parsed.withColumn("salt", F.xxhash64("page_id", "url"))
-        joined = lookup(salted, evidence, "key", by="salt", measure=True)
-        return joined.withColumn("result", _in_batches(step, returns, "outline", "lines", shared_json="evidence"))
+        result = _in_batches(step, returns, *more, "outline", *stand_ins, shared_json="evidence")
+        return lookup(salted, evidence, "key", by="salt", measure=True).withColumn("result", result)
 
     entries = "identity long, content array<struct<slot: long, digest: long, length: int>>"
     texts = written(_text_figures(per_page(page_texts, entries).select("result.*")))
     prose = per_page(_slot_prose, "array<struct<slot: long, prose: long>>", texts).select(F.inline("result"))
     sums = prose.groupBy("slot").agg(F.sum("prose").alias("prose"), F.count("*").alias("seen"))
-    articles = per_page(_article, "text string, n_aligned int", sums.join(texts, "slot", "left"))
+    articles = per_page(_article, "text string, n_aligned int", sums.join(texts, "slot", "left"), "lines")
     n_chars = F.length("result.text").cast("long").alias("n_chars")
     return articles.select("page_id", "url", "result.text", n_chars, "result.n_aligned")
 
@@ -136,10 +139,10 @@ def _text_figures(pages: DataFrame) -> DataFrame:
     return slots.join(totals, "slot").join(common, "slot", "left")
 
 
-def _slot_prose(outline: str, lines: str, nodes: Sequence[dict]) -> list[tuple[int, int]]:
-    return Wrapper(outline, lines, nodes).slot_prose()
+def _slot_prose(*page) -> list[tuple[int, int]]:
+    return Wrapper(*page).slot_prose()
 
 
-def _article(outline: str, lines: str, nodes: Sequence[dict]) -> tuple[str, int]:
-    wrapper = Wrapper(outline, lines, nodes)
+def _article(lines: str, *page) -> tuple[str, int]:
+    wrapper = Wrapper(*page, lines)
     return wrapper.main_text(), wrapper.n_aligned

@@ -8,7 +8,7 @@ from hashlib import md5
 
 from jamhouse.llm.articles import Wrapper, page_texts
 from jamhouse.llm.outlines import outlined
-from jamhouse.llm.tree_matching import NAMED_LABEL, generalised, slots_of
+from jamhouse.llm.tree_matching import NAMED_LABEL, digest_of, generalised, slots_of
 
 HOST = "large.example"
 
@@ -27,7 +27,10 @@ def main_texts(sources: Sequence[str], use_markup: bool = True) -> list[str]:
     for shape, (own, paths) in zip(ascending, general):
         candidates = (general[rank][0] for rank in sorted(set(map(leaders.get, paths)), reverse=True))
         nodes[shape] = [figures.setdefault(slot, Counter(slot=slot)) for slot in slots_of(HOST, own, candidates)]
-    readings = [(page.outline, page.lines, nodes[page.shape]) for page in pages]
+    readings = [
+        (page.outline, *(list(map(measure, page.lines.split("\n"))) for measure in (digest_of, len)), nodes[page.shape])
+        for page in pages
+    ]
 
     contents, common = dict(sorted((page_texts(*page) for page in readings), reverse=True)).values(), defaultdict(list)
     for content in contents:
@@ -42,4 +45,4 @@ def main_texts(sources: Sequence[str], use_markup: bool = True) -> list[str]:
     for page in readings:
         for slot, prose in Wrapper(*page).slot_prose():
             figures[slot].update(prose=prose, seen=1)
-    return [Wrapper(*page).main_text() for page in readings]
+    return [Wrapper(*reading, page.lines).main_text() for page, reading in zip(pages, readings)]

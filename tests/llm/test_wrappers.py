@@ -149,6 +149,11 @@ def test_comments_that_outweigh_the_article_are_not_taken_for_it():
         assert main_texts(list(map(page, seeds))) == ["\n\n".join(article(seed)) for seed in seeds]
 
 
+def test_a_long_sidebar_does_not_displace_a_titled_body():
+    page = f"<div>{marked_up(article(4))}</div><div class=sidebar><p>{prose(1, 400)}<p>{prose(2, 400)}</div>"
+    assert main_texts([page]) == ["\n\n".join(article(4))]
+
+
 def test_a_host_may_have_several_layouts():
     def tabular(seed: int) -> str:
         return f"<table><tr><td>{prose(998, 300)}<td>{marked_up(article(seed))}</table>"
@@ -243,6 +248,7 @@ WHOLE_ARTICLES = [
         <h2 id="social-impact">Impact</h2><p>{}<section id="discussion"><h2>Discussion</h2><p>{}</section></article>""",
     '<h1>{}</h1><div class="content-sidebar-wrap"><p>{}<p>{}<p>{}</div>',
     '<h1>{}</h1><div class="widget"><p>{}<p>{}<p>{}</div>',
+    '<div><h1>Daily report</h1><div class="body"><p>{}<p>{}</div></div>',
     "<form><h2>{}</h2><p>{}<p>{}</form>",
     '<h1>{}</h1><div class="part-one"><p>{}<p>{}<p>{}</div>ADVERT<div class="part-two"><p>{}</div>',
     '<div class="part-one"><h1>{}</h1><p>{}<p>{}</div>ADVERT<div class="rest"><p>{}<p>{}</div>',
