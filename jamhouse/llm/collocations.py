@@ -246,13 +246,22 @@ def _summed(counts: list[pa.RecordBatch]) -> pa.Table:
 def _counts_by_partition(
     batches: Iterator[pa.RecordBatch], survivors: _Survivors, max_words: int
 ) -> Iterator[pa.RecordBatch]:
-    """The counts of several blocks at a time, added up and listed for each hash partition."""
-    blocks = map(_Block, text_blocks(batches, BLOCK_BYTES))
+    """The counts of a task, added up as far as memory allows and listed for each hash partition."""
+
+    def listed(table: pa.Table) -> pa.RecordBatch:
+        counts = table.sort_by("address").to_struct_array().combine_chunks()
+        partitions, sizes = np.unique(counts.field("address").to_numpy() >> _KEY_BITS, return_counts=True)
+        return pa.record_batch({"partition": partitions, "counts": pa.ListArray.from_arrays(offsets_of(sizes), counts)})
+
+    blocks, totals = map(_Block, text_blocks(batches, BLOCK_BYTES)), []
     counted = (counts for block in blocks for counts in _exact_counts(block, survivors, max_words))
     for arrived in gathered(counted, len, _COUNTS_AT_ONCE):
-        counts = _summed(arrived).sort_by("address").to_struct_array().combine_chunks()
-        partitions, sizes = np.unique(counts.field("address").to_numpy() >> _KEY_BITS, return_counts=True)
-        yield pa.record_batch({"partition": partitions, "counts": pa.ListArray.from_arrays(offsets_of(sizes), counts)})
+        totals = _summed(totals + arrived).to_batches()
+        if sum(map(len, totals)) >= _COUNTS_AT_ONCE:
+            yield listed(pa.Table.from_batches(totals))
+            totals = []
+    if any(map(len, totals)):
+        yield listed(pa.Table.from_batches(totals))
 
 
 def _totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
