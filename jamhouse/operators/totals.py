@@ -25,8 +25,9 @@ _TOTALS = {
     "blocked": ("count_if(niveau_service = 'F')", "sum"),
     "saturated": ("count_if(niveau_service IN ('E', 'F'))", "sum"),
 }
-# Up to this many different labels are told apart by their place in a list. No result depends on it.
-MAX_LABELS = 255
+# Up to this many different labels are counted in a column each, or else told apart by their place in a list.
+# No result depends on these.
+MAX_COUNTED, MAX_LABELS = 16, 255
 
 
 def fact_totals(facts: DataFrame, *keys: Column | str) -> DataFrame:
@@ -61,6 +62,31 @@ def _totals_by(
     return combined(by_member.join(dimension, key).groupBy(*attributes, *periods))
 
 
+def totals_with_dominant(
+    label: str, facts: DataFrame, places: DataFrame, *attributes: str, **periods: Column
+) -> DataFrame:
+    """As :func:`totals_by_place`, with each group's ``dominant`` label: that with most facts, and of those the lowest.
+
+    A few labels are counted side by side with the other totals, which takes no further shuffle. More stay among the
+    keys until a last aggregation chooses between them.
+    """
+    found = [value for (value,) in facts.select(label).distinct().limit(MAX_COUNTED + 1).collect()]
+    if not 0 < len(found) <= MAX_COUNTED:
+        by_label = totals_by_place(facts, places, *attributes, **periods, **{label: F.col(label)})
+        return combined(by_label.groupBy(*attributes, *periods), most_frequent(label, facts).alias("dominant"))
+
+    labels = sorted(found, key=lambda value: (value is not None, value))
+    names = [f"_label_{at}" for at in range(len(labels))]
+    add_up, weight = (combined, F.col("facts")) if "facts" in facts.columns else (totalled, F.lit(1))
+    by_place = add_up(
+        facts.groupBy("id_lieu", *(period.alias(name) for name, period in periods.items())),
+        *(F.sum(F.when(F.col(label).eqNullSafe(value), weight)).alias(name) for name, value in zip(names, labels)),
+    )
+    counts = F.array(*map(F.sum, names))
+    dominant = F.get(F.lit(labels).cast("array<string>"), F.array_position(counts, F.array_max(counts)).cast("int") - 1)
+    return combined(by_place.join(places, "id_lieu").groupBy(*attributes, *periods), dominant.alias("dominant"))
+
+
 def most_frequent(label: str, rows: DataFrame, max_labels: int = MAX_LABELS) -> Column:
     """An aggregate over totals with one row for each ``label``: the label with most facts, and of those the lowest.
 

@@ -20,13 +20,12 @@ from jamhouse.functions.weather import is_weather_event
 from jamhouse.operators.conform import as_doubles, union_all
 from jamhouse.operators.incremental import bring_up_to_date, file_stamps, joint_stamps
 from jamhouse.operators.totals import (
-    combined,
     exact_mean,
     fact_totals,
     mean,
-    most_frequent,
     totals_by_event,
     totals_by_place,
+    totals_with_dominant,
 )
 from jamhouse.plans.reporting import range_totals
 from jamhouse.session import concurrently
@@ -45,9 +44,7 @@ def active(places: DataFrame) -> DataFrame:
 def hourly_mart(facts: DataFrame, places: DataFrame) -> DataFrame:
     """Facts of active places by road and clock hour. Of equally frequent levels of service, the better wins."""
     road, hour = _HOURLY_ROAD, clock.start_of_hour(F.col("id_temps"))
-    by_level = totals_by_place(facts, active(places), *road, id_temps=hour, niveau_service=F.col("niveau_service"))
-    dominant = most_frequent("niveau_service", facts).alias("niveau_service_dominant")
-    return combined(by_level.groupBy("id_temps", *road), dominant).select(
+    return totals_with_dominant("niveau_service", facts, active(places), *road, id_temps=hour).select(
         *calendar_columns("date_complete", "annee", "mois", "nom_mois", "jour_semaine", "nom_jour", "heure"),
         *calendar_columns("tranche_horaire", "est_heure_pointe", "est_weekend"),
         *road,
@@ -58,7 +55,7 @@ def hourly_mart(facts: DataFrame, places: DataFrame) -> DataFrame:
         F.col("volume_sum").alias("volume_total"),
         mean("queue").alias("longueur_bouchon_moy"),
         mean("delay").alias("delai_moy_min"),
-        "niveau_service_dominant",
+        F.col("dominant").alias("niveau_service_dominant"),
         F.col("incidents").alias("nb_incidents"),
     )
 
