@@ -17,9 +17,9 @@ from jamhouse.functions.numeric import overflows
 from jamhouse.functions.traffic import ALL_LEVELS
 from jamhouse.operators.conform import as_doubles, conform
 from jamhouse.operators.constraints import ConstraintError, breaks_any, first_broken, not_among
-from jamhouse.operators.dedupe import absent_from, keep_lowest
+from jamhouse.operators.dedupe import keep_lowest
 from jamhouse.operators.filters import key_filter
-from jamhouse.operators.joins import fits_broadcast, lookup
+from jamhouse.operators.joins import fits_broadcast, lookup, unmatched
 from jamhouse.operators.ranking import highest_key, numbered
 from jamhouse.plans.ingest.measure_files import HEADER, LINES, parse_lines
 from jamhouse.plans.maintenance.ranges import in_ranges, read_days
@@ -137,7 +137,8 @@ def stage_lines(
 ) -> Tally:
     """Screen and store the lines to load, and quarantine those refused with their text and reason.
 
-    The ``batch_id`` is stored with them, so a load that is resumed can still be rolled back as one.
+    Each line needs a ``line_id`` of its own. The ``batch_id`` is stored with them, so a load that is resumed can still
+    be rolled back as one.
     """
     staged = staged_lines(warehouse)
     staged.replace(
@@ -198,10 +199,19 @@ def commit_staged(
     }
     for days in groups[:stop_after]:
         lines = pending.where(F.col("day").between(days[0], days[-1])).drop("file_name", "raw_line", "reason", "day")
-        absent = absent_from(lines, read_days(facts, days), GRAIN, "line_id")
-        new = numbered(absent, "id_fait", "line_id", after=progress.last_id)
-        progress = progress.advanced(new.count(), days[-1])
-        facts.append(in_ranges(conform(new, schemas.FACTS, **defaults)), load=asdict(progress))
+        ids = new_fact_ids(lines, read_days(facts, days), progress.last_id)
+        progress = progress.advanced(ids.count(), days[-1])
+        facts.append(in_ranges(conform(lines.join(ids, "line_id"), schemas.FACTS, **defaults)), load=asdict(progress))
+
+
+def new_fact_ids(lines: DataFrame, stored: DataFrame, after: int) -> DataFrame:
+    """The ``line_id`` of the first line of each place and slot that is not ``stored`` yet, with its ``id_fait``.
+
+    Only keys are aggregated, sorted and checkpointed. The measures are fetched afterwards by ``line_id``, which no two
+    lines share, so that no busy place can skew that join.
+    """
+    firsts = lines.groupBy(*GRAIN).agg(F.min("line_id").alias("line_id"))
+    return numbered(unmatched(firsts, stored, GRAIN).select("line_id"), "id_fait", "line_id", after=after)
 
 
 def _groups_of_days(lines: DataFrame, count: int) -> list[list[date]]:
