@@ -1,13 +1,14 @@
 """Properties of the physical plans that matter at scale."""
 
 import re
+from collections import Counter
 
 import pytest
 
 from jamhouse.catalog import jobs
 from jamhouse.operators import joins
 from jamhouse.operators.dedupe import absent_from
-from jamhouse.operators.totals import most_frequent
+from jamhouse.operators.totals import MAX_COUNTED, fact_totals, most_frequent, totals_with_dominant
 from jamhouse.plans.ingest.measure_files import parse_lines, well_formed_measures
 from jamhouse.plans.ingest.measures import screen_readings
 from jamhouse.plans.ingest.roads import build_segments, distinct_segments
@@ -17,6 +18,7 @@ from jamhouse.plans.load.calendar import build_calendar
 from jamhouse.plans.load.facts import screen_lines
 from jamhouse.session import checkpoint, written
 from jamhouse.sources.inputs import Inputs
+from tests import builders
 from tests.support import plan_of, values
 
 JOBS = jobs()
@@ -115,6 +117,37 @@ def test_the_most_frequent_label_may_be_any_text(spark, max_labels):
     assert values(found, "k", "label") == [(1, "B"), (2, "FF"), (3, ""), (4, None), (5, "\N{AUTOMOBILE}")]
 
 
+@pytest.mark.parametrize("rare_labels", [0, MAX_COUNTED])
+def test_dominant_labels_equal_a_plain_count(spark, rare_labels):
+    levels = {1: "CBCBA", 2: "AAF", 3: "FF", 4: "eéeé", 5: ["", "G", "G", *map(str, range(rare_labels))]}
+    roads = {1: "Tied", 2: "Shared", 3: "Shared", 4: "Accented", 5: "Dirty"}
+    measured = [{"id_lieu": place, "niveau_service": level} for place in levels for level in levels[place]]
+    counts = Counter((roads[fact["id_lieu"]], fact["niveau_service"]) for fact in measured)
+    expected = {}
+    for road, level in sorted(counts, key=lambda pair: (-counts[pair], pair)):
+        expected.setdefault(road, level)
+
+    rows = builders.facts(spark, *measured)
+    places = builders.places(spark, *({"id_lieu": place, "axe_principal": road} for place, road in roads.items()))
+    for source in (rows, fact_totals(rows, "id_lieu", "niveau_service")):
+        found = totals_with_dominant("niveau_service", source, places, "axe_principal")
+        assert dict(values(found, "axe_principal", "dominant")) == expected
+    assert totals_with_dominant("niveau_service", rows.limit(0), places, "axe_principal").isEmpty()
+
+
+def test_the_hourly_mart_shuffles_twice(spark, data_dir):
+    assert operators(plan_of(JOBS["mart_hourly_traffic"](spark, data_dir))).count("Exchange") == 2
+
+
+def test_new_facts_are_chosen_and_numbered_without_their_measures(strained, monkeypatch):
+    seen, numbered = [], facts.numbered
+    monkeypatch.setattr(facts, "numbered", lambda *given, after: seen.append(given[0]) or numbered(*given, after=after))
+    lines = strained.range(9).selectExpr("9 - id AS line_id", "id % 3 AS id_lieu", "0L AS id_temps", "hex(id) AS level")
+    ids = facts.new_fact_ids(lines, lines.where("id_lieu = 1"), after=40)
+    assert values(ids, "line_id", "id_fait") == [(1, 41), (3, 42)]
+    assert not re.search("level|SortAggregate", plan_of(seen[0]))
+
+
 def test_other_places_are_dropped_before_slots_are_shuffled(spark, data_dir):
     steps = operators(plan_of(JOBS["slot_coverage"](spark, data_dir)))
     assert steps.index("BroadcastHashJoin") < steps.index("HashAggregate")
