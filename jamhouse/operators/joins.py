@@ -115,5 +115,10 @@ def paired(
 
 
 def unmatched(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The ``rows``, one per key, whose key is not among ``others``. Copies among those merge before the shuffle."""
-    return rows.join(others.select(*keys).distinct(), list(keys), "left_anti").select(rows.columns)
+    """The ``rows``, one per key, whose key is not among ``others``. Copies among those merge before the shuffle.
+
+    This is an outer join on purpose. Where ``others`` look small, Spark moves an anti join below the aggregation that
+    made ``rows``. If they then prove too large to broadcast, all raw rows are shuffled, a hot key's to one task.
+    """
+    known = others.select(*keys).distinct().withColumn("_is_known", F.lit(True))
+    return rows.join(known, list(keys), "left").where("_is_known IS NULL").select(rows.columns)

@@ -160,6 +160,20 @@ def test_both_sides_of_an_insert_if_absent_shrink_before_they_are_shuffled(strai
     assert steps[:10] == ["Range", "HashAggregate", "Exchange", "HashAggregate", "Sort"] * 2
 
 
+def test_foreign_keys_are_counted_before_they_meet_dimensions_that_look_small(spark, awkward_dir):
+    plan = plan_of(JOBS["check_foreign_keys"](spark, awkward_dir))
+    steps = [step for step in operators(plan) if step not in ("Project", "Filter")]
+    assert steps[steps.index("Expand") + 1 :][:3] == ["HashAggregate", "Exchange", "HashAggregate"]
+
+
+def test_unmatched_keys_are_merged_first_and_null_matches_nothing(spark):
+    keys = spark.range(100).selectExpr("nullif(id % 5, 0) AS k")
+    missing = joins.unmatched(keys.distinct(), keys.where("k IS NULL OR k < 3"), ["k"])
+    steps = [step for step in operators(plan_of(missing)) if step not in ("Project", "Filter")]
+    assert steps[:4] == ["Range", "HashAggregate", "Exchange", "HashAggregate"]
+    assert values(missing, "k") == [None, 3, 4]
+
+
 def test_size_estimates_do_not_compound_over_iterations(spark):
     state = spark.range(1000)
     for _ in range(4):
