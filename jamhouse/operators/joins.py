@@ -11,6 +11,8 @@ from jamhouse.session import checkpoint
 PARTS_PER_TASK = 32
 # Where many rows meet many, one join key stands for about this many rows of each side.
 ROWS_PER_BLOCK = 256
+# The 64-bit words of a Bloom filter, which bound its broadcast. Ten million keys let a twelfth of all others through.
+FILTER_WORDS = 2**20
 
 
 def lookup(
@@ -90,6 +92,28 @@ def salted_join(
     return dealt.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
+def sifted(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], words: int = FILTER_WORDS
+) -> tuple[DataFrame, DataFrame]:
+    """The ``rows`` whose key may be in ``table``, and all others, which a join with it can leave where they are.
+
+    A Bloom filter of the table's keys tells them apart without a shuffle. The fuller it is, the more rows of the first
+    kind have no match after all; none of the second kind ever has one. Each kind takes a pass over ``rows``.
+    """
+    types = dict(rows.dtypes)
+    key_hash = F.xxhash64(*(F.col(key).cast(types[key]) for key in keys))
+    bits = "shiftleft(1L, int(shiftright(_hash, 32) & 63)) | shiftleft(1L, int(shiftright(_hash, 40) & 63))"
+
+    def hashed(side: DataFrame) -> DataFrame:
+        place = {"_word": F.pmod("_hash", F.lit(words)), "_bits": F.expr(bits)}
+        return side.withColumn("_hash", key_hash).withColumns(place)
+
+    bloom = checkpoint(hashed(table).groupBy("_word").agg(F.bit_or("_bits").alias("_set")))
+    marked = hashed(rows).join(F.broadcast(bloom), "_word", "left")
+    may_match = F.expr("(coalesce(_set, 0) & _bits) = _bits")
+    return marked.where(may_match).select(rows.columns), marked.where(~may_match).select(rows.columns)
+
+
 def paired(
     left: DataFrame, right: DataFrame, keys: list[str], by: tuple[str, str], rows_per_block: int = ROWS_PER_BLOCK
 ) -> DataFrame:

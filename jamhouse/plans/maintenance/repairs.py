@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jamhouse.operators.conform import as_doubles
+from jamhouse.operators.conform import as_doubles, union_all
 from jamhouse.operators.dedupe import keep_highest
-from jamhouse.operators.joins import lookup
+from jamhouse.operators.joins import lookup, sifted
 from jamhouse.plans.maintenance.ranges import in_ranges
-from jamhouse.session import written
+from jamhouse.session import release, written
 from jamhouse.sources.inputs import Inputs
 from jamhouse.sources.schemas import EVENT_KIND, GRAIN
 from jamhouse.sources.tables import Table
@@ -18,14 +18,18 @@ def drop_repeated_facts(facts: DataFrame, repaired: Table, removed: Table) -> No
     """Store the first fact of each place and slot in ``repaired``, and add the others to ``removed``.
 
     ``facts`` may be read from ``repaired`` itself. The others are saved first, so a stop in between loses none.
+    Only facts that may be repeated are joined, and only once. The rest are shuffled just to be stored.
     """
     ends = facts.groupBy(GRAIN).agg(F.min("id_fait").alias("first_id"), F.max("id_fait").alias("last_id"))
     repeated = written(ends.where("first_id < last_id").drop("last_id"))
-    marked = lookup(facts, repeated, GRAIN, "left", by="id_fait", measure=True)
+    suspects, singles = sifted(facts, repeated, GRAIN)
+    marked = written(lookup(suspects, repeated, GRAIN, "left", by="id_fait", measure=True))
     repeats = marked.where("id_fait > first_id").select(facts.columns)
     saved = removed.create(repeats.schema).read()
     removed.append(repeats.join(saved, ["id_fait", "date_chargement"], "left_anti"))
-    repaired.replace(in_ranges(marked.where("first_id IS NULL OR id_fait = first_id").select(facts.columns)))
+    firsts = marked.where("first_id IS NULL OR id_fait = first_id").select(facts.columns)
+    repaired.replace(in_ranges(union_all(singles, firsts)))
+    release(repeated, marked)
 
 
 def describe_repair(kept: DataFrame, removed: DataFrame) -> DataFrame:
@@ -35,7 +39,8 @@ def describe_repair(kept: DataFrame, removed: DataFrame) -> DataFrame:
         F.count("*").alias("repeats"), F.min(values).alias("lowest"), F.max(values).alias("highest")
     )
     differs = (values != F.col("lowest")) | (values != F.col("highest"))
-    return kept.join(others, GRAIN, "left").select(
+    suspects, singles = sifted(kept, removed, GRAIN)
+    return union_all(suspects.join(others, GRAIN, "left"), singles, fill=True).select(
         *GRAIN,
         "id_fait",
         "volume_vehicules",

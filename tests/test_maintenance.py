@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from jamhouse.operators.constraints import ConstraintError
+from jamhouse.operators.joins import lookup, sifted
 from jamhouse.plans.ingest.roads import build_segments
 from jamhouse.plans.maintenance import corrections, monthly_mart, place_history, ranges, repairs
 from jamhouse.sources import schemas
@@ -109,6 +110,33 @@ def test_repeated_facts_are_moved_aside_exactly_once(warehouse, stored_facts):
     assert_same_rows(stored_facts.read().unionByName(removed.read()), before)
 
 
+def test_only_facts_of_repeated_slots_are_joined(strained, warehouse, monkeypatch):
+    joined, removed = [], repairs.removed_facts(warehouse)
+
+    def noting(rows, *arguments, **options):
+        joined.extend(values(rows, "id_lieu"))
+        return lookup(rows, *arguments, **options)
+
+    monkeypatch.setattr(repairs, "lookup", noting)
+    measured = [*((place, 10) for place in range(50)), (7, 10), (7, 10), (9, 11)]
+    facts = builders.facts(strained, *({"id_lieu": place, "volume_vehicules": volume} for place, volume in measured))
+    repairs.drop_repeated_facts(facts, warehouse.facts, removed)
+    described = repairs.describe_repair(warehouse.facts.read(), removed.read())
+    assert values(described, "id_fait", "id_lieu", "nb_removed", "had_conflict") == [
+        (place + 1, place, {7: 2, 9: 1}.get(place, 0), place == 9) for place in range(50)
+    ]
+    assert_same_rows(removed.read(), facts.where("id_fait > 50"))
+    assert joined == [7, 7, 7, 9, 9]
+
+
+@pytest.mark.parametrize("words", [1, 4, 1024])
+def test_sifting_loses_no_match_however_full_the_filter(strained, words):
+    rows, table = strained.range(1000), strained.range(0, 1000, 10).selectExpr("int(id) AS id")
+    suspects, others = (values(part, "id") for part in sifted(rows, table, ["id"], words))
+    assert sorted(suspects + others) == list(range(1000))
+    assert set(suspects) >= set(range(0, 1000, 10))
+
+
 def test_collapsing_event_kinds_again_changes_nothing(awkward, warehouse, stored_facts):
     repairs.collapse_event_kinds(awkward.events, stored_facts.read(), warehouse.events, stored_facts)
     events, facts = warehouse.events.read(), stored_facts.read()
