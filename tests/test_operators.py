@@ -257,6 +257,57 @@ def test_routes_are_the_same_over_any_tiles(spark, lattice, edges_per_tile):
     assert (counts.routes / counts.departures.sum()).to_dict() == pytest.approx(dict(plain.route_shares()))
 
 
+def plain_route_counts(edges: list[brute_force.Edge], weights: dict[int, float]) -> tuple[dict, dict]:
+    """The routes and departures on each edge, from the nodes that have a weight."""
+    routes, departures = defaultdict(float), defaultdict(float)
+    for start, weight in weights.items():
+        costs = brute_force.Network(edges).costs_from(start)
+        quickest = [edge for edge in edges if edge.u in costs and costs[edge.u] + edge.cost == costs[edge.v]]
+        quickest.sort(key=lambda edge: costs[edge.v])
+        ways, beyond = defaultdict(int, {start: 1}), defaultdict(float)
+        for edge in quickest:
+            ways[edge.v] += ways[edge.u]
+        for name, u, v, *_ in reversed(quickest):
+            share = ways[u] / ways[v] * (weight + beyond[v])
+            beyond[u] += share
+            routes[name] += share
+            departures[name] += share * (u == start)
+    return dict(routes), dict(departures)
+
+
+@pytest.mark.parametrize("core_tiles", [1, 2])
+def test_route_counts_search_only_a_core_and_lose_no_route(spark, monkeypatch, core_tiles):
+    # A grid of streets with three bends each, with ties, one-way streets, parallel edges, a loop, strays and a hub.
+    chance, side = random.Random(7), 33
+    pairs = [(node, node + side) for node in range(side * (side - 1)) if node % side % 4 == 0]
+    pairs += [(node - 1, node) for node in range(side * side) if node % side and node // side % 4 == 0]
+    pairs += [(v, u) for u, v in pairs if chance.random() < 0.95] + [(3, 4), (3, 4), (9, 9), (1100, 1101), (1102, 5)]
+    grid = [brute_force.Edge(name, u, v, chance.randint(1, 2), 1) for name, (u, v) in enumerate(pairs)]
+    grid += [brute_force.Edge(-1 - v, 400, v, 20, 1) for v in sorted({v for _, v in pairs})]
+    rows = pd.DataFrame(grid, columns=["edge_id", "u", "v", "cost", "length_m"]).astype({"length_m": float})
+    edges = spark.createDataFrame(rows.assign(x=rows.v % side, y=rows.v // side))
+    weights = {0: 1.0, 78: 2.5, 401: 1.0, 1080: 4.0, 1100: 3.0, 1102: 1.5}
+    origins = spark.createDataFrame([(n, *row) for n, row in enumerate(weights.items())], ["origin", "node", "weight"])
+
+    searched, network, with_tiles = [], routing._Network, routing.with_tiles
+
+    def noting(links, *arguments, **options):
+        searched.append(links.count())
+        return network(links, *arguments, **options)
+
+    def cutting(links, edges_per_tile, least_side=2):
+        return with_tiles(links, edges_per_tile, max(least_side, core_tiles))
+
+    monkeypatch.setattr(routing, "_Network", noting)
+    if core_tiles > 1:
+        monkeypatch.setattr(routing, "with_tiles", cutting)
+    counts = routing.route_counts(edges, origins).toPandas().set_index("edge_id")
+    routes, departures = plain_route_counts(grid, weights)
+    assert counts.routes.to_dict() == pytest.approx(routes)
+    assert counts.departures.to_dict() == pytest.approx(departures)
+    assert max(searched) < len(grid) / 3
+
+
 def test_batches_of_origins_run_apart_where_there_are_more_cores_than_tiles(spark, lattice, monkeypatch):
     def batches_seen(method, mail: pd.DataFrame, edges: pd.DataFrame) -> pd.DataFrame:
         batches = (mail.origin // routing.ORIGINS_PER_BATCH).nunique()
